@@ -1,0 +1,52 @@
+"""Building blocks for column expressions."""
+
+import json
+from collections.abc import Callable, Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def bind(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` evaluated once however often `body` uses it.
+
+    Spark shares no subexpression inside lambdas or between the branches of a `when`.
+    """
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """An array or map literal, sent to the JVM in one call instead of one per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def string_array(values: Iterable[str]) -> Column:
+    """A literal array of strings."""
+    return constant(list(values), "array<string>")
+
+
+def is_one_of(value: Column, values: Iterable[str]) -> Column:
+    """Whether the string equals one of `values`."""
+    return F.array_contains(string_array(values), value)
+
+
+def lookup(mapping: Mapping[str, str], key: ColumnOrName) -> Column:
+    """The mapping's value for the key, or null."""
+    return F.try_element_at(constant(dict(mapping), "map<string,string>"), key)
+
+
+def array_total(values: ColumnOrName, data_type: str = "int") -> Column:
+    """The sum of an array that holds no nulls."""
+    return F.aggregate(values, F.lit(0).cast(data_type), lambda total, value: total + value)
+
+
+def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+    """The quotient, or 0 where it is undefined."""
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+
+
+def is_finite(number: Column) -> Column:
+    """Whether the number is neither infinite nor NaN, which Spark ranks above infinity."""
+    return F.abs(number) < float("inf")

@@ -1,0 +1,105 @@
+"""The cluster's shared folder, numbered versions of an output, and listing files."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+_FINISHED_MARKER = "_FINISHED"
+
+
+class Version(NamedTuple):
+    """A numbered folder."""
+
+    number: int
+    path: str
+
+
+@dataclass(frozen=True)
+class Versions:
+    """Sub-folders `<prefix>-000001`, `<prefix>-000002`... that count only once they are finished.
+
+    Writing a version never touches an earlier one, so a failed write leaves readers where they were.
+    """
+
+    spark: SparkSession
+    folder: str
+    prefix: str
+
+    def finished(self) -> list[Version]:
+        """The finished versions, oldest first."""
+        markers = matching_paths(self.spark, f"{self._pattern()}/{_FINISHED_MARKER}")
+        return sorted(_version_at(marker.rpartition("/")[0]) for marker in markers)
+
+    @contextmanager
+    def begin(self, number: int | None = None) -> Iterator[Version]:
+        """Give a new version, by default the next; it is finished if the block succeeds."""
+        if number is None:
+            begun = matching_paths(self.spark, self._pattern())
+            number = max((_version_at(path).number for path in begun), default=0) + 1
+        version = Version(number, f"{self.folder}/{self.prefix}-{number:06d}")
+        yield version
+        file_system, marker = _resolve(self.spark, f"{version.path}/{_FINISHED_MARKER}")
+        file_system.create(marker, False).close()
+
+    def _pattern(self) -> str:
+        return f"{self.folder}/{self.prefix}-[0-9]*[0-9]"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in `spark.checkpoint.dir`, which outlives any executor.
+
+    Only a local session may leave it unset, and then gets a temporary one.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="carecorpus-"))
+    return context.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/carecorpus/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Store an intermediate result as Parquet in the shared folder and continue from there.
+
+    Unlike a cache, the table survives lost executors, and readers scan only the columns they use.
+    """
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a path or glob, on any Hadoop file system."""
+    file_system, path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
+def size_up_to(spark: SparkSession, location: str, limit: int) -> int:
+    """The bytes in a file or folder, or `limit` if there are more; listing stops at the limit."""
+    file_system, path = _resolve(spark, location)
+    files = file_system.listFiles(path, True)
+    size = 0
+    while size < limit and files.hasNext():
+        size += files.next().getLen()
+    return min(size, limit)
+
+
+def _version_at(path: str) -> Version:
+    return Version(int(path.rpartition("-")[2]), path)
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
