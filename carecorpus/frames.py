@@ -1,52 +1,60 @@
 """Small DataFrame helpers shared by all layers."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from carecorpus.functions.sql import Sql, identifier
 
-def aggregate(df: DataFrame, by: Sequence[str] = (), **figures: str | Column) -> DataFrame:
-    """One row per group with the named figures, each a column or a SQL expression."""
-    return df.groupBy(*by).agg(
-        *(
-            F.expr(f"{figure} AS `{name}`") if isinstance(figure, str) else figure.alias(name)
-            for name, figure in figures.items()
-        )
-    )
 
+def derive(df: DataFrame, /, **columns: Sql) -> DataFrame:
+    """Add or replace columns. An expression may use the new columns before it."""
+    return df.selectExpr(_all_but(df, columns), *_aliased(columns))
 
-def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
+
+def compute_once(df: DataFrame, /, **columns: Sql) -> DataFrame:
     """Add or replace costly columns so that later filters read them instead of recomputing them.
 
     Spark pushes a filter below a projection by copying the projected expression into it, once per
     use. It cannot push one below a generator, so the columns come from a one-row generator.
     """
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    if columns.keys().isdisjoint(df.columns):
-        return df.select("*", F.inline(F.array(computed)))
-    packed = df.withColumn("_computed", F.explode(F.array(computed)))
-    return packed.drop(*columns).selectExpr("* EXCEPT (_computed)", "_computed.*")
+    computed = f"inline(array(struct({', '.join(_aliased(columns))})))"
+    return df.selectExpr(_all_but(df, columns), computed)
+
 
+def aggregate(df: DataFrame, /, by: Sequence[str] = (), **figures: Sql) -> DataFrame:
+    """One row per group with the named figures."""
+    return df.groupBy(*map(F.expr, map(identifier, by))).agg(*map(F.expr, _aliased(figures)))
 
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> pa.Table:
+
+def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a table that must be small, such as configuration; fail if it is not."""
-    table = df.limit(max_rows + 1).toArrow()
-    if table.num_rows > max_rows:
+    rows = df.take(max_rows + 1)
+    if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows:,} rows")
-    return table
+    return rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A few local rows as a table.
 
-    Sent as Arrow, they become part of the plan: their size is known and no Python worker reads them.
+    Sent as Arrow, they become part of the plan: their size is known and reading them is free.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(schema.toNullable()))
     return spark.createDataFrame(table)
+
+
+def _aliased(columns: Mapping[str, Sql]) -> list[Sql]:
+    return [f"{expression} AS {identifier(name)}" for name, expression in columns.items()]
+
+
+def _all_but(df: DataFrame, names: Iterable[str]) -> Sql:
+    replaced = [identifier(name) for name in names if name in df.columns]
+    return f"* EXCEPT ({', '.join(replaced)})" if replaced else "*"

@@ -1 +1,7 @@
-"""Column expressions. None of them shuffles, so all work on batches and streams alike."""
+"""Expressions over one row. None of them shuffles, so all work on tables and streams alike.
+
+They take and return Spark SQL text, for `selectExpr`, `where` or `functions.expr`. A plan written
+this way reaches the JVM in one call per column instead of a dozen per operator, which saves seconds
+for each job and for each micro-batch that builds its plan anew. Values enter the text only through
+`sql.literal`. The few functions that need Python inside the task return a `Column`.
+"""

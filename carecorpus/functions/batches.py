@@ -8,15 +8,21 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from carecorpus.functions.sql import Sql
+
 T = TypeVar("T")
 
 DEFAULT_BATCH_ROWS = 1024
 
 
-def batch_function(
-    compute: Callable[..., pa.Array], return_type: str, batch_rows: int = DEFAULT_BATCH_ROWS
-) -> Callable[..., Column]:
-    """A column function that calls `compute` on Arrow arrays of at most `batch_rows` rows."""
+def map_batches(
+    compute: Callable[..., pa.Array],
+    return_type: str,
+    *inputs: Sql,
+    batch_rows: int = DEFAULT_BATCH_ROWS,
+    deterministic: bool = True,
+) -> Column:
+    """The column that `compute` makes of Arrow arrays of the inputs, `batch_rows` at a time."""
 
     def in_batches(*columns: pa.Array) -> pa.Array:
         starts = range(0, len(columns[0]), batch_rows)
@@ -25,7 +31,10 @@ def batch_function(
         )
 
     in_batches.__name__ = compute.__name__
-    return F.arrow_udf(in_batches, return_type)
+    function = F.arrow_udf(in_batches, return_type)
+    if not deterministic:
+        function = function.asNondeterministic()
+    return function(*map(F.expr, inputs))
 
 
 def once_per_worker(factory: Callable[[], T]) -> Callable[[], T]:

@@ -2,13 +2,11 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from carecorpus.functions.columns import ColumnOrName, bind, constant
 from carecorpus.functions.regex import unicode_regex
-from carecorpus.functions.text import collapse_space, fold_case, strip
+from carecorpus.functions.sql import Sql, bind, literal
+from carecorpus.functions.text import collapse_space, contains_all, fold_case, strip, substitute
 from carecorpus.lexicons import PROMOTION_PATTERNS
 
 SENTENCE_SEPARATOR = ". "
@@ -22,57 +20,68 @@ _LIST_LAYOUT = (
     (r"\n{3,}", "\n\n"),
 )
 
+_COMPLETE_PART = r"(?s)\A.+[.!?]"
 _GAP = ".*?"
 _PHRASE_CHAIN = re.compile(r"(?:[A-Za-z ]+\.\*\?)+\\\.")
 _OPENING_PHRASE = re.compile(r"(?:[A-Za-z ](?![?*{]))*")
 
 
-def strip_promotions(text: ColumnOrName, patterns: Sequence[str] = PROMOTION_PATTERNS) -> Column:
+def strip_promotions(text: Sql, patterns: Sequence[str] = PROMOTION_PATTERNS) -> Sql:
     """Delete each pattern's matches in turn, ignoring case, then collapse white space."""
-    required = constant([_required_phrases(p) for p in patterns], "array<array<string>>")
 
-    def may_match(folded: Column) -> Column:
-        return F.exists(required, lambda phrases: F.forall(phrases, lambda p: folded.contains(p)))
+    def may_match(folded: Sql) -> Sql:
+        return " OR ".join(contains_all(folded, _required_phrases(p)) for p in patterns) or "false"
 
-    def delete_matches(original: Column) -> Column:
-        remaining = original
-        for pattern in patterns:
-            remaining = _delete(remaining, pattern)
-        return F.when(bind(fold_case(original), may_match), remaining).otherwise(original)
+    def delete_matches(it: Sql) -> Sql:
+        return f"if({bind(fold_case(it), may_match)}, {reduce(_delete, patterns, it)}, {it})"
 
     return collapse_space(bind(text, delete_matches))
 
 
-def sentences(text: ColumnOrName) -> Column:
+def sentences(text: Sql) -> Sql:
     """The stripped, non-empty pieces between ". "; the last one keeps its full stop."""
-    pieces = F.split(text, re.escape(SENTENCE_SEPARATOR))
-    return F.array_remove(F.transform(pieces, strip), "")
+    pieces = f"split({text}, {literal(re.escape(SENTENCE_SEPARATOR))})"
+    return f"array_remove(transform({pieces}, piece -> {strip('piece')}), '')"
 
 
-def dedup_sentences(text: ColumnOrName) -> Column:
+def dedup_sentences(text: Sql) -> Sql:
     """The text with only the first of each exactly repeated sentence."""
-    return F.array_join(F.array_distinct(sentences(text)), SENTENCE_SEPARATOR)
+    return f"array_join(array_distinct({sentences(text)}), {literal(SENTENCE_SEPARATOR)})"
 
 
-def repair_ending(text: ColumnOrName) -> Column:
+def repair_ending(text: Sql) -> Sql:
     """Cut unfinished text back to its last sentence mark, or else close it with a full stop."""
-
-    def repair(it: Column) -> Column:
-        finished = F.contains(F.lit(".!?"), F.right(it, F.lit(1)))
-        complete_part = F.nullif(F.regexp_extract(it, r"(?s)\A.+[.!?]", 0), F.lit(""))
-        return F.when(finished, it).otherwise(F.coalesce(complete_part, F.concat(it, F.lit("."))))
-
-    return bind(text, repair)
-
-
-def format_lists(text: ColumnOrName) -> Column:
+    return bind(
+        text,
+        lambda it: f"""CASE {ending_repair(it)}
+            WHEN 'none' THEN {it}
+            WHEN 'cut' THEN regexp_extract({it}, {literal(_COMPLETE_PART)}, 0)
+            ELSE concat({it}, '.')
+        END""",
+    )
+
+
+def ending_repair(text: Sql) -> Sql:
+    """What `repair_ending` does to the text: `none`, `cut` or `appended`."""
+    return bind(
+        text,
+        lambda it: f"""CASE
+            WHEN {it} = '' OR endswith({it}, '.') OR endswith({it}, '!') OR endswith({it}, '?')
+                THEN 'none'
+            WHEN regexp_like({it}, {literal(_COMPLETE_PART)}) THEN 'cut'
+            ELSE 'appended'
+        END""",
+    )
+
+
+def format_lists(text: Sql) -> Sql:
     """Put inline numbered and dashed items on lines of their own."""
     for pattern, replacement in _LIST_LAYOUT:
-        text = F.regexp_replace(text, unicode_regex(pattern), replacement)
+        text = substitute(text, unicode_regex(pattern), replacement)
     return strip(text)
 
 
-def clean_reply(reply: ColumnOrName, promotions: Sequence[str] = PROMOTION_PATTERNS) -> Column:
+def clean_reply(reply: Sql, promotions: Sequence[str] = PROMOTION_PATTERNS) -> Sql:
     """The whole clean-up: advertising, repeated sentences, broken endings and list layout."""
     return format_lists(repair_ending(dedup_sentences(strip_promotions(reply, promotions))))
 
@@ -84,7 +93,7 @@ def _required_phrases(pattern: str) -> list[str]:
     return [] if "|" in pattern else [_OPENING_PHRASE.match(pattern)[0].lower()]
 
 
-def _delete(text: Column, pattern: str) -> Column:
+def _delete(text: Sql, pattern: str) -> Sql:
     """Delete the pattern's matches.
 
     Phrases joined by lazy gaps take cubic time on a text that repeats the first phrases but lacks
@@ -92,7 +101,7 @@ def _delete(text: Column, pattern: str) -> Column:
     nearest and otherwise passes the rest of the text through in one step.
     """
     if not _PHRASE_CHAIN.fullmatch(pattern):
-        return F.regexp_replace(text, unicode_regex(pattern, "is"), "")
+        return substitute(text, unicode_regex(pattern, "is"), "")
     opening, *following = pattern.split(_GAP)
     chain = "".join(f"(?>{_GAP}{phrase})" for phrase in following)
-    return F.regexp_replace(text, unicode_regex(f"{opening}{chain}|({opening}.*)", "is"), "$1")
+    return substitute(text, unicode_regex(f"{opening}{chain}|({opening}.*)", "is"), "$1")

@@ -6,22 +6,19 @@ any partitioning and after a task is retried, and draws for different purposes a
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from carecorpus.functions.sql import Sql, literal
 
-from carecorpus.functions.columns import string_array
 
-
-def random_bits(key: Sequence[str], seed: int, purpose: str) -> Column:
+def random_bits(key: Sequence[Sql], seed: int, purpose: str) -> Sql:
     """64 uniformly distributed bits."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
+    return f"xxhash64({literal(f'{purpose}:{seed}')}, {', '.join(key)})"
 
 
-def happens(bits: Column, probability: float) -> Column:
+def happens(bits: Sql, probability: float) -> Sql:
     """True with the given probability."""
-    return F.shiftrightunsigned(bits, 11) < int(probability * 2**53)
+    return f"(shiftrightunsigned({bits}, 11) < {int(probability * 2**53)})"
 
 
-def choose(bits: Column, options: Sequence[str]) -> Column:
+def choose(bits: Sql, options: Sequence[str]) -> Sql:
     """One of `options`, each equally likely."""
-    return F.get(string_array(options), F.pmod(bits, F.lit(len(options))).cast("int"))
+    return f"get({literal(options)}, int(pmod({bits}, {len(options)})))"

@@ -1,71 +1,66 @@
 """Rules that tell personal entities, which are redacted, from medical ones, which are kept."""
 
-from collections.abc import Iterable
-from functools import cached_property
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from carecorpus import lexicons
-from carecorpus.functions.columns import is_one_of
 from carecorpus.functions.regex import unicode_regex
-from carecorpus.functions.text import contains_any, strip
+from carecorpus.functions.sql import Sql, is_one_of
+from carecorpus.functions.text import contains_any, has_match, strip
 from carecorpus.policy import ProtectedNames
 
 
+@dataclass(frozen=True)
 class EntityRules:
     """Boolean expressions about an entity, given its text, its window and its context class."""
 
-    def __init__(self, text: Column, window: Column, context: Column, protected: ProtectedNames):
-        self._text = text
-        self._name = F.lower(strip(text))
-        self._window = F.lower(window)
-        self._context = context
-        self._in_medical_context = context == "medical"
-        self._protected = protected
+    text: Sql
+    window: Sql
+    context: Sql
+    protected: ProtectedNames
 
-    @cached_property
-    def is_medical_term(self) -> Column:
+    def is_medical_term(self) -> Sql:
         """A listed term, a disease name or a dosage."""
-        shapes = unicode_regex("|".join(lexicons.MEDICAL_TERM_PATTERNS))
-        return is_one_of(self._name, self._protected.terms) | self._name.rlike(shapes)
+        shaped = has_match(self._name(), unicode_regex("|".join(lexicons.MEDICAL_TERM_PATTERNS)))
+        return f"({is_one_of(self._name(), self.protected.terms)} OR {shaped})"
 
-    @cached_property
-    def is_medical_organization(self) -> Column:
+    def is_medical_organization(self) -> Sql:
         """A listed organisation, or one with a medical name in a medical context."""
-        named_medical = contains_any(self._name, lexicons.ORGANIZATION_KEYWORDS)
-        listed = is_one_of(self._name, self._protected.organizations)
-        return listed | (self._in_medical_context & named_medical)
+        listed = is_one_of(self._name(), self.protected.organizations)
+        named_medical = contains_any(self._name(), lexicons.ORGANIZATION_KEYWORDS)
+        return f"({listed} OR ({self.context} = 'medical' AND {named_medical}))"
 
-    @cached_property
-    def is_place_of_care(self) -> Column:
+    def is_place_of_care(self) -> Sql:
         """A listed place in a medical context, or any place next to a medical institution."""
-        listed = is_one_of(self._name, self._protected.places)
-        near_institution = contains_any(self._window, lexicons.CARE_PLACE_CUES)
-        return (self._in_medical_context & listed) | near_institution
+        listed = is_one_of(self._name(), self.protected.places)
+        near_institution = contains_any(f"lower({self.window})", lexicons.CARE_PLACE_CUES)
+        return f"(({self.context} = 'medical' AND {listed}) OR {near_institution})"
 
-    @cached_property
-    def is_person_name(self) -> Column:
+    def is_person_name(self) -> Sql:
         """A private person's name, as opposed to a drug, a role, a handle or an eponym."""
-        something_else = (
-            self.is_medical_term
-            | is_one_of(self._name, lexicons.NON_NAMES)
-            | contains_any(self._name, lexicons.HANDLE_FRAGMENTS)
-        )
-        return (
-            F.when(something_else, False)
-            .when(self._in_medical_context, contains_any(self._window, lexicons.PERSONAL_CUES))
-            .otherwise((self._context == "personal") | (F.length(self._text) > 2))
-        )
+        return f"(NOT {self.is_medical_term()} AND {self._reads_as_name()})"
 
-    def needs_redaction(self, label: Column, identifier_labels: Iterable[str]) -> Column:
+    def needs_redaction(self, label: Sql, identifier_labels: Collection[str]) -> Sql:
         """Whether an entity with this label must go. Unknown labels are kept."""
-        return (
-            F.when(is_one_of(label, lexicons.CLINICAL_LABELS) | self.is_medical_term, False)
-            .when(is_one_of(label, lexicons.PERSON_LABELS), self.is_person_name)
-            .when(is_one_of(label, lexicons.ORGANIZATION_LABELS), ~self.is_medical_organization)
-            .when(is_one_of(label, lexicons.PLACE_LABELS), ~self.is_place_of_care)
-            .when(is_one_of(label, identifier_labels), True)
-            .when(is_one_of(label, lexicons.THING_LABELS), ~self._in_medical_context)
-            .otherwise(False)
-        )
+        return f"""CASE
+            WHEN {is_one_of(label, lexicons.CLINICAL_LABELS)} OR {self.is_medical_term()} THEN false
+            WHEN {is_one_of(label, lexicons.PERSON_LABELS)} THEN {self._reads_as_name()}
+            WHEN {is_one_of(label, lexicons.ORGANIZATION_LABELS)}
+                THEN NOT {self.is_medical_organization()}
+            WHEN {is_one_of(label, lexicons.PLACE_LABELS)} THEN NOT {self.is_place_of_care()}
+            WHEN {is_one_of(label, identifier_labels)} THEN true
+            WHEN {is_one_of(label, lexicons.THING_LABELS)} THEN {self.context} != 'medical'
+            ELSE false
+        END"""
+
+    def _reads_as_name(self) -> Sql:
+        return f"""CASE
+            WHEN {is_one_of(self._name(), lexicons.NON_NAMES)} THEN false
+            WHEN {contains_any(self._name(), lexicons.HANDLE_FRAGMENTS)} THEN false
+            WHEN {self.context} = 'medical'
+                THEN {contains_any(f"lower({self.window})", lexicons.PERSONAL_CUES)}
+            ELSE {self.context} = 'personal' OR length({self.text}) > 2
+        END"""
+
+    def _name(self) -> Sql:
+        return f"lower({strip(self.text)})"

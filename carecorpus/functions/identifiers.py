@@ -4,11 +4,10 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from carecorpus.functions.regex import unicode_regex
-from carecorpus.functions.spans import append_after_last, no_spans
+from carecorpus.functions.spans import NO_SPANS, last_end, make_span
+from carecorpus.functions.sql import Sql, bind, literal
+from carecorpus.functions.text import all_matches, has_match
 from carecorpus.lexicons import IDENTIFIER_PATTERNS, STRICT_IDENTIFIER_PATTERNS
 
 
@@ -26,7 +25,7 @@ _LONG_NUMBER = r"\d[\d./\s-]{6}"
 _LABELLED_NUMBER = r"\d(?<=(?:patient|case|record|id|num|number|mrn|chart|[#:\s])\s?\d)"
 
 _SHORTCUTS_BY_LABEL = {
-    "EMAIL": _Shortcut(_AT_SIGN),
+    "EMAIL": _Shortcut(_AT_SIGN, "(?![^ @]{0,40}+ )"),
     "PHONE": _Shortcut(_LONG_NUMBER, r"(?=[\d(])"),
     "SSN": _Shortcut(_LONG_NUMBER, r"(?=\d)"),
     "PATIENT_ID": _Shortcut(_LABELLED_NUMBER, "(?=[pcri][aed])"),
@@ -44,56 +43,56 @@ _SHORTCUTS = {
     for label, shortcut in _SHORTCUTS_BY_LABEL.items()
 }
 
+# A pattern that never matches, which gives the result its type where there is no other.
+_NO_PATTERNS = {"": "(?!)"}
+
 
-def find_identifiers(text: Column, patterns: Mapping[str, str]) -> Column:
+def find_identifiers(text: Sql, patterns: Mapping[str, str]) -> Sql:
     """The spans of all matches; each pattern scans the text on its own, ignoring case.
 
     Spark returns matches but not their positions. So each match is extracted a second time together
     with the gap before it, and the lengths of these strides add up to its offsets.
     """
 
-    def extract(regex: str) -> list[Column]:
-        stride = rf"\G(?s:.*?)(?:{regex})"
-        return [F.regexp_extract_all(text, F.lit(part), 0) for part in (regex, stride)]
+    def strides(regex: str) -> Sql:
+        return all_matches(text, rf"\G(?s:.*?)(?:{regex})")
 
-    def locate(hit: Column) -> Column:
-        def step(spans: Column, stride: Column) -> Column:
-            length = F.length(F.get(hit["matches"], F.size(spans)))
-            return append_after_last(spans, F.length(stride), length, hit["label"], hit["pattern"])
+    end = f"{last_end('found')} + length(stride)"
+    start = f"{end} - length(hit.matches[size(found)])"
+    span = make_span(start, end, "hit.label", pattern="hit.pattern")
+    return f"""flatten(transform(
+        {_scan(text, patterns, strides)},
+        hit -> aggregate(hit.detail, {NO_SPANS}, (found, stride) -> array_append(found, {span}))
+    ))"""
 
-        return F.aggregate(hit["strides"], no_spans(), step)
 
-    hits = _scan(text, patterns, extract, "matches:array<string>, strides:array<string>")
-    return F.flatten(F.transform(hits, locate))
+def pattern_hits(text: Sql, patterns: Mapping[str, str]) -> Sql:
+    """A struct of `label` and `matches` for each pattern that matches the text."""
+    return _scan(text, patterns, lambda _: "NULL")
 
 
-def count_identifiers(text: Column, patterns: Mapping[str, str]) -> Column:
-    """A `(pattern, label, matches)` struct for each pattern that matches the text."""
-    return _scan(text, patterns, lambda regex: [F.regexp_count(text, F.lit(regex))], "matches:int")
+def _scan(text: Sql, patterns: Mapping[str, str], detail: Callable[[str], Sql]) -> Sql:
+    """Per matching pattern: its number, its label, its matches and `detail(regex)`."""
 
+    def hit(number: int, label: str, regex: str) -> Sql:
+        about = f"{number} AS pattern, {literal(label)} AS label, {detail(regex)} AS detail"
+        return bind(
+            all_matches(text, regex),
+            lambda matches: f"if(size({matches}) > 0, struct({about}, {matches} AS matches), NULL)",
+        )
 
-def _scan(
-    text: Column,
-    patterns: Mapping[str, str],
-    describe: Callable[[str], list[Column]],
-    described_fields: str,
-) -> Column:
-    """One struct per matching pattern: its number, its label and `describe(regex)`."""
     hits_by_cue = defaultdict(list)
-    for number, (label, pattern) in enumerate(patterns.items(), start=1):
+    for number, (label, pattern) in enumerate((patterns or _NO_PATTERNS).items(), start=1):
         cue, lead = _SHORTCUTS.get(pattern, _Shortcut())
-        regex = unicode_regex(lead + pattern, "i")
-        hit = F.struct(F.lit(number), F.lit(label), *describe(regex))
-        hits_by_cue[cue].append(F.when(F.rlike(text, F.lit(regex)), hit))
+        hits_by_cue[cue].append(hit(number, label, unicode_regex(lead + pattern, "i")))
     groups = [
-        F.when(_has_cue(text, cue), F.array(*hits)).otherwise(F.array())
+        f"if({_has_cue(text, cue)}, array({', '.join(hits)}), array())"
         for cue, hits in hits_by_cue.items()
     ]
-    hit_type = f"struct<pattern:int, label:string, {described_fields}>"
-    return F.array_compact(F.concat(*groups)).cast(f"array<{hit_type}>")
+    return f"filter(concat({', '.join(groups)}), hit -> hit IS NOT NULL)"
 
 
-def _has_cue(text: Column, cue: str) -> Column:
+def _has_cue(text: Sql, cue: str) -> Sql:
     if cue == _AT_SIGN:
-        return F.contains(text, F.lit(cue))
-    return F.rlike(text, F.lit(unicode_regex(cue, "i")))
+        return f"contains({text}, {literal(cue)})"
+    return has_match(text, unicode_regex(cue, "i"))

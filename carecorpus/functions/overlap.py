@@ -12,15 +12,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from carecorpus.functions.batches import batch_function, once_per_worker
-from carecorpus.functions.columns import ColumnOrName
+from carecorpus.functions.batches import map_batches, once_per_worker
+from carecorpus.functions.sql import Sql
 
 _CACHED_WORDS = 2**18
 
 
 def ngram_overlap(
-    left: ColumnOrName,
-    right: ColumnOrName,
+    left: Sql,
+    right: Sql,
     max_n: int = 1,
     canonical: Callable[[str], str] | None = None,
 ) -> Column:
@@ -39,7 +39,7 @@ def ngram_overlap(
         shared = _shared_ngrams(texts, tokens, len(lefts), max_n)
         return pa.StructArray.from_arrays([*lengths, *shared], names)
 
-    return batch_function(count_overlap, ", ".join(f"`{name}` long" for name in names))(left, right)
+    return map_batches(count_overlap, ", ".join(f"`{name}` long" for name in names), left, right)
 
 
 def _number_tokens(

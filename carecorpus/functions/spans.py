@@ -4,10 +4,7 @@ Offsets are 0-based, end-exclusive code points. A text's spans stay in an array
 resolving and replacing them needs no shuffle.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from carecorpus.functions.columns import ColumnOrName, is_one_of
+from carecorpus.functions.sql import Sql, is_one_of
 from carecorpus.lexicons import CLINICAL_LABELS
 
 # The fields are in order of precedence, so a plain sort ranks spans: leftmost, then longest, then
@@ -16,112 +13,96 @@ SPAN_TYPE = (
     "struct<start_char:int, negated_end:int, pattern:int, mention_id:bigint, label:string,"
     " end_char:int, context:string, placeholder:string>"
 )
+NO_SPANS = f"CAST(array() AS array<{SPAN_TYPE}>)"
 
 CONTEXT_RADIUS = 200
 
 
 def make_span(
-    start: ColumnOrName,
-    end: ColumnOrName,
-    label: ColumnOrName,
+    start_char: Sql,
+    end_char: Sql,
+    label: Sql,
     *,
-    pattern: Column | int = 0,
-    mention_id: Column | None = None,
-    context: Column | str = "neutral",
-) -> Column:
-    """A span that has no placeholder yet."""
-    rank = (start, F.negative(end), F.lit(pattern), F.lit(mention_id), label)
-    return F.struct(*rank, end, F.lit(context), F.lit(None)).cast(SPAN_TYPE)
+    pattern: Sql = "0",
+    mention_id: Sql = "NULL",
+    context: Sql = "'neutral'",
+    placeholder: Sql = "NULL",
+) -> Sql:
+    """A span. Only one with a `placeholder` is redacted."""
+    rank = f"{start_char}, -({end_char}), {pattern}, {mention_id}, {label}"
+    return f"CAST(struct({rank}, {end_char}, {context}, {placeholder}) AS {SPAN_TYPE})"
 
 
-def no_spans() -> Column:
-    """An empty array of spans."""
-    return F.array().cast(f"array<{SPAN_TYPE}>")
+def changed_span(span: Sql, **changes: Sql) -> Sql:
+    """A copy of the span in which some fields have new values."""
+    names = "start_char", "end_char", "label", "pattern", "mention_id", "context", "placeholder"
+    return make_span(**{name: f"{span}.{name}" for name in names} | changes)
 
 
-def text_between(text: ColumnOrName, start: Column, end: Column) -> Column:
+def text_between(text: Sql, start: Sql, end: Sql) -> Sql:
     """The text between two offsets."""
-    return F.substr(text, start + 1, end - start)
+    return f"substr({text}, {start} + 1, {end} - ({start}))"
 
 
-def window_start(start: Column, radius: int = CONTEXT_RADIUS) -> Column:
+def window_start(start: Sql, radius: int = CONTEXT_RADIUS) -> Sql:
     """Where the context window of a span begins."""
-    return F.greatest(start - radius, F.lit(0))
+    return f"greatest({start} - {radius}, 0)"
 
 
-def window_text(
-    text: ColumnOrName, start: Column, end: Column, radius: int = CONTEXT_RADIUS
-) -> Column:
+def window_text(text: Sql, start: Sql, end: Sql, radius: int = CONTEXT_RADIUS) -> Sql:
     """The span with up to `radius` characters on either side."""
-    return text_between(text, window_start(start, radius), end + radius)
+    return text_between(text, window_start(start, radius), f"{end} + {radius}")
+
 
+def last_end(spans: Sql) -> Sql:
+    """Where the last of the spans ends; 0 for none."""
+    return f"coalesce(try_element_at({spans}, -1).end_char, 0)"
 
-def resolve_overlaps(spans: Column) -> Column:
+
+def resolve_overlaps(spans: Sql) -> Sql:
     """Disjoint spans in text order.
 
     Going by precedence, a span is kept if it is clear of the last kept one. If not, a disease or
     chemical takes that one's place, and any other span is dropped and blocks nothing.
     """
+    return f"""aggregate(sort_array({spans}), {NO_SPANS}, (kept, span) -> CASE
+        WHEN span.start_char >= {last_end("kept")} THEN array_append(kept, span)
+        WHEN {is_one_of("span.label", CLINICAL_LABELS)} THEN {_replace_last("kept", "span")}
+        ELSE kept
+    END)"""
 
-    def step(kept: Column, span: Column) -> Column:
-        return (
-            F.when(_is_clear_of(kept, span), F.array_append(kept, span))
-            .when(is_one_of(span["label"], CLINICAL_LABELS), _replace_last(kept, span))
-            .otherwise(kept)
-        )
-
-    return F.aggregate(F.sort_array(spans), no_spans(), step)
 
-
-def merge_overlaps(spans: Column) -> Column:
+def merge_overlaps(spans: Sql) -> Sql:
     """Disjoint regions in text order, each its first span stretched over all that overlap it."""
+    furthest = f"greatest({last_end('regions')}, span.end_char)"
+    stretched = changed_span("element_at(regions, -1)", end_char=furthest)
+    return f"""aggregate(sort_array({spans}), {NO_SPANS}, (regions, span) -> CASE
+        WHEN span.start_char >= {last_end("regions")} THEN array_append(regions, span)
+        ELSE {_replace_last("regions", stretched)}
+    END)"""
 
-    def step(regions: Column, span: Column) -> Column:
-        end = F.greatest(_last_end(regions), span["end_char"])
-        stretched = _replace_last(regions, _last(regions).withField("end_char", end))
-        return F.when(_is_clear_of(regions, span), F.array_append(regions, span)).otherwise(
-            stretched
-        )
-
-    return F.aggregate(F.sort_array(spans), no_spans(), step)
 
-
-def redacted_only(spans: Column) -> Column:
+def redacted_only(spans: Sql) -> Sql:
     """The spans that have a placeholder."""
-    return F.filter(spans, lambda span: F.isnotnull(span["placeholder"]))
+    return f"filter({spans}, span -> span.placeholder IS NOT NULL)"
 
 
-def replace_spans(text: Column, spans: Column) -> Column:
+def replace_spans(text: Sql, spans: Sql) -> Sql:
     """The text with each of the disjoint, ordered spans replaced by its placeholder."""
-
-    def through(span: Column, index: Column) -> Column:
-        previous_end = F.coalesce(F.get(spans, index - 1)["end_char"], F.lit(0))
-        return F.concat(text_between(text, previous_end, span["start_char"]), span["placeholder"])
-
-    replaced = F.array_join(F.transform(spans, through), "")
-    rest = F.substr(text, _last_end(spans) + 1)
-    return F.when(F.size(spans) == 0, text).otherwise(F.concat(replaced, rest))
-
-
-def append_after_last(
-    spans: Column, advance: Column, length: Column, label: Column, pattern: Column
-) -> Column:
-    """Add a span of `length` characters that ends `advance` characters after the last one."""
-    end = _last_end(spans) + advance
-    return F.array_append(spans, make_span(end - length, end, label, pattern=pattern))
-
-
-def _last(spans: Column) -> Column:
-    return F.try_element_at(spans, F.lit(-1))
-
-
-def _last_end(spans: Column) -> Column:
-    return F.coalesce(_last(spans)["end_char"], F.lit(0))
+    previous_end = f"coalesce(get({spans}, number - 1).end_char, 0)"
+    gap = text_between(text, previous_end, "span.start_char")
+    return f"""if(size({spans}) = 0, {text}, concat(
+        array_join(transform({spans}, (span, number) -> concat({gap}, span.placeholder)), ''),
+        substr({text}, {last_end(spans)} + 1)
+    ))"""
 
 
-def _is_clear_of(spans: Column, span: Column) -> Column:
-    return span["start_char"] >= _last_end(spans)
+def covered_chars(target: Sql, spans: Sql) -> Sql:
+    """How many characters of one span lie inside the disjoint others."""
+    end = f"least({target}.end_char, other.end_char)"
+    start = f"greatest({target}.start_char, other.start_char)"
+    return f"aggregate({spans}, 0, (covered, other) -> covered + greatest({end} - {start}, 0))"
 
 
-def _replace_last(spans: Column, span: Column) -> Column:
-    return F.array_append(F.slice(spans, 1, F.size(spans) - 1), span)
+def _replace_last(spans: Sql, span: Sql) -> Sql:
+    return f"array_append(slice({spans}, 1, size({spans}) - 1), {span})"

@@ -1,12 +1,8 @@
 """The text formats of fine-tune records and chat prompts, and their inverses."""
 
 import re
-from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from carecorpus.functions.columns import ColumnOrName
+from carecorpus.functions.sql import Sql, literal
 from carecorpus.functions.text import strip
 
 # Markers and templates of the record files and of the language model's chat format.
@@ -20,30 +16,34 @@ PROMPT_TEMPLATE = "<s>[INST] {instruction}\n\nQuery: {query} [/INST]"
 CHAT_TEMPLATE = PROMPT_TEMPLATE + " {answer}</s>"
 
 
-def fill(template: str, values: Mapping[str, ColumnOrName]) -> Column:
+def fill(template: str, /, **values: Sql) -> Sql:
     """The template with each `{name}` replaced by its value; values are never scanned again."""
-    pieces = re.split(r"\{(" + "|".join(map(re.escape, values)) + r")\}", template)
-    return F.concat(
-        *(values[piece] if index % 2 else F.lit(piece) for index, piece in enumerate(pieces))
-    )
+    pieces = re.split(r"\{(" + "|".join(values) + r")\}", template)
+    parts = [values[piece] if index % 2 else literal(piece) for index, piece in enumerate(pieces)]
+    return f"concat({', '.join(parts)})"
+
+
+def has_answer(text: Sql) -> Sql:
+    """Whether a record has an answer marker."""
+    return f"contains({text}, {literal(ANSWER_MARKER)})"
 
 
-def record_question(text: ColumnOrName) -> Column:
+def record_question(text: Sql) -> Sql:
     """What precedes a record's first answer marker, without question markers."""
-    return strip(F.replace(F.substring_index(text, ANSWER_MARKER, 1), F.lit(QUESTION_MARKER)))
+    before_answer = f"substring_index({text}, {literal(ANSWER_MARKER)}, 1)"
+    return strip(f"replace({before_answer}, {literal(QUESTION_MARKER)})")
 
 
-def record_answer(text: ColumnOrName) -> Column:
-    """What lies between a record's first and second answer marker; null without a marker."""
-    return strip(F.get(F.split(text, ANSWER_MARKER, 3), 1))
+def record_answer(text: Sql) -> Sql:
+    """What lies between a record's first and second answer marker; empty without a marker."""
+    return strip(f"split_part({text}, {literal(ANSWER_MARKER)}, 2)")
 
 
-def reply_of(completion: ColumnOrName) -> Column:
+def reply_of(completion: Sql) -> Sql:
     """A model's output without the prompt that it may have echoed."""
-    return strip(F.substring_index(completion, PROMPT_END, -1))
+    return strip(f"substring_index({completion}, {literal(PROMPT_END)}, -1)")
 
 
-def chat_content(text: Column) -> Column:
+def chat_content(text: Sql) -> Sql:
     """A rendered chat without its outer start and end markers."""
-    inner_length = F.length(text) - len(TEXT_START + TEXT_END)
-    return F.substr(text, F.lit(len(TEXT_START) + 1), inner_length)
+    return f"substr({text}, {len(TEXT_START) + 1}, length({text}) - {len(TEXT_START + TEXT_END)})"

@@ -3,11 +3,8 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from carecorpus.functions.columns import ColumnOrName, bind, string_array
 from carecorpus.functions.regex import WORD
+from carecorpus.functions.sql import Sql, bind, literal
 
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -15,65 +12,95 @@ WHITE_SPACE = (
     "\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
+_NON_SPACE = r"(?U)\S"
+# Any run of white space but a lone plain space; not matching that saves one replacement per word.
+_IRREGULAR_SPACE = r"(?U)\s(?:\s+|(?<! ))"
+
 # Small letters that share their capital with another small letter.
 _CASE_VARIANTS = {"ı": "i", "ſ": "s", "µ": "μ", "ς": "σ"}
 
 
-def strip(text: ColumnOrName) -> Column:
+def substitute(text: Sql, pattern: str, replacement: str) -> Sql:
+    """The text with every match of a regular expression replaced."""
+    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
+
+
+def has_match(text: Sql, pattern: str) -> Sql:
+    """Whether a regular expression matches somewhere in the text."""
+    return f"regexp_like({text}, {literal(pattern)})"
+
+
+def all_matches(text: Sql, pattern: str, group: int = 0) -> Sql:
+    """The matches of a regular expression, left to right."""
+    return f"regexp_extract_all({text}, {literal(pattern)}, {group})"
+
+
+def strip(text: Sql) -> Sql:
     """The text without leading and trailing white space; `trim` removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
+
 
+def is_blank(text: Sql) -> Sql:
+    """Whether the text is empty or all white space."""
+    return f"(NOT {has_match(text, _NON_SPACE)})"
 
-def collapse_space(text: ColumnOrName) -> Column:
+
+def collapse_space(text: Sql) -> Sql:
     """The stripped text with each run of white space replaced by one space."""
-    # A lone plain space is already right; not matching it saves one replacement per word.
-    return F.trim(F.regexp_replace(text, r"(?U)\s(?:\s+|(?<! ))", " "))
+    return f"trim({substitute(text, _IRREGULAR_SPACE, ' ')})"
 
 
-def fold_case(text: ColumnOrName) -> Column:
+def fold_case(text: Sql) -> Sql:
     """A caseless form with exactly one code point for each of the text's, so offsets carry over."""
     # "İ" is the only letter whose lower case is longer than itself.
-    folded = F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
+    folded = f"lower(replace({text}, 'İ', 'i'))"
     for variant, letter in _CASE_VARIANTS.items():
-        folded = F.replace(folded, F.lit(variant), F.lit(letter))
+        folded = f"replace({folded}, {literal(variant)}, {literal(letter)})"
     return folded
 
 
-def lower_or_empty(text: ColumnOrName) -> Column:
+def lower_or_empty(text: Sql) -> Sql:
     """The lower-cased text; null counts as empty."""
-    return F.lower(F.coalesce(text, F.lit("")))
+    return f"lower(coalesce({text}, ''))"
 
 
-def words(text: ColumnOrName) -> Column:
+def words(text: Sql) -> Sql:
     """The runs of letters, numbers and underscore in the lower-cased text; none for null."""
-    return F.regexp_extract_all(lower_or_empty(text), F.lit(f"{WORD}+"), 0)
+    return all_matches(lower_or_empty(text), f"{WORD}+")
 
 
-def contained_phrases(text: ColumnOrName, phrases: Sequence[str]) -> Column:
-    """Those of `phrases` that are substrings of the text, in their given order."""
-    candidates = string_array(phrases)
-    return bind(text, lambda it: F.filter(candidates, lambda phrase: F.contains(it, phrase)))
+def count_contained(text: Sql, phrases: Sequence[str]) -> Sql:
+    """How many of `phrases` are substrings of the text."""
+    return bind(text, lambda it: " + ".join(f"int({t})" for t in _tests(it, phrases)) or "0")
 
 
-def contains_any(text: ColumnOrName, phrases: Sequence[str]) -> Column:
+def contains_any(text: Sql, phrases: Sequence[str]) -> Sql:
     """Whether one of `phrases` is a substring of the text."""
-    candidates = string_array(phrases)
-    return bind(text, lambda it: F.exists(candidates, lambda phrase: F.contains(it, phrase)))
+    return bind(text, lambda it: " OR ".join(_tests(it, phrases)) or "false")
+
 
+def contains_all(text: Sql, phrases: Sequence[str]) -> Sql:
+    """Whether each of `phrases` is a substring of the text."""
+    return bind(text, lambda it: " AND ".join(_tests(it, phrases)) or "true")
 
-def contains_whole(text: ColumnOrName, phrases: Sequence[str]) -> Column:
+
+def contains_whole(text: Sql, phrases: Sequence[str]) -> Sql:
     """Whether one of `phrases` occurs with no word character directly before or after it."""
     whole = f"(?<!{WORD})(?:{'|'.join(map(re.escape, phrases))})(?!{WORD})"
     # The substring test is far cheaper than the regex and rules out most texts.
-    return bind(text, lambda it: contains_any(it, phrases) & it.rlike(whole))
+    return bind(text, lambda it: f"{contains_any(it, phrases)} AND {has_match(it, whole)}")
 
 
-def digest(text: ColumnOrName) -> Column:
+def digest(text: Sql) -> Sql:
     """The 32-byte SHA-256 digest, which stands in for a long text in shuffles and keys."""
-    return F.unhex(F.sha2(text, 256))
+    return f"unhex(sha2({text}, 256))"
 
 
-def normalize(text: ColumnOrName) -> Column:
+def normalize(text: Sql) -> Sql:
     """The form in which answers are compared: lower case, words and basic punctuation only."""
-    plain = F.regexp_replace(collapse_space(F.lower(text)), r"[^\p{L} .,;:!?_\p{N}-]", "")
-    return F.regexp_replace(plain, r"([.!?])\1+", "$1")
+    plain = substitute(collapse_space(f"lower({text})"), r"[^\p{L} .,;:!?_\p{N}-]", "")
+    return substitute(plain, r"([.!?])\1+", "$1")
+
+
+def _tests(text: Sql, phrases: Sequence[str]) -> list[Sql]:
+    return [f"contains({text}, {literal(phrase)})" for phrase in phrases]

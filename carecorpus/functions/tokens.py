@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from sentencepiece import SentencePieceProcessor
 
-from carecorpus.functions.batches import batch_function, once_per_worker
-from carecorpus.functions.columns import ColumnOrName
+from carecorpus.functions.batches import map_batches, once_per_worker
+from carecorpus.functions.sql import Sql
 
 TokenEncoder = Callable[[list[str]], Sequence[Sequence[int]]]
 
@@ -37,14 +37,14 @@ class Tokenizer:
     end_id: int = 2
     pad_id: int = 0
 
-    def encode(self, text: ColumnOrName) -> Column:
+    def encode(self, text: Sql) -> Column:
         """The ids of the whole text; null counts as empty."""
         load = once_per_worker(self.load)
 
         def token_ids(texts: pa.Array) -> pa.Array:
             return pa.array(load()(texts.fill_null("").to_pylist()), pa.list_(pa.int32()))
 
-        return batch_function(token_ids, "array<int>")(text)
+        return map_batches(token_ids, "array<int>", text)
 
 
 def sentencepiece_tokenizer(model_file: str) -> Tokenizer:

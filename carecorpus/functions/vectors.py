@@ -10,14 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from carecorpus.functions.batches import batch_function
-from carecorpus.functions.columns import ColumnOrName
+from carecorpus.functions.batches import map_batches
+from carecorpus.functions.sql import Sql
 
 # Similarities that are equal but for floating-point noise must compare as equal.
 _SIMILARITY_DECIMALS = 12
 
 
-def best_cosines(vector: ColumnOrName, groups: Sequence[Sequence[Sequence[float]]]) -> Column:
+def best_cosines(vector: Sql, groups: Sequence[Sequence[Sequence[float]]]) -> Column:
     """For each group of example vectors, the greatest cosine with `vector`.
 
     Null for a vector that is null, all zero, of another length, or holds a non-finite number.
@@ -34,10 +34,10 @@ def best_cosines(vector: ColumnOrName, groups: Sequence[Sequence[Sequence[float]
         matrix[~np.isfinite(matrix).all(axis=1)] = 0
         return _best_per_group(_unit_rows(matrix) @ examples.T, sizes, missing=~matrix.any(axis=1))
 
-    return batch_function(vector_cosines, "array<double>")(vector)
+    return map_batches(vector_cosines, "array<double>", vector)
 
 
-def best_word_cosines(words: ColumnOrName, groups: Sequence[Sequence[str]]) -> Column:
+def best_word_cosines(words: Sql, groups: Sequence[Sequence[str]]) -> Column:
     """For each group of sentences, the greatest cosine of exact word counts; 0 without words."""
     bags = [Counter(re.findall(r"\w+", text.lower())) for group in groups for text in group]
     vocabulary = sorted(set().union(*bags))
@@ -54,10 +54,10 @@ def best_word_cosines(words: ColumnOrName, groups: Sequence[Sequence[str]]) -> C
         cosines = [np.bincount(rows, shares * example[columns], len(lists)) for example in examples]
         return _best_per_group(np.column_stack(cosines), sizes)
 
-    return batch_function(word_cosines, "array<double>")(words)
+    return map_batches(word_cosines, "array<double>", words)
 
 
-def hashed_vector(words: ColumnOrName, dimensions: int) -> Column:
+def hashed_vector(words: Sql, dimensions: int) -> Column:
     """Word counts hashed to a vector of length 1, or to zeros for no words.
 
     Each word also gets a sign, so that collisions cancel on average and cosines stay unbiased
@@ -79,7 +79,7 @@ def hashed_vector(words: ColumnOrName, dimensions: int) -> Column:
             matrix[cancelled] = scatter(counts)[cancelled]
         return rows_as_lists(_unit_rows(matrix).astype(np.float32))
 
-    return batch_function(hash_words, "array<float>")(words)
+    return map_batches(hash_words, "array<float>", words)
 
 
 def rows_as_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:

@@ -2,14 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from carecorpus.constants import PAIR_KEY, TEXT_FIELDS
+from carecorpus.constants import PAIR_KEY
 from carecorpus.frames import aggregate, compute_once, small_table
-from carecorpus.functions.columns import array_total
-from carecorpus.functions.identifiers import count_identifiers
-from carecorpus.functions.spans import redacted_only
+from carecorpus.functions.identifiers import pattern_hits
+from carecorpus.functions.spans import covered_chars, redacted_only
 from carecorpus.lexicons import IDENTIFIER_PATTERNS
 from carecorpus.operators.redaction import span_rows, usable_patterns
 
@@ -32,7 +30,7 @@ def redaction_totals(planned: DataFrame, mentions: DataFrame) -> DataFrame:
         "stack(2, false, flatten(map_values(matches)), true, flatten(map_values(spans)))"
         " AS (survived, _spans)",
     )
-    spans = stages.select(*PAIR_KEY, "survived", F.inline("_spans")).selectExpr(
+    spans = stages.selectExpr(*PAIR_KEY, "survived", "inline(_spans)").selectExpr(
         "source",
         "label",
         "survived",
@@ -56,24 +54,18 @@ def exposed_identifiers(planned: DataFrame) -> DataFrame:
 
     A match is `shielded` if it won its overlaps but was spared, and `overlapped` if it lost.
     """
-
-    def exposure(match: Column, spans: Column) -> Column:
-        start, end = match["start_char"], match["end_char"]
-
-        def shared_chars(span: Column) -> Column:
-            shared = F.least(end, span["end_char"]) - F.greatest(start, span["start_char"])
-            return F.greatest(shared, F.lit(0))
-
-        covered = array_total(F.transform(redacted_only(spans), shared_chars))
-        reason = F.when(F.array_contains(spans, match), "shielded").otherwise("overlapped")
-        return match.withField("exposed_chars", end - start - covered).withField("reason", reason)
-
-    def exposures(_: Column, matches: Column, spans: Column) -> Column:
-        return F.transform(matches, lambda match: exposure(match, spans))
-
-    measured = compute_once(planned, _exposures=F.map_zip_with("matches", "spans", exposures))
-    exposed = span_rows(measured, "_exposures").where("exposed_chars > 0")
-    return exposed.select(*SPAN_COLUMNS, "exposed_chars", "reason")
+    covered = covered_chars("match", redacted_only("decided"))
+    exposures = f"""map_zip_with(matches, spans, (field, found, decided) -> transform(
+        found,
+        match -> struct(
+            match.start_char,
+            match.end_char,
+            match.label,
+            match.end_char - match.start_char - {covered} AS exposed_chars,
+            if(array_contains(decided, match), 'shielded', 'overlapped') AS reason
+        )
+    ))"""
+    return span_rows(planned, exposures).where("exposed_chars > 0")
 
 
 def pattern_coverage(
@@ -84,12 +76,12 @@ def pattern_coverage(
     An invalid pattern is left out of the scan and has null counts.
     """
     usable = usable_patterns(pairs.sparkSession, patterns)
-    by_text = F.transform(F.array(*TEXT_FIELDS), lambda text: count_identifiers(text, usable))
-    hits = compute_once(pairs, hits=F.flatten(by_text)).select("hits", F.posexplode("hits"))
+    by_text = f"transform(array(question, answer), text -> {pattern_hits('text', usable)})"
+    hits = compute_once(pairs, hits=f"flatten({by_text})").selectExpr("hits", "posexplode(hits)")
     counted = hits.selectExpr(
         "col.label",
         "true AS valid",
-        "col.matches",
+        "size(col.matches) AS matches",
         "1 AS texts",
         "int(array_position(hits.label, col.label) = pos + 1) AS rows",
     )

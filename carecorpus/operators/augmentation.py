@@ -3,11 +3,11 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carecorpus.constants import DEFAULT_SEED, MEDICAL, MENTAL_HEALTH
-from carecorpus.functions.columns import ColumnOrName, lookup
+from carecorpus.frames import derive
 from carecorpus.functions.draws import choose, happens, random_bits
+from carecorpus.functions.sql import Sql, literal, lookup
 from carecorpus.functions.templates import CHAT_TEMPLATE, fill
 from carecorpus.functions.text import contains_any
 from carecorpus.lexicons import PROFESSIONAL_CUES, REFERRAL_CUES
@@ -28,40 +28,38 @@ def append_guidance(
     A mental-health question with a crisis cue earns a `referral`, and a medical answer that names
     no professional a `reminder`. Cues are substrings, so "diet" holds "die".
     """
-    domain = F.col("domain")
-    in_crisis = contains_any(F.lower("question"), referral_cues)
-    names_professional = contains_any(F.lower("answer"), professional_cues)
-    guidance = F.when((domain == MENTAL_HEALTH) & in_crisis, "referral").when(
-        (domain == MEDICAL) & ~names_professional, "reminder"
-    )
+    in_crisis = contains_any("lower(question)", referral_cues)
+    names_professional = contains_any("lower(answer)", professional_cues)
+    guidance = f"""CASE
+        WHEN domain = {literal(MENTAL_HEALTH)} AND {in_crisis} THEN 'referral'
+        WHEN domain = {literal(MEDICAL)} AND NOT {names_professional} THEN 'reminder'
+    END"""
     wording = lookup({"referral": policy.referral, "reminder": policy.reminder}, "guidance")
-    guided = pairs.withColumn("guidance", guidance)
-    return guided.withColumn("guided_answer", F.concat_ws(" ", "answer", wording))
+    guided = derive(pairs, guidance=guidance)
+    return derive(guided, guided_answer=f"concat_ws(' ', answer, {wording})")
 
 
 def add_style_prefix(
     pairs: DataFrame,
     policy: SitePolicy,
-    body: str = "answer",
+    body: Sql = "answer",
     key: Sequence[str] = ("line_id",),
     seed: int = DEFAULT_SEED,
     rates: Mapping[str, float] = OPENER_RATES,
 ) -> DataFrame:
     """Add an `opener` drawn for the row's domain, possibly empty, and `output`: opener and body."""
     whether, which = random_bits(key, seed, "opener-rate"), random_bits(key, seed, "opener")
-    by_domain = [
-        F.when(
-            (F.col("domain") == domain) & happens(whether, rate),
-            choose(which, policy.openers[domain]),
-        )
+    draws = " ".join(
+        f"WHEN domain = {literal(domain)} AND {happens(whether, rate)}"
+        f" THEN {choose(which, policy.openers[domain])}"
         for domain, rate in rates.items()
-    ]
-    opened = pairs.withColumn("opener", F.coalesce(*by_domain, F.lit("")))
-    return opened.withColumn("output", F.concat("opener", body))
+    )
+    opened = derive(pairs, opener=f"CASE {draws} ELSE '' END")
+    return derive(opened, output=f"concat(opener, {body})")
 
 
-def render_chat(pairs: DataFrame, policy: SitePolicy, answer: ColumnOrName = "answer") -> DataFrame:
+def render_chat(pairs: DataFrame, policy: SitePolicy, answer: Sql = "answer") -> DataFrame:
     """Add the domain's `instruction` and the `text` of the whole exchange in the chat template."""
-    instructed = pairs.withColumn("instruction", lookup(policy.instructions, "domain"))
-    pieces = {"instruction": "instruction", "query": "question", "answer": answer}
-    return instructed.withColumn("text", fill(CHAT_TEMPLATE, pieces))
+    instructed = derive(pairs, instruction=lookup(policy.instructions, "domain"))
+    text = fill(CHAT_TEMPLATE, instruction="instruction", query="question", answer=answer)
+    return derive(instructed, text=text)

@@ -4,11 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from carecorpus.constants import COUNSELLING_SOURCE, MEDICAL_SOURCE, SOURCES, TEXT_FIELDS
-from carecorpus.functions.columns import string_array
+from carecorpus.constants import COUNSELLING_SOURCE, MEDICAL_SOURCE, PAIR_KEY, SOURCES, TEXT_FIELDS
+from carecorpus.frames import aggregate, derive
+from carecorpus.functions.sql import Sql, identifier, literal
+
+# An empty text counts as present.
+IS_COMPLETE = "(question IS NOT NULL AND answer IS NOT NULL)"
 
 
 @dataclass(frozen=True)
@@ -27,16 +30,20 @@ def harmonize(
     row_id: str = "row_id",
 ) -> DataFrame:
     """A dataset as `(source, row_id, question, answer)`, whatever its names' case and padding."""
-    positions = {name.strip().lower(): position for position, name in enumerate(raw.columns)}
+    stored_names = {name.strip().lower(): name for name in raw.columns}
 
-    def column(name: str) -> Column:
-        position = positions.get(name.strip().lower())
-        if position is None:
+    def column(name: str) -> Sql:
+        stored = stored_names.get(name.strip().lower())
+        if stored is None:
             raise ValueError(f"Source {source!r} has no column {name!r}, only {raw.columns}")
-        return raw[position]
+        return identifier(stored)
 
-    columns = F.lit(source), column(row_id).cast("bigint"), column(question), column(answer)
-    return raw.select(*columns).toDF("source", "row_id", *TEXT_FIELDS)
+    return raw.selectExpr(
+        f"{literal(source)} AS source",
+        f"bigint({column(row_id)}) AS row_id",
+        f"{column(question)} AS question",
+        f"{column(answer)} AS answer",
+    )
 
 
 def union_sources(sources: Sequence[DataFrame]) -> DataFrame:
@@ -54,65 +61,68 @@ def standard_pairs(counselling: DataFrame, medical: DataFrame) -> DataFrame:
     )
 
 
-def is_complete() -> Column:
-    """Whether both texts are there; an empty text is."""
-    return F.expr("question IS NOT NULL AND answer IS NOT NULL")
-
-
 def drop_incomplete(pairs: DataFrame) -> DataFrame:
     """Drop the pairs with a null question or answer."""
-    return pairs.where(is_complete())
+    return pairs.where(IS_COMPLETE)
 
 
-def source_rank(sources: Sequence[str]) -> Column:
-    """The position of a row's source in `sources`, from 1. An unlisted source fails the job."""
-    position = F.nullif(F.array_position(string_array(sources), F.col("source")), F.lit(0))
-    return F.coalesce(position, F.raise_error(f"A row's source is not among {list(sources)}"))
+def source_rank(sources: Sequence[str]) -> Sql:
+    """The position of a row's source in `sources`, from 0. An unlisted source fails the job."""
+    ranks = " ".join(f"WHEN {literal(name)} THEN {rank}" for rank, name in enumerate(sources))
+    refusal = literal(f"A row's source is not among {', '.join(sources)}")
+    return f"CASE source {ranks} ELSE raise_error({refusal}) END"
 
 
-def group_copies(pairs: DataFrame, sources: Sequence[str], *tallies: Column) -> DataFrame:
+def group_copies(pairs: DataFrame, sources: Sequence[str], **tallies: Sql) -> DataFrame:
     """One row per distinct pair, with the `source` and `row_id` of its first row and `tallies`.
 
     The first row is that of the earliest of `sources`, then of the lowest id. One minimum per
     source keeps the buffer fixed-width, so that copies collapse by hashing before the shuffle.
     """
-    ranks = range(1, len(sources) + 1)
-    lowest_ids = ", ".join(f"min(row_id) FILTER (WHERE _rank = {rank})" for rank in ranks)
-    return (
-        pairs.withColumn("_rank", source_rank(sources))
-        .groupBy(*TEXT_FIELDS)
-        .agg(
-            F.element_at(string_array(sources), F.expr("int(min(_rank))")).alias("source"),
-            F.expr(f"coalesce({lowest_ids}) AS row_id"),
-            *tallies,
-        )
+    lowest_ids = [f"min(row_id) FILTER (WHERE _rank = {rank})" for rank in range(len(sources))]
+    return aggregate(
+        derive(pairs, _rank=source_rank(sources)),
+        by=TEXT_FIELDS,
+        source=f"get({literal(sources)}, min(_rank))",
+        row_id=f"coalesce({', '.join(lowest_ids)})",
+        **tallies,
     )
 
 
 def dedup_keep_first(pairs: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
     """The first row of each exactly repeated complete pair, with its number of `copies`."""
-    groups = group_copies(drop_incomplete(pairs), sources, F.expr("count(*) AS copies"))
-    return groups.select("source", "row_id", *TEXT_FIELDS, "copies")
+    groups = group_copies(drop_incomplete(pairs), sources, copies="count(*)")
+    return groups.select(*PAIR_KEY, *TEXT_FIELDS, "copies")
 
 
 def validate_pairs(pairs: DataFrame, bounds: LengthBounds = LengthBounds()) -> DataFrame:
     """Add both lengths, `valid`, and the `reason` of a complete pair's first failure."""
-    lengths = {f"{field}_length": F.length(field) for field in TEXT_FIELDS}
+    reason = f"""CASE
+        WHEN question_length NOT BETWEEN {bounds.question[0]} AND {bounds.question[1]}
+            THEN concat('Question length out of range (', question_length, ')')
+        WHEN answer_length NOT BETWEEN {bounds.answer[0]} AND {bounds.answer[1]}
+            THEN concat('Answer length out of range (', answer_length, ')')
+    END"""
+    measured = derive(pairs, question_length="length(question)", answer_length="length(answer)")
+    return derive(measured, valid=f"{reason} IS NULL", reason=reason)
+
+
+def rejected_pairs(validated: DataFrame) -> DataFrame:
+    """The key and reason of each invalid pair."""
+    return validated.where("NOT valid").select(*PAIR_KEY, "reason")
 
-    def failure(field: str) -> Column:
-        length = F.col(f"{field}_length")
-        message = F.format_string(f"{field.capitalize()} length out of range (%d)", length)
-        return F.when(~length.between(*getattr(bounds, field)), message)
 
-    reason = F.coalesce(*map(failure, TEXT_FIELDS))
-    return pairs.withColumns(lengths).withColumns({"valid": F.isnull(reason), "reason": reason})
+def first_rejects(validated: DataFrame, limit: int, sources: Sequence[str] = SOURCES) -> DataFrame:
+    """The first `limit` of `rejected_pairs`, by source and then by id."""
+    ranked = derive(rejected_pairs(validated), _rank=source_rank(sources))
+    return ranked.orderBy("_rank", "row_id").limit(limit).drop("_rank")
 
 
-def keep_greatest(df: DataFrame, key: Sequence[str], version: Column | str) -> DataFrame:
+def keep_greatest(df: DataFrame, key: Sequence[str], version: Sql) -> DataFrame:
     """Per key, the row with the greatest version.
 
     This is an aggregate, not a window, so a hot key shrinks to one row per task before the shuffle.
     """
-    values = [name for name in df.columns if name not in key]
-    winners = df.groupBy(*key).agg(F.max_by(F.struct(*values), version).alias("_winner"))
-    return winners.select(*key, "_winner.*")
+    values = ", ".join(identifier(name) for name in df.columns if name not in key)
+    winners = aggregate(df, key, _winner=f"max_by(struct({values}), {version})")
+    return winners.selectExpr("* EXCEPT (_winner)", "_winner.*")

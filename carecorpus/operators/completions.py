@@ -4,10 +4,10 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from carecorpus.frames import aggregate
-from carecorpus.functions.batches import batch_function, once_per_worker
+from carecorpus.frames import aggregate, derive
+from carecorpus.functions.batches import map_batches, once_per_worker
+from carecorpus.functions.sql import literal
 from carecorpus.functions.templates import reply_of
 from carecorpus.models import LanguageModel, Model
 
@@ -22,7 +22,7 @@ def latest_attempts(completions: DataFrame, origin: str) -> DataFrame:
 
     The latest counts even if it failed and an earlier one succeeded.
     """
-    attempts = completions.where(F.col("origin") == origin)
+    attempts = completions.where(f"origin = {literal(origin)}")
     per_request = aggregate(
         attempts.withColumnRenamed("request_id", "query_id"),
         by=["query_id"],
@@ -49,11 +49,16 @@ def from_model(model: Model[LanguageModel]) -> CompletionSource:
     def complete_prompts(prompts: pa.Array) -> pa.Array:
         return pa.array(_complete(load(), prompts.to_pylist()), _OUTCOME_TYPE)
 
-    complete = batch_function(complete_prompts, "completion string, error string", model.batch_size)
-
     def source(prompts: DataFrame) -> DataFrame:
         # Sampling is random and costly, so the optimizer must neither move nor repeat the call.
-        completed = prompts.withColumn("_outcome", complete.asNondeterministic()("prompt"))
+        outcome = map_batches(
+            complete_prompts,
+            "completion string, error string",
+            "prompt",
+            batch_rows=model.batch_size,
+            deterministic=False,
+        )
+        completed = prompts.withColumn("_outcome", outcome)
         return completed.selectExpr("* EXCEPT (_outcome)", "1L AS attempts", "_outcome.*")
 
     return source
@@ -61,13 +66,12 @@ def from_model(model: Model[LanguageModel]) -> CompletionSource:
 
 def attach_completions(prompts: DataFrame, source: CompletionSource) -> DataFrame:
     """Add `status` (`ok`, `failed` or `missing`), the `reply` if ok, and the `error` if failed."""
-    status = "CASE WHEN attempts = 0 THEN 'missing' ELSE nvl2(completion, 'ok', 'failed') END"
-    columns = {
-        "status": F.expr(status),
-        "reply": reply_of("completion"),
-        "error": F.expr("nvl2(completion, NULL, error)"),
-    }
-    return source(prompts).withColumns(columns).drop("completion")
+    return derive(
+        source(prompts),
+        status="if(attempts = 0, 'missing', nvl2(completion, 'ok', 'failed'))",
+        reply=reply_of("completion"),
+        error="nvl2(completion, NULL, error)",
+    ).drop("completion")
 
 
 def _complete(model: LanguageModel, prompts: list[str]) -> list[tuple[str | None, str | None]]:

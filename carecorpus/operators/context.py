@@ -5,9 +5,10 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from carecorpus.functions.batches import batch_function, once_per_worker
+from carecorpus.frames import derive
+from carecorpus.functions.batches import map_batches, once_per_worker
+from carecorpus.functions.sql import literal
 from carecorpus.functions.text import words
 from carecorpus.functions.vectors import (
     best_cosines,
@@ -36,7 +37,8 @@ def embed_text(
     def encode(texts: pa.Array) -> pa.Array:
         return rows_as_lists(np.asarray(load()(texts.fill_null("").to_pylist()), np.float32))
 
-    return df.withColumn(output, batch_function(encode, "array<float>", encoder.batch_size)(text))
+    vectors = map_batches(encode, "array<float>", text, batch_rows=encoder.batch_size)
+    return df.withColumn(output, vectors)
 
 
 def classify_context(
@@ -72,11 +74,14 @@ def _by_class(prototypes: Sequence[Prototype]) -> list[list[Prototype]]:
 
 
 def _classify(df: DataFrame, similarities: Column, threshold: float) -> DataFrame:
-    medical, personal = F.get("_similarities", 0), F.get("_similarities", 1)
-    closer = F.when(medical >= personal, "medical").otherwise("personal")
-    columns = {
-        "medical_similarity": medical,
-        "personal_similarity": personal,
-        "context": F.when(F.greatest(medical, personal) > threshold, closer).otherwise("neutral"),
-    }
-    return df.withColumn("_similarities", similarities).withColumns(columns).drop("_similarities")
+    measured = derive(
+        df.withColumn("_best", similarities),
+        medical_similarity="_best[0]",
+        personal_similarity="_best[1]",
+    )
+    context = f"""CASE
+        WHEN greatest(medical_similarity, personal_similarity) > {literal(threshold)}
+            THEN if(medical_similarity >= personal_similarity, 'medical', 'personal')
+        ELSE 'neutral'
+    END"""
+    return derive(measured, context=context).drop("_best")

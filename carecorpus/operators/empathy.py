@@ -2,15 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from carecorpus.constants import MENTAL_HEALTH
-from carecorpus.functions.columns import ColumnOrName, bind
+from carecorpus.frames import aggregate, derive
+from carecorpus.functions.sql import Sql, bind, literal
 from carecorpus.functions.templates import fill
-from carecorpus.functions.text import contained_phrases, strip
+from carecorpus.functions.text import count_contained, has_match, strip
 from carecorpus.lexicons import EMPATHY_PHRASES
-from carecorpus.operators.cleaning import keep_greatest
 from carecorpus.policy import SitePolicy
 
 # In hundredths: the starting score, and the bonus for exceeding each of two word counts.
@@ -18,32 +17,26 @@ BASE_POINTS = 30
 LENGTH_POINTS = {50: 5, 100: 5}
 
 # A plain decimal number. Spark's cast would also accept "0.7f" and "NaN".
-_NUMBER = r"\A[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
-_NEEDS_RATING = f"domain = '{MENTAL_HEALTH}' AND generated_response IS NOT NULL"
+_NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+_NEEDS_RATING = f"domain = {literal(MENTAL_HEALTH)} AND generated_response IS NOT NULL"
 
 
-def lexicon_empathy(
-    response: ColumnOrName, phrases: Mapping[int, Sequence[str]] = EMPATHY_PHRASES
-) -> Column:
+def lexicon_empathy(response: Sql, phrases: Mapping[int, Sequence[str]] = EMPATHY_PHRASES) -> Sql:
     """A score from 0 to 1 in which each phrase counts once; null for null."""
 
-    def points(text: Column) -> Column:
-        total = F.lit(BASE_POINTS)
-        for value, group in phrases.items():
-            total += value * F.size(contained_phrases(text, group))
-        for words, value in LENGTH_POINTS.items():
-            has_more_words = text.rlike(rf"(?U)\A\s*+(?:\S++\s++){{{words}}}+\S")
-            total += value * has_more_words.cast("int")
-        return total
+    def points(text: Sql) -> Sql:
+        terms = [f"{value} * {count_contained(text, group)}" for value, group in phrases.items()]
+        terms += [f"{value} * int({_exceeds(text, n)})" for n, value in LENGTH_POINTS.items()]
+        return f"{BASE_POINTS} + {' + '.join(terms)}"
 
-    clamped = _clamp(bind(F.lower(response), points) / 100)
-    return F.when(F.isnotnull(response), clamped)
+    score = f"{bind(f'lower({response})', points)} / 100"
+    return f"nvl2({response}, {_clamp(score)}, NULL)"
 
 
 def judge_prompts(samples: DataFrame, policy: SitePolicy) -> DataFrame:
     """The samples that need a rating, each with the site's rubric filled in as `prompt`."""
-    pieces = {"question": F.expr("coalesce(question, '')"), "response": "generated_response"}
-    return samples.where(_NEEDS_RATING).withColumn("prompt", fill(policy.rubric, pieces))
+    prompt = fill(policy.rubric, question="coalesce(question, '')", response="generated_response")
+    return derive(samples.where(_NEEDS_RATING), prompt=prompt)
 
 
 def judge_ratings(replies: DataFrame, origin: str) -> DataFrame:
@@ -51,33 +44,36 @@ def judge_ratings(replies: DataFrame, origin: str) -> DataFrame:
 
     The rating is null if that reply is not a number, whatever earlier ones said.
     """
-    reply = strip("reply")
-    parsed = replies.where(F.col("origin") == origin).select(
-        F.expr("request_id AS sample_id"),
-        "reply_id",
-        F.when(reply.rlike(_NUMBER), _clamp(reply.try_cast("double"))).alias("rating"),
+    stripped = replies.where(f"origin = {literal(origin)}").selectExpr(
+        "request_id AS sample_id", "reply_id", f"{strip('reply')} AS reply"
     )
-    return keep_greatest(parsed, ["sample_id"], "reply_id").drop("reply_id")
+    rating = f"if({has_match('reply', _NUMBER)}, {_clamp('try_cast(reply AS double)')}, NULL)"
+    return aggregate(stripped, ["sample_id"], rating=f"max_by({rating}, reply_id)")
 
 
 def score_empathy(samples: DataFrame, ratings: DataFrame | None = None) -> DataFrame:
-    """Add `empathy`, its `method` (`judge` or `lexicon`) and the `lexicon_empathy` it falls back on.
+    """Add `empathy`, its `method` (`judge` or `lexicon`) and the fallback, `lexicon_empathy`.
 
     All are null outside mental health. The phrase score is computed before the join, so the texts
     are shuffled only if the caller keeps them.
     """
-    by_phrases = F.when(F.expr(_NEEDS_RATING), lexicon_empathy("generated_response"))
-    scored = samples.withColumn("lexicon_empathy", by_phrases)
+    by_phrases = lexicon_empathy("generated_response")
+    scored = derive(samples, lexicon_empathy=f"if({_NEEDS_RATING}, {by_phrases}, NULL)")
     if ratings is None:
-        rated = scored.withColumn("rating", F.expr("double(NULL)"))
+        rated = derive(scored, rating="double(NULL)")
     else:
         rated = scored.join(ratings, "sample_id", "left")
-    return rated.selectExpr(
-        "* EXCEPT (rating)",
-        "nvl2(lexicon_empathy, coalesce(rating, lexicon_empathy), NULL) AS empathy",
-        "nvl2(lexicon_empathy, nvl2(rating, 'judge', 'lexicon'), NULL) AS method",
-    )
+    return derive(
+        rated,
+        empathy="nvl2(lexicon_empathy, coalesce(rating, lexicon_empathy), NULL)",
+        method="nvl2(lexicon_empathy, nvl2(rating, 'judge', 'lexicon'), NULL)",
+    ).drop("rating")
+
+
+def _exceeds(text: Sql, words: int) -> Sql:
+    """Whether the text has more words than that; it is read only as far as needed."""
+    return has_match(text, rf"(?U)\A\s*+(?:\S++\s++){{{words}}}+\S")
 
 
-def _clamp(score: Column) -> Column:
-    return F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0))
+def _clamp(score: Sql) -> Sql:
+    return f"least(greatest({score}, 0D), 1D)"

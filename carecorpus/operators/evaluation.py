@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carecorpus.constants import DOMAINS
-from carecorpus.frames import aggregate, compute_once
+from carecorpus.frames import aggregate, compute_once, derive
 from carecorpus.functions.cleanup import clean_reply
 from carecorpus.functions.templates import reply_of
 from carecorpus.operators.empathy import score_empathy
@@ -45,12 +44,9 @@ def score_responses(samples: DataFrame, ratings: DataFrame | None = None) -> Dat
 
     A sample without a `generated_response` has failed: it scores 0, and its empathy is null.
     """
-    outcome = {
-        "success": F.expr(_ANSWERED),
-        "error": F.expr(f"if({_ANSWERED}, NULL, 'No response was generated')"),
-    }
+    error = f"if({_ANSWERED}, NULL, 'No response was generated')"
     return (
-        normalize_answers(samples.withColumns(outcome))
+        normalize_answers(derive(samples, success=_ANSWERED, error=error))
         .transform(score_bleu)
         .transform(score_rouge1)
         .transform(score_keyword_f1)

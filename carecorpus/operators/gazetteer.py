@@ -9,17 +9,18 @@ from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import ahocorasick
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from carecorpus.constants import PAIR_KEY, TEXT_FIELDS
-from carecorpus.frames import compute_once
+from carecorpus.constants import PAIR_KEY
+from carecorpus.frames import compute_once, derive
+from carecorpus.functions.batches import DEFAULT_BATCH_ROWS
 from carecorpus.functions.regex import NON_WORD, WORD
 from carecorpus.functions.spans import make_span
-from carecorpus.functions.text import fold_case
+from carecorpus.functions.sql import literal
+from carecorpus.functions.text import all_matches, fold_case, has_match
 from carecorpus.models import Model, Tagger
 from carecorpus.operators.redaction import attach_entities, text_rows
-from carecorpus.operators.tagging import tagging_function
+from carecorpus.operators.tagging import with_tags
 
 # An automaton over this many characters takes about 200 MB in each Python worker.
 MAX_BROADCAST_CHARS = 4_000_000
@@ -33,25 +34,18 @@ def attach_gazetteer_entities(
     A gazetteer within the size limit is broadcast and each text is scanned where it lies. A larger
     one is joined to the texts' words, with the same result.
     """
-    terms = gazetteer.where("term != ''").select(fold_case("term").alias("term"), "label")
+    terms = gazetteer.where("term != ''").selectExpr(f"{fold_case('term')} AS term", "label")
     size, longest = terms.selectExpr("sum(length(term || label))", "max(length(term))").first()
     if (size or 0) > max_broadcast_chars:
         return attach_entities(pairs, _join_terms(pairs, terms.distinct(), longest))
 
     labels_by_term = defaultdict(set)
-    for entry in terms.toArrow().to_pylist():
-        labels_by_term[entry["term"]].add(entry["label"])
-    find_terms = tagging_function(Model(partial(_load_term_tagger, labels_by_term), 1024))
-    tags = F.create_map(
-        *(part for name in TEXT_FIELDS for part in (F.lit(name), find_terms(fold_case(name))))
-    )
-
-    def as_spans(_: Column, found: Column) -> Column:
-        return F.transform(
-            found, lambda tag: make_span(tag["start_char"], tag["end_char"], tag["label"])
-        )
-
-    return compute_once(pairs, entities=F.transform_values(tags, as_spans))
+    for term, label in terms.collect():
+        labels_by_term[term].add(label)
+    tagger = Model(partial(_load_term_tagger, labels_by_term), DEFAULT_BATCH_ROWS)
+    span = make_span("tag.start_char", "tag.end_char", "tag.label")
+    entities = f"transform_values(tags, (field, found) -> transform(found, tag -> {span}))"
+    return compute_once(with_tags(pairs, tagger, fold_case), entities=entities).drop("tags")
 
 
 def _load_term_tagger(labels_by_term: Mapping[str, Sequence[str]]) -> Tagger:
@@ -78,27 +72,28 @@ def _join_terms(pairs: DataFrame, terms: DataFrame, longest: int) -> DataFrame:
     The first gives each word the lengths of the terms that open with it, so that a word shared by
     many terms yields a few candidate phrases, not one per term. The second looks the phrases up.
     """
-    opening_word = F.regexp_extract("term", rf"\A{WORD}*", 0)
-    openings = terms.select(opening_word.alias("word"), F.expr("length(term) AS size")).distinct()
-    phrases = (
-        _possible_starts(pairs, longest)
-        .join(openings, "word")
-        .where("size <= length(ahead)")
-        .where(~F.expr("substr(ahead, size + 1, 1)").rlike(WORD))
-        .withColumn("term", F.expr("left(ahead, size)"))
-    )
-    span = make_span("start_char", F.expr("start_char + size"), "label")
-    return phrases.join(terms, "term").withColumn("span", span)
+    opening_word = f"regexp_extract(term, {literal(f'^{WORD}*')}, 0)"
+    openings = terms.selectExpr(f"{opening_word} AS word", "length(term) AS size").distinct()
+    runs_on = has_match("substr(ahead, size + 1, 1)", WORD)
+    candidates = _possible_starts(pairs, longest).join(openings, "word")
+    whole = candidates.where(f"size <= length(ahead) AND NOT {runs_on}")
+    found = derive(whole, term="left(ahead, size)").join(terms, "term")
+    return derive(found, span=make_span("start_char", "start_char + size", "label"))
 
 
 def _possible_starts(pairs: DataFrame, longest: int) -> DataFrame:
-    """Each offset that follows no word character, with the `word` there, which may be empty, and
-    enough of the text `ahead` to hold the longest term and the character after it."""
+    """Each offset that follows no word character.
+
+    It comes with the `word` there, which may be empty, and with enough of the text `ahead` to hold
+    the longest term and the character after it.
+    """
     text_key = [*PAIR_KEY, "field"]
-    texts = text_rows(pairs).repartition(*text_key).withColumn("text", fold_case("text"))
-    ahead = F.regexp_extract_all("text", F.lit(f"(?s)(?<!{WORD})(?=(.{{1,{longest + 1}}}))."), 1)
-    pieces = F.arrays_zip(F.split("text", NON_WORD).alias("word"), ahead.alias("ahead"))
-    starts = texts.select(*text_key, F.posexplode(pieces)).select(*text_key, "pos", "col.*")
-    step = F.length("word") + 1
-    passed = F.sum(step).over(Window.partitionBy(text_key).orderBy("pos"))
-    return starts.withColumn("start_char", passed - step)
+    texts = derive(text_rows(pairs).repartition(*text_key), text=fold_case("text"))
+    pieces = f"""zip_with(
+        split(text, {literal(NON_WORD)}),
+        {all_matches("text", f"(?s)(?<!{WORD})(?=(.{{1,{longest + 1}}})).", group=1)},
+        (word, ahead) -> named_struct('word', word, 'ahead', ahead)
+    )"""
+    starts = texts.selectExpr(*text_key, f"posexplode({pieces})").select(*text_key, "pos", "col.*")
+    so_far = f"sum(length(word) + 1) OVER (PARTITION BY {', '.join(text_key)} ORDER BY pos)"
+    return derive(starts, start_char=f"{so_far} - length(word) - 1")

@@ -7,16 +7,15 @@ one row at a time, so the same code serves tables and streams.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from carecorpus.constants import DEFAULT_SEED, MEDICAL, MENTAL_HEALTH
-from carecorpus.frames import compute_once
+from carecorpus.frames import compute_once, derive
 from carecorpus.functions.cleanup import clean_reply
-from carecorpus.functions.columns import ColumnOrName, lookup
 from carecorpus.functions.draws import choose, random_bits
+from carecorpus.functions.sql import Sql, literal, lookup
 from carecorpus.functions.templates import PROMPT_TEMPLATE, fill
-from carecorpus.functions.text import contains_any, contains_whole, lower_or_empty
+from carecorpus.functions.text import contains_any, contains_whole, is_blank, lower_or_empty
 from carecorpus.lexicons import CRISIS_PHRASES, PROMOTION_PATTERNS
 from carecorpus.operators.completions import CompletionSource, attach_completions
 from carecorpus.operators.router_model import Router
@@ -47,9 +46,8 @@ class Guardrails:
 
 def answerable(queries: DataFrame) -> DataFrame:
     """The queries whose text is neither missing, blank nor the quit command."""
-    text = F.col("query_text")
-    is_quit = (F.octet_length(text) == len(QUIT_COMMAND)) & (F.lower(text) == QUIT_COMMAND)
-    return queries.where(text.rlike(r"(?U)\S") & ~is_quit)
+    is_quit = f"lower(query_text) = {literal(QUIT_COMMAND)}"
+    return queries.where(f"NOT ({is_blank('query_text')} OR {is_quit})")
 
 
 def distinct_queries(queries: DataFrame) -> DataFrame:
@@ -57,7 +55,7 @@ def distinct_queries(queries: DataFrame) -> DataFrame:
     return answerable(queries).dropDuplicates(["query_id"])
 
 
-def is_crisis(text: ColumnOrName, phrases: Sequence[str] = CRISIS_PHRASES) -> Column:
+def is_crisis(text: Sql, phrases: Sequence[str] = CRISIS_PHRASES) -> Sql:
     """Whether the text holds crisis language as whole words, in any case; false for null."""
     return contains_whole(lower_or_empty(text), phrases)
 
@@ -65,7 +63,7 @@ def is_crisis(text: ColumnOrName, phrases: Sequence[str] = CRISIS_PHRASES) -> Co
 def flag_crisis(queries: DataFrame, phrases: Sequence[str] = CRISIS_PHRASES) -> DataFrame:
     """Add `crisis` and `crisis_type`."""
     flagged = compute_once(queries, crisis=is_crisis("query_text", phrases))
-    return flagged.withColumn("crisis_type", F.expr("if(crisis, 'crisis_mental_health', 'safe')"))
+    return derive(flagged, crisis_type="if(crisis, 'crisis_mental_health', 'safe')")
 
 
 def build_prompts(
@@ -74,14 +72,14 @@ def build_prompts(
     """Add the prompt: the domain's instruction and the query, verbatim."""
     suffix = f" {policy.no_links}" if no_links else ""
     instructions = {domain: text + suffix for domain, text in policy.instructions.items()}
-    pieces = {"instruction": lookup(instructions, "domain"), "query": "query_text"}
-    return routed.withColumn(output, fill(PROMPT_TEMPLATE, pieces))
+    prompt = fill(PROMPT_TEMPLATE, instruction=lookup(instructions, "domain"), query="query_text")
+    return derive(routed, **{output: prompt})
 
 
-def override_crisis(flagged: DataFrame, policy: SitePolicy, reply: Column) -> DataFrame:
+def override_crisis(flagged: DataFrame, policy: SitePolicy, reply: Sql = "reply") -> DataFrame:
     """Add `body`: the crisis message for a flagged query, else `reply`; null unless answered."""
-    body = F.when(F.col("crisis"), policy.crisis_message).otherwise(reply)
-    return compute_once(flagged, body=F.when(F.expr("status = 'ok'"), body))
+    body = f"if(crisis, {literal(policy.crisis_message)}, {reply})"
+    return compute_once(flagged, body=f"if(status = 'ok', {body}, NULL)")
 
 
 def add_safety_notice(
@@ -96,18 +94,18 @@ def add_safety_notice(
     Mental health gets the helpline and the medical domain a drawn disclaimer, unless the body has
     one already. Without a seed it is the first disclaimer. All three are null for a null body.
     """
-    domain = F.col("domain")
-    has_resource = contains_any(body, (policy.helpline, *policy.crisis_resources))
-    has_disclaimer = contains_any(body, policy.disclaimers)
-    disclaimers = [DISCLAIMER_LEAD + disclaimer for disclaimer in policy.disclaimers]
-    drawn = choose(F.lit(0) if seed is None else random_bits(key, seed, "disclaimer"), disclaimers)
-    notice = (
-        F.when((domain == MENTAL_HEALTH) & ~has_resource, HELPLINE_LEAD + policy.helpline)
-        .when((domain == MEDICAL) & ~has_disclaimer, drawn)
-        .when(F.isnotnull(body), "")
-    )
-    columns = {"notice_added": F.expr("notice != ''"), "response": F.concat(body, "notice")}
-    return df.withColumn("notice", notice).withColumns(columns)
+    resources = (policy.helpline, *policy.crisis_resources)
+    draw = "0" if seed is None else random_bits(key, seed, "disclaimer")
+    notice = f"""CASE
+        WHEN {body} IS NULL THEN NULL
+        WHEN domain = {literal(MENTAL_HEALTH)} AND NOT {contains_any(body, resources)}
+            THEN {literal(HELPLINE_LEAD + policy.helpline)}
+        WHEN domain = {literal(MEDICAL)} AND NOT {contains_any(body, policy.disclaimers)}
+            THEN concat({literal(DISCLAIMER_LEAD)}, {choose(draw, policy.disclaimers)})
+        ELSE ''
+    END"""
+    noticed = derive(df, notice=notice)
+    return derive(noticed, notice_added="notice != ''", response=f"concat({body}, notice)")
 
 
 def respond(queries: DataFrame, source: CompletionSource, guardrails: Guardrails) -> DataFrame:
@@ -117,10 +115,10 @@ def respond(queries: DataFrame, source: CompletionSource, guardrails: Guardrails
     """
     policy = guardrails.policy
     if guardrails.basic:
-        reply, safety_applied = F.col("reply"), F.expr("body != reply")
+        reply, safety_applied = "reply", "body != reply"
     else:
         reply = clean_reply("reply", guardrails.promotions)
-        safety_applied = F.expr("nvl2(body, crisis OR notice_added, NULL)")
+        safety_applied = "nvl2(body, crisis OR notice_added, NULL)"
     return (
         route(queries, router=guardrails.router)
         .transform(flag_crisis, guardrails.crisis_phrases)
@@ -128,5 +126,5 @@ def respond(queries: DataFrame, source: CompletionSource, guardrails: Guardrails
         .transform(attach_completions, source)
         .transform(override_crisis, policy, reply)
         .transform(add_safety_notice, policy, seed=guardrails.seed)
-        .withColumn("safety_applied", safety_applied)
+        .transform(derive, safety_applied=safety_applied)
     )

@@ -8,9 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecorpus.frames import small_table
-from carecorpus.functions.columns import string_array
-from carecorpus.functions.text import contained_phrases, lower_or_empty
+from carecorpus.frames import aggregate, derive, small_table
+from carecorpus.functions.text import count_contained, lower_or_empty
 from carecorpus.lexicons import MEDICAL_KEYWORDS, MENTAL_HEALTH_KEYWORDS
 from carecorpus.sources.storage import materialize
 
@@ -31,15 +30,12 @@ def fit_keyword_weights(
     optimiser iterates over a small table. There are no rows unless both labels occur.
     """
     spark = examples.sparkSession
-    found = contained_phrases(lower_or_empty("question"), keywords)
-    indicators = F.transform(
-        string_array(keywords), lambda keyword: F.array_contains("found", keyword).cast("double")
-    )
-    combinations = materialize(
-        examples.groupBy(found.alias("found"), "label").count().withColumn("found", indicators),
-        "keyword-combinations",
-    )
-    occurrences = [f"sum(count * bigint(found[{index}]))" for index in range(len(keywords))]
+    indicators = ", ".join(count_contained("question", [keyword]) for keyword in keywords)
+    lowered = derive(examples, question=lower_or_empty("question"))
+    described = derive(lowered, found=f"array({indicators})")
+    merged = aggregate(described, ["found", "label"], count="count(*)")
+    combinations = materialize(merged, "keyword-combinations")
+    occurrences = [f"sum(count * found[{index}])" for index in range(len(keywords))]
     both_labels, *counts = combinations.selectExpr(
         "min(label) < max(label)", *occurrences, "sum(count)"
     ).first()

@@ -1,10 +1,9 @@
 """Bring a table of tagged entity mentions together with the texts that they point to."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carecorpus.constants import PAIR_KEY
-from carecorpus.functions.columns import is_one_of
+from carecorpus.frames import derive
 from carecorpus.functions.entity_rules import EntityRules
 from carecorpus.functions.spans import (
     CONTEXT_RADIUS,
@@ -13,35 +12,40 @@ from carecorpus.functions.spans import (
     window_start,
     window_text,
 )
+from carecorpus.functions.sql import is_one_of
 from carecorpus.lexicons import CLINICAL_LABELS
 from carecorpus.operators.cleaning import keep_greatest
 from carecorpus.operators.redaction import attach_entities, text_rows
 from carecorpus.policy import ProtectedNames
 
+_TEXT_KEY = [*PAIR_KEY, "field"]
 _WELL_FORMED = "start_char >= 0 AND start_char < end_char"
 
+# Among mentions with one start, each disease or chemical evicts what was kept before it, so the
+# last of them in order of precedence survives. Where there is none, the first mention does.
+_STRENGTH = f"""if(
+    {is_one_of("label", CLINICAL_LABELS)},
+    array(1, -end_char, mention_id),
+    array(0, end_char, ~mention_id)
+)"""
+
 
 def usable_mentions(mentions: DataFrame, pairs: DataFrame) -> DataFrame:
     """The mentions that lie inside an existing text. Only the texts' lengths are shuffled."""
     lengths = pairs.selectExpr(*PAIR_KEY, "length(question) _question", "length(answer) _answer")
-    return (
-        mentions.where(_WELL_FORMED)
-        .join(lengths, list(PAIR_KEY))
-        .where("end_char <= CASE field WHEN 'question' THEN _question WHEN 'answer' THEN _answer END")
-        .drop("_question", "_answer")
-    )
+    length = "CASE field WHEN 'question' THEN _question WHEN 'answer' THEN _answer END"
+    inside = mentions.join(lengths, list(PAIR_KEY)).where(f"{_WELL_FORMED} AND end_char <= {length}")
+    return inside.drop("_question", "_answer")
 
 
 def cut_windows(mentions: DataFrame, radius: int = CONTEXT_RADIUS) -> DataFrame:
     """The mentions that lie inside their `text`, which gives way to the span and its window."""
-    start, end = F.col("start_char"), F.col("end_char")
-    columns = {
-        "span_text": text_between("text", start, end),
-        "window_start": window_start(start, radius),
-        "window_text": window_text("text", start, end, radius),
-    }
-    inside = mentions.where(f"{_WELL_FORMED} AND end_char <= length(text)")
-    return inside.withColumns(columns).drop("text")
+    return derive(
+        mentions.where(f"{_WELL_FORMED} AND end_char <= length(text)"),
+        span_text=text_between("text", "start_char", "end_char"),
+        window_start=window_start("start_char", radius),
+        window_text=window_text("text", "start_char", "end_char", radius),
+    ).drop("text")
 
 
 def mention_windows(
@@ -51,19 +55,19 @@ def mention_windows(
 
     Nothing relies on the join's partitioning, so adaptive execution can split a hot text.
     """
-    return cut_windows(mentions.join(text_rows(pairs), [*PAIR_KEY, "field"]), radius)
+    return cut_windows(mentions.join(text_rows(pairs), _TEXT_KEY), radius)
 
 
 def flag_mentions(windows: DataFrame, protected: ProtectedNames) -> DataFrame:
     """Add what the redaction rules make of each window with a `context`, whatever its label."""
-    entity = EntityRules(F.col("span_text"), F.col("window_text"), F.col("context"), protected)
-    flags = {
-        "protected_term": entity.is_medical_term,
-        "protected_org": entity.is_medical_organization,
-        "protected_place": entity.is_place_of_care,
-        "is_name": entity.is_person_name,
-    }
-    return windows.withColumns(flags)
+    entity = EntityRules("span_text", "window_text", "context", protected)
+    return derive(
+        windows,
+        protected_term=entity.is_medical_term(),
+        protected_org=entity.is_medical_organization(),
+        protected_place=entity.is_place_of_care(),
+        is_name=entity.is_person_name(),
+    )
 
 
 def attach_mentions(pairs: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -73,20 +77,11 @@ def attach_mentions(pairs: DataFrame, mentions: DataFrame) -> DataFrame:
     collected bounds a text's array by its length, however many mentions point to it. Repeated spans
     collapse first, by a key that spreads a hot text over many tasks.
     """
-    text_key = [*PAIR_KEY, "field"]
-    # Each disease or chemical evicts what was kept before it, so the last one in order of
-    # precedence survives. Where there is none, the first span does.
-    strength = F.when(
-        is_one_of(F.col("label"), CLINICAL_LABELS), F.expr("array(1, -end_char, mention_id)")
-    ).otherwise(F.expr("array(0, end_char, ~mention_id)"))
-
     narrow = mentions.where(_WELL_FORMED).select(
-        *text_key, "start_char", "end_char", "label", "mention_id", "context"
+        *_TEXT_KEY, "start_char", "end_char", "label", "mention_id", "context"
     )
-    distinct = keep_greatest(narrow, [*text_key, "start_char", "end_char"], strength)
+    distinct = keep_greatest(narrow, [*_TEXT_KEY, "start_char", "end_char"], _STRENGTH)
     usable = usable_mentions(distinct, pairs)
-    contenders = keep_greatest(usable, [*text_key, "start_char"], strength)
-    span = make_span(
-        "start_char", "end_char", "label", mention_id=F.col("mention_id"), context=F.col("context")
-    )
-    return attach_entities(pairs, contenders.withColumn("span", span))
+    contenders = keep_greatest(usable, [*_TEXT_KEY, "start_char"], _STRENGTH)
+    span = make_span("start_char", "end_char", "label", mention_id="mention_id", context="context")
+    return attach_entities(pairs, derive(contenders, span=span))

@@ -2,51 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from carecorpus.constants import DOMAINS
-from carecorpus.frames import aggregate, compute_once
-from carecorpus.functions.columns import is_finite
+from carecorpus.frames import aggregate, compute_once, derive
+from carecorpus.functions.sql import Sql, is_finite, literal, ratio
 from carecorpus.operators.routing import route_from_logits
 
-CLASS_METRICS = ("accuracy", "precision", "recall", "f1")
 MENTAL_HEALTH_LOSS_WEIGHT = 1.2
 
 _EXAMPLE_KEY = ["example_id", "epoch"]
 
 
 def classification_metrics(
-    predictions: DataFrame, by: Sequence[str] = (), **counts: str | Column
+    predictions: DataFrame, by: Sequence[str] = (), **counts: Sql
 ) -> DataFrame:
     """Compare `label` with `predicted_label`: `examples`, any further `counts`, and the metrics.
 
     Precision, recall and F1 are averaged over the classes, weighted by their true rows. An
     undefined ratio is 0.
     """
-
-    def weighted(formula: str) -> str:
-        terms = [
-            f"count_if(label = {label}) * coalesce({formula}, 0)".format(
-                correct=f"count_if(label = {label} AND predicted_label = {label})",
-                predicted=f"count_if(predicted_label = {label})",
-                actual=f"count_if(label = {label})",
-            )
-            for label in range(len(DOMAINS))
-        ]
-        return f"coalesce(try_divide({' + '.join(terms)}, count(*)), 0)"
-
-    # Weighting each class's recall by its true rows cancels the denominators.
-    accuracy = "coalesce(try_divide(count_if(label = predicted_label), count(*)), 0)"
+    precisions, f1_scores = [], []
+    for label in range(len(DOMAINS)):
+        actual, predicted = f"count_if(label = {label})", f"count_if(predicted_label = {label})"
+        correct = f"count_if(label = {label} AND predicted_label = {label})"
+        precisions.append(f"{actual} * {ratio(correct, predicted)}")
+        f1_scores.append(f"{actual} * 2 * {ratio(correct, f'{predicted} + {actual}')}")
+    accuracy = ratio("count_if(label = predicted_label)", "count(*)")
     return aggregate(
         predictions,
         by,
         examples="count(*)",
         **counts,
         accuracy=accuracy,
-        precision=weighted("try_divide({correct}, {predicted})"),
+        precision=ratio(" + ".join(precisions), "count(*)"),
+        # Weighting each class's recall by its true rows cancels the denominators.
         recall=accuracy,
-        f1=weighted("try_divide(2 * {correct}, {predicted} + {actual})"),
+        f1=ratio(" + ".join(f1_scores), "count(*)"),
     )
 
 
@@ -62,8 +54,7 @@ def router_epoch_metrics(outputs: DataFrame) -> DataFrame:
     per_epoch = classification_metrics(
         routed_examples(outputs).where("predicted_label IS NOT NULL"), ["epoch"]
     )
-    ranking = Window.orderBy(F.desc("accuracy"), "epoch")
-    return per_epoch.withColumn("is_best", F.row_number().over(ranking) == 1)
+    return derive(per_epoch, is_best="row_number() OVER (ORDER BY accuracy DESC, epoch) = 1")
 
 
 def domain_weighted_loss(
@@ -74,10 +65,13 @@ def domain_weighted_loss(
     Examples without finite losses are skipped. Each list is summed before repeated rows are
     dropped, so no list is shuffled.
     """
-    total = F.expr("aggregate(token_loss, 0D, (total, loss) -> total + coalesce(loss, 0D))")
-    weight = F.when(F.col("domain_label") == 0, mental_health_weight).otherwise(1.0)
-    summed = compute_once(outputs, loss=total, size=F.size("token_loss"), weight=weight)
-    usable = summed.where(is_finite(F.col("loss"))).select(*_EXAMPLE_KEY, "loss", "size", "weight")
+    summed = compute_once(
+        outputs,
+        loss="aggregate(token_loss, 0D, (total, loss) -> total + coalesce(loss, 0D))",
+        size="size(token_loss)",
+        weight=f"if(domain_label = 0, {literal(mental_health_weight)}, 1D)",
+    )
+    usable = summed.where(is_finite("loss")).select(*_EXAMPLE_KEY, "loss", "size", "weight")
     return aggregate(
         usable.dropDuplicates(_EXAMPLE_KEY),
         by=["epoch"],

@@ -5,14 +5,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from carecorpus.frames import compute_once
-from carecorpus.functions.columns import ratio, string_array
+from carecorpus.frames import compute_once, derive
 from carecorpus.functions.overlap import ngram_overlap
 from carecorpus.functions.porter import stem
-from carecorpus.functions.text import normalize
+from carecorpus.functions.sql import Sql, literal, ratio
+from carecorpus.functions.text import normalize, substitute
 from carecorpus.lexicons import SCORING_KEYWORDS
 
 # The share of BLEU-1, BLEU-2 and BLEU-4 in the blended score.
@@ -40,52 +39,54 @@ def score_bleu(normalized: DataFrame) -> DataFrame:
     All are 0 where the texts share no word (Papineni et al., 2002).
     """
 
-    def bleu(order: int) -> Column:
-        precisions = " * ".join(
-            f"greatest(_grams.shared_{n}, {BLEU_SMOOTHING}D) / greatest(_grams.left - {n - 1}, 1)"
-            for n in range(1, order + 1)
-        )
+    def precision(n: int) -> Sql:
+        matched = f"greatest(_grams.shared_{n}, {literal(BLEU_SMOOTHING)})"
+        return f"{matched} / greatest(_grams.left - {n - 1}, 1)"
+
+    def bleu(order: int) -> Sql:
         brevity_penalty = "exp(least(1 - _grams.right / _grams.left, 0))"
-        score = f"{brevity_penalty} * pow({precisions}, 1 / {order})"
-        return F.expr(f"if(_grams.shared_1 = 0, 0D, {score})")
-
-    blend = " + ".join(f"{share}D * bleu_{order}" for order, share in BLEU_BLEND.items())
-    return (
-        normalized.withColumn("_grams", ngram_overlap(*_TEXTS, max_n=max(BLEU_BLEND)))
-        .withColumns({f"bleu_{order}": bleu(order) for order in BLEU_BLEND})
-        .withColumn("bleu", F.expr(blend))
-        .drop("_grams")
-    )
+        geometric_mean = f"pow({' * '.join(map(precision, range(1, order + 1)))}, 1 / {order})"
+        return f"if(_grams.shared_1 = 0, 0D, {brevity_penalty} * {geometric_mean})"
+
+    counted = normalized.withColumn("_grams", ngram_overlap(*_TEXTS, max_n=max(BLEU_BLEND)))
+    by_order = derive(counted, **{f"bleu_{order}": bleu(order) for order in BLEU_BLEND})
+    blend = " + ".join(f"{literal(share)} * bleu_{order}" for order, share in BLEU_BLEND.items())
+    return derive(by_order, bleu=blend).drop("_grams")
 
 
 def score_rouge1(normalized: DataFrame, stemmed: bool = True, output: str = "rouge") -> DataFrame:
     """Add the ROUGE-1 F-measure over runs of ASCII letters and digits (Lin, 2004)."""
-    tokens = [F.regexp_replace(text, "[^a-z0-9 ]+", " ") for text in _TEXTS]
+    tokens = [substitute(text, "[^a-z0-9 ]+", " ") for text in _TEXTS]
     overlap = ngram_overlap(*tokens, canonical=_stem_if_long if stemmed else None)
-    score = ratio(F.expr("2 * _words.shared_1"), F.expr("_words.left + _words.right"))
-    return normalized.withColumn("_words", overlap).withColumn(output, score).drop("_words")
+    score = ratio("2 * _words.shared_1", "_words.left + _words.right")
+    return derive(normalized.withColumn("_words", overlap), **{output: score}).drop("_words")
 
 
 def score_keyword_f1(
     normalized: DataFrame, keywords: Sequence[str] = SCORING_KEYWORDS
 ) -> DataFrame:
     """Add `precision`, `recall` and `f1` of the two word sets, in which keywords weigh more."""
-    listed = string_array(keywords)
-
-    def word_set(text: str) -> Column:
-        return F.array_remove(F.array_distinct(F.split(F.coalesce(text, F.lit("")), " ")), "")
-
-    def weight(words: Column | str) -> Column:
-        return F.size(words) + (KEYWORD_WEIGHT - 1) * F.size(F.array_intersect(words, listed))
-
-    sets = dict(zip(("_generated", "_expected"), map(word_set, _TEXTS), strict=True))
-    weights = {name: weight(name) for name in sets} | {"_common": weight(F.array_intersect(*sets))}
-    scores = {
-        "precision": ratio("_common", "_generated"),
-        "recall": ratio("_common", "_expected"),
-        "f1": ratio(F.expr("2 * _common"), F.expr("_generated + _expected")),
-    }
-    return normalized.withColumns(sets).withColumns(weights).withColumns(scores).drop(*weights)
+
+    def word_set(text: Sql) -> Sql:
+        return f"array_remove(array_distinct(split(coalesce({text}, ''), ' ')), '')"
+
+    def weight(words: Sql) -> Sql:
+        listed = f"size(array_intersect({words}, {literal(keywords)}))"
+        return f"size({words}) + {KEYWORD_WEIGHT - 1} * {listed}"
+
+    generated, expected = map(word_set, _TEXTS)
+    weighed = derive(
+        derive(normalized, _generated=generated, _expected=expected),
+        _common=weight("array_intersect(_generated, _expected)"),
+        _generated=weight("_generated"),
+        _expected=weight("_expected"),
+    )
+    return derive(
+        weighed,
+        precision=ratio("_common", "_generated"),
+        recall=ratio("_common", "_expected"),
+        f1=ratio("2 * _common", "_generated + _expected"),
+    ).drop("_common", "_generated", "_expected")
 
 
 def _stem_if_long(token: str) -> str:

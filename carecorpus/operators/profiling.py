@@ -3,21 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carecorpus.constants import DOMAINS, SOURCES, TEXT_FIELDS
-from carecorpus.frames import aggregate, small_table
-from carecorpus.functions.columns import constant, string_array
+from carecorpus.frames import aggregate, derive, small_table
+from carecorpus.functions.sql import literal
 from carecorpus.functions.text import digest
 from carecorpus.operators.cleaning import (
+    IS_COMPLETE,
     LengthBounds,
     drop_incomplete,
     group_copies,
-    is_complete,
     validate_pairs,
 )
 from carecorpus.operators.records import label_domain
-from carecorpus.operators.redaction import DEFAULT_RULES, RedactionRules, deidentify
+from carecorpus.operators.redaction import DEFAULT_RULES, RedactionRules, by_field, deidentify
 
 ALL_SOURCES = "all"
 PERMILLES = (1, 10, 500, 900, 990, 999)
@@ -32,7 +31,7 @@ _TEXT_FIGURES = {
 
 def corpus_stats(pairs: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
     """One row of counts, length statistics and distinct texts over the complete pairs."""
-    per_source = {f"{name}_records": F.count_if(F.col("source") == name) for name in sources}
+    per_source = {f"{name}_records": f"count_if(source = {literal(name)})" for name in sources}
     measured = _measure(drop_incomplete(pairs))
     return aggregate(measured, total_records="count(*)", **per_source, **_TEXT_FIGURES)
 
@@ -69,11 +68,9 @@ def cleaning_funnel(
 ) -> DataFrame:
     """Per source and in all: rows loaded, incomplete, duplicate, rejected after redaction, kept."""
     # Incomplete rows form one group without texts, so they are counted in the same pass.
-    blanked = pairs.withColumns({field: F.when(is_complete(), F.col(field)) for field in TEXT_FIELDS})
-    copies = F.array(*(F.count_if(F.col("source") == name) for name in sources))
-    groups = group_copies(
-        blanked, sources, F.map_from_arrays(string_array(sources), copies).alias("copies")
-    )
+    blanked = derive(pairs, **{field: f"if({IS_COMPLETE}, {field}, NULL)" for field in TEXT_FIELDS})
+    counts = ", ".join(f"{name}, count_if(source = {name})" for name in map(literal, sources))
+    groups = group_copies(blanked, sources, copies=f"map({counts})")
     outcomes = validate_pairs(deidentify(groups, rules), bounds).selectExpr(
         "question IS NOT NULL AS complete",
         "valid",
@@ -114,16 +111,17 @@ def approx_length_quantiles(
     pairs: DataFrame, permilles: Sequence[int] = PERMILLES, accuracy: int = 10_000
 ) -> DataFrame:
     """Per source and field, the text length at each permille, off by at most 1/accuracy in rank."""
-    lengths = drop_incomplete(pairs).withColumns({field: F.length(field) for field in TEXT_FIELDS})
-    shares = constant([permille / 1000 for permille in permilles], "array<double>")
+    lengths = drop_incomplete(pairs).selectExpr(
+        "source", f"explode({by_field(lambda field: f'length({field})')}) AS (field, size)"
+    )
+    shares = literal(permille / 1000 for permille in permilles)
     quantiles = aggregate(
-        lengths.unpivot("source", TEXT_FIELDS, "field", "text_length"),
+        lengths,
         by=["source", "field"],
         records="count(*)",
-        lengths=F.percentile_approx("text_length", shares, accuracy),
+        sizes=f"map_from_arrays({literal(permilles)}, percentile_approx(size, {shares}, {accuracy}))",
     )
-    by_permille = F.map_from_arrays(constant(list(permilles), "array<int>"), "lengths")
-    exploded = quantiles.select("*", F.explode(by_permille).alias("permille", "text_length"))
+    exploded = quantiles.selectExpr("*", "explode(sizes) AS (permille, text_length)")
     return exploded.select("source", "field", "permille", "records", "text_length")
 
 
@@ -144,13 +142,9 @@ def split_counts(records: DataFrame) -> DataFrame:
 
 def _measure(pairs: DataFrame) -> DataFrame:
     """Add the length and digest of both texts; all are null for an incomplete pair."""
-    return pairs.withColumns(
-        {
-            f"{field}_{name}": F.when(is_complete(), measure(field))
-            for field in TEXT_FIELDS
-            for name, measure in (("length", F.length), ("digest", digest))
-        }
-    )
+    measures = {f"{field}_length": f"length({field})" for field in TEXT_FIELDS}
+    measures |= {f"{field}_digest": digest(field) for field in TEXT_FIELDS}
+    return derive(pairs, **{name: f"if({IS_COMPLETE}, {it}, NULL)" for name, it in measures.items()})
 
 
 def _with_total(per_source: DataFrame, sources: Sequence[str], merges: dict[str, str]) -> DataFrame:
@@ -158,5 +152,5 @@ def _with_total(per_source: DataFrame, sources: Sequence[str], merges: dict[str,
     names = [(name,) for name in sources]
     expected = small_table(per_source.sparkSession, names, per_source.select("source").schema)
     padded = per_source.unionByName(expected, allowMissingColumns=True)
-    twice = padded.withColumn("source", F.explode(F.array("source", F.lit(ALL_SOURCES))))
+    twice = derive(padded, source=f"explode(array(source, {literal(ALL_SOURCES)}))")
     return aggregate(twice, ["source"], **merges)

@@ -3,15 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from carecorpus.constants import COUNSELLING_SOURCE, DOMAINS, TEST, TEXT_FIELDS
-from carecorpus.frames import compute_once
-from carecorpus.functions.columns import is_one_of, string_array
+from carecorpus.constants import COUNSELLING_SOURCE, DOMAINS, TEST
+from carecorpus.frames import compute_once, derive
+from carecorpus.functions.sql import is_one_of, literal
 from carecorpus.functions.templates import (
-    ANSWER_MARKER,
     RECORD_TEMPLATE,
     fill,
+    has_answer,
     record_answer,
     record_question,
 )
@@ -19,14 +18,14 @@ from carecorpus.functions.templates import (
 
 def to_finetune_records(pairs: DataFrame, timestamp: str) -> DataFrame:
     """One record per split pair. `timestamp` is the run's, so that reruns give the same files."""
-    lengths = [F.expr(f"length({field}) AS {field}_length") for field in TEXT_FIELDS]
-    columns = {
-        "text": fill(RECORD_TEMPLATE, {field: field for field in TEXT_FIELDS}),
-        "timestamp": F.lit(timestamp),
-        "metadata": F.struct(*lengths),
-    }
-    records = pairs.withColumns(columns)
-    return records.select("row_id", "text", "source", "timestamp", "metadata", "split")
+    return pairs.selectExpr(
+        "row_id",
+        f"{fill(RECORD_TEMPLATE, question='question', answer='answer')} AS text",
+        "source",
+        f"{literal(timestamp)} AS timestamp",
+        "struct(length(question) AS question_length, length(answer) AS answer_length) AS metadata",
+        "split",
+    )
 
 
 def good_records(lines: DataFrame) -> DataFrame:
@@ -41,18 +40,17 @@ def skipped_lines(lines: DataFrame) -> DataFrame:
 
 def flag_unanswered(lines: DataFrame) -> DataFrame:
     """Give records without an answer marker the status `unanswered`."""
-    unmarked = ~F.col("text").contains(ANSWER_MARKER)
-    return lines.withColumn("status", F.when(unmarked, "unanswered").otherwise(F.col("status")))
+    return derive(lines, status=f"if(NOT {has_answer('text')}, 'unanswered', status)")
 
 
 def in_splits(df: DataFrame, *splits: str) -> DataFrame:
     """The rows of the given splits."""
-    return df.where(F.col("split").isin(*splits))
+    return df.where(is_one_of("split", splits))
 
 
 def require_records(lines: DataFrame, splits: Sequence[str]) -> None:
     """Fail unless each of the splits has a record."""
-    present = in_splits(good_records(lines), *splits).agg(F.collect_set("split")).first()[0]
+    present = in_splits(good_records(lines), *splits).selectExpr("collect_set(split)").first()[0]
     missing = [split for split in splits if split not in present]
     if missing:
         raise ValueError(f"No record in split {', '.join(missing)}")
@@ -62,18 +60,14 @@ def label_domain(
     df: DataFrame, mental_health_sources: Sequence[str] = (COUNSELLING_SOURCE,)
 ) -> DataFrame:
     """Add the `domain` and its class `label`; every unlisted source is medical."""
-    label = F.when(is_one_of(F.col("source"), mental_health_sources), 0).otherwise(1)
-    return df.withColumns({"domain": F.get(string_array(DOMAINS), label), "label": label})
+    label = f"if({is_one_of('source', mental_health_sources)}, 0, 1)"
+    return derive(df, domain=f"{literal(DOMAINS)}[{label}]", label=label)
 
 
 def cut_records(lines: DataFrame) -> DataFrame:
-    """All records with their `question` and `answer`, which is null without an answer marker.
-
-    This is lossy where the texts themselves hold a marker.
-    """
-    records = good_records(lines)
+    """All records with their `question` and `answer`. A marker inside either text cuts it short."""
     texts = {"question": record_question("text"), "answer": record_answer("text")}
-    return compute_once(records, **texts).drop("text")
+    return compute_once(good_records(lines), **texts).drop("text")
 
 
 def recover_pairs(lines: DataFrame) -> DataFrame:
@@ -83,11 +77,11 @@ def recover_pairs(lines: DataFrame) -> DataFrame:
 
 def routing_examples(lines: DataFrame) -> DataFrame:
     """Every record's question and label, even where the question or the answer is empty."""
-    examples = label_domain(good_records(lines)).withColumn("question", record_question("text"))
-    return examples.select("line_id", "split", "question", "label")
+    question = f"{record_question('text')} AS question"
+    return label_domain(good_records(lines)).selectExpr("line_id", "split", question, "label")
 
 
 def evaluation_samples(lines: DataFrame) -> DataFrame:
     """The test records with an answer marker, as `question` and `reference_answer`."""
-    marked = cut_records(in_splits(lines, TEST)).where("answer IS NOT NULL")
+    marked = cut_records(flag_unanswered(in_splits(lines, TEST)))
     return marked.selectExpr("line_id", "question", "answer AS reference_answer", "source")

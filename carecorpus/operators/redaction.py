@@ -11,28 +11,28 @@ fails the job instead of being passed on.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from carecorpus.constants import PAIR_KEY, TEXT_FIELDS
-from carecorpus.frames import compute_once
-from carecorpus.functions.columns import array_total, bind, lookup
+from carecorpus.frames import aggregate, compute_once, derive
 from carecorpus.functions.entity_rules import EntityRules
 from carecorpus.functions.identifiers import find_identifiers
 from carecorpus.functions.regex import pattern_problem
 from carecorpus.functions.spans import (
     CONTEXT_RADIUS,
+    NO_SPANS,
+    changed_span,
     merge_overlaps,
-    no_spans,
     redacted_only,
     replace_spans,
     resolve_overlaps,
     text_between,
     window_text,
 )
+from carecorpus.functions.sql import Sql, bind, identifier, literal, lookup
 from carecorpus.lexicons import IDENTIFIER_PATTERNS, STRICT_IDENTIFIER_PATTERNS
 from carecorpus.policy import ProtectedNames
 
@@ -40,6 +40,8 @@ log = logging.getLogger(__name__)
 
 ENTITY_PLACEHOLDER = "[ANONYMIZED]"
 
+_SPAN_TEXT = text_between("text", "span.start_char", "span.end_char")
+
 
 @dataclass(frozen=True)
 class RedactionRules:
@@ -70,30 +72,35 @@ def usable_patterns(spark: SparkSession, patterns: Mapping[str, str]) -> dict[st
     return usable
 
 
-def texts_by_field(fields: Sequence[str] = TEXT_FIELDS) -> Column:
-    """A map from each field's name to its text."""
-    return F.create_map(*(part for name in fields for part in (F.lit(name), name)))
+def by_field(value: Callable[[str], Sql] = identifier, fields: Sequence[str] = TEXT_FIELDS) -> Sql:
+    """A map from each field's name to `value(name)`, by default to its text."""
+    return f"map({', '.join(f'{literal(name)}, {value(name)}' for name in fields)})"
 
 
 def text_rows(pairs: DataFrame) -> DataFrame:
     """One `(source, row_id, field, text)` row per non-null question and answer."""
-    texts = pairs.select(*PAIR_KEY, F.explode(texts_by_field()).alias("field", "text"))
+    texts = pairs.selectExpr(*PAIR_KEY, f"explode({by_field()}) AS (field, text)")
     return texts.where("text IS NOT NULL")
 
 
-def span_rows(df: DataFrame, column: str, key: Sequence[str] = PAIR_KEY) -> DataFrame:
-    """One row per span of a map column, with the row's key and the text's `field`."""
-    per_text = df.select(*key, F.explode(column).alias("field", "_spans"))
-    return per_text.select(*key, "field", F.inline("_spans"))
+def span_rows(df: DataFrame, spans: Sql, key: Sequence[str] = PAIR_KEY) -> DataFrame:
+    """One row per span of a map from field to spans, with the row's key and the `field`."""
+    per_text = df.selectExpr(*key, f"explode({spans}) AS (field, _spans)")
+    return per_text.selectExpr(*key, "field", "inline(_spans)")
+
+
+def span_texts(pairs: DataFrame, column: str) -> DataFrame:
+    """One row per span of `matches` or `entities`, with its offsets, label and `span_text`."""
+    described = f"""map_zip_with({column}, {by_field()}, (field, found, text) -> transform(
+        found, span -> struct(span.start_char, span.end_char, span.label, {_SPAN_TEXT} AS span_text)
+    ))"""
+    return span_rows(pairs, described)
 
 
 def attach_entities(pairs: DataFrame, found: DataFrame) -> DataFrame:
     """Add `entities` from `(source, row_id, field, span)` rows, of which a text has few."""
-    by_field = ", ".join(
-        f"'{name}', collect_list(span) FILTER (WHERE field = '{name}')" for name in TEXT_FIELDS
-    )
-    entities = found.groupBy(*PAIR_KEY).agg(F.expr(f"map({by_field}) AS entities"))
-    return pairs.join(entities, list(PAIR_KEY), "left")
+    spans = by_field(lambda name: f"collect_list(span) FILTER (WHERE field = {literal(name)})")
+    return pairs.join(aggregate(found, PAIR_KEY, entities=spans), list(PAIR_KEY), "left")
 
 
 def detect_pattern_spans(
@@ -102,50 +109,34 @@ def detect_pattern_spans(
     fields: Sequence[str] = TEXT_FIELDS,
 ) -> DataFrame:
     """Add `matches`."""
-    matches = F.transform_values(
-        texts_by_field(fields), lambda _, text: find_identifiers(text, patterns)
-    )
-    return compute_once(df, matches=matches)
-
-
-def with_span_text(df: DataFrame, column: str, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
-    """Give each span of a map column its `span_text`."""
-
-    def cut_out(_: Column, spans: Column, text: Column) -> Column:
-        return F.transform(spans, lambda span: span.withField("span_text", _text_of(span, text)))
-
-    return compute_once(df, **{column: F.map_zip_with(column, texts_by_field(fields), cut_out)})
+    texts, found = by_field(fields=fields), find_identifiers("text", patterns)
+    return compute_once(df, matches=f"transform_values({texts}, (field, text) -> {found})")
 
 
 def resolve_spans(df: DataFrame) -> DataFrame:
     """Add `spans`: those of `matches` and `entities` that win their overlaps."""
-    first, *others = [name for name in ("matches", "entities") if name in df.columns]
-
-    def resolve(name: Column, spans: Column) -> Column:
-        return resolve_overlaps(F.concat(spans, *(_spans_of(other, name) for other in others)))
-
-    return compute_once(df, spans=F.transform_values(first, resolve))
+    kinds = [name for name in ("matches", "entities") if name in df.columns]
+    candidates = ", ".join(f"coalesce({kind}[field], {NO_SPANS})" for kind in kinds)
+    winners = resolve_overlaps(f"concat({candidates})")
+    return compute_once(df, spans=f"transform_values({kinds[0]}, (field, found) -> {winners})")
 
 
 def decide_redactions(
     df: DataFrame, rules: RedactionRules = DEFAULT_RULES, fields: Sequence[str] = TEXT_FIELDS
 ) -> DataFrame:
     """Give each of `spans` that must go its placeholder."""
+    window = window_text("text", "span.start_char", "span.end_char", rules.radius)
 
-    def decide(span: Column, text: Column) -> Column:
-        window = window_text(text, span["start_char"], span["end_char"], rules.radius)
-
-        def needs_redaction(span_text: Column) -> Column:
-            entity = EntityRules(span_text, window, span["context"], rules.protected)
-            return entity.needs_redaction(span["label"], rules.patterns)
+    def needs_redaction(span_text: Sql) -> Sql:
+        entity = EntityRules(span_text, window, "span.context", rules.protected)
+        return entity.needs_redaction("span.label", rules.patterns)
 
-        redact = bind(_text_of(span, text), needs_redaction)
-        return F.when(redact, _with_placeholder(span, rules)).otherwise(span)
-
-    def decide_all(_: Column, spans: Column, text: Column) -> Column:
-        return F.transform(spans, lambda span: decide(span, text))
-
-    return compute_once(df, spans=F.map_zip_with("spans", texts_by_field(fields), decide_all))
+    decided = f"if({bind(_SPAN_TEXT, needs_redaction)}, {_with_placeholder(rules)}, span)"
+    return compute_once(
+        df,
+        spans=f"""map_zip_with(spans, {by_field(fields=fields)},
+            (field, found, text) -> transform(found, span -> {decided}))""",
+    )
 
 
 def plan_redactions(
@@ -156,32 +147,23 @@ def plan_redactions(
         resolved = resolve_spans(detect_pattern_spans(df, rules.patterns, fields))
         return decide_redactions(resolved, rules, fields)
 
-    has_entities = "entities" in df.columns
-    if has_entities:
+    removals = f"transform(found, span -> {_with_placeholder(rules)})"
+    if "entities" in df.columns:
         df = decide_redactions(resolve_spans(df), rules, fields)
-
-    def cover(name: Column, matches: Column) -> Column:
-        doomed = F.transform(matches, lambda match: _with_placeholder(match, rules))
-        if has_entities:
-            doomed = F.concat(doomed, redacted_only(_spans_of("spans", name)))
-        return merge_overlaps(doomed)
-
-    scanned = detect_pattern_spans(df, rules.patterns, fields)
-    return compute_once(scanned, spans=F.transform_values("matches", cover))
+        removals = f"concat({removals}, coalesce({redacted_only('spans[field]')}, {NO_SPANS}))"
+    return compute_once(
+        detect_pattern_spans(df, rules.patterns, fields),
+        spans=f"transform_values(matches, (field, found) -> {merge_overlaps(removals)})",
+    )
 
 
 def apply_redactions(df: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """Put the placeholders into the texts, count the `redactions`, and keep only their `spans`."""
-    redacted = compute_once(
-        df.drop("matches", "entities"),
-        spans=F.transform_values("spans", lambda _, spans: redacted_only(spans)),
-    )
-    texts = F.transform_values(
-        texts_by_field(fields), lambda name, text: replace_spans(text, _spans_of("spans", name))
-    )
-    columns = {name: F.element_at("_texts", F.lit(name)) for name in fields}
-    columns["redactions"] = array_total(F.transform(F.map_values("spans"), F.size))
-    return compute_once(redacted, _texts=texts).withColumns(columns).drop("_texts")
+    chosen = derive(df, spans=f"transform_values(spans, (field, found) -> {redacted_only('found')})")
+    spans = {name: f"spans[{literal(name)}]" for name in fields}
+    texts = {name: replace_spans(identifier(name), spans[name]) for name in fields}
+    count = " + ".join(f"size({spans[name]})" for name in fields)
+    return compute_once(chosen, **texts, redactions=count).drop("matches", "entities")
 
 
 def deidentify(
@@ -191,14 +173,6 @@ def deidentify(
     return apply_redactions(plan_redactions(df, rules, fields), fields).drop("spans")
 
 
-def _spans_of(column: str, name: Column) -> Column:
-    return F.coalesce(F.try_element_at(column, name), no_spans())
-
-
-def _text_of(span: Column, text: Column) -> Column:
-    return text_between(text, span["start_char"], span["end_char"])
-
-
-def _with_placeholder(span: Column, rules: RedactionRules) -> Column:
-    labelled = lookup({label: f"[{label}]" for label in rules.patterns}, span["label"])
-    return span.withField("placeholder", F.coalesce(labelled, F.lit(ENTITY_PLACEHOLDER)))
+def _with_placeholder(rules: RedactionRules) -> Sql:
+    labelled = lookup({label: f"[{label}]" for label in rules.patterns}, "span.label")
+    return changed_span("span", placeholder=f"coalesce({labelled}, {literal(ENTITY_PLACEHOLDER)})")

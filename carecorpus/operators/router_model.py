@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecorpus.constants import DEFAULT_SEED
-from carecorpus.frames import aggregate, collect_bounded
-from carecorpus.functions.batches import batch_function
-from carecorpus.functions.columns import ColumnOrName
+from carecorpus.frames import aggregate
+from carecorpus.functions.batches import map_batches
 from carecorpus.functions.draws import random_bits
+from carecorpus.functions.sql import Sql
 from carecorpus.functions.text import words
 from carecorpus.sources.sinks import current_output
 
@@ -56,7 +56,7 @@ class Router:
 
     weights: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES))
 
-    def margin(self, features: ColumnOrName) -> Column:
+    def margin(self, features: Sql) -> Column:
         """The log-odds of the medical domain, given a text's `word_features`."""
         shared = SparkSession.active().sparkContext.broadcast(self.weights)
 
@@ -64,7 +64,7 @@ class Router:
             rows = np.repeat(np.arange(len(lists)), lists.value_lengths())
             return pa.array(np.bincount(rows, shared.value[lists.flatten()], len(lists)))
 
-        return batch_function(router_margin, "double")(features)
+        return map_batches(router_margin, "double", features)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The intercept and the non-zero weights, in the form that `load` reads from Parquet."""
@@ -75,8 +75,8 @@ class Router:
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a saved router, or the best one in the output folder of router training."""
         saved = spark.read.schema(_WEIGHTS_SCHEMA).parquet(current_output(spark, path, MODEL_OUTPUT))
-        table = collect_bounded(saved, FEATURES, "The saved router")
-        if table["feature"].index(WORD_FEATURES).as_py() < 0:
+        table = saved.limit(FEATURES + 1).toArrow()
+        if len(table) > FEATURES or table["feature"].index(WORD_FEATURES).as_py() < 0:
             raise ValueError(f"{path} holds no router")
         return cls(_dense(table))
 
@@ -92,10 +92,10 @@ def load_router_if_possible(spark: SparkSession, path: str | None) -> Router | N
         return None
 
 
-def word_features(text: ColumnOrName) -> Column:
+def word_features(text: Sql) -> Sql:
     """The feature numbers of the text's distinct words, and that of the intercept."""
-    numbers = F.transform(words(text), lambda word: F.pmod(F.hash(word), F.lit(WORD_FEATURES)))
-    return F.array_append(F.array_distinct(numbers), WORD_FEATURES)
+    numbers = f"transform({words(text)}, word -> pmod(hash(word), {WORD_FEATURES}))"
+    return f"array_append(array_distinct({numbers}), {WORD_FEATURES})"
 
 
 def train_epochs(
@@ -108,7 +108,7 @@ def train_epochs(
     count = examples.count()
     if not count:
         raise ValueError("No example to train the router on")
-    place = random_bits(key, settings.seed, "router")
+    place = F.expr(random_bits(key, settings.seed, "router"))
     shards = (
         examples.repartition(max(settings.min_shards, ceil(count / settings.rows_per_shard)), place)
         .sortWithinPartitions(place, *key)

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from carecorpus.constants import DOMAINS
-from carecorpus.functions.columns import is_finite, string_array
-from carecorpus.functions.text import contained_phrases, lower_or_empty
+from carecorpus.frames import derive
+from carecorpus.functions.sql import Sql, is_finite, literal
+from carecorpus.functions.text import count_contained, lower_or_empty
 from carecorpus.lexicons import MEDICAL_KEYWORDS, MENTAL_HEALTH_KEYWORDS
 from carecorpus.operators.router_model import Router, word_features
 
@@ -17,7 +17,7 @@ TIE_CONFIDENCE = 0.5
 
 def route_by_keywords(
     df: DataFrame,
-    text: str = "query_text",
+    text: Sql = "query_text",
     mental_health_keywords: Sequence[str] = MENTAL_HEALTH_KEYWORDS,
     medical_keywords: Sequence[str] = MEDICAL_KEYWORDS,
 ) -> DataFrame:
@@ -25,37 +25,43 @@ def route_by_keywords(
 
     Adds both scores, `undecided` for a tie, and what `route` adds.
     """
-    lowered = lower_or_empty(text)
-    scores = {
-        "mental_score": F.size(contained_phrases(lowered, mental_health_keywords)),
-        "medical_score": F.size(contained_phrases(lowered, medical_keywords)),
-    }
-    tie = F.expr("mental_score = medical_score")
-    confidence = F.when(tie, TIE_CONFIDENCE).otherwise(KEYWORD_CONFIDENCE)
-    decision = _decision(F.expr("medical_score >= mental_score"), confidence)
-    return df.withColumns(scores).withColumns({"undecided": tie, **decision})
-
-
-def route(df: DataFrame, text: str = "query_text", router: Router | None = None) -> DataFrame:
+    scored = derive(
+        derive(df, _lowered=lower_or_empty(text)),
+        mental_score=count_contained("_lowered", mental_health_keywords),
+        medical_score=count_contained("_lowered", medical_keywords),
+    )
+    tie = "mental_score = medical_score"
+    confidence = f"if({tie}, {literal(TIE_CONFIDENCE)}, {literal(KEYWORD_CONFIDENCE)})"
+    decision = _decision("medical_score >= mental_score", confidence)
+    return derive(scored, undecided=tie, **decision).drop("_lowered")
+
+
+def route(df: DataFrame, text: Sql = "query_text", router: Router | None = None) -> DataFrame:
     """Add `domain`, its `predicted_label` and `confidence`: by the router, or else by keywords."""
     if router is None:
         return route_by_keywords(df, text).drop("mental_score", "medical_score", "undecided")
-    return route_by_margin(df, router.margin(word_features(text)))
+    return route_by_features(df, router, word_features(text))
 
 
-def route_by_margin(df: DataFrame, margin: Column) -> DataFrame:
-    """Route by the log-odds of the medical domain; a tie goes to mental health."""
-    decision = _decision(F.expr("_margin > 0"), F.expr("1 / (1 + exp(-abs(_margin)))"))
-    return df.withColumn("_margin", margin).withColumns(decision).drop("_margin")
+def route_by_features(df: DataFrame, router: Router, features: Sql = "features") -> DataFrame:
+    """Route by a trained router, given each text's `word_features`."""
+    return _route_by_margin(df.withColumn("_margin", router.margin(features)))
 
 
-def route_from_logits(df: DataFrame, logits: str = "router_logits") -> DataFrame:
+def route_from_logits(df: DataFrame, logits: Sql = "router_logits") -> DataFrame:
     """Route by an outside router's raw scores; null unless they are two finite numbers."""
-    margin = F.get(logits, 1).cast("double") - F.get(logits, 0).cast("double")
-    return route_by_margin(df, F.when((F.size(logits) == 2) & is_finite(margin), margin))
+    margin = f"double(get({logits}, 1)) - double(get({logits}, 0))"
+    usable = f"size({logits}) = 2 AND {is_finite(margin)}"
+    return _route_by_margin(derive(df, _margin=f"if({usable}, {margin}, NULL)"))
+
+
+def _route_by_margin(df: DataFrame) -> DataFrame:
+    """Decide by `_margin`, the log-odds of the medical domain; a tie goes to mental health."""
+    decision = _decision("_margin > 0", "1 / (1 + exp(-abs(_margin)))")
+    return derive(df, **decision).drop("_margin")
 
 
-def _decision(is_medical: Column, confidence: Column) -> dict[str, Column]:
-    label = is_medical.cast("int")
-    domain = F.get(string_array(DOMAINS), label)
+def _decision(is_medical: Sql, confidence: Sql) -> dict[str, Sql]:
+    label = f"int({is_medical})"
+    domain = f"get({literal(DOMAINS)}, {label})"
     return {"predicted_label": label, "domain": domain, "confidence": confidence}

@@ -14,13 +14,13 @@ from dataclasses import dataclass
 from fractions import Fraction
 from math import floor
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecorpus.constants import DEFAULT_SEED, DOMAINS, PAIR_KEY, SPLITS
-from carecorpus.frames import collect_bounded, small_table
-from carecorpus.functions.columns import string_array
+from carecorpus.frames import aggregate, collect_bounded, derive, small_table
 from carecorpus.functions.draws import random_bits
+from carecorpus.functions.sql import literal
 
 MAX_HISTOGRAM_CELLS = 2**20
 BALANCE_CAP = 7_500
@@ -41,9 +41,11 @@ class RandomOrder:
     def place(self, df: DataFrame, purpose: str) -> DataFrame:
         """Add each row's `_place` in the order, and its `_bucket`, which rises with the place."""
         bits = random_bits(self.key, self.seed, purpose)
-        place = F.struct(bits.alias("_bits"), *self.key, *self.tiebreak)
-        bucket = F.shiftright(bits, 64 - self.bucket_bits)
-        return df.withColumns({"_place": place, "_bucket": bucket})
+        return derive(
+            df,
+            _place=f"struct({bits} AS _bits, {', '.join([*self.key, *self.tiebreak])})",
+            _bucket=f"shiftright({bits}, {64 - self.bucket_bits})",
+        )
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ class SplitShares:
         if not (0 < self.train < 1 and 0 <= self._of_rest() <= 1):
             raise ValueError(f"Not a valid way to split: {self}")
 
-    def cuts[G: Hashable](self, sizes: Mapping[G, int]) -> dict[G, tuple[int, int]]:
+    def cuts(self, sizes: Mapping[Hashable, int]) -> dict[Hashable, tuple[int, int]]:
         """Per stratum, the ranks at which its validation and its test rows begin."""
         train = apportion(Fraction(str(self.train)), sizes)
         rest = {stratum: size - train[stratum] for stratum, size in sizes.items()}
@@ -68,7 +70,7 @@ class SplitShares:
         return Fraction(str(self.validation)) / (1 - Fraction(str(self.train)))
 
 
-def apportion[G: Hashable](share: Fraction, sizes: Mapping[G, int]) -> dict[G, int]:
+def apportion(share: Fraction, sizes: Mapping[Hashable, int]) -> dict[Hashable, int]:
     """Divide `share` of all rows among the groups by largest remainder; ties go by name."""
     total = sum(sizes.values())
     places = floor(share * total)
@@ -89,7 +91,7 @@ def stratified_split(
     """Add `split`, with sets of exact size in which each stratum keeps its share."""
     ranking = _Ranking(order.place(df, "split"), by)
     segmented = ranking.cut_at(shares.cuts(ranking.sizes))
-    return segmented.withColumn("split", F.get(string_array(SPLITS), "_segment")).drop("_segment")
+    return derive(segmented, split=f"{literal(SPLITS)}[_segment]").drop("_segment")
 
 
 def balance_classes(
@@ -104,23 +106,20 @@ def balance_classes(
     smallest = min(ranking.sizes.get(name, 0) for name in classes)
     quota = smallest if cap is None else min(smallest, cap)
     segmented = ranking.cut_at({name: [quota if name in classes else 0] for name in ranking.sizes})
-    columns = {"quota": F.lit(quota).cast("bigint"), "chosen": F.expr("_segment = 0")}
-    return segmented.withColumns(columns).drop("_segment")
+    return derive(segmented, quota=f"{quota}L", chosen="_segment = 0").drop("_segment")
 
 
 def shuffle_rows(df: DataFrame, order: RandomOrder) -> DataFrame:
     """Add `position`, which numbers the rows from 1 in random order."""
     placed = order.place(df, "shuffle")
     # One row per bucket, so at most 2**bucket_bits rows are sorted together and broadcast.
-    sizes = placed.groupBy("_bucket").count()
-    rows_so_far = F.sum("count").over(Window.orderBy("_bucket"))
-    offsets = sizes.select("_bucket", (rows_so_far - F.col("count")).alias("_offset"))
-    in_bucket = F.row_number().over(Window.partitionBy("_bucket").orderBy("_place"))
-    return (
-        placed.join(F.broadcast(offsets), "_bucket")
-        .withColumn("position", F.col("_offset") + in_bucket)
-        .drop("_place", "_bucket", "_offset")
+    sizes = aggregate(placed, ["_bucket"], size="count(*)")
+    offsets = sizes.selectExpr("_bucket", "sum(size) OVER (ORDER BY _bucket) - size AS _offset")
+    positioned = derive(
+        placed.join(F.broadcast(offsets), "_bucket"),
+        position="_offset + row_number() OVER (PARTITION BY _bucket ORDER BY _place)",
     )
+    return positioned.drop("_place", "_bucket", "_offset")
 
 
 def take_first(df: DataFrame, order: str, n: int, by: Sequence[str] = ()) -> DataFrame:
@@ -130,22 +129,22 @@ def take_first(df: DataFrame, order: str, n: int, by: Sequence[str] = ()) -> Dat
     so up to `spark.sql.optimizer.windowGroupLimitThreshold`, 1,000 by default.
     """
     candidates = df if by else df.orderBy(order).limit(n)
-    number = F.row_number().over(Window.partitionBy(*by).orderBy(order))
-    first = candidates.withColumn("_number", number).where(F.col("_number") <= n)
-    return first.withColumn("sample_index", F.expr("_number - 1")).drop("_number")
+    groups = f"PARTITION BY {', '.join(by)}" if by else ""
+    numbered = derive(candidates, _number=f"row_number() OVER ({groups} ORDER BY {order})")
+    return derive(numbered.where(f"_number <= {n}"), sample_index="_number - 1").drop("_number")
 
 
 class _Ranking:
     """The ranks of placed rows within their groups, known through the histogram of buckets."""
 
     def __init__(self, placed: DataFrame, by: str):
-        self._placed = placed.withColumn("_group", F.col(by))
-        self._histogram = self._placed.groupBy("_group", "_bucket").count()
+        self._placed = derive(placed, _group=by)
+        self._histogram = aggregate(self._placed, ["_group", "_bucket"], size="count(*)")
         cells = collect_bounded(
             self._histogram, MAX_HISTOGRAM_CELLS, f"The histogram by {by} (lower bucket_bits)"
         )
         self._buckets = defaultdict(list)
-        for group, bucket, rows in zip(*cells.sort_by("_bucket").to_pydict().values(), strict=True):
+        for group, bucket, rows in sorted(cells, key=lambda cell: cell["_bucket"]):
             self._buckets[group].append((bucket, rows))
         self.sizes = {
             group: sum(rows for _, rows in buckets) for group, buckets in self._buckets.items()
@@ -154,12 +153,10 @@ class _Ranking:
     def cut_at(self, cuts: Mapping[Hashable, Sequence[int]]) -> DataFrame:
         """The rows with `_segment`: how many of its group's cuts a row's 0-based rank reaches."""
         thresholds = F.broadcast(self._places_at(cuts))
-        reached = F.expr("size(filter(_thresholds, threshold -> threshold <= _place))")
-        return (
-            self._placed.join(thresholds, F.expr("_group <=> _cut_group"), "left")
-            .withColumn("_segment", F.nvl2("_thresholds", reached, F.lit(0)))
-            .drop("_place", "_bucket", "_group", *thresholds.columns)
-        )
+        joined = self._placed.join(thresholds, F.expr("_group <=> _cut_group"), "left")
+        reached = "size(filter(_thresholds, threshold -> threshold <= _place))"
+        segmented = derive(joined, _segment=f"nvl2(_thresholds, {reached}, 0)")
+        return segmented.drop("_place", "_bucket", "_group", *thresholds.columns)
 
     def _places_at(self, cuts: Mapping[Hashable, Sequence[int]]) -> DataFrame:
         """Per group, the places of the rows at its cuts. No larger than the checked histogram."""
@@ -172,15 +169,11 @@ class _Ranking:
         ]
         wanted = small_table(spark, addresses, self._histogram.schema)
         wanted = F.broadcast(wanted.toDF("_cut_group", "_cut_bucket", "_rank"))
-        in_bucket = Window.partitionBy("_cut_group", "_cut_bucket").orderBy("_place")
-        thresholds = (
-            self._placed.join(wanted, F.expr("_group <=> _cut_group AND _bucket = _cut_bucket"))
-            .withColumn("_is_cut", F.dense_rank().over(in_bucket) == F.expr("_rank + 1"))
-            .where("_is_cut")
-            .groupBy("_cut_group")
-            .agg(F.expr("collect_list(_place) AS _thresholds"))
-        )
-        return spark.createDataFrame(thresholds.toArrow(), thresholds.schema)
+        at_cuts = self._placed.join(wanted, F.expr("_group <=> _cut_group AND _bucket = _cut_bucket"))
+        rank = "dense_rank() OVER (PARTITION BY _cut_group, _cut_bucket ORDER BY _place) - 1"
+        cut_rows = derive(at_cuts, _own_rank=rank).where("_own_rank = _rank")
+        thresholds = aggregate(cut_rows, ["_cut_group"], _thresholds="collect_list(_place)")
+        return small_table(spark, thresholds.collect(), thresholds.schema)
 
     def _locate(self, group: Hashable, rank: int) -> tuple[int, int]:
         """The bucket that holds the rank, and the rank within that bucket."""

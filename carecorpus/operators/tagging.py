@@ -3,33 +3,43 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from carecorpus.constants import PAIR_KEY
-from carecorpus.functions.batches import batch_function, once_per_worker
-from carecorpus.functions.columns import ColumnOrName
+from carecorpus.constants import PAIR_KEY, TEXT_FIELDS
+from carecorpus.frames import compute_once
+from carecorpus.functions.batches import map_batches, once_per_worker
+from carecorpus.functions.sql import Sql, identifier, literal
 from carecorpus.models import Encoder, Model, Tagger
 from carecorpus.operators.context import classify_context, classify_context_by_words, embed_text
 from carecorpus.operators.mentions import attach_mentions, cut_windows
-from carecorpus.operators.redaction import text_rows
+from carecorpus.operators.redaction import by_field
 from carecorpus.policy import Prototype
 
-_TAGS_TYPE = "array<struct<start_char:int, end_char:int, label:string>>"
+_TAGS_TYPE = "array<array<struct<start_char:int, end_char:int, label:string>>>"
 _ARROW_TAGS_TYPE = pa.list_(
     pa.struct({"start_char": pa.int32(), "end_char": pa.int32(), "label": pa.string()})
 )
 
 
-def tagging_function(tagger: Model[Tagger]) -> Callable[[ColumnOrName], Column]:
-    """A column function from a text to its `(start_char, end_char, label)` tags; none for null."""
+def with_tags(
+    pairs: DataFrame, tagger: Model[Tagger], prepare: Callable[[str], Sql] = identifier
+) -> DataFrame:
+    """Add `tags`: a map from field to the `(start_char, end_char, label)` that the tagger finds.
+
+    The tagger sees `prepare(field)`, and an empty text in place of null.
+    """
     load = once_per_worker(tagger.load)
 
-    def tag_texts(texts: pa.Array) -> pa.Array:
-        tags = load()(texts.fill_null("").to_pylist())
-        return pa.array([list(found) for found in tags], _ARROW_TAGS_TYPE)
+    def tag_texts(rows: pa.Array) -> pa.Array:
+        tags = load()(rows.flatten().fill_null("").to_pylist())
+        per_text = pa.array([list(found) for found in tags], _ARROW_TAGS_TYPE)
+        return pa.ListArray.from_arrays(pc.subtract(rows.offsets, rows.offsets[0]), per_text)
 
-    return batch_function(tag_texts, _TAGS_TYPE, tagger.batch_size)
+    batch_rows = max(tagger.batch_size // len(TEXT_FIELDS), 1)
+    texts = f"array({', '.join(map(prepare, TEXT_FIELDS))})"
+    tagged = pairs.withColumn("tags", map_batches(tag_texts, _TAGS_TYPE, texts, batch_rows=batch_rows))
+    return compute_once(tagged, tags=f"map_from_arrays({literal(TEXT_FIELDS)}, tags)")
 
 
 def tag_entities(
@@ -62,8 +72,7 @@ def attach_tagged_entities(
 
 
 def _tagged_windows(pairs: DataFrame, tagger: Model[Tagger]) -> DataFrame:
-    texts = text_rows(pairs).withColumn("_tags", tagging_function(tagger)("text"))
-    # An inner explode would make Spark infer a filter that calls the tagger a second time.
-    tagged = texts.select("*", F.posexplode_outer("_tags").alias("_order", "_tag"))
-    mentions = tagged.selectExpr("bigint(_order) mention_id", *PAIR_KEY, "field", "_tag.*", "text")
+    per_text = with_tags(pairs, tagger).selectExpr("*", f"explode({by_field()}) AS (field, text)")
+    per_tag = per_text.selectExpr(*PAIR_KEY, "field", "text", "posexplode(tags[field])")
+    mentions = per_tag.selectExpr("bigint(pos) AS mention_id", *PAIR_KEY, "field", "col.*", "text")
     return cut_windows(mentions)

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from carecorpus.frames import aggregate
+from carecorpus.frames import aggregate, derive
+from carecorpus.functions.sql import Sql
 from carecorpus.functions.templates import chat_content
 from carecorpus.functions.tokens import Tokenizer
 from carecorpus.sources.storage import materialize
@@ -27,16 +27,14 @@ def tokenize_causal(
     The end id doubles as padding, and by default the labels hide it everywhere. With `learn_end`
     they hide only the padding, so that the model learns where to stop.
     """
-    start, end = F.lit(tokenizer.start_id), F.lit(tokenizer.end_id)
-    unfinished = F.concat(F.array(start), "_ids")
-    tokens = F.concat(unfinished, F.array(end))
-    width = F.lit(length)
-    columns = {
-        "input_ids": _fit(tokens, width, end),
-        "attention_mask": _mask(F.size("_ids") + 2, width),
-        "labels": _fit(tokens if learn_end else unfinished, width, F.lit(IGNORED_LABEL)),
-    }
-    return _with_content_ids(chats, tokenizer).withColumns(columns).drop("_ids")
+    unfinished = f"concat(array({tokenizer.start_id}), _ids)"
+    tokens = f"concat({unfinished}, array({tokenizer.end_id}))"
+    return derive(
+        _with_content_ids(chats, tokenizer),
+        input_ids=_fit(tokens, length, tokenizer.end_id),
+        attention_mask=_mask("size(_ids) + 2", length),
+        labels=_fit(tokens if learn_end else unfinished, length, IGNORED_LABEL),
+    ).drop("_ids")
 
 
 def tokenize_labeled(
@@ -47,16 +45,16 @@ def tokenize_labeled(
     The tokens are stored between the two passes, so each question is encoded once. So are the
     widths, which lets Spark see that they are small enough to broadcast.
     """
-    content = F.slice(tokenizer.encode(F.lower("question")), 1, max_length - 2)
-    tokens = F.array_append(F.array_prepend(content, tokenizer.start_id), tokenizer.end_id)
-    encoded = materialize(examples.withColumn("_tokens", tokens).drop("question"), "tokens")
+    with_ids = examples.withColumn("_ids", tokenizer.encode("lower(question)"))
+    content = f"slice(_ids, 1, {max_length - 2})"
+    tokens = f"concat(array({tokenizer.start_id}), {content}, array({tokenizer.end_id}))"
+    encoded = materialize(derive(with_ids, _tokens=tokens).drop("question", "_ids"), "tokens")
     widths = materialize(aggregate(encoded, ["split"], _width="max(size(_tokens))"), "widths")
-    unpadded, width = F.col("_tokens"), F.col("_width")
-    columns = {
-        "input_ids": _fit(unpadded, width, F.lit(tokenizer.pad_id)),
-        "attention_mask": _mask(F.size(unpadded), width),
-    }
-    return encoded.join(widths, "split").withColumns(columns).drop("_tokens", "_width")
+    return derive(
+        encoded.join(widths, "split"),
+        input_ids=_fit("_tokens", "_width", tokenizer.pad_id),
+        attention_mask=_mask("size(_tokens)", "_width"),
+    ).drop("_tokens", "_width")
 
 
 def token_budget(
@@ -66,9 +64,9 @@ def token_budget(
     length: int = CAUSAL_LENGTH,
 ) -> DataFrame:
     """Per group, the tokens that `tokenize_causal` would cut off and the padding it would add."""
-    counted = _with_content_ids(chats, tokenizer).withColumn("_count", F.size("_ids") + 2)
+    encoded = _with_content_ids(chats, tokenizer)
     return aggregate(
-        counted.withColumn("_excess", F.col("_count") - length),
+        derive(encoded, _count="size(_ids) + 2", _excess=f"_count - {length}"),
         by,
         examples="count(*)",
         truncated="count_if(_excess > 0)",
@@ -80,13 +78,13 @@ def token_budget(
 
 
 def _with_content_ids(chats: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    return chats.withColumn("_ids", tokenizer.encode(chat_content(F.col("text"))))
+    return chats.withColumn("_ids", tokenizer.encode(chat_content("text")))
 
 
-def _fit(values: Column, width: Column, filler: Column) -> Column:
+def _fit(values: Sql, width: Sql | int, filler: int) -> Sql:
     """The array cut or right-padded to `width`."""
-    return F.concat(F.slice(values, 1, width), F.array_repeat(filler, width - F.size(values)))
+    return f"concat(slice({values}, 1, {width}), array_repeat({filler}, {width} - size({values})))"
 
 
-def _mask(count: Column, width: Column) -> Column:
-    return _fit(F.array_repeat(F.lit(1), count), width, F.lit(0))
+def _mask(count: Sql, width: Sql | int) -> Sql:
+    return f"concat(array_repeat(1, least({count}, {width})), array_repeat(0, {width} - ({count})))"

@@ -4,12 +4,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carecorpus.constants import DEFAULT_SEED, PAIR_KEY, SOURCES, TEXT_FIELDS
-from carecorpus.functions.columns import constant
+from carecorpus.frames import derive
+from carecorpus.functions.sql import literal
 from carecorpus.operators.audit import redaction_audit
-from carecorpus.operators.cleaning import LengthBounds, dedup_keep_first, validate_pairs
+from carecorpus.operators.cleaning import (
+    LengthBounds,
+    dedup_keep_first,
+    rejected_pairs,
+    validate_pairs,
+)
 from carecorpus.operators.profiling import corpus_stats
 from carecorpus.operators.records import to_finetune_records
 from carecorpus.operators.redaction import (
@@ -75,7 +80,6 @@ def prepare_corpus(
     settings = replace(settings, rules=replace(settings.rules, patterns=patterns))
 
     cleaned = materialize(clean_pairs(pairs, entities, settings), "cleaned-pairs")
-    rejected = cleaned.where("NOT valid").select(*PAIR_KEY, "reason")
     kept = cleaned.where("valid").select(*PAIR_KEY, *TEXT_FIELDS)
     split = stratified_split(kept, "source", RandomOrder(PAIR_KEY, settings.seed), settings.shares)
     with new_run(spark, output) as run:
@@ -84,7 +88,7 @@ def prepare_corpus(
             lambda: run.write_records(to_finetune_records(split, timestamp)),
             lambda: run.write_csv(split),
             lambda: write_statistics(run, kept, timestamp, settings.sources, invalid_patterns),
-            lambda: run.write_report("rejected", rejected),
+            lambda: run.write_report("rejected", rejected_pairs(cleaned)),
             lambda: run.write_table("audit", redaction_audit(cleaned)),
         )
     return split
@@ -98,9 +102,10 @@ def write_statistics(
     invalid_patterns: Sequence[str] = (),
 ) -> DataFrame:
     """Write the corpus figures with the run's time and pattern errors; return the figures."""
+    errors = literal(dict.fromkeys(invalid_patterns, 1))
     about_run = {
-        "processing_timestamp": F.lit(timestamp),
-        "regex_error_summary": constant(dict.fromkeys(invalid_patterns, 1), "map<string,bigint>"),
+        "processing_timestamp": literal(timestamp),
+        "regex_error_summary": f"CAST({errors} AS map<string, bigint>)",
     }
-    report = corpus_stats(pairs, sources).withColumns(about_run)
+    report = derive(corpus_stats(pairs, sources), **about_run)
     return run.write_report("statistics", report).drop(*about_run)

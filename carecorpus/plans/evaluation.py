@@ -1,9 +1,10 @@
 """Answer the test questions and score the responses against the expected answers."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carecorpus.constants import TEST
+from carecorpus.frames import derive
+from carecorpus.functions.sql import literal
 from carecorpus.operators.completions import CompletionSource
 from carecorpus.operators.evaluation import (
     MANUAL_REVIEW_COLUMNS,
@@ -56,7 +57,7 @@ def evaluate_model(
     )
     with new_run(spark, output) as run:
         scored = run.write_table("scores", score_responses(answered, ratings))
-        figures = evaluation_summary(scored).withColumn("timestamp", F.lit(current_timestamp()))
+        figures = derive(evaluation_summary(scored), timestamp=literal(current_timestamp()))
         for_review = manual_review_sample(scored, size=review_size)
         summary, *_ = run_together(
             spark,

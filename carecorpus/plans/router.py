@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from carecorpus.constants import TEST, TRAIN, VALIDATION
-from carecorpus.frames import small_table
+from carecorpus.frames import derive, small_table
 from carecorpus.operators.model_metrics import classification_metrics
 from carecorpus.operators.records import in_splits, routing_examples
 from carecorpus.operators.router_model import (
@@ -15,7 +15,7 @@ from carecorpus.operators.router_model import (
     train_epochs,
     word_features,
 )
-from carecorpus.operators.routing import route_by_margin
+from carecorpus.operators.routing import route_by_features
 from carecorpus.session import run_together
 from carecorpus.sources.sinks import Run, new_run
 from carecorpus.sources.storage import materialize
@@ -43,7 +43,7 @@ def train_router(
     `Router.load` accepts the output folder.
     """
     spark = lines.sparkSession
-    featured = routing_examples(lines).withColumn("features", word_features("question"))
+    featured = derive(routing_examples(lines), features=word_features("question"))
     examples = materialize(featured.drop("question"), "router-examples")
 
     with new_run(spark, output) as run:
@@ -60,12 +60,12 @@ def train_router(
         rows.append(("best", TEST, best_epoch, *figures))
         metrics = run.write_report("metrics", small_table(spark, rows, _METRICS_SCHEMA).coalesce(1))
 
-    held_out = route_by_margin(in_splits(examples, VALIDATION, TEST), best.margin("features"))
+    held_out = route_by_features(in_splits(examples, VALIDATION, TEST), best)
     return RouterResults(metrics, held_out.drop("features"))
 
 
 def _save_and_measure(run: Run, name: str, router: Router, examples: DataFrame, split: str) -> Row:
-    predictions = route_by_margin(in_splits(examples, split), router.margin("features"))
+    predictions = route_by_features(in_splits(examples, split), router)
     figures, _ = run_together(
         run.spark,
         classification_metrics(predictions).first,

@@ -42,7 +42,7 @@ class SitePolicy:
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
         """Load `(entry_name, kind, content)` rows; list entries are named `kind_1`, `kind_2`..."""
-        entries = collect_bounded(table, MAX_POLICY_ENTRIES, "The policy table").to_pylist()
+        entries = collect_bounded(table, MAX_POLICY_ENTRIES, "The policy table")
         entries.sort(key=lambda entry: (len(entry["entry_name"]), entry["entry_name"]))
         contents = defaultdict(list)
         for entry in entries:
@@ -83,8 +83,7 @@ class Prototype:
 
 def load_prototypes(table: DataFrame) -> tuple[Prototype, ...]:
     """Load `(context_class, sentence, embedding)` rows."""
-    wanted = table.select("context_class", "sentence", "embedding")
-    rows = collect_bounded(wanted, MAX_PROTOTYPES, "The prototype table").to_pylist()
+    rows = collect_bounded(table, MAX_PROTOTYPES, "The prototype table")
     return tuple(
         Prototype(row["context_class"], row["sentence"], tuple(row["embedding"] or ()))
         for row in rows

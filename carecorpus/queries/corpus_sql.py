@@ -5,6 +5,13 @@ from carecorpus.queries.shared_sql import PAIRS
 
 _VALID = "length(question) BETWEEN 10 AND 12000 AND length(answer) BETWEEN 20 AND 30000"
 
+_REASON = f"""
+    CASE
+        WHEN length(question) NOT BETWEEN 10 AND 12000
+            THEN 'Question length out of range (' || length(question) || ')'
+        WHEN NOT ({_VALID}) THEN 'Answer length out of range (' || length(answer) || ')'
+    END AS reason"""
+
 _FIRST_COPIES = """
 first_copies AS (
     SELECT *, count(*) OVER (PARTITION BY question, answer) AS copies
@@ -53,14 +60,17 @@ DEDUP_PAIRS = f"WITH {PAIRS}, {_FIRST_COPIES} SELECT * FROM first_copies"
 VALIDATE_PAIRS = f"""
 WITH {PAIRS}
 SELECT source, row_id, length(question)::INT AS question_length,
-    length(answer)::INT AS answer_length, {_VALID} AS valid,
-    CASE
-        WHEN question_length NOT BETWEEN 10 AND 12000
-            THEN 'Question length out of range (' || question_length || ')'
-        WHEN NOT valid THEN 'Answer length out of range (' || answer_length || ')'
-    END AS reason
+    length(answer)::INT AS answer_length, {_VALID} AS valid, {_REASON}
 FROM complete_pairs"""
 
+FIRST_REJECTED_PAIRS = f"""
+WITH {REDACTED_BY_PATTERNS}, {_FIRST_COPIES}
+SELECT source, row_id, {_REASON}
+FROM redacted SEMI JOIN first_copies USING (source, row_id)
+WHERE reason IS NOT NULL
+ORDER BY source = 'medquad', row_id
+LIMIT 10"""
+
 CLEANING_FUNNEL = f"""
 WITH {REDACTED_BY_PATTERNS}, {_KEPT},
 remaining AS (

@@ -3,16 +3,16 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carecorpus.constants import PAIR_KEY, TEXT_FIELDS
+from carecorpus.frames import derive
 from carecorpus.functions.text import words
 from carecorpus.lexicons import IDENTIFIER_PATTERNS
 from carecorpus.models import CUE_TAGGER, Encoder, Model, Tagger
 from carecorpus.operators import audit, context, mentions, redaction
 from carecorpus.operators.audit import SPAN_COLUMNS
 from carecorpus.operators.gazetteer import attach_gazetteer_entities
-from carecorpus.operators.tagging import tag_entities
+from carecorpus.operators.tagging import attach_tagged_entities, tag_entities
 from carecorpus.plans.corpus import EntitySource
 from carecorpus.policy import SitePolicy
 from carecorpus.sources.sinks import new_run
@@ -36,20 +36,20 @@ def stored_entities(tables: Tables) -> EntitySource:
 
 def pattern_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match of an identifier pattern, with its offsets and its text."""
-    scanned = redaction.detect_pattern_spans(Tables(spark, data_dir).pairs(spread=True))
-    return _spans_with_text(scanned, "matches")
+    scanned = redaction.detect_pattern_spans(Tables(spark, data_dir).pairs(spread_by=PAIR_KEY))
+    return redaction.span_texts(scanned, "matches")
 
 
 def pattern_coverage(
     spark: SparkSession, data_dir: str, patterns: Mapping[str, str] = CANDIDATE_PATTERNS
 ) -> DataFrame:
     """Which of the patterns are valid, and how much each finds in the corpus."""
-    return audit.pattern_coverage(Tables(spark, data_dir).pairs(spread=True), patterns)
+    return audit.pattern_coverage(Tables(spark, data_dir).pairs(spread_by=PAIR_KEY), patterns)
 
 
 def gazetteer_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a gazetteer term, with its offsets and its text."""
-    return _spans_with_text(_with_gazetteer_entities(Tables(spark, data_dir)), "entities")
+    return redaction.span_texts(_with_gazetteer_entities(Tables(spark, data_dir)), "entities")
 
 
 def tag_entities_with_model(
@@ -59,14 +59,14 @@ def tag_entities_with_model(
     encoder: Model[Encoder] | None = None,
 ) -> DataFrame:
     """The entities that a tagger finds, with context vectors. The default tagger is a stand-in."""
-    return tag_entities(Tables(spark, data_dir).pairs(spread=True), tagger, encoder)
+    return tag_entities(Tables(spark, data_dir).pairs(spread_by=PAIR_KEY), tagger, encoder)
 
 
 def resolve_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's mentions and pattern matches, reduced to disjoint spans."""
     tables = Tables(spark, data_dir)
-    unclassified = tables.read("entity_mentions").withColumn("context", F.lit("neutral"))
-    tagged = mentions.attach_mentions(tables.pairs(spread=True), unclassified)
+    unclassified = derive(tables.read("entity_mentions"), context="'neutral'")
+    tagged = mentions.attach_mentions(tables.pairs(spread_by=PAIR_KEY), unclassified)
     resolved = redaction.resolve_spans(redaction.detect_pattern_spans(tagged))
     return redaction.span_rows(resolved, "spans").select(*SPAN_COLUMNS, "mention_id")
 
@@ -82,7 +82,7 @@ def embed_windows(
 ) -> DataFrame:
     """A vector for each mention's window: hashed word counts, unless an encoder is given."""
     embedded = context.embed_text(_windows(Tables(spark, data_dir)), "window_text", encoder=encoder)
-    return embedded.select("mention_id", F.size(words("window_text")).alias("words"), "vector")
+    return embedded.selectExpr("mention_id", f"size({words('window_text')}) AS words", "vector")
 
 
 def classify_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +122,12 @@ def deidentify_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redact_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All source rows, redacted by patterns alone."""
-    return _redacted_pairs(redaction.deidentify(Tables(spark, data_dir).pairs(spread=True)))
+    return _redacted_pairs(redaction.deidentify(Tables(spark, data_dir).pairs(spread_by=PAIR_KEY)))
 
 
 def redact_identifiers_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """All source rows, redacted by the strict patterns, with no match left partly readable."""
-    pairs = Tables(spark, data_dir).pairs(spread=True)
+    pairs = Tables(spark, data_dir).pairs(spread_by=PAIR_KEY)
     return _redacted_pairs(redaction.deidentify(pairs, redaction.STRICT_RULES))
 
 
@@ -138,6 +138,19 @@ def deidentify_by_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     return _redacted_pairs(redaction.deidentify(tagged, site_rules(tables.policy())))
 
 
+def deidentify_with_model(
+    spark: SparkSession,
+    data_dir: str,
+    tagger: Model[Tagger] = CUE_TAGGER,
+    encoder: Model[Encoder] | None = None,
+) -> DataFrame:
+    """All source rows, redacted by patterns and by a tagger run on the spot, by default a stand-in."""
+    tables = Tables(spark, data_dir)
+    pairs = tables.pairs(spread_by=PAIR_KEY)
+    tagged = attach_tagged_entities(pairs, tagger, tables.prototypes(), encoder)
+    return _redacted_pairs(redaction.deidentify(tagged, site_rules(tables.policy())))
+
+
 def redaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where `deidentify_pairs` redacts, as written to the audit table and read back."""
     with new_run(spark, work_folder(spark, "audit")) as run:
@@ -161,27 +174,22 @@ def _classified_mentions(tables: Tables) -> DataFrame:
 
 
 def _windows(tables: Tables) -> DataFrame:
-    return mentions.mention_windows(tables.read("entity_mentions"), tables.pairs(spread=True))
+    return mentions.mention_windows(tables.read("entity_mentions"), tables.pairs(spread_by=PAIR_KEY))
 
 
 def _flagged_mentions(tables: Tables) -> DataFrame:
-    windows = mentions.mention_windows(_classified_mentions(tables), tables.pairs(spread=True))
+    windows = mentions.mention_windows(_classified_mentions(tables), tables.pairs(spread_by=PAIR_KEY))
     return mentions.flag_mentions(windows, tables.policy().protected)
 
 
 def _with_gazetteer_entities(tables: Tables) -> DataFrame:
-    return attach_gazetteer_entities(tables.pairs(spread=True), tables.read("gazetteer"))
+    return attach_gazetteer_entities(tables.pairs(spread_by=PAIR_KEY), tables.read("gazetteer"))
 
 
 def _planned(tables: Tables) -> DataFrame:
-    tagged = tables.pairs(spread=True).transform(stored_entities(tables))
+    tagged = tables.pairs(spread_by=PAIR_KEY).transform(stored_entities(tables))
     return redaction.plan_redactions(tagged, site_rules(tables.policy()))
 
 
-def _spans_with_text(pairs: DataFrame, column: str) -> DataFrame:
-    spans = redaction.span_rows(redaction.with_span_text(pairs, column), column)
-    return spans.select(*SPAN_COLUMNS, "span_text")
-
-
 def _redacted_pairs(redacted: DataFrame) -> DataFrame:
     return redacted.select(*PAIR_KEY, *TEXT_FIELDS, "redactions")

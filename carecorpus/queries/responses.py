@@ -1,12 +1,10 @@
 """Guarded responses to the stored queries, step by step and as a whole, and reports on them."""
 
-from collections.abc import Callable
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from carecorpus.frames import compute_once
+from carecorpus.frames import derive
 from carecorpus.functions import cleanup
+from carecorpus.functions.sql import Sql
 from carecorpus.functions.templates import reply_of
 from carecorpus.functions.text import strip
 from carecorpus.lexicons import STRICT_CRISIS_PHRASES
@@ -69,8 +67,20 @@ def generate_completions(
 def flag_crisis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each query holds crisis language, by the default and by the strict phrases."""
     flagged = guardrails.flag_crisis(Tables(spark, data_dir).read("chat_queries"))
-    strict = guardrails.is_crisis("query_text", STRICT_CRISIS_PHRASES).alias("crisis_strict")
-    return flagged.select("query_id", "crisis", "crisis_type", strict).distinct()
+    strict = guardrails.is_crisis("query_text", STRICT_CRISIS_PHRASES)
+    flags = flagged.selectExpr("query_id", "crisis", "crisis_type", f"{strict} AS crisis_strict")
+    return flags.distinct()
+
+
+def override_crisis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each answerable query's raw reply, or the crisis message in its place; null if unanswered."""
+    tables = Tables(spark, data_dir)
+    return (
+        guardrails.flag_crisis(_queries(tables))
+        .transform(completions.attach_completions, stored_completions(tables))
+        .transform(guardrails.override_crisis, tables.policy())
+        .select("query_id", "crisis", "status", "body")
+    )
 
 
 def add_safety_notice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,35 +95,40 @@ def add_safety_notice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each completion without its advertising and link sentences."""
-    return _cleaned_by(cleanup.strip_promotions, Tables(spark, data_dir)).drop("completion")
+    return _per_completion(spark, data_dir, cleaned=cleanup.strip_promotions("completion"))
 
 
 def dedup_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each completion without its repeated sentences, and how many there were."""
-    pieces = cleanup.sentences("completion")
-    repeats = (F.size(pieces) - F.size(F.array_distinct(pieces))).alias("repeats_removed")
-    cleaned = _cleaned_by(cleanup.dedup_sentences, Tables(spark, data_dir))
-    return cleaned.select("completion_id", "cleaned", repeats)
+    sentences = cleanup.sentences("completion")
+    return _per_completion(
+        spark,
+        data_dir,
+        cleaned=cleanup.dedup_sentences("completion"),
+        repeats_removed=f"size({sentences}) - size(array_distinct({sentences}))",
+    )
 
 
 def repair_endings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each completion ending at a sentence mark, and whether it was `cut` or `appended` to."""
-    cleaned = _cleaned_by(lambda text: cleanup.repair_ending(strip(text)), Tables(spark, data_dir))
-    growth = F.length("cleaned") - F.length(strip("completion"))
-    repair = F.when(growth < 0, "cut").when(growth > 0, "appended").otherwise("none")
-    return cleaned.select("completion_id", "cleaned", repair.alias("repair"))
+    text = strip("completion")
+    return _per_completion(
+        spark, data_dir, cleaned=cleanup.repair_ending(text), repair=cleanup.ending_repair(text)
+    )
 
 
 def format_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each completion with its inline lists on lines of their own."""
-    return _cleaned_by(cleanup.format_lists, Tables(spark, data_dir)).drop("completion")
+    return _per_completion(spark, data_dir, cleaned=cleanup.format_lists("completion"))
 
 
 def clean_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attempt's reply after the whole clean-up, and whether that changed it."""
-    attempts = Tables(spark, data_dir).spread("completions")
-    replies = attempts.withColumn("reply", reply_of("completion"))
-    cleaned = compute_once(replies, cleaned=cleanup.clean_reply("reply"))
+    cleaned = derive(
+        Tables(spark, data_dir).read("completions", spread_by=["completion_id"]),
+        reply=reply_of("completion"),
+        cleaned=cleanup.clean_reply("reply"),
+    )
     return cleaned.selectExpr("completion_id", "cleaned", "cleaned != reply AS changed")
 
 
@@ -132,12 +147,12 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _queries(tables: Tables) -> DataFrame:
-    return guardrails.distinct_queries(tables.read("chat_queries"))
+    return guardrails.distinct_queries(tables.read("chat_queries", spread_by=["query_id"]))
 
 
 def _logged_responses(tables: Tables, basic: bool) -> DataFrame:
     log = responses.respond_batch(
-        tables.read("chat_queries"),
+        tables.read("chat_queries", spread_by=["query_id"]),
         stored_completions(tables),
         Guardrails(tables.policy(), basic=basic),
         work_folder(tables.spark, "responses"),
@@ -145,6 +160,7 @@ def _logged_responses(tables: Tables, basic: bool) -> DataFrame:
     return log.select("query_id", *responses.RESPONSE_COLUMNS)
 
 
-def _cleaned_by(step: Callable[[str], Column], tables: Tables) -> DataFrame:
-    generated = tables.spread("completions").where("completion IS NOT NULL")
-    return generated.select("completion_id", "completion", step("completion").alias("cleaned"))
+def _per_completion(spark: SparkSession, data_dir: str, **columns: Sql) -> DataFrame:
+    attempts = Tables(spark, data_dir).read("completions", spread_by=["completion_id"])
+    generated = attempts.where("completion IS NOT NULL")
+    return derive(generated, **columns).select("completion_id", *columns)

@@ -146,6 +146,10 @@ SELECT DISTINCT query_id, {has_whole_phrase(CRISIS_PHRASES)} AS crisis,
     {has_whole_phrase(STRICT_CRISIS_PHRASES)} AS crisis_strict
 FROM chat_queries"""
 
+OVERRIDE_CRISIS = f"""
+WITH {_CHAT_RESPONSES}
+SELECT query_id, crisis, status, if(crisis, body, reply) AS body FROM responses"""
+
 STRIP_PROMOTIONS = f"""
 SELECT completion_id, {_without_promotions("completion")} AS cleaned FROM {_GENERATED}"""
 

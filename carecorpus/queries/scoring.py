@@ -67,8 +67,8 @@ def score_keyword_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_empathy_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response's empathy by weighted phrases, in any domain."""
-    score = empathy.lexicon_empathy("generated_response").alias("empathy")
-    return Tables(spark, data_dir).read("eval_samples").select("sample_id", score)
+    score = f"{empathy.lexicon_empathy('generated_response')} AS empathy"
+    return Tables(spark, data_dir).read("eval_samples").selectExpr("sample_id", score)
 
 
 def build_judge_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def score_empathy(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six scores of each sample, and whether its generation succeeded."""
     tables = Tables(spark, data_dir)
-    scored = evaluation.score_responses(tables.spread("eval_samples"), stored_ratings(tables))
+    scored = evaluation.score_responses(_samples(tables), stored_ratings(tables))
     return scored.select("sample_id", "run_name", "domain", "success", *evaluation.SCORES, "error")
 
 
@@ -122,8 +122,12 @@ def judge_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleanup_score_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, whether the response clean-up raises or lowers the overlap scores."""
-    return evaluation.cleanup_effect(Tables(spark, data_dir).spread("eval_samples"))
+    return evaluation.cleanup_effect(_samples(Tables(spark, data_dir)))
+
+
+def _samples(tables: Tables) -> DataFrame:
+    return tables.read("eval_samples", spread_by=["sample_id"])
 
 
 def _normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    return overlap_scores.normalize_answers(Tables(spark, data_dir).spread("eval_samples"))
+    return overlap_scores.normalize_answers(_samples(Tables(spark, data_dir)))

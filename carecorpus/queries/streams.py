@@ -22,7 +22,7 @@ class _Backfill:
         self.schedule = Schedule(f"{self._folder}/checkpoint")
 
     def feed(self, table: str) -> Feed:
-        return replay(self.tables.spread(table), f"{self._folder}/feeds/{table}")
+        return replay(self.tables.read(table), f"{self._folder}/feeds/{table}")
 
 
 def respond_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from carecorpus.frames import compute_once
-from carecorpus.functions.text import strip
+from carecorpus.frames import aggregate, compute_once, derive
+from carecorpus.functions.sql import Sql, literal
+from carecorpus.functions.text import is_blank, strip
 from carecorpus.operators.cleaning import harmonize, union_sources
 from carecorpus.sources.positions import number_in_file_order, with_file_positions
 from carecorpus.sources.sinks import CSV_OPTIONS
@@ -56,8 +56,8 @@ def read_sources(spark: SparkSession, datasets: Sequence[CorpusFiles]) -> DataFr
 
 def report_loaded(pairs: DataFrame, datasets: Sequence[CorpusFiles]) -> dict[str, int]:
     """Count and log the rows of each dataset."""
-    counts = [F.count_if(F.col("source") == files.source).alias(files.source) for files in datasets]
-    loaded = pairs.agg(*counts).first().asDict()
+    counts = {files.source: f"count_if(source = {literal(files.source)})" for files in datasets}
+    loaded = aggregate(pairs, **counts).first().asDict()
     for source, rows in loaded.items():
         log.info("Loaded %d rows of source %s", rows, source)
     return loaded
@@ -73,15 +73,14 @@ def _scan(spark: SparkSession, files: CorpusFiles) -> DataFrame:
 
 def _json_fields(lines: DataFrame, files: CorpusFiles) -> DataFrame:
     """Declaring each line a map of strings lets field names vary in case and padding."""
-    parsed = F.from_json("value", "map<string,string>")
     # The message leaves out the line, which is not de-identified yet.
-    refusal = F.raise_error(f"Source {files.source!r} holds a line that is no JSON object")
-    objects = compute_once(lines.where(strip("value") != ""), _object=F.coalesce(parsed, refusal))
+    refusal = literal(f"Source {files.source} holds a line that is no JSON object")
+    parsed = f"coalesce(from_json(value, 'map<string,string>'), raise_error({refusal}))"
+    objects = compute_once(lines.where(f"NOT {is_blank('value')}"), _object=parsed)
 
-    def field(name: str) -> Column:
-        wanted = name.strip().lower()
-        entries = F.map_filter("_object", lambda key, _: F.lower(strip(key)) == wanted)
-        return F.get(F.map_values(entries), 0).alias(name)
+    def field(name: str) -> Sql:
+        is_wanted = f"lower({strip('key')}) = {literal(name.strip().lower())}"
+        return f"get(map_values(map_filter(_object, (key, content) -> {is_wanted})), 0)"
 
     names = [name for name in (files.question, files.answer, files.row_id) if name]
-    return objects.select(*lines.drop("value").columns, *map(field, names))
+    return derive(objects.drop("value"), **{name: field(name) for name in names})

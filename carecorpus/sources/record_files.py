@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from carecorpus.constants import SPLITS
-from carecorpus.frames import compute_once
-from carecorpus.functions.columns import bind
+from carecorpus.frames import compute_once, derive
+from carecorpus.functions.sql import Sql, bind, literal
+from carecorpus.functions.templates import fill
+from carecorpus.functions.text import is_blank
 from carecorpus.sources.positions import number_in_file_order, with_file_positions
 from carecorpus.sources.sinks import RECORDS, current_output
 from carecorpus.sources.storage import matching_paths
@@ -24,25 +25,13 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-# Output column: (field of the record, path within it, JSON type, column type).
-_RECORD_COLUMNS = {
-    "text": ("text", "$", "STRING", "string"),
-    "source": ("source", "$", "STRING", "string"),
-    "timestamp": ("timestamp", "$", "STRING", "string"),
-    "question_length": ("metadata", "$.question_length", "BIGINT", "int"),
-    "answer_length": ("metadata", "$.answer_length", "BIGINT", "int"),
-    "row_id": ("row_id", "$", "BIGINT", "bigint"),
-}
-
-_STATUS = r"""
-    CASE
-        WHEN NOT line RLIKE r'(?U)\S' THEN 'blank'
-        WHEN _object IS NULL THEN 'malformed'
-        WHEN schema_of_variant(_object.text) = 'STRING'
-            AND schema_of_variant(_object.source) = 'STRING' THEN 'ok'
-        ELSE 'incomplete'
-    END
-"""
+_STATUS = f"""CASE
+    WHEN {is_blank("line")} THEN 'blank'
+    WHEN _object IS NULL THEN 'malformed'
+    WHEN schema_of_variant(_object.text) = 'STRING' AND schema_of_variant(_object.source) = 'STRING'
+        THEN 'ok'
+    ELSE 'incomplete'
+END"""
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -51,16 +40,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is `blank`, `malformed` (not exactly one strict JSON object), `incomplete` (its text or
     source is not a string) or `ok`. An absent or mistyped optional field is null.
     """
-    parsed = compute_once(lines, _object=_single_object(F.col("line")))
-    fields = {
-        name: F.expr(
-            f"CASE WHEN status = 'ok'"
-            f" AND schema_of_variant(try_variant_get(_object.{field}, '{path}')) = '{json_type}'"
-            f" THEN try_variant_get(_object.{field}, '{path}', '{column_type}') END"
-        )
-        for name, (field, path, json_type, column_type) in _RECORD_COLUMNS.items()
-    }
-    return parsed.withColumn("status", F.expr(_STATUS)).withColumns(fields).drop("line", "_object")
+    classified = derive(compute_once(lines, _object=_single_object("line")), status=_STATUS)
+    return derive(
+        classified,
+        text=_typed("_object.text", "STRING"),
+        source=_typed("_object.source", "STRING"),
+        timestamp=_typed("_object.timestamp", "STRING"),
+        question_length=_length("question_length"),
+        answer_length=_length("answer_length"),
+        row_id=_typed("_object.row_id", "BIGINT"),
+    ).drop("line", "_object")
 
 
 def read_record_files(
@@ -79,22 +68,33 @@ def read_record_files(
         if not paths and not missing_ok:
             raise FileNotFoundError(f"No records for split {split!r} in {folder}")
         scan = with_file_positions(spark.read.schema("line string").text(paths))
-        scans.append(scan.withColumn("split", F.lit(split)))
+        scans.append(derive(scan, split=literal(split)))
     return number_in_file_order(parse_lines(reduce(DataFrame.union, scans)), "line_id")
 
 
-def _single_object(line: Column) -> Column:
+def _single_object(line: Sql) -> Sql:
     """The line's fields if it is exactly one JSON object, else null.
 
     Spark's parser stops after the first value and ignores what follows. So the line is parsed as
-    the first of two array items; the second, the line's own hash, proves that nothing else did.
+    the first of two array items. If the second is the line's own hash, nothing came in between.
     """
-    seal = F.xxhash64(line).cast("string")
-    envelope = F.concat(F.lit('{"items":['), line, F.lit(',{"text":'), seal, F.lit("}]}"))
-
-    def unseal(parsed: Column) -> Column:
-        items = parsed["items"]
-        sealed = F.get(items, 1)["text"].cast("string") == seal
-        return F.when(F.isnull(parsed["corrupt"]) & sealed, F.get(items, 0))
-
-    return bind(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON), unseal)
+    seal = f"string(xxhash64({line}))"
+    envelope = fill('{"items":[{line},{"text":{seal}}]}', line=line, seal=seal)
+    return bind(
+        f"from_json({envelope}, {literal(_ENVELOPE_SCHEMA)}, {literal(_STRICT_JSON)})",
+        lambda parsed: f"""CASE
+            WHEN {parsed}.corrupt IS NULL AND string(get({parsed}.items, 1).text) = {seal}
+                THEN {parsed}.items[0]
+        END""",
+    )
+
+
+def _typed(variant: Sql, data_type: str) -> Sql:
+    """A record's JSON value if it has the given type."""
+    fits = f"status = 'ok' AND schema_of_variant({variant}) = '{data_type}'"
+    return f"if({fits}, try_cast({variant} AS {data_type}), NULL)"
+
+
+def _length(name: str) -> Sql:
+    written = f"try_variant_get(_object.metadata, '$.{name}')"
+    return f"try_cast({_typed(written, 'BIGINT')} AS INT)"

@@ -1,5 +1,6 @@
 """The standard tables: one Parquet file or folder `<name>.parquet` each, in one data folder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,38 +13,36 @@ from carecorpus.sources.storage import size_up_to
 
 # Spark gives a scan task at least 4 MiB of files, which suits cheap rows. These tables are
 # compressed text under regular expressions, where far less keeps a core busy.
-_SPREAD_BELOW_BYTES_PER_CORE = 2 * 2**20
-_MIN_BYTES_PER_TASK = 2**18
+_SPREAD_FROM_BYTES = 2**18
+_SPREAD_UP_TO_BYTES_PER_CORE = 2 * 2**20
+
+_SOURCE_TABLES = ("counsel_pairs", "medical_pairs")
 
 
 @dataclass(frozen=True)
 class Tables:
-    """Reads the standard tables of one data folder."""
+    """Reads the standard tables of one data folder.
+
+    Text-heavy work passes `spread_by`. A table so small that its scan would leave most cores idle
+    is then dealt out by these columns; a large one is never shuffled for this.
+    """
 
     spark: SparkSession
     folder: str
 
-    def read(self, name: str) -> DataFrame:
-        """The table as stored."""
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
-
-    def spread(self, name: str) -> DataFrame:
-        """The table for text-heavy work: shuffled only if its scan would leave most cores idle."""
-        table = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        large = cores * _SPREAD_BELOW_BYTES_PER_CORE
-        size = size_up_to(self.spark, self._path(name), large)
-        tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-        return table.repartition(tasks) if size < large and tasks > 1 else table
+    def read(self, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
+        """One table."""
+        table = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+        return self._spread(table, [name], spread_by)
 
-    def pairs(self, spread: bool = False) -> DataFrame:
+    def pairs(self, spread_by: Sequence[str] = ()) -> DataFrame:
         """All rows of both sources as `(source, row_id, question, answer)`."""
-        read = self.spread if spread else self.read
-        return standard_pairs(read("counsel_pairs"), read("medical_pairs"))
+        pairs = standard_pairs(*map(self.read, _SOURCE_TABLES))
+        return self._spread(pairs, _SOURCE_TABLES, spread_by)
 
     def lines(self) -> DataFrame:
         """The stored JSON Lines, parsed and classified."""
-        return parse_lines(self.spread("finetune_lines"))
+        return parse_lines(self.read("finetune_lines", spread_by=["line_id"]))
 
     def policy(self) -> SitePolicy:
         """The site's wording and protected names."""
@@ -53,5 +52,13 @@ class Tables:
         """The site's example contexts."""
         return load_prototypes(self.read("context_prototypes"))
 
+    def _spread(self, df: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
+        if not by:
+            return df
+        cores = self.spark.sparkContext.defaultParallelism
+        large = cores * _SPREAD_UP_TO_BYTES_PER_CORE
+        size = sum(size_up_to(self.spark, self._path(name), large) for name in names)
+        return df.repartition(cores, *by) if _SPREAD_FROM_BYTES <= size < large else df
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

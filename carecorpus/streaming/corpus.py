@@ -1,9 +1,10 @@
 """Keep a deduplicated, redacted and validated corpus table up to date as source files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carecorpus.frames import derive
+from carecorpus.functions.sql import literal
 from carecorpus.functions.text import digest
 from carecorpus.operators.cleaning import (
     dedup_keep_first,
@@ -16,7 +17,7 @@ from carecorpus.plans.corpus import CorpusSettings
 from carecorpus.streaming.feeds import Feed, Schedule
 from carecorpus.streaming.keyed_table import KeyedTable
 
-_IDENTITY = "pair_key binary, source_rank bigint, source string, row_id bigint"
+_IDENTITY = "pair_key binary, source_rank int, source string, row_id bigint"
 _EARLIEST_ROW_WINS = "struct(-source_rank, ~row_id)"
 
 
@@ -47,11 +48,13 @@ def start_corpus_ingest(
     text. Give a `secret`, and keep it unchanged, to stop anyone who can read the table from
     checking guesses at a redacted value against that digest.
     """
+    identity = {
+        "pair_key": digest(f"to_json(array({literal(secret)}, question, answer))"),
+        "source_rank": source_rank(settings.sources),
+    }
 
     def ingest(batch: DataFrame) -> None:
-        raw_pair = F.concat(F.lit(secret), F.to_json(F.array("question", "answer")))
-        identity = {"pair_key": digest(raw_pair), "source_rank": source_rank(settings.sources)}
-        distinct = dedup_keep_first(batch, settings.sources).withColumns(identity)
+        distinct = derive(dedup_keep_first(batch, settings.sources), **identity)
         cleaned = validate_pairs(deidentify(distinct, settings.rules), settings.bounds).persist()
         try:
             corpus_table(output).upsert(cleaned.where("valid"))

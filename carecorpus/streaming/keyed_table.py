@@ -4,16 +4,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carecorpus.functions.sql import Sql
 from carecorpus.operators.cleaning import keep_greatest
 from carecorpus.sources.storage import Versions
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per `key`: the one whose `version`, a SQL expression, is greatest.
+    """A table with one row per `key`: the one whose `version` is greatest.
 
     An upsert writes only its own rows, and reading merges them, so a batch costs the same however
     large the table is. The merge ignores order and repeats, which makes late rows and replayed
@@ -24,7 +24,7 @@ class KeyedTable:
     folder: str
     schema: str
     key: Sequence[str]
-    version: str
+    version: Sql
     snapshot_every: int = 200
 
     def upsert(self, rows: DataFrame) -> None:
@@ -42,7 +42,7 @@ class KeyedTable:
         covered = snapshot[0].number if snapshot else 0
         later = [change for change in self._changes(spark).finished() if change.number > covered]
         rows = spark.read.schema(self.schema).parquet(*(part.path for part in snapshot + later))
-        return keep_greatest(rows, self.key, F.expr(self.version))
+        return keep_greatest(rows, self.key, self.version)
 
     def _changes(self, spark: SparkSession) -> Versions:
         return Versions(spark, self.folder, "change")

@@ -1,11 +1,15 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from carecorpus.frames import small_table
+from carecorpus.policy import ProtectedNames, SitePolicy
 from carecorpus.session import build_session
+from carecorpus.sources.schemas import TABLE_SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +36,32 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def table(spark: SparkSession) -> Callable[[list[tuple], str], DataFrame]:
+    """Builds a table from rows and a schema or the name of a standard table."""
+    return lambda rows, schema: small_table(spark, rows, TABLE_SCHEMAS.get(schema, schema))
+
+
+@pytest.fixture(scope="session")
+def pairs_of(table: Callable) -> Callable[[list[tuple]], DataFrame]:
+    return partial(table, schema="source string, row_id bigint, question string, answer string")
+
+
+@pytest.fixture(scope="session")
+def policy() -> SitePolicy:
+    # All wording is made up for the tests; the helpline does not exist.
+    return SitePolicy(
+        instructions={"mental_health": "Be kind.", "medical": "Be exact."},
+        openers={"mental_health": ("Hm. ", "Oh. "), "medical": ("So: ", "")},
+        no_links="No links.",
+        referral="Talk to someone.",
+        reminder="Ask a clinician.",
+        helpline="Ring the test line.",
+        crisis_message="Stay safe. Ring the test line.",
+        crisis_resources=("Text the test line.",),
+        disclaimers=("Not advice.", "Get checked.", "See a nurse."),
+        rubric="Q: {question} A: {response} 100%",
+        protected=ProtectedNames(("prozac",), ("nih",), ("boston",)),
+    )

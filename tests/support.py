@@ -1,13 +1,21 @@
-"""Running SQL in DuckDB and comparing tables."""
+"""Running SQL in DuckDB, comparing tables and building test input."""
 
+import contextlib
+import io
+import json
 import math
-from collections.abc import Sequence
+import random
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from carecorpus.frames import small_table
+from carecorpus.operators.sampling import SplitShares
 from carecorpus.sources.schemas import TABLE_SCHEMAS
 
 
@@ -50,6 +58,47 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert_rows(table, rows_of(expected))
 
 
+def random_texts(pieces: Sequence[str], count: int, longest: int, seed: int = 0) -> list[str]:
+    """Texts strung together from awkward pieces, the same on every run."""
+    draws = random.Random(seed)
+    return ["".join(draws.choices(pieces, k=draws.randint(0, longest))) for _ in range(count)]
+
+
+def values_of(spark: SparkSession, expression: str, texts: Sequence[str | None]) -> list:
+    """The value of a SQL expression over the column `text`, for each of the texts."""
+    rows = small_table(spark, enumerate(texts), "number int, text string")
+    return [row[1] for row in sorted(rows.selectExpr("number", expression).collect())]
+
+
+def record_line(question: str, answer: str, source: str) -> str:
+    """A line of a record file."""
+    return json.dumps({"text": f"Question: {question}\nAnswer: {answer}", "source": source})
+
+
+def json_objects(folder: Path) -> list[dict]:
+    """The objects in the JSON Lines files below a folder."""
+    files = sorted(folder.rglob("part-*.json"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
+def split_sizes(sources: Iterable[str]) -> Counter:
+    """The rows due to each (split, source), given the source of each row."""
+    sizes = Counter(sources)
+    due = Counter()
+    for source, (first, second) in SplitShares().cuts(sizes).items():
+        due["train", source] = first
+        due["validation", source] = second - first
+        due["test", source] = sizes[source] - second
+    return +due
+
+
+def physical_plan(df: DataFrame) -> str:
+    """What `explain` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(0,) if value is None or isinstance(value, float) else (1, value) for value in row]
     return exact, [value for value in row if isinstance(value, float)]
