@@ -152,7 +152,8 @@ class Job:
     def stream_responses(self) -> StreamingQuery:
         """Answer arriving queries and append the results to a log."""
         feed, source = Feed(self.options.feed), self._completions("chat")
-        return start_response_log(self.spark, feed, source, self._guardrails(), *self._destination())
+        guardrails = self._guardrails()
+        return start_response_log(self.spark, feed, source, guardrails, *self._destination())
 
     @_command("feed queries", _GUARDRAILS, _STREAM)
     def stream_attempts(self) -> StreamingQuery:
@@ -198,9 +199,8 @@ class Job:
             files(COUNSELLING_SOURCE, options.counselling, question="input", answer="output"),
             files(MEDICAL_SOURCE, options.medical),
         ]
-        pairs = read_sources(self.spark, datasets)
-        report_loaded(pairs, datasets)
-        return pairs
+        report_loaded(self.spark, datasets)
+        return read_sources(self.spark, datasets)
 
     def _entities(self) -> corpus.EntitySource | None:
         options = self.options

@@ -12,7 +12,7 @@ from carecorpus.functions.sql import Sql, identifier
 
 
 def derive(df: DataFrame, /, **columns: Sql) -> DataFrame:
-    """Add or replace columns. An expression may use the new columns before it."""
+    """Add or replace columns. An expression may use columns that are added before it."""
     return df.selectExpr(_all_but(df, columns), *_aliased(columns))
 
 

@@ -22,17 +22,19 @@ class _Shortcut(NamedTuple):
 
 _AT_SIGN = "@"
 _LONG_NUMBER = r"\d[\d./\s-]{6}"
-_LABELLED_NUMBER = r"\d(?<=(?:patient|case|record|id|num|number|mrn|chart|[#:\s])\s?\d)"
+_LABELLED_NUMBER = (
+    r"\d(?<![\d.-]\d)(?<=(?:patient|case|record|id|num|number|mrn|chart|#|:)\s?\d|\s\s\d)"
+)
 
 _SHORTCUTS_BY_LABEL = {
     "EMAIL": _Shortcut(_AT_SIGN, "(?![^ @]{0,40}+ )"),
-    "PHONE": _Shortcut(_LONG_NUMBER, r"(?=[\d(])"),
-    "SSN": _Shortcut(_LONG_NUMBER, r"(?=\d)"),
+    "PHONE": _Shortcut(_LONG_NUMBER, r"(?=[\d(]\d\d[\d).\s-]{7})"),
+    "SSN": _Shortcut(_LONG_NUMBER, r"(?=\d\d\d[.-]?\d\d[.-]?\d\d)"),
     "PATIENT_ID": _Shortcut(_LABELLED_NUMBER, "(?=[pcri][aed])"),
     "USERNAME": _Shortcut(_AT_SIGN, "(?=@)"),
-    "IP_ADDRESS": _Shortcut(_LONG_NUMBER, r"(?=\d)"),
-    "CREDIT_CARD": _Shortcut(_LONG_NUMBER, r"(?=\d)"),
-    "DATE": _Shortcut(_LONG_NUMBER, r"(?=\d)"),
+    "IP_ADDRESS": _Shortcut(_LONG_NUMBER, r"(?=\d\d?\d?\.\d)"),
+    "CREDIT_CARD": _Shortcut(_LONG_NUMBER, r"(?=\d\d\d\d[.\s-]?\d)"),
+    "DATE": _Shortcut(_LONG_NUMBER, r"(?=\d\d?[/-]\d\d?[/-])"),
     "MEDICAL_RECORD": _Shortcut(_LABELLED_NUMBER, "(?=[mc][reh])"),
 }
 

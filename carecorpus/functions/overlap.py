@@ -15,23 +15,22 @@ from pyspark.sql import Column
 from carecorpus.functions.batches import map_batches, once_per_worker
 from carecorpus.functions.sql import Sql
 
+WordSplitter = Callable[[str], list[str]]
+
 _CACHED_WORDS = 2**18
 
 
 def ngram_overlap(
-    left: Sql,
-    right: Sql,
-    max_n: int = 1,
-    canonical: Callable[[str], str] | None = None,
+    left: Sql, right: Sql, max_n: int = 1, tokens_of: WordSplitter | None = None
 ) -> Column:
-    """Compare two texts of space-separated tokens; null counts as empty.
+    """Compare two texts of space-separated words; null counts as empty.
 
     Gives a struct of both token counts (`left`, `right`) and of `shared_1` to `shared_<max_n>`:
-    the sum over distinct n-grams of the smaller of their two counts. With `canonical`, such as a
-    stemmer, tokens are compared by its result; it is called once per distinct token.
+    the sum over distinct n-grams of the smaller of their two counts. Each word is one token, unless
+    `tokens_of` splits or stems it; that is called once per distinct word.
     """
     names = ["left", "right", *(f"shared_{n}" for n in range(1, max_n + 1))]
-    cached = canonical and once_per_worker(lambda: lru_cache(_CACHED_WORDS)(canonical))
+    cached = tokens_of and once_per_worker(lambda: lru_cache(_CACHED_WORDS)(tokens_of))
 
     def count_overlap(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         texts, tokens = _number_tokens(pa.concat_arrays([lefts, rights]), cached and cached())
@@ -43,17 +42,20 @@ def ngram_overlap(
 
 
 def _number_tokens(
-    texts: pa.Array, canonical: Callable[[str], str] | None
+    texts: pa.Array, tokens_of: WordSplitter | None
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each token in reading order, its text's position and a number shared by equal tokens."""
     pieces = pc.split_pattern(texts.fill_null(""), " ")
-    encoded = pieces.flatten().dictionary_encode()
-    numbers = encoded.indices.to_numpy()
-    non_empty = numbers != encoded.dictionary.index("").as_py()
-    if canonical:
-        forms = pa.array(map(canonical, encoded.dictionary.to_pylist()), pa.string())
-        numbers = forms.dictionary_encode().indices.to_numpy()[numbers]
-    return pieces.value_parent_indices().to_numpy()[non_empty], numbers[non_empty]
+    positions = pieces.value_parent_indices().to_numpy()
+    words = pieces.flatten().dictionary_encode()
+    if tokens_of is None:
+        numbers = words.indices.to_numpy()
+        non_empty = numbers != words.dictionary.index("").as_py()
+        return positions[non_empty], numbers[non_empty]
+    per_word = pa.array(map(tokens_of, words.dictionary.to_pylist()), pa.list_(pa.string()))
+    numbers = per_word.flatten().dictionary_encode().indices
+    tokens = pa.ListArray.from_arrays(per_word.offsets, numbers).take(words.indices)
+    return positions[tokens.value_parent_indices().to_numpy()], tokens.flatten().to_numpy()
 
 
 def _shared_ngrams(

@@ -52,11 +52,16 @@ def collapse_space(text: Sql) -> Sql:
 
 def fold_case(text: Sql) -> Sql:
     """A caseless form with exactly one code point for each of the text's, so offsets carry over."""
-    # "İ" is the only letter whose lower case is longer than itself.
-    folded = f"lower(replace({text}, 'İ', 'i'))"
-    for variant, letter in _CASE_VARIANTS.items():
-        folded = f"replace({folded}, {literal(variant)}, {literal(letter)})"
-    return folded
+
+    def fold(it: Sql) -> Sql:
+        # "İ" is the only letter whose lower case is longer than itself.
+        folded = f"lower(replace({it}, 'İ', 'i'))"
+        for variant, letter in _CASE_VARIANTS.items():
+            folded = f"replace({folded}, {literal(variant)}, {literal(letter)})"
+        # Replacing is several times slower than looking, and few texts need it.
+        return f"if({contains_any(it, ['İ', 'Σ', *_CASE_VARIANTS])}, {folded}, lower({it}))"
+
+    return bind(text, fold)
 
 
 def lower_or_empty(text: Sql) -> Sql:

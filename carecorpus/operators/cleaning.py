@@ -116,13 +116,3 @@ def first_rejects(validated: DataFrame, limit: int, sources: Sequence[str] = SOU
     """The first `limit` of `rejected_pairs`, by source and then by id."""
     ranked = derive(rejected_pairs(validated), _rank=source_rank(sources))
     return ranked.orderBy("_rank", "row_id").limit(limit).drop("_rank")
-
-
-def keep_greatest(df: DataFrame, key: Sequence[str], version: Sql) -> DataFrame:
-    """Per key, the row with the greatest version.
-
-    This is an aggregate, not a window, so a hot key shrinks to one row per task before the shuffle.
-    """
-    values = ", ".join(identifier(name) for name in df.columns if name not in key)
-    winners = aggregate(df, key, _winner=f"max_by(struct({values}), {version})")
-    return winners.selectExpr("* EXCEPT (_winner)", "_winner.*")

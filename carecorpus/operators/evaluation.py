@@ -10,14 +10,15 @@ from carecorpus.functions.cleanup import clean_reply
 from carecorpus.functions.templates import reply_of
 from carecorpus.operators.empathy import score_empathy
 from carecorpus.operators.overlap_scores import (
-    normalize_answers,
+    compare_answers,
     score_bleu,
     score_keyword_f1,
     score_rouge1,
 )
 from carecorpus.operators.sampling import take_first
 
-SCORES = ("empathy", "bleu", "rouge", "precision", "recall", "f1")
+OVERLAP_SCORES = ("bleu", "rouge", "precision", "recall", "f1")
+SCORES = ("empathy", *OVERLAP_SCORES)
 MANUAL_REVIEW_SIZE = 100
 MANUAL_REVIEW_COLUMNS = (
     "sample_id", "sample_index", "question", "generated_response", "reference_answer", "domain",
@@ -39,22 +40,26 @@ _DOMAIN_COUNTS = {
 _FAILED = f"count_if(NOT {_ANSWERED})"
 
 
-def score_responses(samples: DataFrame, ratings: DataFrame | None = None) -> DataFrame:
-    """Add the six scores, `success` and `error`.
+def score_overlaps(samples: DataFrame) -> DataFrame:
+    """Add the five overlap scores, `success` and `error`.
 
-    A sample without a `generated_response` has failed: it scores 0, and its empathy is null.
+    A sample without a `generated_response` has failed and scores 0.
     """
     error = f"if({_ANSWERED}, NULL, 'No response was generated')"
     return (
-        normalize_answers(derive(samples, success=_ANSWERED, error=error))
+        compare_answers(derive(samples, success=_ANSWERED, error=error))
         .transform(score_bleu)
         .transform(score_rouge1)
         .transform(score_keyword_f1)
-        .drop("generated_text", "reference_text")
-        .transform(score_empathy, ratings)
+        .select(*samples.columns, "success", *OVERLAP_SCORES, "error")
     )
 
 
+def score_responses(samples: DataFrame, ratings: DataFrame | None = None) -> DataFrame:
+    """Add all six scores. The ratings are joined last, when the texts may be gone already."""
+    return score_empathy(score_overlaps(samples), ratings)
+
+
 def evaluation_summary(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One wide row per group: each score's mean, population deviation and count, the failed
     samples and the answered ones by domain. Null scores are skipped; no values give zeros."""
@@ -115,11 +120,12 @@ def cleanup_effect(samples: DataFrame, by: Sequence[str] = ("run_name",)) -> Dat
         *by,
         "reference_answer",
         "cleaned != generated_response AS is_changed",
-        "posexplode(array_distinct(array(generated_response, cleaned))) AS (step, generated_response)",
+        "posexplode(array_distinct(array(generated_response, cleaned)))"
+        " AS (step, generated_response)",
     )
     before, after = "FILTER (WHERE step = 0)", "FILTER (WHERE step = int(is_changed))"
     return aggregate(
-        score_keyword_f1(score_bleu(normalize_answers(versions))),
+        score_keyword_f1(score_bleu(compare_answers(versions))),
         by,
         samples="count_if(step = 0)",
         changed="count_if(step = 1)",

@@ -43,7 +43,7 @@ def fit_keyword_weights(
         return small_table(spark, [], _RESULT_SCHEMA)
 
     model = LogisticRegression(
-        weightCol="count", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=500
+        weightCol="count", regParam=2 * penalty, standardization=False, maxIter=500
     ).fit(combinations.withColumn("features", array_to_vector(F.col("found"))))
     odds_ratios = np.exp([*model.coefficients.toArray(), model.intercept]).tolist()
     rows = zip([*keywords, INTERCEPT], counts, odds_ratios, strict=True)

@@ -14,8 +14,8 @@ from carecorpus.functions.spans import (
 )
 from carecorpus.functions.sql import is_one_of
 from carecorpus.lexicons import CLINICAL_LABELS
-from carecorpus.operators.cleaning import keep_greatest
 from carecorpus.operators.redaction import attach_entities, text_rows
+from carecorpus.operators.skew import keep_greatest, salted_join
 from carecorpus.policy import ProtectedNames
 
 _TEXT_KEY = [*PAIR_KEY, "field"]
@@ -34,8 +34,8 @@ def usable_mentions(mentions: DataFrame, pairs: DataFrame) -> DataFrame:
     """The mentions that lie inside an existing text. Only the texts' lengths are shuffled."""
     lengths = pairs.selectExpr(*PAIR_KEY, "length(question) _question", "length(answer) _answer")
     length = "CASE field WHEN 'question' THEN _question WHEN 'answer' THEN _answer END"
-    inside = mentions.join(lengths, list(PAIR_KEY)).where(f"{_WELL_FORMED} AND end_char <= {length}")
-    return inside.drop("_question", "_answer")
+    measured = mentions.join(lengths, list(PAIR_KEY))
+    return measured.where(f"{_WELL_FORMED} AND end_char <= {length}").drop("_question", "_answer")
 
 
 def cut_windows(mentions: DataFrame, radius: int = CONTEXT_RADIUS) -> DataFrame:
@@ -51,11 +51,8 @@ def cut_windows(mentions: DataFrame, radius: int = CONTEXT_RADIUS) -> DataFrame:
 def mention_windows(
     mentions: DataFrame, pairs: DataFrame, radius: int = CONTEXT_RADIUS
 ) -> DataFrame:
-    """The usable mentions, each with its `span_text`, `window_start` and `window_text`.
-
-    Nothing relies on the join's partitioning, so adaptive execution can split a hot text.
-    """
-    return cut_windows(mentions.join(text_rows(pairs), _TEXT_KEY), radius)
+    """The usable mentions, each with its `span_text`, `window_start` and `window_text`."""
+    return cut_windows(salted_join(mentions, text_rows(pairs), _TEXT_KEY, "mention_id"), radius)
 
 
 def flag_mentions(windows: DataFrame, protected: ProtectedNames) -> DataFrame:

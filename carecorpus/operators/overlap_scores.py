@@ -1,8 +1,9 @@
 """Score `generated_response` against `reference_answer` by the words that they share.
 
-`normalize_answers` comes first; the scores read its two columns. Nothing here shuffles.
+`compare_answers` comes first, and the scores read its columns. Nothing here shuffles.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from carecorpus.frames import compute_once, derive
 from carecorpus.functions.overlap import ngram_overlap
 from carecorpus.functions.porter import stem
 from carecorpus.functions.sql import Sql, literal, ratio
-from carecorpus.functions.text import normalize, substitute
+from carecorpus.functions.text import normalize
 from carecorpus.lexicons import SCORING_KEYWORDS
 
 # The share of BLEU-1, BLEU-2 and BLEU-4 in the blended score.
@@ -33,61 +34,80 @@ def normalize_answers(samples: DataFrame) -> DataFrame:
     )
 
 
-def score_bleu(normalized: DataFrame) -> DataFrame:
+def compare_answers(samples: DataFrame) -> DataFrame:
+    """Add the normalized texts and the overlaps of their `ngrams`, `tokens` and `stems`.
+
+    The three are counted on one transfer to Python, and Spark skips those that no score uses.
+    """
+    overlaps = {
+        "ngrams": ngram_overlap(*_TEXTS, max_n=max(BLEU_BLEND)),
+        "tokens": ngram_overlap(*_TEXTS, tokens_of=_ascii_tokens),
+        "stems": ngram_overlap(*_TEXTS, tokens_of=_stems),
+    }
+    return normalize_answers(samples).withColumns(overlaps)
+
+
+def score_bleu(compared: DataFrame) -> DataFrame:
     """Add smoothed sentence BLEU as `bleu_1`, `bleu_2` and `bleu_4`, and their blend `bleu`.
 
     All are 0 where the texts share no word (Papineni et al., 2002).
     """
 
     def precision(n: int) -> Sql:
-        matched = f"greatest(_grams.shared_{n}, {literal(BLEU_SMOOTHING)})"
-        return f"{matched} / greatest(_grams.left - {n - 1}, 1)"
+        matched = f"greatest(ngrams.shared_{n}, {literal(BLEU_SMOOTHING)})"
+        return f"{matched} / greatest(ngrams.left - {n - 1}, 1)"
 
     def bleu(order: int) -> Sql:
-        brevity_penalty = "exp(least(1 - _grams.right / _grams.left, 0))"
+        brevity_penalty = "exp(least(1 - ngrams.right / ngrams.left, 0))"
         geometric_mean = f"pow({' * '.join(map(precision, range(1, order + 1)))}, 1 / {order})"
-        return f"if(_grams.shared_1 = 0, 0D, {brevity_penalty} * {geometric_mean})"
+        return f"if(ngrams.shared_1 = 0, 0D, {brevity_penalty} * {geometric_mean})"
 
-    counted = normalized.withColumn("_grams", ngram_overlap(*_TEXTS, max_n=max(BLEU_BLEND)))
-    by_order = derive(counted, **{f"bleu_{order}": bleu(order) for order in BLEU_BLEND})
+    by_order = derive(compared, **{f"bleu_{order}": bleu(order) for order in BLEU_BLEND})
     blend = " + ".join(f"{literal(share)} * bleu_{order}" for order, share in BLEU_BLEND.items())
-    return derive(by_order, bleu=blend).drop("_grams")
+    return derive(by_order, bleu=blend)
+
 
+def score_rouge1(compared: DataFrame) -> DataFrame:
+    """Add `rouge` and `rouge_unstemmed`, the F-measures of shared tokens (Lin, 2004)."""
 
-def score_rouge1(normalized: DataFrame, stemmed: bool = True, output: str = "rouge") -> DataFrame:
-    """Add the ROUGE-1 F-measure over runs of ASCII letters and digits (Lin, 2004)."""
-    tokens = [substitute(text, "[^a-z0-9 ]+", " ") for text in _TEXTS]
-    overlap = ngram_overlap(*tokens, canonical=_stem_if_long if stemmed else None)
-    score = ratio("2 * _words.shared_1", "_words.left + _words.right")
-    return derive(normalized.withColumn("_words", overlap), **{output: score}).drop("_words")
+    def f_measure(overlap: str) -> Sql:
+        return ratio(f"2 * {overlap}.shared_1", f"{overlap}.left + {overlap}.right")
 
+    return derive(compared, rouge=f_measure("stems"), rouge_unstemmed=f_measure("tokens"))
 
-def score_keyword_f1(
-    normalized: DataFrame, keywords: Sequence[str] = SCORING_KEYWORDS
-) -> DataFrame:
+
+def score_keyword_f1(compared: DataFrame, keywords: Sequence[str] = SCORING_KEYWORDS) -> DataFrame:
     """Add `precision`, `recall` and `f1` of the two word sets, in which keywords weigh more."""
 
     def word_set(text: Sql) -> Sql:
         return f"array_remove(array_distinct(split(coalesce({text}, ''), ' ')), '')"
 
-    def weight(words: Sql) -> Sql:
-        listed = f"size(array_intersect({words}, {literal(keywords)}))"
-        return f"size({words}) + {KEYWORD_WEIGHT - 1} * {listed}"
-
-    generated, expected = map(word_set, _TEXTS)
-    weighed = derive(
-        derive(normalized, _generated=generated, _expected=expected),
-        _common=weight("array_intersect(_generated, _expected)"),
-        _generated=weight("_generated"),
-        _expected=weight("_expected"),
-    )
+    def weight(words: Sql, its_keywords: Sql) -> Sql:
+        return f"size({words}) + {KEYWORD_WEIGHT - 1} * size({its_keywords})"
+
+    steps = {
+        "_generated_words": word_set("generated_text"),
+        "_expected_words": word_set("reference_text"),
+        "_generated_keywords": f"array_intersect(_generated_words, {literal(keywords)})",
+        "_expected_keywords": f"array_intersect(_expected_words, {literal(keywords)})",
+        "_generated": weight("_generated_words", "_generated_keywords"),
+        "_expected": weight("_expected_words", "_expected_keywords"),
+        "_common": weight(
+            "array_intersect(_generated_words, _expected_words)",
+            "array_intersect(_generated_keywords, _expected_keywords)",
+        ),
+    }
     return derive(
-        weighed,
+        derive(compared, **steps),
         precision=ratio("_common", "_generated"),
         recall=ratio("_common", "_expected"),
         f1=ratio("2 * _common", "_generated + _expected"),
-    ).drop("_common", "_generated", "_expected")
+    ).drop(*steps)
+
+
+def _ascii_tokens(word: str) -> list[str]:
+    return re.findall("[a-z0-9]+", word)
 
 
-def _stem_if_long(token: str) -> str:
-    return stem(token) if len(token) > MAX_UNSTEMMED_LENGTH else token
+def _stems(word: str) -> list[str]:
+    return [stem(t) if len(t) > MAX_UNSTEMMED_LENGTH else t for t in _ascii_tokens(word)]

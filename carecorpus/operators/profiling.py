@@ -68,7 +68,7 @@ def cleaning_funnel(
 ) -> DataFrame:
     """Per source and in all: rows loaded, incomplete, duplicate, rejected after redaction, kept."""
     # Incomplete rows form one group without texts, so they are counted in the same pass.
-    blanked = derive(pairs, **{field: f"if({IS_COMPLETE}, {field}, NULL)" for field in TEXT_FIELDS})
+    blanked = _blank_incomplete(pairs)
     counts = ", ".join(f"{name}, count_if(source = {name})" for name in map(literal, sources))
     groups = group_copies(blanked, sources, copies=f"map({counts})")
     outcomes = validate_pairs(deidentify(groups, rules), bounds).selectExpr(
@@ -115,12 +115,8 @@ def approx_length_quantiles(
         "source", f"explode({by_field(lambda field: f'length({field})')}) AS (field, size)"
     )
     shares = literal(permille / 1000 for permille in permilles)
-    quantiles = aggregate(
-        lengths,
-        by=["source", "field"],
-        records="count(*)",
-        sizes=f"map_from_arrays({literal(permilles)}, percentile_approx(size, {shares}, {accuracy}))",
-    )
+    sizes = f"map_from_arrays({literal(permilles)}, percentile_approx(size, {shares}, {accuracy}))"
+    quantiles = aggregate(lengths, ["source", "field"], records="count(*)", sizes=sizes)
     exploded = quantiles.selectExpr("*", "explode(sizes) AS (permille, text_length)")
     return exploded.select("source", "field", "permille", "records", "text_length")
 
@@ -144,11 +140,15 @@ def _measure(pairs: DataFrame) -> DataFrame:
     """Add the length and digest of both texts; all are null for an incomplete pair."""
     measures = {f"{field}_length": f"length({field})" for field in TEXT_FIELDS}
     measures |= {f"{field}_digest": digest(field) for field in TEXT_FIELDS}
-    return derive(pairs, **{name: f"if({IS_COMPLETE}, {it}, NULL)" for name, it in measures.items()})
+    return derive(_blank_incomplete(pairs), **measures)
+
+
+def _blank_incomplete(pairs: DataFrame) -> DataFrame:
+    return derive(pairs, **{field: f"if({IS_COMPLETE}, {field}, NULL)" for field in TEXT_FIELDS})
 
 
 def _with_total(per_source: DataFrame, sources: Sequence[str], merges: dict[str, str]) -> DataFrame:
-    """Merge partial figures into a row for each of `sources`, even an empty one, and one for all."""
+    """Merge partial figures into a row for each source, even an empty one, and one for all."""
     names = [(name,) for name in sources]
     expected = small_table(per_source.sparkSession, names, per_source.select("source").schema)
     padded = per_source.unionByName(expected, allowMissingColumns=True)

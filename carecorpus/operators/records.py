@@ -65,14 +65,17 @@ def label_domain(
 
 
 def cut_records(lines: DataFrame) -> DataFrame:
-    """All records with their `question` and `answer`. A marker inside either text cuts it short."""
-    texts = {"question": record_question("text"), "answer": record_answer("text")}
-    return compute_once(good_records(lines), **texts).drop("text")
+    """Replace `text` by `question` and `answer`; a marker inside either cuts it short.
+
+    A line is `usable` for training if it is a record and neither text is empty.
+    """
+    cut = compute_once(lines, question=record_question("text"), answer=record_answer("text"))
+    return derive(cut, usable="status = 'ok' AND question != '' AND answer != ''").drop("text")
 
 
 def recover_pairs(lines: DataFrame) -> DataFrame:
     """The labelled records whose question and answer are both non-empty."""
-    return label_domain(cut_records(lines).where("question != '' AND answer != ''"))
+    return label_domain(cut_records(lines).where("usable").drop("usable"))
 
 
 def routing_examples(lines: DataFrame) -> DataFrame:
@@ -83,5 +86,5 @@ def routing_examples(lines: DataFrame) -> DataFrame:
 
 def evaluation_samples(lines: DataFrame) -> DataFrame:
     """The test records with an answer marker, as `question` and `reference_answer`."""
-    marked = cut_records(flag_unanswered(in_splits(lines, TEST)))
+    marked = cut_records(good_records(flag_unanswered(in_splits(lines, TEST))))
     return marked.selectExpr("line_id", "question", "answer AS reference_answer", "source")

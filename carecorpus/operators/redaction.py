@@ -159,7 +159,7 @@ def plan_redactions(
 
 def apply_redactions(df: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """Put the placeholders into the texts, count the `redactions`, and keep only their `spans`."""
-    chosen = derive(df, spans=f"transform_values(spans, (field, found) -> {redacted_only('found')})")
+    chosen = derive(df, spans=f"transform_values(spans, (field, kept) -> {redacted_only('kept')})")
     spans = {name: f"spans[{literal(name)}]" for name in fields}
     texts = {name: replace_spans(identifier(name), spans[name]) for name in fields}
     count = " + ".join(f"size({spans[name]})" for name in fields)

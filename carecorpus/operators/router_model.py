@@ -74,8 +74,8 @@ class Router:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a saved router, or the best one in the output folder of router training."""
-        saved = spark.read.schema(_WEIGHTS_SCHEMA).parquet(current_output(spark, path, MODEL_OUTPUT))
-        table = saved.limit(FEATURES + 1).toArrow()
+        saved = current_output(spark, path, MODEL_OUTPUT)
+        table = spark.read.schema(_WEIGHTS_SCHEMA).parquet(saved).limit(FEATURES + 1).toArrow()
         if len(table) > FEATURES or table["feature"].index(WORD_FEATURES).as_py() < 0:
             raise ValueError(f"{path} holds no router")
         return cls(_dense(table))

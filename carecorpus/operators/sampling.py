@@ -169,7 +169,8 @@ class _Ranking:
         ]
         wanted = small_table(spark, addresses, self._histogram.schema)
         wanted = F.broadcast(wanted.toDF("_cut_group", "_cut_bucket", "_rank"))
-        at_cuts = self._placed.join(wanted, F.expr("_group <=> _cut_group AND _bucket = _cut_bucket"))
+        in_cut_bucket = F.expr("_group <=> _cut_group AND _bucket = _cut_bucket")
+        at_cuts = self._placed.join(wanted, in_cut_bucket)
         rank = "dense_rank() OVER (PARTITION BY _cut_group, _cut_bucket ORDER BY _place) - 1"
         cut_rows = derive(at_cuts, _own_rank=rank).where("_own_rank = _rank")
         thresholds = aggregate(cut_rows, ["_cut_group"], _thresholds="collect_list(_place)")

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from carecorpus.constants import PAIR_KEY, TEXT_FIELDS
 from carecorpus.frames import compute_once
@@ -32,13 +32,15 @@ def with_tags(
     load = once_per_worker(tagger.load)
 
     def tag_texts(rows: pa.Array) -> pa.Array:
-        tags = load()(rows.flatten().fill_null("").to_pylist())
-        per_text = pa.array([list(found) for found in tags], _ARROW_TAGS_TYPE)
+        batch = rows.flatten().fill_null("").to_pylist()
+        answers = zip(batch, load()(batch), strict=True)
+        per_text = pa.array([list(found) for _, found in answers], _ARROW_TAGS_TYPE)
         return pa.ListArray.from_arrays(pc.subtract(rows.offsets, rows.offsets[0]), per_text)
 
     batch_rows = max(tagger.batch_size // len(TEXT_FIELDS), 1)
     texts = f"array({', '.join(map(prepare, TEXT_FIELDS))})"
-    tagged = pairs.withColumn("tags", map_batches(tag_texts, _TAGS_TYPE, texts, batch_rows=batch_rows))
+    tags = map_batches(tag_texts, _TAGS_TYPE, texts, batch_rows=batch_rows)
+    tagged = pairs.withColumn("tags", tags)
     return compute_once(tagged, tags=f"map_from_arrays({literal(TEXT_FIELDS)}, tags)")
 
 

@@ -54,7 +54,7 @@ def clean_pairs(
     Copies go first, so that each text is redacted once. Lengths are checked last, on the texts
     that will be released.
     """
-    distinct = dedup_keep_first(pairs, settings.sources)
+    distinct = dedup_keep_first(pairs, settings.sources).drop("copies")
     planned = plan_redactions(entities(distinct) if entities else distinct, settings.rules)
     return validate_pairs(apply_redactions(planned), settings.bounds)
 

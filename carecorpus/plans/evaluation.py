@@ -6,12 +6,13 @@ from carecorpus.constants import TEST
 from carecorpus.frames import derive
 from carecorpus.functions.sql import literal
 from carecorpus.operators.completions import CompletionSource
+from carecorpus.operators.empathy import score_empathy
 from carecorpus.operators.evaluation import (
     MANUAL_REVIEW_COLUMNS,
     MANUAL_REVIEW_SIZE,
     evaluation_summary,
     manual_review_sample,
-    score_responses,
+    score_overlaps,
 )
 from carecorpus.operators.guardrails import Guardrails, respond
 from carecorpus.operators.records import (
@@ -24,6 +25,7 @@ from carecorpus.operators.records import (
 from carecorpus.operators.sampling import take_first
 from carecorpus.session import run_together
 from carecorpus.sources.sinks import current_timestamp, new_run
+from carecorpus.sources.storage import materialize
 
 
 def evaluate_model(
@@ -41,13 +43,15 @@ def evaluate_model(
     and `ratings` know a sample by its `line_id`. A failed sample scores 0 and stops nothing.
     """
     spark = lines.sparkSession
+    lines = materialize(in_splits(lines, TEST), "test-lines")
     require_records(lines, [TEST])
-    skipped = skipped_lines(flag_unanswered(in_splits(lines, TEST)))
+    skipped = skipped_lines(flag_unanswered(lines))
     samples = evaluation_samples(lines)
     if limit is not None:
-        samples = take_first(samples, "line_id", limit).repartition("line_id")
+        cores = spark.sparkContext.defaultParallelism
+        samples = take_first(samples, "line_id", limit).repartition(cores, "line_id")
 
-    queries = samples.selectExpr("line_id AS query_id", "question AS query_text", "reference_answer")
+    queries = samples.withColumnsRenamed({"line_id": "query_id", "question": "query_text"})
     answered = respond(queries, source, guardrails).selectExpr(
         "query_id AS sample_id",
         "query_text AS question",
@@ -56,7 +60,8 @@ def evaluate_model(
         "domain",
     )
     with new_run(spark, output) as run:
-        scored = run.write_table("scores", score_responses(answered, ratings))
+        # Ratings are joined first, while the rows are still partitioned as for their completions.
+        scored = run.write_table("scores", score_overlaps(score_empathy(answered, ratings)))
         figures = derive(evaluation_summary(scored), timestamp=literal(current_timestamp()))
         for_review = manual_review_sample(scored, size=review_size)
         summary, *_ = run_together(

@@ -28,7 +28,7 @@ _METRICS_SCHEMA = (
 
 @dataclass(frozen=True)
 class RouterResults:
-    """The validation metrics of each epoch and the test metrics of the best, and its predictions."""
+    """Each epoch's validation metrics, and the best one's test metrics and predictions."""
 
     metrics: DataFrame
     held_out: DataFrame

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carecorpus.constants import PAIR_KEY, TEXT_FIELDS
+from carecorpus.constants import PAIR_KEY
 from carecorpus.operators import cleaning, profiling, sampling
 from carecorpus.operators.records import to_finetune_records
 from carecorpus.plans import corpus
@@ -18,13 +18,13 @@ def prepare_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The de-identified, validated and split corpus; also writes its exports and reports."""
     tables = Tables(spark, data_dir)
     settings = corpus.CorpusSettings(rules=site_rules(tables.policy()))
-    pairs, output = tables.pairs(spread_by=TEXT_FIELDS), work_folder(spark, "corpus")
-    return corpus.prepare_corpus(pairs, output, stored_entities(tables), settings)
+    output = work_folder(spark, "corpus")
+    return corpus.prepare_corpus(tables.pairs(), output, stored_entities(tables), settings)
 
 
 def summarize_cleaned_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, the pairs left after cleaning, their lengths and the identifiers removed."""
-    pairs = Tables(spark, data_dir).pairs(spread_by=TEXT_FIELDS)
+    pairs = Tables(spark, data_dir).pairs()
     return profiling.cleaned_summary(corpus.clean_pairs(pairs))
 
 
@@ -40,12 +40,12 @@ def validate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of every source row: incomplete, duplicate, rejected or kept."""
-    return profiling.cleaning_funnel(Tables(spark, data_dir).pairs(spread_by=TEXT_FIELDS))
+    return profiling.cleaning_funnel(Tables(spark, data_dir).pairs())
 
 
 def first_rejected_pairs(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The first pairs, in source order, that fail validation after redaction, with their reasons."""
-    cleaned = corpus.clean_pairs(Tables(spark, data_dir).pairs(spread_by=TEXT_FIELDS))
+    """The first pairs, in source order, that fail validation after redaction, and why."""
+    cleaned = corpus.clean_pairs(Tables(spark, data_dir).pairs())
     return cleaning.first_rejects(cleaned, limit)
 
 

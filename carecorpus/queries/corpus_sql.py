@@ -16,7 +16,9 @@ _FIRST_COPIES = """
 first_copies AS (
     SELECT *, count(*) OVER (PARTITION BY question, answer) AS copies
     FROM complete_pairs
-    QUALIFY row_number() OVER (PARTITION BY question, answer ORDER BY source = 'medquad', row_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY question, answer ORDER BY source = 'medquad', row_id
+    ) = 1
 )"""
 
 _KEPT = f"""{_FIRST_COPIES},

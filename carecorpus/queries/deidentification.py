@@ -36,7 +36,7 @@ def stored_entities(tables: Tables) -> EntitySource:
 
 def pattern_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match of an identifier pattern, with its offsets and its text."""
-    scanned = redaction.detect_pattern_spans(Tables(spark, data_dir).pairs(spread_by=PAIR_KEY))
+    scanned = redaction.detect_pattern_spans(Tables(spark, data_dir).pairs(spread=True))
     return redaction.span_texts(scanned, "matches")
 
 
@@ -44,7 +44,7 @@ def pattern_coverage(
     spark: SparkSession, data_dir: str, patterns: Mapping[str, str] = CANDIDATE_PATTERNS
 ) -> DataFrame:
     """Which of the patterns are valid, and how much each finds in the corpus."""
-    return audit.pattern_coverage(Tables(spark, data_dir).pairs(spread_by=PAIR_KEY), patterns)
+    return audit.pattern_coverage(Tables(spark, data_dir).pairs(spread=True), patterns)
 
 
 def gazetteer_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +59,14 @@ def tag_entities_with_model(
     encoder: Model[Encoder] | None = None,
 ) -> DataFrame:
     """The entities that a tagger finds, with context vectors. The default tagger is a stand-in."""
-    return tag_entities(Tables(spark, data_dir).pairs(spread_by=PAIR_KEY), tagger, encoder)
+    return tag_entities(Tables(spark, data_dir).pairs(spread=True), tagger, encoder)
 
 
 def resolve_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's mentions and pattern matches, reduced to disjoint spans."""
     tables = Tables(spark, data_dir)
     unclassified = derive(tables.read("entity_mentions"), context="'neutral'")
-    tagged = mentions.attach_mentions(tables.pairs(spread_by=PAIR_KEY), unclassified)
+    tagged = mentions.attach_mentions(tables.pairs(spread=True), unclassified)
     resolved = redaction.resolve_spans(redaction.detect_pattern_spans(tagged))
     return redaction.span_rows(resolved, "spans").select(*SPAN_COLUMNS, "mention_id")
 
@@ -122,12 +122,12 @@ def deidentify_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redact_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All source rows, redacted by patterns alone."""
-    return _redacted_pairs(redaction.deidentify(Tables(spark, data_dir).pairs(spread_by=PAIR_KEY)))
+    return _redacted_pairs(redaction.deidentify(Tables(spark, data_dir).pairs(spread=True)))
 
 
 def redact_identifiers_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """All source rows, redacted by the strict patterns, with no match left partly readable."""
-    pairs = Tables(spark, data_dir).pairs(spread_by=PAIR_KEY)
+    pairs = Tables(spark, data_dir).pairs(spread=True)
     return _redacted_pairs(redaction.deidentify(pairs, redaction.STRICT_RULES))
 
 
@@ -144,9 +144,9 @@ def deidentify_with_model(
     tagger: Model[Tagger] = CUE_TAGGER,
     encoder: Model[Encoder] | None = None,
 ) -> DataFrame:
-    """All source rows, redacted by patterns and by a tagger run on the spot, by default a stand-in."""
+    """All source rows, redacted by patterns and by a tagger, which by default is a stand-in."""
     tables = Tables(spark, data_dir)
-    pairs = tables.pairs(spread_by=PAIR_KEY)
+    pairs = tables.pairs(spread=True)
     tagged = attach_tagged_entities(pairs, tagger, tables.prototypes(), encoder)
     return _redacted_pairs(redaction.deidentify(tagged, site_rules(tables.policy())))
 
@@ -174,20 +174,20 @@ def _classified_mentions(tables: Tables) -> DataFrame:
 
 
 def _windows(tables: Tables) -> DataFrame:
-    return mentions.mention_windows(tables.read("entity_mentions"), tables.pairs(spread_by=PAIR_KEY))
+    return mentions.mention_windows(tables.read("entity_mentions"), tables.pairs(spread=True))
 
 
 def _flagged_mentions(tables: Tables) -> DataFrame:
-    windows = mentions.mention_windows(_classified_mentions(tables), tables.pairs(spread_by=PAIR_KEY))
+    windows = mentions.mention_windows(_classified_mentions(tables), tables.pairs(spread=True))
     return mentions.flag_mentions(windows, tables.policy().protected)
 
 
 def _with_gazetteer_entities(tables: Tables) -> DataFrame:
-    return attach_gazetteer_entities(tables.pairs(spread_by=PAIR_KEY), tables.read("gazetteer"))
+    return attach_gazetteer_entities(tables.pairs(spread=True), tables.read("gazetteer"))
 
 
 def _planned(tables: Tables) -> DataFrame:
-    tagged = tables.pairs(spread_by=PAIR_KEY).transform(stored_entities(tables))
+    tagged = tables.pairs(spread=True).transform(stored_entities(tables))
     return redaction.plan_redactions(tagged, site_rules(tables.policy()))
 
 

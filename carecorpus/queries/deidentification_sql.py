@@ -6,7 +6,6 @@ from carecorpus import lexicons
 from carecorpus.queries.shared_sql import (
     NON_WORD,
     PAIRS,
-    SPACE,
     WORD,
     contains_any,
     listed,
@@ -329,7 +328,9 @@ openings AS (
 removed AS (
     SELECT {_TEXT}, min(start_char) AS start_char, max(end_char) AS end_char,
         '[' || arg_min(label, step) || ']' AS placeholder
-    FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY {_TEXT} ORDER BY step) AS region FROM openings)
+    FROM (
+        SELECT *, sum(opens::INT) OVER (PARTITION BY {_TEXT} ORDER BY step) AS region FROM openings
+    )
     GROUP BY {_TEXT}, region
 ), {_REDACTED}"""
 

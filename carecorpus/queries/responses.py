@@ -19,7 +19,8 @@ from carecorpus.sources.tables import Tables
 
 def stored_completions(tables: Tables, origin: str = "chat") -> completions.CompletionSource:
     """The latest stored attempt for each request of one origin."""
-    return completions.from_attempts(completions.latest_attempts(tables.read("completions"), origin))
+    latest = completions.latest_attempts(tables.read("completions"), origin)
+    return completions.from_attempts(latest)
 
 
 def respond_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def generate_completions(
 
 def flag_crisis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each query holds crisis language, by the default and by the strict phrases."""
-    flagged = guardrails.flag_crisis(Tables(spark, data_dir).read("chat_queries"))
+    flagged = guardrails.flag_crisis(Tables(spark, data_dir).read("chat_queries", spread=True))
     strict = guardrails.is_crisis("query_text", STRICT_CRISIS_PHRASES)
     flags = flagged.selectExpr("query_id", "crisis", "crisis_type", f"{strict} AS crisis_strict")
     return flags.distinct()
@@ -125,7 +126,7 @@ def format_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attempt's reply after the whole clean-up, and whether that changed it."""
     cleaned = derive(
-        Tables(spark, data_dir).read("completions", spread_by=["completion_id"]),
+        Tables(spark, data_dir).read("completions", spread=True),
         reply=reply_of("completion"),
         cleaned=cleanup.clean_reply("reply"),
     )
@@ -143,16 +144,16 @@ def guardrail_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per conversation, its domains, its crisis queries and when the first of them came."""
-    return monitoring.session_summary(Tables(spark, data_dir).read("chat_queries"))
+    return monitoring.session_summary(Tables(spark, data_dir).read("chat_queries", spread=True))
 
 
 def _queries(tables: Tables) -> DataFrame:
-    return guardrails.distinct_queries(tables.read("chat_queries", spread_by=["query_id"]))
+    return guardrails.distinct_queries(tables.read("chat_queries"))
 
 
 def _logged_responses(tables: Tables, basic: bool) -> DataFrame:
     log = responses.respond_batch(
-        tables.read("chat_queries", spread_by=["query_id"]),
+        tables.read("chat_queries"),
         stored_completions(tables),
         Guardrails(tables.policy(), basic=basic),
         work_folder(tables.spark, "responses"),
@@ -161,6 +162,6 @@ def _logged_responses(tables: Tables, basic: bool) -> DataFrame:
 
 
 def _per_completion(spark: SparkSession, data_dir: str, **columns: Sql) -> DataFrame:
-    attempts = Tables(spark, data_dir).read("completions", spread_by=["completion_id"])
+    attempts = Tables(spark, data_dir).read("completions", spread=True)
     generated = attempts.where("completion IS NOT NULL")
     return derive(generated, **columns).select("completion_id", *columns)

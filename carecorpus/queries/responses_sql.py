@@ -28,7 +28,7 @@ def _sentences(text: str) -> str:
     return f"list_filter({pieces}, lambda piece: piece != '')"
 
 
-_FIRST_SENTENCES = "list_filter(sentences, lambda one, place: list_position(sentences, one) = place)"
+_FIRST_SENTENCES = "list_filter(sentences, lambda one, n: list_position(sentences, one) = n)"
 
 _REPAIR = """
     CASE
@@ -65,7 +65,9 @@ cut_replies AS MATERIALIZED (
 ),
 cleaned_replies AS MATERIALIZED (
     SELECT *, if(reply IS NULL, NULL, {_laid_out(_REPAIRED)}) AS cleaned
-    FROM (SELECT *, coalesce(array_to_string({_FIRST_SENTENCES}, '. '), '') AS text FROM cut_replies)
+    FROM (
+        SELECT *, coalesce(array_to_string({_FIRST_SENTENCES}, '. '), '') AS text FROM cut_replies
+    )
 )"""
 
 
@@ -90,9 +92,7 @@ latest AS (
     QUALIFY completion_id = max(completion_id) OVER (PARTITION BY request_id)
 ),
 attempted AS (
-    SELECT *,
-        CASE WHEN attempts IS NULL THEN 'missing' WHEN completion IS NULL THEN 'failed' ELSE 'ok' END
-            AS status
+    SELECT *, if(attempts IS NULL, 'missing', if(completion IS NULL, 'failed', 'ok')) AS status
     FROM flagged_queries LEFT JOIN latest USING (query_id)
 ), {cleaned("attempted", "completion")},
 bodies AS (
@@ -124,7 +124,8 @@ _GENERATED = "completions WHERE completion IS NOT NULL"
 # The rows of `respond_batch` if every drawn disclaimer were the first.
 GUARDED_RESPONSES = f"""
 WITH {_CHAT_RESPONSES}
-SELECT query_id, domain, confidence, status, body, notice, response, safety_applied FROM responses"""
+SELECT query_id, domain, confidence, status, body, notice, response, safety_applied
+FROM responses"""
 
 BUILD_PROMPTS = f"""
 WITH {ANSWERABLE}, {ROUTED}

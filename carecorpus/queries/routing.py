@@ -18,7 +18,7 @@ def routing_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_by_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query's keyword scores, and the domain that they point to."""
-    routed = routing.route_by_keywords(Tables(spark, data_dir).read("chat_queries"))
+    routed = routing.route_by_keywords(Tables(spark, data_dir).read("chat_queries", spread=True))
     columns = "query_id", "mental_score", "medical_score", "domain", "confidence"
     return routed.select(*columns).distinct()
 
@@ -57,7 +57,8 @@ def route_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     output = work_folder(spark, "router")
     router.train_router(tables.lines(), output)
-    by_keywords = routing.route_by_keywords(answerable(tables.read("chat_queries"))).selectExpr(
+    queries = answerable(tables.read("chat_queries", spread=True))
+    by_keywords = routing.route_by_keywords(queries).selectExpr(
         "query_id", "query_text", "domain AS keyword_domain", "confidence AS keyword_confidence"
     )
     routed = routing.route(by_keywords, router=load_router_if_possible(spark, output))

@@ -41,7 +41,8 @@ _MARGINS = """
 margins AS (
     SELECT DISTINCT example_id, epoch, domain_label AS label,
         CASE
-            WHEN len(router_logits) = 2 AND isfinite(router_logits[1]) AND isfinite(router_logits[2])
+            WHEN len(router_logits) = 2
+                AND isfinite(router_logits[1]) AND isfinite(router_logits[2])
                 THEN router_logits[2]::DOUBLE - router_logits[1]::DOUBLE
         END AS margin
     FROM validation_outputs

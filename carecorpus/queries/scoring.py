@@ -48,15 +48,14 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_bleu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's smoothed sentence BLEU, by order and blended."""
-    scored = overlap_scores.score_bleu(_normalized(spark, data_dir))
+    scored = overlap_scores.score_bleu(_compared(spark, data_dir))
     return scored.select("sample_id", "bleu_1", "bleu_2", "bleu_4", "bleu")
 
 
 def score_rouge1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's ROUGE-1, with and without stemming."""
-    stemmed = overlap_scores.score_rouge1(_normalized(spark, data_dir))
-    both = overlap_scores.score_rouge1(stemmed, stemmed=False, output="rouge_unstemmed")
-    return both.select("sample_id", "rouge", "rouge_unstemmed")
+    scored = overlap_scores.score_rouge1(_compared(spark, data_dir))
+    return scored.select("sample_id", "rouge", "rouge_unstemmed")
 
 
 def score_keyword_f1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +67,7 @@ def score_keyword_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_empathy_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response's empathy by weighted phrases, in any domain."""
     score = f"{empathy.lexicon_empathy('generated_response')} AS empathy"
-    return Tables(spark, data_dir).read("eval_samples").selectExpr("sample_id", score)
+    return _samples(Tables(spark, data_dir)).selectExpr("sample_id", score)
 
 
 def build_judge_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +125,12 @@ def cleanup_score_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _samples(tables: Tables) -> DataFrame:
-    return tables.read("eval_samples", spread_by=["sample_id"])
+    return tables.read("eval_samples", spread=True)
 
 
 def _normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap_scores.normalize_answers(_samples(Tables(spark, data_dir)))
+
+
+def _compared(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overlap_scores.compare_answers(_samples(Tables(spark, data_dir)))

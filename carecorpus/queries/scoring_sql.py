@@ -263,7 +263,8 @@ WITH {_JUDGED_SAMPLES}, {_EMPATHY} SELECT sample_id, by_phrases AS empathy FROM
 
 BUILD_JUDGE_PROMPTS = rf"""
 WITH rubric AS (
-    SELECT regexp_extract_all({policy_text("'rubric'")}, '(?s)\{{(question|response)\}}|.') AS pieces
+    SELECT regexp_extract_all({policy_text("'rubric'")}, '(?s)\{{(question|response)\}}|.')
+        AS pieces
 )
 SELECT sample_id, array_to_string(list_transform(pieces, lambda piece:
     CASE piece

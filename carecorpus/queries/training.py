@@ -25,8 +25,8 @@ _TOKEN_COLUMNS = ("input_ids", "attention_mask", "labels")
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable train and validation pair; the chosen ones are written as token tables."""
     tables = Tables(spark, data_dir)
-    lines = materialize(tables.lines(), "lines")
-    rows = training_set.build_training_set(lines, tables.policy(), work_folder(spark, "training"))
+    output = work_folder(spark, "training")
+    rows = training_set.build_training_set(tables.lines(), tables.policy(), output)
     pair = "line_id", "split", "domain", "label", "question", "body", "opener"
     return rows.select(*pair, "chosen", "position", "text", *_TOKEN_COLUMNS)
 
@@ -86,8 +86,9 @@ def append_guidance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_chat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair as an instruction record in the chat template."""
+    chats = _chats(Tables(spark, data_dir))
     pieces = "instruction", "question AS input", "answer AS output", "text"
-    return _chats(Tables(spark, data_dir)).selectExpr("line_id", "split", "domain", "label", *pieces)
+    return chats.selectExpr("line_id", "split", "domain", "label", *pieces)
 
 
 def tokenize_causal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,8 @@ def token_budget_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_weighted_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language model's validation loss per epoch, with mental health weighted up."""
-    return model_metrics.domain_weighted_loss(Tables(spark, data_dir).read("validation_outputs"))
+    outputs = Tables(spark, data_dir).read("validation_outputs", spread=True)
+    return model_metrics.domain_weighted_loss(outputs)
 
 
 def _pairs(tables: Tables, *splits: str) -> DataFrame:

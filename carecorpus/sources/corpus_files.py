@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carecorpus.frames import aggregate, compute_once, derive
+from carecorpus.frames import compute_once, derive
 from carecorpus.functions.sql import Sql, literal
 from carecorpus.functions.text import is_blank, strip
 from carecorpus.operators.cleaning import harmonize, union_sources
@@ -37,16 +37,12 @@ class CorpusFiles:
 
 def read_corpus(spark: SparkSession, files: CorpusFiles) -> DataFrame:
     """One dataset as `(source, row_id, question, answer)`; other fields are dropped."""
-    if files.format not in FORMATS:
-        raise ValueError(f"Unknown format {files.format!r}; expected one of {FORMATS}")
-    if not matching_paths(spark, files.path):
-        raise FileNotFoundError(f"No files for source {files.source!r} at {files.path}")
-    rows = _scan(spark, files)
+    rows, row_id = _scan(spark, files), files.row_id or "_row_number"
     if files.row_id is None:
-        rows = number_in_file_order(with_file_positions(rows), "_row_number")
+        rows = number_in_file_order(with_file_positions(rows), row_id)
     if files.format == "json":
         rows = _json_fields(rows, files)
-    return harmonize(rows, files.source, files.question, files.answer, files.row_id or "_row_number")
+    return harmonize(rows, files.source, files.question, files.answer, row_id)
 
 
 def read_sources(spark: SparkSession, datasets: Sequence[CorpusFiles]) -> DataFrame:
@@ -54,18 +50,21 @@ def read_sources(spark: SparkSession, datasets: Sequence[CorpusFiles]) -> DataFr
     return union_sources([read_corpus(spark, files) for files in datasets])
 
 
-def report_loaded(pairs: DataFrame, datasets: Sequence[CorpusFiles]) -> dict[str, int]:
-    """Count and log the rows of each dataset."""
-    counts = {files.source: f"count_if(source = {literal(files.source)})" for files in datasets}
-    loaded = aggregate(pairs, **counts).first().asDict()
+def report_loaded(spark: SparkSession, datasets: Sequence[CorpusFiles]) -> dict[str, int]:
+    """Count and log the rows of each dataset, without decoding their fields."""
+    loaded = {files.source: _scan(spark, files).count() for files in datasets}
     for source, rows in loaded.items():
         log.info("Loaded %d rows of source %s", rows, source)
     return loaded
 
 
 def _scan(spark: SparkSession, files: CorpusFiles) -> DataFrame:
+    if files.format not in FORMATS:
+        raise ValueError(f"Unknown format {files.format!r}; expected one of {FORMATS}")
+    if not any(matching_paths(spark, files.path)):
+        raise FileNotFoundError(f"No files for source {files.source!r} at {files.path}")
     if files.format == "json":
-        return spark.read.text(files.path)
+        return spark.read.text(files.path).where(f"NOT {is_blank('value')}")
     if files.format == "csv":
         return spark.read.options(**CSV_OPTIONS).csv(files.path)
     return spark.read.format(files.format).load(files.path)
@@ -76,7 +75,7 @@ def _json_fields(lines: DataFrame, files: CorpusFiles) -> DataFrame:
     # The message leaves out the line, which is not de-identified yet.
     refusal = literal(f"Source {files.source} holds a line that is no JSON object")
     parsed = f"coalesce(from_json(value, 'map<string,string>'), raise_error({refusal}))"
-    objects = compute_once(lines.where(f"NOT {is_blank('value')}"), _object=parsed)
+    objects = compute_once(lines, _object=parsed)
 
     def field(name: str) -> Sql:
         is_wanted = f"lower({strip('key')}) = {literal(name.strip().lower())}"

@@ -1,8 +1,8 @@
 """Row numbers for files that carry no id of their own."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from carecorpus.frames import aggregate, derive
 from carecorpus.sources.storage import materialize
 
 _BLOCK = ["_file", "_block"]
@@ -25,9 +25,9 @@ def number_in_file_order(positioned: DataFrame, name: str) -> DataFrame:
     per file block is sorted; the rows themselves are not.
     """
     stored = materialize(positioned, "positioned")
-    blocks = stored.groupBy(_BLOCK).agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
-    rows_so_far = F.sum("rows").over(Window.orderBy(_BLOCK))
-    offsets = blocks.select(*_BLOCK, (rows_so_far - F.col("last")).alias("_offset"))
+    blocks = aggregate(stored, _BLOCK, size="count(*)", last_serial="max(_serial)")
+    offset = "sum(size) OVER (ORDER BY _file, _block) - last_serial"
+    offsets = blocks.selectExpr(*_BLOCK, f"{offset} AS _offset")
     # Once stored, the offsets have a known size, and Spark broadcasts them only if they are small.
-    numbered = stored.join(materialize(offsets, "block-offsets"), _BLOCK)
-    return numbered.withColumn(name, F.expr("_serial + _offset")).drop(*_BLOCK, "_serial", "_offset")
+    placed = stored.join(materialize(offsets, "block-offsets"), _BLOCK)
+    return derive(placed, **{name: "_serial + _offset"}).drop(*_BLOCK, "_serial", "_offset")

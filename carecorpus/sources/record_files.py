@@ -64,7 +64,7 @@ def read_record_files(
     folder = current_output(spark, folder, RECORDS)
     scans = []
     for split in splits:
-        paths = matching_paths(spark, f"{folder}/{{split={split},{split}.jsonl}}")
+        paths = list(matching_paths(spark, f"{folder}/{{split={split},{split}.jsonl}}"))
         if not paths and not missing_ok:
             raise FileNotFoundError(f"No records for split {split!r} in {folder}")
         scan = with_file_positions(spark.read.schema("line string").text(paths))

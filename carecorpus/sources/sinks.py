@@ -75,8 +75,8 @@ def new_run(spark: SparkSession, output: str) -> Iterator[Run]:
 
 def current_output(spark: SparkSession, location: str, name: str) -> str:
     """The named output of the current run if `location` is a job's output folder, else itself."""
-    runs = Versions(spark, location, "run").finished()
-    return Run(spark, runs[-1].path).path(name) if runs else location
+    current = next(Versions(spark, location, "run").finished(), None)
+    return Run(spark, current.path).path(name) if current else location
 
 
 def current_timestamp() -> str:

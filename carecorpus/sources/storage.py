@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 _FINISHED_MARKER = "_FINISHED"
+_VERSION_DIGITS = 8
 
 
 class Version(NamedTuple):
@@ -21,33 +22,33 @@ class Version(NamedTuple):
 
 @dataclass(frozen=True)
 class Versions:
-    """Sub-folders `<prefix>-000001`, `<prefix>-000002`... that count only once they are finished.
+    """Numbered sub-folders, such as `run-00000001`, that count only once they are finished.
 
-    Writing a version never touches an earlier one, so a failed write leaves readers where they were.
+    Writing a version never touches an earlier one, so a failed write does not disturb readers.
     """
 
     spark: SparkSession
     folder: str
     prefix: str
 
-    def finished(self) -> list[Version]:
-        """The finished versions, oldest first."""
+    def finished(self) -> Iterator[Version]:
+        """The finished versions, newest first."""
         markers = matching_paths(self.spark, f"{self._pattern()}/{_FINISHED_MARKER}")
-        return sorted(_version_at(marker.rpartition("/")[0]) for marker in markers)
+        return (_version_at(marker.rpartition("/")[0]) for marker in markers)
 
     @contextmanager
     def begin(self, number: int | None = None) -> Iterator[Version]:
         """Give a new version, by default the next; it is finished if the block succeeds."""
         if number is None:
-            begun = matching_paths(self.spark, self._pattern())
-            number = max((_version_at(path).number for path in begun), default=0) + 1
-        version = Version(number, f"{self.folder}/{self.prefix}-{number:06d}")
+            newest = next(matching_paths(self.spark, self._pattern()), None)
+            number = _version_at(newest).number + 1 if newest else 1
+        version = Version(number, f"{self.folder}/{self.prefix}-{number:0{_VERSION_DIGITS}d}")
         yield version
         file_system, marker = _resolve(self.spark, f"{version.path}/{_FINISHED_MARKER}")
         file_system.create(marker, False).close()
 
     def _pattern(self) -> str:
-        return f"{self.folder}/{self.prefix}-[0-9]*[0-9]"
+        return f"{self.folder}/{self.prefix}-{'[0-9]' * _VERSION_DIGITS}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -80,10 +81,10 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a path or glob, on any Hadoop file system."""
+def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """What matches a path or glob on any Hadoop file system, in descending order of name."""
     file_system, path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+    return (status.getPath().toString() for status in reversed(file_system.globStatus(path) or ()))
 
 
 def size_up_to(spark: SparkSession, location: str, limit: int) -> int:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carecorpus.constants import PAIR_KEY
 from carecorpus.operators.cleaning import standard_pairs
 from carecorpus.policy import Prototype, SitePolicy, load_prototypes
 from carecorpus.sources.record_files import parse_lines
@@ -23,26 +24,26 @@ _SOURCE_TABLES = ("counsel_pairs", "medical_pairs")
 class Tables:
     """Reads the standard tables of one data folder.
 
-    Text-heavy work passes `spread_by`. A table so small that its scan would leave most cores idle
-    is then dealt out by these columns; a large one is never shuffled for this.
+    Text-heavy work asks to `spread` its table. One so small that its scan would leave most cores
+    idle is then dealt out evenly; a large one is never shuffled for this.
     """
 
     spark: SparkSession
     folder: str
 
-    def read(self, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    def read(self, name: str, spread: bool = False) -> DataFrame:
         """One table."""
         table = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
-        return self._spread(table, [name], spread_by)
+        return self._spread(table, [name]) if spread else table
 
-    def pairs(self, spread_by: Sequence[str] = ()) -> DataFrame:
+    def pairs(self, spread: bool = False) -> DataFrame:
         """All rows of both sources as `(source, row_id, question, answer)`."""
         pairs = standard_pairs(*map(self.read, _SOURCE_TABLES))
-        return self._spread(pairs, _SOURCE_TABLES, spread_by)
+        return self._spread(pairs, _SOURCE_TABLES, *PAIR_KEY) if spread else pairs
 
     def lines(self) -> DataFrame:
         """The stored JSON Lines, parsed and classified."""
-        return parse_lines(self.read("finetune_lines", spread_by=["line_id"]))
+        return parse_lines(self.read("finetune_lines", spread=True))
 
     def policy(self) -> SitePolicy:
         """The site's wording and protected names."""
@@ -52,13 +53,11 @@ class Tables:
         """The site's example contexts."""
         return load_prototypes(self.read("context_prototypes"))
 
-    def _spread(self, df: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
-        if not by:
-            return df
+    def _spread(self, df: DataFrame, names: Sequence[str], *key: str) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
         large = cores * _SPREAD_UP_TO_BYTES_PER_CORE
         size = sum(size_up_to(self.spark, self._path(name), large) for name in names)
-        return df.repartition(cores, *by) if _SPREAD_FROM_BYTES <= size < large else df
+        return df.repartition(cores, *key) if _SPREAD_FROM_BYTES <= size < large else df
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from carecorpus.sources.schemas import TABLE_SCHEMAS
 
+_MIN_ROWS_PER_FILE = 500
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -50,6 +52,9 @@ class Schedule:
 
 def replay(table: DataFrame, folder: str, batches: int = 3) -> Feed:
     """Copy a stored table, unchanged, into a feed of about `batches` batches, for a backfill."""
-    table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(folder)
-    files = table.sparkSession.read.schema(table.schema).parquet(folder).inputFiles()
+    spark = table.sparkSession
+    batch_rows = ceil(table.count() / batches)
+    tasks = min(spark.sparkContext.defaultParallelism, batch_rows // _MIN_ROWS_PER_FILE or 1)
+    table.write.option("maxRecordsPerFile", ceil(batch_rows / tasks)).parquet(folder)
+    files = spark.read.schema(table.schema).parquet(folder).inputFiles()
     return Feed(folder, files_per_batch=max(ceil(len(files) / batches), 1))

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from carecorpus.functions.sql import Sql
-from carecorpus.operators.cleaning import keep_greatest
+from carecorpus.operators.skew import keep_greatest
 from carecorpus.sources.storage import Versions
 
 
@@ -38,10 +39,10 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""
-        snapshot = self._snapshots(spark).finished()[-1:]
+        snapshot = list(islice(self._snapshots(spark).finished(), 1))
         covered = snapshot[0].number if snapshot else 0
-        later = [change for change in self._changes(spark).finished() if change.number > covered]
-        rows = spark.read.schema(self.schema).parquet(*(part.path for part in snapshot + later))
+        later = takewhile(lambda change: change.number > covered, self._changes(spark).finished())
+        rows = spark.read.schema(self.schema).parquet(*(part.path for part in (*snapshot, *later)))
         return keep_greatest(rows, self.key, self.version)
 
     def _changes(self, spark: SparkSession) -> Versions:

@@ -1,7 +1,7 @@
 """Watch the live query feed and running evaluations.
 
 These streams set no watermark, because no row may be dropped for being late. Their state is one
-id per query or a few numbers per group; on a large feed, keep it in RocksDB.
+id per query or a few numbers per group, which `build_session` keeps in RocksDB.
 """
 
 from pyspark.sql import DataFrame, SparkSession

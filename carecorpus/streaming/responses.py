@@ -7,6 +7,7 @@ from carecorpus.operators.completions import CompletionSource, already_completed
 from carecorpus.operators.guardrails import Guardrails, answerable, distinct_queries, respond
 from carecorpus.plans.responses import RESPONSE_COLUMNS
 from carecorpus.sources.schemas import TABLE_SCHEMAS
+from carecorpus.sources.storage import materialize
 from carecorpus.streaming.feeds import Feed, Schedule
 from carecorpus.streaming.keyed_table import KeyedTable
 
@@ -56,11 +57,10 @@ def start_response_upserts(
 
     Attempts may come in any order. Those for unknown or unanswerable `queries` are ignored.
     """
-    texts = answerable(queries).select("query_id", "query_text")
+    texts = materialize(distinct_queries(queries.select("query_id", "query_text")), "queries")
 
     def upsert(batch: DataFrame) -> None:
-        # Joining first leaves only the batch's own queries to deduplicate and to answer.
-        attempted = distinct_queries(latest_attempts(batch, origin).join(texts, "query_id"))
+        attempted = latest_attempts(batch, origin).join(texts, "query_id")
         response_table(output).upsert(respond(attempted, already_completed, guardrails))
 
     return schedule.update(completions.read(queries.sparkSession, "completions"), upsert)

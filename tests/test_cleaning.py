@@ -71,7 +71,8 @@ def test_the_funnel_accounts_for_every_row(pairs_of):
 
 def test_statistics_use_the_sample_deviation(pairs_of):
     pairs = pairs_of([("medquad", size, "q" * size, "a") for size in (10, 20, 30)])
-    assert_rows(profiling.corpus_stats(pairs), [(3, 0, 3, 20.0, 10.0, 10, 30, 1.0, 0.0, 1, 1, 3, 1)])
+    questions, answers = (20.0, 10.0, 10, 30), (1.0, 0.0, 1, 1)
+    assert_rows(profiling.corpus_stats(pairs), [(3, 0, 3, *questions, *answers, 3, 1)])
 
 
 def test_reports_on_no_rows_give_zeros(pairs_of, table):

@@ -94,8 +94,8 @@ def test_hashed_vectors_keep_the_cosines_of_word_counts(spark, data_dir):
 
     def error(left, right):
         norms = [np.linalg.norm(list(bags[side].values())) for side in (left, right)]
-        exact = sum(count * bags[right][word] for word, count in bags[left].items()) / np.prod(norms)
-        return abs(exact - np.dot(rows[left][2], rows[right][2]))
+        product = sum(count * bags[right][word] for word, count in bags[left].items())
+        return abs(product / np.prod(norms) - np.dot(rows[left][2], rows[right][2]))
 
     draws = random.Random(0)
     assert np.mean([error(*draws.sample(range(len(rows)), 2)) for _ in range(2000)]) < 0.06
@@ -103,7 +103,7 @@ def test_hashed_vectors_keep_the_cosines_of_word_counts(spark, data_dir):
 
 def test_a_callers_models_tag_and_redact(pairs_of):
     def load_tagger():
-        return lambda texts: [[(text.find("Kim"), text.find("Kim") + 3, "PERSON")] for text in texts]
+        return lambda texts: [[(t.find("Kim"), t.find("Kim") + 3, "PERSON")] for t in texts]
 
     def load_encoder():
         return lambda texts: [[text.count("trial"), text.count("friend"), 0.5] for text in texts]
@@ -118,8 +118,9 @@ def test_a_callers_models_tag_and_redact(pairs_of):
         ],
     )
     for chosen_encoder in (encoder, None):
+        tagged = attach_tagged_entities(pairs.coalesce(1), tagger, PROTOTYPES, chosen_encoder)
         assert_rows(
-            deidentify(attach_tagged_entities(pairs.coalesce(1), tagger, PROTOTYPES, chosen_encoder)),
+            deidentify(tagged),
             [("s", 1, "😀 my friend [ANONYMIZED]", "the Kim trial", 1), ("s", 2, "nobody", None, 0)],
         )
 

@@ -23,17 +23,21 @@ ANSWER = "It often is, given a few days."
 @pytest.fixture
 def lines_of(table):
     """Builds parsed lines from (split, line)."""
-    return lambda rows: parse_lines(table([(n, *row) for n, row in enumerate(rows)], "finetune_lines"))
 
+    def build(rows):
+        return parse_lines(table([(n, *row) for n, row in enumerate(rows)], "finetune_lines"))
 
-def test_corpus_preparation_writes_every_output_without_the_removed_values(pairs_of, spark, tmp_path):
+    return build
+
+
+def test_corpus_preparation_writes_all_outputs_and_no_removed_value(pairs_of, spark, tmp_path):
     pairs = pairs_of(
         [("medquad", n, f"Should I call 555-01{n}?", ANSWER) for n in range(10, 20)]
         + [("medquad", 1, "Short?", ANSWER), ("mentalchat", 1, None, ANSWER)]
     )
     settings = CorpusSettings(rules=RedactionRules({"LINE": r"555-\d+", "OPEN": "("}))
     kept = prepare_corpus(pairs, str(tmp_path), settings=settings, timestamp="noon")
-    run = tmp_path / "run-000001"
+    run = tmp_path / "run-00000001"
 
     assert Counter(rows_of(kept, "question", "split")) == {
         ("Should I call [LINE]?", split): rows
@@ -83,7 +87,8 @@ def test_the_training_set_is_balanced_numbered_and_reported(lines_of, policy, tm
         [("train", record_line("Sad?", "Yes.", "mentalchat"))] * 5
         + [("train", record_line("Flu?", "Yes.", "medquad"))] * 9
         + [("validation", record_line("Cough?", "See a doctor.", "other"))]
-        + [("test", record_line("", "", "")), ("train", record_line("Empty?", "", "")), ("train", "{")]
+        + [("test", record_line("", "", "")), ("train", record_line("Empty?", "", ""))]
+        + [("train", "{")]
     )
     settings = TrainingSetSettings(Tokenizer(lambda: lambda texts: [[7]] * len(texts)), 4, length=5)
     rows = build_training_set(lines, policy, str(tmp_path), settings).collect()
@@ -93,11 +98,13 @@ def test_the_training_set_is_balanced_numbered_and_reported(lines_of, policy, tm
     for row in rows:
         assert row.input_ids == ([1, 7, 2, 2, 2] if row.chosen else None)
         assert not row.chosen or row.text.endswith(f"[/INST] {row.opener}{row.body}</s>")
-    run = tmp_path / "run-000001"
+    run = tmp_path / "run-00000001"
     assert json_objects(run / "sizes") == [
         {"mental_health": 4, "medical": 4, "total_train": 8, "total_validation": 1}
     ]
-    assert json_objects(run / "skipped") == [{"line_id": 17, "split": "train", "status": "malformed"}]
+    assert json_objects(run / "skipped") == [
+        {"line_id": 17, "split": "train", "status": "malformed"}
+    ]
 
 
 def test_the_training_set_needs_a_record_in_every_split(lines_of, policy, tmp_path):
@@ -129,14 +136,14 @@ def test_the_whole_flow_accounts_for_its_rows(spark, data_dir):
 def test_evaluation_of_the_first_samples(lines_of, policy, tmp_path):
     lines = lines_of(
         [("test", '{"text": "no marker", "source": "s"}'), ("test", "")]
-        + [("test", record_line(question, "Not advice.", "s")) for question in ("fail", "", "c", "d")]
+        + [("test", record_line(text, "Not advice.", "s")) for text in ("fail", "", "c", "d")]
     )
     model = Model(lambda: lambda prompts: [None if "fail" in p else "Not advice." for p in prompts])
     job = lines, from_model(model), Guardrails(policy), str(tmp_path)
     summary = evaluate_model(*job, limit=3, review_size=2)
 
     assert_rows(summary.select("f1_mean", "f1_count", "failed", "medical"), [(2 / 3, 3, 1, 2)])
-    run = tmp_path / "run-000001"
+    run = tmp_path / "run-00000001"
     (reviewed,) = json_objects(run / "manual_review")
     assert (reviewed["sample_index"], reviewed["empathy"], reviewed["f1"]) == (1, None, 1.0)
     assert {line["status"] for line in json_objects(run / "skipped")} == {"unanswered", "blank"}
@@ -154,12 +161,13 @@ def test_the_command_line_runs_from_sources_to_scores(spark, data_root, tmp_path
     sources = {"counselling": stored("counsel_pairs"), "medical": stored("medical_pairs")}
     records = {"records": tmp_path / "prepare-corpus"}
     router = {"router": tmp_path / "train-router"}
+    chat = {"queries": stored("chat_queries"), "completions": stored("completions")}
     run("prepare-corpus --strict", **sources, **site, gazetteer=stored("gazetteer"))
     run("train-router", **records)
-    run("respond", queries=stored("chat_queries"), completions=stored("completions"), **site, **router)
+    run("respond", **chat, **site, **router)
     run("evaluate", **records, **site, **router, model="carecorpus.models:load_echo_model", limit=5)
 
     assert "bleu_mean" in capsys.readouterr().out
-    assert json_objects(tmp_path / "evaluate" / "run-000001" / "summary")[0]["bleu_count"] == 5
-    log = spark.read.parquet(str(tmp_path / "respond" / "run-000001" / "log"))
+    assert json_objects(tmp_path / "evaluate" / "run-00000001" / "summary")[0]["bleu_count"] == 5
+    log = spark.read.parquet(str(tmp_path / "respond" / "run-00000001" / "log"))
     assert log.select("confidence").distinct().count() > 2

@@ -76,8 +76,9 @@ def test_default_and_strict_redaction(pairs_of):
 
 
 def test_a_long_text_is_redacted_to_its_end(pairs_of):
-    pairs = pairs_of([("s", 1, "é 555-123-4567 " * 3000, "x" * 100_000 + " a@b.co")])
-    assert_rows(deidentify(pairs), [("s", 1, "é [PHONE] " * 3000, "x" * 100_000 + " [EMAIL]", 3001)])
+    filler = "x" * 100_000
+    pairs = pairs_of([("s", 1, "é 555-123-4567 " * 3000, f"{filler} a@b.co")])
+    assert_rows(deidentify(pairs), [("s", 1, "é [PHONE] " * 3000, f"{filler} [EMAIL]", 3001)])
 
 
 def test_a_callers_patterns_and_columns(table):
@@ -89,11 +90,13 @@ def test_a_callers_patterns_and_columns(table):
 def test_reducing_mentions_early_leaves_the_winners_unchanged(with_mentions):
     draws, text = random.Random(1), "abcdefghijkl"
     labels = ["PERSON", "ORG", "GPE", *CLINICAL_LABELS]
-    tagged = [
-        (text, [(s := draws.randint(-1, 12), s + draws.randint(0, 5), draws.choice(labels), "neutral")
-                for _ in range(draws.choice([3, 8, 20, 200]))])
-        for _ in range(300)
-    ]
+
+    def random_tag():
+        start = draws.randint(-1, 12)
+        return start, start + draws.randint(0, 5), draws.choice(labels), "neutral"
+
+    sizes = draws.choices([3, 8, 20, 200], k=300)
+    tagged = [(text, [random_tag() for _ in range(size)]) for size in sizes]
     expected, first_id = [], 0
     for row, (_, tags) in enumerate(tagged):
         usable = [

@@ -94,14 +94,16 @@ def test_disclaimers_are_drawn_evenly_and_added_once(spark, policy):
 
 
 def test_other_domains_get_no_notice(table, policy):
-    bodies = table([(1, None, "a"), (2, "Medical", "b")], "query_id int, domain string, body string")
+    rows = [(1, None, "a"), (2, "Medical", "b")]
+    bodies = table(rows, "query_id int, domain string, body string")
     assert rows_of(guardrails.add_safety_notice(bodies, policy), "response") == [("a",), ("b",)]
 
 
 def test_stored_responses_equal_their_sql_but_for_the_drawn_disclaimer(spark, data_dir):
     notices = [f"\n\n{text}" for text in Tables(spark, data_dir).policy().disclaimers]
     expected = rows_of(run_sql(responses_sql.GUARDED_RESPONSES, data_dir))
-    for row, wanted in zip(rows_of(responses.respond_batch(spark, data_dir)), expected, strict=True):
+    logged = rows_of(responses.respond_batch(spark, data_dir))
+    for row, wanted in zip(logged, expected, strict=True):
         body, notice = row[4:6]
         if wanted[5] in notices:
             assert notice in notices
@@ -117,7 +119,7 @@ def test_stored_basic_responses_keep_the_raw_reply(spark, data_dir):
 
 
 def test_a_completion_is_stored_for_every_prompt(spark, data_dir):
-    prompts = rows_of(run_sql(responses_sql.BUILD_PROMPTS, data_dir), "query_id", "domain", "prompt")
+    prompts = rows_of(run_sql(responses_sql.BUILD_PROMPTS, data_dir))
     assert_rows(
         responses.generate_completions(spark, data_dir),
         [(*row[:2], f"{row[2]} Your question has been received.", None) for row in prompts],

@@ -70,13 +70,14 @@ def test_loss_is_divided_by_all_positions(table):
     ]
     outputs = table([(*row[:3], None, row[3]) for row in losses], "validation_outputs")
     assert_rows(
-        model_metrics.domain_weighted_loss(outputs), [(1, 2, 6, 4.4 / 6, 4 / 6), (2, 1, 0, None, None)]
+        model_metrics.domain_weighted_loss(outputs),
+        [(1, 2, 6, 4.4 / 6, 4 / 6), (2, 1, 0, None, None)],
     )
 
 
 def test_the_best_epoch_is_kept_and_is_accurate_on_held_out_questions(trained):
     output, results = trained
-    metrics = {row["stage"]: row for row in json_objects(output / "run-000001" / "metrics")}
+    metrics = {row["stage"]: row for row in json_objects(output / "run-00000001" / "metrics")}
     accuracies = [metrics[f"epoch_{epoch}"]["accuracy"] for epoch in (1, 2, 3)]
     assert metrics["best"]["epoch"] == accuracies.index(max(accuracies)) + 1
 
@@ -133,7 +134,8 @@ def test_keyword_weights_equal_newtons_optimum(spark, data_dir):
         curvature = features.T * (chances * (1 - chances)) @ features / len(train)
         weights -= np.linalg.solve(curvature + np.diag(penalties), gradient)
 
-    fitted = {row[0]: row[1:] for row in rows_of(routing_queries.fit_keyword_weights(spark, data_dir))}
+    rows = rows_of(routing_queries.fit_keyword_weights(spark, data_dir))
+    fitted = {feature: figures for feature, *figures in rows}
     counts, odds_ratios = zip(*(fitted[name] for name in (*keywords, INTERCEPT)), strict=True)
     assert list(counts) == features.sum(axis=0).tolist()
     assert odds_ratios == pytest.approx(np.exp(weights), rel=1e-3)

@@ -117,7 +117,8 @@ def test_the_stored_train_pairs_are_balanced_and_shuffled(spark, data_dir):
     quota = min(Counter(domain for _, domain in train).values())
     balanced = rows_of(training.balance_domains(spark, data_dir))
     assert [row[:2] for row in balanced] == train
-    assert Counter(row[1] for row in balanced if row[3]) == {"mental_health": quota, "medical": quota}
+    chosen = Counter(domain for _, domain, _, is_chosen in balanced if is_chosen)
+    assert chosen == {"mental_health": quota, "medical": quota}
     shuffled = rows_of(training.shuffle_training_rows(spark, data_dir))
     assert [row[:2] for row in shuffled] == train
     assert sorted(row[2] for row in shuffled) == list(range(1, len(train) + 1))

@@ -45,8 +45,9 @@ def test_clipped_matches_equal_counting_each_row_alone(table):
 
 
 def test_worked_scores(samples_of):
+    smoothed_bleu = math.exp(-1 / 3) * (0.8 + 0.2 * 0.1**0.25)
     cases = [
-        ("the cat sat", "the cat sat down", math.exp(-1 / 3) * (0.8 + 0.2 * 0.1**0.25), 6 / 7, 6 / 7),
+        ("the cat sat", "the cat sat down", smoothed_bleu, 6 / 7, 6 / 7),
         ("One two three four", "one two three four", 1.0, 1.0, 1.0),
         ("cats", "cat", 0.0, 1.0, 0.0),
         ("therapy.", "therapy", 0.0, 1.0, 0.0),
@@ -55,7 +56,8 @@ def test_worked_scores(samples_of):
         (None, "a", 0.0, 0.0, 0.0),
     ]
     scored = evaluation.score_responses(samples_of([(*case[:2], "medical") for case in cases]))
-    assert_rows(scored.select("generated_response", "reference_answer", "bleu", "rouge", "f1"), cases)
+    texts = "generated_response", "reference_answer"
+    assert_rows(scored.select(*texts, "bleu", "rouge", "f1"), cases)
 
 
 def test_keywords_weigh_three(samples_of):

@@ -87,7 +87,7 @@ def test_json_field_names_may_vary_in_case_and_padding(spark, tmp_path):
         pairs.where("source = 'one'"),
         [("one", 1, ' "q"\n', ""), ("one", 2, "é", None), ("one", 3, None, None)],
     )
-    assert report_loaded(pairs, datasets) == {"one": 3, "two": 3}
+    assert report_loaded(spark, datasets) == {"one": 3, "two": 3}
 
 
 @pytest.mark.parametrize("file_format", ["json", "csv", "parquet", "orc"])
@@ -119,7 +119,7 @@ def test_csv_reads_back_unchanged_in_spark_and_in_python(spark, awkward_pairs, t
     expected = [(text, text[::-1], "s") for text in AWKWARD_TEXTS]
     assert_rows(read_back.drop("split"), expected)
     records = []
-    for file in tmp_path.glob("run-000001/csv/split=train/*.csv"):
+    for file in tmp_path.glob("run-00000001/csv/split=train/*.csv"):
         with file.open(newline="", encoding="utf-8") as lines:
             header, *rows = csv.reader(lines)
         assert header == ["question", "answer", "source"]

@@ -50,7 +50,7 @@ def test_a_keyed_table_keeps_the_greatest_version_across_snapshots(spark, table,
         keyed.upsert(table(rows, keyed.schema))
     assert_rows(keyed.read(spark), [(1, 5), (2, 2), (3, 0)])
     folders = {Path(file).parent.name for file in keyed.read(spark).inputFiles()}
-    assert folders == {"snapshot-000002", "change-000003"}
+    assert folders == {"snapshot-00000002", "change-00000003"}
 
 
 def test_a_batch_that_is_replayed_after_a_crash_counts_once(
@@ -110,7 +110,8 @@ def test_a_crisis_query_raises_one_alert(spark, deliver, output, schedule):
 
 def test_the_log_has_one_entry_per_delivery(spark, deliver, policy, output, schedule):
     source, guardrails = from_model(ECHO_MODEL), Guardrails(policy)
-    for rows in ([(1, 1, NOW, "Why?"), (2, 1, NOW, "quit")], [(1, 1, NOW, "Why?"), (3, 1, LATE, "a")]):
+    repeated = (1, 1, NOW, "Why?")
+    for rows in ([repeated, (2, 1, NOW, "quit")], [repeated, (3, 1, LATE, "a")]):
         feed = deliver("chat_queries", rows)
         stream = responses.start_response_log(spark, feed, source, guardrails, output, schedule)
         stream.awaitTermination()
@@ -120,10 +121,12 @@ def test_the_log_has_one_entry_per_delivery(spark, deliver, policy, output, sche
 
 def test_only_a_newer_attempt_changes_a_response(spark, table, deliver, policy, output, schedule):
     queries = table([(1, 1, NOW, "a"), (1, 1, NOW, "a"), (2, 1, NOW, "b")], "chat_queries")
-    for attempts in ([(5, 1, "New."), (6, 2, "Good."), (7, 99, "?")], [(4, 1, "Old."), (8, 2, None)]):
+    guardrails = Guardrails(policy)
+    arrivals = [(5, 1, "New."), (6, 2, "Good."), (7, 99, "?")], [(4, 1, "Old."), (8, 2, None)]
+    for attempts in arrivals:
         rows = [(number, "chat", query, NOW, text, None) for number, query, text in attempts]
         feed = deliver("completions", rows)
-        stream = responses.start_response_upserts(feed, queries, Guardrails(policy), output, schedule)
+        stream = responses.start_response_upserts(feed, queries, guardrails, output, schedule)
         stream.awaitTermination()
     current = responses.response_table(output).read(spark)
     assert_rows(

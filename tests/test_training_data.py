@@ -59,7 +59,8 @@ def test_every_stored_train_and_validation_answer_gets_its_opener(spark, data_di
 
 
 def test_encoding_by_word_equals_encoding_the_whole_text(encode):
-    pieces = [" ", " ", "  ", "\n", "\t", "▁", "\xa0", "rest", "The", "12", ".", "é", "😀", "</s>", "猫"]
+    pieces = [" ", " ", "  ", "\n", "\t", "▁", "\xa0"]
+    pieces += ["rest", "The", "12", ".", "é", "😀", "</s>", "猫"]
     texts = random_texts(pieces, count=20_000, longest=12)
     assert default_tokenizer().load()(texts) == encode(texts)
 
