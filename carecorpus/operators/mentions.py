@@ -39,20 +39,21 @@ def usable_mentions(mentions: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def cut_windows(mentions: DataFrame, radius: int = CONTEXT_RADIUS) -> DataFrame:
-    """The mentions that lie inside their `text`, which gives way to the span and its window."""
+    """The mentions within their `text_length`; their `text` gives way to span and window."""
     return derive(
-        mentions.where(f"{_WELL_FORMED} AND end_char <= length(text)"),
+        mentions.where(f"{_WELL_FORMED} AND end_char <= text_length"),
         span_text=text_between("text", "start_char", "end_char"),
         window_start=window_start("start_char", radius),
         window_text=window_text("text", "start_char", "end_char", radius),
-    ).drop("text")
+    ).drop("text", "text_length")
 
 
 def mention_windows(
     mentions: DataFrame, pairs: DataFrame, radius: int = CONTEXT_RADIUS
 ) -> DataFrame:
     """The usable mentions, each with its `span_text`, `window_start` and `window_text`."""
-    return cut_windows(salted_join(mentions, text_rows(pairs), _TEXT_KEY, "mention_id"), radius)
+    texts = derive(text_rows(pairs), text_length="length(text)")
+    return cut_windows(salted_join(mentions, texts, _TEXT_KEY, "mention_id"), radius)
 
 
 def flag_mentions(windows: DataFrame, protected: ProtectedNames) -> DataFrame:

@@ -9,7 +9,7 @@ The input is read up to three times, so store it first if it is costly to comput
 """
 
 from collections import defaultdict
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from math import floor
@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecorpus.constants import DEFAULT_SEED, DOMAINS, PAIR_KEY, SPLITS
-from carecorpus.frames import aggregate, collect_bounded, derive, small_table
+from carecorpus.frames import aggregate, collect_bounded, derive
 from carecorpus.functions.draws import random_bits
-from carecorpus.functions.sql import literal
+from carecorpus.functions.sql import Sql, literal
+
+Group = str | int | None
 
 MAX_HISTOGRAM_CELLS = 2**20
 BALANCE_CAP = 7_500
@@ -30,7 +32,8 @@ BALANCE_CAP = 7_500
 class RandomOrder:
     """A pseudo-random order of rows that depends only on the seed and their `key` columns.
 
-    `key` and `tiebreak` together must be unique. A bucket holds 1 / 2**bucket_bits of its group.
+    `key` and `tiebreak` name string or integer columns that together are unique. A bucket, which
+    one task must sort, holds 1 / 2**bucket_bits of its group.
     """
 
     key: Sequence[str]
@@ -59,7 +62,7 @@ class SplitShares:
         if not (0 < self.train < 1 and 0 <= self._of_rest() <= 1):
             raise ValueError(f"Not a valid way to split: {self}")
 
-    def cuts(self, sizes: Mapping[Hashable, int]) -> dict[Hashable, tuple[int, int]]:
+    def cuts(self, sizes: Mapping[Group, int]) -> dict[Group, tuple[int, int]]:
         """Per stratum, the ranks at which its validation and its test rows begin."""
         train = apportion(Fraction(str(self.train)), sizes)
         rest = {stratum: size - train[stratum] for stratum, size in sizes.items()}
@@ -70,7 +73,7 @@ class SplitShares:
         return Fraction(str(self.validation)) / (1 - Fraction(str(self.train)))
 
 
-def apportion(share: Fraction, sizes: Mapping[Hashable, int]) -> dict[Hashable, int]:
+def apportion(share: Fraction, sizes: Mapping[Group, int]) -> dict[Group, int]:
     """Divide `share` of all rows among the groups by largest remainder; ties go by name."""
     total = sum(sizes.values())
     places = floor(share * total)
@@ -139,47 +142,59 @@ class _Ranking:
 
     def __init__(self, placed: DataFrame, by: str):
         self._placed = derive(placed, _group=by)
-        self._histogram = aggregate(self._placed, ["_group", "_bucket"], size="count(*)")
+        histogram = aggregate(self._placed, ["_bucket", "_group"], size="count(*)")
         cells = collect_bounded(
-            self._histogram, MAX_HISTOGRAM_CELLS, f"The histogram by {by} (lower bucket_bits)"
+            histogram, MAX_HISTOGRAM_CELLS, f"The histogram by {by} (lower bucket_bits)"
         )
         self._buckets = defaultdict(list)
-        for group, bucket, rows in sorted(cells, key=lambda cell: cell["_bucket"]):
+        for bucket, group, rows in sorted(cells, key=lambda cell: cell[0]):
             self._buckets[group].append((bucket, rows))
         self.sizes = {
             group: sum(rows for _, rows in buckets) for group, buckets in self._buckets.items()
         }
 
-    def cut_at(self, cuts: Mapping[Hashable, Sequence[int]]) -> DataFrame:
+    def cut_at(self, cuts: Mapping[Group, Sequence[int]]) -> DataFrame:
         """The rows with `_segment`: how many of its group's cuts a row's 0-based rank reaches."""
-        thresholds = F.broadcast(self._places_at(cuts))
-        joined = self._placed.join(thresholds, F.expr("_group <=> _cut_group"), "left")
-        reached = "size(filter(_thresholds, threshold -> threshold <= _place))"
-        segmented = derive(joined, _segment=f"nvl2(_thresholds, {reached}, 0)")
-        return segmented.drop("_place", "_bucket", "_group", *thresholds.columns)
-
-    def _places_at(self, cuts: Mapping[Hashable, Sequence[int]]) -> DataFrame:
-        """Per group, the places of the rows at its cuts. No larger than the checked histogram."""
-        spark = self._placed.sparkSession
         addresses = [
             (group, *self._locate(group, rank))
             for group, ranks in cuts.items()
             for rank in ranks
             if rank < self.sizes[group]
         ]
-        wanted = small_table(spark, addresses, self._histogram.schema)
-        wanted = F.broadcast(wanted.toDF("_cut_group", "_cut_bucket", "_rank"))
-        in_cut_bucket = F.expr("_group <=> _cut_group AND _bucket = _cut_bucket")
-        at_cuts = self._placed.join(wanted, in_cut_bucket)
-        rank = "dense_rank() OVER (PARTITION BY _cut_group, _cut_bucket ORDER BY _place) - 1"
-        cut_rows = derive(at_cuts, _own_rank=rank).where("_own_rank = _rank")
-        thresholds = aggregate(cut_rows, ["_cut_group"], _thresholds="collect_list(_place)")
-        return small_table(spark, thresholds.collect(), thresholds.schema)
-
-    def _locate(self, group: Hashable, rank: int) -> tuple[int, int]:
+        thresholds = self._places_at(addresses) if addresses else {}
+        reached = defaultdict(list)
+        for address in addresses:
+            reached[address[0]].append(f"int(_place >= {thresholds[address]})")
+        cases = [f"WHEN {_in_group(group)} THEN {' + '.join(reached[group])}" for group in reached]
+        segment = f"CASE {' '.join(cases)} ELSE 0 END" if cases else "0"
+        return derive(self._placed, _segment=segment).drop("_place", "_bucket", "_group")
+
+    def _places_at(self, addresses: Sequence[tuple[Group, int, int]]) -> dict[tuple, Sql]:
+        """The place of the row at each (group, bucket, rank), from sorting those buckets alone."""
+        in_buckets, at_ranks = [], []
+        for group, bucket, rank in addresses:
+            in_buckets.append(f"{_in_group(group)} AND _bucket = {bucket}")
+            at_ranks.append(f"{in_buckets[-1]} AND _rank = {rank}")
+        ranked = self._placed.where(" OR ".join(in_buckets)).selectExpr(
+            "_group",
+            "_bucket",
+            "row_number() OVER (PARTITION BY _group, _bucket ORDER BY _place) - 1 AS _rank",
+            "_place",
+        )
+        place_type = ranked.schema["_place"].dataType.simpleString()
+        return {
+            tuple(address): f"CAST(struct({', '.join(map(literal, place))}) AS {place_type})"
+            for *address, place in ranked.where(" OR ".join(at_ranks)).collect()
+        }
+
+    def _locate(self, group: Group, rank: int) -> tuple[int, int]:
         """The bucket that holds the rank, and the rank within that bucket."""
         for bucket, rows in self._buckets[group]:
             if rank < rows:
                 return bucket, rank
             rank -= rows
         raise IndexError(f"Group {group!r} is too small for the cut")
+
+
+def _in_group(group: Group) -> Sql:
+    return f"_group <=> {literal(group)}"

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from carecorpus.constants import PAIR_KEY, TEXT_FIELDS
-from carecorpus.frames import compute_once
+from carecorpus.frames import compute_once, derive
 from carecorpus.functions.batches import map_batches, once_per_worker
 from carecorpus.functions.sql import Sql, identifier, literal
 from carecorpus.models import Encoder, Model, Tagger
@@ -75,6 +75,7 @@ def attach_tagged_entities(
 
 def _tagged_windows(pairs: DataFrame, tagger: Model[Tagger]) -> DataFrame:
     per_text = with_tags(pairs, tagger).selectExpr("*", f"explode({by_field()}) AS (field, text)")
-    per_tag = per_text.selectExpr(*PAIR_KEY, "field", "text", "posexplode(tags[field])")
-    mentions = per_tag.selectExpr("bigint(pos) AS mention_id", *PAIR_KEY, "field", "col.*", "text")
-    return cut_windows(mentions)
+    texts = [*PAIR_KEY, "field", "text", "text_length"]
+    measured = derive(per_text, text_length="length(text)")
+    per_tag = measured.selectExpr(*texts, "posexplode(tags[field])")
+    return cut_windows(per_tag.selectExpr("bigint(pos) AS mention_id", *texts, "col.*"))

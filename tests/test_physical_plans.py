@@ -39,7 +39,7 @@ def test_copies_and_attempts_collapse_before_their_shuffle(tables):
 
 
 def test_a_split_does_not_shuffle_its_rows(tables):
-    assert "Exchange hash" not in physical_plan(sampling.stratified_split(tables.pairs()))
+    assert "Exchange" not in physical_plan(sampling.stratified_split(tables.pairs()))
 
 
 def test_lines_are_parsed_once(tables):
