@@ -11,13 +11,14 @@ from carecorpus.lexicons import PROMOTION_PATTERNS
 
 SENTENCE_SEPARATOR = ". "
 
-# Layout rules as (pattern, replacement), applied in this order: numbered items, dashed items,
-# a capital after a colon, and surplus blank lines.
+# Layout rules as (pattern, replacement, cues), applied in this order: numbered items, dashed
+# items, a capital after a colon, and surplus blank lines. A number is tried from its first digit
+# only, which keeps a long run of digits linear.
 _LIST_LAYOUT = (
-    (r"\d+\.\s", "\n\n$0"),
-    (r"\s-\s", "\n\n- "),
-    (r":\s*([A-Z])", ":\n\n$1"),
-    (r"\n{3,}", "\n\n"),
+    (r"\d(?<!\d\d)\d*\.\s", "\n\n$0", ()),
+    (r"\s-\s", "\n\n- ", ("-",)),
+    (r":\s*([A-Z])", ":\n\n$1", (":",)),
+    (r"\n{3,}", "\n\n", ("\n\n\n",)),
 )
 
 _COMPLETE_PART = r"(?s)\A.+[.!?]"
@@ -76,8 +77,8 @@ def ending_repair(text: Sql) -> Sql:
 
 def format_lists(text: Sql) -> Sql:
     """Put inline numbered and dashed items on lines of their own."""
-    for pattern, replacement in _LIST_LAYOUT:
-        text = substitute(text, unicode_regex(pattern), replacement)
+    for pattern, replacement, cues in _LIST_LAYOUT:
+        text = substitute(text, unicode_regex(pattern), replacement, cues)
     return strip(text)
 
 

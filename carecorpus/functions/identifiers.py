@@ -14,28 +14,29 @@ from carecorpus.lexicons import IDENTIFIER_PATTERNS, STRICT_IDENTIFIER_PATTERNS
 class _Shortcut(NamedTuple):
     """Cheap necessary conditions of a pattern. They save time and never change its matches."""
 
-    cue: str = ""
+    cue: str
     """A regex found in every text with a match. Texts without it skip the pattern."""
-    lead: str = ""
+    lead: str
     """A lookahead that holds where a match starts. Other positions skip the boundary test."""
 
 
 _AT_SIGN = "@"
-_LONG_NUMBER = r"\d[\d./\s-]{6}"
-_LABELLED_NUMBER = (
-    r"\d(?<![\d.-]\d)(?<=(?:patient|case|record|id|num|number|mrn|chart|#|:)\s?\d|\s\s\d)"
+# A digit that opens a long number, or that follows a word or sign which labels a number.
+_NUMBER = (
+    r"\d(?:[\d./\s-]{6}"
+    r"|(?<![\d.-]\d)(?<=(?:patient|case|record|id|num|number|mrn|chart|#|:)\s?\d|\s\s\d))"
 )
 
 _SHORTCUTS_BY_LABEL = {
     "EMAIL": _Shortcut(_AT_SIGN, "(?![^ @]{0,40}+ )"),
-    "PHONE": _Shortcut(_LONG_NUMBER, r"(?=[\d(]\d\d[\d).\s-]{7})"),
-    "SSN": _Shortcut(_LONG_NUMBER, r"(?=\d\d\d[.-]?\d\d[.-]?\d\d)"),
-    "PATIENT_ID": _Shortcut(_LABELLED_NUMBER, "(?=[pcri][aed])"),
+    "PHONE": _Shortcut(_NUMBER, r"(?=[\d(]\d\d[\d).\s-]{7})"),
+    "SSN": _Shortcut(_NUMBER, r"(?=\d\d\d[.-]?\d\d[.-]?\d\d)"),
+    "PATIENT_ID": _Shortcut(_NUMBER, "(?=[pcri][aed])"),
     "USERNAME": _Shortcut(_AT_SIGN, "(?=@)"),
-    "IP_ADDRESS": _Shortcut(_LONG_NUMBER, r"(?=\d\d?\d?\.\d)"),
-    "CREDIT_CARD": _Shortcut(_LONG_NUMBER, r"(?=\d\d\d\d[.\s-]?\d)"),
-    "DATE": _Shortcut(_LONG_NUMBER, r"(?=\d\d?[/-]\d\d?[/-])"),
-    "MEDICAL_RECORD": _Shortcut(_LABELLED_NUMBER, "(?=[mc][reh])"),
+    "IP_ADDRESS": _Shortcut(_NUMBER, r"(?=\d\d?\d?\.\d)"),
+    "CREDIT_CARD": _Shortcut(_NUMBER, r"(?=\d\d\d\d[.\s-]?\d)"),
+    "DATE": _Shortcut(_NUMBER, r"(?=\d\d?[/-]\d\d?[/-])"),
+    "MEDICAL_RECORD": _Shortcut(_NUMBER, "(?=[mc][reh])"),
 }
 
 # Keyed by the pattern itself, so that a caller's own pattern never inherits a wrong shortcut.
@@ -85,8 +86,8 @@ def _scan(text: Sql, patterns: Mapping[str, str], detail: Callable[[str], Sql])
 
     hits_by_cue = defaultdict(list)
     for number, (label, pattern) in enumerate((patterns or _NO_PATTERNS).items(), start=1):
-        cue, lead = _SHORTCUTS.get(pattern, _Shortcut())
-        hits_by_cue[cue].append(hit(number, label, unicode_regex(lead + pattern, "i")))
+        cue, regex = _with_shortcuts(pattern)
+        hits_by_cue[cue].append(hit(number, label, unicode_regex(regex, "i")))
     groups = [
         f"if({_has_cue(text, cue)}, array({', '.join(hits)}), array())"
         for cue, hits in hits_by_cue.items()
@@ -94,6 +95,15 @@ def _scan(text: Sql, patterns: Mapping[str, str], detail: Callable[[str], Sql])
     return f"filter(concat({', '.join(groups)}), hit -> hit IS NOT NULL)"
 
 
+def _with_shortcuts(pattern: str) -> tuple[str, str]:
+    """A pattern's cue, which is empty if unknown, and a faster regex with the same matches."""
+    if pattern not in _SHORTCUTS:
+        return "", pattern
+    cue, lead = _SHORTCUTS[pattern]
+    # These patterns never need white space back, and trying would take cubic time on a long gap.
+    return cue, lead + pattern.replace(r"\s*", r"\s*+")
+
+
 def _has_cue(text: Sql, cue: str) -> Sql:
     if cue == _AT_SIGN:
         return f"contains({text}, {literal(cue)})"

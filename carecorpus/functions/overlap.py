@@ -5,35 +5,30 @@ result that depends on one row only, so the counting is done with numpy on each
 """
 
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from carecorpus.functions.batches import map_batches, once_per_worker
+from carecorpus.functions.batches import map_batches
 from carecorpus.functions.sql import Sql
-
-WordSplitter = Callable[[str], list[str]]
-
-_CACHED_WORDS = 2**18
+from carecorpus.functions.words import WordwiseTokenizer, numbered_tokens
 
 
 def ngram_overlap(
-    left: Sql, right: Sql, max_n: int = 1, tokens_of: WordSplitter | None = None
+    left: Sql, right: Sql, max_n: int = 1, tokens_of: Callable[[str], list[str]] = str.split
 ) -> Column:
     """Compare two texts of space-separated words; null counts as empty.
 
     Gives a struct of both token counts (`left`, `right`) and of `shared_1` to `shared_<max_n>`:
     the sum over distinct n-grams of the smaller of their two counts. Each word is one token, unless
-    `tokens_of` splits or stems it; that is called once per distinct word.
+    `tokens_of` splits or stems it.
     """
     names = ["left", "right", *(f"shared_{n}" for n in range(1, max_n + 1))]
-    cached = tokens_of and once_per_worker(lambda: lru_cache(_CACHED_WORDS)(tokens_of))
+    tokenize = WordwiseTokenizer(tokens_of)
 
     def count_overlap(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        texts, tokens = _number_tokens(pa.concat_arrays([lefts, rights]), cached and cached())
+        texts, tokens, _ = numbered_tokens(tokenize(pa.concat_arrays([lefts, rights])))
         lengths = np.bincount(texts, minlength=2 * len(lefts)).reshape(2, -1)
         shared = _shared_ngrams(texts, tokens, len(lefts), max_n)
         return pa.StructArray.from_arrays([*lengths, *shared], names)
@@ -41,23 +36,6 @@ def ngram_overlap(
     return map_batches(count_overlap, ", ".join(f"`{name}` long" for name in names), left, right)
 
 
-def _number_tokens(
-    texts: pa.Array, tokens_of: WordSplitter | None
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each token in reading order, its text's position and a number shared by equal tokens."""
-    pieces = pc.split_pattern(texts.fill_null(""), " ")
-    positions = pieces.value_parent_indices().to_numpy()
-    words = pieces.flatten().dictionary_encode()
-    if tokens_of is None:
-        numbers = words.indices.to_numpy()
-        non_empty = numbers != words.dictionary.index("").as_py()
-        return positions[non_empty], numbers[non_empty]
-    per_word = pa.array(map(tokens_of, words.dictionary.to_pylist()), pa.list_(pa.string()))
-    numbers = per_word.flatten().dictionary_encode().indices
-    tokens = pa.ListArray.from_arrays(per_word.offsets, numbers).take(words.indices)
-    return positions[tokens.value_parent_indices().to_numpy()], tokens.flatten().to_numpy()
-
-
 def _shared_ngrams(
     texts: np.ndarray, tokens: np.ndarray, rows: int, max_n: int
 ) -> list[np.ndarray]:

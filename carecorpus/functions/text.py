@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from string import ascii_lowercase
 
 from carecorpus.functions.regex import WORD
 from carecorpus.functions.sql import Sql, bind, literal
@@ -15,14 +16,26 @@ WHITE_SPACE = (
 _NON_SPACE = r"(?U)\S"
 # Any run of white space but a lone plain space; not matching that saves one replacement per word.
 _IRREGULAR_SPACE = r"(?U)\s(?:\s+|(?<! ))"
+# Neither a word character, a space nor basic punctuation. The common characters are spelled out
+# because Java tests such a class by table, three times faster than by Unicode category.
+_SYMBOL = f"[^{ascii_lowercase} .,;:!?-](?<!{WORD})"
 
 # Small letters that share their capital with another small letter.
 _CASE_VARIANTS = {"ı": "i", "ſ": "s", "µ": "μ", "ς": "σ"}
 
 
-def substitute(text: Sql, pattern: str, replacement: str) -> Sql:
-    """The text with every match of a regular expression replaced."""
-    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
+def substitute(text: Sql, pattern: str, replacement: str, cues: Sequence[str] = ()) -> Sql:
+    """The text with every match of a regular expression replaced.
+
+    If every match contains one of `cues`, naming them lets other texts skip the slower regex.
+    """
+
+    def replaced(it: Sql) -> Sql:
+        return f"regexp_replace({it}, {literal(pattern)}, {literal(replacement)})"
+
+    if cues:
+        return bind(text, lambda it: f"if({contains_any(it, cues)}, {replaced(it)}, {it})")
+    return replaced(text)
 
 
 def has_match(text: Sql, pattern: str) -> Sql:
@@ -69,11 +82,6 @@ def lower_or_empty(text: Sql) -> Sql:
     return f"lower(coalesce({text}, ''))"
 
 
-def words(text: Sql) -> Sql:
-    """The runs of letters, numbers and underscore in the lower-cased text; none for null."""
-    return all_matches(lower_or_empty(text), f"{WORD}+")
-
-
 def count_contained(text: Sql, phrases: Sequence[str]) -> Sql:
     """How many of `phrases` are substrings of the text."""
     return bind(text, lambda it: " + ".join(f"int({t})" for t in _tests(it, phrases)) or "0")
@@ -103,8 +111,8 @@ def digest(text: Sql) -> Sql:
 
 def normalize(text: Sql) -> Sql:
     """The form in which answers are compared: lower case, words and basic punctuation only."""
-    plain = substitute(collapse_space(f"lower({text})"), r"[^\p{L} .,;:!?_\p{N}-]", "")
-    return substitute(plain, r"([.!?])\1+", "$1")
+    plain = substitute(collapse_space(f"lower({text})"), _SYMBOL, "")
+    return substitute(plain, r"([.!?])\1+", "$1", cues=("..", "!!", "??"))
 
 
 def _tests(text: Sql, phrases: Sequence[str]) -> list[Sql]:

@@ -1,28 +1,25 @@
 """Token ids of texts, from a SentencePiece vocabulary or a caller's tokenizer."""
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache, lru_cache, partial
-from itertools import chain
+from functools import cache, partial
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from sentencepiece import SentencePieceProcessor
 
 from carecorpus.functions.batches import map_batches, once_per_worker
 from carecorpus.functions.sql import Sql
+from carecorpus.functions.words import WordwiseTokenizer
 
-TokenEncoder = Callable[[list[str]], Sequence[Sequence[int]]]
+TokenEncoder = Callable[[list[str]], Sequence[Sequence[int]] | pa.Array]
 
 DEFAULT_VOCABULARY = "piece_bpe_32k.model"
 
 _SPACE_PIECE = "▁"
-# The first space after a word, unless the text ends there. The encoder's own prefix restores it.
-_WORD_BREAK = re.compile(f" (?<=[^ {_SPACE_PIECE}] )(?=.)", re.DOTALL)
 _PROBE_TEXT = f" A  ﬁne\t line,\n \xa0 {_SPACE_PIECE} in 2 parts. "
-_CACHED_WORDS = 2**18
 
 
 @dataclass(frozen=True)
@@ -71,11 +68,18 @@ def _load_encoder(model: bytes, by_word: bool) -> TokenEncoder:
 
 
 def _word_encoder(processor: SentencePieceProcessor) -> TokenEncoder:
-    """Encode word by word through a cache, which is several times faster on natural text."""
-    word_ids = lru_cache(_CACHED_WORDS)(processor.encode)
-    return lambda texts: [
-        list(chain.from_iterable(map(word_ids, _WORD_BREAK.split(text)))) for text in texts
-    ]
+    """Encode each distinct word once, which is many times faster on natural text."""
+    tokenize = WordwiseTokenizer(processor.encode, pa.int32())
+
+    def encode(texts: list[str]) -> pa.Array:
+        # The encoder's own prefix restores the space at which a word was cut off. All other
+        # spaces become the piece that stands for a space, so that they stay with their word.
+        marked = pc.replace_substring_regex(pa.array(texts, pa.string()), "^ | $", _SPACE_PIECE)
+        for before in (" ", _SPACE_PIECE):
+            marked = pc.replace_substring(marked, f"{before} ", before + _SPACE_PIECE)
+        return tokenize(marked)
+
+    return encode
 
 
 def _words_are_independent(processor: SentencePieceProcessor) -> bool:
@@ -83,4 +87,4 @@ def _words_are_independent(processor: SentencePieceProcessor) -> bool:
     pieces = processor.id_to_piece(list(range(processor.get_piece_size())))
     if any(_SPACE_PIECE in piece.lstrip(_SPACE_PIECE) for piece in pieces):
         return False
-    return _word_encoder(processor)([_PROBE_TEXT]) == processor.encode([_PROBE_TEXT])
+    return _word_encoder(processor)([_PROBE_TEXT]).to_pylist() == processor.encode([_PROBE_TEXT])

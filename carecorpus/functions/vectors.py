@@ -1,7 +1,5 @@
 """Cosine similarities and hashed word vectors, as matrix operations on Arrow batches."""
 
-import re
-import zlib
 from collections import Counter
 from collections.abc import Sequence
 
@@ -12,6 +10,7 @@ from pyspark.sql import Column
 
 from carecorpus.functions.batches import map_batches
 from carecorpus.functions.sql import Sql
+from carecorpus.functions.words import WordwiseTokenizer, count_tokens, word_hashes, words_in
 
 # Similarities that are equal but for floating-point noise must compare as equal.
 _SIMILARITY_DECIMALS = 12
@@ -37,49 +36,51 @@ def best_cosines(vector: Sql, groups: Sequence[Sequence[Sequence[float]]]) -> Co
     return map_batches(vector_cosines, "array<double>", vector)
 
 
-def best_word_cosines(words: Sql, groups: Sequence[Sequence[str]]) -> Column:
+def best_word_cosines(text: Sql, groups: Sequence[Sequence[str]]) -> Column:
     """For each group of sentences, the greatest cosine of exact word counts; 0 without words."""
-    bags = [Counter(re.findall(r"\w+", text.lower())) for group in groups for text in group]
+    bags = [Counter(words_in(sentence)) for group in groups for sentence in group]
     vocabulary = sorted(set().union(*bags))
     examples = _unit_rows(np.array([[bag[word] for word in vocabulary] for bag in bags], float))
     sizes = [len(group) for group in groups]
+    tokenize = WordwiseTokenizer(words_in)
 
-    def word_cosines(lists: pa.Array) -> pa.Array:
-        rows, numbers, counts, distinct = _word_counts(lists)
-        norms = np.sqrt(np.bincount(rows, counts**2, len(lists)))
+    def word_cosines(texts: pa.Array) -> pa.Array:
+        rows, numbers, counts, distinct = count_tokens(tokenize(texts))
+        norms = np.sqrt(np.bincount(rows, counts**2, len(texts)))
         places = pc.index_in(distinct, pa.array(vocabulary, pa.string())).fill_null(-1)
         columns = places.to_numpy()[numbers]
         known = columns >= 0
         rows, columns, shares = rows[known], columns[known], counts[known] / norms[rows[known]]
-        cosines = [np.bincount(rows, shares * example[columns], len(lists)) for example in examples]
+        cosines = [np.bincount(rows, shares * example[columns], len(texts)) for example in examples]
         return _best_per_group(np.column_stack(cosines), sizes)
 
-    return map_batches(word_cosines, "array<double>", words)
+    return map_batches(word_cosines, "array<double>", text)
 
 
-def hashed_vector(words: Sql, dimensions: int) -> Column:
-    """Word counts hashed to a vector of length 1, or to zeros for no words.
+def hashed_words(text: Sql, dimensions: int) -> Column:
+    """The number of `words` in a text, and their counts hashed to a `vector` of length 1 (or 0).
 
     Each word also gets a sign, so that collisions cancel on average and cosines stay unbiased
     (Weinberger et al., "Feature hashing for large scale multitask learning", 2009).
     """
+    tokenize = WordwiseTokenizer(word_hashes, pa.int64())
 
-    def hash_words(lists: pa.Array) -> pa.Array:
-        rows, numbers, counts, distinct = _word_counts(lists)
-        hashes = np.array([zlib.crc32(word.encode()) for word in distinct.to_pylist()], np.int64)
-        cells = rows * dimensions + hashes[numbers] % dimensions
-        signs = 1 - 2 * (hashes[numbers] >> 31)
+    def hash_words(texts: pa.Array) -> pa.Array:
+        lists = tokenize(texts)
+        hashes = lists.flatten().to_numpy()
+        cells = lists.value_parent_indices().to_numpy() * dimensions + hashes % dimensions
 
-        def scatter(values: np.ndarray) -> np.ndarray:
-            return np.bincount(cells, values, len(lists) * dimensions).reshape(-1, dimensions)
+        def scatter(weights: np.ndarray | None) -> np.ndarray:
+            return np.bincount(cells, weights, len(texts) * dimensions).reshape(-1, dimensions)
 
-        matrix = scatter(signs * counts)
+        matrix = scatter(1 - 2 * (hashes >> 31))
         cancelled = ~matrix.any(axis=1)
         if cancelled.any():
-            matrix[cancelled] = scatter(counts)[cancelled]
-        return rows_as_lists(_unit_rows(matrix).astype(np.float32))
+            matrix[cancelled] = scatter(None)[cancelled]
+        vectors = rows_as_lists(_unit_rows(matrix).astype(np.float32))
+        return pa.StructArray.from_arrays([lists.value_lengths(), vectors], ["words", "vector"])
 
-    return map_batches(hash_words, "array<float>", words)
+    return map_batches(hash_words, "words int, vector array<float>", text)
 
 
 def rows_as_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
@@ -89,14 +90,6 @@ def rows_as_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.A
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=mask)
 
 
-def _word_counts(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """Sparse counts as parallel arrays of row, word number and count, and the numbered words."""
-    encoded = lists.flatten().dictionary_encode()
-    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
-    cells, counts = np.unique(rows << 32 | encoded.indices.to_numpy(), return_counts=True)
-    return cells >> 32, cells & 0xFFFFFFFF, counts, encoded.dictionary
-
-
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     norms = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(norms > 0, norms, 1)

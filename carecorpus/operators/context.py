@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from carecorpus.frames import derive
 from carecorpus.functions.batches import map_batches, once_per_worker
 from carecorpus.functions.sql import literal
-from carecorpus.functions.text import words
 from carecorpus.functions.vectors import (
     best_cosines,
     best_word_cosines,
-    hashed_vector,
+    hashed_words,
     rows_as_lists,
 )
 from carecorpus.models import Encoder, Model
@@ -29,16 +28,18 @@ WORD_COUNT_THRESHOLD = 0.2
 def embed_text(
     df: DataFrame, text: str, output: str = "vector", encoder: Model[Encoder] | None = None
 ) -> DataFrame:
-    """Add a vector for each text: the caller's encoder's, or else its hashed word counts."""
+    """Add each text's number of `words` and a vector: the encoder's, or its hashed word counts."""
+    hashed = df.withColumn("_hashed", hashed_words(text, HASHED_DIMENSIONS))
+    embedded = derive(hashed, words="_hashed.words", **{output: "_hashed.vector"}).drop("_hashed")
     if encoder is None:
-        return df.withColumn(output, hashed_vector(words(text), HASHED_DIMENSIONS))
+        return embedded
     load = once_per_worker(encoder.load)
 
     def encode(texts: pa.Array) -> pa.Array:
         return rows_as_lists(np.asarray(load()(texts.fill_null("").to_pylist()), np.float32))
 
     vectors = map_batches(encode, "array<float>", text, batch_rows=encoder.batch_size)
-    return df.withColumn(output, vectors)
+    return embedded.withColumn(output, vectors)
 
 
 def classify_context(
@@ -63,7 +64,7 @@ def classify_context_by_words(
 ) -> DataFrame:
     """As `classify_context`, from the words that a text shares with the prototype sentences."""
     sentences = [[p.sentence for p in group] for group in _by_class(prototypes)]
-    return _classify(df, best_word_cosines(words(text), sentences), threshold)
+    return _classify(df, best_word_cosines(text, sentences), threshold)
 
 
 def _by_class(prototypes: Sequence[Prototype]) -> list[list[Prototype]]:

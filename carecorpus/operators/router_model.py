@@ -14,6 +14,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ from carecorpus.frames import aggregate
 from carecorpus.functions.batches import map_batches
 from carecorpus.functions.draws import random_bits
 from carecorpus.functions.sql import Sql
-from carecorpus.functions.text import words
+from carecorpus.functions.words import WordwiseTokenizer, word_hashes
 from carecorpus.sources.sinks import current_output
 
 log = logging.getLogger(__name__)
@@ -57,7 +58,7 @@ class Router:
     weights: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES))
 
     def margin(self, features: Sql) -> Column:
-        """The log-odds of the medical domain, given a text's `word_features`."""
+        """The log-odds of the medical domain, given a text's feature numbers."""
         shared = SparkSession.active().sparkContext.broadcast(self.weights)
 
         def router_margin(lists: pa.Array) -> pa.Array:
@@ -92,10 +93,18 @@ def load_router_if_possible(spark: SparkSession, path: str | None) -> Router | N
         return None
 
 
-def word_features(text: Sql) -> Sql:
-    """The feature numbers of the text's distinct words, and that of the intercept."""
-    numbers = f"transform({words(text)}, word -> pmod(hash(word), {WORD_FEATURES}))"
-    return f"array_append(array_distinct({numbers}), {WORD_FEATURES})"
+def with_features(df: DataFrame, text: Sql) -> DataFrame:
+    """Add `features`: a number for each distinct word of the text, and the intercept's."""
+    tokenize = WordwiseTokenizer(word_hashes, pa.int64())
+
+    def word_features(texts: pa.Array) -> pa.Array:
+        hashes, starts = tokenize(texts), np.arange(len(texts) + 1) * FEATURES
+        words = starts[hashes.value_parent_indices()] + hashes.flatten().to_numpy() % WORD_FEATURES
+        cells = np.sort(pc.unique(np.append(words, starts[:-1] + WORD_FEATURES)))
+        offsets = np.searchsorted(cells, starts).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, (cells % FEATURES).astype(np.int32))
+
+    return df.withColumn("features", map_batches(word_features, "array<int>", text))
 
 
 def train_epochs(

@@ -9,7 +9,7 @@ from carecorpus.frames import derive
 from carecorpus.functions.sql import Sql, is_finite, literal
 from carecorpus.functions.text import count_contained, lower_or_empty
 from carecorpus.lexicons import MEDICAL_KEYWORDS, MENTAL_HEALTH_KEYWORDS
-from carecorpus.operators.router_model import Router, word_features
+from carecorpus.operators.router_model import Router, with_features
 
 KEYWORD_CONFIDENCE = 0.7
 TIE_CONFIDENCE = 0.5
@@ -40,12 +40,12 @@ def route(df: DataFrame, text: Sql = "query_text", router: Router | None = None)
     """Add `domain`, its `predicted_label` and `confidence`: by the router, or else by keywords."""
     if router is None:
         return route_by_keywords(df, text).drop("mental_score", "medical_score", "undecided")
-    return route_by_features(df, router, word_features(text))
+    return route_by_features(with_features(df, text), router).drop("features")
 
 
-def route_by_features(df: DataFrame, router: Router, features: Sql = "features") -> DataFrame:
-    """Route by a trained router, given each text's `word_features`."""
-    return _route_by_margin(df.withColumn("_margin", router.margin(features)))
+def route_by_features(df: DataFrame, router: Router) -> DataFrame:
+    """Route by a trained router, given the rows of `with_features`."""
+    return _route_by_margin(df.withColumn("_margin", router.margin("features")))
 
 
 def route_from_logits(df: DataFrame, logits: Sql = "router_logits") -> DataFrame:

@@ -53,7 +53,7 @@ def tag_entities(
     error in either model fails the job, because an untagged text would be released unredacted.
     """
     embedded = embed_text(_tagged_windows(pairs, tagger), "window_text", "context_vector", encoder)
-    return embedded.drop("span_text", "window_start", "window_text")
+    return embedded.drop("span_text", "window_start", "window_text", "words")
 
 
 def attach_tagged_entities(

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from carecorpus.constants import TEST, TRAIN, VALIDATION
-from carecorpus.frames import derive, small_table
+from carecorpus.frames import small_table
 from carecorpus.operators.model_metrics import classification_metrics
 from carecorpus.operators.records import in_splits, routing_examples
 from carecorpus.operators.router_model import (
@@ -13,7 +13,7 @@ from carecorpus.operators.router_model import (
     Router,
     RouterTraining,
     train_epochs,
-    word_features,
+    with_features,
 )
 from carecorpus.operators.routing import route_by_features
 from carecorpus.session import run_together
@@ -43,7 +43,7 @@ def train_router(
     `Router.load` accepts the output folder.
     """
     spark = lines.sparkSession
-    featured = derive(routing_examples(lines), features=word_features("question"))
+    featured = with_features(routing_examples(lines), "question")
     examples = materialize(featured.drop("question"), "router-examples")
 
     with new_run(spark, output) as run:

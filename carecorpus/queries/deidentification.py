@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carecorpus.constants import PAIR_KEY, TEXT_FIELDS
 from carecorpus.frames import derive
-from carecorpus.functions.text import words
 from carecorpus.lexicons import IDENTIFIER_PATTERNS
 from carecorpus.models import CUE_TAGGER, Encoder, Model, Tagger
 from carecorpus.operators import audit, context, mentions, redaction
@@ -82,7 +81,7 @@ def embed_windows(
 ) -> DataFrame:
     """A vector for each mention's window: hashed word counts, unless an encoder is given."""
     embedded = context.embed_text(_windows(Tables(spark, data_dir)), "window_text", encoder=encoder)
-    return embedded.selectExpr("mention_id", f"size({words('window_text')}) AS words", "vector")
+    return embedded.select("mention_id", "words", "vector")
 
 
 def classify_context(spark: SparkSession, data_dir: str) -> DataFrame:

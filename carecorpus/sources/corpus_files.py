@@ -42,7 +42,10 @@ def read_corpus(spark: SparkSession, files: CorpusFiles) -> DataFrame:
         rows = number_in_file_order(with_file_positions(rows), row_id)
     if files.format == "json":
         rows = _json_fields(rows, files)
-    return harmonize(rows, files.source, files.question, files.answer, row_id)
+    pairs = harmonize(rows, files.source, files.question, files.answer, row_id)
+    refusal = literal(f"Source {files.source} holds a row without {row_id}")
+    checked_id = f"coalesce(row_id, raise_error({refusal})) AS row_id"
+    return pairs.selectExpr("source", checked_id, "question", "answer")
 
 
 def read_sources(spark: SparkSession, datasets: Sequence[CorpusFiles]) -> DataFrame:

@@ -26,8 +26,7 @@ _STRICT_JSON = {
 }
 
 _STATUS = f"""CASE
-    WHEN {is_blank("line")} THEN 'blank'
-    WHEN _object IS NULL THEN 'malformed'
+    WHEN _object IS NULL THEN if({is_blank("line")}, 'blank', 'malformed')
     WHEN schema_of_variant(_object.text) = 'STRING' AND schema_of_variant(_object.source) = 'STRING'
         THEN 'ok'
     ELSE 'incomplete'

@@ -76,7 +76,7 @@ def test_default_and_strict_redaction(pairs_of):
 
 
 def test_a_long_text_is_redacted_to_its_end(pairs_of):
-    filler = "x" * 100_000
+    filler = "x" * 100_000 + " case" + " " * 100_000 + "of 1234567"
     pairs = pairs_of([("s", 1, "é 555-123-4567 " * 3000, f"{filler} a@b.co")])
     assert_rows(deidentify(pairs), [("s", 1, "é [PHONE] " * 3000, f"{filler} [EMAIL]", 3001)])
 

@@ -105,6 +105,9 @@ def test_bad_sources_fail_clearly(spark, tmp_path):
     with pytest.raises(PySparkException, match="no JSON object") as failure:
         read_corpus(spark, CorpusFiles("s", str(tmp_path))).collect()
     assert "private" not in str(failure.value)
+    (tmp_path / "no_id.jsonl").write_text('{"question": "q", "answer": "a"}')
+    with pytest.raises(PySparkException, match="without row_id"):
+        read_corpus(spark, CorpusFiles("s", str(tmp_path / "no_id.jsonl"))).collect()
 
 
 @pytest.fixture

@@ -3,6 +3,7 @@
 import re
 import sys
 
+import pyarrow as pa
 import pytest
 import regex
 from hypothesis import example, given, settings
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from carecorpus.functions import cleanup, templates, text
 from carecorpus.functions.porter import stem
 from carecorpus.functions.sql import literal
+from carecorpus.functions.words import WordwiseTokenizer, words_in
 from carecorpus.lexicons import PROMOTION_PATTERNS
 from tests.support import random_texts, values_of
 
@@ -40,7 +42,6 @@ def test_case_folding_keeps_every_offset(spark):
         (text.strip, {"\xa0\t a b　\n": "a b", "": "", None: None}),
         (text.collapse_space, {" a \t b\nc ": "a b c", "\n": ""}),
         (text.fold_case, {"İĞNE": "iğne", "ΟΔΟΣ": "οδοσ", "µG": "μg"}),
-        (text.words, {"Don't_ m² éa": ["don", "t_", "m²", "e", "a"], None: []}),
         (text.normalize, {"It's OK & fine!!!": "its ok  fine!", "😀 A.'. b?!?": " a. b?!?"}),
         (templates.record_question, {"Question: QuesQuestion:tion: a?\nAnswer: b": "Question: a?"}),
         (templates.record_answer, {"Question: a?\nAnswer: b Answer: c": "b", "no marker": ""}),
@@ -72,6 +73,15 @@ def test_worked_examples(spark, function, cases):
     assert values_of(spark, function("text"), list(cases)) == list(cases.values())
 
 
+def test_tokenizing_word_by_word_equals_tokenizing_whole_texts():
+    pieces = ["Don't", "_", " ", " ", "\n", "m²", "İ", "ΟΣ", "\N{COMBINING ACUTE ACCENT}", "😀"]
+    texts = [None, *random_texts(pieces, count=2000, longest=8)]
+    tokenize = WordwiseTokenizer(words_in, max_cached=50)
+    for batch in (pa.array(texts), pa.array(texts).slice(1000)):
+        assert tokenize(batch).to_pylist() == [words_in(it or "") for it in batch.to_pylist()]
+    assert words_in("Don't_ m² İa") == ["don", "t_", "m²", "i", "a"]
+
+
 def test_whole_phrases_respect_unicode_word_characters(spark):
     cases = {"self-harm": True, "harmless": False, "harm²": False, "𝒜harm": False, "😀harm": True}
     found = values_of(spark, text.contains_whole("text", ["harm"]), list(cases))
