@@ -5,8 +5,8 @@ from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from carecorpus.functions.regex import unicode_regex
-from carecorpus.functions.spans import NO_SPANS, last_end, make_span
-from carecorpus.functions.sql import Sql, bind, literal
+from carecorpus.functions.spans import make_span
+from carecorpus.functions.sql import Sql, bind, literal, running_values
 from carecorpus.functions.text import all_matches, has_match
 from carecorpus.lexicons import IDENTIFIER_PATTERNS, STRICT_IDENTIFIER_PATTERNS
 
@@ -57,42 +57,46 @@ def find_identifiers(text: Sql, patterns: Mapping[str, str]) -> Sql:
     with the gap before it, and the lengths of these strides add up to its offsets.
     """
 
-    def strides(regex: str) -> Sql:
-        return all_matches(text, rf"\G(?s:.*?)(?:{regex})")
+    def hit(number: int, label: str, regex: str, matches: Sql) -> Sql:
+        strides = all_matches(text, rf"\G(?s:.*?)(?:{regex})")
+        about = f"{number} AS pattern, {literal(label)} AS label"
+        return f"array(struct({about}, {matches} AS matches, {strides} AS strides))"
 
-    end = f"{last_end('found')} + length(stride)"
-    start = f"{end} - length(hit.matches[size(found)])"
-    span = make_span(start, end, "hit.label", pattern="hit.pattern")
+    ends = running_values("hit.strides", lambda end, stride: f"{end} + length({stride})")
+    span = make_span("stop - length(found)", "stop", "hit.label", pattern="hit.pattern")
     return f"""flatten(transform(
-        {_scan(text, patterns, strides)},
-        hit -> aggregate(hit.detail, {NO_SPANS}, (found, stride) -> array_append(found, {span}))
+        {_scan(text, patterns, hit)},
+        hit -> zip_with(hit.matches, slice({ends}, 2, size(hit.matches)), (found, stop) -> {span})
     ))"""
 
 
-def pattern_hits(text: Sql, patterns: Mapping[str, str]) -> Sql:
-    """A struct of `label` and `matches` for each pattern that matches the text."""
-    return _scan(text, patterns, lambda _: "NULL")
+def count_identifiers(text: Sql, patterns: Mapping[str, str]) -> Sql:
+    """A struct of `label` and the number of `matches` for each pattern that matches the text."""
 
+    def count(_number: int, label: str, _regex: str, matches: Sql) -> Sql:
+        return f"array(struct({literal(label)} AS label, size({matches}) AS matches))"
 
-def _scan(text: Sql, patterns: Mapping[str, str], detail: Callable[[str], Sql]) -> Sql:
-    """Per matching pattern: its number, its label, its matches and `detail(regex)`."""
+    return _scan(text, patterns, count)
 
-    def hit(number: int, label: str, regex: str) -> Sql:
-        about = f"{number} AS pattern, {literal(label)} AS label, {detail(regex)} AS detail"
+
+def _scan(text: Sql, patterns: Mapping[str, str], describe: Callable[..., Sql]) -> Sql:
+    """The arrays `describe(number, label, regex, matches)` of all matching patterns, joined."""
+
+    def results(number: int, label: str, regex: str) -> Sql:
         return bind(
             all_matches(text, regex),
-            lambda matches: f"if(size({matches}) > 0, struct({about}, {matches} AS matches), NULL)",
+            lambda it: f"if(size({it}) > 0, {describe(number, label, regex, it)}, array())",
         )
 
-    hits_by_cue = defaultdict(list)
+    by_cue = defaultdict(list)
     for number, (label, pattern) in enumerate((patterns or _NO_PATTERNS).items(), start=1):
         cue, regex = _with_shortcuts(pattern)
-        hits_by_cue[cue].append(hit(number, label, unicode_regex(regex, "i")))
+        by_cue[cue].append(results(number, label, unicode_regex(regex, "i")))
     groups = [
-        f"if({_has_cue(text, cue)}, array({', '.join(hits)}), array())"
-        for cue, hits in hits_by_cue.items()
+        f"if({_has_cue(text, cue)}, concat({', '.join(group)}), array())"
+        for cue, group in by_cue.items()
     ]
-    return f"filter(concat({', '.join(groups)}), hit -> hit IS NOT NULL)"
+    return f"concat({', '.join(groups)})"
 
 
 def _with_shortcuts(pattern: str) -> tuple[str, str]:

@@ -4,7 +4,10 @@ Offsets are 0-based, end-exclusive code points. A text's spans stay in an array
 resolving and replacing them needs no shuffle.
 """
 
-from carecorpus.functions.sql import Sql, is_one_of
+from collections.abc import Callable
+
+from carecorpus.functions.sql import Sql, bind, is_one_of, running_values
+from carecorpus.functions.text import all_matches
 from carecorpus.lexicons import CLINICAL_LABELS
 
 # The fields are in order of precedence, so a plain sort ranks spans: leftmost, then longest, then
@@ -17,6 +20,8 @@ NO_SPANS = f"CAST(array() AS array<{SPAN_TYPE}>)"
 
 CONTEXT_RADIUS = 200
 
+_BLOCK_CHARS = 2048
+
 
 def make_span(
     start_char: Sql,
@@ -39,9 +44,20 @@ def changed_span(span: Sql, **changes: Sql) -> Sql:
     return make_span(**{name: f"{span}.{name}" for name in names} | changes)
 
 
-def text_between(text: Sql, start: Sql, end: Sql) -> Sql:
-    """The text between two offsets."""
-    return f"substr({text}, {start} + 1, {end} - ({start}))"
+def text_blocks(text: Sql) -> Sql:
+    """The text in blocks of equal length, from which many pieces can be cut cheaply.
+
+    `substr` walks a UTF-8 text from its start, so it would read a long one again for every span.
+    """
+    blocks = all_matches(text, f"(?s).{{1,{_BLOCK_CHARS}}}+")
+    return f"if(octet_length({text}) <= {_BLOCK_CHARS}, array({text}), {blocks})"
+
+
+def text_between(blocks: Sql, start: Sql, end: Sql) -> Sql:
+    """What lies between two offsets of `text_blocks`."""
+    first, last = (f"int(({offset}) div {_BLOCK_CHARS})" for offset in (start, end))
+    nearby = f"concat_ws('', slice({blocks}, {first} + 1, {last} - {first} + 1))"
+    return f"substr({nearby}, ({start}) % {_BLOCK_CHARS} + 1, {end} - ({start}))"
 
 
 def window_start(start: Sql, radius: int = CONTEXT_RADIUS) -> Sql:
@@ -49,14 +65,9 @@ def window_start(start: Sql, radius: int = CONTEXT_RADIUS) -> Sql:
     return f"greatest({start} - {radius}, 0)"
 
 
-def window_text(text: Sql, start: Sql, end: Sql, radius: int = CONTEXT_RADIUS) -> Sql:
+def window_text(blocks: Sql, start: Sql, end: Sql, radius: int = CONTEXT_RADIUS) -> Sql:
     """The span with up to `radius` characters on either side."""
-    return text_between(text, window_start(start, radius), f"{end} + {radius}")
-
-
-def last_end(spans: Sql) -> Sql:
-    """Where the last of the spans ends; 0 for none."""
-    return f"coalesce(try_element_at({spans}, -1).end_char, 0)"
+    return text_between(blocks, window_start(start, radius), f"{end} + {radius}")
 
 
 def resolve_overlaps(spans: Sql) -> Sql:
@@ -65,21 +76,35 @@ def resolve_overlaps(spans: Sql) -> Sql:
     Going by precedence, a span is kept if it is clear of the last kept one. If not, a disease or
     chemical takes that one's place, and any other span is dropped and blocks nothing.
     """
-    return f"""aggregate(sort_array({spans}), {NO_SPANS}, (kept, span) -> CASE
-        WHEN span.start_char >= {last_end("kept")} THEN array_append(kept, span)
-        WHEN {is_one_of("span.label", CLINICAL_LABELS)} THEN {_replace_last("kept", "span")}
-        ELSE kept
-    END)"""
+
+    def is_taken(reach: Sql, span: Sql) -> Sql:
+        return f"{span}.start_char >= {reach} OR {is_one_of(f'{span}.label', CLINICAL_LABELS)}"
+
+    def reach_after(reach: Sql, span: Sql) -> Sql:
+        return f"if({is_taken(reach, span)}, {span}.end_char, {reach})"
+
+    def not_evicted(taken: Sql) -> Sql:
+        next_is_clear = f"coalesce(get({taken}, number + 1).clear, true)"
+        return f"filter({taken}, (step, number) -> {next_is_clear}).span"
+
+    def winners(steps: Sql) -> Sql:
+        return bind(f"filter({steps}, step -> {is_taken('step.reach', 'step.span')})", not_evicted)
+
+    return _sweep(spans, reach_after, winners)
 
 
 def merge_overlaps(spans: Sql) -> Sql:
     """Disjoint regions in text order, each its first span stretched over all that overlap it."""
-    furthest = f"greatest({last_end('regions')}, span.end_char)"
-    stretched = changed_span("element_at(regions, -1)", end_char=furthest)
-    return f"""aggregate(sort_array({spans}), {NO_SPANS}, (regions, span) -> CASE
-        WHEN span.start_char >= {last_end("regions")} THEN array_append(regions, span)
-        ELSE {_replace_last("regions", stretched)}
-    END)"""
+
+    def regions(steps: Sql) -> Sql:
+        def stretched(firsts: Sql) -> Sql:
+            end = f"coalesce(get({firsts}, number + 1).reach, array_max({steps}.span.end_char))"
+            region = changed_span("step.span", end_char=end)
+            return f"transform({firsts}, (step, number) -> {region})"
+
+        return bind(f"filter({steps}, step -> step.clear)", stretched)
+
+    return _sweep(spans, lambda reach, span: f"greatest({reach}, {span}.end_char)", regions)
 
 
 def redacted_only(spans: Sql) -> Sql:
@@ -89,20 +114,29 @@ def redacted_only(spans: Sql) -> Sql:
 
 def replace_spans(text: Sql, spans: Sql) -> Sql:
     """The text with each of the disjoint, ordered spans replaced by its placeholder."""
-    previous_end = f"coalesce(get({spans}, number - 1).end_char, 0)"
-    gap = text_between(text, previous_end, "span.start_char")
-    return f"""if(size({spans}) = 0, {text}, concat(
-        array_join(transform({spans}, (span, number) -> concat({gap}, span.placeholder)), ''),
-        substr({text}, {last_end(spans)} + 1)
-    ))"""
+
+    def replaced(blocks: Sql) -> Sql:
+        previous_end = f"coalesce(get({spans}, number - 1).end_char, 0)"
+        gap = text_between(blocks, previous_end, "span.start_char")
+        return f"transform({spans}, (span, number) -> concat({gap}, span.placeholder))"
+
+    pieces = bind(text_blocks(text), replaced)
+    rest = f"substr({text}, element_at({spans}, -1).end_char + 1)"
+    return f"if(size({spans}) = 0, {text}, concat_ws('', {pieces}, {rest}))"
 
 
-def covered_chars(target: Sql, spans: Sql) -> Sql:
-    """How many characters of one span lie inside the disjoint others."""
-    end = f"least({target}.end_char, other.end_char)"
-    start = f"greatest({target}.start_char, other.start_char)"
-    return f"aggregate({spans}, 0, (covered, other) -> covered + greatest({end} - {start}, 0))"
+def _sweep(spans: Sql, reach_after: Callable[[Sql, Sql], Sql], choose: Callable[[Sql], Sql]) -> Sql:
+    """Visit the spans by precedence and `choose` from the steps; a lone span needs no choice.
+
+    A step holds a `span`, the `reach` of those before it, and whether it is `clear` of that.
+    """
 
+    def swept(ranked: Sql) -> Sql:
+        steps = f"""zip_with(
+            {ranked},
+            slice({running_values(ranked, reach_after)}, 1, size({ranked})),
+            (span, reach) -> struct(span AS span, reach AS reach, span.start_char >= reach AS clear)
+        )"""
+        return f"if(size({ranked}) < 2, {ranked}, {bind(steps, choose)})"
 
-def _replace_last(spans: Sql, span: Sql) -> Sql:
-    return f"array_append(slice({spans}, 1, size({spans}) - 1), {span})"
+    return bind(f"sort_array({spans})", swept)

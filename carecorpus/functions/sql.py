@@ -41,6 +41,20 @@ def bind(value: Sql, body: Callable[[Sql], Sql]) -> Sql:
     return f"transform(array({value}), {variable} -> {body(variable)})[0]"
 
 
+def running_values(items: Sql, step: Callable[[Sql, Sql], Sql]) -> Sql:
+    """0, and then the integer `step(previous value, item)` for each item of an array.
+
+    The values are gathered in a string, since appending to an array copies it element by element.
+    """
+    value = step("state.value", "item")
+    return f"""aggregate(
+        {items},
+        struct(0 AS value, '0' AS trail),
+        (state, item) -> struct({value} AS value, concat(state.trail, ',', {value}) AS trail),
+        state -> CAST(split(state.trail, ',') AS array<int>)
+    )"""
+
+
 def is_one_of(value: Sql, values: Collection[str]) -> Sql:
     """Whether the value equals one of `values`."""
     return f"({value} IN ({', '.join(map(literal, values))}))" if values else "false"

@@ -5,9 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from carecorpus.constants import PAIR_KEY
-from carecorpus.frames import aggregate, compute_once, small_table
-from carecorpus.functions.identifiers import pattern_hits
-from carecorpus.functions.spans import covered_chars, redacted_only
+from carecorpus.frames import aggregate, compute_once, derive, small_table
+from carecorpus.functions.identifiers import count_identifiers
 from carecorpus.lexicons import IDENTIFIER_PATTERNS
 from carecorpus.operators.redaction import span_rows, usable_patterns
 
@@ -25,12 +24,7 @@ def redaction_totals(planned: DataFrame, mentions: DataFrame) -> DataFrame:
 
     `mentions` are all usable ones, since `planned` holds only those that could win an overlap.
     """
-    stages = planned.selectExpr(
-        *PAIR_KEY,
-        "stack(2, false, flatten(map_values(matches)), true, flatten(map_values(spans)))"
-        " AS (survived, _spans)",
-    )
-    spans = stages.selectExpr(*PAIR_KEY, "survived", "inline(_spans)").selectExpr(
+    spans = _span_history(planned).selectExpr(
         "source",
         "label",
         "survived",
@@ -54,18 +48,24 @@ def exposed_identifiers(planned: DataFrame) -> DataFrame:
 
     A match is `shielded` if it won its overlaps but was spared, and `overlapped` if it lost.
     """
-    covered = covered_chars("match", redacted_only("decided"))
-    exposures = f"""map_zip_with(matches, spans, (field, found, decided) -> transform(
-        found,
-        match -> struct(
-            match.start_char,
-            match.end_char,
-            match.label,
-            match.end_char - match.start_char - {covered} AS exposed_chars,
-            if(array_contains(decided, match), 'shielded', 'overlapped') AS reason
-        )
-    ))"""
-    return span_rows(planned, exposures).where("exposed_chars > 0")
+    # A match's exposure is the readable text before its end less that before its start. One sweep
+    # over these offsets and the redacted spans finds both, without pairing spans with each other.
+    edges = _span_history(planned).selectExpr(
+        *SPAN_COLUMNS,
+        "nvl2(placeholder, end_char - start_char, 0) AS removed",
+        "survived AND pattern > 0 AS won",
+        "explode(if(survived, map(start_char, 0), map(start_char, -1, end_char, 1)))"
+        " AS (edge, sign)",
+    )
+    so_far = "OVER (PARTITION BY source, row_id, field ORDER BY edge)"
+    beyond_edge = f"max(edge + removed) {so_far} - edge"
+    swept = derive(edges, readable=f"edge - sum(removed) {so_far} + {beyond_edge}")
+    return aggregate(
+        swept,
+        by=SPAN_COLUMNS,
+        exposed_chars="int(sum(sign * readable))",
+        reason="if(bool_or(won), 'shielded', 'overlapped')",
+    ).where("exposed_chars > 0")
 
 
 def pattern_coverage(
@@ -76,12 +76,12 @@ def pattern_coverage(
     An invalid pattern is left out of the scan and has null counts.
     """
     usable = usable_patterns(pairs.sparkSession, patterns)
-    by_text = f"transform(array(question, answer), text -> {pattern_hits('text', usable)})"
+    by_text = f"transform(array(question, answer), text -> {count_identifiers('text', usable)})"
     hits = compute_once(pairs, hits=f"flatten({by_text})").selectExpr("hits", "posexplode(hits)")
     counted = hits.selectExpr(
         "col.label",
         "true AS valid",
-        "size(col.matches) AS matches",
+        "col.matches",
         "1 AS texts",
         "int(array_position(hits.label, col.label) = pos + 1) AS rows",
     )
@@ -96,3 +96,9 @@ def pattern_coverage(
         texts_hit="sum(texts)",
         rows_hit="sum(rows)",
     )
+
+
+def _span_history(planned: DataFrame) -> DataFrame:
+    """A row for each pattern match, and another for each span that `survived` its overlaps."""
+    stages = "explode(map(false, matches, true, spans)) AS (survived, found)"
+    return span_rows(planned.selectExpr(*PAIR_KEY, stages), "found", key=[*PAIR_KEY, "survived"])

@@ -9,6 +9,7 @@ from carecorpus.functions.spans import (
     CONTEXT_RADIUS,
     make_span,
     text_between,
+    text_blocks,
     window_start,
     window_text,
 )
@@ -38,21 +39,26 @@ def usable_mentions(mentions: DataFrame, pairs: DataFrame) -> DataFrame:
     return measured.where(f"{_WELL_FORMED} AND end_char <= {length}").drop("_question", "_answer")
 
 
+def prepare_for_cutting(texts: DataFrame) -> DataFrame:
+    """Replace `text` by its `blocks` and `text_length`, once for all of its mentions."""
+    return derive(texts, blocks=text_blocks("text"), text_length="length(text)").drop("text")
+
+
 def cut_windows(mentions: DataFrame, radius: int = CONTEXT_RADIUS) -> DataFrame:
-    """The mentions within their `text_length`; their `text` gives way to span and window."""
+    """The mentions within their `text_length`; their `blocks` give way to span and window."""
     return derive(
         mentions.where(f"{_WELL_FORMED} AND end_char <= text_length"),
-        span_text=text_between("text", "start_char", "end_char"),
+        span_text=text_between("blocks", "start_char", "end_char"),
         window_start=window_start("start_char", radius),
-        window_text=window_text("text", "start_char", "end_char", radius),
-    ).drop("text", "text_length")
+        window_text=window_text("blocks", "start_char", "end_char", radius),
+    ).drop("blocks", "text_length")
 
 
 def mention_windows(
     mentions: DataFrame, pairs: DataFrame, radius: int = CONTEXT_RADIUS
 ) -> DataFrame:
     """The usable mentions, each with its `span_text`, `window_start` and `window_text`."""
-    texts = derive(text_rows(pairs), text_length="length(text)")
+    texts = prepare_for_cutting(text_rows(pairs))
     return cut_windows(salted_join(mentions, texts, _TEXT_KEY, "mention_id"), radius)
 
 

@@ -30,6 +30,7 @@ from carecorpus.functions.spans import (
     replace_spans,
     resolve_overlaps,
     text_between,
+    text_blocks,
     window_text,
 )
 from carecorpus.functions.sql import Sql, bind, identifier, literal, lookup
@@ -40,7 +41,7 @@ log = logging.getLogger(__name__)
 
 ENTITY_PLACEHOLDER = "[ANONYMIZED]"
 
-_SPAN_TEXT = text_between("text", "span.start_char", "span.end_char")
+_SPAN_TEXT = text_between("blocks", "span.start_char", "span.end_char")
 
 
 @dataclass(frozen=True)
@@ -91,10 +92,8 @@ def span_rows(df: DataFrame, spans: Sql, key: Sequence[str] = PAIR_KEY) -> DataF
 
 def span_texts(pairs: DataFrame, column: str) -> DataFrame:
     """One row per span of `matches` or `entities`, with its offsets, label and `span_text`."""
-    described = f"""map_zip_with({column}, {by_field()}, (field, found, text) -> transform(
-        found, span -> struct(span.start_char, span.end_char, span.label, {_SPAN_TEXT} AS span_text)
-    ))"""
-    return span_rows(pairs, described)
+    described = f"struct(span.start_char, span.end_char, span.label, {_SPAN_TEXT} AS span_text)"
+    return span_rows(pairs, _for_each_span(column, TEXT_FIELDS, described))
 
 
 def attach_entities(pairs: DataFrame, found: DataFrame) -> DataFrame:
@@ -125,18 +124,14 @@ def decide_redactions(
     df: DataFrame, rules: RedactionRules = DEFAULT_RULES, fields: Sequence[str] = TEXT_FIELDS
 ) -> DataFrame:
     """Give each of `spans` that must go its placeholder."""
-    window = window_text("text", "span.start_char", "span.end_char", rules.radius)
+    window = window_text("blocks", "span.start_char", "span.end_char", rules.radius)
 
     def needs_redaction(span_text: Sql) -> Sql:
         entity = EntityRules(span_text, window, "span.context", rules.protected)
         return entity.needs_redaction("span.label", rules.patterns)
 
     decided = f"if({bind(_SPAN_TEXT, needs_redaction)}, {_with_placeholder(rules)}, span)"
-    return compute_once(
-        df,
-        spans=f"""map_zip_with(spans, {by_field(fields=fields)},
-            (field, found, text) -> transform(found, span -> {decided}))""",
-    )
+    return compute_once(df, spans=_for_each_span("spans", fields, decided))
 
 
 def plan_redactions(
@@ -173,6 +168,13 @@ def deidentify(
     return apply_redactions(plan_redactions(df, rules, fields), fields).drop("spans")
 
 
+def _for_each_span(column: str, fields: Sequence[str], value: Sql) -> Sql:
+    """A map column with `value` in place of each `span`; it may cut pieces from `blocks`."""
+    blocks = text_blocks(f"{by_field(fields=fields)}[field]")
+    values = f"transform(array({blocks}), blocks -> transform(found, span -> {value}))[0]"
+    return f"transform_values({column}, (field, found) -> if(size(found) > 0, {values}, array()))"
+
+
 def _with_placeholder(rules: RedactionRules) -> Sql:
     labelled = lookup({label: f"[{label}]" for label in rules.patterns}, "span.label")
     return changed_span("span", placeholder=f"coalesce({labelled}, {literal(ENTITY_PLACEHOLDER)})")

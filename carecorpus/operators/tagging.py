@@ -7,12 +7,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from carecorpus.constants import PAIR_KEY, TEXT_FIELDS
-from carecorpus.frames import compute_once, derive
+from carecorpus.frames import compute_once
 from carecorpus.functions.batches import map_batches, once_per_worker
 from carecorpus.functions.sql import Sql, identifier, literal
 from carecorpus.models import Encoder, Model, Tagger
 from carecorpus.operators.context import classify_context, classify_context_by_words, embed_text
-from carecorpus.operators.mentions import attach_mentions, cut_windows
+from carecorpus.operators.mentions import attach_mentions, cut_windows, prepare_for_cutting
 from carecorpus.operators.redaction import by_field
 from carecorpus.policy import Prototype
 
@@ -75,7 +75,6 @@ def attach_tagged_entities(
 
 def _tagged_windows(pairs: DataFrame, tagger: Model[Tagger]) -> DataFrame:
     per_text = with_tags(pairs, tagger).selectExpr("*", f"explode({by_field()}) AS (field, text)")
-    texts = [*PAIR_KEY, "field", "text", "text_length"]
-    measured = derive(per_text, text_length="length(text)")
-    per_tag = measured.selectExpr(*texts, "posexplode(tags[field])")
+    texts = [*PAIR_KEY, "field", "blocks", "text_length"]
+    per_tag = prepare_for_cutting(per_text).selectExpr(*texts, "posexplode(tags[field])")
     return cut_windows(per_tag.selectExpr("bigint(pos) AS mention_id", *texts, "col.*"))

@@ -79,7 +79,9 @@ def test_contexts_by_words(table):
 def test_hashed_vectors_have_length_one_even_where_words_collide(table):
     texts = [f"a w{number}" for number in range(3000)]
     windows = table([(text,) for text in [*texts, "W7, A", "?!"]], "text string")
-    vectors = dict(rows_of(context.embed_text(windows, "text")))
+    embedded = context.embed_text(windows, "text").toArrow()
+    assert Counter(embedded["words"].to_pylist()) == {2: len(texts) + 1, 0: 1}
+    vectors = dict(rows_of(embedded, "text", "vector"))
     assert np.allclose(np.linalg.norm([vectors[text] for text in texts], axis=1), 1)
     assert vectors["W7, A"] == vectors["a w7"]
     assert vectors["?!"] == [0] * context.HASHED_DIMENSIONS

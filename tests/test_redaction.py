@@ -179,6 +179,20 @@ def test_windows_are_clipped_and_unusable_mentions_left_out(table, pairs_of):
     )
 
 
+def test_windows_of_a_long_text_equal_its_slices(table, pairs_of):
+    text = "".join(random.Random(2).choices("ab é😀\n", k=6144))
+    starts = [*range(0, len(text) - 3, 97), *range(2040, 2056), len(text) - 3]
+    mentions = table(
+        [("s", 1, "answer", start, start + 3) for start in starts],
+        "source string, row_id bigint, field string, start_char int, end_char int",
+    )
+    windows = mention_windows(mentions, pairs_of([("s", 1, None, text)]))
+    assert_rows(
+        windows.select("span_text", "window_text"),
+        [(text[start : start + 3], text[max(start - 200, 0) : start + 203]) for start in starts],
+    )
+
+
 def test_coverage_reports_patterns_that_cannot_be_used(pairs_of):
     pairs = pairs_of([("s", 1, "7 8", "9"), ("s", 2, None, "6"), ("s", 3, "none", "")])
     patterns = {"DIGIT": r"\d", "UNSEEN": "zz", "OPEN": "(", "EMPTY": r"\d*", "EDGE": r"\b"}

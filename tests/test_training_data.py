@@ -62,7 +62,7 @@ def test_encoding_by_word_equals_encoding_the_whole_text(encode):
     pieces = [" ", " ", "  ", "\n", "\t", "▁", "\xa0"]
     pieces += ["rest", "The", "12", ".", "é", "😀", "</s>", "猫"]
     texts = random_texts(pieces, count=20_000, longest=12)
-    assert default_tokenizer().load()(texts) == encode(texts)
+    assert default_tokenizer().load()(texts).to_pylist() == encode(texts)
 
 
 @pytest.mark.parametrize(
