@@ -24,13 +24,14 @@ from carecorpus.operators.mentions import attach_mentions
 from carecorpus.operators.redaction import DEFAULT_RULES, STRICT_RULES, RedactionRules
 from carecorpus.operators.router_model import RouterTraining, load_router_if_possible
 from carecorpus.operators.sampling import BALANCE_CAP
+from carecorpus.operators.tagging import attach_tagged_entities
 from carecorpus.plans import corpus, evaluation, responses, router, training_set
 from carecorpus.policy import SitePolicy, load_prototypes
 from carecorpus.session import build_session
 from carecorpus.sources.corpus_files import FORMATS, CorpusFiles, read_sources, report_loaded
 from carecorpus.sources.record_files import read_record_files
 from carecorpus.sources.schemas import TABLE_SCHEMAS
-from carecorpus.sources.storage import materialize
+from carecorpus.storage import materialize
 from carecorpus.streaming import monitoring
 from carecorpus.streaming.corpus import start_corpus_ingest
 from carecorpus.streaming.feeds import Feed, Schedule
@@ -42,8 +43,10 @@ _OPTIONS = {
     "format": {"choices": FORMATS, "default": "parquet", "help": "format of the source files"},
     "number-rows": {"action": "store_true", "help": "the sources have no row_id"},
     "mentions": {"help": "table of tagged entities; needs --prototypes"},
+    "tagger": {"help": "module:function that loads an entity tagger; needs --prototypes"},
+    "encoder": {"help": "module:function that loads the sentence encoder of the prototypes"},
     "prototypes": {"help": "table of example contexts"},
-    "gazetteer": {"help": "table of terms to tag, if there are no --mentions"},
+    "gazetteer": {"help": "table of terms to tag, instead of --mentions or --tagger"},
     "policy": {"required": True, "help": "table of the site's wording and protected names"},
     "strict": {"action": "store_true", "help": "use the strict patterns or crisis phrases"},
     "records": {"required": True, "help": "output of prepare-corpus, or a folder of JSON Lines"},
@@ -55,6 +58,7 @@ _OPTIONS = {
     "router": {"help": "output of train-router; without it, keywords route"},
     "basic": {"action": "store_true", "help": "leave replies uncleaned"},
     "judge-replies": {"help": "table of an outside judge's empathy ratings"},
+    "judge": {"help": "module:function that loads a judging model, instead of --judge-replies"},
     "limit": {"type": int, "help": "evaluate only this many of the first samples"},
     "seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of all random draws"},
     "feed": {"required": True, "help": "folder in which Parquet files arrive"},
@@ -65,7 +69,8 @@ _OPTIONS = {
     "output": {"required": True, "help": "folder for the results"},
 }
 
-_CORPUS = "counselling medical format number-rows mentions prototypes gazetteer policy strict seed"
+_ENTITIES = "mentions tagger encoder prototypes gazetteer"
+_CORPUS = f"counselling medical format number-rows {_ENTITIES} policy strict seed"
 _GUARDRAILS = "policy router basic strict seed"
 _STREAM = "output checkpoint interval"
 
@@ -128,7 +133,7 @@ class Job:
         source = self._completions("chat")
         responses.respond_batch(queries, source, self._guardrails(), self.options.output)
 
-    @_command("records completions model judge-replies limit", _GUARDRAILS, "output")
+    @_command("records completions model judge-replies judge limit", _GUARDRAILS, "output")
     def evaluate(self) -> DataFrame:
         """Answer the test questions and score the responses."""
         return evaluation.evaluate_model(
@@ -136,7 +141,7 @@ class Job:
             self._completions(TEST),
             self._guardrails(),
             self.options.output,
-            self._ratings(TEST),
+            _model(self.options.judge) or self._ratings(TEST),
             self.options.limit,
         )
 
@@ -204,16 +209,22 @@ class Job:
 
     def _entities(self) -> corpus.EntitySource | None:
         options = self.options
-        if options.mentions:
-            if not options.prototypes:
-                raise SystemExit("--mentions needs --prototypes")
-            prototypes = load_prototypes(self._table("context_prototypes", options.prototypes))
-            mentions = self._table("entity_mentions", options.mentions)
-            return partial(attach_mentions, mentions=classify_context(mentions, prototypes))
+        chosen = list(filter(None, (options.mentions, options.tagger, options.gazetteer)))
+        if not chosen:
+            return None
+        if len(chosen) > 1:
+            raise SystemExit("Give only one of --mentions, --tagger and --gazetteer")
         if options.gazetteer:
             gazetteer = self._table("gazetteer", options.gazetteer)
-            return partial(attach_gazetteer_entities, gazetteer=gazetteer)
-        return None
+            return lambda pairs: attach_gazetteer_entities(pairs, gazetteer)
+        if not options.prototypes:
+            raise SystemExit("--mentions and --tagger need --prototypes")
+        prototypes = load_prototypes(self._table("context_prototypes", options.prototypes))
+        if options.tagger:
+            tagger, encoder = _model(options.tagger), _model(options.encoder)
+            return lambda pairs: attach_tagged_entities(pairs, tagger, prototypes, encoder)
+        mentions = classify_context(self._table("entity_mentions", options.mentions), prototypes)
+        return lambda pairs: attach_mentions(pairs, mentions)
 
     def _rules(self) -> RedactionRules:
         rules = STRICT_RULES if self.options.strict else DEFAULT_RULES
@@ -240,7 +251,7 @@ class Job:
         if bool(self.options.model) == bool(self.options.completions):
             raise SystemExit("Give either --completions or --model")
         if self.options.model:
-            return completions.from_model(Model(pkgutil.resolve_name(self.options.model)))
+            return completions.from_model(_model(self.options.model))
         attempts = self._table("completions", self.options.completions)
         latest = completions.latest_attempts(attempts, origin)
         # A stream recomputes its static side for every batch.
@@ -257,6 +268,10 @@ class Job:
         return self.options.output, Schedule(self.options.checkpoint, self.options.interval)
 
 
+def _model(loader_name: str | None) -> Model | None:
+    return Model(pkgutil.resolve_name(loader_name)) if loader_name else None
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = argparse.ArgumentParser(prog="carecorpus", description=__doc__)

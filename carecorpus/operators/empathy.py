@@ -10,6 +10,8 @@ from carecorpus.functions.sql import Sql, bind, literal
 from carecorpus.functions.templates import fill
 from carecorpus.functions.text import count_contained, has_match, strip
 from carecorpus.lexicons import EMPATHY_PHRASES
+from carecorpus.models import LanguageModel, Model
+from carecorpus.operators.completions import from_model
 from carecorpus.policy import SitePolicy
 
 # In hundredths: the starting score, and the bonus for exceeding each of two word counts.
@@ -44,11 +46,14 @@ def judge_ratings(replies: DataFrame, origin: str) -> DataFrame:
 
     The rating is null if that reply is not a number, whatever earlier ones said.
     """
-    stripped = replies.where(f"origin = {literal(origin)}").selectExpr(
-        "request_id AS sample_id", "reply_id", f"{strip('reply')} AS reply"
-    )
-    rating = f"if({has_match('reply', _NUMBER)}, {_clamp('try_cast(reply AS double)')}, NULL)"
-    return aggregate(stripped, ["sample_id"], rating=f"max_by({rating}, reply_id)")
+    own = replies.where(f"origin = {literal(origin)}").withColumnRenamed("request_id", "sample_id")
+    return aggregate(own, ["sample_id"], rating=f"max_by({_rating('reply')}, reply_id)")
+
+
+def model_ratings(samples: DataFrame, policy: SitePolicy, judge: Model[LanguageModel]) -> DataFrame:
+    """As `judge_ratings`, from a caller's model; a failed call gives a null rating."""
+    replies = from_model(judge)(judge_prompts(samples, policy).select("sample_id", "prompt"))
+    return replies.selectExpr("sample_id", f"{_rating('completion')} AS rating")
 
 
 def score_empathy(samples: DataFrame, ratings: DataFrame | None = None) -> DataFrame:
@@ -70,6 +75,11 @@ def score_empathy(samples: DataFrame, ratings: DataFrame | None = None) -> DataF
     ).drop("rating")
 
 
+def _rating(reply: Sql) -> Sql:
+    number = strip(reply)
+    return f"if({has_match(number, _NUMBER)}, {_clamp(f'try_cast({number} AS double)')}, NULL)"
+
+
 def _exceeds(text: Sql, words: int) -> Sql:
     """Whether the text has more words than that; it is read only as far as needed."""
     return has_match(text, rf"(?U)\A\s*+(?:\S++\s++){{{words}}}+\S")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carecorpus.frames import aggregate, derive, small_table
 from carecorpus.functions.text import count_contained, lower_or_empty
 from carecorpus.lexicons import MEDICAL_KEYWORDS, MENTAL_HEALTH_KEYWORDS
-from carecorpus.sources.storage import materialize
+from carecorpus.storage import materialize
 
 INTERCEPT = "(intercept)"
 

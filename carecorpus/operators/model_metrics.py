@@ -65,10 +65,9 @@ def domain_weighted_loss(
     Examples without finite losses are skipped. Each list is summed before repeated rows are
     dropped, so no list is shuffled.
     """
-    # Most positions are masked. Compiled code drops them faster than a lambda could add them.
     summed = compute_once(
-        compute_once(outputs, unmasked="array_remove(token_loss, 0F)"),
-        loss="aggregate(unmasked, 0D, (total, loss) -> total + coalesce(loss, 0D))",
+        outputs,
+        loss="aggregate(token_loss, 0D, (total, loss) -> total + coalesce(loss, 0D))",
         size="size(token_loss)",
         weight=f"if(domain_label = 0, {literal(mental_health_weight)}, 1D)",
     )

@@ -26,7 +26,7 @@ from carecorpus.functions.batches import map_batches
 from carecorpus.functions.draws import random_bits
 from carecorpus.functions.sql import Sql
 from carecorpus.functions.words import WordwiseTokenizer, word_hashes
-from carecorpus.sources.sinks import current_output
+from carecorpus.storage import current_output
 
 log = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ from carecorpus.frames import aggregate, derive
 from carecorpus.functions.sql import Sql
 from carecorpus.functions.templates import chat_content
 from carecorpus.functions.tokens import Tokenizer
-from carecorpus.sources.storage import materialize
+from carecorpus.storage import materialize
 
 CAUSAL_LENGTH = 1024
 LABELED_LENGTH = 128

@@ -27,7 +27,7 @@ from carecorpus.operators.redaction import (
 from carecorpus.operators.sampling import RandomOrder, SplitShares, stratified_split
 from carecorpus.session import run_together
 from carecorpus.sources.sinks import Run, current_timestamp, new_run
-from carecorpus.sources.storage import materialize
+from carecorpus.storage import materialize
 
 EntitySource = Callable[[DataFrame], DataFrame]
 """Adds `entities` to pairs: from a mention table, a gazetteer or a tagger."""

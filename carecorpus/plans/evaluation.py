@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from carecorpus.constants import TEST
 from carecorpus.frames import derive
 from carecorpus.functions.sql import literal
+from carecorpus.models import LanguageModel, Model
 from carecorpus.operators.completions import CompletionSource
-from carecorpus.operators.empathy import score_empathy
+from carecorpus.operators.empathy import model_ratings, score_empathy
 from carecorpus.operators.evaluation import (
     MANUAL_REVIEW_COLUMNS,
     MANUAL_REVIEW_SIZE,
@@ -25,7 +26,7 @@ from carecorpus.operators.records import (
 from carecorpus.operators.sampling import take_first
 from carecorpus.session import run_together
 from carecorpus.sources.sinks import current_timestamp, new_run
-from carecorpus.sources.storage import materialize
+from carecorpus.storage import materialize
 
 
 def evaluate_model(
@@ -33,14 +34,15 @@ def evaluate_model(
     source: CompletionSource,
     guardrails: Guardrails,
     output: str,
-    ratings: DataFrame | None = None,
+    judge: DataFrame | Model[LanguageModel] | None = None,
     limit: int | None = None,
     review_size: int = MANUAL_REVIEW_SIZE,
 ) -> DataFrame:
     """Write `scores`, `summary`, `manual_review` and the `skipped` lines; return the summary.
 
-    Samples are the test records among the parsed `lines`, or the first `limit` of them. `source`
-    and `ratings` know a sample by its `line_id`. A failed sample scores 0 and stops nothing.
+    Samples are the test records among the parsed `lines`, or the first `limit` of them, and go by
+    their `line_id`. A failed one scores 0 and stops nothing. Empathy is rated by the `judge`, a
+    table of `judge_ratings` or a model, and by phrases where it gives no rating.
     """
     spark = lines.sparkSession
     lines = materialize(in_splits(lines, TEST), "test-lines")
@@ -59,6 +61,12 @@ def evaluate_model(
         "reference_answer",
         "domain",
     )
+    ratings = judge
+    if isinstance(judge, Model):
+        # The judge must see the very responses that are scored, not those of a second generation.
+        answered = materialize(answered, "answered")
+        ratings = model_ratings(answered, guardrails.policy, judge)
+
     with new_run(spark, output) as run:
         # Ratings are joined first, while the rows are still partitioned as for their completions.
         scored = run.write_table("scores", score_overlaps(score_empathy(answered, ratings)))

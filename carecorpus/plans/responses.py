@@ -28,10 +28,10 @@ def generate_completions(
 ) -> DataFrame:
     """Write and return `completions`: the model's raw output or its error for each query.
 
-    Storing them lets the guardrails be changed and rerun without paying for the model again.
+    `from_attempts` accepts the result, so guardrails can be rerun without paying for the model.
     """
     routed = route(distinct_queries(queries), router=guardrails.router)
     prompts = build_prompts(routed, guardrails.policy, no_links=not guardrails.basic)
-    outcomes = from_model(model)(prompts).select("query_id", "domain", "completion", "error")
+    outcomes = from_model(model)(prompts).select("query_id", "attempts", "completion", "error")
     with new_run(queries.sparkSession, output) as run:
         return run.write_table("completions", outcomes)

@@ -18,7 +18,7 @@ from carecorpus.operators.router_model import (
 from carecorpus.operators.routing import route_by_features
 from carecorpus.session import run_together
 from carecorpus.sources.sinks import Run, new_run
-from carecorpus.sources.storage import materialize
+from carecorpus.storage import materialize
 
 _METRICS_SCHEMA = (
     "stage string, split string, epoch int, examples bigint,"

@@ -8,8 +8,8 @@ from carecorpus.operators.records import to_finetune_records
 from carecorpus.plans import corpus
 from carecorpus.queries.deidentification import site_rules, stored_entities
 from carecorpus.sources.sinks import current_timestamp, new_run
-from carecorpus.sources.storage import work_folder
 from carecorpus.sources.tables import Tables
+from carecorpus.storage import work_folder
 
 EXPORT_TIMESTAMP = "2025-04-01T00:00:00"
 

@@ -15,8 +15,8 @@ from carecorpus.operators.tagging import attach_tagged_entities, tag_entities
 from carecorpus.plans.corpus import EntitySource
 from carecorpus.policy import SitePolicy
 from carecorpus.sources.sinks import new_run
-from carecorpus.sources.storage import work_folder
 from carecorpus.sources.tables import Tables
+from carecorpus.storage import work_folder
 
 # The default patterns and a malformed one, which shows how the report treats a mistake.
 CANDIDATE_PATTERNS = IDENTIFIER_PATTERNS | {"BROKEN": r"(\d{3}"}

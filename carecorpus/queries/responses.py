@@ -13,8 +13,8 @@ from carecorpus.operators import completions, guardrails, monitoring
 from carecorpus.operators.guardrails import Guardrails
 from carecorpus.operators.routing import route
 from carecorpus.plans import responses
-from carecorpus.sources.storage import work_folder
 from carecorpus.sources.tables import Tables
+from carecorpus.storage import work_folder
 
 
 def stored_completions(tables: Tables, origin: str = "chat") -> completions.CompletionSource:

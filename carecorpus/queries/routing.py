@@ -7,8 +7,8 @@ from carecorpus.operators import keyword_weights, model_metrics, records, routin
 from carecorpus.operators.guardrails import answerable
 from carecorpus.operators.router_model import load_router_if_possible
 from carecorpus.plans import router
-from carecorpus.sources.storage import work_folder
 from carecorpus.sources.tables import Tables
+from carecorpus.storage import work_folder
 
 
 def routing_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from carecorpus.operators.sampling import take_first
 from carecorpus.plans import evaluation as evaluation_plan
 from carecorpus.queries.responses import stored_completions
 from carecorpus.sources.sinks import new_run
-from carecorpus.sources.storage import work_folder
 from carecorpus.sources.tables import Tables
+from carecorpus.storage import work_folder
 
 EVALUATION_SUBSET = 300
 

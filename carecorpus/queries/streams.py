@@ -6,8 +6,8 @@ from carecorpus.constants import PAIR_KEY, TEXT_FIELDS
 from carecorpus.operators.completions import from_attempts, latest_attempts
 from carecorpus.operators.guardrails import Guardrails
 from carecorpus.queries.scoring import stored_ratings
-from carecorpus.sources.storage import materialize, work_folder
 from carecorpus.sources.tables import Tables
+from carecorpus.storage import materialize, work_folder
 from carecorpus.streaming import corpus, monitoring, responses
 from carecorpus.streaming.feeds import Feed, Schedule, replay
 
@@ -19,7 +19,8 @@ class _Backfill:
         self._folder = work_folder(spark, "backfill")
         self.tables = Tables(spark, data_dir)
         self.output = f"{self._folder}/output"
-        self.schedule = Schedule(f"{self._folder}/checkpoint")
+        cores = spark.sparkContext.defaultParallelism
+        self.schedule = Schedule(f"{self._folder}/checkpoint", partitions=cores)
 
     def feed(self, table: str) -> Feed:
         return replay(self.tables.read(table), f"{self._folder}/feeds/{table}")

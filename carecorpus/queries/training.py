@@ -15,8 +15,8 @@ from carecorpus.operators import (
 from carecorpus.plans import training_set
 from carecorpus.plans.corpus import CorpusSettings
 from carecorpus.queries.deidentification import site_rules, stored_entities
-from carecorpus.sources.storage import materialize, work_folder
 from carecorpus.sources.tables import Tables
+from carecorpus.storage import materialize, work_folder
 
 _LINE_ORDER = sampling.RandomOrder(["line_id"])
 _TOKEN_COLUMNS = ("input_ids", "attention_mask", "labels")
@@ -112,8 +112,7 @@ def token_budget_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_weighted_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language model's validation loss per epoch, with mental health weighted up."""
-    outputs = Tables(spark, data_dir).read("validation_outputs", spread=True)
-    return model_metrics.domain_weighted_loss(outputs)
+    return model_metrics.domain_weighted_loss(Tables(spark, data_dir).read("validation_outputs"))
 
 
 def _pairs(tables: Tables, *splits: str) -> DataFrame:

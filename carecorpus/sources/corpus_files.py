@@ -12,7 +12,7 @@ from carecorpus.functions.text import is_blank, strip
 from carecorpus.operators.cleaning import harmonize, union_sources
 from carecorpus.sources.positions import number_in_file_order, with_file_positions
 from carecorpus.sources.sinks import CSV_OPTIONS
-from carecorpus.sources.storage import matching_paths
+from carecorpus.storage import matching_paths
 
 log = logging.getLogger(__name__)
 

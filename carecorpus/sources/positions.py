@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from carecorpus.frames import aggregate, derive
-from carecorpus.sources.storage import materialize
+from carecorpus.storage import materialize
 
 _BLOCK = ["_file", "_block"]
 

@@ -11,8 +11,8 @@ from carecorpus.functions.sql import Sql, bind, literal
 from carecorpus.functions.templates import fill
 from carecorpus.functions.text import is_blank
 from carecorpus.sources.positions import number_in_file_order, with_file_positions
-from carecorpus.sources.sinks import RECORDS, current_output
-from carecorpus.sources.storage import matching_paths
+from carecorpus.sources.sinks import RECORDS
+from carecorpus.storage import current_output, matching_paths
 
 # Variant fields keep their JSON type, whereas a string field would accept `"text": 7` as "7".
 _ENVELOPE_SCHEMA = (

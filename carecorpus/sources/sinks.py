@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carecorpus.sources.schemas import FINETUNE_RECORD, SPLIT_CSV
-from carecorpus.sources.storage import Versions
+from carecorpus.storage import runs_in
 
 RECORDS = "records"
 CSV = "csv"
@@ -69,16 +69,10 @@ class Run:
 @contextmanager
 def new_run(spark: SparkSession, output: str) -> Iterator[Run]:
     """Begin a run in an output folder; it becomes the current one if the block succeeds."""
-    with Versions(spark, output, "run").begin() as version:
+    with runs_in(spark, output).begin() as version:
         yield Run(spark, version.path)
 
 
-def current_output(spark: SparkSession, location: str, name: str) -> str:
-    """The named output of the current run if `location` is a job's output folder, else itself."""
-    current = next(Versions(spark, location, "run").finished(), None)
-    return Run(spark, current.path).path(name) if current else location
-
-
 def current_timestamp() -> str:
     """The local time as it is written into records and reports."""
     return datetime.now().isoformat(timespec="seconds")

@@ -10,7 +10,7 @@ from carecorpus.operators.cleaning import standard_pairs
 from carecorpus.policy import Prototype, SitePolicy, load_prototypes
 from carecorpus.sources.record_files import parse_lines
 from carecorpus.sources.schemas import TABLE_SCHEMAS
-from carecorpus.sources.storage import size_up_to
+from carecorpus.storage import size_up_to
 
 # Spark gives a scan task at least 4 MiB of files, which suits cheap rows. These tables are
 # compressed text under regular expressions, where far less keeps a core busy.

@@ -51,6 +51,17 @@ class Versions:
         return f"{self.folder}/{self.prefix}-{'[0-9]' * _VERSION_DIGITS}"
 
 
+def runs_in(spark: SparkSession, output: str) -> Versions:
+    """The runs of a job in its output folder."""
+    return Versions(spark, output, "run")
+
+
+def current_output(spark: SparkSession, location: str, name: str) -> str:
+    """The named output of the newest finished run in `location`, or without runs `location`."""
+    current = next(runs_in(spark, location).finished(), None)
+    return f"{current.path}/{name}" if current else location
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`, which outlives any executor.
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from carecorpus.sources.schemas import TABLE_SCHEMAS
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MIN_ROWS_PER_FILE = 500
 
 
@@ -30,24 +31,34 @@ class Feed:
 class Schedule:
     """Where a stream keeps its progress, and how often it looks for files, such as "30 seconds".
 
-    Without an `interval` it works through what has arrived and then stops.
+    Without an `interval` it works through what has arrived and then stops. `partitions` replaces
+    the session's shuffle partitions for this stream. Each one commits its own state in every batch,
+    so about one per core is right. The number is fixed when a checkpoint is first used.
     """
 
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
 
     def append(self, stream: DataFrame, folder: str) -> StreamingQuery:
         """Append the stream to a Parquet table. Spark's file sink commits each batch once."""
-        return self._configure(stream.writeStream).format("parquet").start(folder)
+        writer = stream.writeStream.format("parquet").option("path", folder)
+        return self._start(stream.sparkSession, writer)
 
     def update(self, stream: DataFrame, write: Callable[[DataFrame], None]) -> StreamingQuery:
         """Pass each batch's new or changed rows to `write`, which may see a batch twice."""
-        writer = self._configure(stream.writeStream).outputMode("update")
-        return writer.foreachBatch(lambda batch, _: write(batch)).start()
+        writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: write(batch))
+        return self._start(stream.sparkSession, writer)
 
-    def _configure(self, writer: DataStreamWriter) -> DataStreamWriter:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        # A stream copies the session's settings as it starts, so they can be restored at once.
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, self.partitions or usual)
+        try:
+            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def replay(table: DataFrame, folder: str, batches: int = 3) -> Feed:

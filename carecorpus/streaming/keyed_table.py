@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from carecorpus.functions.sql import Sql
 from carecorpus.operators.skew import keep_greatest
-from carecorpus.sources.storage import Versions
+from carecorpus.storage import Versions
 
 
 @dataclass(frozen=True)

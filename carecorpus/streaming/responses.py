@@ -7,7 +7,7 @@ from carecorpus.operators.completions import CompletionSource, already_completed
 from carecorpus.operators.guardrails import Guardrails, answerable, distinct_queries, respond
 from carecorpus.plans.responses import RESPONSE_COLUMNS
 from carecorpus.sources.schemas import TABLE_SCHEMAS
-from carecorpus.sources.storage import materialize
+from carecorpus.storage import materialize
 from carecorpus.streaming.feeds import Feed, Schedule
 from carecorpus.streaming.keyed_table import KeyedTable
 

@@ -6,7 +6,7 @@ import pytest
 
 from carecorpus.cli import main
 from carecorpus.functions.tokens import Tokenizer
-from carecorpus.models import Model
+from carecorpus.models import ECHO_MODEL, Model
 from carecorpus.operators.completions import from_model
 from carecorpus.operators.guardrails import Guardrails
 from carecorpus.operators.redaction import RedactionRules
@@ -149,6 +149,16 @@ def test_evaluation_of_the_first_samples(lines_of, policy, tmp_path):
     assert {line["status"] for line in json_objects(run / "skipped")} == {"unanswered", "blank"}
 
 
+def test_a_judging_model_rates_empathy_and_phrases_step_in(lines_of, policy, tmp_path):
+    def rate(prompts):
+        return [{"Q: mood": " 0.9", "Q: ptsd": "high"}[prompt[:7]] for prompt in prompts]
+
+    lines = lines_of([("test", record_line(text, "a", "s")) for text in ("mood", "ptsd", "panic")])
+    job = lines, from_model(ECHO_MODEL), Guardrails(policy), str(tmp_path)
+    summary = evaluate_model(*job, judge=Model(lambda: rate))
+    assert_rows(summary.select("empathy_mean", "empathy_count"), [((0.9 + 0.3 + 0.3) / 3, 3)])
+
+
 def test_the_command_line_runs_from_sources_to_scores(spark, data_root, tmp_path, capsys):
     def stored(name):
         return str(data_root / "sf0.001" / f"{name}.parquet")

@@ -4,10 +4,11 @@ from collections import Counter
 
 import pytest
 
-from carecorpus.models import Model
+from carecorpus.models import ECHO_MODEL, Model
 from carecorpus.operators import guardrails
 from carecorpus.operators.completions import from_attempts, from_model, latest_attempts
 from carecorpus.operators.guardrails import Guardrails, respond
+from carecorpus.plans.responses import generate_completions
 from carecorpus.queries import responses, responses_sql
 from carecorpus.sources.tables import Tables
 from tests.support import assert_rows, rows_of, run_sql
@@ -84,6 +85,13 @@ def test_a_model_failure_stays_on_its_row(table, policy):
     )
 
 
+def test_stored_completions_can_be_guarded_later(table, policy, tmp_path):
+    queries, rules = table([(1, "Why?")], QUERY), Guardrails(policy)
+    stored = generate_completions(queries, ECHO_MODEL, rules, str(tmp_path))
+    responded = respond(queries, from_attempts(stored), rules)
+    assert rows_of(responded, "body") == [("Your question has been received.",)]
+
+
 def test_disclaimers_are_drawn_evenly_and_added_once(spark, policy):
     bodies = spark.range(3000).selectExpr("id AS query_id", "'medical' AS domain", "'' AS body")
     noticed = guardrails.add_safety_notice(bodies, policy)
@@ -122,5 +130,5 @@ def test_a_completion_is_stored_for_every_prompt(spark, data_dir):
     prompts = rows_of(run_sql(responses_sql.BUILD_PROMPTS, data_dir))
     assert_rows(
         responses.generate_completions(spark, data_dir),
-        [(*row[:2], f"{row[2]} Your question has been received.", None) for row in prompts],
+        [(row[0], 1, f"{row[2]} Your question has been received.", None) for row in prompts],
     )

@@ -13,8 +13,8 @@ from carecorpus.policy import SitePolicy
 from carecorpus.sources.corpus_files import CorpusFiles, read_corpus, read_sources, report_loaded
 from carecorpus.sources.record_files import parse_lines, read_record_files
 from carecorpus.sources.sinks import new_run
-from carecorpus.sources.storage import shared_folder
 from carecorpus.sources.tables import Tables
+from carecorpus.storage import shared_folder
 from tests.support import assert_rows, json_objects, random_texts, record_line, rows_of
 
 AWKWARD_PIECES = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "😀", "\xa0", "a", "null"]

@@ -14,7 +14,7 @@ from carecorpus.queries import responses as response_queries
 from carecorpus.queries import streams
 from carecorpus.sources.tables import Tables
 from carecorpus.streaming import corpus, monitoring, responses
-from carecorpus.streaming.feeds import Feed, Schedule
+from carecorpus.streaming.feeds import Feed, Schedule, replay
 from carecorpus.streaming.keyed_table import KeyedTable
 from tests.support import assert_rows, rows_of
 
@@ -40,7 +40,7 @@ def output(tmp_path):
 
 @pytest.fixture
 def schedule(tmp_path):
-    return Schedule(str(tmp_path / "checkpoint"))
+    return Schedule(str(tmp_path / "checkpoint"), partitions=2)
 
 
 def test_a_keyed_table_keeps_the_greatest_version_across_snapshots(spark, table, output):
@@ -53,6 +53,16 @@ def test_a_keyed_table_keeps_the_greatest_version_across_snapshots(spark, table,
     assert folders == {"snapshot-00000002", "change-00000003"}
 
 
+def test_a_replay_has_batches_and_its_own_partitions(spark, table, output, schedule, tmp_path):
+    stored = table([(number, 1, NOW, "die") for number in range(9)], "chat_queries").coalesce(1)
+    feed = replay(stored, str(tmp_path / "feed"), batches=3)
+    stream = monitoring.start_crisis_alerts(spark, feed, output, schedule)
+    stream.awaitTermination()
+    assert [batch.numInputRows for batch in stream.recentProgress] == [3, 3, 3]
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == schedule.partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_batch_that_is_replayed_after_a_crash_counts_once(
     spark, deliver, output, schedule, monkeypatch
 ):
