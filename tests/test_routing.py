@@ -88,6 +88,13 @@ def test_the_best_epoch_is_kept_and_is_accurate_on_held_out_questions(trained):
     assert all(0.5 <= row.confidence <= 1 for row in tested)
 
 
+def test_reruns_on_the_stored_lines_agree(spark, data_dir, trained):
+    _, results = trained
+    predictions = routing_queries.train_router(spark, data_dir)
+    assert_rows(predictions, rows_of(results.held_out, *predictions.columns))
+    assert_rows(routing_queries.train_router_epochs(spark, data_dir), rows_of(results.metrics))
+
+
 def test_training_ignores_row_order_and_the_test_split(spark, data_dir, trained, tmp_path):
     lines = Tables(spark, data_dir).lines().where("split != 'test'").repartition(3)
     results = train_router(lines, str(tmp_path))
