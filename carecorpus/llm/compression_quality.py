@@ -2,7 +2,11 @@
 
 A text compresses better with a Zstandard dictionary built from text of its own kind. The bytes that
 the good dictionaries save over the bad ones, per byte of text, become a probability by logistic
-calibration (Platt, 1999).
+calibration (Platt, 1999). The calibration allows for a text's length and for how small it gets at
+all, since both limit what any dictionary can save.
+
+Whole texts are compressed as a series of short frames. In one long frame a text would mostly refer
+back to itself, and the dictionaries would judge only its beginning.
 """
 
 from collections.abc import Sequence
@@ -16,6 +20,14 @@ from pyspark.sql import DataFrame
 from carecorpus.frames import aggregate, derive
 from carecorpus.functions.batches import once_per_worker
 from carecorpus.functions.sql import Sql, literal
+from carecorpus.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    ranges,
+    sum_per_list,
+)
 from carecorpus.llm.blocks import Columns, add_columns
 from carecorpus.llm.documents import excerpt, labelled_sample
 from carecorpus.storage import materialize
@@ -35,9 +47,10 @@ class CompressionSettings:
     """
 
     per_class: int = 4_000
-    folds: int = 4
+    folds: int = 2
     excerpt_chars: int = 1_024
     dictionary_bytes: int = 128 * 1_024
+    frame_bytes: int = 256
     level: int = 3
 
     def __post_init__(self):
@@ -50,7 +63,7 @@ class CompressionClassifier:
     """A (bad, good) pair of dictionaries per fold, and the weights of the calibration."""
 
     dictionaries: tuple[tuple[bytes, bytes], ...]
-    level: int
+    settings: CompressionSettings
     weights: tuple[float, ...]
 
 
@@ -66,13 +79,13 @@ def fit_compression_classifier(
     sample = labelled_sample(documents, labels, settings.per_class)
     sample = materialize(derive(sample, fold=f"slot % {settings.folds}"), "quality-sample")
     dictionaries = _build_dictionaries(sample, settings)
-    unseen = "filter(savings, (saving, position) -> position != fold)"
-    measured = _with_savings(sample, dictionaries, settings.level, "savings")
-    rows = measured.selectExpr("quality", "slot", *_evidence(_advantage(unseen))).collect()
+    measured = _with_sizes(sample, dictionaries, settings, "sizes")
+    unseen = derive(measured, sizes="filter(sizes, (pair, position) -> position != fold)")
+    rows = unseen.selectExpr("quality", "slot", *_evidence("sizes")).collect()
     totals = dict(aggregate(labels.where("quality IN (0, 1)"), ["quality"], n="count(*)").collect())
-    examples = np.array(sorted(rows), float).reshape(-1, 5)
+    examples = np.array(sorted(rows), float).reshape(len(rows), 2 + len(_evidence("sizes")))
     weights = _calibrate(examples[:, 2:], examples[:, 0].astype(int), totals)
-    return CompressionClassifier(dictionaries, settings.level, tuple(weights.tolist()))
+    return CompressionClassifier(dictionaries, settings, tuple(weights.tolist()))
 
 
 def score_quality(
@@ -83,11 +96,11 @@ def score_quality(
     `score` is the probability of quality 1, and `predicted` is 1 from `threshold` on. Only `text`
     is read. A null or empty text has nothing to learn from and scores 0.
     """
-    measured = _with_savings(documents, classifier.dictionaries, classifier.level, "advantage")
+    measured = _with_sizes(documents, classifier.dictionaries, classifier.settings, "advantage")
     terms = zip(classifier.weights, _evidence("advantage"), strict=True)
     log_odds = " + ".join(f"{literal(weight)} * {term}" for weight, term in terms)
-    normalised = derive(measured, advantage=_advantage("advantage"))
-    scored = derive(normalised, score=f"if(text != '', 1 / (1 + exp(-({log_odds}))), 0D)")
+    score = f"if(text != '', 1 / (1 + exp(-({log_odds}))), 0D)"
+    scored = derive(measured.drop("score", "predicted"), advantage=_advantage("advantage"), score=score)
     return derive(scored, predicted=f"int(score >= {literal(float(threshold))})")
 
 
@@ -101,7 +114,8 @@ def _build_dictionaries(
     pairs = []
     for bad, good in excerpts:
         # The larger dictionary would win whatever it held, so both get one size.
-        size = min(settings.dictionary_bytes, sum(map(len, bad)), sum(map(len, good)))
+        available = min(sum(map(len, bad)), sum(map(len, good)))
+        size = min(settings.dictionary_bytes, available // 2)
         pairs.append(tuple(_dictionary(texts, size, settings.level) for texts in (bad, good)))
     return tuple(pairs)
 
@@ -114,38 +128,52 @@ def _dictionary(texts: list[bytes], size: int, level: int) -> bytes:
         return b"".join(texts)[:size]
 
 
-def _with_savings(
-    df: DataFrame, dictionaries: Sequence[tuple[bytes, bytes]], level: int, name: str
+def _with_sizes(
+    df: DataFrame,
+    dictionaries: Sequence[tuple[bytes, bytes]],
+    settings: CompressionSettings,
+    name: str,
 ) -> DataFrame:
-    """Add, per fold, the compressed size under the bad dictionary less that under the good."""
+    """Add, per fold, the text's compressed size under the `bad` and the `good` dictionary."""
 
     def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
         data = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-        return zstandard.ZstdCompressor(level=level, dict_data=data, write_dict_id=False)
+        return zstandard.ZstdCompressor(level=settings.level, dict_data=data, write_dict_id=False)
 
-    compressors = once_per_worker(lambda: [tuple(map(compressor, pair)) for pair in dictionaries])
+    compressors = once_per_worker(lambda: [compressor(one) for pair in dictionaries for one in pair])
 
-    def savings(block: pa.Array) -> Columns:
-        texts = block.cast(pa.large_binary()).to_pylist()
-        sizes = [[[len(c.compress(text)) for text in texts] for c in pair] for pair in compressors()]
-        bad, good = np.array(sizes).transpose(1, 2, 0)
-        return [(bad - good).tolist()]
+    def measure(texts: pa.Array) -> Columns:
+        data, offsets = flat_bytes(texts)
+        counts = -(-np.diff(offsets) // settings.frame_bytes)
+        within = ranges(np.zeros_like(counts), counts) * settings.frame_bytes
+        cuts = np.append(np.repeat(offsets[:-1], counts) + within, len(data))
+        frames = binary_array(data, cuts).to_numpy(False)
+        by_frame = [np.fromiter(map(len, map(c.compress, frames)), np.int64) for c in compressors()]
+        sizes = np.column_stack([sum_per_list(each, offsets_of(counts)) for each in by_frame])
+        pairs = pa.StructArray.from_arrays(list(sizes.reshape(-1, 2).T), ["bad", "good"])
+        return [list_array(pairs, np.arange(len(texts) + 1) * settings.folds)]
 
-    return add_columns(df, "text", savings, f"{name} array<bigint>")
+    return add_columns(df, "text", measure, f"{name} array<struct<bad: bigint, good: bigint>>")
 
 
-def _damped_length() -> Sql:
-    return f"(coalesce(octet_length(text), 0) + {_DAMPING_BYTES}D)"
+def _per_byte(sizes: Sql, value: Sql) -> Sql:
+    """The folds' mean of a value of each `pair` of sizes, over the text's damped length."""
+    total = f"aggregate({sizes}, 0L, (total, pair) -> total + {value})"
+    return f"{total} / size({sizes}) / (coalesce(octet_length(text), 0) + {_DAMPING_BYTES})"
 
 
-def _advantage(savings: Sql) -> Sql:
-    total = f"aggregate({savings}, 0L, (total, saving) -> total + saving)"
-    return f"{total} / size({savings}) / {_damped_length()}"
+def _advantage(sizes: Sql) -> Sql:
+    return _per_byte(sizes, "pair.bad - pair.good")
 
 
-def _evidence(advantage: Sql) -> tuple[Sql, Sql, Sql]:
-    """The calibration's inputs: a constant, the advantage in percent, and the damping's share."""
-    return "1D", f"100 * {advantage}", f"{_DAMPING_BYTES} / {_damped_length()}"
+def _evidence(sizes: Sql) -> tuple[Sql, ...]:
+    """The calibration's inputs: a constant, the advantage, shortness and incompressibility."""
+    return (
+        "1D",
+        f"asinh(100 * {_advantage(sizes)})",
+        _per_byte(sizes, str(_DAMPING_BYTES)),
+        f"ln({_per_byte(sizes, f'pair.bad + pair.good + {_DAMPING_BYTES}')})",
+    )
 
 
 def _calibrate(evidence: np.ndarray, labels: np.ndarray, totals: dict[int, int]) -> np.ndarray:
