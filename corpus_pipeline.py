@@ -53,9 +53,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each document, with its token ids and its place in a training sequence."""
     packed = pack_pieces(cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER)))
-    return packed.selectExpr(
-        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"
-    )
+    piece = "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"
+    return packed.selectExpr(*piece, "sequence_id", "offset", "ids")
 
 
 STAGES = [
