@@ -6,36 +6,39 @@ import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from carecorpus.constants import COUNSELLING_SOURCE, DEFAULT_SEED, MEDICAL_SOURCE, TEST
+from carecorpus.constants import DEFAULT_SEED, SPLITS, TEST
 from carecorpus.functions.tokens import default_tokenizer, sentencepiece_tokenizer
 from carecorpus.lexicons import CRISIS_PHRASES, STRICT_CRISIS_PHRASES
 from carecorpus.models import Model
 from carecorpus.operators import completions
 from carecorpus.operators.context import classify_context
 from carecorpus.operators.empathy import judge_ratings
-from carecorpus.operators.gazetteer import attach_gazetteer_entities
+from carecorpus.operators.gazetteer import METHODS, attach_gazetteer_entities
 from carecorpus.operators.guardrails import Guardrails
-from carecorpus.operators.mentions import attach_mentions
+from carecorpus.operators.mentions import StoredMentions
 from carecorpus.operators.redaction import DEFAULT_RULES, STRICT_RULES, RedactionRules
 from carecorpus.operators.router_model import RouterTraining, load_router_if_possible
-from carecorpus.operators.sampling import BALANCE_CAP
 from carecorpus.operators.tagging import attach_tagged_entities
-from carecorpus.plans import corpus, evaluation, responses, router, training_set
+from carecorpus.plans import corpus, evaluation, responses, router, training_run, training_set
 from carecorpus.policy import SitePolicy, load_prototypes
 from carecorpus.session import build_session
-from carecorpus.sources.corpus_files import FORMATS, CorpusFiles, read_sources, report_loaded
+from carecorpus.sources.corpus_files import FORMATS, read_sources, report_loaded, standard_sources
+from carecorpus.sources.exports import EXPORT_FOLDERS, read_export
 from carecorpus.sources.record_files import read_record_files
 from carecorpus.sources.schemas import TABLE_SCHEMAS
-from carecorpus.storage import materialize
 from carecorpus.streaming import monitoring
 from carecorpus.streaming.corpus import start_corpus_ingest
 from carecorpus.streaming.feeds import Feed, Schedule
-from carecorpus.streaming.responses import start_response_log, start_response_upserts
+from carecorpus.streaming.responses import (
+    standing_attempts,
+    start_response_log,
+    start_response_upserts,
+)
 
 _OPTIONS = {
     "counselling": {"required": True, "help": "files with the fields input and output"},
@@ -44,14 +47,15 @@ _OPTIONS = {
     "number-rows": {"action": "store_true", "help": "the sources have no row_id"},
     "mentions": {"help": "table of tagged entities; needs --prototypes"},
     "tagger": {"help": "module:function that loads an entity tagger; needs --prototypes"},
-    "encoder": {"help": "module:function that loads the sentence encoder of the prototypes"},
+    "encoder": {"help": "module:function that loads a sentence encoder for the contexts"},
     "prototypes": {"help": "table of example contexts"},
     "gazetteer": {"help": "table of terms to tag, instead of --mentions or --tagger"},
+    "gazetteer-method": {"choices": METHODS, "default": "broadcast", "help": "join a large one"},
     "policy": {"required": True, "help": "table of the site's wording and protected names"},
     "strict": {"action": "store_true", "help": "use the strict patterns or crisis phrases"},
     "records": {"required": True, "help": "output of prepare-corpus, or a folder of JSON Lines"},
     "vocabulary": {"help": "SentencePiece model file"},
-    "cap": {"type": int, "default": BALANCE_CAP, "help": "train rows per domain; 0 for no cap"},
+    "cap": {"type": int, "help": "keep at most this many train rows per domain"},
     "queries": {"required": True, "help": "table of user queries"},
     "completions": {"help": "table of stored model attempts"},
     "model": {"help": "module:function that loads a language model, instead of --completions"},
@@ -64,12 +68,16 @@ _OPTIONS = {
     "feed": {"required": True, "help": "folder in which Parquet files arrive"},
     "checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "interval": {"help": "keep running and look for files this often, such as '30 seconds'"},
+    "secret-file": {"help": "local file with the secret for pair keys; by default one is made"},
+    "export": {"required": True, "help": "output of prepare-corpus"},
+    "export-format": {"choices": EXPORT_FOLDERS, "default": "csv", "help": "which files to read"},
+    "split": {"choices": SPLITS, "help": "read only this split"},
     "name": {"required": True, "help": "module:function in carecorpus.queries"},
     "data": {"required": True, "help": "folder of the standard tables"},
     "output": {"required": True, "help": "folder for the results"},
 }
 
-_ENTITIES = "mentions tagger encoder prototypes gazetteer"
+_ENTITIES = "mentions tagger encoder prototypes gazetteer gazetteer-method"
 _CORPUS = f"counselling medical format number-rows {_ENTITIES} policy strict seed"
 _GUARDRAILS = "policy router basic strict seed"
 _STREAM = "output checkpoint interval"
@@ -100,6 +108,21 @@ class Job:
         output = self.options.output
         corpus.prepare_corpus(self._pairs(), output, self._entities(), self._corpus_settings())
 
+    @_command("export export-format split")
+    def show_export(self) -> DataFrame:
+        """Show the first pairs of a folder's current export."""
+        options = self.options
+        return read_export(self.spark, options.export, options.export_format, options.split)
+
+    @_command("records policy vocabulary cap seed output")
+    def prepare_training_run(self) -> None:
+        """Build the token tables, train the router and report, from one reading of the records."""
+        options = self.options
+        lines = read_record_files(self.spark, options.records)
+        training_run.prepare_training_run(
+            lines, self._policy(), options.output, [options.records], self._training_settings()
+        )
+
     @_command("records policy vocabulary cap seed output")
     def build_training_set(self) -> None:
         """Turn exported records into balanced train and validation token tables."""
@@ -143,15 +166,16 @@ class Job:
             self.options.output,
             _model(self.options.judge) or self._ratings(TEST),
             self.options.limit,
-        )
+        ).summary
 
-    @_command("counselling medical format policy strict", _STREAM)
+    @_command("counselling medical format policy strict secret-file", _STREAM)
     def stream_corpus(self) -> StreamingQuery:
         """Keep a deduplicated, redacted corpus table up to date as source files arrive."""
         options = self.options
-        feeds = Feed(options.counselling, options.format), Feed(options.medical, options.format)
+        datasets = standard_sources(options.counselling, options.medical, options.format)
         settings = corpus.CorpusSettings(rules=self._rules())
-        return start_corpus_ingest(self.spark, *feeds, *self._destination(), settings)
+        secret = Path(options.secret_file).read_text().strip() if options.secret_file else None
+        return start_corpus_ingest(self.spark, datasets, *self._destination(), settings, secret)
 
     @_command("feed completions model", _GUARDRAILS, _STREAM)
     def stream_responses(self) -> StreamingQuery:
@@ -199,11 +223,7 @@ class Job:
     def _pairs(self) -> DataFrame:
         options = self.options
         row_id = None if options.number_rows else "row_id"
-        files = partial(CorpusFiles, format=options.format, row_id=row_id)
-        datasets = [
-            files(COUNSELLING_SOURCE, options.counselling, question="input", answer="output"),
-            files(MEDICAL_SOURCE, options.medical),
-        ]
+        datasets = standard_sources(options.counselling, options.medical, options.format, row_id)
         report_loaded(self.spark, datasets)
         return read_sources(self.spark, datasets)
 
@@ -216,7 +236,8 @@ class Job:
             raise SystemExit("Give only one of --mentions, --tagger and --gazetteer")
         if options.gazetteer:
             gazetteer = self._table("gazetteer", options.gazetteer)
-            return lambda pairs: attach_gazetteer_entities(pairs, gazetteer)
+            method = options.gazetteer_method
+            return lambda pairs: attach_gazetteer_entities(pairs, gazetteer, method)
         if not options.prototypes:
             raise SystemExit("--mentions and --tagger need --prototypes")
         prototypes = load_prototypes(self._table("context_prototypes", options.prototypes))
@@ -224,7 +245,7 @@ class Job:
             tagger, encoder = _model(options.tagger), _model(options.encoder)
             return lambda pairs: attach_tagged_entities(pairs, tagger, prototypes, encoder)
         mentions = classify_context(self._table("entity_mentions", options.mentions), prototypes)
-        return lambda pairs: attach_mentions(pairs, mentions)
+        return StoredMentions(mentions)
 
     def _rules(self) -> RedactionRules:
         rules = STRICT_RULES if self.options.strict else DEFAULT_RULES
@@ -234,7 +255,7 @@ class Job:
         return corpus.CorpusSettings(rules=self._rules(), seed=self.options.seed)
 
     def _training_settings(self) -> training_set.TrainingSetSettings:
-        vocabulary, cap = self.options.vocabulary, self.options.cap or None
+        vocabulary, cap = self.options.vocabulary, self.options.cap
         tokenizer = sentencepiece_tokenizer(vocabulary) if vocabulary else default_tokenizer()
         return training_set.TrainingSetSettings(tokenizer, cap, seed=self.options.seed)
 
@@ -253,16 +274,15 @@ class Job:
         if self.options.model:
             return completions.from_model(_model(self.options.model))
         attempts = self._table("completions", self.options.completions)
-        latest = completions.latest_attempts(attempts, origin)
-        # A stream recomputes its static side for every batch.
-        is_stream = "checkpoint" in self.options
-        return completions.from_attempts(materialize(latest, "attempts") if is_stream else latest)
+        if "checkpoint" in self.options:
+            return standing_attempts(attempts, origin)
+        return completions.from_attempts(completions.latest_attempts(attempts, origin))
 
     def _ratings(self, origin: str) -> DataFrame | None:
         if not self.options.judge_replies:
             return None
         replies = self._table("judge_replies", self.options.judge_replies)
-        return materialize(judge_ratings(replies, origin), "ratings")
+        return judge_ratings(replies, origin)
 
     def _destination(self) -> tuple[str, Schedule]:
         return self.options.output, Schedule(self.options.checkpoint, self.options.interval)

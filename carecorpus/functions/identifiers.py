@@ -18,6 +18,8 @@ class _Shortcut(NamedTuple):
     """A regex found in every text with a match. Texts without it skip the pattern."""
     lead: str
     """A lookahead that holds where a match starts. Other positions skip the boundary test."""
+    approach: str = ""
+    """A regex for what leads up to a match, if only a few of the possible starts need trying."""
 
 
 _AT_SIGN = "@"
@@ -26,9 +28,12 @@ _NUMBER = (
     r"\d(?:[\d./\s-]{6}"
     r"|(?<![\d.-]\d)(?<=(?:patient|case|record|id|num|number|mrn|chart|#|:)\s?\d|\s\s\d))"
 )
+# An address starts where the last one ended, or at the first word of a run of its characters. If it
+# fails there it fails further on too, and trying would take quadratic time on a long run.
+_START_OF_RUN = r"(?:\G|(?<![\w.-])[.-]*+)"
 
 _SHORTCUTS_BY_LABEL = {
-    "EMAIL": _Shortcut(_AT_SIGN, "(?![^ @]{0,40}+ )"),
+    "EMAIL": _Shortcut(_AT_SIGN, "(?![^ @]{0,40}+ )", _START_OF_RUN),
     "PHONE": _Shortcut(_NUMBER, r"(?=[\d(]\d\d[\d).\s-]{7})"),
     "SSN": _Shortcut(_NUMBER, r"(?=\d\d\d[.-]?\d\d[.-]?\d\d)"),
     "PATIENT_ID": _Shortcut(_NUMBER, "(?=[pcri][aed])"),
@@ -82,30 +87,31 @@ def count_identifiers(text: Sql, patterns: Mapping[str, str]) -> Sql:
 def _scan(text: Sql, patterns: Mapping[str, str], describe: Callable[..., Sql]) -> Sql:
     """The arrays `describe(number, label, regex, matches)` of all matching patterns, joined."""
 
-    def results(number: int, label: str, regex: str) -> Sql:
+    def results(number: int, label: str, regex: str, group: int) -> Sql:
         return bind(
-            all_matches(text, regex),
+            all_matches(text, regex, group),
             lambda it: f"if(size({it}) > 0, {describe(number, label, regex, it)}, array())",
         )
 
     by_cue = defaultdict(list)
     for number, (label, pattern) in enumerate((patterns or _NO_PATTERNS).items(), start=1):
-        cue, regex = _with_shortcuts(pattern)
-        by_cue[cue].append(results(number, label, unicode_regex(regex, "i")))
+        cue, regex, group = _with_shortcuts(pattern)
+        by_cue[cue].append(results(number, label, unicode_regex(regex, "i"), group))
     groups = [
-        f"if({_has_cue(text, cue)}, concat({', '.join(group)}), array())"
-        for cue, group in by_cue.items()
+        f"if({_has_cue(text, cue)}, concat({', '.join(scans)}), array())"
+        for cue, scans in by_cue.items()
     ]
     return f"concat({', '.join(groups)})"
 
 
-def _with_shortcuts(pattern: str) -> tuple[str, str]:
-    """A pattern's cue, which is empty if unknown, and a faster regex with the same matches."""
+def _with_shortcuts(pattern: str) -> tuple[str, str, int]:
+    """A pattern's cue, empty if unknown, a faster regex, and its group with the same matches."""
     if pattern not in _SHORTCUTS:
-        return "", pattern
-    cue, lead = _SHORTCUTS[pattern]
+        return "", pattern, 0
+    cue, lead, approach = _SHORTCUTS[pattern]
     # These patterns never need white space back, and trying would take cubic time on a long gap.
-    return cue, lead + pattern.replace(r"\s*", r"\s*+")
+    regex = pattern.replace(r"\s*", r"\s*+")
+    return (cue, f"{lead}{approach}({regex})", 1) if approach else (cue, lead + regex, 0)
 
 
 def _has_cue(text: Sql, cue: str) -> Sql:

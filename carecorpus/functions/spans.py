@@ -107,6 +107,20 @@ def merge_overlaps(spans: Sql) -> Sql:
     return _sweep(spans, lambda reach, span: f"greatest({reach}, {span}.end_char)", regions)
 
 
+def name_after_matches(regions: Sql, matches: Sql) -> Sql:
+    """The disjoint regions, each with the label and placeholder of the first match inside it."""
+
+    def named(ranked: Sql) -> Sql:
+        # Numbered 0, a region sorts directly before the matches that it covers.
+        first = f"get({ranked}, number + 1)"
+        stretched = changed_span(first, start_char="span.start_char", end_char="span.end_char")
+        region = f"if(span.pattern > 0, NULL, if({first}.pattern > 0, {stretched}, span))"
+        return f"filter(transform({ranked}, (span, number) -> {region}), span -> span IS NOT NULL)"
+
+    unnumbered = f"transform({regions}, span -> {changed_span('span', pattern='0')})"
+    return bind(f"sort_array(concat({unnumbered}, {matches}))", named)
+
+
 def redacted_only(spans: Sql) -> Sql:
     """The spans that have a placeholder."""
     return f"filter({spans}, span -> span.placeholder IS NOT NULL)"

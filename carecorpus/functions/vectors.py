@@ -1,7 +1,7 @@
 """Cosine similarities and hashed word vectors, as matrix operations on Arrow batches."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,12 @@ from carecorpus.functions.words import WordwiseTokenizer, count_tokens, word_has
 # Similarities that are equal but for floating-point noise must compare as equal.
 _SIMILARITY_DECIMALS = 12
 
+Comparison = Callable[[pa.Array], pa.Array]
+"""Gives each item of a batch its greatest cosine with each group of examples."""
 
-def best_cosines(vector: Sql, groups: Sequence[Sequence[Sequence[float]]]) -> Column:
-    """For each group of example vectors, the greatest cosine with `vector`.
+
+def compare_vectors(groups: Sequence[Sequence[Sequence[float]]]) -> Comparison:
+    """Compares vectors with groups of example vectors.
 
     Null for a vector that is null, all zero, of another length, or holds a non-finite number.
     """
@@ -33,11 +36,11 @@ def best_cosines(vector: Sql, groups: Sequence[Sequence[Sequence[float]]]) -> Co
         matrix[~np.isfinite(matrix).all(axis=1)] = 0
         return _best_per_group(_unit_rows(matrix) @ examples.T, sizes, missing=~matrix.any(axis=1))
 
-    return map_batches(vector_cosines, "array<double>", vector)
+    return vector_cosines
 
 
-def best_word_cosines(text: Sql, groups: Sequence[Sequence[str]]) -> Column:
-    """For each group of sentences, the greatest cosine of exact word counts; 0 without words."""
+def compare_words(groups: Sequence[Sequence[str]]) -> Comparison:
+    """Compares texts with groups of sentences by exact word counts; 0 without words."""
     bags = [Counter(words_in(sentence)) for group in groups for sentence in group]
     vocabulary = sorted(set().union(*bags))
     examples = _unit_rows(np.array([[bag[word] for word in vocabulary] for bag in bags], float))
@@ -54,7 +57,7 @@ def best_word_cosines(text: Sql, groups: Sequence[Sequence[str]]) -> Column:
         cosines = [np.bincount(rows, shares * example[columns], len(texts)) for example in examples]
         return _best_per_group(np.column_stack(cosines), sizes)
 
-    return map_batches(word_cosines, "array<double>", text)
+    return word_cosines
 
 
 def hashed_words(text: Sql, dimensions: int) -> Column:

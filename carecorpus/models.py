@@ -53,5 +53,11 @@ def load_echo_model() -> LanguageModel:
     return lambda prompts: [f"{prompt} Your question has been received." for prompt in prompts]
 
 
+def load_undecided_judge() -> LanguageModel:
+    """A judge that rates every response in the middle, to try a rating job without a service."""
+    return lambda prompts: ["0.5"] * len(prompts)
+
+
 CUE_TAGGER = Model(load_cue_tagger, batch_size=1024)
 ECHO_MODEL = Model(load_echo_model, batch_size=1024)
+UNDECIDED_JUDGE = Model(load_undecided_judge, batch_size=1024)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from carecorpus.constants import COUNSELLING_SOURCE, MEDICAL_SOURCE, PAIR_KEY, SOURCES, TEXT_FIELDS
 from carecorpus.frames import aggregate, derive
 from carecorpus.functions.sql import Sql, identifier, literal
+from carecorpus.functions.text import digest
 
 # An empty text counts as present.
 IS_COMPLETE = "(question IS NOT NULL AND answer IS NOT NULL)"
@@ -73,7 +74,9 @@ def source_rank(sources: Sequence[str]) -> Sql:
     return f"CASE source {ranks} ELSE raise_error({refusal}) END"
 
 
-def group_copies(pairs: DataFrame, sources: Sequence[str], **tallies: Sql) -> DataFrame:
+def group_copies(
+    pairs: DataFrame, sources: Sequence[str], by: Sequence[str] = TEXT_FIELDS, **tallies: Sql
+) -> DataFrame:
     """One row per distinct pair, with the `source` and `row_id` of its first row and `tallies`.
 
     The first row is that of the earliest of `sources`, then of the lowest id. One minimum per
@@ -82,7 +85,7 @@ def group_copies(pairs: DataFrame, sources: Sequence[str], **tallies: Sql) -> Da
     lowest_ids = [f"min(row_id) FILTER (WHERE _rank = {rank})" for rank in range(len(sources))]
     return aggregate(
         derive(pairs, _rank=source_rank(sources)),
-        by=TEXT_FIELDS,
+        by=by,
         source=f"get({literal(sources)}, min(_rank))",
         row_id=f"coalesce({', '.join(lowest_ids)})",
         **tallies,
@@ -95,6 +98,23 @@ def dedup_keep_first(pairs: DataFrame, sources: Sequence[str] = SOURCES) -> Data
     return groups.select(*PAIR_KEY, *TEXT_FIELDS, "copies")
 
 
+def pair_digest(secret: str = "") -> Sql:
+    """The SHA-256 digest of a complete pair's texts, and of a secret before them."""
+    return digest(f"concat({literal(secret)}, ':', octet_length(question), ':', question, answer)")
+
+
+def with_lengths(pairs: DataFrame) -> DataFrame:
+    """Add `question_length` and `answer_length`, in code points."""
+    return derive(pairs, question_length="length(question)", answer_length="length(answer)")
+
+
+def first_copies(pairs: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
+    """The key and lengths of each row that `dedup_keep_first` keeps, found without moving texts."""
+    digested = derive(with_lengths(drop_incomplete(pairs)), _digest=pair_digest())
+    by = "_digest", "question_length", "answer_length"
+    return group_copies(digested, sources, by).drop("_digest")
+
+
 def validate_pairs(pairs: DataFrame, bounds: LengthBounds = LengthBounds()) -> DataFrame:
     """Add both lengths, `valid`, and the `reason` of a complete pair's first failure."""
     reason = f"""CASE
@@ -103,8 +123,7 @@ def validate_pairs(pairs: DataFrame, bounds: LengthBounds = LengthBounds()) -> D
         WHEN answer_length NOT BETWEEN {bounds.answer[0]} AND {bounds.answer[1]}
             THEN concat('Answer length out of range (', answer_length, ')')
     END"""
-    measured = derive(pairs, question_length="length(question)", answer_length="length(answer)")
-    return derive(measured, valid=f"{reason} IS NULL", reason=reason)
+    return derive(with_lengths(pairs), valid=f"{reason} IS NULL", reason=reason)
 
 
 def rejected_pairs(validated: DataFrame) -> DataFrame:

@@ -78,9 +78,16 @@ def _complete(model: LanguageModel, prompts: list[str]) -> list[tuple[str | None
     """Complete a batch. One that fails is halved until the failing prompts stand alone."""
     try:
         completions = model(prompts)
-        return [(completion, None) for _, completion in zip(prompts, completions, strict=True)]
+        return [_outcome(completion) for _, completion in zip(prompts, completions, strict=True)]
     except Exception as error:
         if len(prompts) == 1:
             return [(None, f"{type(error).__name__}: {error}")]
     half = len(prompts) // 2
     return _complete(model, prompts[:half]) + _complete(model, prompts[half:])
+
+
+def _outcome(completion: object) -> tuple[str | None, str | None]:
+    if not isinstance(completion, str):
+        return None, f"TypeError: the model returned {type(completion).__name__}, not str"
+    # A lone surrogate cannot be stored.
+    return completion.encode(errors="replace").decode(), None

@@ -1,17 +1,19 @@
 """Class an entity's surroundings as medical, personal or neutral."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from carecorpus.frames import derive
+from carecorpus.frames import derive, small_table
 from carecorpus.functions.batches import map_batches, once_per_worker
-from carecorpus.functions.sql import literal
+from carecorpus.functions.sql import Sql, literal
 from carecorpus.functions.vectors import (
-    best_cosines,
-    best_word_cosines,
+    Comparison,
+    compare_vectors,
+    compare_words,
     hashed_words,
     rows_as_lists,
 )
@@ -36,12 +38,57 @@ def embed_text(
     load = once_per_worker(encoder.load)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return rows_as_lists(np.asarray(load()(texts.fill_null("").to_pylist()), np.float32))
+        return rows_as_lists(_encode(load(), texts.fill_null("").to_pylist()))
 
     vectors = map_batches(encode, "array<float>", text, batch_rows=encoder.batch_size)
     return embedded.withColumn(output, vectors)
 
 
+def embed_prototypes(
+    spark: SparkSession, prototypes: Sequence[Prototype], encoder: Model[Encoder] | None = None
+) -> list[Prototype]:
+    """The prototypes with the vectors that `embed_text` gives their sentences."""
+    sentences = small_table(spark, [(p.sentence,) for p in prototypes], "sentence string")
+    embedded = embed_text(sentences.coalesce(1), "sentence", encoder=encoder)
+    vectors = dict(embedded.select("sentence", "vector").collect())
+    return [replace(p, embedding=tuple(vectors[p.sentence])) for p in prototypes]
+
+
+def compare_windows(
+    prototypes: Sequence[Prototype], encoder: Model[Encoder] | None = None
+) -> Callable[[], Comparison]:
+    """For use in tasks: compares texts with both classes, by their words or by an encoder.
+
+    The encoder embeds the prototypes' sentences too, so both sides always lie in one space.
+    """
+    sentences = [[p.sentence for p in group] for group in _by_class(prototypes)]
+
+    def load() -> Comparison:
+        if encoder is None:
+            return compare_words(sentences)
+        model = encoder.load()
+        examples = [[_encode(model, [sentence])[0] for sentence in group] for group in sentences]
+        compare, width = compare_vectors(examples), len(examples[0][0])
+
+        def by_encoder(texts: pa.Array) -> pa.Array:
+            starts = range(0, len(texts), encoder.batch_size)
+            batches = (texts.slice(start, encoder.batch_size).to_pylist() for start in starts)
+            return compare(rows_as_lists(np.vstack([_encode(model, b, width) for b in batches])))
+
+        return by_encoder
+
+    return once_per_worker(load)
+
+
+def context_class(medical: Sql, personal: Sql, threshold: float) -> Sql:
+    """The class that the two similarities point to; a tie is medical."""
+    return f"""CASE
+        WHEN greatest({medical}, {personal}) > {literal(threshold)}
+            THEN if({medical} >= {personal}, 'medical', 'personal')
+        ELSE 'neutral'
+    END"""
+
+
 def classify_context(
     df: DataFrame,
     prototypes: Sequence[Prototype],
@@ -53,7 +100,7 @@ def classify_context(
     An unusable vector has null similarities and is neutral.
     """
     embeddings = [[p.embedding for p in group] for group in _by_class(prototypes)]
-    return _classify(df, best_cosines(vector, embeddings), threshold)
+    return _classify(df, vector, compare_vectors(embeddings), threshold)
 
 
 def classify_context_by_words(
@@ -64,7 +111,7 @@ def classify_context_by_words(
 ) -> DataFrame:
     """As `classify_context`, from the words that a text shares with the prototype sentences."""
     sentences = [[p.sentence for p in group] for group in _by_class(prototypes)]
-    return _classify(df, best_word_cosines(text, sentences), threshold)
+    return _classify(df, text, compare_words(sentences), threshold)
 
 
 def _by_class(prototypes: Sequence[Prototype]) -> list[list[Prototype]]:
@@ -74,15 +121,18 @@ def _by_class(prototypes: Sequence[Prototype]) -> list[list[Prototype]]:
     return groups
 
 
-def _classify(df: DataFrame, similarities: Column, threshold: float) -> DataFrame:
-    measured = derive(
-        df.withColumn("_best", similarities),
+def _classify(df: DataFrame, item: Sql, compare: Comparison, threshold: float) -> DataFrame:
+    return derive(
+        df.withColumn("_best", map_batches(compare, "array<double>", item)),
         medical_similarity="_best[0]",
         personal_similarity="_best[1]",
-    )
-    context = f"""CASE
-        WHEN greatest(medical_similarity, personal_similarity) > {literal(threshold)}
-            THEN if(medical_similarity >= personal_similarity, 'medical', 'personal')
-        ELSE 'neutral'
-    END"""
-    return derive(measured, context=context).drop("_best")
+        context=context_class("_best[0]", "_best[1]", threshold),
+    ).drop("_best")
+
+
+def _encode(encoder: Encoder, texts: list[str], width: int | None = None) -> np.ndarray:
+    vectors = np.asarray(encoder(texts), np.float32)
+    expected = len(texts), width or vectors.shape[-1]
+    if vectors.shape != expected:
+        raise ValueError(f"The encoder gave vectors of shape {vectors.shape}, not {expected}")
+    return vectors

@@ -50,10 +50,15 @@ def judge_ratings(replies: DataFrame, origin: str) -> DataFrame:
     return aggregate(own, ["sample_id"], rating=f"max_by({_rating('reply')}, reply_id)")
 
 
-def model_ratings(samples: DataFrame, policy: SitePolicy, judge: Model[LanguageModel]) -> DataFrame:
-    """As `judge_ratings`, from a caller's model; a failed call gives a null rating."""
+def ask_judge(samples: DataFrame, policy: SitePolicy, judge: Model[LanguageModel]) -> DataFrame:
+    """A caller's model's `reply` or `error` for each `sample_id` that needs a rating."""
     replies = from_model(judge)(judge_prompts(samples, policy).select("sample_id", "prompt"))
-    return replies.selectExpr("sample_id", f"{_rating('completion')} AS rating")
+    return replies.selectExpr("sample_id", "completion AS reply", "error")
+
+
+def reply_ratings(replies: DataFrame) -> DataFrame:
+    """As `judge_ratings`, from the rows of `ask_judge`; a failed call gives a null rating."""
+    return replies.selectExpr("sample_id", f"{_rating('reply')} AS rating")
 
 
 def score_empathy(samples: DataFrame, ratings: DataFrame | None = None) -> DataFrame:

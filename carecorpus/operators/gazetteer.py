@@ -15,29 +15,36 @@ from carecorpus.constants import PAIR_KEY
 from carecorpus.frames import compute_once, derive
 from carecorpus.functions.batches import DEFAULT_BATCH_ROWS
 from carecorpus.functions.regex import NON_WORD, WORD
-from carecorpus.functions.spans import make_span
+from carecorpus.functions.spans import make_span, text_between
 from carecorpus.functions.sql import literal
-from carecorpus.functions.text import all_matches, fold_case, has_match
+from carecorpus.functions.text import fold_case, has_match
 from carecorpus.models import Model, Tagger
+from carecorpus.operators.mentions import prepare_for_cutting
 from carecorpus.operators.redaction import attach_entities, text_rows
 from carecorpus.operators.tagging import with_tags
 
 # An automaton over this many characters takes about 200 MB in each Python worker.
 MAX_BROADCAST_CHARS = 4_000_000
+METHODS = ("broadcast", "join")
+
+_TEXT_KEY = [*PAIR_KEY, "field"]
 
 
 def attach_gazetteer_entities(
-    pairs: DataFrame, gazetteer: DataFrame, max_broadcast_chars: int = MAX_BROADCAST_CHARS
+    pairs: DataFrame, gazetteer: DataFrame, method: str = "broadcast"
 ) -> DataFrame:
     """Add `entities`: every occurrence of a term in the question and the answer, once per label.
 
-    A gazetteer within the size limit is broadcast and each text is scanned where it lies. A larger
-    one is joined to the texts' words, with the same result.
+    By `broadcast`, each text is scanned where it lies; a gazetteer too large for that is refused.
+    By `join`, one of any size is joined to the texts' words, with the same result.
     """
+    if method not in METHODS:
+        raise ValueError(f"Unknown method {method!r}; expected one of {METHODS}")
     terms = gazetteer.where("term != ''").selectExpr(f"{fold_case('term')} AS term", "label")
-    size, longest = terms.selectExpr("sum(length(term || label))", "max(length(term))").first()
-    if (size or 0) > max_broadcast_chars:
-        return attach_entities(pairs, _join_terms(pairs, terms.distinct(), longest))
+    if method == "join":
+        return attach_entities(pairs, _join_terms(pairs, terms.distinct()))
+    if (terms.selectExpr("sum(length(term || label))").first()[0] or 0) > MAX_BROADCAST_CHARS:
+        raise ValueError(f"The gazetteer has over {MAX_BROADCAST_CHARS:,} characters; join it")
 
     labels_by_term = defaultdict(set)
     for term, label in terms.collect():
@@ -66,34 +73,27 @@ def _load_term_tagger(labels_by_term: Mapping[str, Sequence[str]]) -> Tagger:
     return lambda texts: [occurrences(text) for text in texts]
 
 
-def _join_terms(pairs: DataFrame, terms: DataFrame, longest: int) -> DataFrame:
-    """Find the terms by two equi-joins.
+def _join_terms(pairs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Find the terms by equi-joins.
 
     The first gives each word the lengths of the terms that open with it, so that a word shared by
-    many terms yields a few candidate phrases, not one per term. The second looks the phrases up.
+    many terms yields a few candidates, not one per term. Only these phrases are then cut from
+    their texts and looked up.
     """
+    texts = derive(text_rows(pairs).repartition(*_TEXT_KEY), text=fold_case("text"))
     opening_word = f"regexp_extract(term, {literal(f'^{WORD}*')}, 0)"
     openings = terms.selectExpr(f"{opening_word} AS word", "length(term) AS size").distinct()
-    runs_on = has_match("substr(ahead, size + 1, 1)", WORD)
-    candidates = _possible_starts(pairs, longest).join(openings, "word")
-    whole = candidates.where(f"size <= length(ahead) AND NOT {runs_on}")
-    found = derive(whole, term="left(ahead, size)").join(terms, "term")
-    return derive(found, span=make_span("start_char", "start_char + size", "label"))
-
-
-def _possible_starts(pairs: DataFrame, longest: int) -> DataFrame:
-    """Each offset that follows no word character.
-
-    It comes with the `word` there, which may be empty, and with enough of the text `ahead` to hold
-    the longest term and the character after it.
-    """
-    text_key = [*PAIR_KEY, "field"]
-    texts = derive(text_rows(pairs).repartition(*text_key), text=fold_case("text"))
-    pieces = f"""zip_with(
-        split(text, {literal(NON_WORD)}),
-        {all_matches("text", f"(?s)(?<!{WORD})(?=(.{{1,{longest + 1}}})).", group=1)},
-        (word, ahead) -> named_struct('word', word, 'ahead', ahead)
-    )"""
-    starts = texts.selectExpr(*text_key, f"posexplode({pieces})").select(*text_key, "pos", "col.*")
-    so_far = f"sum(length(word) + 1) OVER (PARTITION BY {', '.join(text_key)} ORDER BY pos)"
-    return derive(starts, start_char=f"{so_far} - length(word) - 1")
+    candidates = _possible_starts(texts).join(openings, "word")
+    spans = candidates.selectExpr(*_TEXT_KEY, "start_char", "start_char + size AS end_char")
+    runs_on = has_match(text_between("blocks", "end_char", "end_char + 1"), WORD)
+    placed = spans.join(prepare_for_cutting(texts), _TEXT_KEY)
+    whole = placed.where(f"end_char <= text_length AND NOT {runs_on}")
+    phrases = derive(whole, term=text_between("blocks", "start_char", "end_char")).drop("blocks")
+    return derive(phrases.join(terms, "term"), span=make_span("start_char", "end_char", "label"))
+
+
+def _possible_starts(texts: DataFrame) -> DataFrame:
+    """Each offset that follows no word character, with the `word` there, which may be empty."""
+    words = texts.selectExpr(*_TEXT_KEY, f"posexplode(split(text, {literal(NON_WORD)})) (at, word)")
+    so_far = f"sum(length(word) + 1) OVER (PARTITION BY {', '.join(_TEXT_KEY)} ORDER BY at)"
+    return derive(words, start_char=f"int({so_far} - length(word) - 1)")

@@ -1,5 +1,8 @@
 """Bring a table of tagged entity mentions together with the texts that they point to."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from carecorpus.constants import PAIR_KEY
@@ -15,9 +18,11 @@ from carecorpus.functions.spans import (
 )
 from carecorpus.functions.sql import is_one_of
 from carecorpus.lexicons import CLINICAL_LABELS
+from carecorpus.operators.cleaning import drop_incomplete, first_copies, with_lengths
 from carecorpus.operators.redaction import attach_entities, text_rows
 from carecorpus.operators.skew import keep_greatest, salted_join
 from carecorpus.policy import ProtectedNames
+from carecorpus.storage import materialize
 
 _TEXT_KEY = [*PAIR_KEY, "field"]
 _WELL_FORMED = "start_char >= 0 AND start_char < end_char"
@@ -33,10 +38,7 @@ _STRENGTH = f"""if(
 
 def usable_mentions(mentions: DataFrame, pairs: DataFrame) -> DataFrame:
     """The mentions that lie inside an existing text. Only the texts' lengths are shuffled."""
-    lengths = pairs.selectExpr(*PAIR_KEY, "length(question) _question", "length(answer) _answer")
-    length = "CASE field WHEN 'question' THEN _question WHEN 'answer' THEN _answer END"
-    measured = mentions.join(lengths, list(PAIR_KEY))
-    return measured.where(f"{_WELL_FORMED} AND end_char <= {length}").drop("_question", "_answer")
+    return _within_lengths(mentions, with_lengths(pairs))
 
 
 def prepare_for_cutting(texts: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def mention_windows(
 ) -> DataFrame:
     """The usable mentions, each with its `span_text`, `window_start` and `window_text`."""
     texts = prepare_for_cutting(text_rows(pairs))
-    return cut_windows(salted_join(mentions, texts, _TEXT_KEY, "mention_id"), radius)
+    return cut_windows(salted_join(mentions, texts, _TEXT_KEY, "struct(*)"), radius)
 
 
 def flag_mentions(windows: DataFrame, protected: ProtectedNames) -> DataFrame:
@@ -74,8 +76,39 @@ def flag_mentions(windows: DataFrame, protected: ProtectedNames) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class StoredMentions:
+    """A table of mentions, each with its `context`, as the source of a corpus's entities."""
+
+    mentions: DataFrame
+
+    def __call__(self, pairs: DataFrame) -> DataFrame:
+        return attach_mentions(pairs, self.mentions)
+
+    def on_first_copies(self, pairs: DataFrame, sources: Sequence[str]) -> DataFrame:
+        """The first row of each distinct complete pair, with its `entities`.
+
+        Both are settled on keys and lengths, so the texts move once, to meet the result.
+        """
+        firsts = materialize(first_copies(pairs, sources), "first-copies")
+        tagged = attach_entities(firsts.select(*PAIR_KEY), _contenders(self.mentions, firsts))
+        return drop_incomplete(pairs).join(tagged, list(PAIR_KEY))
+
+
 def attach_mentions(pairs: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Add `entities`: the usable mentions that can win an overlap, with their `context`.
+    """Add `entities`: the usable mentions that can win an overlap, with their `context`."""
+    return attach_entities(pairs, _contenders(mentions, with_lengths(pairs)))
+
+
+def _within_lengths(mentions: DataFrame, measured: DataFrame) -> DataFrame:
+    lengths = measured.selectExpr(*PAIR_KEY, "question_length _question", "answer_length _answer")
+    length = "CASE field WHEN 'question' THEN _question WHEN 'answer' THEN _answer END"
+    joined = mentions.join(lengths, list(PAIR_KEY))
+    return joined.where(f"{_WELL_FORMED} AND end_char <= {length}").drop("_question", "_answer")
+
+
+def _contenders(mentions: DataFrame, measured: DataFrame) -> DataFrame:
+    """The usable mentions that can win an overlap, as `span`.
 
     Only one mention per start offset can affect the result. Reducing to it before the mentions are
     collected bounds a text's array by its length, however many mentions point to it. Repeated spans
@@ -85,7 +118,7 @@ def attach_mentions(pairs: DataFrame, mentions: DataFrame) -> DataFrame:
         *_TEXT_KEY, "start_char", "end_char", "label", "mention_id", "context"
     )
     distinct = keep_greatest(narrow, [*_TEXT_KEY, "start_char", "end_char"], _STRENGTH)
-    usable = usable_mentions(distinct, pairs)
+    usable = _within_lengths(distinct, measured)
     contenders = keep_greatest(usable, [*_TEXT_KEY, "start_char"], _STRENGTH)
     span = make_span("start_char", "end_char", "label", mention_id="mention_id", context="context")
-    return attach_entities(pairs, derive(contenders, span=span))
+    return derive(contenders, span=span)

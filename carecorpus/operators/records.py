@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from carecorpus.constants import COUNSELLING_SOURCE, DOMAINS, TEST
 from carecorpus.frames import compute_once, derive
@@ -14,6 +15,7 @@ from carecorpus.functions.templates import (
     record_answer,
     record_question,
 )
+from carecorpus.storage import materialize
 
 
 def to_finetune_records(pairs: DataFrame, timestamp: str) -> DataFrame:
@@ -48,12 +50,14 @@ def in_splits(df: DataFrame, *splits: str) -> DataFrame:
     return df.where(is_one_of("split", splits))
 
 
-def require_records(lines: DataFrame, splits: Sequence[str]) -> None:
-    """Fail unless each of the splits has a record."""
-    present = in_splits(good_records(lines), *splits).selectExpr("collect_set(split)").first()[0]
-    missing = [split for split in splits if split not in present]
-    if missing:
+def store_records(lines: DataFrame, required: Sequence[str], name: str) -> DataFrame:
+    """Store parsed lines, and fail unless each of the `required` splits had a record."""
+    counts = Observation()
+    per_split = [f"count_if(status = 'ok' AND split = {literal(s)}) AS `{s}`" for s in required]
+    stored = materialize(lines.observe(counts, *map(F.expr, per_split)), name)
+    if missing := [split for split in required if not counts.get[split]]:
         raise ValueError(f"No record in split {', '.join(missing)}")
+    return stored
 
 
 def label_domain(

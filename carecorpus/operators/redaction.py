@@ -26,6 +26,7 @@ from carecorpus.functions.spans import (
     NO_SPANS,
     changed_span,
     merge_overlaps,
+    name_after_matches,
     redacted_only,
     replace_spans,
     resolve_overlaps,
@@ -49,7 +50,8 @@ class RedactionRules:
     """What to look for and what to spare.
 
     By default a pattern match competes with other spans and may lose to one, or be spared because
-    it looks like a medical term. With `cover_every_match`, each match is removed in full.
+    it looks like a medical term. With `cover_every_match`, each match is removed in full:
+    matches and redacted entities that overlap go as one region, named after its first match.
     """
 
     patterns: Mapping[str, str] = field(default_factory=IDENTIFIER_PATTERNS.copy)
@@ -142,13 +144,15 @@ def plan_redactions(
         resolved = resolve_spans(detect_pattern_spans(df, rules.patterns, fields))
         return decide_redactions(resolved, rules, fields)
 
-    removals = f"transform(found, span -> {_with_placeholder(rules)})"
+    matches = f"transform(found, span -> {_with_placeholder(rules)})"
+    regions = merge_overlaps(matches)
     if "entities" in df.columns:
         df = decide_redactions(resolve_spans(df), rules, fields)
-        removals = f"concat({removals}, coalesce({redacted_only('spans[field]')}, {NO_SPANS}))"
+        entities = f"coalesce({redacted_only('spans[field]')}, {NO_SPANS})"
+        regions = name_after_matches(merge_overlaps(f"concat({matches}, {entities})"), matches)
     return compute_once(
         detect_pattern_spans(df, rules.patterns, fields),
-        spans=f"transform_values(matches, (field, found) -> {merge_overlaps(removals)})",
+        spans=f"transform_values(matches, (field, found) -> {regions})",
     )
 
 

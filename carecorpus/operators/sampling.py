@@ -21,11 +21,11 @@ from carecorpus.constants import DEFAULT_SEED, DOMAINS, PAIR_KEY, SPLITS
 from carecorpus.frames import aggregate, collect_bounded, derive
 from carecorpus.functions.draws import random_bits
 from carecorpus.functions.sql import Sql, literal
+from carecorpus.storage import materialize
 
 Group = str | int | None
 
 MAX_HISTOGRAM_CELLS = 2**20
-BALANCE_CAP = 7_500
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ def balance_classes(
     order: RandomOrder,
     by: str = "domain",
     classes: Sequence[str] = DOMAINS,
-    cap: int | None = BALANCE_CAP,
+    cap: int | None = None,
 ) -> DataFrame:
     """Mark `quota` rows of each class as `chosen`: as many as the smallest has, at most `cap`."""
     ranking = _Ranking(order.place(df, "balance"), by)
@@ -128,13 +128,20 @@ def shuffle_rows(df: DataFrame, order: RandomOrder) -> DataFrame:
 def take_first(df: DataFrame, order: str, n: int, by: Sequence[str] = ()) -> DataFrame:
     """The first `n` rows, overall or per group, numbered from 0 in `sample_index`.
 
-    Spark keeps only each task's first `n` rows of a group before the shuffle. With groups, it does
-    so up to `spark.sql.optimizer.windowGroupLimitThreshold`, 1,000 by default.
+    `order` is unique within a group. Only the keys are sorted, in ranges, and the rows are then
+    picked where they lie, so no task gets all of them however large `n` is.
     """
-    candidates = df if by else df.orderBy(order).limit(n)
-    groups = f"PARTITION BY {', '.join(by)}" if by else ""
-    numbered = derive(candidates, _number=f"row_number() OVER ({groups} ORDER BY {order})")
-    return derive(numbered.where(f"_number <= {n}"), sample_index="_number - 1").drop("_number")
+    keyed = derive(df, _key=f"struct({', '.join([*by, order])})")
+    in_ranges = keyed.select("_key").repartitionByRange("_key")
+    group = f"struct({', '.join(['0 AS _all', *(f'_key.{name}' for name in by)])})"
+    keys = materialize(derive(in_ranges, _group=group, _range="spark_partition_id()"), "keys")
+    sizes = aggregate(keys, ["_group", "_range"], size="count(*)")
+    earlier = "sum(size) OVER (PARTITION BY _group ORDER BY _range) - size"
+    offsets = derive(sizes, _offset=earlier).where(f"_offset < {n}")
+    rank = "_offset + row_number() OVER (PARTITION BY _group, _range ORDER BY _key) - 1"
+    ranked = derive(keys.join(offsets, ["_group", "_range"]), _rank=rank).where(f"_rank < {n}")
+    first = materialize(ranked.selectExpr("_key", "int(_rank) AS sample_index"), "first-keys")
+    return keyed.join(first, "_key").drop("_key")
 
 
 class _Ranking:

@@ -3,14 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from carecorpus.frames import aggregate, derive, small_table
+from carecorpus.frames import aggregate, derive
 from carecorpus.functions.sql import Sql, identifier
+from carecorpus.storage import materialize
 
 ROWS_PER_SALT = 2_000
-MAX_HOT_KEYS = 10_000
-MAX_SALTS = 100_000
 
 
 def keep_greatest(df: DataFrame, key: Sequence[str], version: Sql) -> DataFrame:
@@ -33,15 +31,13 @@ def salted_join(
     """An inner join in which the rows of a hot key of `many` are dealt out by their `row_id`.
 
     Adaptive execution judges skew by the bytes that enter a join, so it misses narrow rows that
-    each meet a wide one. Here a first pass counts the keys, and the partner of each of the hottest
+    each meet a wide one. Here a first pass counts the keys, and the partner of every hot one
     is repeated once per salt. All other keys join as usual.
     """
     sizes = aggregate(many, key, _rows="count(*)").where(f"_rows > {rows_per_salt}")
-    salts = sizes.selectExpr(*key, f"int(least(ceil(_rows / {rows_per_salt}), {MAX_SALTS})) _salts")
-    hottest = salts.orderBy(F.desc("_salts")).take(MAX_HOT_KEYS)
-    if not hottest:
-        return many.join(one, list(key))
-    hot_keys = F.broadcast(small_table(many.sparkSession, hottest, salts.schema))
+    salts = sizes.selectExpr(*key, f"int(ceil(_rows / {rows_per_salt})) AS _salts")
+    # Once stored, the hot keys have a known size, and Spark broadcasts them only if they are few.
+    hot_keys = materialize(salts, "hot-keys")
 
     def with_salt(df: DataFrame, salt: Sql) -> DataFrame:
         counted = df.join(hot_keys, list(key), "left").fillna({"_salts": 1})

@@ -1,4 +1,4 @@
-"""Tag entities with a caller's model."""
+"""Tag entities with a caller's model. Texts are tagged where they lie; nothing is shuffled."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,35 +6,56 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from carecorpus.constants import PAIR_KEY, TEXT_FIELDS
+from carecorpus.constants import PAIR_KEY, SOURCES, TEXT_FIELDS
 from carecorpus.frames import compute_once
 from carecorpus.functions.batches import map_batches, once_per_worker
+from carecorpus.functions.spans import CONTEXT_RADIUS, make_span
 from carecorpus.functions.sql import Sql, identifier, literal
+from carecorpus.functions.vectors import Comparison
 from carecorpus.models import Encoder, Model, Tagger
-from carecorpus.operators.context import classify_context, classify_context_by_words, embed_text
-from carecorpus.operators.mentions import attach_mentions, cut_windows, prepare_for_cutting
+from carecorpus.operators import context
+from carecorpus.operators.cleaning import source_rank
+from carecorpus.operators.mentions import cut_windows, prepare_for_cutting
 from carecorpus.operators.redaction import by_field
 from carecorpus.policy import Prototype
 
-_TAGS_TYPE = "array<array<struct<start_char:int, end_char:int, label:string>>>"
+MENTION_IDS_PER_TEXT = 2**20
+
+_TAGS_TYPE = "array<array<struct<start_char:int, end_char:int, label:string, best:array<double>>>>"
 _ARROW_TAGS_TYPE = pa.list_(
-    pa.struct({"start_char": pa.int32(), "end_char": pa.int32(), "label": pa.string()})
+    pa.struct(
+        {
+            "start_char": pa.int32(),
+            "end_char": pa.int32(),
+            "label": pa.string(),
+            "best": pa.list_(pa.float64()),
+        }
+    )
 )
 
 
 def with_tags(
-    pairs: DataFrame, tagger: Model[Tagger], prepare: Callable[[str], Sql] = identifier
+    pairs: DataFrame,
+    tagger: Model[Tagger],
+    prepare: Callable[[str], Sql] = identifier,
+    comparison: Callable[[], Comparison] | None = None,
 ) -> DataFrame:
     """Add `tags`: a map from field to the `(start_char, end_char, label)` that the tagger finds.
 
-    The tagger sees `prepare(field)`, and an empty text in place of null.
+    The tagger sees `prepare(field)`, and an empty text in place of null. Tags outside their text
+    are dropped. With a `comparison`, each tag also has the `best` similarities of its window.
     """
     load = once_per_worker(tagger.load)
 
     def tag_texts(rows: pa.Array) -> pa.Array:
         batch = rows.flatten().fill_null("").to_pylist()
-        answers = zip(batch, load()(batch), strict=True)
-        per_text = pa.array([list(found) for _, found in answers], _ARROW_TAGS_TYPE)
+        found = [
+            [(start, end, label) for start, end, label in tags if 0 <= start < end <= len(text)]
+            for text, tags in zip(batch, load()(batch), strict=True)
+        ]
+        best = iter(_compare_windows(batch, found, comparison()) if comparison else ())
+        described = [[(*tag, next(best, None)) for tag in tags] for tags in found]
+        per_text = pa.array(described, _ARROW_TAGS_TYPE)
         return pa.ListArray.from_arrays(pc.subtract(rows.offsets, rows.offsets[0]), per_text)
 
     batch_rows = max(tagger.batch_size // len(TEXT_FIELDS), 1)
@@ -45,15 +66,27 @@ def with_tags(
 
 
 def tag_entities(
-    pairs: DataFrame, tagger: Model[Tagger], encoder: Model[Encoder] | None = None
+    pairs: DataFrame,
+    tagger: Model[Tagger],
+    prototypes: Sequence[Prototype],
+    encoder: Model[Encoder] | None = None,
+    sources: Sequence[str] = SOURCES,
 ) -> DataFrame:
-    """A mention table for all questions and answers, with a `context_vector` for each window.
+    """A mention table for all questions and answers, with each window's vector and `context`.
 
-    `mention_id` is the order of detection within a text. Tags outside their text are dropped. An
-    error in either model fails the job, because an untagged text would be released unredacted.
+    The prototypes are embedded by the same encoder, by default hashed word counts. `mention_id` is
+    unique, the same on every run, and rises in order of detection within a text. An error in either
+    model fails the job, because an untagged text would be released unredacted.
     """
-    embedded = embed_text(_tagged_windows(pairs, tagger), "window_text", "context_vector", encoder)
-    return embedded.drop("span_text", "window_start", "window_text", "words")
+    per_text = with_tags(pairs, tagger).selectExpr("*", f"explode({by_field()}) AS (field, text)")
+    texts = [*PAIR_KEY, "field", "blocks", "text_length"]
+    per_tag = prepare_for_cutting(per_text).selectExpr(*texts, "posexplode(tags[field])")
+    mentions = per_tag.selectExpr(f"{_mention_id(sources)} AS mention_id", *texts, "col.*")
+    embedded = context.embed_text(cut_windows(mentions), "window_text", "context_vector", encoder)
+    examples = context.embed_prototypes(pairs.sparkSession, prototypes, encoder)
+    classified = context.classify_context(embedded, examples, threshold=_threshold(encoder))
+    span = "field", "start_char", "end_char", "label"
+    return classified.select("mention_id", *PAIR_KEY, *span, "context_vector", "context")
 
 
 def attach_tagged_entities(
@@ -62,19 +95,29 @@ def attach_tagged_entities(
     prototypes: Sequence[Prototype],
     encoder: Model[Encoder] | None = None,
 ) -> DataFrame:
-    """Add `entities` from a tagger.
+    """Add `entities` from a tagger, with contexts by the `encoder`, or else by their words."""
+    tagged = with_tags(pairs, tagger, comparison=context.compare_windows(prototypes, encoder))
+    kind = context.context_class("tag.best[0]", "tag.best[1]", _threshold(encoder))
+    span = make_span("tag.start_char", "tag.end_char", "tag.label", mention_id="at", context=kind)
+    entities = f"transform_values(tags, (field, found) -> transform(found, (tag, at) -> {span}))"
+    return compute_once(tagged, entities=entities).drop("tags")
 
-    Contexts are classed by the `encoder` that made the prototypes' vectors, or else by their words.
-    """
-    if encoder is None:
-        mentions = classify_context_by_words(_tagged_windows(pairs, tagger), prototypes)
-    else:
-        mentions = classify_context(tag_entities(pairs, tagger, encoder), prototypes)
-    return attach_mentions(pairs, mentions)
 
+def _compare_windows(texts: list[str], found: list[list[tuple]], compare: Comparison) -> list:
+    windows = [
+        text[max(start - CONTEXT_RADIUS, 0) : end + CONTEXT_RADIUS]
+        for text, tags in zip(texts, found)
+        for start, end, _ in tags
+    ]
+    return compare(pa.array(windows)).to_pylist() if windows else []
 
-def _tagged_windows(pairs: DataFrame, tagger: Model[Tagger]) -> DataFrame:
-    per_text = with_tags(pairs, tagger).selectExpr("*", f"explode({by_field()}) AS (field, text)")
-    texts = [*PAIR_KEY, "field", "blocks", "text_length"]
-    per_tag = prepare_for_cutting(per_text).selectExpr(*texts, "posexplode(tags[field])")
-    return cut_windows(per_tag.selectExpr("bigint(pos) AS mention_id", *texts, "col.*"))
+
+def _threshold(encoder: Model[Encoder] | None) -> float:
+    return context.ENCODER_THRESHOLD if encoder else context.WORD_COUNT_THRESHOLD
+
+
+def _mention_id(sources: Sequence[str]) -> Sql:
+    text = f"(row_id * {len(sources)} + {source_rank(sources)}) * 2 + int(field = 'answer')"
+    refusal = literal(f"A text has more than {MENTION_IDS_PER_TEXT:,} tags")
+    within = f"if(pos < {MENTION_IDS_PER_TEXT}, pos, raise_error({refusal}))"
+    return f"({text}) * {MENTION_IDS_PER_TEXT} + {within}"

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from carecorpus.frames import aggregate, derive
-from carecorpus.functions.sql import Sql
+from carecorpus.frames import aggregate, collect_bounded, derive
+from carecorpus.functions.sql import Sql, literal
 from carecorpus.functions.templates import chat_content
 from carecorpus.functions.tokens import Tokenizer
 from carecorpus.storage import materialize
@@ -14,6 +14,7 @@ CAUSAL_LENGTH = 1024
 LABELED_LENGTH = 128
 # The label of positions that the training loss skips.
 IGNORED_LABEL = -100
+MAX_SPLITS = 100
 
 
 def tokenize_causal(
@@ -42,16 +43,17 @@ def tokenize_labeled(
 ) -> DataFrame:
     """Replace each `question` by `input_ids` and `attention_mask`, padded to its split's longest.
 
-    The tokens are stored between the two passes, so each question is encoded once. So are the
-    widths, which lets Spark see that they are small enough to broadcast.
+    The tokens are stored between the two passes, so each question is encoded once.
     """
     with_ids = examples.withColumn("_ids", tokenizer.encode("lower(question)"))
     content = f"slice(_ids, 1, {max_length - 2})"
     tokens = f"concat(array({tokenizer.start_id}), {content}, array({tokenizer.end_id}))"
     encoded = materialize(derive(with_ids, _tokens=tokens).drop("question", "_ids"), "tokens")
-    widths = materialize(aggregate(encoded, ["split"], _width="max(size(_tokens))"), "widths")
+    longest = aggregate(encoded, ["split"], width="max(size(_tokens))")
+    widths = collect_bounded(longest, MAX_SPLITS, "The list of splits")
+    cases = " ".join(f"WHEN split <=> {literal(split)} THEN {width}" for split, width in widths)
     return derive(
-        encoded.join(widths, "split"),
+        derive(encoded, _width=f"CASE {cases} END" if cases else "0"),
         input_ids=_fit("_tokens", "_width", tokenizer.pad_id),
         attention_mask=_mask("size(_tokens)", "_width"),
     ).drop("_tokens", "_width")

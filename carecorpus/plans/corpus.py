@@ -15,6 +15,7 @@ from carecorpus.operators.cleaning import (
     rejected_pairs,
     validate_pairs,
 )
+from carecorpus.operators.mentions import StoredMentions
 from carecorpus.operators.profiling import corpus_stats
 from carecorpus.operators.records import to_finetune_records
 from carecorpus.operators.redaction import (
@@ -54,9 +55,13 @@ def clean_pairs(
     Copies go first, so that each text is redacted once. Lengths are checked last, on the texts
     that will be released.
     """
-    distinct = dedup_keep_first(pairs, settings.sources).drop("copies")
-    planned = plan_redactions(entities(distinct) if entities else distinct, settings.rules)
-    return validate_pairs(apply_redactions(planned), settings.bounds)
+    if isinstance(entities, StoredMentions):
+        tagged = entities.on_first_copies(pairs, settings.sources)
+    else:
+        distinct = dedup_keep_first(pairs, settings.sources).drop("copies")
+        tagged = entities(distinct) if entities else distinct
+    redacted = apply_redactions(plan_redactions(tagged, settings.rules))
+    return validate_pairs(redacted, settings.bounds)
 
 
 def prepare_corpus(

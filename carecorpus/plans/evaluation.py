@@ -1,5 +1,7 @@
 """Answer the test questions and score the responses against the expected answers."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from carecorpus.constants import TEST
@@ -7,7 +9,7 @@ from carecorpus.frames import derive
 from carecorpus.functions.sql import literal
 from carecorpus.models import LanguageModel, Model
 from carecorpus.operators.completions import CompletionSource
-from carecorpus.operators.empathy import model_ratings, score_empathy
+from carecorpus.operators.empathy import ask_judge, reply_ratings, score_empathy
 from carecorpus.operators.evaluation import (
     MANUAL_REVIEW_COLUMNS,
     MANUAL_REVIEW_SIZE,
@@ -20,15 +22,23 @@ from carecorpus.operators.records import (
     evaluation_samples,
     flag_unanswered,
     in_splits,
-    require_records,
     skipped_lines,
+    store_records,
 )
 from carecorpus.operators.sampling import take_first
+from carecorpus.policy import SitePolicy
 from carecorpus.session import run_together
 from carecorpus.sources.sinks import current_timestamp, new_run
 from carecorpus.storage import materialize
 
 
+class Evaluation(NamedTuple):
+    """The one-row summary and each sample's scores, as written."""
+
+    summary: DataFrame
+    scores: DataFrame
+
+
 def evaluate_model(
     lines: DataFrame,
     source: CompletionSource,
@@ -37,16 +47,15 @@ def evaluate_model(
     judge: DataFrame | Model[LanguageModel] | None = None,
     limit: int | None = None,
     review_size: int = MANUAL_REVIEW_SIZE,
-) -> DataFrame:
-    """Write `scores`, `summary`, `manual_review` and the `skipped` lines; return the summary.
+) -> Evaluation:
+    """Write `scores`, `summary`, `manual_review` and the `skipped` lines.
 
     Samples are the test records among the parsed `lines`, or the first `limit` of them, and go by
     their `line_id`. A failed one scores 0 and stops nothing. Empathy is rated by the `judge`, a
     table of `judge_ratings` or a model, and by phrases where it gives no rating.
     """
     spark = lines.sparkSession
-    lines = materialize(in_splits(lines, TEST), "test-lines")
-    require_records(lines, [TEST])
+    lines = store_records(in_splits(lines, TEST), [TEST], "test-lines")
     skipped = skipped_lines(flag_unanswered(lines))
     samples = evaluation_samples(lines)
     if limit is not None:
@@ -59,13 +68,16 @@ def evaluate_model(
         "query_text AS question",
         "response AS generated_response",
         "reference_answer",
+        "source",
         "domain",
+        "confidence",
+        "body",
     )
     ratings = judge
     if isinstance(judge, Model):
         # The judge must see the very responses that are scored, not those of a second generation.
         answered = materialize(answered, "answered")
-        ratings = model_ratings(answered, guardrails.policy, judge)
+        ratings = reply_ratings(ask_judge(answered, guardrails.policy, judge))
 
     with new_run(spark, output) as run:
         # Ratings are joined first, while the rows are still partitioned as for their completions.
@@ -78,4 +90,15 @@ def evaluate_model(
             lambda: run.write_report("manual_review", for_review.select(*MANUAL_REVIEW_COLUMNS)),
             lambda: run.write_report("skipped", skipped),
         )
-    return summary.drop("timestamp")
+    return Evaluation(summary.drop("timestamp"), scored)
+
+
+def generate_judge_replies(
+    samples: DataFrame, policy: SitePolicy, judge: Model[LanguageModel], output: str
+) -> DataFrame:
+    """Write and return `judge_replies`: a reply or an error for each mental-health response.
+
+    `reply_ratings` accepts the result, so scoring can be rerun without paying for the judge.
+    """
+    with new_run(samples.sparkSession, output) as run:
+        return run.write_table("judge_replies", ask_judge(samples, policy, judge))

@@ -42,8 +42,15 @@ def train_router(
     The router learns from the questions of all train records among the parsed `lines`, unbalanced.
     `Router.load` accepts the output folder.
     """
-    spark = lines.sparkSession
-    featured = with_features(routing_examples(lines), "question")
+    return train_on_examples(routing_examples(lines), output, settings)
+
+
+def train_on_examples(
+    labelled: DataFrame, output: str, settings: RouterTraining = RouterTraining()
+) -> RouterResults:
+    """`train_router` from rows of `(line_id, split, question, label)`."""
+    spark = labelled.sparkSession
+    featured = with_features(labelled, "question")
     examples = materialize(featured.drop("question"), "router-examples")
 
     with new_run(spark, output) as run:

@@ -1,6 +1,6 @@
 """Ready-made jobs and reports over the standard tables.
 
 Each takes a session and the folder that holds the tables, and returns a DataFrame. Those that write
-files do so in a fresh folder under `spark.checkpoint.dir`. Each `*_sql` module states the results
-of its neighbour in DuckDB's SQL, and the tests compare the two.
+files do so under `spark.checkpoint.dir`. Each `*_sql` module states the results of
+its neighbour in DuckDB's SQL, and the tests compare the two.
 """

@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from carecorpus.constants import PAIR_KEY
 from carecorpus.operators import cleaning, profiling, sampling
 from carecorpus.operators.records import to_finetune_records
+from carecorpus.operators.redaction import DEFAULT_RULES, STRICT_RULES
 from carecorpus.plans import corpus
 from carecorpus.queries.deidentification import site_rules, stored_entities
+from carecorpus.sources.exports import read_export
 from carecorpus.sources.sinks import current_timestamp, new_run
 from carecorpus.sources.tables import Tables
-from carecorpus.storage import work_folder
+from carecorpus.storage import standing_folder, work_folder
 
 EXPORT_TIMESTAMP = "2025-04-01T00:00:00"
 
@@ -76,21 +78,40 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_finetune_jsonl(
-    spark: SparkSession, data_dir: str, timestamp: str = EXPORT_TIMESTAMP
+    spark: SparkSession, data_dir: str, timestamp: str = EXPORT_TIMESTAMP, output: str | None = None
 ) -> DataFrame:
-    """The complete pairs, written as fine-tune records per split and read back."""
+    """The complete pairs, written as fine-tune records per split and read back.
+
+    A rerun replaces the export that `read_export` finds in `output`.
+    """
     split = sampling.stratified_split(_complete_pairs(spark, data_dir))
-    with new_run(spark, work_folder(spark, "export")) as run:
+    with new_run(spark, output or standing_folder(spark, "jsonl-export")) as run:
         records = run.write_records(to_finetune_records(split, timestamp))
     return records.select(*PAIR_KEY, "split", "text", "timestamp", "metadata.*")
 
 
-def export_split_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of valid length, written as CSV per split and read back."""
+def export_split_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The pairs of valid length, written as CSV per split and read back.
+
+    A rerun replaces the export that `read_export` finds in `output`.
+    """
     valid = cleaning.validate_pairs(_complete_pairs(spark, data_dir)).where("valid")
-    with new_run(spark, work_folder(spark, "export")) as run:
+    with new_run(spark, output or standing_folder(spark, "csv-export")) as run:
         return run.write_csv(sampling.stratified_split(valid))
 
 
+def read_current_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the corpus, then again under strict redaction; return what analysts now read."""
+    output = output or standing_folder(spark, "published-corpus")
+    for rules in (DEFAULT_RULES, STRICT_RULES):
+        settings = corpus.CorpusSettings(rules=rules)
+        corpus.prepare_corpus(Tables(spark, data_dir).pairs(), output, settings=settings)
+    as_csv, as_jsonl = (
+        read_export(spark, output, name).selectExpr(f"'{name}' AS format", "*")
+        for name in ("csv", "jsonl")
+    )
+    return as_csv.union(as_jsonl)
+
+
 def _complete_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_incomplete(Tables(spark, data_dir).pairs())

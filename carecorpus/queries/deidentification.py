@@ -1,6 +1,7 @@
 """De-identification of the two sources, step by step and as a whole, and its audits."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,8 +30,7 @@ def site_rules(policy: SitePolicy) -> redaction.RedactionRules:
 
 def stored_entities(tables: Tables) -> EntitySource:
     """Entities from the stored mentions, with contexts from their stored vectors."""
-    classified = _classified_mentions(tables)
-    return lambda pairs: mentions.attach_mentions(pairs, classified)
+    return mentions.StoredMentions(_classified_mentions(tables))
 
 
 def pattern_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +57,9 @@ def tag_entities_with_model(
     tagger: Model[Tagger] = CUE_TAGGER,
     encoder: Model[Encoder] | None = None,
 ) -> DataFrame:
-    """The entities that a tagger finds, with context vectors. The default tagger is a stand-in."""
-    return tag_entities(Tables(spark, data_dir).pairs(spread=True), tagger, encoder)
+    """The entities that a tagger finds, with their contexts. The default tagger is a stand-in."""
+    tables = Tables(spark, data_dir)
+    return tag_entities(tables.pairs(spread=True), tagger, tables.prototypes(), encoder)
 
 
 def resolve_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +120,14 @@ def deidentify_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _redacted_pairs(redaction.apply_redactions(_planned(Tables(spark, data_dir))))
 
 
+def deidentify_pairs_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All source rows, redacted by strict patterns and stored mentions; no match stays readable."""
+    tables = Tables(spark, data_dir)
+    rules = replace(redaction.STRICT_RULES, protected=tables.policy().protected)
+    tagged = tables.pairs(spread=True).transform(stored_entities(tables))
+    return _redacted_pairs(redaction.deidentify(tagged, rules))
+
+
 def redact_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All source rows, redacted by patterns alone."""
     return _redacted_pairs(redaction.deidentify(Tables(spark, data_dir).pairs(spread=True)))

@@ -13,6 +13,7 @@ from carecorpus.operators import completions, guardrails, monitoring
 from carecorpus.operators.guardrails import Guardrails
 from carecorpus.operators.routing import route
 from carecorpus.plans import responses
+from carecorpus.queries.routing import saved_router
 from carecorpus.sources.tables import Tables
 from carecorpus.storage import work_folder
 
@@ -33,6 +34,19 @@ def respond_batch_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _logged_responses(Tables(spark, data_dir), basic=True)
 
 
+def respond_with_router(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As `respond_batch`, with each query's prompt and notice decided by a trained router."""
+    tables = Tables(spark, data_dir)
+    log = responses.respond_batch(
+        tables.read("chat_queries"),
+        stored_completions(tables),
+        Guardrails(tables.policy(), saved_router(tables)),
+        work_folder(spark, "responses"),
+    )
+    domain, confidence, *outcome = responses.RESPONSE_COLUMNS
+    return log.select("query_id", domain, confidence, "prompt", *outcome)
+
+
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answerable query's prompt, with and without the request for link-free text."""
     tables = Tables(spark, data_dir)

@@ -5,12 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from carecorpus.constants import TRAIN
 from carecorpus.operators import keyword_weights, model_metrics, records, routing
 from carecorpus.operators.guardrails import answerable
-from carecorpus.operators.router_model import load_router_if_possible
+from carecorpus.operators.router_model import Router, load_router_if_possible
 from carecorpus.plans import router
 from carecorpus.sources.tables import Tables
 from carecorpus.storage import work_folder
 
 
+def saved_router(tables: Tables) -> Router | None:
+    """A router that is trained on the stored records, saved, and loaded again."""
+    output = work_folder(tables.spark, "router")
+    router.train_router(tables.lines(), output)
+    return load_router_if_possible(tables.spark, output)
+
+
 def routing_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled questions on which the router is trained and tested."""
     return records.routing_examples(Tables(spark, data_dir).lines())
@@ -55,13 +62,11 @@ def train_router_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answerable query's domain by a trained, saved and reloaded router, and by keywords."""
     tables = Tables(spark, data_dir)
-    output = work_folder(spark, "router")
-    router.train_router(tables.lines(), output)
     queries = answerable(tables.read("chat_queries", spread=True))
     by_keywords = routing.route_by_keywords(queries).selectExpr(
         "query_id", "query_text", "domain AS keyword_domain", "confidence AS keyword_confidence"
     )
-    routed = routing.route(by_keywords, router=load_router_if_possible(spark, output))
+    routed = routing.route(by_keywords, router=saved_router(tables))
     columns = "query_id", "domain", "confidence", "keyword_domain", "keyword_confidence"
     return routed.select(*columns).distinct()
 

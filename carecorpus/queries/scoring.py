@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carecorpus.constants import TEST
+from carecorpus.models import UNDECIDED_JUDGE, LanguageModel, Model
 from carecorpus.operators import empathy, evaluation, overlap_scores
 from carecorpus.operators.guardrails import Guardrails
 from carecorpus.operators.records import evaluation_samples
+from carecorpus.operators.router_model import Router
 from carecorpus.operators.sampling import take_first
 from carecorpus.plans import evaluation as evaluation_plan
 from carecorpus.queries.responses import stored_completions
+from carecorpus.queries.routing import saved_router
 from carecorpus.sources.sinks import new_run
 from carecorpus.sources.tables import Tables
 from carecorpus.storage import work_folder
@@ -23,14 +26,17 @@ def stored_ratings(tables: Tables, origin: str = "sample") -> DataFrame:
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer and score every test sample; return the summary that is written with the scores."""
+    return _evaluate(Tables(spark, data_dir)).summary
+
+
+def evaluate_with_router(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test sample, routed by a trained router, with its response and its scores."""
     tables = Tables(spark, data_dir)
-    return evaluation_plan.evaluate_model(
-        tables.lines(),
-        stored_completions(tables, TEST),
-        # Always the first disclaimer, so that the draw adds no noise to the scores.
-        Guardrails(tables.policy(), seed=None),
-        work_folder(spark, "evaluation"),
-        stored_ratings(tables, TEST),
+    return _evaluate(tables, saved_router(tables)).scores.selectExpr(
+        "sample_id AS line_id",
+        *("source", "question", "reference_answer", "domain", "confidence", "success", "body"),
+        "generated_response AS response",
+        *evaluation.SCORES,
     )
 
 
@@ -77,6 +83,15 @@ def build_judge_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.select("sample_id", "prompt")
 
 
+def generate_judge_replies(
+    spark: SparkSession, data_dir: str, judge: Model[LanguageModel] = UNDECIDED_JUDGE
+) -> DataFrame:
+    """A judge's stored reply or error for each of those prompts. The default is a stand-in."""
+    tables, output = Tables(spark, data_dir), work_folder(spark, "judge")
+    samples = tables.read("eval_samples")
+    return evaluation_plan.generate_judge_replies(samples, tables.policy(), judge, output)
+
+
 def score_empathy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mental-health response's empathy: the judge's rating, or else the phrase score."""
     tables = Tables(spark, data_dir)
@@ -124,6 +139,17 @@ def cleanup_score_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.cleanup_effect(_samples(Tables(spark, data_dir)))
 
 
+def _evaluate(tables: Tables, router: Router | None = None) -> evaluation_plan.Evaluation:
+    return evaluation_plan.evaluate_model(
+        tables.lines(),
+        stored_completions(tables, TEST),
+        # Always the first disclaimer, so that the draw adds no noise to the scores.
+        Guardrails(tables.policy(), router, seed=None),
+        work_folder(tables.spark, "evaluation"),
+        stored_ratings(tables, TEST),
+    )
+
+
 def _samples(tables: Tables) -> DataFrame:
     return tables.read("eval_samples", spread=True)
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carecorpus.constants import PAIR_KEY, TEXT_FIELDS
-from carecorpus.operators.completions import from_attempts, latest_attempts
 from carecorpus.operators.guardrails import Guardrails
 from carecorpus.queries.scoring import stored_ratings
+from carecorpus.sources.corpus_files import standard_sources
 from carecorpus.sources.tables import Tables
-from carecorpus.storage import materialize, work_folder
+from carecorpus.storage import work_folder
 from carecorpus.streaming import corpus, monitoring, responses
 from carecorpus.streaming.feeds import Feed, Schedule, replay
 
@@ -29,12 +29,10 @@ class _Backfill:
 def respond_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the chat stream: a response or an error for each delivered answerable query."""
     job = _Backfill(spark, data_dir)
-    # Stored once; a stream recomputes its static side for every batch.
-    latest = materialize(latest_attempts(job.tables.read("completions"), "chat"), "attempts")
     responses.start_response_log(
         spark,
         job.feed("chat_queries"),
-        from_attempts(latest),
+        responses.standing_attempts(job.tables.read("completions")),
         Guardrails(job.tables.policy()),
         job.output,
         job.schedule,
@@ -59,8 +57,11 @@ def upsert_responses_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_corpus_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated, redacted and validated corpus table once both sources have arrived."""
     job = _Backfill(spark, data_dir)
-    feeds = job.feed("counsel_pairs"), job.feed("medical_pairs")
-    corpus.start_corpus_ingest(spark, *feeds, job.output, job.schedule).awaitTermination()
+    counselling, medical = job.feed("counsel_pairs"), job.feed("medical_pairs")
+    datasets = standard_sources(counselling.folder, medical.folder, "parquet")
+    corpus.start_corpus_ingest(
+        spark, datasets, job.output, job.schedule, files_per_batch=medical.files_per_batch
+    ).awaitTermination()
     return corpus.corpus_table(job.output).read(spark).select(*PAIR_KEY, *TEXT_FIELDS)
 
 
@@ -83,8 +84,7 @@ def domain_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's running score summary once all its samples have arrived."""
     job = _Backfill(spark, data_dir)
-    ratings = materialize(stored_ratings(job.tables), "ratings")
     monitoring.start_metric_summary(
-        spark, job.feed("eval_samples"), ratings, job.output, job.schedule
+        spark, job.feed("eval_samples"), stored_ratings(job.tables), job.output, job.schedule
     ).awaitTermination()
     return monitoring.metric_table(job.output).read(spark)

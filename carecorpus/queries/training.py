@@ -12,26 +12,41 @@ from carecorpus.operators import (
     sampling,
     tokenization,
 )
-from carecorpus.plans import training_set
+from carecorpus.plans import training_run, training_set
 from carecorpus.plans.corpus import CorpusSettings
 from carecorpus.queries.deidentification import site_rules, stored_entities
 from carecorpus.sources.tables import Tables
 from carecorpus.storage import materialize, work_folder
 
+# The train rows per domain of a small fine-tune. The jobs themselves have no cap by default.
+SMALL_FINETUNE_ROWS = 7_500
+
 _LINE_ORDER = sampling.RandomOrder(["line_id"])
 _TOKEN_COLUMNS = ("input_ids", "attention_mask", "labels")
 
 
-def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_training_set(
+    spark: SparkSession, data_dir: str, cap: int | None = SMALL_FINETUNE_ROWS
+) -> DataFrame:
     """Every usable train and validation pair; the chosen ones are written as token tables."""
     tables = Tables(spark, data_dir)
     output = work_folder(spark, "training")
-    rows = training_set.build_training_set(tables.lines(), tables.policy(), output)
+    settings = training_set.TrainingSetSettings(cap=cap)
+    rows = training_set.build_training_set(tables.lines(), tables.policy(), output, settings)
     pair = "line_id", "split", "domain", "label", "question", "body", "opener"
     return rows.select(*pair, "chosen", "position", "text", *_TOKEN_COLUMNS)
 
 
-def sources_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with its tokens and its routing; writes token tables, router and report."""
+    tables = Tables(spark, data_dir)
+    output, inputs = work_folder(spark, "training-run"), [tables.path("finetune_lines")]
+    return training_run.prepare_training_run(tables.lines(), tables.policy(), output, inputs)
+
+
+def sources_to_training_set(
+    spark: SparkSession, data_dir: str, cap: int | None = SMALL_FINETUNE_ROWS
+) -> DataFrame:
     """Run the whole flow from raw sources to token tables and count the rows at each hand-over."""
     tables = Tables(spark, data_dir)
     policy = tables.policy()
@@ -41,6 +56,7 @@ def sources_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
         work_folder(spark, "flow"),
         stored_entities(tables),
         CorpusSettings(rules=site_rules(policy)),
+        training_set.TrainingSetSettings(cap=cap),
     )
 
 
@@ -60,9 +76,11 @@ def recover_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("line_id", "split", "source", "question", "answer", "domain", "label")
 
 
-def balance_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_domains(
+    spark: SparkSession, data_dir: str, cap: int | None = SMALL_FINETUNE_ROWS
+) -> DataFrame:
     """Which train pairs make up a sample with equally many from each domain."""
-    return sampling.balance_classes(_train_keys(Tables(spark, data_dir)), _LINE_ORDER)
+    return sampling.balance_classes(_train_keys(Tables(spark, data_dir)), _LINE_ORDER, cap=cap)
 
 
 def shuffle_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,30 +1,44 @@
-"""Raw question/answer datasets in JSON Lines, CSV, Parquet or ORC files."""
+"""Raw question/answer datasets in JSON Lines, CSV, Parquet or ORC files, as tables or streams.
 
+Both go through one decoder with declared schemas, so they give the same rows.
+"""
+
+import csv
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from carecorpus.frames import compute_once, derive
-from carecorpus.functions.sql import Sql, literal
+from carecorpus.constants import COUNSELLING_SOURCE, MEDICAL_SOURCE
+from carecorpus.frames import compute_once
+from carecorpus.functions.json_lines import single_json_object
+from carecorpus.functions.sql import Sql, identifier, literal
 from carecorpus.functions.text import is_blank, strip
-from carecorpus.operators.cleaning import harmonize, union_sources
+from carecorpus.operators.cleaning import union_sources
 from carecorpus.sources.positions import number_in_file_order, with_file_positions
-from carecorpus.sources.sinks import CSV_OPTIONS
+from carecorpus.sources.schemas import TABLE_SCHEMAS
+from carecorpus.sources.sinks import CSV_READ_OPTIONS
 from carecorpus.storage import matching_paths
 
 log = logging.getLogger(__name__)
 
 FORMATS = ("json", "csv", "parquet", "orc")
 
+_LONGEST_FIELD_NAME = 200
+
+Reader = DataFrameReader | DataStreamReader
+
 
 @dataclass(frozen=True)
 class CorpusFiles:
     """Where a dataset lies and what its fields are called; their case and padding do not matter.
 
-    `row_id` names a field that is unique within the dataset. With None, rows are numbered in file
-    order, at the cost of one copy in the shared folder.
+    `row_id` names a field that is unique within the dataset. With None, a table's rows are numbered
+    in file order, at the cost of one more scan. The order of CSV fields and the line ends are taken
+    from the first file; a stream that starts without a file expects `columns` and LF.
     """
 
     source: str
@@ -33,19 +47,41 @@ class CorpusFiles:
     question: str = "question"
     answer: str = "answer"
     row_id: str | None = "row_id"
+    columns: Sequence[str] = ()
+
+    def __post_init__(self):
+        if self.format not in FORMATS:
+            raise ValueError(f"Unknown format {self.format!r}; expected one of {FORMATS}")
+
+    def wanted(self) -> dict[str, str]:
+        """For each standard column that is read, its field's name in lower case and unpadded."""
+        names = {"row_id": self.row_id, "question": self.question, "answer": self.answer}
+        return {column: name.strip().lower() for column, name in names.items() if name}
+
+
+def standard_sources(
+    counselling: str, medical: str, file_format: str, row_id: str | None = "row_id"
+) -> list[CorpusFiles]:
+    """The counselling source, whose texts are `input` and `output`, and the medical source."""
+
+    def files(source: str, path: str, question: str, answer: str, table: str) -> CorpusFiles:
+        columns = StructType.fromDDL(TABLE_SCHEMAS[table]).names
+        return CorpusFiles(source, path, file_format, question, answer, row_id, columns)
+
+    return [
+        files(COUNSELLING_SOURCE, counselling, "input", "output", "counsel_pairs"),
+        files(MEDICAL_SOURCE, medical, "question", "answer", "medical_pairs"),
+    ]
 
 
 def read_corpus(spark: SparkSession, files: CorpusFiles) -> DataFrame:
-    """One dataset as `(source, row_id, question, answer)`; other fields are dropped."""
-    rows, row_id = _scan(spark, files), files.row_id or "_row_number"
-    if files.row_id is None:
-        rows = number_in_file_order(with_file_positions(rows), row_id)
-    if files.format == "json":
-        rows = _json_fields(rows, files)
-    pairs = harmonize(rows, files.source, files.question, files.answer, row_id)
-    refusal = literal(f"Source {files.source} holds a row without {row_id}")
-    checked_id = f"coalesce(row_id, raise_error({refusal})) AS row_id"
-    return pairs.selectExpr("source", checked_id, "question", "answer")
+    """One dataset as `(source, row_id, question, answer)`. A broken row fails the job."""
+    if not any(matching_paths(spark, files.path)):
+        raise FileNotFoundError(f"No files for source {files.source!r} at {files.path}")
+    # The message leaves out the row, which is not de-identified yet.
+    refusal = f"raise_error(concat({literal(f'Source {files.source} holds ')}, problem))"
+    checked = _decode(spark, spark.read, files).where(f"if(problem IS NULL, true, {refusal})")
+    return checked.drop("file", "problem")
 
 
 def read_sources(spark: SparkSession, datasets: Sequence[CorpusFiles]) -> DataFrame:
@@ -53,36 +89,104 @@ def read_sources(spark: SparkSession, datasets: Sequence[CorpusFiles]) -> DataFr
     return union_sources([read_corpus(spark, files) for files in datasets])
 
 
+def stream_sources(
+    spark: SparkSession, datasets: Sequence[CorpusFiles], files_per_batch: int
+) -> DataFrame:
+    """Those rows as a stream, with their `file`. A broken row has a `problem` and nothing else."""
+    if not all(files.row_id for files in datasets):
+        raise ValueError("A stream's rows need ids of their own")
+    readers = (spark.readStream.option("maxFilesPerTrigger", files_per_batch) for _ in datasets)
+    return union_sources([_decode(spark, *source) for source in zip(readers, datasets)])
+
+
 def report_loaded(spark: SparkSession, datasets: Sequence[CorpusFiles]) -> dict[str, int]:
-    """Count and log the rows of each dataset, without decoding their fields."""
-    loaded = {files.source: _scan(spark, files).count() for files in datasets}
+    """Count and log the rows of each dataset."""
+    loaded = {files.source: read_corpus(spark, files).count() for files in datasets}
     for source, rows in loaded.items():
         log.info("Loaded %d rows of source %s", rows, source)
     return loaded
 
 
-def _scan(spark: SparkSession, files: CorpusFiles) -> DataFrame:
-    if files.format not in FORMATS:
-        raise ValueError(f"Unknown format {files.format!r}; expected one of {FORMATS}")
-    if not any(matching_paths(spark, files.path)):
-        raise FileNotFoundError(f"No files for source {files.source!r} at {files.path}")
-    if files.format == "json":
-        return spark.read.text(files.path).where(f"NOT {is_blank('value')}")
-    if files.format == "csv":
-        return spark.read.options(**CSV_OPTIONS).csv(files.path)
-    return spark.read.format(files.format).load(files.path)
-
-
-def _json_fields(lines: DataFrame, files: CorpusFiles) -> DataFrame:
+def _decode(spark: SparkSession, reader: Reader, files: CorpusFiles) -> DataFrame:
+    fields = {"json": _json_fields, "csv": _csv_fields}.get(files.format, _typed_fields)
+    rows = fields(spark, reader, files)
+    if files.row_id is None:
+        rows = number_in_file_order(rows, "row_id")
+    row_id = "try_cast(row_id AS bigint)"
+    problem = f"coalesce(problem, nvl2({row_id}, NULL, {literal(f'a row without {files.row_id}')}))"
+    values = {"row_id": row_id, "question": "question", "answer": "answer"}
+    return rows.selectExpr(
+        f"{literal(files.source)} AS source",
+        *(f"nvl2({problem}, NULL, {value}) AS {name}" for name, value in values.items()),
+        "_file AS file",
+        f"{problem} AS problem",
+    )
+
+
+def _json_fields(_: SparkSession, reader: Reader, files: CorpusFiles) -> DataFrame:
     """Declaring each line a map of strings lets field names vary in case and padding."""
-    # The message leaves out the line, which is not de-identified yet.
-    refusal = literal(f"Source {files.source} holds a line that is no JSON object")
-    parsed = f"coalesce(from_json(value, 'map<string,string>'), raise_error({refusal}))"
-    objects = compute_once(lines, _object=parsed)
 
     def field(name: str) -> Sql:
-        is_wanted = f"lower({strip('key')}) = {literal(name.strip().lower())}"
+        is_wanted = f"lower({strip('key')}) = {literal(name)}"
         return f"get(map_values(map_filter(_object, (key, content) -> {is_wanted})), 0)"
 
-    names = [name for name in (files.question, files.answer, files.row_id) if name]
-    return derive(objects.drop("value"), **{name: field(name) for name in names})
+    lines = _located(reader.text(files.path).where(f"NOT {is_blank('value')}"), files)
+    objects = compute_once(lines, _object=single_json_object("value", "map<string, string>"))
+    return compute_once(
+        objects.drop("value"),
+        **{column: field(name) for column, name in files.wanted().items()},
+        problem="nvl2(_object, NULL, 'a line that is no JSON object')",
+    )
+
+
+def _csv_fields(spark: SparkSession, reader: Reader, files: CorpusFiles) -> DataFrame:
+    """Headers are read as rows, so that each file's own can be compared with the expected one."""
+    options, names = CSV_READ_OPTIONS | {"header": "false"}, files.columns
+    if first_line := spark.read.text(files.path, lineSep="\n").first():
+        options["lineSep"] = "\r\n" if first_line.value.endswith("\r") else "\n"
+        names = next(csv.reader([first_line.value]))
+    names = [name.strip().lower() for name in names]
+    places = _places(files, names)
+    cells = [f"_{place}" for place in range(len(names))]
+    schema = ", ".join(f"{cell} string" for cell in [*cells, "_corrupt"])
+    scan = reader.schema(schema).options(**options, columnNameOfCorruptRecord="_corrupt")
+
+    as_name = f"if(octet_length(cell) > {_LONGEST_FIELD_NAME}, '', lower({strip('cell')}))"
+    as_names = f"transform(array({', '.join(cells)}), cell -> coalesce({as_name}, ''))"
+    is_header = rf"{as_names} = {literal(names)} AND endswith({cells[-1]}, '\r') IS NOT TRUE"
+    problem = f"""CASE
+        WHEN size(array_except({literal(files.wanted().values())}, {as_names})) = 0
+            THEN 'a header with other fields or line ends than expected'
+        WHEN _corrupt IS NOT NULL THEN 'a record with a wrong number of fields'
+    END"""
+    rows = _located(scan.csv(files.path).where(f"NOT ({is_header})"), files)
+    fields = {column: cells[place] for column, place in places.items()}
+    return compute_once(rows, **fields, problem=problem)
+
+
+def _typed_fields(spark: SparkSession, reader: Reader, files: CorpusFiles) -> DataFrame:
+    """Only the spelling of the names comes from the files."""
+    names = list(files.wanted().values())
+    if spark.read.format("binaryFile").load(files.path).select("path").first():
+        names = spark.read.format(files.format).load(files.path).columns
+    places = _places(files, [name.strip().lower() for name in names])
+    fields = {column: identifier(names[place]) for column, place in places.items()}
+    types = {"row_id": "bigint", "question": "string", "answer": "string"}
+    schema = ", ".join(f"{name} {types[column]}" for column, name in fields.items())
+    rows = _located(reader.schema(schema).format(files.format).load(files.path), files)
+    renamed = (f"{name} AS {column}" for column, name in fields.items())
+    return rows.selectExpr(
+        f"* EXCEPT ({', '.join(fields.values())})", *renamed, "string(NULL) AS problem"
+    )
+
+
+def _places(files: CorpusFiles, names: list[str]) -> dict[str, int]:
+    if missing := [name for name in files.wanted().values() if name not in names]:
+        raise ValueError(f"Source {files.source!r} has no field {missing[0]!r}")
+    return {column: names.index(name) for column, name in files.wanted().items()}
+
+
+def _located(scan: DataFrame, files: CorpusFiles) -> DataFrame:
+    if files.row_id is None:
+        return with_file_positions(scan)
+    return scan.selectExpr("*", "_metadata.file_path AS _file")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from carecorpus.frames import aggregate, derive
 from carecorpus.storage import materialize
 
-_BLOCK = ["_file", "_block"]
+_BLOCK = ["_file", "_block", "_block_bytes"]
 
 
 def with_file_positions(scan: DataFrame) -> DataFrame:
@@ -14,6 +14,7 @@ def with_file_positions(scan: DataFrame) -> DataFrame:
         "*",
         "_metadata.file_path AS _file",
         "_metadata.file_block_start AS _block",
+        "_metadata.file_block_length AS _block_bytes",
         "monotonically_increasing_id() AS _serial",
     )
 
@@ -21,13 +22,17 @@ def with_file_positions(scan: DataFrame) -> DataFrame:
 def number_in_file_order(positioned: DataFrame, name: str) -> DataFrame:
     """Number the rows of `with_file_positions` from 1, by file path and then by place in the file.
 
-    A later scan could split the files differently, so the rows are stored first. Only one count
-    per file block is sorted; the rows themselves are not.
+    One scan counts the rows of each file block, and only these counts are stored and sorted, never
+    a text. Unless `positioned` is a stored table, later scans must split the files alike, which
+    setting `spark.sql.files.minPartitionNum` ensures on a cluster that changes size. If they do
+    not, the job fails rather than give wrong numbers.
     """
-    stored = materialize(positioned, "positioned")
-    blocks = aggregate(stored, _BLOCK, size="count(*)", last_serial="max(_serial)")
-    offset = "sum(size) OVER (ORDER BY _file, _block) - last_serial"
-    offsets = blocks.selectExpr(*_BLOCK, f"{offset} AS _offset")
+    blocks = aggregate(positioned, _BLOCK, _first="min(_serial)", _last="max(_serial)")
+    rows_so_far = "sum(_last - _first + 1) OVER (ORDER BY _file, _block)"
+    offsets = derive(blocks, _offset=f"{rows_so_far} - _last")
     # Once stored, the offsets have a known size, and Spark broadcasts them only if they are small.
-    placed = stored.join(materialize(offsets, "block-offsets"), _BLOCK)
-    return derive(placed, **{name: "_serial + _offset"}).drop(*_BLOCK, "_serial", "_offset")
+    placed = positioned.join(materialize(offsets, "block-offsets"), _BLOCK, "left")
+    refusal = "raise_error('The files changed, or were split differently, between two scans')"
+    number = f"if(_serial BETWEEN _first AND _last, _serial + _offset, {refusal})"
+    helpers = set(offsets.columns) - {"_file"}
+    return derive(placed, **{name: number}).drop(*helpers, "_serial")

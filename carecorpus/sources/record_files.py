@@ -1,28 +1,26 @@
 """Fine-tune records in JSON Lines. Bad lines are classified and reported, never fatal."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carecorpus.constants import SPLITS
 from carecorpus.frames import compute_once, derive
-from carecorpus.functions.sql import Sql, bind, literal
-from carecorpus.functions.templates import fill
+from carecorpus.functions.json_lines import single_json_object
+from carecorpus.functions.sql import Sql, literal
 from carecorpus.functions.text import is_blank
 from carecorpus.sources.positions import number_in_file_order, with_file_positions
 from carecorpus.sources.sinks import RECORDS
-from carecorpus.storage import current_output, matching_paths
+from carecorpus.storage import current_output, matching_paths, materialize
 
 # Variant fields keep their JSON type, whereas a string field would accept `"text": 7` as "7".
-_ENVELOPE_SCHEMA = (
-    "items array<struct<text:variant, source:variant, timestamp:variant, metadata:variant,"
-    " row_id:variant>>, corrupt string"
-)
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
+_FIELDS = {
+    "text": "variant",
+    "source": "variant",
+    "timestamp": "variant",
+    "metadata": "struct<question_length:variant, answer_length:variant>",
+    "row_id": "variant",
 }
 
 _STATUS = f"""CASE
@@ -68,24 +66,21 @@ def read_record_files(
             raise FileNotFoundError(f"No records for split {split!r} in {folder}")
         scan = with_file_positions(spark.read.schema("line string").text(paths))
         scans.append(derive(scan, split=literal(split)))
-    return number_in_file_order(parse_lines(reduce(DataFrame.union, scans)), "line_id")
+    parsed = materialize(parse_lines(reduce(DataFrame.union, scans)), "record-lines")
+    return number_in_file_order(parsed, "line_id").drop("_file")
 
 
 def _single_object(line: Sql) -> Sql:
     """The line's fields if it is exactly one JSON object, else null.
 
-    Spark's parser stops after the first value and ignores what follows. So the line is parsed as
-    the first of two array items. If the second is the line's own hash, nothing came in between.
+    One field that cannot be decoded, such as an object with a repeated key, fails the whole parse.
+    Only then is the syntax checked by itself, and each field decoded alone.
     """
-    seal = f"string(xxhash64({line}))"
-    envelope = fill('{"items":[{line},{"text":{seal}}]}', line=line, seal=seal)
-    return bind(
-        f"from_json({envelope}, {literal(_ENVELOPE_SCHEMA)}, {literal(_STRICT_JSON)})",
-        lambda parsed: f"""CASE
-            WHEN {parsed}.corrupt IS NULL AND string(get({parsed}.items, 1).text) = {seal}
-                THEN {parsed}.items[0]
-        END""",
-    )
+    together = f"struct<{', '.join(f'{name}:{kind}' for name, kind in _FIELDS.items())}>"
+    alone = (f"from_json({line}, '{name} {kind}').{name} {name}" for name, kind in _FIELDS.items())
+    is_object = f"{single_json_object(line, 'struct<text:string>')} IS NOT NULL"
+    by_field = f"if({is_object}, struct({', '.join(alone)}), NULL)"
+    return f"coalesce({single_json_object(line, together)}, {by_field})"
 
 
 def _typed(variant: Sql, data_type: str) -> Sql:
@@ -95,5 +90,4 @@ def _typed(variant: Sql, data_type: str) -> Sql:
 
 
 def _length(name: str) -> Sql:
-    written = f"try_variant_get(_object.metadata, '$.{name}')"
-    return f"try_cast({_typed(written, 'BIGINT')} AS INT)"
+    return f"try_cast({_typed(f'_object.metadata.{name}', 'BIGINT')} AS INT)"

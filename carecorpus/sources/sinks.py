@@ -18,23 +18,24 @@ from carecorpus.storage import runs_in
 RECORDS = "records"
 CSV = "csv"
 
-# RFC 4180: quotes are doubled, and padding and line breaks inside fields are data.
+# RFC 4180: quotes are doubled, and padding and line breaks inside fields are data. With the line
+# separator left open, the parser would turn CR LF inside fields into LF.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-
-# With the line separator left open, the parser would turn CR LF inside fields into LF.
-_EXPORT_CSV_OPTIONS = CSV_OPTIONS | {"lineSep": "\n"}
+# The parser puts this mark into unquoted empty fields, which keeps them apart from quoted ones.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\0null\0"}
 
 
 @dataclass(frozen=True)
 class Run:
-    """The folder of one run. Each method writes a sub-folder and returns it, read back lazily."""
+    """The folder of one run. A write fills a sub-folder and returns it, read back lazily."""
 
     spark: SparkSession
     folder: str
@@ -56,13 +57,21 @@ class Run:
     def write_records(self, records: DataFrame) -> DataFrame:
         """Write fine-tune records as UTF-8 JSON Lines, one folder per split."""
         records.write.partitionBy("split").json(self.path(RECORDS))
-        return self.spark.read.schema(FINETUNE_RECORD).json(self.path(RECORDS), mode="FAILFAST")
+        return self.read_records()
 
     def write_csv(self, pairs: DataFrame) -> DataFrame:
         """Write question, answer and source as CSV with a header, one folder per split."""
         rows = pairs.select("question", "answer", "source", "split")
-        rows.write.partitionBy("split").options(**_EXPORT_CSV_OPTIONS).csv(self.path(CSV))
-        reader = self.spark.read.schema(SPLIT_CSV).options(**_EXPORT_CSV_OPTIONS)
+        rows.write.partitionBy("split").options(**CSV_OPTIONS).csv(self.path(CSV))
+        return self.read_csv()
+
+    def read_records(self) -> DataFrame:
+        """What `write_records` wrote."""
+        return self.spark.read.schema(FINETUNE_RECORD).json(self.path(RECORDS), mode="FAILFAST")
+
+    def read_csv(self) -> DataFrame:
+        """What `write_csv` wrote."""
+        reader = self.spark.read.schema(SPLIT_CSV).options(**CSV_READ_OPTIONS)
         return reader.csv(self.path(CSV), mode="FAILFAST")
 
 

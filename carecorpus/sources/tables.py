@@ -1,6 +1,5 @@
 """The standard tables: one Parquet file or folder `<name>.parquet` each, in one data folder."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +9,8 @@ from carecorpus.operators.cleaning import standard_pairs
 from carecorpus.policy import Prototype, SitePolicy, load_prototypes
 from carecorpus.sources.record_files import parse_lines
 from carecorpus.sources.schemas import TABLE_SCHEMAS
-from carecorpus.storage import size_up_to
 
-# Spark gives a scan task at least 4 MiB of files, which suits cheap rows. These tables are
-# compressed text under regular expressions, where far less keeps a core busy.
-_SPREAD_FROM_BYTES = 2**18
-_SPREAD_UP_TO_BYTES_PER_CORE = 2 * 2**20
+TEXT_PARTITIONS = "spark.carecorpus.textPartitions"
 
 _SOURCE_TABLES = ("counsel_pairs", "medical_pairs")
 
@@ -24,22 +19,26 @@ _SOURCE_TABLES = ("counsel_pairs", "medical_pairs")
 class Tables:
     """Reads the standard tables of one data folder.
 
-    Text-heavy work asks to `spread` its table. One so small that its scan would leave most cores
-    idle is then dealt out evenly; a large one is never shuffled for this.
+    Text-heavy work asks to `spread` its table. That does nothing unless the session names a number
+    of partitions in `TEXT_PARTITIONS`, which helps where a table is a few unsplittable files.
     """
 
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def read(self, name: str, spread: bool = False) -> DataFrame:
         """One table."""
-        table = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
-        return self._spread(table, [name]) if spread else table
+        table = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        return self._spread(table) if spread else table
 
     def pairs(self, spread: bool = False) -> DataFrame:
         """All rows of both sources as `(source, row_id, question, answer)`."""
         pairs = standard_pairs(*map(self.read, _SOURCE_TABLES))
-        return self._spread(pairs, _SOURCE_TABLES, *PAIR_KEY) if spread else pairs
+        return self._spread(pairs, *PAIR_KEY) if spread else pairs
 
     def lines(self) -> DataFrame:
         """The stored JSON Lines, parsed and classified."""
@@ -53,11 +52,6 @@ class Tables:
         """The site's example contexts."""
         return load_prototypes(self.read("context_prototypes"))
 
-    def _spread(self, df: DataFrame, names: Sequence[str], *key: str) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        large = cores * _SPREAD_UP_TO_BYTES_PER_CORE
-        size = sum(size_up_to(self.spark, self._path(name), large) for name in names)
-        return df.repartition(cores, *key) if _SPREAD_FROM_BYTES <= size < large else df
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def _spread(self, df: DataFrame, *key: str) -> DataFrame:
+        partitions = self.spark.conf.get(TEXT_PARTITIONS, None)
+        return df.repartition(int(partitions), *key) if partitions else df

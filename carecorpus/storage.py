@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -37,11 +37,10 @@ class Versions:
         return (_version_at(marker.rpartition("/")[0]) for marker in markers)
 
     @contextmanager
-    def begin(self, number: int | None = None) -> Iterator[Version]:
-        """Give a new version, by default the next; it is finished if the block succeeds."""
-        if number is None:
-            newest = next(matching_paths(self.spark, self._pattern()), None)
-            number = _version_at(newest).number + 1 if newest else 1
+    def begin(self) -> Iterator[Version]:
+        """Give the next version; it is finished if the block succeeds."""
+        newest = next(matching_paths(self.spark, self._pattern()), None)
+        number = _version_at(newest).number + 1 if newest else 1
         version = Version(number, f"{self.folder}/{self.prefix}-{number:0{_VERSION_DIGITS}d}")
         yield version
         file_system, marker = _resolve(self.spark, f"{version.path}/{_FINISHED_MARKER}")
@@ -77,9 +76,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def standing_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that is the same for every run."""
+    return f"{shared_folder(spark)}/carecorpus/{name}"
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/carecorpus/{name}-{uuid.uuid4().hex}"
+    return standing_folder(spark, f"{name}-{uuid.uuid4().hex}")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -92,20 +96,40 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_by_key(df: DataFrame, key: str, name: str) -> DataFrame:
+    """As `materialize`, but bucketed by `key`, so that a join on it moves only the other side."""
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    with temporary_name(spark) as table:
+        writer.saveAsTable(table, "parquet", path=work_folder(spark, name))
+        return spark.table(table)
+
+
+@contextmanager
+def temporary_name(spark: SparkSession) -> Iterator[str]:
+    """A catalog name for an external table. Only the name goes afterwards, not the files."""
+    name = f"carecorpus_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
     """What matches a path or glob on any Hadoop file system, in descending order of name."""
     file_system, path = _resolve(spark, pattern)
     return (status.getPath().toString() for status in reversed(file_system.globStatus(path) or ()))
 
 
-def size_up_to(spark: SparkSession, location: str, limit: int) -> int:
-    """The bytes in a file or folder, or `limit` if there are more; listing stops at the limit."""
+def read_or_create(spark: SparkSession, location: str, content: str) -> str:
+    """The text of a small file, which is first created with `content` if it does not exist."""
     file_system, path = _resolve(spark, location)
-    files = file_system.listFiles(path, True)
-    size = 0
-    while size < limit and files.hasNext():
-        size += files.next().getLen()
-    return min(size, limit)
+    if not file_system.exists(path):
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(content.encode())
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def _version_at(path: str) -> Version:

@@ -1,22 +1,30 @@
 """Keep a deduplicated, redacted and validated corpus table up to date as source files arrive."""
 
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from carecorpus.frames import derive
-from carecorpus.functions.sql import literal
-from carecorpus.functions.text import digest
+from carecorpus.constants import PAIR_KEY
+from carecorpus.frames import aggregate, derive
 from carecorpus.operators.cleaning import (
+    IS_COMPLETE,
     dedup_keep_first,
+    pair_digest,
     source_rank,
-    standard_pairs,
     validate_pairs,
 )
 from carecorpus.operators.redaction import deidentify
 from carecorpus.plans.corpus import CorpusSettings
-from carecorpus.streaming.feeds import Feed, Schedule
+from carecorpus.session import run_together
+from carecorpus.sources.corpus_files import CorpusFiles, stream_sources
+from carecorpus.storage import read_or_create
+from carecorpus.streaming.feeds import FILES_PER_BATCH, Schedule
 from carecorpus.streaming.keyed_table import KeyedTable
 
+SECRET_FILE = "pair-key-secret"
+
 _IDENTITY = "pair_key binary, source_rank int, source string, row_id bigint"
 _EARLIEST_ROW_WINS = "struct(-source_rank, ~row_id)"
 
@@ -33,36 +41,79 @@ def rejected_table(output: str) -> KeyedTable:
     return KeyedTable(f"{output}/rejected", schema, ["pair_key"], _EARLIEST_ROW_WINS)
 
 
+def arrivals_table(output: str) -> KeyedTable:
+    """Every row that was read, and whether it is a complete pair."""
+    schema = "source string, row_id bigint, complete boolean"
+    return KeyedTable(f"{output}/arrivals", schema, PAIR_KEY, "complete")
+
+
+def malformed_table(output: str) -> KeyedTable:
+    """How many lines of a file were broken, and how. Their content is not kept."""
+    schema = "source string, file string, problem string, lines bigint"
+    return KeyedTable(f"{output}/malformed", schema, ["source", "file", "problem"], "lines")
+
+
 def start_corpus_ingest(
     spark: SparkSession,
-    counselling: Feed,
-    medical: Feed,
+    datasets: Sequence[CorpusFiles],
     output: str,
     schedule: Schedule,
     settings: CorpusSettings = CorpusSettings(),
-    secret: str = "",
+    secret: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Upsert each batch into `corpus_table` and `rejected_table`, redacting by patterns alone.
+    """Upsert each batch into the four tables above, redacting by patterns alone.
 
-    Pairs are keyed by a digest of their raw texts, so the stream holds no state and stores no raw
-    text. Give a `secret`, and keep it unchanged, to stop anyone who can read the table from
-    checking guesses at a redacted value against that digest.
+    Pairs are keyed by a digest of a secret and their raw texts. So the stream holds no state, and
+    a reader of the tables cannot check guesses at a redacted value. Without a `secret`, a random
+    one is kept with the checkpoint, which must then be closed to such readers. The secret must
+    never change, or earlier pairs are no longer recognised.
     """
-    identity = {
-        "pair_key": digest(f"to_json(array({literal(secret)}, question, answer))"),
-        "source_rank": source_rank(settings.sources),
-    }
+    if secret is None:
+        location = f"{schedule.checkpoint}/{SECRET_FILE}"
+        secret = read_or_create(spark, location, secrets.token_hex())
+    if not secret:
+        raise ValueError("The secret for the pair keys is empty")
+    identity = {"pair_key": pair_digest(secret), "source_rank": source_rank(settings.sources)}
 
     def ingest(batch: DataFrame) -> None:
         distinct = derive(dedup_keep_first(batch, settings.sources), **identity)
         cleaned = validate_pairs(deidentify(distinct, settings.rules), settings.bounds).persist()
+        arrived = derive(batch, complete=IS_COMPLETE).drop("question", "answer").persist()
+        problems = aggregate(arrived, malformed_table(output).key, lines="count(*)")
         try:
-            corpus_table(output).upsert(cleaned.where("valid"))
-            rejected_table(output).upsert(cleaned.where("NOT valid"))
+            run_together(
+                batch.sparkSession,
+                lambda: corpus_table(output).upsert(cleaned.where("valid")),
+                lambda: rejected_table(output).upsert(cleaned.where("NOT valid")),
+                lambda: arrivals_table(output).upsert(arrived.where("problem IS NULL")),
+                lambda: malformed_table(output).upsert(problems.where("problem IS NOT NULL")),
+            )
         finally:
             cleaned.unpersist()
+            arrived.unpersist()
+
+    return schedule.update(stream_sources(spark, datasets, files_per_batch), ingest)
+
 
-    pairs = standard_pairs(
-        counselling.read(spark, "counsel_pairs"), medical.read(spark, "medical_pairs")
+def account_for_rows(spark: SparkSession, output: str) -> DataFrame:
+    """Each row and broken line ingested so far, with its redacted texts if it was kept.
+
+    `status` is `malformed`, `incomplete`, `duplicate`, `rejected` or `kept`.
+    """
+    kept = corpus_table(output).read(spark).select(*PAIR_KEY, "question", "answer")
+    rejected = rejected_table(output).read(spark).select(*PAIR_KEY, "reason")
+    status = """CASE
+        WHEN NOT complete THEN 'incomplete'
+        WHEN question IS NOT NULL THEN 'kept'
+        ELSE nvl2(reason, 'rejected', 'duplicate')
+    END"""
+    rows = (
+        arrivals_table(output)
+        .read(spark)
+        .join(kept.unionByName(rejected, allowMissingColumns=True), list(PAIR_KEY), "left")
+        .selectExpr(*PAIR_KEY, f"{status} AS status", "question", "answer")
     )
-    return schedule.update(pairs, ingest)
+    each_line = "explode(array_repeat('malformed', int(lines))) AS status"
+    broken = malformed_table(output).read(spark).selectExpr("source", each_line)
+    return rows.unionByName(broken, allowMissingColumns=True)

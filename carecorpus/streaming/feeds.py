@@ -9,22 +9,23 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from carecorpus.sources.schemas import TABLE_SCHEMAS
 
+FILES_PER_BATCH = 1_000
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MIN_ROWS_PER_FILE = 500
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which files arrive. `files_per_batch` bounds the work of one micro-batch."""
+    """A folder in which Parquet files arrive. `files_per_batch` bounds a micro-batch's work."""
 
     folder: str
-    format: str = "parquet"
-    files_per_batch: int = 1_000
+    files_per_batch: int = FILES_PER_BATCH
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The feed as a stream with the declared schema of a standard table."""
-        reader = spark.readStream.format(self.format).schema(TABLE_SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).load(self.folder)
+        reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
 
 @dataclass(frozen=True)

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from carecorpus.functions.sql import Sql
 from carecorpus.operators.skew import keep_greatest
-from carecorpus.storage import Versions
+from carecorpus.storage import Version, Versions
 
 
 @dataclass(frozen=True)
@@ -18,8 +17,8 @@ class KeyedTable:
 
     An upsert writes only its own rows, and reading merges them, so a batch costs the same however
     large the table is. The merge ignores order and repeats, which makes late rows and replayed
-    batches harmless. Every `snapshot_every` upserts the merged table is written out, and readers
-    start from there. A table has one writer.
+    batches harmless. Every `snapshot_every` upserts the merged table is written out, and a new
+    folder of changes begins, so earlier ones are neither read nor listed. A table has one writer.
     """
 
     folder: str
@@ -31,22 +30,24 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows; where a key exists, the greater version stays."""
         spark = rows.sparkSession
-        with self._changes(spark).begin() as change:
+        with self._changes(spark, self._snapshot(spark)).begin() as change:
             rows.to(StructType.fromDDL(self.schema)).write.parquet(change.path)
-        if change.number % self.snapshot_every == 0:
-            with self._snapshots(spark).begin(change.number) as snapshot:
+        if change.number >= self.snapshot_every:
+            with self._snapshots(spark).begin() as snapshot:
                 self.read(spark).write.parquet(snapshot.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""
-        snapshot = list(islice(self._snapshots(spark).finished(), 1))
-        covered = snapshot[0].number if snapshot else 0
-        later = takewhile(lambda change: change.number > covered, self._changes(spark).finished())
-        rows = spark.read.schema(self.schema).parquet(*(part.path for part in (*snapshot, *later)))
+        snapshot = self._snapshot(spark)
+        parts = filter(None, [snapshot, *self._changes(spark, snapshot).finished()])
+        rows = spark.read.schema(self.schema).parquet(*(part.path for part in parts))
         return keep_greatest(rows, self.key, self.version)
 
-    def _changes(self, spark: SparkSession) -> Versions:
-        return Versions(spark, self.folder, "change")
+    def _snapshot(self, spark: SparkSession) -> Version | None:
+        return next(self._snapshots(spark).finished(), None)
 
     def _snapshots(self, spark: SparkSession) -> Versions:
-        return Versions(spark, self.folder, "snapshot")
+        return Versions(spark, f"{self.folder}/snapshots", "snapshot")
+
+    def _changes(self, spark: SparkSession, since: Version | None) -> Versions:
+        return Versions(spark, f"{self.folder}/since-{since.number if since else 0}", "change")

@@ -13,6 +13,7 @@ from carecorpus.operators.guardrails import flag_crisis
 from carecorpus.operators.monitoring import daily_traffic
 from carecorpus.operators.redaction import STRICT_RULES, deidentify
 from carecorpus.operators.routing import route_by_keywords
+from carecorpus.storage import materialize_by_key
 from carecorpus.streaming.feeds import Feed, Schedule
 from carecorpus.streaming.keyed_table import KeyedTable
 
@@ -68,6 +69,11 @@ def start_metric_summary(
     output: str,
     schedule: Schedule,
 ) -> StreamingQuery:
-    """Score each arriving sample once and update `metric_table` after each batch."""
+    """Score each arriving sample once and update `metric_table` after each batch.
+
+    The ratings are stored once, bucketed by sample, so a batch shuffles only its own rows.
+    """
+    if ratings is not None:
+        ratings = materialize_by_key(ratings, "sample_id", "ratings")
     scored = score_responses(samples.read(spark, "eval_samples"), ratings)
     return schedule.update(metric_summary(scored), metric_table(output).upsert)

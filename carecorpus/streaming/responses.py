@@ -1,13 +1,21 @@
-"""Answer queries as they arrive, or as the model's attempts at them do."""
+"""Answer queries as they arrive, or as the model's attempts at them do.
+
+A standing table is stored once, bucketed by its key, so a batch shuffles only its own rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from carecorpus.operators.completions import CompletionSource, already_completed, latest_attempts
+from carecorpus.operators.completions import (
+    CompletionSource,
+    already_completed,
+    from_attempts,
+    latest_attempts,
+)
 from carecorpus.operators.guardrails import Guardrails, answerable, distinct_queries, respond
 from carecorpus.plans.responses import RESPONSE_COLUMNS
 from carecorpus.sources.schemas import TABLE_SCHEMAS
-from carecorpus.storage import materialize
+from carecorpus.storage import materialize_by_key
 from carecorpus.streaming.feeds import Feed, Schedule
 from carecorpus.streaming.keyed_table import KeyedTable
 
@@ -17,6 +25,12 @@ _RESPONSE_SCHEMA = (
 )
 
 
+def standing_attempts(completions: DataFrame, origin: str = "chat") -> CompletionSource:
+    """The latest stored attempts, prepared as the source of a stream's completions."""
+    latest = latest_attempts(completions, origin)
+    return from_attempts(materialize_by_key(latest, "query_id", "attempts"))
+
+
 def start_response_log(
     spark: SparkSession,
     queries: Feed,
@@ -57,7 +71,8 @@ def start_response_upserts(
 
     Attempts may come in any order. Those for unknown or unanswerable `queries` are ignored.
     """
-    texts = materialize(distinct_queries(queries.select("query_id", "query_text")), "queries")
+    distinct = distinct_queries(queries.select("query_id", "query_text"))
+    texts = materialize_by_key(distinct, "query_id", "queries")
 
     def upsert(batch: DataFrame) -> None:
         attempted = latest_attempts(batch, origin).join(texts, "query_id")

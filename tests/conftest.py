@@ -30,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -49,6 +51,31 @@ def pairs_of(table: Callable) -> Callable[[list[tuple]], DataFrame]:
     return partial(table, schema="source string, row_id bigint, question string, answer string")
 
 
+@pytest.fixture
+def folder_of(table: Callable, data_dir: str, tmp_path_factory) -> Callable[..., str]:
+    """Builds a data folder from rows by table name; the other tables are the stored ones."""
+
+    def build(**rows: list[tuple]) -> str:
+        folder = tmp_path_factory.mktemp("tables")
+        for name in TABLE_SCHEMAS:
+            path = folder / f"{name}.parquet"
+            if name in rows:
+                table(rows[name], name).coalesce(1).write.parquet(str(path))
+            else:
+                path.symlink_to(Path(data_dir, path.name).resolve())
+        return str(folder)
+
+    return build
+
+
+@pytest.fixture
+def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Plans joins as if both sides were large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def policy() -> SitePolicy:
     # All wording is made up for the tests; the helpline does not exist.

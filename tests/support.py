@@ -5,6 +5,7 @@ import io
 import json
 import math
 import random
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import cache
@@ -99,6 +100,14 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(df: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of the plan moves."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", printed.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(0,) if value is None or isinstance(value, float) else (1, value) for value in row]
     return exact, [value for value in row if isinstance(value, float)]

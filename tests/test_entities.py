@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import PythonException
 
 from carecorpus.models import CUE_TAGGER, Model
-from carecorpus.operators import context
-from carecorpus.operators.gazetteer import MAX_BROADCAST_CHARS, attach_gazetteer_entities
+from carecorpus.operators import context, gazetteer
+from carecorpus.operators.gazetteer import attach_gazetteer_entities
 from carecorpus.operators.redaction import deidentify, span_rows
 from carecorpus.operators.tagging import attach_tagged_entities, tag_entities
 from carecorpus.policy import Prototype
@@ -24,8 +24,8 @@ PROTOTYPES = (
 )
 
 
-@pytest.mark.parametrize("size_limit", [MAX_BROADCAST_CHARS, 0], ids=["broadcast", "join"])
-def test_gazetteer_spans_equal_a_search_at_every_offset(table, pairs_of, size_limit):
+@pytest.mark.parametrize("method", gazetteer.METHODS)
+def test_gazetteer_spans_equal_a_search_at_every_offset(table, pairs_of, method):
     terms = [
         ("ab", "X"), ("AB", "X"), ("ab", "Y"), ("ab ab", "X"), ("ab+c", "X"), ("(ab)", "X"),
         ("c.", "X"), ("++", "X"), (" c", "X"), ("iğ", "X"), ("é", "X"), ("", "X"), ("absent", "X"),
@@ -40,11 +40,17 @@ def test_gazetteer_spans_equal_a_search_at_every_offset(table, pairs_of, size_li
         if term
     }
     pairs = pairs_of([("s", row, None, text) for row, text in enumerate(texts)])
-    tagged = attach_gazetteer_entities(pairs, table(terms, "gazetteer"), size_limit)
+    tagged = attach_gazetteer_entities(pairs, table(terms, "gazetteer"), method)
     found = span_rows(tagged, "entities").select("row_id", "start_char", "end_char", "label")
     assert_rows(found, list(expected))
 
 
+def test_a_gazetteer_too_large_to_broadcast_is_refused(table, pairs_of, monkeypatch):
+    monkeypatch.setattr(gazetteer, "MAX_BROADCAST_CHARS", 3)
+    with pytest.raises(ValueError, match="join it"):
+        attach_gazetteer_entities(pairs_of([]), table([("term", "X")], "gazetteer"))
+
+
 def test_an_empty_gazetteer_leaves_pattern_redaction(table, pairs_of):
     tagged = attach_gazetteer_entities(pairs_of([("s", 1, "a@b.co", None)]), table([], "gazetteer"))
     assert_rows(deidentify(tagged), [("s", 1, "[EMAIL]", None, 1)])
@@ -113,12 +119,14 @@ def test_a_callers_models_tag_and_redact(pairs_of):
     pairs = pairs_of([("s", 1, "😀 my friend Kim", "the Kim trial"), ("s", 2, "nobody", None)])
     tagger, encoder = Model(load_tagger, batch_size=2), Model(load_encoder)
     assert_rows(
-        tag_entities(pairs, tagger, encoder),
+        tag_entities(pairs, tagger, PROTOTYPES, encoder, ["s"]),
         [
-            (0, "s", 1, "question", 12, 15, "PERSON", [0.0, 1.0, 0.5]),
-            (0, "s", 1, "answer", 4, 7, "PERSON", [1.0, 0.0, 0.5]),
+            (2 * 2**20, "s", 1, "question", 12, 15, "PERSON", [0.0, 1.0, 0.5], "personal"),
+            (3 * 2**20, "s", 1, "answer", 4, 7, "PERSON", [1.0, 0.0, 0.5], "medical"),
         ],
     )
+    by_hashed_words = tag_entities(pairs, tagger, PROTOTYPES, sources=["s"])
+    assert rows_of(by_hashed_words, "start_char", "context") == [(4, "medical"), (12, "personal")]
     for chosen_encoder in (encoder, None):
         tagged = attach_tagged_entities(pairs.coalesce(1), tagger, PROTOTYPES, chosen_encoder)
         assert_rows(
@@ -127,10 +135,19 @@ def test_a_callers_models_tag_and_redact(pairs_of):
         )
 
 
+def test_an_encoder_of_changing_width_fails_clearly(pairs_of):
+    tagger = Model(lambda: lambda texts: [[(0, 3, "PERSON")] for _ in texts])
+    encoder = Model(lambda: lambda texts: [[1.0] * (2 + ("Kim" in text)) for text in texts])
+    tagged = attach_tagged_entities(pairs_of([("s", 1, "Kim", "")]), tagger, PROTOTYPES, encoder)
+    with pytest.raises(PythonException, match=r"shape \(1, 3\), not \(1, 2\)"):
+        tagged.collect()
+
+
 @pytest.mark.parametrize("tag", [lambda texts: 1 / 0, lambda texts: []], ids=["error", "no answer"])
 def test_a_failing_tagger_fails_the_job(pairs_of, tag):
+    pairs = pairs_of([("medquad", 1, "Kim", "")])
     with pytest.raises(PythonException):
-        tag_entities(pairs_of([("s", 1, "Kim", "")]), Model(lambda: tag)).collect()
+        tag_entities(pairs, Model(lambda: tag), PROTOTYPES).collect()
 
 
 def test_the_stand_in_tagger_covers_every_stored_text(spark, data_dir):
@@ -142,7 +159,10 @@ def test_the_stand_in_tagger_covers_every_stored_text(spark, data_dir):
         for found in tag([pair[field] or ""])[0]
     ]
     mentions = deidentification.tag_entities_with_model(spark, data_dir)
-    assert_rows(mentions.drop("mention_id", "context_vector"), expected)
+    assert_rows(mentions.drop("mention_id", "context_vector", "context"), expected)
+    ids, contexts = zip(*rows_of(mentions, "mention_id", "context"))
+    assert len(set(ids)) == len(expected)
+    assert set(contexts) == {"medical", "personal", "neutral"}
     assert {row[-1] for row in expected} == {"PERSON", "ORG", "GPE"}
 
 

@@ -1,7 +1,11 @@
 """The end-to-end batch jobs and the command line. Rows built here are made up for the tests."""
 
+import json
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from carecorpus.cli import main
@@ -12,9 +16,13 @@ from carecorpus.operators.guardrails import Guardrails
 from carecorpus.operators.redaction import RedactionRules
 from carecorpus.plans.corpus import CorpusSettings, prepare_corpus
 from carecorpus.plans.evaluation import evaluate_model
+from carecorpus.plans.training_run import prepare_training_run
 from carecorpus.plans.training_set import TrainingSetSettings, build_training_set
-from carecorpus.queries import corpus, corpus_sql, training, training_sql
+from carecorpus.queries import corpus, corpus_sql, routing, scoring, training, training_sql
+from carecorpus.sources.exports import read_export
 from carecorpus.sources.record_files import parse_lines
+from carecorpus.sources.tables import Tables
+from carecorpus.storage import shared_folder
 from tests.support import assert_rows, json_objects, record_line, rows_of, run_sql, split_sizes
 
 ANSWER = "It often is, given a few days."
@@ -82,6 +90,89 @@ def test_both_exports_read_back_the_stored_texts(spark, data_dir):
     )
 
 
+@pytest.mark.parametrize(
+    ("export", "file_format"),
+    [(corpus.export_split_csv, "csv"), (corpus.export_finetune_jsonl, "jsonl")],
+)
+def test_a_second_export_replaces_the_first(spark, folder_of, tmp_path, export, file_format):
+    output = str(tmp_path)
+    with pytest.raises(FileNotFoundError, match="no finished"):
+        read_export(spark, output, file_format)
+    for question in ("The first question?", ' 😀\r\nAnswer: "Question:" '):
+        folder = folder_of(counsel_pairs=[(1, None, question, ANSWER)], medical_pairs=[])
+        export(spark, folder, output=output)
+    assert_rows(read_export(spark, output, file_format), [("test", "mentalchat", question, ANSWER)])
+    assert read_export(spark, output, file_format, "train").isEmpty()
+
+
+def test_analysts_read_only_the_strictly_redacted_export(spark, folder_of, tmp_path):
+    rows = [(n, None, f"Should I call (555) 123-456{n}?", ANSWER) for n in range(10)]
+    folder = folder_of(counsel_pairs=rows, medical_pairs=[])
+    current = corpus.read_current_export(spark, folder, str(tmp_path))
+    assert Counter(rows_of(current)) == {
+        (name, split, "mentalchat", "Should I call [PHONE]?", ANSWER): size
+        for name in ("csv", "jsonl")
+        for split, size in (("train", 8), ("validation", 1), ("test", 1))
+    }
+
+
+def test_numbering_rows_leaves_no_raw_text_on_disk(spark, data_dir, tmp_path):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(shared.rglob("part-*"))
+    question = "I was born on 7/14/1986."
+    fields = {"input": question, "output": ANSWER, "question": f"{question}?", "answer": ANSWER}
+    raw, output = tmp_path / "raw.jsonl", tmp_path / "output"
+    raw.write_text(json.dumps(fields))
+    main(
+        f"prepare-corpus --number-rows --format=json --counselling={raw} --medical={raw}"
+        f" --policy={data_dir}/policy_texts.parquet --output={output}".split()
+    )
+
+    assert read_export(spark, str(output), "csv").where("question LIKE '%[DATE]%'").count() == 2
+    for file in {*shared.rglob("part-*"), *output.rglob("part-*")} - earlier:
+        is_table = file.suffix == ".parquet"
+        content = pq.ParquetFile(file).read().to_pylist() if is_table else file.read_text()
+        assert "7/14/1986" not in str(content)
+
+
+def test_a_training_run_agrees_with_its_parts(spark, data_dir, tmp_path):
+    tables = Tables(spark, data_dir)
+    rows = prepare_training_run(tables.lines(), tables.policy(), str(tmp_path), ["somewhere"])
+    built = training.build_training_set(spark, data_dir, cap=None)
+    tokens = "line_id", "chosen", "position", "text", "input_ids", "labels"
+    assert rows_of(rows.where("usable AND split != 'test'"), *tokens) == rows_of(built, *tokens)
+    routed = routing.train_router(spark, data_dir)
+    assert_rows(rows.where("confidence IS NOT NULL").select(routed.columns), rows_of(routed))
+    assert rows.count() == routing.routing_examples(spark, data_dir).count()
+
+    (report,) = json_objects(tmp_path / "run-00000001" / "report")
+    accuracy = rows.where("split = 'test'").selectExpr("avg(int(label = predicted_label))").first()
+    assert report["router"]["test"]["accuracy"] == pytest.approx(accuracy[0])
+    assert report["total_train"] == rows.where("position IS NOT NULL").count()
+    assert report["inputs"] == ["somewhere"]
+
+
+def test_evaluation_by_the_router_follows_the_sources(spark, data_dir):
+    rows = scoring.evaluate_with_router(spark, data_dir).collect()
+    assert len(rows) == scoring.first_test_samples(spark, data_dir).count()
+    matching = [(row.domain == "mental_health") == (row.source == "mentalchat") for row in rows]
+    assert sum(matching) >= 0.8 * len(rows)
+    for row in rows:
+        assert row.response.startswith(row.body) if row.success else row.f1 == row.bleu == 0
+        assert (row.empathy is not None) == (row.success and row.domain == "mental_health")
+
+
+def test_a_judges_reply_or_error_is_stored_for_each_prompt(spark, folder_of):
+    samples = [("ok", "mental_health"), ("BREAK", "mental_health"), ("ok", "medical")]
+    rows = [(n, "run", "q", text, "a", domain) for n, (text, domain) in enumerate(samples)]
+    judge = Model(lambda: lambda prompts: [str(1 // ("BREAK" not in text)) for text in prompts])
+    replies = scoring.generate_judge_replies(spark, folder_of(eval_samples=rows), judge)
+    assert_rows(
+        replies.selectExpr("sample_id", "reply", "left(error, 17)"),
+        [(0, "1", None), (1, None, "ZeroDivisionError")],
+    )
+
+
 def test_the_training_set_is_balanced_numbered_and_reported(lines_of, policy, tmp_path):
     lines = lines_of(
         [("train", record_line("Sad?", "Yes.", "mentalchat"))] * 5
@@ -100,7 +191,7 @@ def test_the_training_set_is_balanced_numbered_and_reported(lines_of, policy, tm
         assert not row.chosen or row.text.endswith(f"[/INST] {row.opener}{row.body}</s>")
     run = tmp_path / "run-00000001"
     assert json_objects(run / "sizes") == [
-        {"mental_health": 4, "medical": 4, "total_train": 8, "total_validation": 1}
+        {"mental_health": 4, "medical": 4, "total_train": 8, "total_validation": 1, "left_out": 6}
     ]
     assert json_objects(run / "skipped") == [
         {"line_id": 17, "split": "train", "status": "malformed"}
@@ -140,7 +231,7 @@ def test_evaluation_of_the_first_samples(lines_of, policy, tmp_path):
     )
     model = Model(lambda: lambda prompts: [None if "fail" in p else "Not advice." for p in prompts])
     job = lines, from_model(model), Guardrails(policy), str(tmp_path)
-    summary = evaluate_model(*job, limit=3, review_size=2)
+    summary = evaluate_model(*job, limit=3, review_size=2).summary
 
     assert_rows(summary.select("f1_mean", "f1_count", "failed", "medical"), [(2 / 3, 3, 1, 2)])
     run = tmp_path / "run-00000001"
@@ -155,7 +246,7 @@ def test_a_judging_model_rates_empathy_and_phrases_step_in(lines_of, policy, tmp
 
     lines = lines_of([("test", record_line(text, "a", "s")) for text in ("mood", "ptsd", "panic")])
     job = lines, from_model(ECHO_MODEL), Guardrails(policy), str(tmp_path)
-    summary = evaluate_model(*job, judge=Model(lambda: rate))
+    summary = evaluate_model(*job, judge=Model(lambda: rate)).summary
     assert_rows(summary.select("empathy_mean", "empathy_count"), [((0.9 + 0.3 + 0.3) / 3, 3)])
 
 

@@ -6,9 +6,9 @@ from carecorpus.operators import cleaning, evaluation, redaction, sampling
 from carecorpus.operators.completions import latest_attempts
 from carecorpus.operators.records import recover_pairs
 from carecorpus.plans.corpus import clean_pairs
-from carecorpus.queries import deidentification, responses
-from carecorpus.sources.tables import Tables
-from tests.support import physical_plan
+from carecorpus.queries import deidentification, responses, training
+from carecorpus.sources.tables import TEXT_PARTITIONS, Tables
+from tests.support import physical_plan, shuffled_columns
 
 
 @pytest.fixture
@@ -16,12 +16,32 @@ def tables(spark, data_dir):
     return Tables(spark, data_dir)
 
 
-def test_pattern_redaction_needs_no_shuffle_and_no_python(tables):
-    plan = physical_plan(redaction.deidentify(tables.pairs()))
+def test_pattern_redaction_needs_no_shuffle_and_no_python(spark, data_dir):
+    plan = physical_plan(deidentification.redact_identifiers(spark, data_dir))
     assert "Exchange" not in plan
     assert "Python" not in plan
 
 
+def test_texts_are_spread_only_on_request(spark, data_dir):
+    session = spark.newSession()
+    session.conf.set(TEXT_PARTITIONS, "3")
+    assert "RoundRobinPartitioning(3)" in physical_plan(Tables(session, data_dir).lines())
+
+
+def test_a_corpus_with_stored_mentions_moves_its_texts_once(tables, no_broadcasts):
+    cleaned = clean_pairs(tables.pairs(), deidentification.stored_entities(tables))
+    assert sum("answer" in columns for columns in shuffled_columns(cleaned)) == 1
+
+
+def test_redaction_by_a_tagger_is_one_scan_per_source(spark, data_dir, no_broadcasts):
+    plan = physical_plan(deidentification.deidentify_with_model(spark, data_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 0)
+
+
+def test_labelled_tokens_are_padded_without_a_join(spark, data_dir, no_broadcasts):
+    assert "Exchange" not in physical_plan(training.tokenize_labeled(spark, data_dir))
+
+
 def test_cleaning_shuffles_once_and_validation_does_not_repeat_the_scan(tables):
     cleaned = clean_pairs(tables.pairs())
     plan = physical_plan(cleaned.where("valid"))
@@ -43,16 +63,20 @@ def test_a_split_does_not_shuffle_its_rows(tables):
 
 
 def test_lines_are_parsed_once(tables):
-    assert physical_plan(recover_pairs(tables.lines())).count("from_json") == 1
+    parsed, filtered = physical_plan(tables.lines()), physical_plan(recover_pairs(tables.lines()))
+    assert filtered.count("from_json") == parsed.count("from_json")
+    assert sum("from_json" in step for step in filtered.splitlines()) == 1
 
 
 def test_scoring_needs_no_shuffle(tables):
     assert "Exchange" not in physical_plan(evaluation.score_responses(tables.read("eval_samples")))
 
 
-def test_first_rows_of_a_run_are_cut_down_before_the_shuffle(tables):
-    first = evaluation.manual_review_sample(tables.read("eval_samples"), ["run_name"])
-    assert "100, Partial" in physical_plan(first)
+@pytest.mark.parametrize("by", [(), ["run_name"]])
+def test_first_rows_are_picked_without_moving_texts(tables, by):
+    first = evaluation.manual_review_sample(tables.read("eval_samples"), by, size=5_000)
+    assert not shuffled_columns(first)
+    assert "TakeOrdered" not in physical_plan(first)
 
 
 def test_guardrails_stay_in_the_jvm(spark, data_dir):
@@ -62,5 +86,6 @@ def test_guardrails_stay_in_the_jvm(spark, data_dir):
 @pytest.mark.parametrize(
     "query", [deidentification.deidentify_with_model, deidentification.gazetteer_spans]
 )
-def test_a_tagger_is_called_once(spark, data_dir, query):
-    assert physical_plan(query(spark, data_dir)).count("tag_texts(") == 1
+def test_a_tagger_is_called_once_per_source(spark, data_dir, query):
+    plan = physical_plan(query(spark, data_dir))
+    assert plan.count("tag_texts(") == plan.count("FileScan") == 2

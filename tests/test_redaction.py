@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from dataclasses import replace
 
 import pytest
@@ -11,6 +12,7 @@ from carecorpus.lexicons import CLINICAL_LABELS, IDENTIFIER_PATTERNS, STRICT_IDE
 from carecorpus.operators import audit, redaction
 from carecorpus.operators.mentions import attach_mentions, mention_windows
 from carecorpus.operators.redaction import DEFAULT_RULES, STRICT_RULES, RedactionRules, deidentify
+from carecorpus.queries import deidentification
 from tests.support import assert_rows, random_texts, rows_of, values_of
 
 IDENTIFIER_PIECES = [
@@ -45,6 +47,8 @@ def questions(redacted):
 def test_matches_and_offsets_equal_pythons(spark, patterns):
     texts = random_texts(IDENTIFIER_PIECES, count=4000, longest=16)
     texts += random_texts(["1234", "555", "12", "-", ".", " "], count=2000, longest=12)
+    texts += random_texts(["a", "b.c", ".", "-", "@", " ", "𝒜"], count=3000, longest=14)
+    texts += ["a@b.c-d@e.f", "..a@b.c.-@d.e", "a@b@c.d"]
     expected = [
         {
             (*match.span(), label)
@@ -58,6 +62,36 @@ def test_matches_and_offsets_equal_pythons(spark, patterns):
     assert {label for spans in expected for _, _, label in spans} == set(patterns)
 
 
+def test_a_long_run_without_an_address_is_scanned_in_linear_time(pairs_of):
+    junk = "a." * 500_000
+    started = time.perf_counter()
+    redacted = deidentify(pairs_of([("s", 1, f"{junk} @ x@y.zz {'-' * 500_000}@", None)]))
+    assert questions(redacted) == [f"{junk} @ [EMAIL] {'-' * 500_000}@"]
+    assert time.perf_counter() - started < 60
+
+
+def test_a_strict_region_is_named_after_its_first_match(with_mentions):
+    text = "Kim Lee 555-123-4567 Ann"
+    cases = {
+        (0, 11): "[PHONE] Ann",
+        (0, 8): "[ANONYMIZED][PHONE] Ann",
+        (8, 20): "Kim Lee [PHONE] Ann",
+        (19, 24): "Kim Lee [PHONE]",
+    }
+    tagged = with_mentions([(text, [(*span, "PERSON", "personal")]) for span in cases])
+    assert questions(deidentify(tagged, STRICT_RULES)) == list(cases.values())
+
+
+def test_strict_redaction_with_stored_mentions_leaves_no_match(spark, data_dir):
+    any_match = re.compile("(?i)" + "|".join(STRICT_IDENTIFIER_PATTERNS.values()))
+    rows = rows_of(deidentification.deidentify_pairs_strict(spark, data_dir))
+    by_patterns = rows_of(deidentification.redact_identifiers_strict(spark, data_dir))
+    texts = [texts for a, b in zip(rows, by_patterns, strict=True) for texts in zip(a[2:4], b[2:4])]
+    assert any("[ANONYMIZED]" in (text or "") for text, _ in texts)
+    for text, plain in texts:
+        assert len(any_match.findall(text or "")) <= len(any_match.findall(plain or ""))
+
+
 def test_default_and_strict_redaction(pairs_of):
     cases = [
         ("Test email@example.com", "Test [EMAIL]", "Test [EMAIL]"),
@@ -156,7 +190,7 @@ def test_strict_rules_let_no_entity_expose_an_identifier(with_mentions):
         ]
     )
     assert questions(deidentify(tagged)) == ["flu.jo@x.co", "[ANONYMIZED]@x.co", "ml@x.co"]
-    assert questions(deidentify(tagged, STRICT_RULES)) == ["[EMAIL]", "[ANONYMIZED]", "[EMAIL]"]
+    assert questions(deidentify(tagged, STRICT_RULES)) == ["[EMAIL]"] * 3
     exposed = audit.exposed_identifiers(redaction.plan_redactions(tagged))
     assert_rows(
         exposed.select("row_id", "exposed_chars", "reason"),

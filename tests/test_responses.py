@@ -85,6 +85,38 @@ def test_a_model_failure_stays_on_its_row(table, policy):
     )
 
 
+def test_a_value_that_is_no_text_is_an_error_on_its_row(table):
+    values = {"none": None, "number": 7, "broken": "a\ud800", "fine": ""}
+    model = Model(lambda: lambda prompts: [values[prompt] for prompt in prompts])
+    prompts = table([(name,) for name in values], "prompt string").coalesce(1)
+    assert_rows(
+        from_model(model)(prompts).drop("attempts"),
+        [
+            ("none", None, "TypeError: the model returned NoneType, not str"),
+            ("number", None, "TypeError: the model returned int, not str"),
+            ("broken", "a?", None),
+            ("fine", "", None),
+        ],
+    )
+
+
+def test_the_router_decides_the_notice_where_keywords_disagree(spark, data_dir):
+    policy = Tables(spark, data_dir).policy()
+    by_keywords = {row.query_id: row for row in responses.respond_batch(spark, data_dir).collect()}
+    routed = responses.respond_with_router(spark, data_dir).collect()
+    assert len(routed) == len(by_keywords)
+    changed = 0
+    for row in routed:
+        other = by_keywords[row.query_id]
+        assert (row.status, row.body) == (other.status, other.body)
+        assert policy.instructions[row.domain] in row.prompt
+        assert row.notice == other.notice or row.domain != other.domain
+        if row.notice:
+            assert (policy.helpline in row.notice) == (row.domain == "mental_health")
+        changed += row.notice != other.notice
+    assert changed > 0
+
+
 def test_stored_completions_can_be_guarded_later(table, policy, tmp_path):
     queries, rules = table([(1, "Why?")], QUERY), Guardrails(policy)
     stored = generate_completions(queries, ECHO_MODEL, rules, str(tmp_path))

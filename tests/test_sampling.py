@@ -79,6 +79,11 @@ def test_each_class_gets_the_same_quota(grouped, sizes, cap, quota):
     assert Counter(row.name for row in rows if row.chosen) == +Counter(a=quota, b=quota)
 
 
+def test_balancing_has_no_cap_by_default(grouped):
+    balanced = balance_classes(grouped({"a": 8_000, "b": 9_000}), BY_ID, "name", ["a", "b"])
+    assert balanced.where("chosen").count() == 16_000
+
+
 def test_rows_with_equal_keys_are_told_apart_by_the_tiebreak(grouped):
     order = RandomOrder(["name"], tiebreak=["id"])
     balanced = balance_classes(grouped({"a": 3, "b": 9}), order, "name", ["a", "b"])
@@ -102,6 +107,11 @@ def test_first_rows_overall_and_per_group(grouped):
     rows = grouped({"a": 3, "b": 1}).repartition(3)
     assert_rows(take_first(rows, "id", 2), [(0, "a", 0), (1, "a", 1)])
     assert_rows(take_first(rows, "id", 2, ["name"]), [(0, "a", 0), (1, "a", 1), (3, "b", 0)])
+    many = take_first(grouped({"a": 4_000, None: 10}).repartition(3), "id", 3_000, ["name"])
+    assert rows_of(many, "id", "sample_index") == [
+        *((n, n) for n in range(3_000)),
+        *((4_000 + n, n) for n in range(10)),
+    ]
 
 
 def test_the_stored_pairs_split_exactly(spark, data_dir):

@@ -10,11 +10,18 @@ from pyspark.errors import PySparkException
 from carecorpus.frames import collect_bounded, derive
 from carecorpus.operators.records import to_finetune_records
 from carecorpus.policy import SitePolicy
-from carecorpus.sources.corpus_files import CorpusFiles, read_corpus, read_sources, report_loaded
+from carecorpus.sources.corpus_files import (
+    CorpusFiles,
+    read_corpus,
+    read_sources,
+    report_loaded,
+    stream_sources,
+)
 from carecorpus.sources.record_files import parse_lines, read_record_files
 from carecorpus.sources.sinks import new_run
 from carecorpus.sources.tables import Tables
 from carecorpus.storage import shared_folder
+from carecorpus.streaming.feeds import Schedule
 from tests.support import assert_rows, json_objects, random_texts, record_line, rows_of
 
 AWKWARD_PIECES = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "😀", "\xa0", "a", "null"]
@@ -53,6 +60,19 @@ def test_mistyped_optional_fields_are_null(table):
     )
 
 
+def test_a_repeated_key_inside_a_field_never_makes_a_line_malformed(table):
+    twice = '{"x": 1, "x": 2}'
+    cases = {
+        '"text": "", "metadata": {"question_length": 1, "x": 1, "x": 2}': ("ok", 1),
+        f'"text": "", "metadata": {{"answer_length": {twice}, "question_length": 2}}': ("ok", 2),
+        f'"text": "", "timestamp": {twice}, "metadata": {{"question_length": 3}}': ("ok", 3),
+        f'"text": {twice}': ("incomplete", None),
+    }
+    lines = [(f'{{"source": "b", {members}}}',) for members in cases]
+    parsed = parse_lines(table(lines, "line string"))
+    assert_rows(parsed.select("status", "question_length"), list(cases.values()))
+
+
 def test_record_lines_are_numbered_in_file_order_across_blocks(spark, tmp_path):
     lines = [record_line(str(number), "a", "s") for number in range(1, 301)]
     (tmp_path / "test.jsonl").write_text("\n".join([*lines, "", "{"]) + "\n")
@@ -98,6 +118,54 @@ def test_rows_without_ids_are_numbered(spark, table, tmp_path, file_format):
     assert_rows(read_corpus(spark, files), [("s", 1, "z,1", "a\nb"), ("s", 2, "y", "c")])
 
 
+def streamed_rows(spark, files, tmp_path):
+    rows = []
+    stream = stream_sources(spark, [files], files_per_batch=1)
+    schedule = Schedule(str(tmp_path / "checkpoint"))
+    schedule.update(stream, lambda batch: rows.extend(batch.collect())).awaitTermination()
+    return rows
+
+
+@pytest.mark.parametrize(
+    ("file_format", "line_end"), [("json", "\n"), ("csv", "\n"), ("csv", "\r\n")]
+)
+def test_batch_and_stream_read_the_same_exact_texts(spark, tmp_path, file_format, line_end):
+    texts = [*AWKWARD_TEXTS, "", None]
+    expected = [("s", number, text, texts[-number]) for number, text in enumerate(texts)]
+    names = "row_id", " Answer ", "Question"
+
+    def quoted(value):
+        return "" if value is None else '"' + str(value).replace('"', '""') + '"'
+
+    (tmp_path / "raw").mkdir()
+    for part in range(2):
+        rows = [(number, answer, question) for _, number, question, answer in expected[part::2]]
+        lines = {
+            "json": [json.dumps(dict(zip(names, row))) for row in rows],
+            "csv": [",".join(names), *(",".join(map(quoted, row)) for row in rows)],
+        }
+        text = line_end.join(lines[file_format]) + line_end
+        (tmp_path / "raw" / str(part)).write_bytes(text.encode())
+    files = CorpusFiles("s", str(tmp_path / "raw"), file_format)
+    assert_rows(read_corpus(spark, files), expected)
+    assert sorted(row[:4] for row in streamed_rows(spark, files, tmp_path)) == expected
+
+
+def test_broken_csv_records_and_foreign_headers_are_reported(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    lines = ["row_id,question,answer", "1,q,a", "2,q", "3,q,a,a", "x,q,a", "row_id,answer,question"]
+    (tmp_path / "raw" / "a.csv").write_text("\n".join(lines))
+    files = CorpusFiles("s", str(tmp_path / "raw"), "csv")
+    assert [(row.question, row.problem) for row in streamed_rows(spark, files, tmp_path)] == [
+        ("q", None),
+        *[(None, "a record with a wrong number of fields")] * 2,
+        (None, "a row without row_id"),
+        (None, "a header with other fields or line ends than expected"),
+    ]
+    with pytest.raises(PySparkException, match="wrong number of fields"):
+        read_corpus(spark, files).count()
+
+
 def test_bad_sources_fail_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="'s'"):
         read_corpus(spark, CorpusFiles("s", str(tmp_path / "absent")))

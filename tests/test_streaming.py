@@ -1,7 +1,10 @@
 """Streams across restarts. All queries, replies and numbers are made up for the tests."""
 
+import json
+import re
 from collections import Counter
 from datetime import date, datetime
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -12,11 +15,12 @@ from carecorpus.operators.completions import from_model
 from carecorpus.operators.guardrails import Guardrails
 from carecorpus.queries import responses as response_queries
 from carecorpus.queries import streams
+from carecorpus.sources.corpus_files import CorpusFiles, standard_sources
 from carecorpus.sources.tables import Tables
 from carecorpus.streaming import corpus, monitoring, responses
 from carecorpus.streaming.feeds import Feed, Schedule, replay
 from carecorpus.streaming.keyed_table import KeyedTable
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, shuffled_columns
 
 LATE = datetime(2020, 1, 1, 23, 59)
 NOW = datetime(2025, 3, 2, 0, 1)
@@ -49,8 +53,8 @@ def test_a_keyed_table_keeps_the_greatest_version_across_snapshots(spark, table,
     for rows in ([(1, 5), (2, 1)], [(1, 3)], [(2, 2), (2, 2), (1, 4), (3, 0)]):
         keyed.upsert(table(rows, keyed.schema))
     assert_rows(keyed.read(spark), [(1, 5), (2, 2), (3, 0)])
-    folders = {Path(file).parent.name for file in keyed.read(spark).inputFiles()}
-    assert folders == {"snapshot-00000002", "change-00000003"}
+    folders = {"/".join(Path(file).parts[-3:-1]) for file in keyed.read(spark).inputFiles()}
+    assert folders == {"snapshots/snapshot-00000001", "since-1/change-00000001"}
 
 
 def test_a_replay_has_batches_and_its_own_partitions(spark, table, output, schedule, tmp_path):
@@ -90,7 +94,8 @@ def test_a_first_row_that_arrives_late_takes_over_its_pair(spark, deliver, outpu
             deliver("counsel_pairs", [(n, None, text, "a" * 20) for n, text in counselling]),
             deliver("medical_pairs", [(n, *[None] * 5, text, "a" * 20) for n, text in medical]),
         )
-        corpus.start_corpus_ingest(spark, *feeds, output, schedule).awaitTermination()
+        datasets = standard_sources(*(feed.folder for feed in feeds), "parquet")
+        corpus.start_corpus_ingest(spark, datasets, output, schedule).awaitTermination()
 
     ingest([(9, None)], [(1, "Mail a@b.co?"), (2, "Mail c@d.co?"), (3, "e@f.co.uk.uk")])
     ingest([(8, "Mail a@b.co?"), (7, "Mail a@b.co?")], [(4, "Mail c@d.co?")])
@@ -104,6 +109,78 @@ def test_a_first_row_that_arrives_late_takes_over_its_pair(spark, deliver, outpu
     )
 
 
+def test_every_row_and_broken_line_is_accounted_for(spark, output, schedule, tmp_path):
+    answer, columns = "a" * 20, ["row_id", "question", "answer"]
+    datasets = []
+    for kind in ("json", "csv"):
+        (tmp_path / kind).mkdir()
+        datasets.append(CorpusFiles("medquad", str(tmp_path / kind), kind, columns=columns))
+    good = json.dumps({"row_id": 5, "Question": "Mail\na@b.co?", " Answer ": answer})
+    arrivals = {
+        "json": f'{good}\n{{"row_id":\n{good}{good}\n{{"row_id": 6}}\n',
+        "csv": f'row_id,Question, Answer \n4,"Mail\na@b.co?",{answer}\n7,"",{answer}\n',
+    }
+    for kind, content in arrivals.items():
+        (tmp_path / kind / "part").write_text(content)
+        corpus.start_corpus_ingest(spark, datasets, output, schedule).awaitTermination()
+    assert_rows(
+        corpus.account_for_rows(spark, output).select("row_id", "status", "question"),
+        [
+            *[(None, "malformed", None)] * 2,
+            (4, "kept", "Mail\n[EMAIL]?"),
+            (5, "duplicate", None),
+            (6, "incomplete", None),
+            (7, "rejected", None),
+        ],
+    )
+
+
+def test_a_right_guess_matches_a_pair_key_only_with_the_secret(spark, deliver, output, schedule):
+    question, answer = "I was born on 7/14/1986", "a" * 20
+    feed = deliver("medical_pairs", [(1, *[None] * 5, question, answer)])
+    datasets = [CorpusFiles("medquad", feed.folder, "parquet")]
+    corpus.start_corpus_ingest(spark, datasets, output, schedule).awaitTermination()
+
+    def key(secret):
+        return sha256(f"{secret}:{len(question)}:{question}{answer}".encode()).digest()
+
+    secret = Path(schedule.checkpoint, corpus.SECRET_FILE).read_text()
+    assert corpus.corpus_table(output).read(spark).first().pair_key == key(secret) != key("")
+    files = (file for file in Path(output).rglob("*") if file.is_file())
+    assert not any(secret.encode() in file.read_bytes() for file in files)
+    with pytest.raises(ValueError, match="secret"):
+        corpus.start_corpus_ingest(spark, datasets, output, schedule, secret="")
+
+
+def test_no_batch_shuffles_a_standing_table(
+    spark, table, deliver, policy, tmp_path, no_broadcasts, monkeypatch, capsys
+):
+    def destination(name):
+        return str(tmp_path / name), Schedule(str(tmp_path / f"{name}-checkpoint"), partitions=2)
+
+    queries, attempts = [(1, 1, NOW, "a")], [(5, "chat", 1, NOW, "Yes.", None)]
+    source = responses.standing_attempts(table(attempts, "completions"))
+    guardrails = Guardrails(policy)
+    asked, samples = deliver("chat_queries", queries), deliver("eval_samples", [(1, *"rqgad")])
+    ratings = table([(1, 0.5)], "sample_id bigint, rating double")
+    for stream in (
+        responses.start_response_log(spark, asked, source, guardrails, *destination("log")),
+        monitoring.start_metric_summary(spark, samples, ratings, *destination("metrics")),
+    ):
+        stream.awaitTermination()
+        stream.explain()
+        plan = capsys.readouterr().out.split("Initial Plan")[0]
+        assert "Bucketed: true" in plan
+        assert len(re.findall(r"Exchange hashpartitioning\((?:query|sample)_id", plan)) == 1
+
+    moved = []
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows: moved.extend(shuffled_columns(rows)))
+    feed, standing = deliver("completions", attempts), table(queries, "chat_queries")
+    stream = responses.start_response_upserts(feed, standing, guardrails, *destination("upserts"))
+    stream.awaitTermination()
+    assert moved and not any("query_text" in columns for columns in moved)
+
+
 def test_a_crisis_query_raises_one_alert(spark, deliver, output, schedule):
     first = (1, 7, NOW, "Life isn’t worth living, call (555) 123-4567")
     for rows in ([first, first, (2, 7, NOW, "A diet?")], [first, (3, 8, LATE, "suicide")]):
