@@ -33,7 +33,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         skipped = pointers.join(materialize(onward, "pointers"), "component", "left").selectExpr(
             "node", "coalesce(onward, component) AS component", "onward IS NOT NULL AS moved"
         )
-        skipped = materialize(aggregate(skipped, ["node", "component"], moved="any(moved)"), "pointers")
+        distinct = aggregate(skipped, ["node", "component"], moved="any(moved)")
+        skipped = materialize(distinct, "pointers")
         pointers = skipped.drop("moved")
         nodes = aggregate(skipped, ["node"], unsettled="any(moved) OR count(*) > 1")
         if nodes.where("unsettled").isEmpty():

@@ -96,11 +96,13 @@ def score_quality(
     `score` is the probability of quality 1, and `predicted` is 1 from `threshold` on. Only `text`
     is read. A null or empty text has nothing to learn from and scores 0.
     """
+    # The sizes pass through the column that they end up in, so that no other name can clash.
     measured = _with_sizes(documents, classifier.dictionaries, classifier.settings, "advantage")
     terms = zip(classifier.weights, _evidence("advantage"), strict=True)
     log_odds = " + ".join(f"{literal(weight)} * {term}" for weight, term in terms)
     score = f"if(text != '', 1 / (1 + exp(-({log_odds}))), 0D)"
-    scored = derive(measured.drop("score", "predicted"), advantage=_advantage("advantage"), score=score)
+    columns = {"advantage": _advantage("advantage"), "score": score}
+    scored = derive(measured.drop("score", "predicted"), **columns)
     return derive(scored, predicted=f"int(score >= {literal(float(threshold))})")
 
 
@@ -140,7 +142,7 @@ def _with_sizes(
         data = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         return zstandard.ZstdCompressor(level=settings.level, dict_data=data, write_dict_id=False)
 
-    compressors = once_per_worker(lambda: [compressor(one) for pair in dictionaries for one in pair])
+    compressors = once_per_worker(lambda: [compressor(d) for pair in dictionaries for d in pair])
 
     def measure(texts: pa.Array) -> Columns:
         data, offsets = flat_bytes(texts)

@@ -20,8 +20,8 @@ _SLACK = 1e-6
 class CoverTree:
     """A tree over points; node 0 is the root, and the arrays have one entry per node.
 
-    All points below a node lie within `radius` of its `centre`. Its first child has the same centre,
-    and the children's centres are further apart than any child's radius.
+    All points below a node lie within `radius` of its `centre`. Its first child has the same
+    centre, and the children's centres are further apart than any child's radius.
     """
 
     def __init__(self, points: np.ndarray, leaf_points: int = LEAF_POINTS):

@@ -1,6 +1,6 @@
 """Run a tokenizer of the `tokenizers` library over Arrow arrays.
 
-Token ids are stored as binary: little-endian unsigned 32-bit integers, as training loaders map them.
+Token ids are stored as binary: little-endian unsigned 32-bit integers, as in training files.
 """
 
 import os

@@ -71,10 +71,11 @@ def join_similar(documents: DataFrame, settings: JoinSettings = JoinSettings())
         summary = materialize(summarise_sets(texts, width), "set-digests")
         filled = summary.where("n_shingles > 0")
         distinct = aggregate(filled, DIGEST, set_id="min(doc_id)", size="min(n_shingles)")
-        runs = shared_runs(texts, summary, width, settings.postings_per_shard).toDF("set_id", "runs")
-        sets = distinct.select("set_id", "size").join(runs, "set_id")
+        runs = shared_runs(texts, summary, width, settings.postings_per_shard)
+        sets = distinct.select("set_id", "size").join(runs.toDF("set_id", "runs"), "set_id")
         sets = materialize(sets.where(_may_begin("runs[0]", settings)), "sets")
-        boundary = cheapest_boundary(sets, settings) if settings.boundary is None else settings.boundary
+        if (boundary := settings.boundary) is None:
+            boundary = cheapest_boundary(sets, settings)
         links, components = _connect(sets, _bucket_entries(sets, boundary, settings), settings)
     classes = distinct.join(components.toDF("set_id", "component"), "set_id", "left")
     members = summary.join(classes, list(DIGEST), "left").selectExpr(
@@ -86,7 +87,9 @@ def join_similar(documents: DataFrame, settings: JoinSettings = JoinSettings())
     return NearDuplicates(members, links, boundary)
 
 
-def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, settings: JoinSettings = JoinSettings()
+) -> DataFrame:
     """Keep one row, with all its columns, of the least `doc_id` of each component."""
     rows = one_row_per_id(documents)
     members = join_similar(rows, settings).members

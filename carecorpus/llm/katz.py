@@ -1,6 +1,6 @@
 """Score texts with a Katz backoff language model whose counts never leave their partitions.
 
-Every n-gram of the training texts is counted and kept; there is no cut-off. The model's folder holds:
+Every n-gram of the training texts is counted and kept; there is no cut-off. A model's folder has:
 
 - `vocabulary`: the count of every token.
 - `ngrams`: the counts of the highest order, from which a shard adds up those of lower orders.
@@ -41,14 +41,14 @@ from carecorpus.llm.parcels import (
     read_bucketed,
     releasing_shuffles,
     shard_count,
-    temporary_name,
     unpack,
 )
 from carecorpus.llm.vocabulary import FREQUENT_WORDS, Vocabulary
-from carecorpus.storage import materialize, work_folder
+from carecorpus.storage import materialize, temporary_name, work_folder
 
 _NGRAMS = f"{PARCELS}, load bigint, count_of_counts array<bigint>"
 _HISTORIES = f"{PARCELS}, load bigint, frequent binary"
+_SETTINGS = "settings string, shards int"
 _TYPICAL_TOKEN_BYTES = 6
 
 
@@ -102,13 +102,13 @@ class KatzModel:
             sums = per_shard(estimator.sum_by_history, PARCELS, ngrams.where(f"shard < {shards}"))
             histories = store(sums, estimator.weigh_histories, _HISTORIES, f"{path}/histories")
         described = [(json.dumps(asdict(settings)), shards)]
-        small_table(spark, described, "settings string, shards int").write.json(f"{path}/settings")
+        small_table(spark, described, _SETTINGS).write.json(f"{path}/settings")
         return cls(settings, vocabulary, ngrams, histories, estimator)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Open the model that `fit` stored in a folder."""
-        described = spark.read.schema("settings string, shards int").json(f"{path}/settings").first()
+        described = spark.read.schema(_SETTINGS).json(f"{path}/settings").first()
         settings, shards = KatzSettings(**json.loads(described.settings)), described.shards
         vocabulary = Vocabulary.load(spark, f"{path}/vocabulary", settings.frequent_words)
         ngrams = read_bucketed(spark, f"{path}/ngrams", _NGRAMS, shards)
@@ -143,10 +143,11 @@ class KatzModel:
             tokens = map_documents(batch, scorer.send_tokens, PARCELS)
             matched = per_shard(scorer.match, PARCELS, tokens, self.ngrams)
             costs = per_shard(scorer.evaluate, PARCELS, matched, self.histories)
-            return materialize(per_shard(scorer.add_up, "doc_id bigint, score double", costs), "katz")
+            scores = per_shard(scorer.add_up, "doc_id bigint, score double", costs)
+            return materialize(scores, "katz-scores")
 
         with releasing_shuffles(documents.sparkSession):
-            return reduce(lambda a, b: a.union(b), map(score_batch, range(batches)))
+            return reduce(DataFrame.union, map(score_batch, range(batches)))
 
     def _frequent_weights(self) -> np.ndarray:
         originals = self.histories.where(f"shard < {self.estimator.layout.shards}")

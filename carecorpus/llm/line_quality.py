@@ -155,7 +155,8 @@ def _middle_lines(texts: pa.Array) -> Columns:
     lines = Lines.of(texts)
     available = np.diff(lines.offsets)
     taken = np.minimum(available, _LINES_PER_EXAMPLE)
-    chosen, offsets = ranges(lines.offsets[:-1] + (available - taken) // 2, taken), offsets_of(taken)
+    chosen = ranges(lines.offsets[:-1] + (available - taken) // 2, taken)
+    offsets = offsets_of(taken)
     return (
         list_array(lines.features()[chosen].ravel(), offsets * len(FEATURES)),
         list_array(lines.is_duplicate[chosen], offsets),

@@ -7,7 +7,6 @@ moves and groups the parcels like any other rows.
 
 import math
 import struct
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -20,6 +19,7 @@ from carecorpus.functions.sql import literal
 from carecorpus.llm.arrays import Groups
 from carecorpus.llm.blocks import Columns, arrow_schema, record_batch
 from carecorpus.llm.words import fingerprint
+from carecorpus.storage import temporary_name
 
 PARCELS = "shard int, parcel binary"
 RECORDS_PER_SHARD = 1_000_000
@@ -116,16 +116,6 @@ def bucket_count(shards: int) -> int:
     return min(shards, _MAX_BUCKETS)
 
 
-@contextmanager
-def temporary_name(spark: SparkSession) -> Iterator[str]:
-    """A catalog name for an external table. Only the name goes afterwards, not the files."""
-    name = f"carecorpus_{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 def read_bucketed(spark: SparkSession, path: str, ddl: str, shards: int) -> DataFrame:
     """A table that was stored bucketed by `shard`, so that grouping it by shard moves nothing."""
     with temporary_name(spark) as name:

@@ -84,7 +84,7 @@ def redact_secrets(
 
     def redact(texts: pa.Array) -> Columns:
         found = zip(texts, scanner().scan(texts))
-        return [[_without(text.as_py(), hits, placeholder) if hits else None for text, hits in found]]
+        return [[_without(str(text), hits, placeholder) if hits else None for text, hits in found]]
 
     spare = "_" * (1 + max(map(len, documents.columns)))
     changed = add_columns(documents, "text", redact, f"{spare} string")
@@ -109,7 +109,7 @@ def compile_rules(rules: Sequence[SecretRule]) -> "Scanner":
 
 @dataclass(frozen=True)
 class Scanner:
-    """The combined automaton, the rules that start in each of its states, and those of each rule."""
+    """The combined automaton, the rules that start in each of its states, and each rule's own."""
 
     kinds: list[str]
     combined: Automaton

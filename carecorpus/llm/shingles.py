@@ -31,6 +31,7 @@ from carecorpus.llm.words import Words, fingerprint, mix, window_fingerprints
 
 MAX_HOT_SHINGLES = 2**20
 DIGEST = ("digest_high", "digest_low")
+RUN_TYPE = "struct<key: bigint, holders: bigint, weight: bigint, rest: bigint>"
 
 # A block reports the shingles that so many of its sets hold.
 _CROWDED_IN_BLOCK = 4
@@ -61,7 +62,7 @@ class ShingleSets:
 
     def digests(self) -> list[np.ndarray]:
         """Two halves of a digest of each set, whatever the order of its shingles."""
-        return [sum_per_list(values, self.offsets) for values in (self.shingles, mix(self.shingles))]
+        return [sum_per_list(half, self.offsets) for half in (self.shingles, mix(self.shingles))]
 
     def postings(self, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every shingle and the position of its text. Of equal sets, the least id posts."""
@@ -129,11 +130,12 @@ def shared_runs(texts: DataFrame, summary: DataFrame, width: int, shard_size: in
         holders = np.where(estimates > 0, estimates, lists.sizes())
         shared = np.flatnonzero(holders[lists.of_item] > 1)
         runs = lists.of_item[shared]
-        weighed = tally(stack(doc_ids[shared], run_keys[runs], holders[runs], np.ones_like(runs)), 3)
+        records = stack(doc_ids[shared], run_keys[runs], holders[runs], np.ones_like(runs))
+        weighed = tally(records, 3)
         return deal(weighed, shard_of(mix(weighed[0]), shards))
 
     postings = map_documents(texts, post, PARCELS)
-    ddl = "doc_id bigint, runs array<struct<key: bigint, holders: bigint, weight: bigint, rest: bigint>>"
+    ddl = f"doc_id bigint, runs array<{RUN_TYPE}>"
     return per_shard(_order_runs, ddl, per_shard(merge, PARCELS, postings))
 
 

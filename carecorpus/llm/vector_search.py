@@ -89,7 +89,8 @@ def _search_blocks(query_block: pa.Table, data_block: pa.Table, k: int) -> np.nd
             top = np.flatnonzero(scores >= np.partition(scores, -kept)[-kept])
             top = top[data_ids[candidates[top]] != query_ids[query]]
             top = top[np.lexsort([candidates[top], -scores[top]])[:k]]
-            hits.append([np.full(len(top), query_ids[query]), data_ids[candidates[top]], scores[top]])
+            found = data_ids[candidates[top]]
+            hits.append([np.full_like(found, query_ids[query]), found, scores[top]])
     return np.concatenate(hits, axis=1)
 
 

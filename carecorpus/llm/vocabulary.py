@@ -138,16 +138,19 @@ def score_unigrams(documents: DataFrame, vocabulary: Vocabulary, added: float =
         is_rare = ~codes().is_frequent(tokens)
         counts = codes().overlay(tokens, codes().counts, 0)
         scores = in_log_units(np.log10((counts + added) / denominator)) * ~is_rare
-        rare = list_array(tokens[is_rare].view(np.int64), offsets_of(count_per_list(is_rare, offsets)))
+        rare_offsets = offsets_of(count_per_list(is_rare, offsets))
+        rare = list_array(tokens[is_rare].view(np.int64), rare_offsets)
         known = count_per_list(counts > 0, offsets)
         return doc_ids, np.diff(offsets), known, sum_per_list(scores, offsets), rare
 
     ddl = "doc_id bigint, n_tokens bigint, n_known bigint, score bigint, rare array<bigint>"
-    frequent = materialize(map_documents(one_text_per_id(documents), score_frequent, ddl), "unigram")
+    texts = one_text_per_id(documents)
+    frequent = materialize(map_documents(texts, score_frequent, ddl), "unigram-scores")
     rare = frequent.selectExpr("doc_id", "explode(rare) AS token")
     probability = f"(coalesce(count, 0) + {literal(added)}) / {literal(denominator)}"
+    score = f"bigint(rint(log10({probability}) * {LOG_UNIT}))"
     looked_up = rare.join(vocabulary.table, "token", "left").selectExpr(
-        "doc_id", "0L", "bigint(count IS NOT NULL)", f"bigint(rint(log10({probability}) * {LOG_UNIT}))"
+        "doc_id", "0L AS n_tokens", "bigint(count IS NOT NULL) AS n_known", score
     )
     return aggregate(
         frequent.drop("rare").union(looked_up),

@@ -11,7 +11,7 @@ from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_is_row_operator, pros
 from tests.support import random_texts, rows_of
 
 LABELS = "doc_id bigint, quality int"
-SHOUTS = [f"{text}BUY!!" for text in random_texts(["BUY!! ", "NOW$$ ", "FREE## ", "WIN** "], 41, 200)]
+SHOUTS = [f"{t}BUY!!" for t in random_texts(["BUY!! ", "NOW$$ ", "FREE## ", "WIN** "], 41, 200)]
 
 
 def test_held_out_documents_are_classified_and_calibrated(spark, data_dir):
@@ -19,8 +19,9 @@ def test_held_out_documents_are_classified_and_calibrated(spark, data_dir):
     rows = queries.compression_quality(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
-    judged = [(quality[r.doc_id], r.predicted, r.score) for r in rows if r.held_out and r[0] in quality]
-    labels, predicted, scores = np.array(judged).T
+    judged = [row for row in rows if row.held_out and row.doc_id in quality]
+    outcomes = [(quality[row.doc_id], row.predicted, row.score) for row in judged]
+    labels, predicted, scores = np.array(outcomes).T
     assert predicted[labels == 1].mean() > 0.97
     assert predicted[labels == 0].mean() < 0.25
     assert np.mean((scores - labels) ** 2) < 0.03

@@ -8,6 +8,7 @@ import pytest
 from carecorpus.llm import jaccard, queries, queries_sql
 from carecorpus.llm.components import connected_components
 from carecorpus.llm.jaccard import JoinSettings, drop_near_duplicates, join_similar
+from carecorpus.llm.shingles import RUN_TYPE
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose, sql_result, words_of
 from tests.support import assert_rows, assert_same_table
 
@@ -80,7 +81,7 @@ def test_the_boundary_lies_where_subsets_stop_paying(table):
         runs = [(key, holders, 1, size - key) for key in range(size)]
         return [(size, runs)] * 50
 
-    ddl = "size bigint, runs array<struct<key: bigint, holders: bigint, weight: bigint, rest: bigint>>"
+    ddl = f"size bigint, runs array<{RUN_TYPE}>"
     mixed = table(sets(5, 8) + sets(10, 8) + sets(300, 8), ddl)
     assert jaccard.cheapest_boundary(mixed, JoinSettings()) == 10
 
@@ -88,13 +89,15 @@ def test_the_boundary_lies_where_subsets_stop_paying(table):
 def test_components_of_a_long_chain_and_a_hub_across_tasks(table):
     chain = random.Random(0).sample(range(100), 100)
     links = [*pairwise(chain), *((999, spoke) for spoke in range(200, 260)), (500, 500)]
-    found = connected_components(table(links, "a bigint, b bigint").repartition(4), links_per_task=60)
+    scattered = table(links, "a bigint, b bigint").repartition(4)
+    found = connected_components(scattered, links_per_task=60)
     expected = [(node, 0) for node in range(1, 100)] + [(n, 200) for n in (*range(201, 260), 999)]
     assert_rows(found, expected)
 
 
 def test_one_row_of_each_group_stays(table):
-    rows = [(3, "a b"), (1, "A  b"), (1, "A  b"), (2, None), (4, None), (None, "c"), (5, "d"), (5, "e")]
+    rows = [(3, "a b"), (1, "A  b"), (1, "A  b"), (2, None), (4, None), (None, "c")]
+    rows += [(5, "d"), (5, "e")]
     documents = table(rows, DOCUMENTS).selectExpr("*", "7 AS component_id", "8 AS row")
     kept = [(1, "A  b"), (2, None), (4, None), (5, "e")]
     assert_rows(drop_near_duplicates(documents), [(*row, 7, 8) for row in kept])

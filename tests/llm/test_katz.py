@@ -69,7 +69,7 @@ def zipf_texts(count, seed):
 
 
 def test_discounts_follow_katzs_formula():
-    # A tenth of the singletons' mass is trusted: d(1) = (0.6 - 0.1) / 0.9, d(2) = (0.5 - 0.1) / 0.9.
+    # With 4 n(4) / n(1) = 0.1: d(1) = (0.6 - 0.1) / 0.9, d(2) = (0.5 - 0.1) / 0.9.
     deductions = [units / COUNT_UNIT for units in good_turing_deductions([0, 1000, 300, 100, 25])]
     assert deductions == pytest.approx([0, 4 / 9, 10 / 9, 20 / 9, RESERVE], abs=1e-4)
     assert good_turing_deductions([0, 0, 5, 9])[1:3] == [COUNT_UNIT // 2] * 2
@@ -126,7 +126,7 @@ def test_the_stored_documents(spark, data_root):
     plain = PlainKatz([text for doc_id, text in texts.items() if not held_out[doc_id]], 3)
 
     def row(doc_id, text):
-        tokens, known, baseline = plain.baseline(text)
-        return doc_id, held_out[doc_id], tokens, known, plain.totals[()], baseline, plain.score(text)
+        *counts, baseline = plain.baseline(text)
+        return doc_id, held_out[doc_id], *counts, plain.totals[()], baseline, plain.score(text)
 
     assert_rows(queries.katz_scores(spark, folder), [row(*item) for item in texts.items()])

@@ -9,7 +9,10 @@ from carecorpus.llm.language import PhraseParser, identify_languages, sample_lan
 from tests.llm.support import assert_is_row_operator, stored_column
 from tests.support import assert_rows, random_texts, rows_of
 
-SAMPLES = {"aa": b"the cat sat on the mat with the hat", "bb": "der bär läuft über die straße".encode()}
+SAMPLES = {
+    "aa": b"the cat sat on the mat with the hat",
+    "bb": "der bär läuft über die straße".encode(),
+}
 
 
 def plain_phrase_starts(text, sample):
@@ -57,7 +60,7 @@ def test_ties_and_no_samples(documents_of):
 
 
 def test_samples_are_bounded_and_skip_unusable_rows(table):
-    rows = [("x", "Ab,  cÉ"), ("x", "Ab,  cÉ"), (None, "a"), ("y", None), ("y", "1"), ("z", "z" * 99)]
+    rows = [("x", "Ab,  cÉ")] * 2 + [(None, "a"), ("y", None), ("y", "1"), ("z", "z" * 99)]
     samples = sample_languages(table(rows, "lang string, text string"), sample_bytes=10)
     assert samples == {"x": "ab cé".encode(), "z": b"z" * 10}
     assert sample_languages(table([], "lang string, text string")) == {}

@@ -14,9 +14,10 @@ MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
 
 def test_only_equivalent_texts_are_a_licence(documents_of):
     respelled = BSD.replace("HOLDER OR", "OWNER OR").replace("1. ", "* ").replace("2. ", "(b) ")
+    commented = MIT.replace("\n", "\n// ").replace('"', "”").replace(" and ", " & ")
     cases = [
         (f"MIT Licence\r\n\r\nCopyright (c) 2020 Nobody\r\n{MIT.upper()}", "MIT"),
-        ("// © Nobody" + MIT.replace("\n", "\n// ").replace('"', "”").replace(" and ", " & "), "MIT"),
+        (f"// © Nobody{commented}", "MIT"),
         (f"Copyright 1999 Nobody.\nAll rights reserved.\n{respelled}", "BSD-3-Clause"),
         (f"{MIT}\nIt shall be used for good.", None),
         (MIT.replace("free of charge", "for a fee"), None),

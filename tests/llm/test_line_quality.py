@@ -39,7 +39,8 @@ def test_counts_equal_a_plain_count(documents_of):
     pieces = ["a ", "a b ", "A ", "é#", "😀", "\n", "\n", "\r", "\xa0", "<|>", "z" * 17, "z" * 9]
     window = "1 2 3 4 5 6 7 8"
     texts = [*ODD_TEXTS, window, window, f"{window}\n{window}", "a " * 8, "a " * 9]
-    texts += [*random_texts(pieces, 300, 60), *random_texts(["a ", "b "], 100, 50), prose(300_000, 0)]
+    texts += [*random_texts(pieces, 300, 60), *random_texts(["a ", "b "], 100, 50)]
+    texts.append(prose(300_000, 0))
     labelled = label_lines(documents_of(texts), NEUTRAL).select("doc_id", *COUNTS, "kept")
     expected = [(at, *counts, not counts[-1]) for at, counts in enumerate(map(plain_counts, texts))]
     assert_rows(labelled, expected)

@@ -27,11 +27,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, table, data_dir):
         5_003: None,
     }
     stored = read_table(spark, data_dir, "documents")
-    extra = table([(*item, None, None, None) for item in planted.items()] * 2, stored.schema.toDDL())
+    rows = [(*item, None, None, None) for item in planted.items()]
+    extra = table(rows * 2, stored.schema.toDDL())
     *cleaning, packed = stage_results(spark, stored.union(extra), data_dir)
 
     assert all(docs.dtypes == stored.dtypes for docs in cleaning)
-    classified, identified, distinct, redacted = ({r.doc_id: r for r in d.collect()} for d in cleaning)
+    classified, identified, distinct, redacted = (
+        {row.doc_id: row for row in docs.collect()} for docs in cleaning
+    )
     assert len(good - identified.keys()) <= 0.01 * len(good)
     assert len(classified.keys() & quality.keys() - good) <= 0.1 * len(quality.keys() - good)
     assert identified.keys() & planted.keys() == {5_000, 5_001, 5_002}
@@ -43,7 +46,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, table, data_dir):
 
 def test_texts_without_a_language_go(spark, table, data_dir):
     stored = read_table(spark, data_dir, "documents")
-    rows = [(-1, "123 456", "en", "s", 7), (-2, "中文 文字", "en", "s", 5), (-3, None, None, None, None)]
+    rows = [(-1, text, None, None, None) for text in ("123 456", "中文 文字", None)]
     docs = stored.union(table(rows, stored.schema.toDDL()))
     assert corpus_pipeline.keep_known_languages(spark, docs, data_dir).where("doc_id < 0").isEmpty()
 

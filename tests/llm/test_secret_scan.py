@@ -18,11 +18,15 @@ from carecorpus.llm.secret_scan import (
 from tests.llm.support import ODD_TEXTS, assert_is_row_operator, prose, stored_column
 from tests.support import assert_rows, random_texts, rows_of
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+PLAIN_RULES = [
+    ("assign", ASSIGN, 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 PIECES = [
-    "password", "PassWd", "secret", "token=", "API_KEY", "apikey:", "ſecret", "=", ":", " ", '"', "'",
-    "AKIA", "XY12ZW", "0123456789abcdef", "0123456789abcdef", "abc", "-", "é", "😀", "\n",
+    "password", "PassWd", "secret", "token=", "API_KEY", "apikey:", "ſecret", "=", ":", " ", '"',
+    "'", "AKIA", "XY12ZW", "0123456789abcdef", "0123456789abcdef", "abc", "-", "é", "😀", "\n",
 ]
 
 
@@ -57,7 +61,8 @@ def test_any_rules_give_their_leftmost_longest_matches():
                 yield pattern, *span
 
     found = compile_rules([SecretRule(p, p) for p in patterns]).scan(pa.array(texts))
-    assert list(map(set, found)) == [{s for p in patterns for s in plain(text, p)} for text in texts]
+    expected = [{span for pattern in patterns for span in plain(text, pattern)} for text in texts]
+    assert list(map(set, found)) == expected
 
 
 def test_automata_are_minimal():
