@@ -22,8 +22,8 @@ BOILERPLATE, CONTENT = 0, 1
 
 _LINES_PER_EXAMPLE = 4
 _SEQUENCE_LINES = 16
-_DESCENT_STEPS = 300
-_STEP_SIZE = 0.5
+_DESCENT_STEPS = 600
+_STEP_SIZE = 1.0
 _MOMENTUM = 0.9
 _PENALTY = 1e-4
 

@@ -32,7 +32,7 @@ FEATURES = (
     "share of words in repeated windows",
     "mean word length",
     "equals an earlier line",
-    "ends like a sentence",
+    "shortness, if it does not end like a sentence",
 )
 
 
@@ -108,7 +108,7 @@ class Lines:
             self.repeated_words / self.words,
             self.chars / self.words / 20,
             self.is_duplicate,
-            self.ends_sentence,
+            ~self.ends_sentence * self.words**-0.5,
         ]
         return np.minimum(np.column_stack(columns), 1)
 

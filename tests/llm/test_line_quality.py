@@ -6,6 +6,7 @@ from itertools import pairwise, product
 import numpy as np
 
 from carecorpus.llm import queries
+from carecorpus.llm.documents import read_table
 from carecorpus.llm.line_quality import LineChain, fit_line_chain, label_lines
 from carecorpus.llm.line_signals import FEATURES
 from tests.llm.support import ODD_TEXTS, assert_is_row_operator, prose, stored_column, words_of
@@ -95,3 +96,11 @@ def test_stored_junk_goes_and_prose_stays(spark, data_dir):
     for label in (0, 1):
         kept = [kept for at, failed, kept in rows if not failed and quality.get(at) == label]
         assert abs(np.mean(kept) - label) < 0.04
+
+
+def test_long_prose_needs_no_final_full_stop(spark, data_dir):
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    good = documents.join(labels.where("quality = 1"), "doc_id")
+    unfinished = good.selectExpr("replace(text, '\\n', ' ') || ' and' AS text")
+    labelled = label_lines(unfinished, fit_line_chain(documents, labels))
+    assert labelled.where("NOT base_failed AND NOT kept").count() <= 2
