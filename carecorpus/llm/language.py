@@ -28,6 +28,8 @@ MAX_LANGUAGES = 256
 _EXCERPT_CHARS = 512
 # A lead of so many bits, about one phrase, multiplies a language's odds by e.
 _BITS_PER_ODDS = 16
+# What a text costs in no sampled language; that takes the odds where none does much better.
+_FOREIGN_BITS_PER_BYTE = 12
 _END_OF_TEXT = 0
 _SPACE = ord(" ")
 _LETTERS_ONLY = bytes(b if b > 0x7F or chr(b).isalpha() else _SPACE for b in range(256))
@@ -56,8 +58,9 @@ def sample_languages(documents: DataFrame, sample_bytes: int = 65_536) -> dict[s
 def identify_languages(documents: DataFrame, samples: Mapping[str, bytes]) -> DataFrame:
     """Row operator: add `lang_pred`, its `score` from 0 to 1, and its cost in `bits_per_byte`.
 
-    Only `text` is read. Of languages that cost the same, the first by name wins. A text that is
-    null or has no letter is `und` with score 0 and null cost, as is every text without samples.
+    Only `text` is read. Of languages that cost the same, the first by name wins. A text in another
+    script still gets the cheapest language, but with a score near 0. A text that is null or has no
+    letter is `und` with score 0 and null cost, as is every text if there are no samples.
     """
     names = np.array([*sorted(samples), UNDETERMINED], object)
     parsers = once_per_worker(lambda: [PhraseParser(samples[name]) for name in sorted(samples)])
@@ -67,13 +70,14 @@ def identify_languages(documents: DataFrame, samples: Mapping[str, bytes]) -> Da
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts)
         data, offsets = _normalise(texts)
         bits = np.array([parser.bits(data, offsets) for parser in parsers()])
-        fewest = bits.min(axis=0)
-        score = 1 / np.exp((fewest - bits) / _BITS_PER_ODDS).sum(axis=0)
+        lengths = np.maximum(np.diff(offsets) - 1, 1)
+        log_odds = np.vstack([bits, lengths * _FOREIGN_BITS_PER_BYTE]) / -_BITS_PER_ODDS
+        score = np.exp(log_odds[:-1].max(axis=0) - np.logaddexp.reduce(log_odds))
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(False)
         return (
             names[np.where(has_letter, bits.argmin(axis=0), -1)],
             score * has_letter,
-            pa.array(fewest / np.maximum(np.diff(offsets) - 1, 1), mask=~has_letter),
+            pa.array(bits.min(axis=0) / lengths, mask=~has_letter),
         )
 
     ddl = "lang_pred string, score double, bits_per_byte double"

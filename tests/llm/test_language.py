@@ -7,7 +7,7 @@ from carecorpus.llm import queries
 from carecorpus.llm.automata import Automaton
 from carecorpus.llm.language import PhraseParser, identify_languages, sample_languages
 from tests.llm.support import assert_is_row_operator, stored_column
-from tests.support import assert_rows, random_texts, rows_of
+from tests.support import assert_rows, random_texts
 
 SAMPLES = {
     "aa": b"the cat sat on the mat with the hat",
@@ -55,8 +55,13 @@ def test_texts_of_all_kinds(table, documents_of):
 
 def test_ties_and_no_samples(documents_of):
     for samples, expected in (({"y": b"ab", "x": b"ab"}, ("x", 0.5)), ({}, ("und", 0.0))):
-        found = identify_languages(documents_of(["ab 中"]), samples)
-        assert rows_of(found, "lang_pred", "score") == [expected]
+        found = identify_languages(documents_of(["ab" * 50]), samples)
+        assert_rows(found.select("lang_pred", "score"), [expected])
+
+
+def test_another_script_scores_low_even_with_one_language(documents_of):
+    found = identify_languages(documents_of(["中文 文字 " * 20]), {"aa": SAMPLES["aa"]})
+    assert_rows(found.select("lang_pred", "score"), [("aa", 0.0)])
 
 
 def test_samples_are_bounded_and_skip_unusable_rows(table):
