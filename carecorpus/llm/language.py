@@ -28,8 +28,8 @@ MAX_LANGUAGES = 256
 _EXCERPT_CHARS = 512
 # A lead of so many bits, about one phrase, multiplies a language's odds by e.
 _BITS_PER_ODDS = 16
-# What a text costs in no sampled language; that takes the odds where none does much better.
-_FOREIGN_BITS_PER_BYTE = 12
+# A text that needs more phrases per byte than this is likelier in none of the languages.
+_FOREIGN_PHRASES_PER_BYTE = 0.75
 _END_OF_TEXT = 0
 _SPACE = ord(" ")
 _LETTERS_ONLY = bytes(b if b > 0x7F or chr(b).isalpha() else _SPACE for b in range(256))
@@ -71,7 +71,8 @@ def identify_languages(documents: DataFrame, samples: Mapping[str, bytes]) -> Da
         data, offsets = _normalise(texts)
         bits = np.array([parser.bits(data, offsets) for parser in parsers()])
         lengths = np.maximum(np.diff(offsets) - 1, 1)
-        log_odds = np.vstack([bits, lengths * _FOREIGN_BITS_PER_BYTE]) / -_BITS_PER_ODDS
+        foreign = lengths * _FOREIGN_PHRASES_PER_BYTE * min(p.bits_per_phrase for p in parsers())
+        log_odds = np.vstack([bits, foreign]) / -_BITS_PER_ODDS
         score = np.exp(log_odds[:-1].max(axis=0) - np.logaddexp.reduce(log_odds))
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(False)
         return (
@@ -95,7 +96,7 @@ class PhraseParser:
         alphabet = sorted(set(sample))
         self._width = len(alphabet) + 1
         self._symbol_of = bytes(alphabet.index(b) + 1 if b in alphabet else 0 for b in range(256))
-        self._bits_per_phrase = math.log2(len(sample) + 256)
+        self.bits_per_phrase = math.log2(len(sample) + 256)
         states = suffix_automaton(sample.translate(self._symbol_of))
         table = np.tile(np.arange(self._width, dtype=np.int32), (self._width + len(states), 1))
         edges = [(at, *edge) for at, following in enumerate(states) for edge in following.items()]
@@ -111,7 +112,7 @@ class PhraseParser:
 
     def bits(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The cost of each normalised text, not counting its end mark."""
-        return (count_per_list(self.phrase_starts(data), offsets) - 1) * self._bits_per_phrase
+        return (count_per_list(self.phrase_starts(data), offsets) - 1) * self.bits_per_phrase
 
 
 def suffix_automaton(text: bytes) -> list[dict[int, int]]:
