@@ -55,7 +55,7 @@ def test_texts_of_all_kinds(table, documents_of):
 
 def test_ties_and_no_samples(documents_of):
     for samples, expected in (({"y": b"ab", "x": b"ab"}, ("x", 0.5)), ({}, ("und", 0.0))):
-        found = identify_languages(documents_of(["ab" * 50]), samples)
+        found = identify_languages(documents_of(["ab" * 500]), samples)
         assert_rows(found.select("lang_pred", "score"), [expected])
 
 
