@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from carecorpus.frames import aggregate
 from carecorpus.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
@@ -25,6 +24,8 @@ from carecorpus.storage import materialize
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+_PIECE_KEY = ["doc_id", "piece"]
+
 
 @dataclass(frozen=True)
 class PackingSettings:
@@ -110,16 +111,14 @@ def cut_into_pieces(
 def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()) -> DataFrame:
     """Add or replace each piece's `sequence_id` and its gapless `offset` in that sequence.
 
-    It reads `doc_id`, `piece` and `length`, as `cut_into_pieces` gives them, and carries the other
-    columns along. Ties go by a hash of the first two, so row order never changes the result.
+    The packers see only `doc_id`, `piece` and `length`, as `cut_into_pieces` gives them; the other
+    columns stay. Ties go by a hash of the first two, so row order never changes the result.
     """
     stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     streams = max(1, math.ceil(stored.count() / settings.stream_pieces))
 
     def pack(stream: pa.Table) -> pa.Table:
-        doc_id, piece, length = (
-            stream[name].to_numpy().astype(np.int64) for name in ("doc_id", "piece", "length")
-        )
+        doc_id, piece, length, number = (column.to_numpy() for column in stream.columns)
         if length.min() < 1 or length.max() > settings.capacity:
             raise ValueError(f"Pieces must have 1 to {settings.capacity} tokens")
         shuffled = np.argsort(fingerprint([doc_id, piece]))
@@ -128,13 +127,13 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
         bins = OpenBins(settings.capacity, settings.open_bins)
         places = np.empty((len(length), 2), np.int64)
         places[arrivals] = [bins.place(item) for item in length[arrivals].tolist()]
-        sequence_id = places[:, 0] * streams + stream["sequence_id"].to_numpy()
-        placed = stream.drop_columns("sequence_id").append_column("sequence_id", [sequence_id])
-        return placed.append_column("offset", [places[:, 1]])
+        placed = doc_id, piece, places[:, 0] * streams + number, places[:, 1]
+        return pa.table(placed, names=[*_PIECE_KEY, "sequence_id", "offset"])
 
-    dealt = stored.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(streams)))
-    schema = StructType([*stored.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return dealt.groupBy("sequence_id").applyInArrow(pack, schema)
+    sizes = stored.selectExpr(*(f"bigint({name}) AS {name}" for name in (*_PIECE_KEY, "length")))
+    dealt = sizes.withColumn("stream", F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(streams)))
+    ddl = "doc_id bigint, piece bigint, sequence_id bigint, offset bigint"
+    return stored.join(dealt.groupBy("stream").applyInArrow(pack, ddl), _PIECE_KEY)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
