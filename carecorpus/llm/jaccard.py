@@ -34,11 +34,13 @@ _SIZE_CLASSES_PER_DOUBLING = 4
 class JoinSettings:
     """Sets of `shingle_words` words link from a similarity of `percent`.
 
+    With `all_links`, every linked pair of distinct sets is listed, however many a group has.
     The other settings only shape the work; without a `boundary`, it is chosen by cost.
     """
 
     shingle_words: int = 5
     percent: int = 80
+    all_links: bool = False
     boundary: int | None = None
     postings_per_shard: int = RECORDS_PER_SHARD
     links_per_task: int = LINKS_PER_TASK
@@ -51,7 +53,7 @@ class JoinSettings:
 
 class NearDuplicates(NamedTuple):
     """`members` is `(doc_id, n_shingles, component_id, set_id)`; `set_id` is the least id with an
-    equal set. `links` are `(set_id, other_id, similarity)`, enough to connect every component.
+    equal set. `links` are `(set_id, other_id, similarity)`: all, or enough to connect each group.
     """
 
     members: DataFrame
@@ -157,6 +159,9 @@ def _connect(
     links = small_table(sets.sparkSession, [], "set_id bigint, other_id bigint, similarity double")
     components = links.select("set_id", "other_id")
     entries = materialize(derive(entries, component="set_id"), "entries")
+    if settings.all_links:
+        pairs = _candidates(entries, entries.where("scans"), settings)
+        return _extend(links, pairs, sets, settings)
     affordable = _PAIRS_PER_ENTRY * entries.count()
     for step in range(_PIVOT_STEPS + 1):
         buckets = materialize(_divided_buckets(entries, step), "buckets")
@@ -166,9 +171,7 @@ def _connect(
         is_last = open_pairs <= affordable or step == _PIVOT_STEPS
         undecided = entries.join(buckets, "bucket")
         probes = undecided.where("component != largest" if is_last else "set_id = pivot")
-        found = _verify(_candidates(entries, probes, settings), sets, settings)
-        links = links.union(materialize(found, "links"))
-        components = connected_components(links.drop("similarity"), settings.links_per_task)
+        links, components = _extend(links, _candidates(entries, probes, settings), sets, settings)
         if is_last:
             break
         merged = undecided.join(components.toDF("set_id", "merged"), "set_id", "left")
@@ -177,6 +180,13 @@ def _connect(
     return links, components
 
 
+def _extend(
+    links: DataFrame, pairs: DataFrame, sets: DataFrame, settings: JoinSettings
+) -> tuple[DataFrame, DataFrame]:
+    links = links.union(materialize(_verify(pairs, sets, settings), "links"))
+    return links, connected_components(links.drop("similarity"), settings.links_per_task)
+
+
 def _divided_buckets(entries: DataFrame, step: int) -> DataFrame:
     """Buckets that hold several components, with the `largest` of these and a `pivot`.
 

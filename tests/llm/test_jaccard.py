@@ -60,6 +60,16 @@ def test_components_equal_those_of_all_pairs(documents_of, settings):
     assert all(link.similarity == similarities[link[:2]] for link in joined.links.collect())
 
 
+@pytest.mark.parametrize("boundary", [0, 20, 10**6])
+def test_no_link_between_distinct_sets_is_lost(documents_of, boundary):
+    texts = families(1)
+    joined = join_similar(documents_of(texts), JoinSettings(all_links=True, boundary=boundary))
+    distinct = {row.set_id for row in joined.members.collect()}
+    expected = [(*ids, value) for ids, value in plain_join(texts)[1].items() if {*ids} <= distinct]
+    assert len(expected) > 100
+    assert_rows(joined.links, expected)
+
+
 def test_a_large_group_of_near_copies_costs_linear_work(documents_of, monkeypatch):
     words, verified = prose(200, 0).split(), []
     texts = [" ".join([*words[: n % 200], f"new{n}", *words[n % 200 + 1 :]]) for n in range(1_500)]
