@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 FORMATS = ("json", "csv", "parquet", "orc")
 
 _LONGEST_FIELD_NAME = 200
+_BYTE_ORDER_MARK = "\ufeff"
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -76,8 +77,7 @@ def standard_sources(
 
 def read_corpus(spark: SparkSession, files: CorpusFiles) -> DataFrame:
     """One dataset as `(source, row_id, question, answer)`. A broken row fails the job."""
-    if not any(matching_paths(spark, files.path)):
-        raise FileNotFoundError(f"No files for source {files.source!r} at {files.path}")
+    _require_files(spark, files)
     # The message leaves out the row, which is not de-identified yet.
     refusal = f"raise_error(concat({literal(f'Source {files.source} holds ')}, problem))"
     checked = _decode(spark, spark.read, files).where(f"if(problem IS NULL, true, {refusal})")
@@ -100,13 +100,21 @@ def stream_sources(
 
 
 def report_loaded(spark: SparkSession, datasets: Sequence[CorpusFiles]) -> dict[str, int]:
-    """Count and log the rows of each dataset."""
-    loaded = {files.source: read_corpus(spark, files).count() for files in datasets}
-    for source, rows in loaded.items():
-        log.info("Loaded %d rows of source %s", rows, source)
+    """Count and log the rows of each dataset, decoding no more than that takes."""
+    loaded = {}
+    for files in datasets:
+        _require_files(spark, files)
+        scan = {"json": _json_lines, "csv": _csv_fields}.get(files.format, _typed_fields)
+        loaded[files.source] = scan(spark, spark.read, files).count()
+        log.info("Loaded %d rows of source %s", loaded[files.source], files.source)
     return loaded
 
 
+def _require_files(spark: SparkSession, files: CorpusFiles) -> None:
+    if not any(matching_paths(spark, files.path)):
+        raise FileNotFoundError(f"No files for source {files.source!r} at {files.path}")
+
+
 def _decode(spark: SparkSession, reader: Reader, files: CorpusFiles) -> DataFrame:
     fields = {"json": _json_fields, "csv": _csv_fields}.get(files.format, _typed_fields)
     rows = fields(spark, reader, files)
@@ -123,14 +131,18 @@ def _decode(spark: SparkSession, reader: Reader, files: CorpusFiles) -> DataFram
     )
 
 
-def _json_fields(_: SparkSession, reader: Reader, files: CorpusFiles) -> DataFrame:
+def _json_lines(_: SparkSession, reader: Reader, files: CorpusFiles) -> DataFrame:
+    return _located(reader.text(files.path).where(f"NOT {is_blank('value')}"), files)
+
+
+def _json_fields(spark: SparkSession, reader: Reader, files: CorpusFiles) -> DataFrame:
     """Declaring each line a map of strings lets field names vary in case and padding."""
 
     def field(name: str) -> Sql:
         is_wanted = f"lower({strip('key')}) = {literal(name)}"
         return f"get(map_values(map_filter(_object, (key, content) -> {is_wanted})), 0)"
 
-    lines = _located(reader.text(files.path).where(f"NOT {is_blank('value')}"), files)
+    lines = _json_lines(spark, reader, files)
     objects = compute_once(lines, _object=single_json_object("value", "map<string, string>"))
     return compute_once(
         objects.drop("value"),
@@ -151,7 +163,8 @@ def _csv_fields(spark: SparkSession, reader: Reader, files: CorpusFiles) -> Data
     schema = ", ".join(f"{cell} string" for cell in [*cells, "_corrupt"])
     scan = reader.schema(schema).options(**options, columnNameOfCorruptRecord="_corrupt")
 
-    as_name = f"if(octet_length(cell) > {_LONGEST_FIELD_NAME}, '', lower({strip('cell')}))"
+    bare = strip(f"replace(cell, '{_BYTE_ORDER_MARK}')")
+    as_name = f"if(octet_length(cell) > {_LONGEST_FIELD_NAME}, '', lower({bare}))"
     as_names = f"transform(array({', '.join(cells)}), cell -> coalesce({as_name}, ''))"
     is_header = rf"{as_names} = {literal(names)} AND endswith({cells[-1]}, '\r') IS NOT TRUE"
     problem = f"""CASE

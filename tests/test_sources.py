@@ -142,7 +142,7 @@ def test_batch_and_stream_read_the_same_exact_texts(spark, tmp_path, file_format
         rows = [(number, answer, question) for _, number, question, answer in expected[part::2]]
         lines = {
             "json": [json.dumps(dict(zip(names, row))) for row in rows],
-            "csv": [",".join(names), *(",".join(map(quoted, row)) for row in rows)],
+            "csv": ["\ufeff" * part + ",".join(names), *(",".join(map(quoted, row)) for row in rows)],
         }
         text = line_end.join(lines[file_format]) + line_end
         (tmp_path / "raw" / str(part)).write_bytes(text.encode())
