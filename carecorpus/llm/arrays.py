@@ -73,9 +73,3 @@ class Groups:
         sums = np.zeros(len(self.keys), values.dtype)
         np.add.at(sums, self.of_item, values)
         return sums
-
-
-def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The values, along their last axis, of the wanted among distinct keys; 0 for a missing one."""
-    padded = np.concatenate([values, np.zeros((*values.shape[:-1], 1), values.dtype)], axis=-1)
-    return padded.take(pd.Index(keys).get_indexer(wanted), axis=-1)

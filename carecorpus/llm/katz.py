@@ -3,7 +3,7 @@
 Every n-gram of the training texts is counted and kept; there is no cut-off. A model's folder has:
 
 - `vocabulary`: the count of every token.
-- `ngrams`: the counts of the highest order, from which a shard adds up those of lower orders.
+- `ngrams`: the count of every n-gram of every order.
 - `histories`: the count and backoff weight of every history of every order.
 - `settings`, which is written last.
 
@@ -143,7 +143,7 @@ class KatzModel:
             tokens = map_documents(batch, scorer.send_tokens, PARCELS)
             matched = per_shard(scorer.match, PARCELS, tokens, self.ngrams)
             costs = per_shard(scorer.evaluate, PARCELS, matched, self.histories)
-            scores = per_shard(scorer.add_up, "doc_id bigint, score double", costs)
+            scores = per_shard(scorer.total_scores, "doc_id bigint, score double", costs)
             return materialize(scores, "katz-scores")
 
         with releasing_shuffles(documents.sparkSession):

@@ -4,18 +4,18 @@ N-grams and histories are arrays by (place, item), oldest word first. A shorter
 front with `NO_WORD`.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from carecorpus.llm.arrays import Groups, look_up
 from carecorpus.llm.blocks import Columns
-from carecorpus.llm.parcels import deal, pack, shard_of, stack, tally, unpack
+from carecorpus.llm.parcels import columns_of, deal, pack, shard_of, stack, tally, unpack
+from carecorpus.llm.tries import SuffixTrie
 from carecorpus.llm.vocabulary import LOG_UNIT, NO_WORD, TokenCodes, in_log_units
-from carecorpus.llm.words import fingerprint, mix
+from carecorpus.llm.words import mix
 
 # Discounted counts are whole multiples of 1 / COUNT_UNIT, so that their sums are exact.
 COUNT_UNIT = 2**16
@@ -54,34 +54,39 @@ class Layout:
     def home(self, words: np.ndarray) -> np.ndarray:
         """The shard of each n-gram or history."""
         last = words[-1]
-        before = words[-2] * self.codes().is_frequent(last) if len(words) > 1 else last
-        return shard_of(fingerprint([last, before]), self.shards)
+        before = words[-2] * self.codes().is_frequent(last) if len(words) > 1 else np.uint64(0)
+        return shard_of(mix(last ^ before << np.uint64(32)), self.shards)
+
+    def add_up(self, words: np.ndarray, *values: np.ndarray) -> tuple[SuffixTrie, list[np.ndarray]]:
+        """The distinct sequences, and for each kind of value their sums."""
+        trie, nodes = SuffixTrie.build(words, len(self.codes().counts))
+        return trie, [trie.sums(len(words), nodes, each) for each in values]
+
+    def read(self, stored: pa.ChunkedArray, levels: int) -> tuple[SuffixTrie, list[np.ndarray]]:
+        """A stored shard's trie and its columns of values; all are empty if it has no row."""
+        nothing = [np.zeros(0, np.uint64)] * (2 * self.order + 1)
+        columns = next(columns_of(stored), nothing)
+        trie = SuffixTrie.from_columns(columns[: levels + 1], len(self.codes().counts))
+        return trie, columns[levels + 1 :]
 
     def count_block(self, _: np.ndarray, texts: pa.Array) -> Columns:
         """Send the distinct n-grams of a block of texts home, with their counts."""
         grams, _ = self.codes().ngrams(texts, self.order)
-        counted = tally(stack(grams, np.ones(grams.shape[1], np.uint64)), self.order)
-        return deal(counted, self.home(counted[:-1]))
+        trie, counts = self.add_up(grams, np.ones(grams.shape[1], np.uint64))
+        distinct = trie.sequences(self.order)
+        return deal(stack(distinct, *counts), self.home(distinct))
 
     def merge_counts(self, trusted_above: int, shard: int, parcels: pa.ChunkedArray) -> Columns:
         """A shard's row of the n-gram table, with n(0) to n(k + 1) for each order from 2."""
-        counted = tally(unpack(parcels, self.order + 1), self.order)
+        records, codes = unpack(parcels, self.order + 1), self.codes()
+        trie, counts = self.add_up(records[:-1], records[-1])
+        for order in range(self.order, 1, -1):
+            counts.insert(0, trie.sums(order - 1, trie.parents(order), counts[0]))
+        counts[0] = codes.overlay(trie.sequences(1)[0], codes.counts, counts[0])
         size = trusted_above + 2
-        histograms = [
-            np.bincount(counts[counts < size].view(np.int64), minlength=size)
-            for _, counts in list(self.suffix_counts(counted))[1:]
-        ]
-        return [shard], [pack(counted)], [int(counted[-1].sum())], [np.concatenate(histograms)]
-
-    def suffix_counts(self, counted: np.ndarray) -> Iterator[tuple[Groups, np.ndarray]]:
-        """For each order from 1: a shard's n-grams grouped by that suffix, and its corpus count."""
-        for length, keys in enumerate(_suffix_keys(counted[:-1]), 1):
-            groups = Groups(keys)
-            counts = groups.sums(counted[-1])
-            if length == 1:
-                codes = self.codes()
-                counts = codes.overlay(counted[-2].take(groups.firsts()), codes.counts, counts)
-            yield groups, counts
+        histograms = [np.bincount(c[c < size].view(np.int64), minlength=size) for c in counts[1:]]
+        parcel = pack([*trie.columns(), *counts])
+        return [shard], [parcel], [int(counts[-1].sum())], [np.concatenate(histograms)]
 
 
 @dataclass(frozen=True)
@@ -107,17 +112,14 @@ class Estimator:
         their counts, their deductions, and their discounted counts one order lower.
         """
         top = self.layout.order
-        counted = unpack(parcels, top + 1)
-        levels = self.layout.suffix_counts(counted)
-        shorter, shorter_counts = next(levels)
+        grams, by_order = self.layout.read(parcels, top)
         sums = []
-        for order, (groups, counts) in enumerate(levels, 2):
-            firsts = groups.firsts()
-            histories = _shortened(counted[: top - 1].take(firsts, axis=1), order - 1)
-            lower = self.discounted(order - 1, shorter_counts[shorter.of_item[firsts]])
-            records = stack(histories, counts, self.deduction(order, counts), lower)
-            sums.append(tally(records, top - 1))
-            shorter, shorter_counts = groups, counts
+        for order, (shorter, counts) in enumerate(pairwise(by_order), 2):
+            lower = self.discounted(order - 1, shorter).take(grams.parents(order))
+            values = counts, self.deduction(order, counts), lower
+            histories, totals = self.layout.add_up(grams.sequences(order)[:-1], *values)
+            padding = np.full((top - order, len(totals[0])), NO_WORD)
+            sums.append(stack(padding, histories.sequences(order - 1), *totals))
         records = np.hstack(sums)
         return deal(records, self.layout.home(records[: top - 1]))
 
@@ -128,13 +130,14 @@ class Estimator:
         that the next shorter history gives to the words not seen after it. So all sum to one.
         """
         longest, codes = self.layout.order - 1, self.layout.codes()
-        records = tally(unpack(parcels, longest + 3), longest)
-        histories, (totals, freed, lower) = records[:longest], records[longest:]
+        records = unpack(parcels, longest + 3)
+        trie, (totals, freed, lower) = self.layout.add_up(records[:longest], *records[longest:])
+        histories = trie.sequences(longest)
         lengths = (histories != NO_WORD).sum(axis=0)
-        shorter = fingerprint(_shortened(histories, lengths - 1))
-        shorter_totals = look_up(fingerprint(histories), totals, shorter)
-        word_counts = codes.overlay(histories[-1], codes.counts, shorter_totals)
-        shorter_totals = np.where(lengths == 2, word_counts, shorter_totals)
+        shorter_totals = codes.overlay(histories[-1], codes.counts, 0)
+        local = np.flatnonzero((lengths > 2) | ~codes.is_frequent(histories[-1]))
+        *_, (found, nodes) = trie.find(_shortened(histories[:, local], lengths[local] - 1))
+        shorter_totals[local[found]] = totals[nodes]
         shorter_totals[lengths == 1] = self.tokens
         unclaimed = shorter_totals * np.uint64(COUNT_UNIT) - lower
         weights = _unsigned(in_log_units(np.log10(freed / totals * shorter_totals / unclaimed)))
@@ -142,7 +145,7 @@ class Estimator:
             (lengths == 1) & codes.is_frequent(histories[-1]), axis=1
         )
         load = int(totals[lengths == longest].sum())
-        return [shard], [pack(stack(histories, totals, weights))], [load], [pack(frequent)]
+        return [shard], [pack([*trie.columns(), totals, weights])], [load], [pack(frequent)]
 
 
 @dataclass(frozen=True)
@@ -179,14 +182,11 @@ class Scorer:
         """Find each token's longest counted n-gram; send (history, order, count, document) on."""
         layout = self.estimator.layout
         tokens = unpack(parcels, layout.order + 1)
-        orders, counts = np.zeros((2, tokens.shape[1]), np.uint64)
-        levels = layout.suffix_counts(unpack(stored, layout.order + 1))
-        for order, (keys, (groups, known)) in enumerate(zip(_suffix_keys(tokens[:-1]), levels), 1):
-            found = look_up(groups.keys, known, keys)
-            if order == 1:
-                found = layout.codes().overlay(tokens[-2], layout.codes().counts, found)
-            orders += found > 0
-            counts = np.where(found > 0, found, counts)
+        counts = layout.codes().overlay(tokens[-2], layout.codes().counts, 0)
+        orders = np.minimum(counts, 1)
+        grams, by_order = layout.read(stored, layout.order)
+        for order, (found, nodes) in enumerate(grams.find(tokens[:-1]), 1):
+            orders[found], counts[found] = order, by_order[order - 1].take(nodes)
         histories, owners = tokens[:-2], tokens[-1]
         shards = self.history_replicas.choose(layout.home(histories), owners)
         return deal(stack(histories, orders, counts, owners), shards)
@@ -195,12 +195,12 @@ class Scorer:
         """Apply the backoff recursion to each token, and send the sums to their documents."""
         estimator, layout = self.estimator, self.estimator.layout
         codes, longest = layout.codes(), layout.order - 1
-        table = unpack(stored, longest + 2)
-        keys = fingerprint(table[:longest])
+        histories, columns = layout.read(stored, longest)
 
         def history_of(tokens: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-            wanted = fingerprint(_shortened(tokens[:longest], length))
-            totals, weights = look_up(keys, table[longest:], wanted)
+            *_, (found, nodes) = histories.find(_shortened(tokens[:longest], length))
+            totals, weights = np.zeros((2, tokens.shape[1]), np.uint64)
+            totals[found], weights[found] = columns[0].take(nodes), columns[1].take(nodes)
             if length == 1:
                 totals = codes.overlay(tokens[longest - 1], codes.counts, totals)
                 weights = codes.overlay(tokens[longest - 1], self.frequent_weights(), weights)
@@ -224,17 +224,12 @@ class Scorer:
         return deal(costs, shard_of(mix(costs[0]), self.document_shards))
 
     @staticmethod
-    def add_up(_: int, parcels: pa.ChunkedArray) -> Columns:
+    def total_scores(_: int, parcels: pa.ChunkedArray) -> Columns:
         """Each document's id and log probability."""
         doc_ids, costs = tally(unpack(parcels, 2), 1).view(np.int64)
         return doc_ids, -costs / LOG_UNIT
 
 
-def _suffix_keys(grams: np.ndarray) -> Iterator[np.ndarray]:
-    """Fingerprints of the last word, of the last two, and so on."""
-    return accumulate(grams[-2::-1], lambda key, word: mix(key ^ word), initial=mix(grams[-1]))
-
-
 def _shortened(histories: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
     return histories * (np.arange(len(histories), 0, -1)[:, None] <= lengths)
 

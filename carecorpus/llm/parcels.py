@@ -7,7 +7,7 @@ moves and groups the parcels like any other rows.
 
 import math
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -25,6 +25,7 @@ PARCELS = "shard int, parcel binary"
 RECORDS_PER_SHARD = 1_000_000
 MAX_SHARDS = 2**22
 
+_HUGE = np.uint64(2**48)
 _MAX_BUCKETS = 100_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -52,33 +53,55 @@ def tally(records: np.ndarray, key_fields: int) -> np.ndarray:
     return stack(keys, *map(groups.sums, records[key_fields:]))
 
 
-def pack(records: np.ndarray, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
-    """A parcel. Each byte position of each field is compressed apart; unused ones are left out."""
-    widths = [(value.bit_length() + 7) // 8 for value in records.max(axis=1, initial=0).tolist()]
-    compressor = compressor or zstandard.ZstdCompressor(level=1)
-    stream = compressor.compressobj(sum(widths) * records.shape[1])
-    parts = [struct.pack(f"<I{len(widths)}B", records.shape[1], *widths)]
-    for field, width in zip(records, widths):
-        for plane in field.view(np.uint8).reshape(-1, 8).T[:width].copy():
-            parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+def pack(
+    columns: Iterable[np.ndarray], compressor: zstandard.ZstdCompressor | None = None
+) -> bytes:
+    """A parcel. Each byte position of each column is compressed apart; unused ones are left out.
+
+    A few huge values among small ones are set aside, with zeros to mark their places.
+    """
+    header, pieces = [], []
+    for column in columns:
+        is_huge, aside = column >= _HUGE, column[:0]
+        if 0 < 2 * np.count_nonzero(is_huge) < len(column):
+            column, aside = (column + 1) * ~is_huge, column[is_huge]
+        width = (int(column.max(initial=0)).bit_length() + 7) // 8
+        header += len(column), width, len(aside)
+        pieces += *column.view(np.uint8).reshape(-1, 8).T[:width].copy(), aside.view(np.uint8)
+    stream = (compressor or zstandard.ZstdCompressor(level=1)).compressobj(sum(map(len, pieces)))
+    parts = [struct.pack(f"<B{len(header)}I", len(header), *header)]
+    for piece in filter(len, pieces):
+        parts += stream.compress(piece), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, stream.flush()])
 
 
+def columns_of(parcels: pa.Array | pa.ChunkedArray) -> Iterator[list[np.ndarray]]:
+    """The columns of each parcel."""
+    decompressor = zstandard.ZstdDecompressor()
+    for parcel in parcels:
+        view = memoryview(parcel.as_buffer()).cast("B")
+        header = struct.unpack_from(f"<{view[0]}I", view, 1)
+        data = np.frombuffer(decompressor.decompress(view[1 + 4 * len(header) :]), np.uint8)
+        columns = []
+        for length, width, aside in zip(header[::3], header[1::3], header[2::3]):
+            column = np.zeros(length, np.uint64)
+            for byte in range(width):
+                column.view(np.uint8)[byte::8], data = data[:length], data[length:]
+            if aside:
+                is_huge = column == 0
+                column -= 1
+                column[is_huge], data = data[: 8 * aside].view(np.uint64), data[8 * aside :]
+            columns.append(column)
+        yield columns
+
+
 def unpack(parcels: pa.Array | pa.ChunkedArray, fields: int) -> np.ndarray:
     """The records of all the parcels."""
-    header = struct.Struct(f"<I{fields}B")
-    views = [memoryview(parcel.as_buffer()) for parcel in parcels]
-    records = np.zeros((fields, sum(header.unpack_from(view)[0] for view in views), 8), np.uint8)
-    decompressor, start = zstandard.ZstdDecompressor(), 0
-    for view in views:
-        count, *widths = header.unpack_from(view)
-        data = np.frombuffer(decompressor.decompress(view[header.size :]), np.uint8)
-        planes = iter(data.reshape(sum(widths), count))
-        for field, width in enumerate(widths):
-            for byte in range(width):
-                records[field, start : start + count, byte] = next(planes)
-        start += count
-    return records.view(np.uint64)[:, :, 0]
+    parts = list(columns_of(parcels))
+    records = np.empty((fields, sum(len(columns[0]) for columns in parts)), np.uint64)
+    for field, pieces in zip(records, zip(*parts)):
+        np.concatenate(pieces, out=field)
+    return records
 
 
 def deal(records: np.ndarray, shards: np.ndarray) -> Columns:
