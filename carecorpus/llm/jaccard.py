@@ -105,9 +105,10 @@ def cheapest_boundary(sets: DataFrame, settings: JoinSettings) -> int:
     all holders if both shingles lie in one run, or else their share as if runs were independent.
     """
     count = max(sets.count(), 1)
-    prefix = sets.selectExpr(
+    extended = f"size(filter(runs, run -> {_may_follow('run', settings)}))"
+    prefix = compute_once(sets, extended=extended).selectExpr(
         "size",
-        f"size(filter(runs, run -> {_may_follow('run', settings)})) AS extended",
+        "extended",
         f"posexplode(filter(runs, run -> {_may_begin('run', settings)})) AS (position, run)",
     )
     subsets = f"(extended - position - 1) * (1 + double(run.holders - 1) * run.holders / {count})"
