@@ -80,7 +80,8 @@ def join_similar(documents: DataFrame, settings: JoinSettings = JoinSettings())
             boundary = cheapest_boundary(sets, settings)
         links, components = _connect(sets, _bucket_entries(sets, boundary, settings), settings)
     classes = distinct.join(components.toDF("set_id", "component"), "set_id", "left")
-    members = summary.join(classes, list(DIGEST), "left").selectExpr(
+    # Once stored, the classes are shuffled anew, which lets Spark split a large group of copies.
+    members = summary.join(materialize(classes, "classes"), list(DIGEST), "left").selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(component, set_id, doc_id) AS component_id",
