@@ -133,8 +133,8 @@ def _may_follow(run: Sql, settings: JoinSettings) -> Sql:
     return f"(100 * ({run}.rest + 1) >= {settings.percent} * size)"
 
 
-def _suffices(overlap: Sql, settings: JoinSettings) -> Sql:
-    return f"100 * {overlap} >= {settings.percent} * (size + other_size - {overlap})"
+def _suffices(overlap: Sql, settings: JoinSettings, other_size: Sql = "other_size") -> Sql:
+    return f"100 * {overlap} >= {settings.percent} * (size + {other_size} - {overlap})"
 
 
 def _bucket_entries(sets: DataFrame, boundary: int, settings: JoinSettings) -> DataFrame:
@@ -171,7 +171,8 @@ def _connect(
         if not open_pairs:
             break
         is_last = open_pairs <= affordable or step == _PIVOT_STEPS
-        undecided = entries.join(buckets, "bucket")
+        # This dismisses the many sets that share a passage, but too little else to link.
+        undecided = entries.join(buckets, "bucket").where(_suffices("rest", settings, "smallest"))
         probes = undecided.where("component != largest" if is_last else "set_id = pivot")
         links, components = _extend(links, _candidates(entries, probes, settings), sets, settings)
         if is_last:
@@ -190,7 +191,7 @@ def _extend(
 
 
 def _divided_buckets(entries: DataFrame, step: int) -> DataFrame:
-    """Buckets that hold several components, with the `largest` of these and a `pivot`.
+    """Buckets that hold several components, with the `largest`, a `pivot` and the `smallest` size.
 
     The first pivot is the set with the least weight in rarer runs; later ones are drawn by hash.
     """
@@ -199,6 +200,7 @@ def _divided_buckets(entries: DataFrame, step: int) -> DataFrame:
         entries,
         ["bucket", "component"],
         n="count(*)",
+        size="min(size)",
         scans="any(scans)",
         best=f"max(struct({merit}, set_id))",
     )
@@ -208,6 +210,7 @@ def _divided_buckets(entries: DataFrame, step: int) -> DataFrame:
         members="sum(n)",
         outsiders="sum(n) - max(n)",
         largest="max(struct(n, component)).component",
+        smallest="min(size)",
         pivot="max(best).set_id",
         is_scanned="any(scans)",
     )

@@ -86,6 +86,18 @@ def test_a_large_group_of_near_copies_costs_linear_work(documents_of, monkeypatc
     assert sum(verified) < 20 * len(texts)
 
 
+def test_sets_that_only_share_a_passage_probe_nothing(documents_of, monkeypatch):
+    texts = [f"{prose(100, 0)} {prose(20, seed, 10**9)}" for seed in range(1, 401)]
+    candidates = jaccard._candidates
+
+    def checking(entries, probes, settings):
+        assert probes.isEmpty() and not entries.isEmpty()
+        return candidates(entries, probes, settings)
+
+    monkeypatch.setattr(jaccard, "_candidates", checking)
+    assert join_similar(documents_of(texts)).links.isEmpty()
+
+
 def test_the_boundary_lies_where_subsets_stop_paying(table):
     def sets(size, holders):
         runs = [(key, holders, 1, size - key) for key in range(size)]
