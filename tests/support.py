@@ -17,15 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carecorpus.frames import small_table
 from carecorpus.operators.sampling import SplitShares
-from carecorpus.sources.schemas import TABLE_SCHEMAS
 
 
 @cache
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """The statement's result over the standard tables of a folder."""
+    """The statement's result over the tables of a folder."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return pa.table(connection.sql(statement))
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from carecorpus.operators import cleaning, evaluation, redaction, sampling
+from carecorpus.operators import cleaning, evaluation, sampling
 from carecorpus.operators.completions import latest_attempts
 from carecorpus.operators.records import recover_pairs
 from carecorpus.plans.corpus import clean_pairs

@@ -140,9 +140,10 @@ def test_batch_and_stream_read_the_same_exact_texts(spark, tmp_path, file_format
     (tmp_path / "raw").mkdir()
     for part in range(2):
         rows = [(number, answer, question) for _, number, question, answer in expected[part::2]]
+        header = "\ufeff" * part + ",".join(names)
         lines = {
             "json": [json.dumps(dict(zip(names, row))) for row in rows],
-            "csv": ["\ufeff" * part + ",".join(names), *(",".join(map(quoted, row)) for row in rows)],
+            "csv": [header, *(",".join(map(quoted, row)) for row in rows)],
         }
         text = line_end.join(lines[file_format]) + line_end
         (tmp_path / "raw" / str(part)).write_bytes(text.encode())
