@@ -5,8 +5,6 @@ import re
 import struct
 from collections.abc import Callable
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
@@ -47,14 +45,6 @@ def stored_column(data_dir: str, table: str, column: str) -> dict[int, object]:
     return dict(rows_of(pq.read_table(f"{data_dir}/{table}.parquet"), "doc_id", column))
 
 
-def sql_result(statement: str, data_dir: str) -> pa.Table:
-    """A DuckDB statement's result over the stored documents and embeddings."""
-    connection = duckdb.connect()
-    for name in ("documents", "embeddings"):
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return pa.table(connection.sql(statement))
-
-
 def assert_is_row_operator(table: Callable, operator: Callable[[DataFrame], DataFrame]) -> None:
     """It copes with no rows, keeps repeated and id-less rows, and replaces clashing columns."""
     empty = operator(table([], DOCUMENTS))

@@ -9,8 +9,8 @@ from carecorpus.llm import jaccard, queries, queries_sql
 from carecorpus.llm.components import connected_components
 from carecorpus.llm.jaccard import JoinSettings, drop_near_duplicates, join_similar
 from carecorpus.llm.shingles import RUN_TYPE
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose, sql_result, words_of
-from tests.support import assert_rows, assert_same_table
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose, words_of
+from tests.support import assert_rows, assert_same_table, run_sql
 
 
 def plain_join(texts, width=5, percent=80):
@@ -127,5 +127,5 @@ def test_one_row_of_each_group_stays(table):
 
 
 def test_the_stored_documents_equal_their_sql(spark, data_dir):
-    expected = sql_result(queries_sql.NEAR_DUPLICATE_COMPONENTS, data_dir)
+    expected = run_sql(queries_sql.NEAR_DUPLICATE_COMPONENTS, data_dir)
     assert_same_table(queries.near_duplicate_components(spark, data_dir), expected)

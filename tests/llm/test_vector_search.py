@@ -8,8 +8,7 @@ import numpy as np
 from carecorpus.llm import queries, queries_sql
 from carecorpus.llm.cover_tree import CoverTree, surviving_pairs
 from carecorpus.llm.vector_search import quantize, top_inner_products
-from tests.llm.support import sql_result
-from tests.support import assert_rows, assert_same_table
+from tests.support import assert_rows, assert_same_table, run_sql
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>"
 
@@ -70,5 +69,5 @@ def test_odd_vectors(table):
 
 
 def test_the_stored_embeddings_equal_their_sql(spark, data_dir):
-    expected = sql_result(queries_sql.NEAREST_VECTORS, data_dir)
+    expected = run_sql(queries_sql.NEAREST_VECTORS, data_dir)
     assert_same_table(queries.nearest_vectors(spark, data_dir), expected)
