@@ -202,6 +202,8 @@ def test_the_training_set_needs_a_record_in_every_split(lines_of, policy, tmp_pa
     lines = lines_of([("train", record_line("q", "a", "s")), ("test", "{")])
     with pytest.raises(ValueError, match="validation, test"):
         build_training_set(lines, policy, str(tmp_path))
+    with pytest.raises(ValueError, match="train, validation, test"):
+        build_training_set(lines_of([]).repartition(2), policy, str(tmp_path))
 
 
 def test_the_stored_training_set_agrees_with_its_steps(spark, data_dir):

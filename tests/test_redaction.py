@@ -7,12 +7,14 @@ from dataclasses import replace
 
 import pytest
 
+from carecorpus.constants import TEXT_FIELDS
 from carecorpus.functions.identifiers import find_identifiers
 from carecorpus.lexicons import CLINICAL_LABELS, IDENTIFIER_PATTERNS, STRICT_IDENTIFIER_PATTERNS
 from carecorpus.operators import audit, redaction
 from carecorpus.operators.mentions import attach_mentions, mention_windows
 from carecorpus.operators.redaction import DEFAULT_RULES, STRICT_RULES, RedactionRules, deidentify
 from carecorpus.queries import deidentification
+from carecorpus.sources.tables import Tables
 from tests.support import assert_rows, random_texts, rows_of, values_of
 
 IDENTIFIER_PIECES = [
@@ -82,14 +84,34 @@ def test_a_strict_region_is_named_after_its_first_match(with_mentions):
     assert questions(deidentify(tagged, STRICT_RULES)) == list(cases.values())
 
 
-def test_strict_redaction_with_stored_mentions_leaves_no_match(spark, data_dir):
-    any_match = re.compile("(?i)" + "|".join(STRICT_IDENTIFIER_PATTERNS.values()))
-    rows = rows_of(deidentification.deidentify_pairs_strict(spark, data_dir))
-    by_patterns = rows_of(deidentification.redact_identifiers_strict(spark, data_dir))
-    texts = [texts for a, b in zip(rows, by_patterns, strict=True) for texts in zip(a[2:4], b[2:4])]
-    assert any("[ANONYMIZED]" in (text or "") for text, _ in texts)
-    for text, plain in texts:
-        assert len(any_match.findall(text or "")) <= len(any_match.findall(plain or ""))
+def test_strict_redaction_removes_every_match_and_redacted_mention(spark, data_dir):
+    tables = Tables(spark, data_dir)
+    never_matching = dict.fromkeys(STRICT_IDENTIFIER_PATTERNS, "(?!)")
+    without_patterns = RedactionRules(never_matching, tables.policy().protected)
+    tagged = tables.pairs().transform(deidentification.stored_entities(tables))
+
+    def redacted(text, mentions):
+        spans = [(s.start_char, -s.end_char, 0, s.placeholder) for s in mentions if s.placeholder]
+        for number, (label, pattern) in enumerate(STRICT_IDENTIFIER_PATTERNS.items(), 1):
+            matches = re.finditer(f"(?i){pattern}", text or "")
+            spans += [(match.start(), -match.end(), number, f"[{label}]") for match in matches]
+        regions = []
+        for start, negated_end, number, name in sorted(spans):
+            if not regions or start >= regions[-1][1]:
+                regions.append([start, 0, name, number])
+            regions[-1][1] = max(regions[-1][1], -negated_end)
+            if number and not regions[-1][3]:
+                regions[-1][2:] = name, number
+        for start, end, name, _ in reversed(regions):
+            text = text[:start] + name + text[end:]
+        return text, len(regions)
+
+    expected = []
+    for row in redaction.plan_redactions(tagged, without_patterns).collect():
+        results = [redacted(row[name], (row.spans or {}).get(name, [])) for name in TEXT_FIELDS]
+        texts, counts = zip(*results)
+        expected.append((row.source, row.row_id, *texts, sum(counts)))
+    assert_rows(deidentification.deidentify_pairs_strict(spark, data_dir), expected)
 
 
 def test_default_and_strict_redaction(pairs_of):
