@@ -12,9 +12,18 @@ import numpy as np
 import pyarrow as pa
 
 from carecorpus.llm.blocks import Columns
-from carecorpus.llm.parcels import columns_of, deal, pack, shard_of, stack, tally, unpack
+from carecorpus.llm.parcels import (
+    columns_of,
+    deal,
+    deal_combined,
+    pack,
+    shard_of,
+    stack,
+    tally,
+    unpack,
+)
 from carecorpus.llm.tries import SuffixTrie
-from carecorpus.llm.vocabulary import LOG_UNIT, NO_WORD, TokenCodes, in_log_units
+from carecorpus.llm.vocabulary import END, LOG_UNIT, NO_WORD, START, TokenCodes, in_log_units
 from carecorpus.llm.words import mix
 
 # Discounted counts are whole multiples of 1 / COUNT_UNIT, so that their sums are exact.
@@ -72,9 +81,7 @@ class Layout:
     def count_block(self, _: np.ndarray, texts: pa.Array) -> Columns:
         """Send the distinct n-grams of a block of texts home, with their counts."""
         grams, _ = self.codes().ngrams(texts, self.order)
-        trie, counts = self.add_up(grams, np.ones(grams.shape[1], np.uint64))
-        distinct = trie.sequences(self.order)
-        return deal(stack(distinct, *counts), self.home(distinct))
+        return deal_combined(grams, [np.ones(grams.shape[1], np.uint64)], self.home(grams))
 
     def merge_counts(self, trusted_above: int, shard: int, parcels: pa.ChunkedArray) -> Columns:
         """A shard's row of the n-gram table, with n(0) to n(k + 1) for each order from 2."""
@@ -116,12 +123,11 @@ class Estimator:
         sums = []
         for order, (shorter, counts) in enumerate(pairwise(by_order), 2):
             lower = self.discounted(order - 1, shorter).take(grams.parents(order))
+            padding = np.full((top - order, len(counts)), NO_WORD)
             values = counts, self.deduction(order, counts), lower
-            histories, totals = self.layout.add_up(grams.sequences(order)[:-1], *values)
-            padding = np.full((top - order, len(totals[0])), NO_WORD)
-            sums.append(stack(padding, histories.sequences(order - 1), *totals))
-        records = np.hstack(sums)
-        return deal(records, self.layout.home(records[: top - 1]))
+            sums.append(stack(padding, grams.sequences(order)[:-1], *values))
+        histories, values = np.split(np.hstack(sums), [top - 1])
+        return deal_combined(histories, values, self.layout.home(histories))
 
     def weigh_histories(self, shard: int, parcels: pa.ChunkedArray) -> Columns:
         """A shard's row of the history table: each history's count and backoff weight.
@@ -163,7 +169,12 @@ class Replicas:
 
 @dataclass(frozen=True)
 class Scorer:
-    """A token visits the shard of its n-gram, then that of its history, then its document's."""
+    """A token visits the shard of its n-gram and, if it must back off, that of its history.
+
+    Otherwise its probability is its discounted count over the count of its history. That history
+    is a suffix of the previous token's n-gram. So each token divides by it in advance for the next
+    one, an end mark does so for the first, and a token that backs off undoes the division.
+    """
 
     estimator: Estimator
     gram_replicas: Replicas
@@ -179,20 +190,36 @@ class Scorer:
         return deal(stack(grams, owners), self.gram_replicas.choose(layout.home(grams), owners))
 
     def match(self, _: int, parcels: pa.ChunkedArray, stored: pa.ChunkedArray) -> Columns:
-        """Find each token's longest counted n-gram; send (history, order, count, document) on."""
-        layout = self.estimator.layout
+        """Find each token's longest counted n-gram. If that is not the whole one, send the token
+        on as (history, order, count, document). Sums by document go on under negative shards.
+        """
+        layout, codes = self.estimator.layout, self.estimator.layout.codes()
         tokens = unpack(parcels, layout.order + 1)
-        counts = layout.codes().overlay(tokens[-2], layout.codes().counts, 0)
-        orders = np.minimum(counts, 1)
+        words, owners = tokens[-2:]
         grams, by_order = layout.read(stored, layout.order)
-        for order, (found, nodes) in enumerate(grams.find(tokens[:-1]), 1):
-            orders[found], counts[found] = order, by_order[order - 1].take(nodes)
+        counts = np.zeros((layout.order, len(words)), np.uint64)
+        for level, (found, nodes) in enumerate(grams.find(tokens[:-1])):
+            counts[level, found] = by_order[level].take(nodes)
+        counts[0] = codes.overlay(words, codes.counts, counts[0])
+
+        is_whole = counts[-1] > 0
+        kept = np.where(is_whole, self.estimator.discounted(layout.order, counts[-1]), COUNT_UNIT)
+        next_history = np.where(words == END, codes.counts[START], counts[-2])
+        costs = _log_count(next_history) - in_log_units(np.log10(kept / COUNT_UNIT))
+        sum_shards, sums = self._to_documents(owners, costs)
+
+        tokens, counts = tokens.compress(~is_whole, axis=1), counts.compress(~is_whole, axis=1)
+        orders = (counts > 0).sum(axis=0)
+        longest = counts[orders - 1, np.arange(len(orders))]
         histories, owners = tokens[:-2], tokens[-1]
-        shards = self.history_replicas.choose(layout.home(histories), owners)
-        return deal(stack(histories, orders, counts, owners), shards)
+        homes = self.history_replicas.choose(layout.home(histories), owners)
+        shards, backing_off = deal(stack(histories, orders, longest, owners), homes)
+        return np.append(~sum_shards, shards), sums + backing_off
 
-    def evaluate(self, _: int, parcels: pa.ChunkedArray, stored: pa.ChunkedArray) -> Columns:
+    def evaluate(self, shard: int, parcels: pa.ChunkedArray, stored: pa.ChunkedArray) -> Columns:
         """Apply the backoff recursion to each token, and send the sums to their documents."""
+        if shard < 0:
+            return self._to_documents(*_costs(parcels))
         estimator, layout = self.estimator, self.estimator.layout
         codes, longest = layout.codes(), layout.order - 1
         histories, columns = layout.read(stored, longest)
@@ -220,15 +247,29 @@ class Scorer:
             return result
 
         tokens = unpack(parcels, longest + 3)
-        costs = tally(stack(tokens[-1], -in_log_units(log_probability(tokens, layout.order))), 1)
-        return deal(costs, shard_of(mix(costs[0]), self.document_shards))
+        in_advance = _log_count(history_of(tokens, longest)[0])
+        scores = in_log_units(log_probability(tokens, layout.order)) + in_advance
+        return self._to_documents(tokens[-1], -scores)
 
     @staticmethod
     def total_scores(_: int, parcels: pa.ChunkedArray) -> Columns:
         """Each document's id and log probability."""
-        doc_ids, costs = tally(unpack(parcels, 2), 1).view(np.int64)
+        doc_ids, costs = tally(stack(*_costs(parcels)), 1).view(np.int64)
         return doc_ids, -costs / LOG_UNIT
 
+    def _to_documents(self, owners: np.ndarray, costs: np.ndarray) -> Columns:
+        owners, sums = tally(stack(owners, costs), 1).view(np.int64)
+        return deal(stack(owners, _unsigned(sums)), shard_of(mix(owners), self.document_shards))
+
+
+def _costs(parcels: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    owners, costs = unpack(parcels, 2)
+    return owners, _signed(costs)
+
+
+def _log_count(counts: np.ndarray) -> np.ndarray:
+    return in_log_units(np.log10(np.maximum(counts, 1)))
+
 
 def _shortened(histories: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
     return histories * (np.arange(len(histories), 0, -1)[:, None] <= lengths)

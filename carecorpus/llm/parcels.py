@@ -7,7 +7,7 @@ moves and groups the parcels like any other rows.
 
 import math
 import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -26,6 +26,8 @@ RECORDS_PER_SHARD = 1_000_000
 MAX_SHARDS = 2**22
 
 _HUGE = np.uint64(2**48)
+_SHARD_SHIFT = 64 - MAX_SHARDS.bit_length()
+_SHARDS_PER_BUCKET = 4
 _MAX_BUCKETS = 100_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -106,11 +108,24 @@ def unpack(parcels: pa.Array | pa.ChunkedArray, fields: int) -> np.ndarray:
 
 def deal(records: np.ndarray, shards: np.ndarray) -> Columns:
     """`PARCELS` columns that take each record to its shard, keeping their order."""
-    placed = np.sort((shards << 32) | np.arange(len(shards)))
-    starts = np.flatnonzero(np.diff(placed >> 32, prepend=-1))
-    parts = np.split(records.take(placed & 0xFFFFFFFF, axis=1), starts, axis=1)[1:]
-    compressor = zstandard.ZstdCompressor(level=1)
-    return placed[starts] >> 32, [pack(part, compressor) for part in parts]
+    placed = np.sort(shards << 32 | np.arange(len(shards)))
+    return _parcels(records.take(placed & 0xFFFFFFFF, axis=1), placed >> 32)
+
+
+def deal_combined(keys: np.ndarray, values: Sequence[np.ndarray], shards: np.ndarray) -> Columns:
+    """As `deal`, but records with equal keys first add up their values.
+
+    One sort by shard and a short hash serves both steps. Now and then another key falls between
+    two equal ones, which the receiver then adds up.
+    """
+    position_bits = len(shards).bit_length()
+    hashes = (fingerprint(keys) >> np.uint64(64 - _SHARD_SHIFT + position_bits)).view(np.int64)
+    placed = np.sort(shards << _SHARD_SHIFT | hashes << position_bits | np.arange(len(shards)))
+    order = placed & ((1 << position_bits) - 1)
+    keys = keys.take(order, axis=1)
+    lasts = np.flatnonzero(np.append((keys[:, 1:] != keys[:, :-1]).any(axis=0), True))
+    sums = (np.diff(each.take(order).cumsum()[lasts], prepend=np.uint64(0)) for each in values)
+    return _parcels(stack(keys.take(lasts, axis=1), *sums), placed[lasts] >> _SHARD_SHIFT)
 
 
 def per_shard(
@@ -135,8 +150,8 @@ def per_shard(
 
 
 def bucket_count(shards: int) -> int:
-    """The buckets of a stored table with so many shards."""
-    return min(shards, _MAX_BUCKETS)
+    """The buckets of a stored table. A task takes a bucket, and one shard would be too little."""
+    return min(math.ceil(shards / _SHARDS_PER_BUCKET), _MAX_BUCKETS)
 
 
 def read_bucketed(spark: SparkSession, path: str, ddl: str, shards: int) -> DataFrame:
@@ -158,3 +173,10 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _parcels(records: np.ndarray, sorted_shards: np.ndarray) -> Columns:
+    starts = np.flatnonzero(np.diff(sorted_shards, prepend=-1))
+    compressor = zstandard.ZstdCompressor(level=1)
+    parts = np.split(records, starts, axis=1)[1:]
+    return sorted_shards[starts], [pack(part, compressor) for part in parts]
