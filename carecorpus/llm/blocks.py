@@ -1,12 +1,13 @@
 """Feed a table to array code in blocks of bounded size, so that a task's memory stays flat."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
@@ -17,6 +18,24 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 ROW_BLOCK_BYTES = 2**20
 CORPUS_BLOCK_BYTES = 4 * 2**20
 
+_LEAN_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(CORPUS_BLOCK_BYTES),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+
+@contextmanager
+def lean_actions(spark: SparkSession) -> Iterator[None]:
+    """Actions in here hand Python one block at a time, and free their shuffle files as they end."""
+    usual = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
+    for name, value in _LEAN_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+
 
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
@@ -83,9 +102,10 @@ def _with_valid_text(df: DataFrame, name: str) -> DataFrame:
 def _blocks(
     batches: Iterator[pa.RecordBatch], column: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Non-empty slices that exceed `block_bytes` in the column by one row at most."""
+    """Non-empty, even slices with about `block_bytes` in the column; no row is cut."""
     for batch in batches:
         filled = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy())
-        starts = np.flatnonzero(np.diff(filled // block_bytes, prepend=-1))
+        total = filled.max(initial=0) + 1
+        starts = np.flatnonzero(np.diff(filled * round(total / block_bytes) // total, prepend=-1))
         for start, end in pairwise([*starts.tolist(), len(batch)]):
             yield batch.slice(start, end - start)

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from carecorpus.frames import aggregate, compute_once, derive, small_table
 from carecorpus.functions.sql import Sql
+from carecorpus.llm.blocks import lean_actions
 from carecorpus.llm.components import LINKS_PER_TASK, connected_components
 from carecorpus.llm.documents import one_row_per_id, one_text_per_id
-from carecorpus.llm.parcels import RECORDS_PER_SHARD, releasing_shuffles
+from carecorpus.llm.parcels import RECORDS_PER_SHARD
 from carecorpus.llm.shingles import DIGEST, shared_runs, summarise_sets
 from carecorpus.storage import materialize
 
@@ -69,7 +70,7 @@ def join_similar(documents: DataFrame, settings: JoinSettings = JoinSettings())
     """
     texts = one_text_per_id(documents)
     width = settings.shingle_words
-    with releasing_shuffles(documents.sparkSession):
+    with lean_actions(documents.sparkSession):
         summary = materialize(summarise_sets(texts, width), "set-digests")
         filled = summary.where("n_shingles > 0")
         distinct = aggregate(filled, DIGEST, set_id="min(doc_id)", size="min(n_shingles)")

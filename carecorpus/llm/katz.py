@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carecorpus.frames import aggregate, derive, small_table
 from carecorpus.functions.batches import once_per_worker
-from carecorpus.llm.blocks import map_documents
+from carecorpus.llm.blocks import lean_actions, map_documents
 from carecorpus.llm.documents import one_text_per_id
 from carecorpus.llm.katz_shards import (
     COUNT_UNIT,
@@ -39,7 +39,6 @@ from carecorpus.llm.parcels import (
     bucket_count,
     per_shard,
     read_bucketed,
-    releasing_shuffles,
     shard_count,
     unpack,
 )
@@ -88,7 +87,7 @@ class KatzModel:
         spark = documents.sparkSession
         path = path or work_folder(spark, "katz")
         texts = one_text_per_id(documents)
-        with releasing_shuffles(spark):
+        with lean_actions(spark):
             vocabulary = Vocabulary.count(texts, f"{path}/vocabulary", settings.frequent_words)
             shards = shard_count(spark, vocabulary.tokens, settings.tokens_per_shard)
             layout = Layout(settings.order, shards, vocabulary.codes)
@@ -146,7 +145,7 @@ class KatzModel:
             scores = per_shard(scorer.total_scores, "doc_id bigint, score double", costs)
             return materialize(scores, "katz-scores")
 
-        with releasing_shuffles(documents.sparkSession):
+        with lean_actions(documents.sparkSession):
             return reduce(DataFrame.union, map(score_batch, range(batches)))
 
     def _frequent_weights(self) -> np.ndarray:

@@ -120,14 +120,13 @@ class Estimator:
         """
         top = self.layout.order
         grams, by_order = self.layout.read(parcels, top)
-        sums = []
+        dealt = []
         for order, (shorter, counts) in enumerate(pairwise(by_order), 2):
             lower = self.discounted(order - 1, shorter).take(grams.parents(order))
-            padding = np.full((top - order, len(counts)), NO_WORD)
+            histories = np.pad(grams.sequences(order)[:-1], [(top - order, 0), (0, 0)])
             values = counts, self.deduction(order, counts), lower
-            sums.append(stack(padding, grams.sequences(order)[:-1], *values))
-        histories, values = np.split(np.hstack(sums), [top - 1])
-        return deal_combined(histories, values, self.layout.home(histories))
+            dealt += zip(*deal_combined(histories, values, self.layout.home(histories)))
+        return list(zip(*dealt))
 
     def weigh_histories(self, shard: int, parcels: pa.ChunkedArray) -> Columns:
         """A shard's row of the history table: each history's count and backoff weight.

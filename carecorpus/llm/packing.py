@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carecorpus.frames import aggregate
 from carecorpus.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
-from carecorpus.llm.blocks import Columns, map_documents
+from carecorpus.llm.blocks import Columns, lean_actions, map_documents
 from carecorpus.llm.documents import one_text_per_id
 from carecorpus.llm.encoding import ID_BYTES, ID_TYPE, WordwiseEncoder
 from carecorpus.llm.words import fingerprint
@@ -114,7 +114,8 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
     The packers see only `doc_id`, `piece` and `length`, as `cut_into_pieces` gives them; the other
     columns stay. Ties go by a hash of the first two, so row order never changes the result.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    with lean_actions(pieces.sparkSession):
+        stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     streams = max(1, math.ceil(stored.count() / settings.stream_pieces))
 
     def pack(stream: pa.Table) -> pa.Table:

@@ -8,7 +8,6 @@ moves and groups the parcels like any other rows.
 import math
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,6 @@ _HUGE = np.uint64(2**48)
 _SHARD_SHIFT = 64 - MAX_SHARDS.bit_length()
 _SHARDS_PER_BUCKET = 4
 _MAX_BUCKETS = 100_000
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shard_count(spark: SparkSession, records: int, records_per_shard: int) -> int:
@@ -125,7 +123,7 @@ def deal_combined(keys: np.ndarray, values: Sequence[np.ndarray], shards: np.nda
     keys = keys.take(order, axis=1)
     lasts = np.flatnonzero(np.append((keys[:, 1:] != keys[:, :-1]).any(axis=0), True))
     sums = (np.diff(each.take(order).cumsum()[lasts], prepend=np.uint64(0)) for each in values)
-    return _parcels(stack(keys.take(lasts, axis=1), *sums), placed[lasts] >> _SHARD_SHIFT)
+    return _parcels([*keys.take(lasts, axis=1), *sums], placed[lasts] >> _SHARD_SHIFT)
 
 
 def per_shard(
@@ -164,19 +162,8 @@ def read_bucketed(spark: SparkSession, path: str, ddl: str, shards: int) -> Data
         return spark.table(name)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free each action's shuffle files when it ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
-def _parcels(records: np.ndarray, sorted_shards: np.ndarray) -> Columns:
+def _parcels(records: Sequence[np.ndarray], sorted_shards: np.ndarray) -> Columns:
     starts = np.flatnonzero(np.diff(sorted_shards, prepend=-1))
     compressor = zstandard.ZstdCompressor(level=1)
-    parts = np.split(records, starts, axis=1)[1:]
+    parts = zip(*(np.split(field, starts)[1:] for field in records))
     return sorted_shards[starts], [pack(part, compressor) for part in parts]

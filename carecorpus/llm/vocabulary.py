@@ -24,7 +24,7 @@ from carecorpus.llm.arrays import (
     ranges,
     sum_per_list,
 )
-from carecorpus.llm.blocks import Columns, map_documents
+from carecorpus.llm.blocks import Columns, lean_actions, map_documents
 from carecorpus.llm.documents import one_text_per_id
 from carecorpus.llm.words import Words
 from carecorpus.storage import materialize
@@ -145,7 +145,8 @@ def score_unigrams(documents: DataFrame, vocabulary: Vocabulary, added: float =
 
     ddl = "doc_id bigint, n_tokens bigint, n_known bigint, score bigint, rare array<bigint>"
     texts = one_text_per_id(documents)
-    frequent = materialize(map_documents(texts, score_frequent, ddl), "unigram-scores")
+    with lean_actions(documents.sparkSession):
+        frequent = materialize(map_documents(texts, score_frequent, ddl), "unigram-scores")
     rare = frequent.selectExpr("doc_id", "explode(rare) AS token")
     probability = f"(coalesce(count, 0) + {literal(added)}) / {literal(denominator)}"
     score = f"bigint(rint(log10({probability}) * {LOG_UNIT}))"
