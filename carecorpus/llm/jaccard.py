@@ -29,6 +29,9 @@ from carecorpus.storage import materialize
 _PAIRS_PER_ENTRY = 8
 _PIVOT_STEPS = 4
 _SIZE_CLASSES_PER_DOUBLING = 4
+# In comparisons: an entry, which passes several shuffles, and the pivot steps for a long list.
+_ENTRY_COST = 100
+_PIVOTING_COST = _PIVOT_STEPS * _ENTRY_COST
 
 
 @dataclass(frozen=True)
@@ -103,8 +106,9 @@ def drop_near_duplicates(
 def cheapest_boundary(sets: DataFrame, settings: JoinSettings) -> int:
     """The set size up to which enumerating subsets is estimated to beat scanning lists.
 
-    Scanning costs a list's length. A subset costs its row and the other sets expected to hold it:
-    all holders if both shingles lie in one run, or else their share as if runs were independent.
+    Scanning costs an entry and a list's length, or pivoting if that is less. Each subset costs an
+    entry and the sets expected to hold it. Near copies make runs far from independent, so that is
+    the geometric mean of the two extremes. A subset within one run costs what its list does.
     """
     count = max(sets.count(), 1)
     extended = f"size(filter(runs, run -> {_may_follow('run', settings)}))"
@@ -113,12 +117,14 @@ def cheapest_boundary(sets: DataFrame, settings: JoinSettings) -> int:
         "extended",
         f"posexplode(filter(runs, run -> {_may_begin('run', settings)})) AS (position, run)",
     )
-    subsets = f"(extended - position - 1) * (1 + double(run.holders - 1) * run.holders / {count})"
+    scanning = f"{_ENTRY_COST} + least(run.holders, {_PIVOTING_COST})"
+    per_subset = f"{_ENTRY_COST} + run.holders * sqrt(run.holders / {count})"
+    subsets = f"(extended - position - 1) * ({per_subset})"
     classes = aggregate(
         derive(prefix, size_class=f"ceil(log2(size) * {_SIZE_CLASSES_PER_DOUBLING})"),
         ["size_class"],
         largest="max(size)",
-        saving=f"sum(if(run.weight > 1, 0, run.holders - {subsets}))",
+        saving=f"sum(if(run.weight > 1, 0, {scanning} - {subsets}))",
     )
     _, sizes, savings = zip((-1, 0, 0.0), *sorted(classes.collect()))
     return max(zip(np.cumsum(savings).round(), sizes))[1]

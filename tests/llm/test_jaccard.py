@@ -98,13 +98,20 @@ def test_sets_that_only_share_a_passage_probe_nothing(documents_of, monkeypatch)
     assert join_similar(documents_of(texts)).links.isEmpty()
 
 
+def test_a_link_that_begins_late_in_a_prefix_is_found(documents_of):
+    common, fragments = prose(400, 0), [prose(5, seed) for seed in range(1, 9)]
+    texts = [" ".join([common, *fragments]), common, f"{common} {prose(400, 9)}", *fragments]
+    assert_rows(join_similar(documents_of(texts)).links.drop("similarity"), [(1, 0)])
+
+
 def test_the_boundary_lies_where_subsets_stop_paying(table):
     def sets(size, holders):
         runs = [(key, holders, 1, size - key) for key in range(size)]
         return [(size, runs)] * 50
 
     ddl = f"size bigint, runs array<{RUN_TYPE}>"
-    mixed = table(sets(5, 8) + sets(10, 8) + sets(300, 8), ddl)
+    others = [(6, [(0, 2, 6, 6)])] * 5_000
+    mixed = table(sets(5, 200) + sets(10, 400) + sets(300, 200) + others, ddl)
     assert jaccard.cheapest_boundary(mixed, JoinSettings()) == 10
 
 
