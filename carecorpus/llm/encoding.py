@@ -16,11 +16,15 @@ from tokenizers import Tokenizer
 from carecorpus.functions.batches import map_batches, once_per_worker
 from carecorpus.functions.sql import Sql
 from carecorpus.llm.arrays import binary_array, flat_bytes, list_array
+from carecorpus.llm.words import is_among
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_BYTES = 48
+# The library's result for one word takes about a kilobyte.
+_CALL_WORDS = 1_024
+_MARKS = b".,;:!?#$%&*"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -31,9 +35,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 class WordwiseEncoder:
-    """Cuts texts where a space follows a word, and tokenizes each distinct part only once.
+    """Cuts texts at the ends of words, and tokenizes each distinct part only once.
 
-    That gives the ids of the whole text for tokenizers that always split there themselves.
+    That gives the ids of the whole text for tokenizers that always split there themselves: before
+    a space, and between a letter and a punctuation mark. Others are refused.
     """
 
     def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
@@ -46,10 +51,8 @@ class WordwiseEncoder:
     @classmethod
     def per_worker(cls, definition: str) -> Callable[[], "WordwiseEncoder"]:
         """For use in tasks: the worker's encoder for a tokenizer's JSON definition."""
-        probe = "One  of the words,\n 2 more."
-        encoder = cls(definition)
-        if encoder.encode(pa.array([probe])).to_pylist() != encoder._tokenize([probe.encode()]):
-            raise ValueError("The tokenizer does not split texts before spaces")
+        if not cls(definition)._splits_at_word_ends():
+            raise ValueError("The tokenizer does not split texts before spaces and punctuation")
 
         def load() -> WordwiseEncoder:
             # Spark already runs one task per core.
@@ -62,13 +65,21 @@ class WordwiseEncoder:
         """The ids of each text, with no special tokens added."""
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = is_cut[_spaces_after_words(data)] = True
+        is_cut[offsets] = is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
         distinct = pa.array(self._ids_of(words.dictionary.to_numpy(False)), pa.large_binary())
         ids, id_offsets = flat_bytes(distinct.take(words.indices))
         return binary_array(ids, id_offsets[np.searchsorted(cuts, offsets)])
 
+    def _splits_at_word_ends(self) -> bool:
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder()
+        marked = (f"a{mark}b" for mark in " " + _MARKS.decode())
+        if not splitter or any(splitter.pre_tokenize_str(text)[0][1] != (0, 1) for text in marked):
+            return False
+        probe = " ".join(["One  of the words,\n 2 more.", *map(str, added.values())])
+        return self.encode(pa.array([probe])).to_pylist() == self._tokenize([probe.encode()])
+
     def _ids_of(self, words: np.ndarray) -> list[bytes]:
         if len(self._known) > self._remembered_words:
             # Frequent words were met early, so the latest make room.
@@ -84,7 +95,12 @@ class WordwiseEncoder:
 
     def _tokenize(self, texts: np.ndarray | list[bytes]) -> list[bytes]:
         strings = [text.decode() for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        batches = (strings[at : at + _CALL_WORDS] for at in range(0, len(strings), _CALL_WORDS))
+        encodings = (
+            encoding
+            for batch in batches
+            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+        )
         return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
 
 
@@ -98,8 +114,11 @@ def id_array(ids: Sql) -> Column:
     return map_batches(unpack_ids, "array<int>", ids)
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """Spaces after printable ASCII or U+00C0 to U+07FF, none of which is white space."""
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Spaces after printable ASCII or U+00C0 to U+07FF, and marks after a letter from A to Z."""
     spaces = np.flatnonzero(data[2:] == 0x20) + 2
     last, lead = data[spaces - 1], data[spaces - 2]
-    return spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
+    spaces = spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
+    marks = np.flatnonzero(is_among(data[1:], _MARKS)) + 1
+    lowered = data[marks - 1] | 0x20
+    return np.append(spaces, marks[(lowered >= ord("a")) & (lowered <= ord("z"))])

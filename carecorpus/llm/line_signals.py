@@ -10,6 +10,7 @@ from carecorpus.llm.arrays import Groups, count_per_list, offsets_of, owners_of,
 from carecorpus.llm.words import (
     Words,
     fingerprint,
+    is_among,
     is_continuation,
     span_fingerprints,
     window_fingerprints,
@@ -79,7 +80,7 @@ class Lines:
             number=filled - np.searchsorted(every_start, words.byte_offsets)[text],
             words=np.diff(word_bounds),
             chars=sum_per_list(word_bytes, word_bounds) - continuations,
-            symbols=count_per_list(_is_among(data, SYMBOLS), bounds),
+            symbols=count_per_list(is_among(data, SYMBOLS), bounds),
             exclamations=count_per_list(data == ord("!"), bounds),
             capitals=count_per_list((data >= ord("A")) & (data <= ord("Z")), bounds),
             digits=count_per_list((data >= ord("0")) & (data <= ord("9")), bounds),
@@ -87,7 +88,7 @@ class Lines:
             echoed_words=count_per_list(is_echo, word_bounds),
             repeated_words=count_per_list(_in_repeated_window(in_text), word_bounds),
             is_duplicate=is_duplicate,
-            ends_sentence=_is_among(data[words.ends[word_bounds[1:] - 1] - 1], SENTENCE_ENDS),
+            ends_sentence=is_among(data[words.ends[word_bounds[1:] - 1] - 1], SENTENCE_ENDS),
         )
 
     def per_text(self, counts: np.ndarray) -> np.ndarray:
@@ -113,10 +114,6 @@ class Lines:
         return np.minimum(np.column_stack(columns), 1)
 
 
-def _is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
-    return np.logical_or.reduce([data == byte for byte in wanted])
-
-
 def _in_repeated_window(words: np.ndarray) -> np.ndarray:
     """Which words lie in a window that occurs twice.
 

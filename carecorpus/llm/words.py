@@ -70,6 +70,11 @@ def terminated_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat_bytes(pc.binary_join_element_wise(texts, empty, line_feed))
 
 
+def is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    """Which bytes are one of a few wanted ones."""
+    return np.logical_or.reduce([data == byte for byte in wanted])
+
+
 def is_continuation(data: np.ndarray) -> np.ndarray:
     """Which bytes of UTF-8 do not begin a character."""
     return (data & 0xC0) == 0x80

@@ -56,7 +56,7 @@ def test_the_bitset_chooses_as_a_scan_of_the_open_bins(limit):
 
 
 def test_sequences_hold_every_token_once(documents_of):
-    parts = [" ", " ", "\n", "\xa0", "The", "İ", "ΟΣ", "é", "́", "'s", "12", "<|endoftext|>"]
+    parts = [" ", " ", "\n", "\xa0", "The", "İ", "ΟΣ", "é", "́", "'s", "12", "<|endoftext|>", *".,!*"]
     texts = [*ODD_TEXTS, *random_texts(parts, 600, 25), "a " * 31, "a " * 32, prose(20_000, 0)]
     pieces = cut_into_pieces(documents_of(texts), tokenizer_file(WORD_TOKENIZER), 32)
     settings = PackingSettings(32, open_bins=8, run_pieces=100, stream_pieces=1_000)
