@@ -6,6 +6,7 @@ are joined first and only then read as UTF-8.
 """
 
 import base64
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Self
@@ -25,6 +26,8 @@ from carecorpus.llm.words import is_continuation
 # Tokens never span two matches of this pattern.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_ENCODED = "ids binary, n_tokens bigint, starts array<int>, ends array<int>"
+_DECODED = "decoded_bytes binary"
 _REPLACEMENT = "�".encode()
 
 
@@ -72,6 +75,31 @@ def encode_texts(documents: DataFrame, bpe: ByteBpe) -> DataFrame:
     covers, from `starts` to the exclusive `ends`. Tokens that share a character all cover it.
     A null or empty text has no tokens.
     """
+    return add_columns(documents, "text", _encoder(bpe), _ENCODED)
+
+
+def decode_ids(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
+    """Row operator: add the exact `decoded_bytes` of each `ids`, and their text as `decoded`.
+
+    Ids that the vocabulary lacks become U+FFFD, and so does, in `decoded`, a character that was
+    cut off. Null gives the empty text, and an incomplete id at the end is ignored.
+    """
+    return _with_decoded_text(add_columns(encoded, "ids", _decoder(bpe), _DECODED))
+
+
+def encode_and_decode(documents: DataFrame, bpe: ByteBpe) -> DataFrame:
+    """`encode_texts` and then `decode_ids`, in one Python worker per task instead of two."""
+    encode, decode = _encoder(bpe), _decoder(bpe)
+
+    def there_and_back(texts: pa.Array) -> Columns:
+        ids, *others = encode(texts)
+        return ids, *others, *decode(ids)
+
+    ddl = f"{_ENCODED}, {_DECODED}"
+    return _with_decoded_text(add_columns(documents, "text", there_and_back, ddl))
+
+
+def _encoder(bpe: ByteBpe) -> Callable[[pa.Array], Columns]:
     encoder = WordwiseEncoder.per_worker(bpe.definition)
     data, offsets = flat_bytes(pa.array(bpe.token_bytes))
     characters_begun = np.diff(offsets_of(~is_continuation(data))[offsets]).astype(np.int32)
@@ -86,16 +114,10 @@ def encode_texts(documents: DataFrame, bpe: ByteBpe) -> DataFrame:
         starts = ends - characters_touched.take(ids)
         return packed, counts, list_array(starts, bounds), list_array(ends, bounds)
 
-    ddl = "ids binary, n_tokens bigint, starts array<int>, ends array<int>"
-    return add_columns(documents, "text", encode, ddl)
+    return encode
 
 
-def decode_ids(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
-    """Row operator: add the exact `decoded_bytes` of each `ids`, and their text as `decoded`.
-
-    Ids that the vocabulary lacks become U+FFFD, and so does, in `decoded`, a character that was
-    cut off. Null gives the empty text, and an incomplete id at the end is ignored.
-    """
+def _decoder(bpe: ByteBpe) -> Callable[[pa.Array], Columns]:
     tokens = (*bpe.token_bytes, _REPLACEMENT)
     table = once_per_worker(lambda: pa.array(tokens, pa.large_binary()))
 
@@ -104,7 +126,10 @@ def decode_ids(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
         data, offsets = flat_bytes(table().take(np.minimum(ids, len(table()) - 1)))
         return [binary_array(data, offsets[bounds])]
 
-    decoded = add_columns(encoded, "ids", decode, "decoded_bytes binary")
+    return decode
+
+
+def _with_decoded_text(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 

@@ -7,7 +7,7 @@ Bulky outputs are reported as digests.
 from pyspark.sql import DataFrame, SparkSession
 
 from carecorpus.functions.sql import is_one_of
-from carecorpus.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
+from carecorpus.llm.byte_bpe import ByteBpe, encode_and_decode
 from carecorpus.llm.compression_quality import fit_compression_classifier, score_quality
 from carecorpus.llm.documents import CLASSIFIER_HELD_OUT, LANGUAGE_MODEL_HELD_OUT, read_table
 from carecorpus.llm.encoding import tokenizer_file
@@ -32,15 +32,12 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's token count and covered characters, and digests of its ids and their text."""
     bpe = ByteBpe.from_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
-    encoded = encode_texts(_texts(spark, folder), bpe).selectExpr(
-        "doc_id", "n_tokens", "ids", "coalesce(try_element_at(ends, -1), 0) AS covered_chars"
-    )
-    return decode_ids(encoded, bpe).selectExpr(
+    return encode_and_decode(_texts(spark, folder), bpe).selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(ids, 256) AS ids_sha256",
         "sha2(decoded_bytes, 256) AS decoded_sha256",
-        "covered_chars",
+        "coalesce(try_element_at(ends, -1), 0) AS covered_chars",
     )
 
 
