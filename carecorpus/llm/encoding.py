@@ -6,7 +6,6 @@ Token ids are stored as binary: little-endian unsigned 32-bit integers, as in tr
 import os
 import struct
 from collections.abc import Callable
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +26,6 @@ _CALL_WORDS = 1_024
 _MARKS = b".,;:!?#$%&*"
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> Path:
-    """A file in the folder, by default the one that the variable `TOKENIZER_DIR` names."""
-    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
-        raise ValueError(f"Give the folder that holds {name}, or set TOKENIZER_DIR")
-    return Path(folder, name)
-
-
 class WordwiseEncoder:
     """Cuts texts at the ends of words, and tokenizes each distinct part only once.
 

@@ -7,10 +7,10 @@ Bulky outputs are reported as digests.
 from pyspark.sql import DataFrame, SparkSession
 
 from carecorpus.functions.sql import is_one_of
+from carecorpus.functions.tokens import tokenizer_file
 from carecorpus.llm.byte_bpe import ByteBpe, encode_and_decode
 from carecorpus.llm.compression_quality import fit_compression_classifier, score_quality
 from carecorpus.llm.documents import CLASSIFIER_HELD_OUT, LANGUAGE_MODEL_HELD_OUT, read_table
-from carecorpus.llm.encoding import tokenizer_file
 from carecorpus.llm.jaccard import join_similar
 from carecorpus.llm.katz import KatzModel
 from carecorpus.llm.language import identify_languages, sample_languages

@@ -7,9 +7,9 @@ last return the columns of `documents`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carecorpus.functions.tokens import tokenizer_file
 from carecorpus.llm.compression_quality import fit_compression_classifier, score_quality
 from carecorpus.llm.documents import CLASSIFIER_HELD_OUT, read_table
-from carecorpus.llm.encoding import tokenizer_file
 from carecorpus.llm.jaccard import drop_near_duplicates
 from carecorpus.llm.language import UNDETERMINED, identify_languages, sample_languages
 from carecorpus.llm.packing import WORD_TOKENIZER, cut_into_pieces, pack_pieces

@@ -9,9 +9,10 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer, models
 
+from carecorpus.functions.tokens import tokenizer_file
 from carecorpus.llm import queries
 from carecorpus.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_texts
-from carecorpus.llm.encoding import WordwiseEncoder, id_array, tokenizer_file
+from carecorpus.llm.encoding import WordwiseEncoder, id_array
 from tests.llm.support import ODD_TEXTS, assert_is_row_operator, ids_of, prose, stored_column
 from tests.support import assert_rows, random_texts, rows_of
 

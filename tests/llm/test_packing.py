@@ -10,8 +10,8 @@ from itertools import accumulate
 import pytest
 from tokenizers import Tokenizer
 
+from carecorpus.functions.tokens import tokenizer_file
 from carecorpus.llm import queries
-from carecorpus.llm.encoding import tokenizer_file
 from carecorpus.llm.packing import (
     WORD_TOKENIZER,
     OpenBins,
