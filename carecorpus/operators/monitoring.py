@@ -6,6 +6,7 @@ from carecorpus.constants import DOMAINS
 from carecorpus.frames import aggregate
 from carecorpus.operators.guardrails import answerable, flag_crisis
 from carecorpus.operators.routing import route_by_keywords
+from carecorpus.operators.skew import drop_copies
 
 
 def guardrail_activity(responses: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def query_facts(queries: DataFrame) -> DataFrame:
     """
     described = flag_crisis(route_by_keywords(answerable(queries)))
     facts = described.select("query_id", "session_id", "asked_at", "domain", "undecided", "crisis")
-    return facts.dropDuplicates(["query_id"])
+    return drop_copies(facts, "query_id")
 
 
 def session_summary(queries: DataFrame) -> DataFrame:

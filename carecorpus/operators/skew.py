@@ -1,7 +1,9 @@
 """Grouping and joining where one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from carecorpus.frames import aggregate, derive
@@ -21,6 +23,21 @@ def keep_greatest(df: DataFrame, key: Sequence[str], version: Sql) -> DataFrame:
     return winners.selectExpr("* EXCEPT (_winner)", "_winner.*")
 
 
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """One row per `key` of a table or stream in which rows with equal keys are copies.
+
+    Spark combines copies before the shuffle only for a table. On a stream, each Arrow batch is
+    thinned first, so a flood of redeliveries does not meet in one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    thinned = df.mapInArrow(first_of_each, df.schema) if df.isStreaming else df
+    return thinned.dropDuplicates([key])
+
+
 def salted_join(
     many: DataFrame,
     one: DataFrame,

@@ -13,6 +13,7 @@ from carecorpus.operators.guardrails import flag_crisis
 from carecorpus.operators.monitoring import daily_traffic
 from carecorpus.operators.redaction import STRICT_RULES, deidentify
 from carecorpus.operators.routing import route_by_keywords
+from carecorpus.operators.skew import drop_copies
 from carecorpus.storage import materialize_by_key
 from carecorpus.streaming.feeds import Feed, Schedule
 from carecorpus.streaming.keyed_table import KeyedTable
@@ -32,7 +33,7 @@ def start_crisis_alerts(
     alerts = deidentify(routed, STRICT_RULES, ["query_text"]).selectExpr(
         "query_id", "session_id", "asked_at", "domain", "query_text AS redacted_text"
     )
-    return schedule.append(alerts.dropDuplicates(["query_id"]), output)
+    return schedule.append(drop_copies(alerts, "query_id"), output)
 
 
 def read_crisis_alerts(spark: SparkSession, output: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Hot keys are spread over tasks, and no row is lost on the way."""
 
 from carecorpus.frames import aggregate, derive
-from carecorpus.operators.skew import keep_greatest, salted_join
+from carecorpus.operators.skew import drop_copies, keep_greatest, salted_join
 from tests.support import assert_rows, rows_of
 
 
@@ -20,3 +20,16 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_key(spark):
 def test_the_greatest_version_wins_even_with_null_values(table):
     rows = table([(1, 1, "old"), (1, 2, None), (2, 1, "only")], "id int, version int, value string")
     assert_rows(keep_greatest(rows, ["id"], "version"), [(1, 2, None), (2, 1, "only")])
+
+
+def test_a_streams_copies_shrink_before_they_are_shuffled(spark, table, tmp_path):
+    schema, distinct = "id bigint, text string", [(None, "none"), (1, "hot"), (2, None)]
+    feed, output = str(tmp_path / "feed"), str(tmp_path / "output")
+    table([(1, "hot")] * 5_000 + distinct * 2, schema).repartition(2).write.parquet(feed)
+    writer = drop_copies(spark.readStream.schema(schema).parquet(feed), "id").writeStream
+    stream = writer.trigger(availableNow=True).start(output, checkpointLocation=f"{output}-state")
+    stream.awaitTermination()
+
+    assert spark.read.parquet(output).orderBy("id").collect() == distinct
+    (state,) = stream.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] <= len(distinct)
