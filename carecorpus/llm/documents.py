@@ -1,5 +1,7 @@
 """The input tables, their folds and bounded samples for fitting classifiers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +24,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def one_row_per_id(documents: DataFrame) -> DataFrame:
-    """For each `doc_id` that is not null, a row with its greatest text.
+def one_row_per_key(df: DataFrame, key: Sequence[str], greatest: str) -> DataFrame:
+    """For each key without a null, the row with the `greatest` value; ties go by the row's hash.
 
-    The ids alone are checked first, so the texts of a table with unique ids are not shuffled.
+    The keys alone are checked first, so the rows of a table with unique keys are not shuffled.
     """
-    rows = documents.where("doc_id IS NOT NULL")
-    if not aggregate(rows, ["doc_id"], copies="count(*)").where("copies > 1").count():
+    rows = df.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
+    if not aggregate(rows, key, copies="count(*)").where("copies > 1").count():
         return rows
-    return aggregate(rows, ["doc_id"], row="max_by(struct(*), struct(text))").select("row.*")
+    merit = f"struct({greatest}, xxhash64(string(struct(*))))"
+    return aggregate(rows, key, row=f"max_by(struct(*), {merit})").select("row.*")
+
+
+def one_row_per_id(documents: DataFrame) -> DataFrame:
+    """For each `doc_id` that is not null, the row with its greatest text."""
+    return one_row_per_key(documents, ["doc_id"], "text")
 
 
 def one_text_per_id(documents: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carecorpus.frames import aggregate
 from carecorpus.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
 from carecorpus.llm.blocks import Columns, lean_actions, map_documents
-from carecorpus.llm.documents import one_text_per_id
+from carecorpus.llm.documents import one_row_per_key, one_text_per_id
 from carecorpus.llm.encoding import ID_BYTES, ID_TYPE, WordwiseEncoder
 from carecorpus.llm.words import fingerprint
 from carecorpus.storage import materialize
@@ -113,9 +113,13 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
 
     The packers see only `doc_id`, `piece` and `length`, as `cut_into_pieces` gives them; the other
     columns stay. Ties go by a hash of the first two, so row order never changes the result.
+
+    A row with a null in one of the three takes no part, and of the rows for one piece the longest
+    is placed. No pieces give no rows. A length outside 1 to the capacity is an error.
     """
     with lean_actions(pieces.sparkSession):
         stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+        stored = one_row_per_key(stored, _PIECE_KEY, "length").where("length IS NOT NULL")
     streams = max(1, math.ceil(stored.count() / settings.stream_pieces))
 
     def pack(stream: pa.Table) -> pa.Table:

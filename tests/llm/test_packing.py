@@ -81,6 +81,19 @@ def test_repeated_rows_and_empty_tables(table):
     assert (only.doc_id, ids_of(only.ids), only.offset) == (1, [0], 0)
 
 
+def test_repeated_and_incomplete_pieces_leave_no_gaps(table):
+    rows = [(1, 0, 6, "a"), (1, 0, 6, "b"), (1, 0, 2, "c"), (2, 0, 4, None), (2, 0, None, "d")]
+    rows += [(None, 0, 1, "e"), (3, None, 1, "f"), (4, 0, None, "g")]
+
+    def packed(rows):
+        pieces = table(rows, "doc_id bigint, piece int, length bigint, stream string")
+        return sorted(pack_pieces(pieces.coalesce(1), PackingSettings(10)).collect())
+
+    result = packed(rows)
+    assert [(row.doc_id, row.sequence_id, row.offset) for row in result] == [(1, 0, 0), (2, 0, 6)]
+    assert packed(rows[::-1]) == result
+
+
 def test_the_stored_documents_fill_their_sequences(spark, data_dir):
     expected = list(plain_pieces(stored_column(data_dir, "documents", "text").items(), 2_048))
     rows = sorted(queries.packed_pieces(spark, data_dir).collect())
