@@ -20,6 +20,7 @@ from carecorpus.llm.packing import WORD_TOKENIZER, cut_into_pieces, pack_pieces
 from carecorpus.llm.secret_scan import BASE_RULES, find_secrets
 from carecorpus.llm.vector_search import quantize, top_inner_products
 from carecorpus.llm.vocabulary import score_unigrams
+from carecorpus.storage import materialize
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +107,7 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = Non
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches among all embeddings for every hundredth one."""
-    vectors = quantize(read_table(spark, folder, "embeddings"))
+    vectors = materialize(quantize(read_table(spark, folder, "embeddings")), "vectors")
     return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors)
 
 

@@ -45,7 +45,8 @@ def top_inner_products(
 
     Both tables are as `quantize` gives them. Returns `(query_id, rank, vec_id, score)`, ranked
     from 1 with ties to the smaller `vec_id`. The row with a query's own id is no candidate, and a
-    shorter vector is padded with zeros.
+    shorter vector is padded with zeros. If either table is empty, so is the result. Each is read
+    twice, so give stored tables.
     """
     if k < 1:
         raise ValueError("k must be positive")
