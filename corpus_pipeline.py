@@ -2,6 +2,12 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the
 last return the columns of `documents`.
+
+In every stage, texts of any length are read whole, other columns are dropped whatever their names,
+and no documents give no rows. A null `lang`, `source` or `n_chars` never removes a document. The
+two classifiers and the secret scan judge each row alone, so repeated rows and rows without an id
+fare like any other. Deduplication and packing take one row per `doc_id`, the one with the greatest
+text, and leave out rows without an id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,19 +45,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id."""
+    """Of each group of exact and near copies, keep the document with the least id.
+
+    A text that is null or has no word is a copy of nothing, and stays.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and count the characters anew."""
+    """Replace every secret by a placeholder, and count the characters anew. Null stays null."""
     return redact_secrets(docs.select(*DOCUMENT_COLUMNS)).withColumn(
         "n_chars", F.length("text").cast("bigint")
     )
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document, with its token ids and its place in a training sequence."""
+    """Each piece of each document, with its token ids and its place in a training sequence.
+
+    A null or empty text is one piece, of the end id alone.
+    """
     packed = pack_pieces(cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER)))
     piece = "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"
     return packed.selectExpr(*piece, "sequence_id", "offset", "ids")

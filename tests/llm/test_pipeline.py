@@ -1,11 +1,13 @@
 """The stages from raw documents to sequences. Planted rows and credentials are made up."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
 from carecorpus.llm.documents import read_table
 from carecorpus.storage import materialize
-from tests.llm.support import stored_column
+from tests.llm.support import ODD_TEXTS, prose, stored_column
 
 
 def stage_results(spark, docs, data_dir):
@@ -54,3 +56,18 @@ def test_texts_without_a_language_go(spark, table, data_dir):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_no_documents_give_no_rows(spark, data_dir, name, stage):
     assert stage(spark, read_table(spark, data_dir, "documents").limit(0), data_dir).isEmpty(), name
+
+
+def test_the_later_stages_take_odd_rows_that_no_classifier_removed(spark, table, data_dir):
+    texts = dict(enumerate([*ODD_TEXTS, None, prose(100_000, 0)]))
+    rows = [(*item, None, None, None) for item in [*texts.items(), (None, "no id")]] * 2
+    docs = table(rows, read_table(spark, data_dir, "documents").schema.toDDL()).coalesce(2)
+    docs = docs.selectExpr("*", "1 AS component_id", "2 AS secrets", "3 AS length")
+
+    distinct = corpus_pipeline.keep_one_of_each_group(spark, docs, data_dir).collect()
+    assert sorted(row[:2] for row in distinct) == list(texts.items())
+    redacted = corpus_pipeline.remove_secrets(spark, docs, data_dir).collect()
+    assert Counter(row[:2] for row in redacted) == Counter(row[:2] for row in rows)
+    firsts = corpus_pipeline.pack_sequences(spark, docs, data_dir).where("piece = 0").collect()
+    assert sorted(row.doc_id for row in firsts) == list(texts)
+    assert {row.length for row in firsts if not texts[row.doc_id]} == {1}
