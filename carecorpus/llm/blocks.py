@@ -68,7 +68,7 @@ def add_columns(
     names = schema.names
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, source_at, ROW_BLOCK_BYTES):
+        for block in in_blocks(batches, source_at, ROW_BLOCK_BYTES):
             computed = record_batch(compute(block.column(source_at).fill_null("")), added)
             yield pa.record_batch([*block.select(kept_at).columns, *computed.columns], names=names)
 
@@ -85,7 +85,7 @@ def map_documents(
     schema = arrow_schema(ddl)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, 1, block_bytes):
+        for block in in_blocks(batches, 1, block_bytes):
             ids, texts = block.columns
             yield record_batch(compute(ids.to_numpy(), texts.fill_null("")), schema)
 
@@ -99,7 +99,7 @@ def _with_valid_text(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, F.make_valid_utf8(F.col(name).cast("string")))
 
 
-def _blocks(
+def in_blocks(
     batches: Iterator[pa.RecordBatch], column: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Non-empty, even slices with about `block_bytes` in the column; no row is cut."""

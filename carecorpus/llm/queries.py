@@ -10,6 +10,7 @@ from carecorpus.functions.sql import is_one_of
 from carecorpus.functions.tokens import tokenizer_file
 from carecorpus.llm.byte_bpe import ByteBpe, encode_and_decode
 from carecorpus.llm.compression_quality import fit_compression_classifier, score_quality
+from carecorpus.llm.divergence import audit_sources
 from carecorpus.llm.documents import CLASSIFIER_HELD_OUT, LANGUAGE_MODEL_HELD_OUT, read_table
 from carecorpus.llm.jaccard import join_similar
 from carecorpus.llm.katz import KatzModel
@@ -18,6 +19,7 @@ from carecorpus.llm.licenses import find_licenses
 from carecorpus.llm.line_quality import fit_line_chain, label_lines
 from carecorpus.llm.packing import WORD_TOKENIZER, cut_into_pieces, pack_pieces
 from carecorpus.llm.secret_scan import BASE_RULES, find_secrets
+from carecorpus.llm.token_counts import TokenCounter
 from carecorpus.llm.vector_search import quantize, top_inner_products
 from carecorpus.llm.vocabulary import score_unigrams
 from carecorpus.storage import materialize
@@ -111,5 +113,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors)
 
 
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that it overuses."""
+    return audit_sources(read_table(spark, folder, "documents"))
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds one training sequence."""
+    texts = _texts(spark, folder)
+    counter = TokenCounter.prepare(tokenizer_file(WORD_TOKENIZER, tokenizers), texts)
+    return counter.count(texts).drop("text")
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
