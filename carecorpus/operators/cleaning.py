@@ -98,9 +98,9 @@ def dedup_keep_first(pairs: DataFrame, sources: Sequence[str] = SOURCES) -> Data
     return groups.select(*PAIR_KEY, *TEXT_FIELDS, "copies")
 
 
-def pair_digest(secret: str = "") -> Sql:
+def pair_digest(secret: Sql = "''") -> Sql:
     """The SHA-256 digest of a complete pair's texts, and of a secret before them."""
-    return digest(f"concat({literal(secret)}, ':', octet_length(question), ':', question, answer)")
+    return digest(f"concat({secret}, ':', octet_length(question), ':', question, answer)")
 
 
 def with_lengths(pairs: DataFrame) -> DataFrame:

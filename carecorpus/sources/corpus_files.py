@@ -1,36 +1,36 @@
 """Raw question/answer datasets in JSON Lines, CSV, Parquet or ORC files, as tables or streams.
 
-Both go through one decoder with declared schemas, so they give the same rows.
+Fields are bound by name in every file, so the files of one dataset may differ in column order, in
+the case and padding of names, and in line ends. A stream delivers only the names of new files. They
+then go through the same decoder as a table, so both give the same rows.
 """
 
-import csv
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carecorpus.constants import COUNSELLING_SOURCE, MEDICAL_SOURCE
-from carecorpus.frames import compute_once
+from carecorpus.frames import aggregate, compute_once, derive
 from carecorpus.functions.json_lines import single_json_object
 from carecorpus.functions.sql import Sql, identifier, literal
 from carecorpus.functions.text import is_blank, strip
 from carecorpus.operators.cleaning import union_sources
+from carecorpus.sources.csv_layouts import CsvLayout, files_by_layout
 from carecorpus.sources.positions import number_in_file_order, with_file_positions
-from carecorpus.sources.schemas import TABLE_SCHEMAS
 from carecorpus.sources.sinks import CSV_READ_OPTIONS
-from carecorpus.storage import matching_paths
+from carecorpus.storage import FILE_SCHEMA, data_files, matching_paths, quote_glob
 
 log = logging.getLogger(__name__)
 
 FORMATS = ("json", "csv", "parquet", "orc")
 
 _LONGEST_FIELD_NAME = 200
-_BYTE_ORDER_MARK = "\ufeff"
-
-Reader = DataFrameReader | DataStreamReader
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_FOREIGN_HEADER = "'a header with other fields or line ends than expected'"
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,7 @@ class CorpusFiles:
     """Where a dataset lies and what its fields are called; their case and padding do not matter.
 
     `row_id` names a field that is unique within the dataset. With None, a table's rows are numbered
-    in file order, at the cost of one more scan. The order of CSV fields and the line ends are taken
-    from the first file; a stream that starts without a file expects `columns` and LF.
+    in file order, at the cost of one more scan.
     """
 
     source: str
@@ -48,7 +47,6 @@ class CorpusFiles:
     question: str = "question"
     answer: str = "answer"
     row_id: str | None = "row_id"
-    columns: Sequence[str] = ()
 
     def __post_init__(self):
         if self.format not in FORMATS:
@@ -64,24 +62,21 @@ def standard_sources(
     counselling: str, medical: str, file_format: str, row_id: str | None = "row_id"
 ) -> list[CorpusFiles]:
     """The counselling source, whose texts are `input` and `output`, and the medical source."""
-
-    def files(source: str, path: str, question: str, answer: str, table: str) -> CorpusFiles:
-        columns = StructType.fromDDL(TABLE_SCHEMAS[table]).names
-        return CorpusFiles(source, path, file_format, question, answer, row_id, columns)
-
     return [
-        files(COUNSELLING_SOURCE, counselling, "input", "output", "counsel_pairs"),
-        files(MEDICAL_SOURCE, medical, "question", "answer", "medical_pairs"),
+        CorpusFiles(COUNSELLING_SOURCE, counselling, file_format, "input", "output", row_id),
+        CorpusFiles(MEDICAL_SOURCE, medical, file_format, "question", "answer", row_id),
     ]
 
 
 def read_corpus(spark: SparkSession, files: CorpusFiles) -> DataFrame:
-    """One dataset as `(source, row_id, question, answer)`. A broken row fails the job."""
-    _require_files(spark, files)
+    """One dataset as `(source, row_id, question, answer)`.
+
+    A CSV file that lacks a field is refused at once, and a broken row fails the job that reads it.
+    """
     # The message leaves out the row, which is not de-identified yet.
     refusal = f"raise_error(concat({literal(f'Source {files.source} holds ')}, problem))"
-    checked = _decode(spark, spark.read, files).where(f"if(problem IS NULL, true, {refusal})")
-    return checked.drop("file", "problem")
+    rows = _whole_dataset(spark, files).rows()
+    return rows.where(f"if(problem IS NULL, true, {refusal})").drop("file", "problem")
 
 
 def read_sources(spark: SparkSession, datasets: Sequence[CorpusFiles]) -> DataFrame:
@@ -89,117 +84,165 @@ def read_sources(spark: SparkSession, datasets: Sequence[CorpusFiles]) -> DataFr
     return union_sources([read_corpus(spark, files) for files in datasets])
 
 
-def stream_sources(
+def stream_deliveries(
     spark: SparkSession, datasets: Sequence[CorpusFiles], files_per_batch: int
 ) -> DataFrame:
-    """Those rows as a stream, with their `file`. A broken row has a `problem` and nothing else."""
+    """The files of the datasets as they arrive. `read_delivery` reads a batch of this stream."""
     if not all(files.row_id for files in datasets):
         raise ValueError("A stream's rows need ids of their own")
-    readers = (spark.readStream.option("maxFilesPerTrigger", files_per_batch) for _ in datasets)
-    return union_sources([_decode(spark, *source) for source in zip(readers, datasets)])
+
+    def arrivals(number: int, files: CorpusFiles) -> DataFrame:
+        reader = spark.readStream.schema(FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+        return reader.load(files.path, "binaryFile").selectExpr(f"{number} AS dataset", "path")
+
+    return union_sources([arrivals(*dataset) for dataset in enumerate(datasets)])
+
+
+def read_delivery(batch: DataFrame, datasets: Sequence[CorpusFiles]) -> DataFrame:
+    """The rows of a batch's files, with their `file`. A broken row has nothing but a `problem`.
+
+    That goes for all rows of a file that lacks a field, and for those after a foreign header.
+    """
+    delivered = defaultdict(list)
+    # Spark repeats the files of a batch if their names hold brackets.
+    for number, path in batch.distinct().collect():
+        delivered[number].append(quote_glob(path))
+    decoders = (
+        _Decoder(batch.sparkSession, datasets[number], paths, is_strict=False)
+        for number, paths in (delivered or {0: []}).items()
+    )
+    return union_sources([decoder.rows() for decoder in decoders])
 
 
 def report_loaded(spark: SparkSession, datasets: Sequence[CorpusFiles]) -> dict[str, int]:
-    """Count and log the rows of each dataset, decoding no more than that takes."""
+    """Count and log the rows of each dataset."""
     loaded = {}
     for files in datasets:
-        _require_files(spark, files)
-        scan = {"json": _json_lines, "csv": _csv_fields}.get(files.format, _typed_fields)
-        loaded[files.source] = scan(spark, spark.read, files).count()
+        loaded[files.source] = _whole_dataset(spark, files).count()
         log.info("Loaded %d rows of source %s", loaded[files.source], files.source)
     return loaded
 
 
-def _require_files(spark: SparkSession, files: CorpusFiles) -> None:
+def _whole_dataset(spark: SparkSession, files: CorpusFiles) -> "_Decoder":
     if not any(matching_paths(spark, files.path)):
         raise FileNotFoundError(f"No files for source {files.source!r} at {files.path}")
+    return _Decoder(spark, files, [files.path], is_strict=True)
 
 
-def _decode(spark: SparkSession, reader: Reader, files: CorpusFiles) -> DataFrame:
-    fields = {"json": _json_fields, "csv": _csv_fields}.get(files.format, _typed_fields)
-    rows = fields(spark, reader, files)
-    if files.row_id is None:
-        rows = number_in_file_order(rows, "row_id")
-    row_id = "try_cast(row_id AS bigint)"
-    problem = f"coalesce(problem, nvl2({row_id}, NULL, {literal(f'a row without {files.row_id}')}))"
-    values = {"row_id": row_id, "question": "question", "answer": "answer"}
-    return rows.selectExpr(
-        f"{literal(files.source)} AS source",
-        *(f"nvl2({problem}, NULL, {value}) AS {name}" for name, value in values.items()),
-        "_file AS file",
-        f"{problem} AS problem",
-    )
-
-
-def _json_lines(_: SparkSession, reader: Reader, files: CorpusFiles) -> DataFrame:
-    return _located(reader.text(files.path).where(f"NOT {is_blank('value')}"), files)
-
-
-def _json_fields(spark: SparkSession, reader: Reader, files: CorpusFiles) -> DataFrame:
-    """Declaring each line a map of strings lets field names vary in case and padding."""
-
-    def field(name: str) -> Sql:
-        is_wanted = f"lower({strip('key')}) = {literal(name)}"
-        return f"get(map_values(map_filter(_object, (key, content) -> {is_wanted})), 0)"
-
-    lines = _json_lines(spark, reader, files)
-    objects = compute_once(lines, _object=single_json_object("value", "map<string, string>"))
-    return compute_once(
-        objects.drop("value"),
-        **{column: field(name) for column, name in files.wanted().items()},
-        problem="nvl2(_object, NULL, 'a line that is no JSON object')",
-    )
-
-
-def _csv_fields(spark: SparkSession, reader: Reader, files: CorpusFiles) -> DataFrame:
-    """Headers are read as rows, so that each file's own can be compared with the expected one."""
-    options, names = CSV_READ_OPTIONS | {"header": "false"}, files.columns
-    if first_line := spark.read.text(files.path, lineSep="\n").first():
-        options["lineSep"] = "\r\n" if first_line.value.endswith("\r") else "\n"
-        names = next(csv.reader([first_line.value]))
-    names = [name.strip().lower() for name in names]
-    places = _places(files, names)
-    cells = [f"_{place}" for place in range(len(names))]
-    schema = ", ".join(f"{cell} string" for cell in [*cells, "_corrupt"])
-    scan = reader.schema(schema).options(**options, columnNameOfCorruptRecord="_corrupt")
-
-    bare = strip(f"replace(cell, '{_BYTE_ORDER_MARK}')")
-    as_name = f"if(octet_length(cell) > {_LONGEST_FIELD_NAME}, '', lower({bare}))"
-    as_names = f"transform(array({', '.join(cells)}), cell -> coalesce({as_name}, ''))"
-    is_header = rf"{as_names} = {literal(names)} AND endswith({cells[-1]}, '\r') IS NOT TRUE"
-    problem = f"""CASE
-        WHEN size(array_except({literal(files.wanted().values())}, {as_names})) = 0
-            THEN 'a header with other fields or line ends than expected'
-        WHEN _corrupt IS NOT NULL THEN 'a record with a wrong number of fields'
-    END"""
-    rows = _located(scan.csv(files.path).where(f"NOT ({is_header})"), files)
-    fields = {column: cells[place] for column, place in places.items()}
-    return compute_once(rows, **fields, problem=problem)
-
-
-def _typed_fields(spark: SparkSession, reader: Reader, files: CorpusFiles) -> DataFrame:
-    """Only the spelling of the names comes from the files."""
-    names = list(files.wanted().values())
-    if spark.read.format("binaryFile").load(files.path).select("path").first():
-        names = spark.read.format(files.format).load(files.path).columns
-    places = _places(files, [name.strip().lower() for name in names])
-    fields = {column: identifier(names[place]) for column, place in places.items()}
-    types = {"row_id": "bigint", "question": "string", "answer": "string"}
-    schema = ", ".join(f"{name} {types[column]}" for column, name in fields.items())
-    rows = _located(reader.schema(schema).format(files.format).load(files.path), files)
-    renamed = (f"{name} AS {column}" for column, name in fields.items())
-    return rows.selectExpr(
-        f"* EXCEPT ({', '.join(fields.values())})", *renamed, "string(NULL) AS problem"
-    )
-
-
-def _places(files: CorpusFiles, names: list[str]) -> dict[str, int]:
-    if missing := [name for name in files.wanted().values() if name not in names]:
-        raise ValueError(f"Source {files.source!r} has no field {missing[0]!r}")
-    return {column: names.index(name) for column, name in files.wanted().items()}
-
-
-def _located(scan: DataFrame, files: CorpusFiles) -> DataFrame:
-    if files.row_id is None:
-        return with_file_positions(scan)
-    return scan.selectExpr("*", "_metadata.file_path AS _file")
+@dataclass(frozen=True)
+class _Decoder:
+    """Reads some of a dataset's files. A strict reader will stop at the first problem."""
+
+    spark: SparkSession
+    files: CorpusFiles
+    patterns: list[str]
+    is_strict: bool
+
+    def rows(self) -> DataFrame:
+        files, fields = self.files, self._fields()
+        if files.row_id is None:
+            fields = number_in_file_order(fields, "row_id")
+        row_id, no_id = "try_cast(row_id AS bigint)", literal(f"a row without {files.row_id}")
+        problem = f"coalesce(problem, nvl2({row_id}, NULL, {no_id}))"
+        values = {"row_id": row_id, "question": "question", "answer": "answer"}
+        return fields.selectExpr(
+            f"{literal(files.source)} AS source",
+            *(f"nvl2({problem}, NULL, {value}) AS {name}" for name, value in values.items()),
+            "_file AS file",
+            f"{problem} AS problem",
+        )
+
+    def count(self) -> int:
+        return (self._json_lines() if self.files.format == "json" else self._fields()).count()
+
+    def _fields(self) -> DataFrame:
+        by_format = {"json": self._json_fields, "csv": self._csv_fields}
+        return by_format.get(self.files.format, self._typed_fields)()
+
+    def _json_lines(self) -> DataFrame:
+        return self._located(self.spark.read.text(self.patterns).where(f"NOT {is_blank('value')}"))
+
+    def _json_fields(self) -> DataFrame:
+        """Declaring each line a map of strings lets field names vary in case and padding."""
+
+        def field(name: str) -> Sql:
+            is_wanted = f"lower({strip('key')}) = {literal(name)}"
+            return f"get(map_values(map_filter(_object, (key, content) -> {is_wanted})), 0)"
+
+        parsed = single_json_object("value", "map<string, string>")
+        return compute_once(
+            compute_once(self._json_lines(), _object=parsed).drop("value"),
+            **{column: field(name) for column, name in self.files.wanted().items()},
+            problem="nvl2(_object, NULL, 'a line that is no JSON object')",
+        )
+
+    def _csv_fields(self) -> DataFrame:
+        no_files = {CsvLayout(tuple(self.files.wanted().values()), "\n"): []}
+        groups = files_by_layout(self.spark, self.patterns) or no_files
+        rows = union_sources([self._csv_group(*group) for group in groups.items()])
+        return rows if self.is_strict else _distrust_after_foreign_headers(rows)
+
+    def _csv_group(self, layout: CsvLayout, paths: list[str]) -> DataFrame:
+        """Headers are read as rows, so that those inside files glued together are noticed too."""
+        cells = [f"_{place}" for place in range(len(layout.names))]
+        reader = self.spark.read.schema(", ".join(f"{c} string" for c in [*cells, "_corrupt"]))
+        options = CSV_READ_OPTIONS | {"header": "false", "lineSep": layout.line_end}
+        scan = reader.options(**options, columnNameOfCorruptRecord="_corrupt").csv(paths)
+
+        wanted = self.files.wanted()
+        bare = strip(f"replace(cell, '{_BYTE_ORDER_MARK}')")
+        as_name = f"if(octet_length(cell) > {_LONGEST_FIELD_NAME}, '', lower({bare}))"
+        as_names = f"transform(array({', '.join(cells)}), cell -> coalesce({as_name}, ''))"
+        ends_alike = rf"endswith({cells[-1]}, '\r') IS NOT TRUE"
+        records = scan.where(f"NOT ({as_names} = {literal(layout.names)} AND {ends_alike})")
+        problem = f"""coalesce({self._lack(layout.names, paths)}, CASE
+            WHEN size(array_except({literal(wanted.values())}, {as_names})) = 0
+                THEN {_FOREIGN_HEADER}
+            WHEN _corrupt IS NOT NULL THEN 'a record with a wrong number of fields'
+        END)"""
+        cell_of = dict(zip(layout.names[::-1], cells[::-1]))
+        fields = {column: cell_of.get(name, "string(NULL)") for column, name in wanted.items()}
+        bound = compute_once(self._located(records), **fields, problem=problem)
+        return bound.drop(*cells, "_corrupt")
+
+    def _typed_fields(self) -> DataFrame:
+        """Only the spellings of the names come from the files."""
+        wanted, file_format = self.files.wanted(), self.files.format
+        stored = list(wanted.values())
+        if data_files(self.spark, self.patterns).first():
+            stored = self.spark.read.load(self.patterns, file_format, mergeSchema=True).columns
+        problem = self._lack([name.strip().lower() for name in stored], self.patterns)
+        spellings = {
+            column: [identifier(it) for it in stored if it.strip().lower() == name] or [column]
+            for column, name in wanted.items()
+        }
+        types = {"row_id": "bigint", "question": "string", "answer": "string"}
+        declared = {name: types[column] for column, names in spellings.items() for name in names}
+        reader = self.spark.read.schema(", ".join(map(" ".join, declared.items())))
+        return self._located(reader.load(self.patterns, file_format)).selectExpr(
+            f"* EXCEPT ({', '.join(declared)})",
+            *(f"coalesce({', '.join(names)}) AS {column}" for column, names in spellings.items()),
+            f"{problem} AS problem",
+        )
+
+    def _lack(self, names: Sequence[str], paths: Sequence[str]) -> Sql:
+        """The problem of all rows of files with these field names, which is usually null."""
+        lacking = next((name for name in self.files.wanted().values() if name not in names), None)
+        if lacking and self.is_strict:
+            raise ValueError(f"Source {self.files.source!r} has no field {lacking!r} in {paths[0]}")
+        return literal(f"a file without the field {lacking}") if lacking else "string(NULL)"
+
+    def _located(self, scan: DataFrame) -> DataFrame:
+        if self.files.row_id is None:
+            return with_file_positions(scan)
+        return scan.selectExpr("*", "_metadata.file_path AS _file")
+
+
+def _distrust_after_foreign_headers(rows: DataFrame) -> DataFrame:
+    """The fields of such records may be in another order, so they must not pass as pairs."""
+    numbered = derive(rows, _serial="monotonically_increasing_id()")
+    headers = numbered.where(f"problem = {_FOREIGN_HEADER}")
+    # At most one row per file of a batch.
+    firsts = F.broadcast(aggregate(headers, ["_file"], _foreign="min(_serial)"))
+    problem = "if(_serial > _foreign, 'a record after a foreign header', problem)"
+    return derive(numbered.join(firsts, "_file", "left"), problem=problem)

@@ -1,14 +1,21 @@
 """The cluster's shared folder, numbered versions of an output, and listing files."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+# A run's published outputs lie in the output folder's `CURRENT`, and otherwise in its own `EXPORT`.
+CURRENT = "current"
+EXPORT = "export"
+
 _FINISHED_MARKER = "_FINISHED"
 _VERSION_DIGITS = 8
 
@@ -57,8 +64,11 @@ def runs_in(spark: SparkSession, output: str) -> Versions:
 
 def current_output(spark: SparkSession, location: str, name: str) -> str:
     """The named output of the newest finished run in `location`, or without runs `location`."""
-    current = next(runs_in(spark, location).finished(), None)
-    return f"{current.path}/{name}" if current else location
+    run = next(runs_in(spark, location).finished(), None)
+    if run is None:
+        return location
+    places = f"{run.path}/{name}", f"{run.path}/{EXPORT}/{name}", f"{location}/{CURRENT}/{name}"
+    return next((place for place in places if exists(spark, place)), places[0])
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -86,13 +96,13 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return standing_folder(spark, f"{name}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Store an intermediate result as Parquet in the shared folder and continue from there.
 
     Unlike a cache, the table survives lost executors, and readers scan only the columns they use.
     """
     path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -122,14 +132,64 @@ def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in reversed(file_system.globStatus(path) or ()))
 
 
+def quote_glob(path: str) -> str:
+    """A glob that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def data_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """The `path`, `modificationTime` and `length` of the non-empty files that Spark would read."""
+    return spark.read.load(list(patterns), "binaryFile").drop("content")
+
+
+def file_starts(spark: SparkSession, size: int) -> Callable[[str], bytes]:
+    """A function that gives the first bytes of a file, decompressed as Spark would."""
+    factory = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codecs = factory(spark._jsc.hadoopConfiguration())
+
+    def start_of(location: str) -> bytes:
+        file_system, path = _resolve(spark, location)
+        codec, stored = codecs.getCodec(path), file_system.open(path)
+        with closing(stored if codec is None else codec.createInputStream(stored)) as stream:
+            return bytes(stream.readNBytes(size))
+
+    return start_of
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another path, which must be free; nothing is ever replaced."""
+    file_system, path = _resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The text of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def read_or_create(spark: SparkSession, location: str, content: str) -> str:
     """The text of a small file, which is first created with `content` if it does not exist."""
     file_system, path = _resolve(spark, location)
     if not file_system.exists(path):
         with closing(file_system.create(path, False)) as stream:
             stream.write(content.encode())
-    with closing(file_system.open(path)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+    return read_text(spark, location)
 
 
 def _version_at(path: str) -> Version:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from carecorpus.constants import PAIR_KEY
-from carecorpus.frames import aggregate, derive
+from carecorpus.frames import aggregate, derive, small_table
 from carecorpus.operators.cleaning import (
     IS_COMPLETE,
     dedup_keep_first,
@@ -18,7 +18,7 @@ from carecorpus.operators.cleaning import (
 from carecorpus.operators.redaction import deidentify
 from carecorpus.plans.corpus import CorpusSettings
 from carecorpus.session import run_together
-from carecorpus.sources.corpus_files import CorpusFiles, stream_sources
+from carecorpus.sources.corpus_files import CorpusFiles, read_delivery, stream_deliveries
 from carecorpus.storage import read_or_create
 from carecorpus.streaming.feeds import FILES_PER_BATCH, Schedule
 from carecorpus.streaming.keyed_table import KeyedTable
@@ -74,10 +74,14 @@ def start_corpus_ingest(
         secret = read_or_create(spark, location, secrets.token_hex())
     if not secret:
         raise ValueError("The secret for the pair keys is empty")
-    identity = {"pair_key": pair_digest(secret), "source_rank": source_rank(settings.sources)}
-
-    def ingest(batch: DataFrame) -> None:
-        distinct = derive(dedup_keep_first(batch, settings.sources), **identity)
+    identity = {"pair_key": pair_digest("_secret"), "source_rank": source_rank(settings.sources)}
+
+    def ingest(delivery: DataFrame) -> None:
+        batch = read_delivery(delivery, datasets)
+        # The secret is data, not a literal, because Spark shows and logs the text of its plans.
+        hidden = small_table(batch.sparkSession, [(secret,)], "secret string").scalar()
+        firsts = dedup_keep_first(batch, settings.sources).withColumn("_secret", hidden)
+        distinct = derive(firsts, **identity).drop("_secret")
         cleaned = validate_pairs(deidentify(distinct, settings.rules), settings.bounds).persist()
         arrived = derive(batch, complete=IS_COMPLETE).drop("question", "answer").persist()
         problems = aggregate(arrived, malformed_table(output).key, lines="count(*)")
@@ -93,7 +97,7 @@ def start_corpus_ingest(
             cleaned.unpersist()
             arrived.unpersist()
 
-    return schedule.update(stream_sources(spark, datasets, files_per_batch), ingest)
+    return schedule.update(stream_deliveries(spark, datasets, files_per_batch), ingest)
 
 
 def account_for_rows(spark: SparkSession, output: str) -> DataFrame:

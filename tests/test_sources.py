@@ -1,7 +1,10 @@
 """Readers and writers. All file contents are made up for the tests, some corrupted on purpose."""
 
 import csv
+import gzip
 import json
+import os
+from itertools import permutations, product
 from types import SimpleNamespace
 
 import pytest
@@ -13,9 +16,10 @@ from carecorpus.policy import SitePolicy
 from carecorpus.sources.corpus_files import (
     CorpusFiles,
     read_corpus,
+    read_delivery,
     read_sources,
     report_loaded,
-    stream_sources,
+    stream_deliveries,
 )
 from carecorpus.sources.record_files import parse_lines, read_record_files
 from carecorpus.sources.sinks import new_run
@@ -118,14 +122,21 @@ def test_rows_without_ids_are_numbered(spark, table, tmp_path, file_format):
     assert_rows(read_corpus(spark, files), [("s", 1, "z,1", "a\nb"), ("s", 2, "y", "c")])
 
 
-def streamed_rows(spark, files, tmp_path):
+def streamed_rows(spark, files, tmp_path, files_per_batch=1):
     rows = []
-    stream = stream_sources(spark, [files], files_per_batch=1)
-    schedule = Schedule(str(tmp_path / "checkpoint"))
-    schedule.update(stream, lambda batch: rows.extend(batch.collect())).awaitTermination()
+
+    def gather(batch):
+        rows.extend(read_delivery(batch, [files]).collect())
+
+    stream = stream_deliveries(spark, [files], files_per_batch)
+    Schedule(str(tmp_path / "checkpoint")).update(stream, gather).awaitTermination()
     return rows
 
 
+def quoted(value):
+    return "" if value is None else '"' + str(value).replace('"', '""') + '"'
+
+
 @pytest.mark.parametrize(
     ("file_format", "line_end"), [("json", "\n"), ("csv", "\n"), ("csv", "\r\n")]
 )
@@ -134,9 +145,6 @@ def test_batch_and_stream_read_the_same_exact_texts(spark, tmp_path, file_format
     expected = [("s", number, text, texts[-number]) for number, text in enumerate(texts)]
     names = "row_id", " Answer ", "Question"
 
-    def quoted(value):
-        return "" if value is None else '"' + str(value).replace('"', '""') + '"'
-
     (tmp_path / "raw").mkdir()
     for part in range(2):
         rows = [(number, answer, question) for _, number, question, answer in expected[part::2]]
@@ -167,6 +175,63 @@ def test_broken_csv_records_and_foreign_headers_are_reported(spark, tmp_path):
         read_corpus(spark, files).count()
 
 
+def test_each_csv_file_has_its_own_columns_and_line_ends(spark, tmp_path):
+    texts, raw = [*AWKWARD_TEXTS, "", None], tmp_path / "raw"
+    expected = [("s", number, text, texts[-number]) for number, text in enumerate(texts)]
+    expected += [("s", number, "plain", "bare") for number in range(1_000, 1_012)]
+    names = {0: '"odd,\r\nname"', 1: "ROW_ID", 2: '"Question"', 3: " answer "}
+    orders = list(permutations(names))[::8] + [(3, 1, 2)]
+    raw.mkdir()
+    for part, (order, line_end) in enumerate(product(orders, ["\n", "\r\n", "\r"])):
+        lines = [[names[at] for at in order]]
+        for row in expected[part::12]:
+            cells = [str(it) if it and str(it).isalnum() else quoted(it) for it in row]
+            lines.append([cells[at] for at in order])
+        content = "".join(",".join(line) + line_end for line in lines).encode("utf-8-sig")
+        file = raw / f"part [{part}] 100%.csv{'.gz' * (part % 2)}"
+        file.write_bytes(gzip.compress(content) if part % 2 else content)
+        os.utime(file, (0, file.stat().st_mtime - 1 - part * 5 % 12))
+    (raw / "blank.csv").write_text("\n")
+    files = CorpusFiles("s", str(raw), "csv")
+    assert_rows(read_corpus(spark, files), expected)
+    assert sorted(row[:4] for row in streamed_rows(spark, files, tmp_path, 6)) == expected
+
+
+def test_a_stream_never_passes_on_texts_that_may_be_swapped(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    glued = "row_id,question,answer\n1,q,a\nrow_id,answer,question\n2,a,q"
+    (tmp_path / "raw" / "a").write_text(glued)
+    (tmp_path / "raw" / "b").write_text("row_id,question,reply\n3,q,a")
+    files = CorpusFiles("s", str(tmp_path / "raw"), "csv")
+    assert {(row.question, row.problem) for row in streamed_rows(spark, files, tmp_path, 2)} == {
+        ("q", None),
+        (None, "a header with other fields or line ends than expected"),
+        (None, "a record after a foreign header"),
+        (None, "a file without the field answer"),
+    }
+    with pytest.raises(ValueError, match="no field 'answer' in .*b"):
+        read_corpus(spark, files)
+
+
+def test_rows_are_numbered_in_file_order_across_layouts(spark, tmp_path):
+    (tmp_path / "a").write_bytes(b"question,answer\nq1,a1\nq2,a2")
+    (tmp_path / "b").write_bytes(b"answer,question\r\na3,q3")
+    (tmp_path / "c").write_bytes(b"question,answer\nq4,a4")
+    rows = read_corpus(spark, CorpusFiles("s", str(tmp_path), "csv", row_id=None))
+    assert_rows(rows, [("s", n, f"q{n}", f"a{n}") for n in range(1, 5)])
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_typed_files_may_spell_their_names_differently(spark, table, tmp_path, file_format):
+    for row, schema in (
+        ((1, "q", "a"), "row_id bigint, question string, answer string"),
+        (("a", "q", 2), "` Answer ` string, Question string, row_id bigint"),
+    ):
+        table([row], schema).write.save(str(tmp_path), file_format, "append")
+    rows = read_corpus(spark, CorpusFiles("s", str(tmp_path), file_format))
+    assert_rows(rows, [("s", 1, "q", "a"), ("s", 2, "q", "a")])
+
+
 def test_bad_sources_fail_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="'s'"):
         read_corpus(spark, CorpusFiles("s", str(tmp_path / "absent")))

@@ -110,11 +110,11 @@ def test_a_first_row_that_arrives_late_takes_over_its_pair(spark, deliver, outpu
 
 
 def test_every_row_and_broken_line_is_accounted_for(spark, output, schedule, tmp_path):
-    answer, columns = "a" * 20, ["row_id", "question", "answer"]
+    answer = "a" * 20
     datasets = []
     for kind in ("json", "csv"):
         (tmp_path / kind).mkdir()
-        datasets.append(CorpusFiles("medquad", str(tmp_path / kind), kind, columns=columns))
+        datasets.append(CorpusFiles("medquad", str(tmp_path / kind), kind))
     good = json.dumps({"row_id": 5, "Question": "Mail\na@b.co?", " Answer ": answer})
     arrivals = {
         "json": f'{good}\n{{"row_id":\n{good}{good}\n{{"row_id": 6}}\n',
@@ -152,6 +152,19 @@ def test_a_right_guess_matches_a_pair_key_only_with_the_secret(spark, deliver, o
         corpus.start_corpus_ingest(spark, datasets, output, schedule, secret="")
 
 
+def test_no_plan_shows_the_secret(spark, deliver, output, schedule, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        corpus.KeyedTable, "upsert", lambda _, rows: plans.append(str(rows._jdf.queryExecution()))
+    )
+    feed = deliver("medical_pairs", [(1, *[None] * 5, "A question?", "a" * 20)])
+    datasets = [CorpusFiles("medquad", feed.folder, "parquet")]
+    # The secret is made up for the test.
+    corpus.start_corpus_ingest(spark, datasets, output, schedule, secret="xyzzy").awaitTermination()
+    assert any("sha2" in plan for plan in plans)
+    assert not any("xyzzy" in plan for plan in plans)
+
+
 def test_no_batch_shuffles_a_standing_table(
     spark, table, deliver, policy, tmp_path, no_broadcasts, monkeypatch, capsys
 ):
