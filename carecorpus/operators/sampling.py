@@ -5,6 +5,9 @@ each source in one task, so the hash range is cut into buckets instead. A histog
 tells which one holds a given rank, and only that bucket is sorted. Splitting and balancing then
 compare each row with a few thresholds where it lies; the texts are never shuffled.
 
+The thresholds of a few strata become part of the plan. Those of more stay in tables, which
+`strata.Strata` keeps, and give each row the same result.
+
 The input is read up to three times, so store it first if it is costly to compute.
 """
 
@@ -13,18 +16,22 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from math import floor
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecorpus.constants import DEFAULT_SEED, DOMAINS, PAIR_KEY, SPLITS
-from carecorpus.frames import aggregate, collect_bounded, derive
+from carecorpus.frames import aggregate, derive
 from carecorpus.functions.draws import random_bits
-from carecorpus.functions.sql import Sql, literal
+from carecorpus.functions.sql import Sql, is_one_of, literal
+from carecorpus.operators.strata import Strata, apportion_table
 from carecorpus.storage import materialize
 
 Group = str | int | None
 
+# Up to these sizes, a histogram is fetched.
+FEW_STRATA = 16
 MAX_HISTOGRAM_CELLS = 2**20
 
 
@@ -69,6 +76,19 @@ class SplitShares:
         validation = apportion(self._of_rest(), rest)
         return {name: (train[name], train[name] + validation[name]) for name in sizes}
 
+    def cut_table(self, sizes: DataFrame) -> DataFrame:
+        """The same `cuts` for a table of strata."""
+        train = apportion_table(sizes, Fraction(str(self.train)), "size", "train")
+        both = apportion_table(train, self._of_rest(), "size - train", "validation")
+        return both.selectExpr("_stratum", "array(train, train + validation) AS cuts")
+
+    def targets(self, sizes: Mapping[Group, int]) -> dict[Group, tuple[int, int, int]]:
+        """Per stratum, its train, validation and test rows."""
+        return {
+            name: (first, second - first, sizes[name] - second)
+            for name, (first, second) in self.cuts(sizes).items()
+        }
+
     def _of_rest(self) -> Fraction:
         return Fraction(str(self.validation)) / (1 - Fraction(str(self.train)))
 
@@ -91,9 +111,13 @@ def stratified_split(
     order: RandomOrder = RandomOrder(PAIR_KEY),
     shares: SplitShares = SplitShares(),
 ) -> DataFrame:
-    """Add `split`, with sets of exact size in which each stratum keeps its share."""
-    ranking = _Ranking(order.place(df, "split"), by)
-    segmented = ranking.cut_at(shares.cuts(ranking.sizes))
+    """Add `split`, with exact sizes in which each of any number of strata keeps its share."""
+    placed = order.place(df, "split")
+    if ranking := _Ranking.of_few(placed, by, order.bucket_bits):
+        segmented = ranking.cut_at(shares.cuts(ranking.sizes))
+    else:
+        strata = Strata(placed, by)
+        segmented = strata.cut_at(shares.cut_table(strata.sizes))
     return derive(segmented, split=f"{literal(SPLITS)}[_segment]").drop("_segment")
 
 
@@ -101,14 +125,26 @@ def balance_classes(
     df: DataFrame,
     order: RandomOrder,
     by: str = "domain",
-    classes: Sequence[str] = DOMAINS,
+    classes: Sequence[Group] | None = DOMAINS,
     cap: int | None = None,
 ) -> DataFrame:
-    """Mark `quota` rows of each class as `chosen`: as many as the smallest has, at most `cap`."""
-    ranking = _Ranking(order.place(df, "balance"), by)
-    smallest = min(ranking.sizes.get(name, 0) for name in classes)
-    quota = smallest if cap is None else min(smallest, cap)
-    segmented = ranking.cut_at({name: [quota if name in classes else 0] for name in ranking.sizes})
+    """Mark `quota` rows of each class as `chosen`: as many as the smallest has, at most `cap`.
+
+    With None for `classes`, every value of `by` is one, null too. There may be any number of them.
+    """
+    placed, limits = order.place(df, "balance"), [] if cap is None else [cap]
+    if ranking := _Ranking.of_few(placed, by, order.bucket_bits):
+        wanted = ranking.sizes if classes is None else classes
+        quota = min([*limits, *(ranking.sizes.get(name, 0) for name in wanted)], default=0)
+        segmented = ranking.cut_at({name: [quota * (name in wanted)] for name in ranking.sizes})
+    else:
+        strata, is_wanted = Strata(placed, by), "true"
+        if classes is not None:
+            is_named = f"coalesce({is_one_of('_stratum.name', classes)}, false)"
+            is_wanted = f"nvl2(_stratum.name, {is_named}, {None in classes})"
+        smallest, found = strata.sizes.where(is_wanted).selectExpr("min(size)", "count(*)").first()
+        quota = min([*limits, smallest]) if found and found >= len(set(classes or ())) else 0
+        segmented = strata.cut_at(derive(strata.sizes, cuts=f"array(if({is_wanted}, {quota}L, 0))"))
     return derive(segmented, quota=f"{quota}L", chosen="_segment = 0").drop("_segment")
 
 
@@ -147,19 +183,23 @@ def take_first(df: DataFrame, order: str, n: int, by: Sequence[str] = ()) -> Dat
 class _Ranking:
     """The ranks of placed rows within their groups, known through the histogram of buckets."""
 
-    def __init__(self, placed: DataFrame, by: str):
-        self._placed = derive(placed, _group=by)
-        histogram = aggregate(self._placed, ["_bucket", "_group"], size="count(*)")
-        cells = collect_bounded(
-            histogram, MAX_HISTOGRAM_CELLS, f"The histogram by {by} (lower bucket_bits)"
-        )
-        self._buckets = defaultdict(list)
-        for bucket, group, rows in sorted(cells, key=lambda cell: cell[0]):
-            self._buckets[group].append((bucket, rows))
+    def __init__(self, placed: DataFrame, buckets: Mapping[Group, Sequence[tuple[int, int]]]):
+        self._placed, self._buckets = placed, buckets
         self.sizes = {
             group: sum(rows for _, rows in buckets) for group, buckets in self._buckets.items()
         }
 
+    @classmethod
+    def of_few(cls, placed: DataFrame, by: str, bucket_bits: int) -> Self | None:
+        """The ranking, or None if there are too many groups to fetch their histogram."""
+        if not (most := min(FEW_STRATA, MAX_HISTOGRAM_CELLS >> bucket_bits)):
+            return None
+        placed = derive(placed, _group=by)
+        histogram = aggregate(placed, ["_bucket", "_group"], size="count(*)")
+        listed = aggregate(histogram, ["_group"], buckets="collect_list(array(_bucket, size))")
+        groups = {group: sorted(buckets) for group, buckets in listed.take(most + 1)}
+        return cls(placed, groups) if len(groups) <= most else None
+
     def cut_at(self, cuts: Mapping[Group, Sequence[int]]) -> DataFrame:
         """The rows with `_segment`: how many of its group's cuts a row's 0-based rank reaches."""
         addresses = [

@@ -44,15 +44,18 @@ def salted_join(
     key: Sequence[str],
     row_id: Sql,
     rows_per_salt: int = ROWS_PER_SALT,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """An inner join in which the rows of a hot key of `many` are dealt out by their `row_id`.
 
     Adaptive execution judges skew by the bytes that enter a join, so it misses narrow rows that
-    each meet a wide one. Here a first pass counts the keys, and the partner of every hot one
-    is repeated once per salt. All other keys join as usual.
+    each meet a wide one. Here a first pass counts the keys, unless `sizes` has their `_rows`, and
+    the partner of every hot one is repeated once per salt. All other keys join as usual.
     """
-    sizes = aggregate(many, key, _rows="count(*)").where(f"_rows > {rows_per_salt}")
-    salts = sizes.selectExpr(*key, f"int(ceil(_rows / {rows_per_salt})) AS _salts")
+    if sizes is None:
+        sizes = aggregate(many, key, _rows="count(*)")
+    large = sizes.where(f"_rows > {rows_per_salt}")
+    salts = large.selectExpr(*key, f"int(ceil(_rows / {rows_per_salt})) AS _salts")
     # Once stored, the hot keys have a known size, and Spark broadcasts them only if they are few.
     hot_keys = materialize(salts, "hot-keys")
 

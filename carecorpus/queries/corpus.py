@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carecorpus.constants import PAIR_KEY
-from carecorpus.operators import cleaning, profiling, sampling
+from carecorpus.operators import cleaning, grouped_split, profiling, sampling
 from carecorpus.operators.records import to_finetune_records
 from carecorpus.operators.redaction import DEFAULT_RULES, STRICT_RULES
 from carecorpus.plans import corpus
@@ -77,6 +77,29 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.stratified_split(_complete_pairs(spark, data_dir).select(*PAIR_KEY))
 
 
+def split_by_question(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The split of each complete pair, with no question in two splits; also reports the sizes."""
+    questions = _complete_pairs(spark, data_dir).drop("answer")
+    with new_run(spark, output or work_folder(spark, "question-split")) as run:
+        split = run.write_table("rows", grouped_split.split_in_groups(questions))
+        run.write_report("split_sizes", grouped_split.split_sizes(split))
+    return split
+
+
+def split_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split of each complete medical pair, with each disease keeping its share exactly."""
+    pairs = cleaning.drop_incomplete(Tables(spark, data_dir).read("medical_pairs"))
+    topics = pairs.select("row_id", "question_focus")
+    return sampling.stratified_split(topics, "question_focus", sampling.RandomOrder(["row_id"]))
+
+
+def balance_question_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete medical pair, with equally many `chosen` from every type of question."""
+    pairs = cleaning.drop_incomplete(Tables(spark, data_dir).read("medical_pairs"))
+    types, order = pairs.select("row_id", "question_type"), sampling.RandomOrder(["row_id"])
+    return sampling.balance_classes(types, order, "question_type", classes=None)
+
+
 def export_finetune_jsonl(
     spark: SparkSession, data_dir: str, timestamp: str = EXPORT_TIMESTAMP, output: str | None = None
 ) -> DataFrame:

@@ -111,3 +111,63 @@ SELECT coalesce(source, 'all') AS source, count(*) AS records,
     count(DISTINCT (question, answer)) AS unique_pairs
 FROM complete_pairs
 GROUP BY ROLLUP (complete_pairs.source)"""
+
+# The rows of a release without their split.
+ROW_OUTCOMES = f"""
+WITH {REDACTED_WITH_MENTIONS}, {_FIRST_COPIES},
+traced AS (
+    SELECT pairs.source, pairs.row_id, firsts.source AS first_source, firsts.row_id AS first_row_id
+    FROM pairs LEFT JOIN first_copies firsts USING (question, answer)
+),
+judged AS (
+    SELECT *, {_REASON},
+        CASE
+            WHEN first_source IS NULL THEN 'incomplete'
+            WHEN (source, row_id) != (first_source, first_row_id) THEN 'duplicate'
+            ELSE if({_VALID}, 'kept', 'rejected')
+        END AS status
+    FROM traced JOIN redacted USING (source, row_id)
+)
+SELECT source, row_id, status,
+    if(status = 'duplicate', first_source, NULL) AS first_source,
+    if(status = 'duplicate', first_row_id, NULL) AS first_row_id,
+    if(status = 'rejected', reason, NULL) AS reason,
+    if(status = 'kept', question, NULL) AS question,
+    if(status = 'kept', answer, NULL) AS answer
+FROM judged"""
+
+# The rows of `split_by_question` without their split.
+QUESTION_GROUPS = f"""
+WITH {PAIRS}
+SELECT source, row_id, question, count(*) OVER (PARTITION BY question) AS group_rows
+FROM complete_pairs"""
+
+
+def _apportioned(table: str, size: str, share: str, quota: str) -> str:
+    return f"""
+    SELECT * EXCLUDE (total, places), ({size}) * places // total + (
+        row_number() OVER (
+            ORDER BY ({size}) * places % total DESC, coalesce(question_focus, 'None')
+        ) <= places - sum(({size}) * places // total) OVER ()
+    )::INT AS {quota}
+    FROM (SELECT *, sum({size}) OVER () AS total, total * {share} AS places FROM {table})"""
+
+
+# How many rows of each topic `split_by_topic` puts into each split.
+TOPIC_SPLIT_SIZES = f"""
+WITH topics AS (
+    SELECT question_focus, count(*) AS size FROM medical_pairs
+    WHERE question IS NOT NULL AND answer IS NOT NULL
+    GROUP BY question_focus
+),
+trained AS ({_apportioned("topics", "size", "4 // 5", "train")}),
+validated AS ({_apportioned("trained", "size - train", "1 // 2", "validation")})
+SELECT question_focus, train::BIGINT AS train, validation::BIGINT AS validation,
+    (size - train - validation)::BIGINT AS test
+FROM validated"""
+
+# How many rows of each type `balance_question_types` chooses.
+QUESTION_TYPE_QUOTAS = """
+SELECT question_type, min(count(*)) OVER () AS quota FROM medical_pairs
+WHERE question IS NOT NULL AND answer IS NOT NULL
+GROUP BY question_type"""

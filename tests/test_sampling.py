@@ -1,13 +1,15 @@
 """Splits, balanced samples and shuffles."""
 
 from collections import Counter
-from itertools import groupby
+from itertools import accumulate, groupby
 from statistics import correlation
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from carecorpus.operators import sampling
+from carecorpus.operators.numbering import with_offsets
 from carecorpus.operators.sampling import (
     RandomOrder,
     SplitShares,
@@ -65,6 +67,60 @@ def test_the_split_equals_a_full_sort_of_each_stratum(grouped, bucket_bits):
     assert_rows(stratified_split(rows.repartition(5), "name", order), expected)
 
 
+def test_ten_thousand_strata_split_as_a_full_sort_does(grouped, monkeypatch, no_broadcasts):
+    sizes = {f"topic {n}": 1 + n % 7 for n in range(10_000)} | {"hot": 20_000, None: 5}
+    rows, cuts = grouped(sizes).repartition(5), SplitShares().cuts(sizes)
+    in_order = BY_ID.place(rows, "split").orderBy("name", "_place").select("id", "name").collect()
+    expected = [
+        (row.id, name, ("train", "validation", "test")[sum(rank >= cut for cut in cuts[name])])
+        for name, stratum in groupby(in_order, lambda row: row.name)
+        for rank, row in enumerate(stratum)
+    ]
+    fetched, collect = [], type(rows).collect
+
+    def watched(df):
+        fetched.append(collect(df))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(rows), "collect", watched)
+    assert_rows(stratified_split(rows, "name", BY_ID), expected)
+    assert sum(map(len, fetched)) < 2 * sampling.FEW_STRATA
+
+
+@pytest.mark.parametrize(
+    ("classes", "cap", "quota"), [(None, None, 3), (["a", None], 4, 4), (["a", "absent"], None, 0)]
+)
+def test_thresholds_in_a_table_choose_the_same_rows(grouped, monkeypatch, classes, cap, quota):
+    rows = grouped({"a": 500, "b": 3, None: 7})
+    expected = rows_of(balance_classes(rows, BY_ID, "name", classes, cap))
+    assert {row[2] for row in expected} == {quota}
+    monkeypatch.setattr(sampling, "FEW_STRATA", 0)
+    assert rows_of(balance_classes(rows, BY_ID, "name", classes, cap)) == expected
+
+
+def test_ten_thousand_classes_are_balanced(spark):
+    rows = spark.range(75_000).selectExpr("id", "if(id < 45000, id % 10000, 0) AS name")
+    chosen = balance_classes(rows, BY_ID, "name", classes=None).where("chosen")
+    assert Counter(rows_of(chosen, "name")) == {(name,): 4 for name in range(10_000)}
+
+
+def test_offsets_run_on_across_ranges(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(500).selectExpr("id", "id % 3 AS size").repartition(4)
+    offsets = rows_of(with_offsets(rows, ["id"], "offset", "size"), "id", "offset")
+    assert offsets == list(zip(range(500), accumulate((n % 3 for n in range(500)), initial=0)))
+
+
+def test_the_stored_topics_and_question_types_get_the_sizes_of_their_sql(spark, data_dir):
+    sizes = corpus.split_by_topic(spark, data_dir).groupBy("question_focus")
+    by_split = sizes.pivot("split", ["train", "validation", "test"]).count().fillna(0)
+    assert_rows(by_split, rows_of(run_sql(corpus_sql.TOPIC_SPLIT_SIZES, data_dir)))
+    chosen = corpus.balance_question_types(spark, data_dir).where("chosen")
+    quotas = run_sql(corpus_sql.QUESTION_TYPE_QUOTAS, data_dir)
+    assert_rows(chosen.groupBy("question_type").count(), rows_of(quotas))
+
+
 def test_no_rows_split_into_none(grouped):
     assert stratified_split(grouped({}), "name", BY_ID).count() == 0
 
