@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from carecorpus.constants import PAIR_KEY, SOURCES, TEXT_FIELDS
-from carecorpus.frames import compute_once
+from carecorpus.frames import aggregate, compute_once
 from carecorpus.functions.batches import map_batches, once_per_worker
 from carecorpus.functions.spans import CONTEXT_RADIUS, make_span
 from carecorpus.functions.sql import Sql, identifier, literal
@@ -16,11 +16,12 @@ from carecorpus.models import Encoder, Model, Tagger
 from carecorpus.operators import context
 from carecorpus.operators.cleaning import source_rank
 from carecorpus.operators.mentions import cut_windows, prepare_for_cutting
+from carecorpus.operators.numbering import with_offsets
 from carecorpus.operators.redaction import by_field
 from carecorpus.policy import Prototype
+from carecorpus.storage import materialize
 
-MENTION_IDS_PER_TEXT = 2**20
-
+_TEXT_KEY = [*PAIR_KEY, "field"]
 _TAGS_TYPE = "array<array<struct<start_char:int, end_char:int, label:string, best:array<double>>>>"
 _ARROW_TAGS_TYPE = pa.list_(
     pa.struct(
@@ -74,19 +75,21 @@ def tag_entities(
 ) -> DataFrame:
     """A mention table for all questions and answers, with each window's vector and `context`.
 
-    The prototypes are embedded by the same encoder, by default hashed word counts. `mention_id` is
-    unique, the same on every run, and rises in order of detection within a text. An error in either
-    model fails the job, because an untagged text would be released unredacted.
+    The prototypes are embedded by the same encoder, by default hashed word counts. `mention_id`
+    counts from 1 in order of source, row, field and detection, whatever the row ids. The models run
+    once, right away. An error in either fails the job, as an untagged text would stay unredacted.
     """
     per_text = with_tags(pairs, tagger).selectExpr("*", f"explode({by_field()}) AS (field, text)")
-    texts = [*PAIR_KEY, "field", "blocks", "text_length"]
+    texts = [*_TEXT_KEY, "blocks", "text_length"]
     per_tag = prepare_for_cutting(per_text).selectExpr(*texts, "posexplode(tags[field])")
-    mentions = per_tag.selectExpr(f"{_mention_id(sources)} AS mention_id", *texts, "col.*")
+    mentions = per_tag.selectExpr(*texts, "pos", "col.*")
     embedded = context.embed_text(cut_windows(mentions), "window_text", "context_vector", encoder)
     examples = context.embed_prototypes(pairs.sparkSession, prototypes, encoder)
     classified = context.classify_context(embedded, examples, threshold=_threshold(encoder))
-    span = "field", "start_char", "end_char", "label"
-    return classified.select("mention_id", *PAIR_KEY, *span, "context_vector", "context")
+    columns = *_TEXT_KEY, "start_char", "end_char", "label", "context_vector", "context"
+    found = materialize(classified.select(*columns, "pos"), "mentions")
+    numbered = found.join(_earlier_mentions(found, sources), _TEXT_KEY)
+    return numbered.selectExpr("earlier + pos + 1 AS mention_id", *columns)
 
 
 def attach_tagged_entities(
@@ -116,8 +119,8 @@ def _threshold(encoder: Model[Encoder] | None) -> float:
     return context.ENCODER_THRESHOLD if encoder else context.WORD_COUNT_THRESHOLD
 
 
-def _mention_id(sources: Sequence[str]) -> Sql:
-    text = f"(row_id * {len(sources)} + {source_rank(sources)}) * 2 + int(field = 'answer')"
-    refusal = literal(f"A text has more than {MENTION_IDS_PER_TEXT:,} tags")
-    within = f"if(pos < {MENTION_IDS_PER_TEXT}, pos, raise_error({refusal}))"
-    return f"({text}) * {MENTION_IDS_PER_TEXT} + {within}"
+def _earlier_mentions(found: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """Each text with a mention, and how many mentions all `earlier` texts have."""
+    counts = aggregate(found, _TEXT_KEY, mentions="max(pos) + 1")
+    ranked = derive(counts, source_rank=source_rank(sources), is_answer="field = 'answer'")
+    return with_offsets(ranked, ["source_rank", "row_id", "is_answer"], "earlier", "mentions")

@@ -121,8 +121,8 @@ def test_a_callers_models_tag_and_redact(pairs_of):
     assert_rows(
         tag_entities(pairs, tagger, PROTOTYPES, encoder, ["s"]),
         [
-            (2 * 2**20, "s", 1, "question", 12, 15, "PERSON", [0.0, 1.0, 0.5], "personal"),
-            (3 * 2**20, "s", 1, "answer", 4, 7, "PERSON", [1.0, 0.0, 0.5], "medical"),
+            (1, "s", 1, "question", 12, 15, "PERSON", [0.0, 1.0, 0.5], "personal"),
+            (2, "s", 1, "answer", 4, 7, "PERSON", [1.0, 0.0, 0.5], "medical"),
         ],
     )
     by_hashed_words = tag_entities(pairs, tagger, PROTOTYPES, sources=["s"])
@@ -135,6 +135,17 @@ def test_a_callers_models_tag_and_redact(pairs_of):
         )
 
 
+def test_mentions_are_numbered_in_order_whatever_the_row_ids(pairs_of):
+    row_ids = [-(2**63), -1, *range(40), 2**41, 2**63 - 1]
+    keys = [(source, row_id) for source in ("mentalchat", "medquad") for row_id in row_ids]
+    pairs = pairs_of([(*key, "Mr Lee in Oslo, Mr Kim", "Dr Roe") for key in reversed(keys)])
+    mentions = tag_entities(pairs.repartition(3), CUE_TAGGER, PROTOTYPES)
+    as_detected = [("question", 3), ("question", 19), ("question", 10), ("answer", 3)]
+    expected = [(*key, *place) for key in keys for place in as_detected]
+    columns = "mention_id", "source", "row_id", "field", "start_char"
+    assert rows_of(mentions, *columns) == [(n, *row) for n, row in enumerate(expected, start=1)]
+
+
 def test_an_encoder_of_changing_width_fails_clearly(pairs_of):
     tagger = Model(lambda: lambda texts: [[(0, 3, "PERSON")] for _ in texts])
     encoder = Model(lambda: lambda texts: [[1.0] * (2 + ("Kim" in text)) for text in texts])
