@@ -1,10 +1,13 @@
 """Unicode-aware regular expressions for Spark's JVM regex functions."""
 
 import re
+from functools import lru_cache, partial
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
+from carecorpus.functions.backtracking import ALPHABET, ambiguous_repeat
+
 # U+10000 is a letter anyway. Naming it makes Java look behind by code points instead of UTF-16
 # units, so that letters beyond the basic plane count as word characters there too.
 _WORD_CHARACTERS = "\\p{L}\\p{N}_\U00010000"
@@ -45,3 +48,17 @@ def pattern_problem(spark: SparkSession, pattern: str) -> str | None:
             if not matcher.group():
                 return "Matches empty text"
     return None
+
+
+def pattern_hazard(spark: SparkSession, pattern: str) -> str | None:
+    """Why a valid pattern could take exponential time on some text, or None. No text is scanned."""
+    found = ambiguous_repeat(pattern, partial(_matching_characters, spark))
+    return found and f"The repeat {found.repeat} can match {found.text!r} in several ways"
+
+
+@lru_cache
+def _matching_characters(spark: SparkSession, atom: str) -> int:
+    """The JVM says what a class or an escape matches, ignoring case as the scans do."""
+    compiled = spark._jvm.java.util.regex.Pattern.compile(unicode_regex(atom, "i"))
+    others = set(compiled.matcher(ALPHABET).replaceAll(""))
+    return int("".join("10"[character in others] for character in reversed(ALPHABET)), 2)

@@ -1,5 +1,6 @@
 """Reports on de-identification. They hold offsets, labels and counts, never the removed values."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,12 @@ from pyspark.sql import DataFrame
 from carecorpus.constants import PAIR_KEY
 from carecorpus.frames import aggregate, compute_once, derive, small_table
 from carecorpus.functions.identifiers import count_identifiers
+from carecorpus.functions.regex import pattern_hazard, pattern_problem
+from carecorpus.functions.sql import lookup
 from carecorpus.lexicons import IDENTIFIER_PATTERNS
-from carecorpus.operators.redaction import span_rows, usable_patterns
+from carecorpus.operators.redaction import span_rows
+
+log = logging.getLogger(__name__)
 
 SPAN_COLUMNS = (*PAIR_KEY, "field", "start_char", "end_char", "label")
 
@@ -73,9 +78,23 @@ def pattern_coverage(
 ) -> DataFrame:
     """Per pattern, whether it is `valid` and how many `matches`, texts and rows it hits.
 
-    An invalid pattern is left out of the scan and has null counts.
+    An invalid or unsafe pattern is logged, is left out of the scan and has null counts.
+    """
+    return vet_patterns(pairs, patterns).drop("safe", "problem")
+
+
+def vet_patterns(pairs: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+    """`pattern_coverage`, with whether each valid pattern is `safe` to run, and any `problem`.
+
+    Patterns are judged before the first text is read.
     """
-    usable = usable_patterns(pairs.sparkSession, patterns)
+    spark = pairs.sparkSession
+    invalid = {label: why for label, it in patterns.items() if (why := pattern_problem(spark, it))}
+    valid = {label: pattern for label, pattern in patterns.items() if label not in invalid}
+    unsafe = {label: why for label, it in valid.items() if (why := pattern_hazard(spark, it))}
+    for label, problem in (invalid | unsafe).items():
+        log.warning("Identifier pattern %s is left out: %s", label, problem)
+    usable = {label: pattern for label, pattern in valid.items() if label not in unsafe}
     by_text = f"transform(array(question, answer), text -> {count_identifiers('text', usable)})"
     hits = compute_once(pairs, hits=f"flatten({by_text})").selectExpr("hits", "posexplode(hits)")
     counted = hits.selectExpr(
@@ -86,16 +105,18 @@ def pattern_coverage(
         "int(array_position(hits.label, col.label) = pos + 1) AS rows",
     )
     baselines = [
-        (label, True, 0, 0, 0) if label in usable else (label, False, None, None, None)
+        (label, True, 0, 0, 0) if label in usable else (label, label in valid, None, None, None)
         for label in patterns
     ]
-    return aggregate(
-        counted.union(small_table(pairs.sparkSession, baselines, counted.schema)),
+    coverage = aggregate(
+        counted.union(small_table(spark, baselines, counted.schema)),
         by=["label", "valid"],
         matches="sum(matches)",
         texts_hit="sum(texts)",
         rows_hit="sum(rows)",
     )
+    problem = f"string({lookup(invalid | unsafe, 'label')})"
+    return derive(coverage, safe="if(valid, matches IS NOT NULL, NULL)", problem=problem)
 
 
 def _span_history(planned: DataFrame) -> DataFrame:
