@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from carecorpus import lexicons
 from carecorpus.functions.regex import unicode_regex
 from carecorpus.functions.sql import Sql, is_one_of
-from carecorpus.functions.text import contains_any, has_match, strip
-from carecorpus.policy import ProtectedNames
+from carecorpus.functions.text import contains_any, has_match
+from carecorpus.protected_names import ORGANIZATION, PLACE, TERM, Protected, listed_form
 
 
 @dataclass(frozen=True)
@@ -17,22 +17,22 @@ class EntityRules:
     text: Sql
     window: Sql
     context: Sql
-    protected: ProtectedNames
+    protected: Protected
 
     def is_medical_term(self) -> Sql:
         """A listed term, a disease name or a dosage."""
         shaped = has_match(self._name(), unicode_regex("|".join(lexicons.MEDICAL_TERM_PATTERNS)))
-        return f"({is_one_of(self._name(), self.protected.terms)} OR {shaped})"
+        return f"({self.protected.lists(TERM, self._name())} OR {shaped})"
 
     def is_medical_organization(self) -> Sql:
         """A listed organisation, or one with a medical name in a medical context."""
-        listed = is_one_of(self._name(), self.protected.organizations)
+        listed = self.protected.lists(ORGANIZATION, self._name())
         named_medical = contains_any(self._name(), lexicons.ORGANIZATION_KEYWORDS)
         return f"({listed} OR ({self.context} = 'medical' AND {named_medical}))"
 
     def is_place_of_care(self) -> Sql:
         """A listed place in a medical context, or any place next to a medical institution."""
-        listed = is_one_of(self._name(), self.protected.places)
+        listed = self.protected.lists(PLACE, self._name())
         near_institution = contains_any(f"lower({self.window})", lexicons.CARE_PLACE_CUES)
         return f"(({self.context} = 'medical' AND {listed}) OR {near_institution})"
 
@@ -63,4 +63,4 @@ class EntityRules:
         END"""
 
     def _name(self) -> Sql:
-        return f"lower({strip(self.text)})"
+        return listed_form(self.text)

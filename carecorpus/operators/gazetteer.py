@@ -16,12 +16,14 @@ from carecorpus.frames import compute_once, derive
 from carecorpus.functions.batches import DEFAULT_BATCH_ROWS
 from carecorpus.functions.regex import NON_WORD, WORD
 from carecorpus.functions.spans import make_span, text_between
-from carecorpus.functions.sql import literal
+from carecorpus.functions.sql import is_one_of, literal
 from carecorpus.functions.text import fold_case, has_match
+from carecorpus.lexicons import CLINICAL_LABELS
 from carecorpus.models import Model, Tagger
 from carecorpus.operators.mentions import prepare_for_cutting
 from carecorpus.operators.redaction import attach_entities, text_rows
 from carecorpus.operators.tagging import with_tags
+from carecorpus.protected_names import TERM, listed_form
 
 # An automaton over this many characters takes about 200 MB in each Python worker.
 MAX_BROADCAST_CHARS = 4_000_000
@@ -55,6 +57,16 @@ def attach_gazetteer_entities(
     return compute_once(with_tags(pairs, tagger, fold_case), entities=entities).drop("tags")
 
 
+def clinical_terms(gazetteer: DataFrame) -> DataFrame:
+    """The diseases and chemicals as `(kind, content)` rows for a `ProtectedTable`.
+
+    That keeps them in the text even where a tagger takes a drug for a person or a product.
+    """
+    clinical = gazetteer.where(is_one_of("label", CLINICAL_LABELS))
+    terms = clinical.selectExpr(f"{literal(TERM)} AS kind", f"{listed_form('term')} AS content")
+    return terms.where("content != ''")
+
+
 def _load_term_tagger(labels_by_term: Mapping[str, Sequence[str]]) -> Tagger:
     automaton = ahocorasick.Automaton()
     for term, labels in labels_by_term.items():

@@ -1,6 +1,5 @@
 """Bring a table of tagged entity mentions together with the texts that they point to."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,11 +17,10 @@ from carecorpus.functions.spans import (
 )
 from carecorpus.functions.sql import is_one_of
 from carecorpus.lexicons import CLINICAL_LABELS
-from carecorpus.operators.cleaning import drop_incomplete, first_copies, with_lengths
+from carecorpus.operators.cleaning import drop_incomplete, with_lengths
 from carecorpus.operators.redaction import attach_entities, text_rows
 from carecorpus.operators.skew import keep_greatest, salted_join
-from carecorpus.policy import ProtectedNames
-from carecorpus.storage import materialize
+from carecorpus.protected_names import LISTED, Protected
 
 _TEXT_KEY = [*PAIR_KEY, "field"]
 _WELL_FORMED = "start_char >= 0 AND start_char < end_char"
@@ -64,16 +62,16 @@ def mention_windows(
     return cut_windows(salted_join(mentions, texts, _TEXT_KEY, "struct(*)"), radius)
 
 
-def flag_mentions(windows: DataFrame, protected: ProtectedNames) -> DataFrame:
+def flag_mentions(windows: DataFrame, protected: Protected) -> DataFrame:
     """Add what the redaction rules make of each window with a `context`, whatever its label."""
     entity = EntityRules("span_text", "window_text", "context", protected)
     return derive(
-        windows,
+        protected.look_up(windows, "array(span_text)", ["mention_id"]),
         protected_term=entity.is_medical_term(),
         protected_org=entity.is_medical_organization(),
         protected_place=entity.is_place_of_care(),
         is_name=entity.is_person_name(),
-    )
+    ).drop(LISTED)
 
 
 @dataclass(frozen=True)
@@ -85,12 +83,11 @@ class StoredMentions:
     def __call__(self, pairs: DataFrame) -> DataFrame:
         return attach_mentions(pairs, self.mentions)
 
-    def on_first_copies(self, pairs: DataFrame, sources: Sequence[str]) -> DataFrame:
-        """The first row of each distinct complete pair, with its `entities`.
+    def on_first_copies(self, pairs: DataFrame, firsts: DataFrame) -> DataFrame:
+        """The pairs that a stored table of `first_copies` names, with their `entities`.
 
         Both are settled on keys and lengths, so the texts move once, to meet the result.
         """
-        firsts = materialize(first_copies(pairs, sources), "first-copies")
         tagged = attach_entities(firsts.select(*PAIR_KEY), _contenders(self.mentions, firsts))
         return drop_incomplete(pairs).join(tagged, list(PAIR_KEY))
 

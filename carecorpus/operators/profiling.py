@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from carecorpus.constants import DOMAINS, SOURCES, TEXT_FIELDS
 from carecorpus.frames import aggregate, derive, small_table
-from carecorpus.functions.sql import literal
+from carecorpus.functions.sql import Sql, literal
 from carecorpus.functions.text import digest
 from carecorpus.operators.cleaning import (
     IS_COMPLETE,
@@ -90,6 +90,28 @@ def cleaning_funnel(
     return _with_total(per_source, sources, totals)
 
 
+def count_arrivals(rows: DataFrame, is_complete: Sql = IS_COMPLETE) -> DataFrame:
+    """Per source, the rows `loaded` and the `complete` ones."""
+    return aggregate(rows, ["source"], loaded="count(*)", complete=f"count_if({is_complete})")
+
+
+def cleaning_counts(
+    arrivals: DataFrame, cleaned: DataFrame, sources: Sequence[str] = SOURCES
+) -> DataFrame:
+    """The figures of `cleaning_funnel`, from `count_arrivals` and the pairs cleaned before."""
+    survivors = aggregate(cleaned, ["source"], firsts="count(*)", valid="count_if(valid)")
+    steps = "loaded", "complete", "firsts", "valid"
+    loaded, complete, firsts, valid = (f"coalesce(sum({step}), 0)" for step in steps)
+    figures = {
+        "loaded": loaded,
+        "incomplete": f"{loaded} - {complete}",
+        "duplicate": f"{complete} - {firsts}",
+        "rejected": f"{firsts} - {valid}",
+        "kept": valid,
+    }
+    return _with_total(arrivals.unionByName(survivors, allowMissingColumns=True), sources, figures)
+
+
 def approx_distinct_texts(
     pairs: DataFrame, sources: Sequence[str] = SOURCES, sketch_bits: int = 15
 ) -> DataFrame:

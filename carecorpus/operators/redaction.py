@@ -6,8 +6,8 @@ The steps pass spans along in map columns from a text's field name to its spans:
 - `matches` holds every match of the identifier patterns;
 - `spans` holds the disjoint spans chosen from both, and later their placeholders.
 
-No step shuffles or leaves the JVM. None catches errors either: a text that cannot be redacted
-fails the job instead of being passed on.
+No step leaves the JVM, and none shuffles unless the protected names are a table. None catches
+errors either: a text that cannot be redacted fails the job instead of being passed on.
 """
 
 import logging
@@ -20,7 +20,7 @@ from carecorpus.constants import PAIR_KEY, TEXT_FIELDS
 from carecorpus.frames import aggregate, compute_once, derive
 from carecorpus.functions.entity_rules import EntityRules
 from carecorpus.functions.identifiers import find_identifiers
-from carecorpus.functions.regex import pattern_problem
+from carecorpus.functions.regex import pattern_hazard, pattern_problem
 from carecorpus.functions.spans import (
     CONTEXT_RADIUS,
     NO_SPANS,
@@ -36,7 +36,7 @@ from carecorpus.functions.spans import (
 )
 from carecorpus.functions.sql import Sql, bind, identifier, literal, lookup
 from carecorpus.lexicons import IDENTIFIER_PATTERNS, STRICT_IDENTIFIER_PATTERNS
-from carecorpus.policy import ProtectedNames
+from carecorpus.protected_names import LISTED, Protected, ProtectedNames
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ class RedactionRules:
     """
 
     patterns: Mapping[str, str] = field(default_factory=IDENTIFIER_PATTERNS.copy)
-    protected: ProtectedNames = ProtectedNames()
+    protected: Protected = ProtectedNames()
     cover_every_match: bool = False
     radius: int = CONTEXT_RADIUS
 
@@ -65,11 +65,16 @@ STRICT_RULES = RedactionRules(STRICT_IDENTIFIER_PATTERNS, cover_every_match=True
 
 
 def usable_patterns(spark: SparkSession, patterns: Mapping[str, str]) -> dict[str, str]:
-    """The valid patterns in their given order; each of the others is logged."""
+    """The valid patterns in their given order; each of the others is logged.
+
+    A valid pattern that could stall a task is refused. Leaving it out would release its matches.
+    """
     usable = {}
     for label, pattern in patterns.items():
         if problem := pattern_problem(spark, pattern):
             log.warning("Identifier pattern %s is left out: %s", label, problem)
+        elif hazard := pattern_hazard(spark, pattern):
+            raise ValueError(f"Identifier pattern {label} is unsafe: {hazard}")
         else:
             usable[label] = pattern
     return usable
@@ -133,7 +138,9 @@ def decide_redactions(
         return entity.needs_redaction("span.label", rules.patterns)
 
     decided = f"if({bind(_SPAN_TEXT, needs_redaction)}, {_with_placeholder(rules)}, span)"
-    return compute_once(df, spans=_for_each_span("spans", fields, decided))
+    texts = f"flatten(map_values({_for_each_span('spans', fields, _SPAN_TEXT)}))"
+    prepared = rules.protected.look_up(df, texts, PAIR_KEY)
+    return compute_once(prepared, spans=_for_each_span("spans", fields, decided)).drop(LISTED)
 
 
 def plan_redactions(

@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from carecorpus.constants import DEFAULT_SEED, PAIR_KEY, SOURCES, TEXT_FIELDS
 from carecorpus.frames import derive
@@ -12,11 +13,13 @@ from carecorpus.operators.audit import redaction_audit
 from carecorpus.operators.cleaning import (
     LengthBounds,
     dedup_keep_first,
+    first_copies,
     rejected_pairs,
     validate_pairs,
 )
+from carecorpus.operators.grouped_split import split_in_groups, split_sizes
 from carecorpus.operators.mentions import StoredMentions
-from carecorpus.operators.profiling import corpus_stats
+from carecorpus.operators.profiling import cleaning_counts, corpus_stats, count_arrivals
 from carecorpus.operators.records import to_finetune_records
 from carecorpus.operators.redaction import (
     DEFAULT_RULES,
@@ -28,6 +31,7 @@ from carecorpus.operators.redaction import (
 from carecorpus.operators.sampling import RandomOrder, SplitShares, stratified_split
 from carecorpus.session import run_together
 from carecorpus.sources.sinks import Run, current_timestamp, new_run
+from carecorpus.stages import Inputs, Stages
 from carecorpus.storage import materialize
 
 EntitySource = Callable[[DataFrame], DataFrame]
@@ -36,27 +40,34 @@ EntitySource = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class CorpusSettings:
-    """The choices of corpus preparation. `sources` is in order of precedence for repeated pairs."""
+    """The choices of corpus preparation. `sources` is in order of precedence for repeated pairs.
+
+    With `by_question`, equal redacted questions share a split, at the cost of a shuffle.
+    """
 
     sources: Sequence[str] = SOURCES
     rules: RedactionRules = DEFAULT_RULES
     bounds: LengthBounds = LengthBounds()
     shares: SplitShares = SplitShares()
     seed: int = DEFAULT_SEED
+    by_question: bool = False
 
 
 def clean_pairs(
     pairs: DataFrame,
     entities: EntitySource | None = None,
     settings: CorpusSettings = CorpusSettings(),
+    firsts: DataFrame | None = None,
 ) -> DataFrame:
     """The distinct complete pairs, redacted and marked `valid` or not, with their redacted `spans`.
 
     Copies go first, so that each text is redacted once. Lengths are checked last, on the texts
-    that will be released.
+    that will be released. A stored table of the `first_copies` can save a scan.
     """
     if isinstance(entities, StoredMentions):
-        tagged = entities.on_first_copies(pairs, settings.sources)
+        if firsts is None:
+            firsts = materialize(first_copies(pairs, settings.sources), "first-copies")
+        tagged = entities.on_first_copies(pairs, firsts)
     else:
         distinct = dedup_keep_first(pairs, settings.sources).drop("copies")
         tagged = entities(distinct) if entities else distinct
@@ -70,33 +81,81 @@ def prepare_corpus(
     entities: EntitySource | None = None,
     settings: CorpusSettings = CorpusSettings(),
     timestamp: str | None = None,
+    inputs: Inputs | None = None,
 ) -> DataFrame:
-    """Write `records`, `csv`, `statistics`, `rejected` and `audit`; return the kept, split pairs.
+    """Write `records`, `csv`, `statistics`, `counts`, `rejected` and `audit`; return the split.
+
+    Invalid identifier patterns are reported and left out; the job stops if none is left, or if one
+    is unsafe. Only redacted text is ever written, also to the shared folder.
 
-    Invalid identifier patterns are reported and left out; the job stops if none is left. Only
-    redacted text is ever written, also to the shared folder.
+    Given the `inputs` behind `pairs` and `entities`, the redacted pairs are kept in the output
+    folder. A later run continues from them if those inputs, the rules and the bounds are the same.
     """
     spark = pairs.sparkSession
-    timestamp = timestamp or current_timestamp()
-    patterns = usable_patterns(spark, settings.rules.patterns)
-    if not patterns:
-        raise ValueError("None of the identifier patterns is valid")
-    invalid_patterns = [label for label in settings.rules.patterns if label not in patterns]
-    settings = replace(settings, rules=replace(settings.rules, patterns=patterns))
-
-    cleaned = materialize(clean_pairs(pairs, entities, settings), "cleaned-pairs")
-    kept = cleaned.where("valid").select(*PAIR_KEY, *TEXT_FIELDS)
-    split = stratified_split(kept, "source", RandomOrder(PAIR_KEY, settings.seed), settings.shares)
+    job = CorpusJob.start(spark, output, settings, inputs)
+    cleaned, arrivals = run_together(
+        spark,
+        lambda: job.stages.table("cleaned", lambda: clean_pairs(pairs, entities, job.settings)),
+        lambda: job.stages.table("arrivals", lambda: count_arrivals(pairs)),
+    )
     with new_run(spark, output) as run:
-        run_together(
-            spark,
-            lambda: run.write_records(to_finetune_records(split, timestamp)),
-            lambda: run.write_csv(split),
-            lambda: write_statistics(run, kept, timestamp, settings.sources, invalid_patterns),
+        return job.write(cleaned, arrivals, run, run, timestamp)
+
+
+@dataclass(frozen=True)
+class CorpusJob:
+    """Settings with only their valid patterns, and the stages that redaction under them shares."""
+
+    settings: CorpusSettings
+    invalid_patterns: Sequence[str]
+    stages: Stages
+
+    @classmethod
+    def start(
+        cls, spark: SparkSession, output: str, settings: CorpusSettings, inputs: Inputs | None
+    ) -> Self:
+        """Check the patterns and find the stages. How the pairs are split has no part in those."""
+        patterns = usable_patterns(spark, settings.rules.patterns)
+        if not patterns:
+            raise ValueError("None of the identifier patterns is valid")
+        invalid_patterns = [label for label in settings.rules.patterns if label not in patterns]
+        rules = replace(settings.rules, patterns=patterns)
+        cleaning = Inputs(choices=[list(settings.sources), rules, settings.bounds])
+        stages = Stages.of(spark, output, inputs and inputs + cleaning)
+        return cls(replace(settings, rules=rules), invalid_patterns, stages)
+
+    def write(
+        self, cleaned: DataFrame, arrivals: DataFrame, run: Run, export: Run, timestamp: str | None
+    ) -> DataFrame:
+        """Split the valid pairs, write both exports and the run's reports, and return the split."""
+        settings, sources = self.settings, self.settings.sources
+        timestamp = timestamp or current_timestamp()
+        kept = cleaned.where("valid").select(*PAIR_KEY, *TEXT_FIELDS)
+
+        def split_and_export() -> DataFrame:
+            if settings.by_question:
+                grouped = split_in_groups(kept, seed=settings.seed, shares=settings.shares)
+                split = materialize(grouped.drop("group_rows"), "split-pairs")
+                run.write_report("split_sizes", split_sizes(split, shares=settings.shares))
+            else:
+                order = RandomOrder(PAIR_KEY, settings.seed)
+                split = stratified_split(kept, "source", order, settings.shares)
+            run_together(
+                run.spark,
+                lambda: export.write_records(to_finetune_records(split, timestamp)),
+                lambda: export.write_csv(split),
+            )
+            return split
+
+        split, *_ = run_together(
+            run.spark,
+            split_and_export,
+            lambda: write_statistics(run, kept, timestamp, sources, self.invalid_patterns),
+            lambda: run.write_report("counts", cleaning_counts(arrivals, cleaned, sources)),
             lambda: run.write_report("rejected", rejected_pairs(cleaned)),
             lambda: run.write_table("audit", redaction_audit(cleaned)),
         )
-    return split
+        return split
 
 
 def write_statistics(

@@ -9,20 +9,13 @@ from pyspark.sql import DataFrame
 
 from carecorpus.constants import DOMAINS
 from carecorpus.frames import collect_bounded
+from carecorpus.functions.sql import is_one_of
+from carecorpus.protected_names import KINDS, Protected, ProtectedNames, ProtectedTable
 
 MAX_POLICY_ENTRIES = 10_000
 MAX_PROTOTYPES = 1_000
 
 
-@dataclass(frozen=True)
-class ProtectedNames:
-    """Lower-case medical terms, organisations and places that survive redaction."""
-
-    terms: tuple[str, ...] = ()
-    organizations: tuple[str, ...] = ()
-    places: tuple[str, ...] = ()
-
-
 @dataclass(frozen=True)
 class SitePolicy:
     """Every text that the jobs put into prompts, training answers and responses."""
@@ -37,12 +30,19 @@ class SitePolicy:
     crisis_resources: tuple[str, ...]
     disclaimers: tuple[str, ...]
     rubric: str
-    protected: ProtectedNames = ProtectedNames()
+    protected: Protected = ProtectedNames()
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
-        """Load `(entry_name, kind, content)` rows; list entries are named `kind_1`, `kind_2`..."""
-        entries = collect_bounded(table, MAX_POLICY_ENTRIES, "The policy table")
+        """Load `(entry_name, kind, content)` rows; list entries are named `kind_1`, `kind_2`...
+
+        There may be any number of protected names. Beyond `MAX_POLICY_ENTRIES` they stay a table.
+        """
+        entries, many_names = table.take(MAX_POLICY_ENTRIES + 1), None
+        if len(entries) > MAX_POLICY_ENTRIES:
+            wording = table.where(f"NOT {is_one_of('kind', KINDS)}")
+            entries = collect_bounded(wording, MAX_POLICY_ENTRIES, "The policy's wording")
+            many_names = ProtectedTable.of(table)
         entries.sort(key=lambda entry: (len(entry["entry_name"]), entry["entry_name"]))
         contents = defaultdict(list)
         for entry in entries:
@@ -64,11 +64,7 @@ class SitePolicy:
             crisis_resources=tuple(contents["crisis_resource"]),
             disclaimers=required("disclaimer"),
             rubric=required("rubric")[0],
-            protected=ProtectedNames(
-                terms=tuple(contents["protected_term"]),
-                organizations=tuple(contents["protected_org"]),
-                places=tuple(contents["protected_place"]),
-            ),
+            protected=many_names or ProtectedNames(*(tuple(contents[kind]) for kind in KINDS)),
         )
 
 

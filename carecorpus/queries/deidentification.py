@@ -11,16 +11,22 @@ from carecorpus.lexicons import IDENTIFIER_PATTERNS
 from carecorpus.models import CUE_TAGGER, Encoder, Model, Tagger
 from carecorpus.operators import audit, context, mentions, redaction
 from carecorpus.operators.audit import SPAN_COLUMNS
-from carecorpus.operators.gazetteer import attach_gazetteer_entities
+from carecorpus.operators.gazetteer import attach_gazetteer_entities, clinical_terms
 from carecorpus.operators.tagging import attach_tagged_entities, tag_entities
 from carecorpus.plans.corpus import EntitySource
 from carecorpus.policy import SitePolicy
+from carecorpus.protected_names import ProtectedTable
 from carecorpus.sources.sinks import new_run
 from carecorpus.sources.tables import Tables
 from carecorpus.storage import work_folder
 
 # The default patterns and a malformed one, which shows how the report treats a mistake.
 CANDIDATE_PATTERNS = IDENTIFIER_PATTERNS | {"BROKEN": r"(\d{3}"}
+# Two ways to write a long run of digit groups: one that could stall a task, and one that cannot.
+VETTED_PATTERNS = CANDIDATE_PATTERNS | {
+    "LOOSE_NUMBER": r"\b(?:\d+-?){3,}\b",
+    "GROUPED_NUMBER": r"\b\d+(?:-\d+){2,}\b",
+}
 
 
 def site_rules(policy: SitePolicy) -> redaction.RedactionRules:
@@ -46,6 +52,13 @@ def pattern_coverage(
     return audit.pattern_coverage(Tables(spark, data_dir).pairs(spread=True), patterns)
 
 
+def vet_patterns(
+    spark: SparkSession, data_dir: str, patterns: Mapping[str, str] = VETTED_PATTERNS
+) -> DataFrame:
+    """As `pattern_coverage`, with whether each pattern is safe to run, and what is wrong if not."""
+    return audit.vet_patterns(Tables(spark, data_dir).pairs(spread=True), patterns)
+
+
 def gazetteer_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a gazetteer term, with its offsets and its text."""
     return redaction.span_texts(_with_gazetteer_entities(Tables(spark, data_dir)), "entities")
@@ -128,6 +141,16 @@ def deidentify_pairs_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _redacted_pairs(redaction.deidentify(tagged, rules))
 
 
+def deidentify_with_glossary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As `deidentify_pairs`, but every disease and chemical of the gazetteer is protected too."""
+    tables = Tables(spark, data_dir)
+    listed = tables.read("policy_texts").select("kind", "content")
+    glossary = ProtectedTable.of(listed.union(clinical_terms(tables.read("gazetteer"))))
+    tagged = tables.pairs(spread=True).transform(stored_entities(tables))
+    rules = redaction.RedactionRules(protected=glossary)
+    return _redacted_pairs(redaction.deidentify(tagged, rules))
+
+
 def redact_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All source rows, redacted by patterns alone."""
     return _redacted_pairs(redaction.deidentify(Tables(spark, data_dir).pairs(spread=True)))

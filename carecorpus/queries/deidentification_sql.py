@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from carecorpus import lexicons
+from carecorpus.queries.deidentification import VETTED_PATTERNS
 from carecorpus.queries.shared_sql import (
     NON_WORD,
     PAIRS,
@@ -81,7 +82,8 @@ def _has_medical_shape(text: str) -> str:
 _UNPIVOTED = "texts AS MATERIALIZED (FROM pairs UNPIVOT (text FOR field IN (question, answer)))"
 _TEXTS = f"{PAIRS}, {_UNPIVOTED}"
 
-_MATCHES = _matches(lexicons.IDENTIFIER_PATTERNS)
+# Defines `matches` from `texts`.
+MATCHES = _matches(lexicons.IDENTIFIER_PATTERNS)
 
 _BEST_COSINES = """
     round(max(cosine) FILTER (context_class = 'medical'), 12) AS medical_similarity,
@@ -239,11 +241,11 @@ redacted AS (
     GROUP BY source, row_id
 )"""
 
-_DECIDED_WITH_MENTIONS = f"RECURSIVE {_TEXTS}, {_MATCHES}, {_MENTION_ENTITIES}, {_DECIDED}"
+_DECIDED_WITH_MENTIONS = f"RECURSIVE {_TEXTS}, {MATCHES}, {_MENTION_ENTITIES}, {_DECIDED}"
 
 # Both define `redacted`: all source rows with their redacted texts.
 REDACTED_WITH_MENTIONS = f"{_DECIDED_WITH_MENTIONS}, {_REDACTED}"
-REDACTED_BY_PATTERNS = f"""RECURSIVE {_TEXTS}, {_MATCHES},
+REDACTED_BY_PATTERNS = f"""RECURSIVE {_TEXTS}, {MATCHES},
 candidates AS ({_MATCH_CANDIDATES}), {_RESOLVED},
 removed AS (
     SELECT {_SPAN}, '[' || label || ']' AS placeholder
@@ -251,10 +253,10 @@ removed AS (
     WHERE NOT {_has_medical_shape(lowered("span_text"))}
 ), {_REDACTED}"""
 
-PATTERN_SPANS = f"WITH {_TEXTS}, {_MATCHES} SELECT {_SPAN}, span_text FROM matches"
+PATTERN_SPANS = f"WITH {_TEXTS}, {MATCHES} SELECT {_SPAN}, span_text FROM matches"
 
 PATTERN_COVERAGE = f"""
-WITH {_TEXTS}, {_MATCHES}
+WITH {_TEXTS}, {MATCHES}
 SELECT label, true AS valid, count(row_id) AS matches,
     count(DISTINCT source || row_id || field) AS texts_hit,
     count(DISTINCT source || row_id) AS rows_hit
@@ -263,6 +265,14 @@ GROUP BY label
 UNION ALL
 SELECT 'BROKEN', false, NULL, NULL, NULL"""
 
+# The counts of `vet_patterns` for the one pattern that it scans beyond those of `pattern_coverage`.
+GROUPED_NUMBER_COVERAGE = f"""
+WITH {_TEXTS}, {_matches({"GROUPED_NUMBER": VETTED_PATTERNS["GROUPED_NUMBER"]})}
+SELECT label, true AS valid, count(*) AS matches, count(DISTINCT ({_TEXT})) AS texts_hit,
+    count(DISTINCT (source, row_id)) AS rows_hit
+FROM matches
+GROUP BY label"""
+
 GAZETTEER_SPANS = f"WITH {_TEXTS}, {_GAZETTEER_ENTITIES} SELECT {_SPAN}, span_text FROM entities"
 
 RESOLVE_OVERLAPS = f"WITH {_DECIDED_WITH_MENTIONS} SELECT {_SPAN}, mention_id FROM resolved"
@@ -309,6 +319,15 @@ WITH {_DECIDED_WITH_MENTIONS} SELECT {_SPAN}, redact, placeholder FROM decided""
 
 DEIDENTIFY_PAIRS = f"WITH {REDACTED_WITH_MENTIONS} SELECT * FROM redacted"
 
+DEIDENTIFY_WITH_GLOSSARY = f"""
+WITH policy_texts AS (
+    SELECT kind, content FROM main.policy_texts
+    UNION ALL
+    SELECT 'protected_term', {stripped(lowered("term"))} AS content FROM gazetteer
+    WHERE label IN {lexicons.CLINICAL_LABELS} AND content != ''
+)
+FROM ({DEIDENTIFY_PAIRS})"""
+
 REDACT_IDENTIFIERS = f"WITH {REDACTED_BY_PATTERNS} SELECT * FROM redacted"
 
 # Defines `redacted` from `pairs`. DuckDB has no lookahead, so postal codes are matched by the
@@ -337,7 +356,7 @@ removed AS (
 REDACT_IDENTIFIERS_STRICT = f"WITH {PAIRS}, {REDACTED_STRICTLY} SELECT * FROM redacted"
 
 DEIDENTIFY_BY_GAZETTEER = f"""
-WITH RECURSIVE {_TEXTS}, {_MATCHES}, {_GAZETTEER_ENTITIES}, {_DECIDED}, {_REDACTED}
+WITH RECURSIVE {_TEXTS}, {MATCHES}, {_GAZETTEER_ENTITIES}, {_DECIDED}, {_REDACTED}
 SELECT * FROM redacted"""
 
 REDACTION_AUDIT = f"WITH {_DECIDED_WITH_MENTIONS} SELECT * FROM removed"

@@ -1,16 +1,41 @@
-"""Read the current export of a corpus from its unchanging output folder."""
+"""Publish the export of a corpus at fixed paths, and read the current one."""
+
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carecorpus import storage
 from carecorpus.constants import SPLITS
 from carecorpus.frames import derive
 from carecorpus.functions.sql import literal
 from carecorpus.functions.templates import RECORD_TEMPLATE
 from carecorpus.sources.sinks import CSV, RECORDS, Run
-from carecorpus.storage import matching_paths, runs_in
 
 EXPORT_FOLDERS = {"csv": CSV, "jsonl": RECORDS}
 
+_OWNER_FILE = "_RUN"
+
+
+def publish(run: Run, output: str) -> None:
+    """Move a run's export to `current` in its output folder, for tools that know nothing of runs.
+
+    There it has the folders `records/split=<name>` and `csv/split=<name>`, also for an empty split.
+    The export that was current goes back to the run that wrote it, so nothing is deleted or mixed.
+    The path is absent between the two moves; an object store copies the files to move them.
+    """
+    spark, export, current = run.spark, run.path(storage.EXPORT), f"{output}/{storage.CURRENT}"
+    for folder in EXPORT_FOLDERS.values():
+        for split in SPLITS:
+            storage.make_folder(spark, f"{export}/{folder}/split={split}")
+    storage.read_or_create(spark, f"{export}/{_OWNER_FILE}", run.folder.rpartition("/")[2])
+    if storage.exists(spark, current):
+        marker = f"{current}/{_OWNER_FILE}"
+        owner = storage.read_text(spark, marker) if storage.exists(spark, marker) else ""
+        if not re.fullmatch(r"run-\d+", owner):
+            raise FileExistsError(f"{current} exists, and no earlier release published it")
+        storage.move(spark, current, f"{output}/{owner}/{storage.EXPORT}")
+    storage.move(spark, export, current)
+
 
 def read_export(
     spark: SparkSession, output: str, file_format: str, split: str | None = None
@@ -22,10 +47,10 @@ def read_export(
     """
     if file_format not in EXPORT_FOLDERS or split not in (None, *SPLITS):
         raise ValueError(f"Formats are {tuple(EXPORT_FOLDERS)}, and splits are {SPLITS}")
-    current = next(runs_in(spark, output).finished(), None)
-    run = current and Run(spark, current.path)
-    if not run or not any(matching_paths(spark, run.path(EXPORT_FOLDERS[file_format]))):
+    folder = storage.current_output(spark, output, EXPORT_FOLDERS[file_format])
+    if folder == output or not storage.exists(spark, folder):
         raise FileNotFoundError(f"{output} holds no finished {file_format} export")
+    run = Run(spark, folder.rpartition("/")[0])
     pairs = run.read_csv() if file_format == "csv" else _cut(run.read_records())
     pairs = pairs.select("split", "source", "question", "answer")
     return pairs.where(f"split = {literal(split)}") if split else pairs

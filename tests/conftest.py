@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from carecorpus.frames import small_table
-from carecorpus.policy import ProtectedNames, SitePolicy
+from carecorpus.policy import SitePolicy
+from carecorpus.protected_names import ProtectedNames
 from carecorpus.session import build_session
 from carecorpus.sources.schemas import TABLE_SCHEMAS
 
