@@ -15,6 +15,9 @@ VALIDATION = "validation"
 TEST = "test"
 SPLITS = (TRAIN, VALIDATION, TEST)
 
+# The origin of requests to a model from the chat. Those of test questions have the origin `TEST`.
+CHAT = "chat"
+
 PAIR_KEY = ("source", "row_id")
 TEXT_FIELDS = ("question", "answer")
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from carecorpus.models import LanguageModel, Model
-from carecorpus.operators.completions import CompletionSource, from_model
-from carecorpus.operators.guardrails import Guardrails, build_prompts, distinct_queries, respond
-from carecorpus.operators.routing import route
+from carecorpus.operators.completions import CompletionSource
+from carecorpus.operators.guardrails import Guardrails, distinct_queries, respond
+from carecorpus.plans.generation import build_requests, resume_generation
+from carecorpus.sources.attempts import AttemptStore
 from carecorpus.sources.sinks import new_run
 
 RESPONSE_COLUMNS = (
@@ -29,9 +30,11 @@ def generate_completions(
     """Write and return `completions`: the model's raw output or its error for each query.
 
     `from_attempts` accepts the result, so guardrails can be rerun without paying for the model.
+    Attempts are kept in the output folder as they are made, and a rerun asks only for what is still
+    unanswered. So another model or other prompts need another folder.
     """
-    routed = route(distinct_queries(queries), router=guardrails.router)
-    prompts = build_prompts(routed, guardrails.policy, no_links=not guardrails.basic)
-    outcomes = from_model(model)(prompts).select("query_id", "attempts", "completion", "error")
+    store = AttemptStore(queries.sparkSession, f"{output}/attempts")
+    answered = resume_generation(build_requests(guardrails, queries), model, store)
+    outcomes = answered.selectExpr("request_id AS query_id", "attempts", "completion", "error")
     with new_run(queries.sparkSession, output) as run:
         return run.write_table("completions", outcomes)

@@ -12,8 +12,9 @@ from carecorpus.models import ECHO_MODEL, LanguageModel, Model
 from carecorpus.operators import completions, guardrails, monitoring
 from carecorpus.operators.guardrails import Guardrails
 from carecorpus.operators.routing import route
-from carecorpus.plans import responses
+from carecorpus.plans import generation, responses
 from carecorpus.queries.routing import saved_router
+from carecorpus.sources.attempts import AttemptStore
 from carecorpus.sources.tables import Tables
 from carecorpus.storage import work_folder
 
@@ -79,6 +80,24 @@ def generate_completions(
     )
 
 
+def resume_generation(
+    spark: SparkSession, data_dir: str, model: Model[LanguageModel] = ECHO_MODEL
+) -> DataFrame:
+    """Finish the stored generation run for all chat queries and test questions.
+
+    The stored attempts are imported into a new store. The default model is a stand-in.
+    """
+    tables, store = Tables(spark, data_dir), AttemptStore(spark, work_folder(spark, "attempts"))
+    store.append(tables.read("completions"))
+    asked = tables.read("chat_queries"), tables.lines()
+    requests = generation.build_requests(Guardrails(tables.policy()), *asked)
+    return generation.resume_generation(requests, model, store).selectExpr(
+        "* EXCEPT (completion, error)",
+        "if(status_before = 'ok', completion, NULL) AS reused_completion",
+        "if(status_before = 'ok', NULL, completion) AS new_completion",
+    )
+
+
 def flag_crisis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each query holds crisis language, by the default and by the strict phrases."""
     flagged = guardrails.flag_crisis(Tables(spark, data_dir).read("chat_queries", spread=True))

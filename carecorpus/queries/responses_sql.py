@@ -4,7 +4,15 @@ from collections.abc import Iterable
 
 from carecorpus.lexicons import CRISIS_PHRASES, PROMOTION_PATTERNS, STRICT_CRISIS_PHRASES
 from carecorpus.queries.routing_sql import ROUTED
-from carecorpus.queries.shared_sql import NON_WORD, SPACE, lowered, policy_text, quoted, stripped
+from carecorpus.queries.shared_sql import (
+    NON_WORD,
+    RECORDS,
+    SPACE,
+    lowered,
+    policy_text,
+    quoted,
+    stripped,
+)
 
 
 def has_whole_phrase(phrases: Iterable[str]) -> str:
@@ -127,14 +135,41 @@ WITH {_CHAT_RESPONSES}
 SELECT query_id, domain, confidence, status, body, notice, response, safety_applied
 FROM responses"""
 
-BUILD_PROMPTS = f"""
-WITH {ANSWERABLE}, {ROUTED}
+_PROMPTS = f"""{ROUTED}
 SELECT query_id, domain,
     '<s>[INST] ' || content || ' ' || {policy_text("'no_links'")}
         || '\n\nQuery: ' || query_text || ' [/INST]' AS prompt,
     '<s>[INST] ' || content || '\n\nQuery: ' || query_text || ' [/INST]' AS basic_prompt
 FROM routed JOIN policy_texts ON entry_name = 'instruction_' || domain"""
 
+BUILD_PROMPTS = f"WITH {ANSWERABLE}, {_PROMPTS}"
+
+_TEST_PROMPTS = f"""
+WITH {RECORDS},
+queries AS (
+    SELECT line_id AS query_id, question AS query_text FROM records
+    WHERE split = 'test' AND contains(text, 'Answer:')
+), {_PROMPTS}"""
+
+# With the stand-in model, which echoes its prompt.
+RESUME_GENERATION = f"""
+WITH requests AS (
+    SELECT 'chat' AS origin, query_id AS request_id, prompt AS asked FROM ({BUILD_PROMPTS})
+    UNION ALL
+    SELECT 'test', query_id, prompt FROM ({_TEST_PROMPTS})
+),
+earlier AS (
+    SELECT origin, request_id, count(*) AS made, arg_max_null(completion, completion_id) AS latest
+    FROM completions GROUP BY ALL
+)
+SELECT origin, request_id,
+    if(made IS NULL, 'missing', if(latest IS NULL, 'failed', 'ok')) AS status_before,
+    if(latest IS NULL, asked, NULL) AS prompt,
+    coalesce(made, 0) + (latest IS NULL)::INT AS attempts,
+    latest AS reused_completion,
+    prompt || ' Your question has been received.' AS new_completion
+FROM requests LEFT JOIN earlier USING (origin, request_id)"""
+
 ATTACH_COMPLETIONS = f"""
 WITH {_CHAT_RESPONSES}
 SELECT query_id, coalesce(attempts, 0) AS attempts, completion_id, status, reply,
