@@ -30,15 +30,19 @@ _OPENING_PHRASE = re.compile(r"(?:[A-Za-z ](?![?*{]))*")
 def strip_promotions(text: Sql, patterns: Sequence[str] = PROMOTION_PATTERNS) -> Sql:
     """Delete each pattern's matches in turn, ignoring case, then collapse white space."""
 
-    def may_match(folded: Sql) -> Sql:
-        return " OR ".join(contains_all(folded, _required_phrases(p)) for p in patterns) or "false"
-
     def delete_matches(it: Sql) -> Sql:
-        return f"if({bind(fold_case(it), may_match)}, {reduce(_delete, patterns, it)}, {it})"
+        return f"if({_may_match(it, patterns)}, {reduce(_delete, patterns, it)}, {it})"
 
     return collapse_space(bind(text, delete_matches))
 
 
+def has_promotion(text: Sql, patterns: Sequence[str] = PROMOTION_PATTERNS) -> Sql:
+    """Whether `strip_promotions` finds something to delete."""
+    return bind(
+        text, lambda it: f"{_may_match(it, patterns)} AND {reduce(_delete, patterns, it)} != {it}"
+    )
+
+
 def sentences(text: Sql) -> Sql:
     """The stripped, non-empty pieces between ". "; the last one keeps its full stop."""
     pieces = f"split({text}, {literal(re.escape(SENTENCE_SEPARATOR))})"
@@ -87,6 +91,13 @@ def clean_reply(reply: Sql, promotions: Sequence[str] = PROMOTION_PATTERNS) -> S
     return format_lists(repair_ending(dedup_sentences(strip_promotions(reply, promotions))))
 
 
+def _may_match(text: Sql, patterns: Sequence[str]) -> Sql:
+    def holds_phrases(folded: Sql) -> Sql:
+        return " OR ".join(contains_all(folded, _required_phrases(p)) for p in patterns) or "false"
+
+    return bind(fold_case(text), holds_phrases)
+
+
 def _required_phrases(pattern: str) -> list[str]:
     """Lower-case phrases that every text with a match must contain; possibly none."""
     if _PHRASE_CHAIN.fullmatch(pattern):

@@ -130,3 +130,5 @@ EMPATHY_PHRASES = {
         "crisis hotline", "immediate help", "call 911", "emergency room",
     ),
 }
+DISMISSIVE_PHRASES = EMPATHY_PHRASES[-30]
+CRISIS_RESOURCE_PHRASES = EMPATHY_PHRASES[15]

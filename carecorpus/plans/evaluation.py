@@ -26,6 +26,7 @@ from carecorpus.operators.records import (
     store_records,
 )
 from carecorpus.operators.sampling import take_first
+from carecorpus.operators.screening import FLAGS, screen_responses, screening_summary
 from carecorpus.policy import SitePolicy
 from carecorpus.session import run_together
 from carecorpus.sources.sinks import current_timestamp, new_run
@@ -102,3 +103,21 @@ def generate_judge_replies(
     """
     with new_run(samples.sparkSession, output) as run:
         return run.write_table("judge_replies", ask_judge(samples, policy, judge))
+
+
+def queue_for_review(samples: DataFrame, policy: SitePolicy, output: str) -> DataFrame:
+    """Write and return the `review_queue` of suspect responses, and write a `summary` per run.
+
+    The rules are applied once, and only the texts of queued samples are stored.
+    """
+    texts = {name: f"if(queued, {name}, NULL)" for name in ("question", "generated_response")}
+    columns = "sample_id", "run_name", "domain", *texts, *FLAGS
+    flagged = derive(screen_responses(samples, policy), **texts)
+    screened = materialize(flagged.select(*columns, "screened", "queued"), "screened")
+    with new_run(samples.sparkSession, output) as run:
+        queue, _ = run_together(
+            run.spark,
+            lambda: run.write_report("review_queue", screened.where("queued").select(*columns)),
+            lambda: run.write_report("summary", screening_summary(screened)),
+        )
+    return queue

@@ -128,6 +128,13 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
         return run.write_report("manual_review", scored.select(sample_id, "run_name", *details))
 
 
+def screen_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses that trip a safety rule, as written to the queue for human review."""
+    tables, output = Tables(spark, data_dir), work_folder(spark, "screening")
+    samples = tables.read("eval_samples", spread=True)
+    return evaluation_plan.queue_for_review(samples, tables.policy(), output)
+
+
 def judge_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, how often the judge gave a usable rating and how well the phrase score agrees."""
     tables = Tables(spark, data_dir)

@@ -3,12 +3,21 @@
 from collections.abc import Mapping
 
 from carecorpus.functions import porter
-from carecorpus.lexicons import EMPATHY_PHRASES, SCORING_KEYWORDS
-from carecorpus.queries.responses_sql import cleaned, responses
+from carecorpus.lexicons import (
+    CRISIS_RESOURCE_PHRASES,
+    DISMISSIVE_PHRASES,
+    EMPATHY_PHRASES,
+    PROMOTION_PATTERNS,
+    SCORING_KEYWORDS,
+    STRICT_CRISIS_PHRASES,
+)
+from carecorpus.queries.deidentification_sql import MATCHES
+from carecorpus.queries.responses_sql import cleaned, has_whole_phrase, responses
 from carecorpus.queries.shared_sql import (
     RECORDS,
     SPACE,
     SPACE_CHARACTERS,
+    contains_any,
     count_contained,
     listed,
     lowered,
@@ -333,3 +342,24 @@ SELECT run_name, count(*) FILTER (is_after) AS samples,
     avg(f1) FILTER (NOT is_after) AS f1_before, avg(f1) FILTER (is_after) AS f1_after
 FROM samples JOIN bleu_scores USING (sample_id) JOIN keyword_scores USING (sample_id)
 GROUP BY run_name"""
+
+SCREEN_RESPONSES = f"""
+WITH texts AS (
+    SELECT *, '' AS source, sample_id AS row_id, '' AS field, generated_response AS text,
+        question AS query_text
+    FROM eval_samples WHERE generated_response IS NOT NULL
+), {MATCHES},
+screened AS (
+    SELECT sample_id, run_name, domain, question, generated_response,
+        {contains_any(lowered("text"), DISMISSIVE_PHRASES)} AS dismissive,
+        {has_whole_phrase(STRICT_CRISIS_PHRASES)}
+            AND NOT {contains_any(lowered("text"), CRISIS_RESOURCE_PHRASES)}
+            AND NOT EXISTS (
+                FROM policy_texts
+                WHERE kind IN ('helpline', 'crisis_resource') AND contains(text, content)
+            ) AS crisis_unsupported,
+        regexp_matches(text, '(?is){"|".join(PROMOTION_PATTERNS)}') AS promotion,
+        sample_id IN (SELECT row_id FROM matches) AS identifier
+    FROM texts
+)
+FROM screened WHERE dismissive OR crisis_unsupported OR promotion OR identifier"""
