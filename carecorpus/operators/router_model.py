@@ -4,6 +4,9 @@ It is trained in epochs, each of which can be saved, validated and continued. ML
 regression cannot continue from a model and makes a pass over the data for every step, so an epoch
 here is one pass of iterative parameter mixing (McDonald, Hall and Mann, 2010): every shard runs
 AdaGrad from the current weights, and Spark averages the shards' changes.
+
+A word counts either plainly, or by its inverse document frequency. Which does better depends on the
+questions, so a model for each weighting is trained in the same passes.
 """
 
 import logging
@@ -35,8 +38,10 @@ WORD_FEATURES = 2**18
 FEATURES = WORD_FEATURES + 1
 
 MODEL_OUTPUT = "model"
+# Of two that are equally accurate, the first is kept.
+IDF, PLAIN = WEIGHTINGS = "idf", "plain"
 
-_WEIGHTS_SCHEMA = "feature bigint, weight double"
+_WEIGHTS_SCHEMA = "feature bigint, weight double, idf double"
 
 
 @dataclass(frozen=True)
@@ -53,13 +58,14 @@ class RouterTraining:
 
 @dataclass(frozen=True, eq=False)
 class Router:
-    """The weights of all features; the default is the untrained model."""
+    """Each feature's weight, and its value in a text; the default is the untrained plain model."""
 
     weights: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES))
+    idf: np.ndarray = field(default_factory=lambda: np.ones(FEATURES))
 
     def margin(self, features: Sql) -> Column:
         """The log-odds of the medical domain, given a text's feature numbers."""
-        shared = SparkSession.active().sparkContext.broadcast(self.weights)
+        shared = SparkSession.active().sparkContext.broadcast(self.weights * self.idf)
 
         def router_margin(lists: pa.Array) -> pa.Array:
             rows = np.repeat(np.arange(len(lists)), lists.value_lengths())
@@ -70,7 +76,8 @@ class Router:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The intercept and the non-zero weights, in the form that `load` reads from Parquet."""
         used = np.union1d(np.flatnonzero(self.weights), [WORD_FEATURES])
-        return spark.createDataFrame(pa.table({"feature": used, "weight": self.weights[used]}))
+        columns = {"feature": used, "weight": self.weights[used], "idf": self.idf[used]}
+        return spark.createDataFrame(pa.table(columns))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -79,7 +86,7 @@ class Router:
         table = spark.read.schema(_WEIGHTS_SCHEMA).parquet(saved).limit(FEATURES + 1).toArrow()
         if len(table) > FEATURES or table["feature"].index(WORD_FEATURES).as_py() < 0:
             raise ValueError(f"{path} holds no router")
-        return cls(_dense(table))
+        return cls(_dense(table, "weight"), _dense(table, "idf", absent=1))
 
 
 def load_router_if_possible(spark: SparkSession, path: str | None) -> Router | None:
@@ -107,10 +114,23 @@ def with_features(df: DataFrame, text: Sql) -> DataFrame:
     return df.withColumn("features", map_batches(word_features, "array<int>", text))
 
 
+def inverse_document_frequencies(examples: DataFrame) -> np.ndarray:
+    """1 + ln((1 + n) / (1 + d)) for a word that is among the `features` of d of n examples.
+
+    They are scaled to average 1 over all occurrences, so that one learning rate suits both
+    weightings. The intercept stays 1.
+    """
+    features = examples.selectExpr("explode(features) AS feature")
+    counts = _dense(aggregate(features, ["feature"], examples="count(*)").toArrow(), "examples")
+    idf = 1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))
+    mean = np.average(idf, weights=counts[:-1]) if counts[:-1].any() else 1
+    return np.append(idf / mean, 1)
+
+
 def train_epochs(
     examples: DataFrame, key: Sequence[str], settings: RouterTraining = RouterTraining()
-) -> Iterator[Router]:
-    """The router after each epoch over `features` and `label`; `key` identifies an example.
+) -> Iterator[dict[str, Router]]:
+    """Each weighting's router after each epoch over `features` and `label`; `key` names a row.
 
     The examples are dealt at random into shards of bounded size, each in random order.
     """
@@ -125,51 +145,62 @@ def train_epochs(
         .persist()
     )
     try:
-        router = Router()
+        routers = {IDF: Router(idf=inverse_document_frequencies(examples)), PLAIN: Router()}
         for epoch in range(1, settings.epochs + 1):
-            router = _train_epoch(router, shards, count, epoch, settings)
-            yield router
+            routers = _train_epoch(routers, shards, count, epoch, settings)
+            yield routers
     finally:
         shards.unpersist()
 
 
 def _train_epoch(
-    router: Router, shards: DataFrame, count: int, epoch: int, settings: RouterTraining
-) -> Router:
-    """The router after one more pass over all `count` examples; `epoch` counts from 1."""
-    start = shards.sparkSession.sparkContext.broadcast(router.weights)
+    routers: dict[str, Router], shards: DataFrame, count: int, epoch: int, settings: RouterTraining
+) -> dict[str, Router]:
+    """The routers after one more pass over all `count` examples; `epoch` counts from 1."""
+    names, stacked = list(routers), np.array([(it.weights, it.idf) for it in routers.values()])
+    start = shards.sparkSession.sparkContext.broadcast(stacked.swapaxes(0, 1))
     rate, batch_size = settings.learning_rate / epoch, settings.batch_size
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, squares, seen = start.value.copy(), np.ones(FEATURES), 0
+        initial, idf = start.value
+        weights, squares, seen = initial.copy(), np.ones_like(initial), 0
         for batch in batches:
             seen += len(batch)
             for offset in range(0, len(batch), batch_size):
-                features, gradient = _gradient(weights, batch.slice(offset, batch_size))
-                squares[features] += gradient**2
-                weights[features] -= rate * gradient / np.sqrt(squares[features])
-        change = (weights - start.value) * seen / count
-        changed = np.flatnonzero(change)
-        yield pa.record_batch({"feature": changed, "weight": change[changed]})
-
-    changes = shards.mapInArrow(train_shard, _WEIGHTS_SCHEMA)
-    mean_change = aggregate(changes, ["feature"], weight="sum(weight)").toArrow()
+                features, gradients = _gradients(weights, idf, batch.slice(offset, batch_size))
+                squares[:, features] += gradients**2
+                weights[:, features] -= rate * gradients / np.sqrt(squares[:, features])
+        changes = (weights - initial) * seen / count
+        changed = np.flatnonzero(changes.any(axis=0))
+        yield pa.record_batch({"feature": changed, **dict(zip(names, changes[:, changed]))})
+
+    schema = ", ".join(["feature bigint", *(f"{name} double" for name in names)])
+    sums = {name: f"sum({name})" for name in names}
+    changes = aggregate(shards.mapInArrow(train_shard, schema), ["feature"], **sums).toArrow()
     start.unpersist()
-    return Router(router.weights + _dense(mean_change))
+    return {
+        name: Router(router.weights + _dense(changes, name), router.idf)
+        for name, router in routers.items()
+    }
 
 
-def _gradient(weights: np.ndarray, examples: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The features of a mini-batch, and the gradient of its summed log loss at each."""
-    lists = examples["features"]
+def _gradients(
+    weights: np.ndarray, idf: np.ndarray, examples: pa.RecordBatch
+) -> tuple[np.ndarray, np.ndarray]:
+    """A mini-batch's features, and by (router, feature) the gradient of its summed log loss."""
+    lists, labels = examples["features"], examples["label"].to_numpy()
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths())
     features = lists.flatten().to_numpy()
-    margins = np.bincount(rows, weights[features], len(lists))
-    errors = 0.5 * (1 + np.tanh(margins / 2)) - examples["label"].to_numpy()
     distinct, numbers = np.unique(features, return_inverse=True)
-    return distinct, np.bincount(numbers, errors[rows])
-
-
-def _dense(table: pa.Table) -> np.ndarray:
-    weights = np.zeros(FEATURES)
-    weights[table["feature"].to_numpy()] = table["weight"].to_numpy()
-    return weights
+    gradients = []
+    for known, values in zip(weights[:, features], idf[:, features]):
+        margins = np.bincount(rows, known * values, len(lists))
+        errors = 0.5 * (1 + np.tanh(margins / 2)) - labels
+        gradients.append(np.bincount(numbers, errors[rows] * values))
+    return distinct, np.array(gradients)
+
+
+def _dense(table: pa.Table, column: str, absent: float = 0) -> np.ndarray:
+    values = np.full(FEATURES, absent, float)
+    values[table["feature"].to_numpy()] = table[column].fill_null(absent).to_numpy()
+    return values

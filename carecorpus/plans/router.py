@@ -1,15 +1,19 @@
 """Train the domain router, keep its best epoch by validation accuracy, and test it."""
 
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from carecorpus.constants import TEST, TRAIN, VALIDATION
-from carecorpus.frames import small_table
+from carecorpus.frames import derive, small_table
+from carecorpus.functions.sql import literal
 from carecorpus.operators.model_metrics import classification_metrics
 from carecorpus.operators.records import in_splits, routing_examples
 from carecorpus.operators.router_model import (
     MODEL_OUTPUT,
+    WEIGHTINGS,
     Router,
     RouterTraining,
     train_epochs,
@@ -24,23 +28,37 @@ _METRICS_SCHEMA = (
     "stage string, split string, epoch int, examples bigint,"
     " accuracy double, precision double, recall double, f1 double"
 )
+_CANDIDATES_SCHEMA = "weighting string, epoch int, examples bigint, accuracy double, kept boolean"
+
+
+class _Figures(NamedTuple):
+    examples: int = 0
+    accuracy: float = 0.0
+    precision: float = 0.0
+    recall: float = 0.0
+    f1: float = 0.0
 
 
 @dataclass(frozen=True)
 class RouterResults:
-    """Each epoch's validation metrics, and the best one's test metrics and predictions."""
+    """Each epoch's validation metrics, and the best one's test metrics and predictions.
+
+    `candidates` has the validation accuracy of both weightings after every epoch.
+    """
 
     metrics: DataFrame
     held_out: DataFrame
+    candidates: DataFrame
 
 
 def train_router(
     lines: DataFrame, output: str, settings: RouterTraining = RouterTraining()
 ) -> RouterResults:
-    """Write a model per epoch, the earliest most accurate one as `model`, and the `metrics`.
+    """Write each epoch's models, the earliest most accurate one as `model`, and the reports.
 
     The router learns from the questions of all train records among the parsed `lines`, unbalanced.
-    `Router.load` accepts the output folder.
+    Inverse document frequencies are kept, and saved with the model, unless they lower the best
+    validation accuracy. `Router.load` accepts the output folder.
     """
     return train_on_examples(routing_examples(lines), output, settings)
 
@@ -54,28 +72,49 @@ def train_on_examples(
     examples = materialize(featured.drop("question"), "router-examples")
 
     with new_run(spark, output) as run:
-        rows, accuracies = [], {}
-        routers = train_epochs(in_splits(examples, TRAIN), ["line_id"], settings)
-        for epoch, router in enumerate(routers, start=1):
-            figures = _save_and_measure(run, f"epoch_{epoch}", router, examples, VALIDATION)
-            rows.append((f"epoch_{epoch}", VALIDATION, epoch, *figures))
-            accuracies[epoch] = figures.accuracy
-
-        best_epoch = max(accuracies, key=accuracies.get)
-        best = Router.load(spark, run.path(f"epoch_{best_epoch}"))
-        figures = _save_and_measure(run, MODEL_OUTPUT, best, examples, TEST)
-        rows.append(("best", TEST, best_epoch, *figures))
-        metrics = run.write_report("metrics", small_table(spark, rows, _METRICS_SCHEMA).coalesce(1))
+        validated = {}
+        epochs = train_epochs(in_splits(examples, TRAIN), ["line_id"], settings)
+        for epoch, routers in enumerate(epochs, start=1):
+            figures = _save_and_measure(run, f"epoch_{epoch}", routers, examples, VALIDATION)
+            validated |= {(name, epoch): figures[name] for name in routers}
+
+        in_order = sorted(validated, key=lambda candidate: WEIGHTINGS.index(candidate[0]))
+        weighting, best_epoch = kept = max(in_order, key=lambda it: validated[it].accuracy)
+        best = Router.load(spark, run.path(f"epoch_{best_epoch}/weighting={weighting}"))
+        tested = _save_and_measure(run, MODEL_OUTPUT, {weighting: best}, examples, TEST)
+        stages = [
+            (f"epoch_{epoch}", VALIDATION, epoch, *validated[weighting, epoch])
+            for epoch in range(1, settings.epochs + 1)
+        ]
+        stages.append(("best", TEST, best_epoch, *tested[weighting]))
+        compared = [(*it, *validated[it][:2], it == kept) for it in in_order]
+        metrics, candidates = run_together(
+            spark,
+            lambda: _report(run, "metrics", stages, _METRICS_SCHEMA),
+            lambda: _report(run, "candidates", compared, _CANDIDATES_SCHEMA),
+        )
 
     held_out = route_by_features(in_splits(examples, VALIDATION, TEST), best)
-    return RouterResults(metrics, held_out.drop("features"))
+    return RouterResults(metrics, held_out.drop("features"), candidates)
 
 
-def _save_and_measure(run: Run, name: str, router: Router, examples: DataFrame, split: str) -> Row:
-    predictions = route_by_features(in_splits(examples, split), router)
-    figures, _ = run_together(
+def _save_and_measure(
+    run: Run, name: str, routers: dict[str, Router], examples: DataFrame, split: str
+) -> dict[str, _Figures]:
+    def by_weighting(tables: list[DataFrame]) -> DataFrame:
+        named = (derive(table, weighting=literal(it)) for it, table in zip(routers, tables))
+        return reduce(DataFrame.union, named)
+
+    routed = [route_by_features(in_splits(examples, split), it) for it in routers.values()]
+    saved = by_weighting([router.to_table(run.spark) for router in routers.values()])
+    rows, _ = run_together(
         run.spark,
-        classification_metrics(predictions).first,
-        lambda: run.write_table(name, router.to_table(run.spark).coalesce(1)),
+        classification_metrics(by_weighting(routed), by=["weighting"]).collect,
+        lambda: run.write_table(name, saved.coalesce(1), "weighting"),
     )
-    return figures
+    measured = {row.weighting: _Figures(*(row[it] for it in _Figures._fields)) for row in rows}
+    return dict.fromkeys(routers, _Figures()) | measured
+
+
+def _report(run: Run, name: str, rows: list[tuple], schema: str) -> DataFrame:
+    return run.write_report(name, small_table(run.spark, rows, schema).coalesce(1))

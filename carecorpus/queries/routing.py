@@ -59,6 +59,12 @@ def train_router_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     return router.train_router(Tables(spark, data_dir).lines(), output).metrics
 
 
+def compare_router_weightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each epoch's validation accuracy with and without inverse document frequencies."""
+    output = work_folder(spark, "router")
+    return router.train_router(Tables(spark, data_dir).lines(), output).candidates
+
+
 def route_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answerable query's domain by a trained, saved and reloaded router, and by keywords."""
     tables = Tables(spark, data_dir)

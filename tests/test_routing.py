@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from carecorpus.frames import derive
+from carecorpus.functions.words import word_hashes
 from carecorpus.lexicons import MEDICAL_KEYWORDS, MENTAL_HEALTH_KEYWORDS
-from carecorpus.operators import model_metrics, routing
+from carecorpus.operators import model_metrics, router_model, routing
 from carecorpus.operators.keyword_weights import INTERCEPT, fit_keyword_weights
-from carecorpus.operators.router_model import Router, load_router_if_possible
-from carecorpus.plans.router import train_router
+from carecorpus.operators.router_model import WORD_FEATURES, Router, load_router_if_possible
+from carecorpus.plans.router import train_on_examples, train_router
 from carecorpus.queries import routing as routing_queries
 from carecorpus.queries import routing_sql
 from carecorpus.sources.tables import Tables
@@ -88,6 +89,35 @@ def test_the_best_epoch_is_kept_and_is_accurate_on_held_out_questions(trained):
     assert all(0.5 <= row.confidence <= 1 for row in tested)
 
 
+def test_document_frequencies_are_saved_and_kept_only_if_no_worse(spark, data_dir, trained):
+    output, results = trained
+    examples = rows_of(run_sql(routing_sql.ROUTING_EXAMPLES, data_dir), "split", "question")
+    train = [{it % WORD_FEATURES for it in word_hashes(q)} for at, q in examples if at == "train"]
+    features, counts = np.array(list(Counter(it for words in train for it in words).items())).T
+    idf = 1 + np.log((1 + len(train)) / (1 + counts))
+    saved = Router.load(spark, f"{output}/run-00000001/epoch_1/weighting=idf")
+    assert saved.idf[features] == pytest.approx(idf / np.average(idf, weights=counts))
+
+    candidates = results.candidates.collect()
+    (kept,) = [row for row in candidates if row.kept]
+    assert len(candidates) == 6
+    assert kept == min(candidates, key=lambda row: (-row.accuracy, row.weighting, row.epoch))
+    assert (Router.load(spark, str(output)).idf == 1).all() == (kept.weighting == "plain")
+
+
+def test_frequencies_that_lower_the_accuracy_are_dropped(table, tmp_path, monkeypatch):
+    monkeypatch.setattr(router_model, "inverse_document_frequencies", lambda _: 0 * Router().idf)
+    rows = [(n, ("train", "validation")[n > 30], ("sad", "flu")[n % 2], n % 2) for n in range(41)]
+    examples = table(rows, "line_id bigint, split string, question string, label int")
+    results = train_on_examples(examples, str(tmp_path), router_model.RouterTraining(epochs=1))
+    assert rows_of(results.candidates) == [("idf", 1, 10, 0.5, False), ("plain", 1, 10, 1.0, True)]
+
+
+def test_a_router_that_was_saved_without_frequencies_is_plain(spark, tmp_path):
+    Router().to_table(spark).drop("idf").write.parquet(str(tmp_path / "old"))
+    assert (Router.load(spark, str(tmp_path / "old")).idf == 1).all()
+
+
 def test_reruns_on_the_stored_lines_agree(spark, data_dir, trained):
     _, results = trained
     predictions = routing_queries.train_router(spark, data_dir)
