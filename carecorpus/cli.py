@@ -1,6 +1,7 @@
 """The command line: one command per job. Tables are given as paths to Parquet."""
 
 import argparse
+import json
 import logging
 import pkgutil
 from argparse import Namespace
@@ -11,11 +12,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from carecorpus.constants import DEFAULT_SEED, SPLITS, TEST
+from carecorpus.constants import CHAT, DEFAULT_SEED, SPLITS, TEST
+from carecorpus.frames import aggregate
 from carecorpus.functions.tokens import default_tokenizer, sentencepiece_tokenizer
 from carecorpus.lexicons import CRISIS_PHRASES, STRICT_CRISIS_PHRASES
 from carecorpus.models import Model
 from carecorpus.operators import completions
+from carecorpus.operators.audit import vet_patterns
 from carecorpus.operators.context import classify_context
 from carecorpus.operators.empathy import judge_ratings
 from carecorpus.operators.gazetteer import METHODS, attach_gazetteer_entities
@@ -24,13 +27,25 @@ from carecorpus.operators.mentions import StoredMentions
 from carecorpus.operators.redaction import DEFAULT_RULES, STRICT_RULES, RedactionRules
 from carecorpus.operators.router_model import RouterTraining, load_router_if_possible
 from carecorpus.operators.tagging import attach_tagged_entities
-from carecorpus.plans import corpus, evaluation, responses, router, training_run, training_set
+from carecorpus.plans import (
+    corpus,
+    evaluation,
+    generation,
+    release,
+    responses,
+    router,
+    training_run,
+    training_set,
+)
 from carecorpus.policy import SitePolicy, load_prototypes
 from carecorpus.session import build_session
-from carecorpus.sources.corpus_files import FORMATS, read_sources, report_loaded, standard_sources
+from carecorpus.sources.attempts import AttemptStore
+from carecorpus.sources.corpus_files import FORMATS, CorpusFiles, read_sources, standard_sources
 from carecorpus.sources.exports import EXPORT_FOLDERS, read_export
 from carecorpus.sources.record_files import read_record_files
 from carecorpus.sources.schemas import TABLE_SCHEMAS
+from carecorpus.stages import Inputs
+from carecorpus.storage import current_output
 from carecorpus.streaming import monitoring
 from carecorpus.streaming.corpus import start_corpus_ingest
 from carecorpus.streaming.feeds import Feed, Schedule
@@ -53,12 +68,19 @@ _OPTIONS = {
     "gazetteer-method": {"choices": METHODS, "default": "broadcast", "help": "join a large one"},
     "policy": {"required": True, "help": "table of the site's wording and protected names"},
     "strict": {"action": "store_true", "help": "use the strict patterns or crisis phrases"},
+    "patterns": {"help": "local JSON file of more identifier patterns, by label"},
+    "by-question": {"action": "store_true", "help": "keep equal questions in one split"},
+    "fresh": {"action": "store_true", "help": "redact anew, as after a model's weights changed"},
     "records": {"required": True, "help": "output of prepare-corpus, or a folder of JSON Lines"},
     "vocabulary": {"help": "SentencePiece model file"},
     "cap": {"type": int, "help": "keep at most this many train rows per domain"},
     "queries": {"required": True, "help": "table of user queries"},
     "completions": {"help": "table of stored model attempts"},
     "model": {"help": "module:function that loads a language model, instead of --completions"},
+    "attempts": {"help": "folder that keeps the attempts of --model, so that a rerun resumes"},
+    "chunk-rows": {"type": int, "help": "prompts between two commits to --attempts"},
+    "test-records": {"help": "as --records; their test questions are answered too"},
+    "samples": {"required": True, "help": "table of generated responses"},
     "router": {"help": "output of train-router; without it, keywords route"},
     "basic": {"action": "store_true", "help": "leave replies uncleaned"},
     "judge-replies": {"help": "table of an outside judge's empathy ratings"},
@@ -78,7 +100,9 @@ _OPTIONS = {
 }
 
 _ENTITIES = "mentions tagger encoder prototypes gazetteer gazetteer-method"
-_CORPUS = f"counselling medical format number-rows {_ENTITIES} policy strict seed"
+_SOURCES = "counselling medical format number-rows"
+_CORPUS = f"{_SOURCES} {_ENTITIES} policy strict patterns by-question seed"
+_GENERATION = "completions model attempts chunk-rows"
 _GUARDRAILS = "policy router basic strict seed"
 _STREAM = "output checkpoint interval"
 
@@ -102,11 +126,27 @@ class Job:
         self.spark = spark
         self.options = options
 
-    @_command(_CORPUS, "output")
-    def prepare_corpus(self) -> None:
+    @_command(_CORPUS, "fresh output")
+    def prepare_corpus(self) -> DataFrame:
         """Clean, de-identify, split and export the two sources."""
-        output = self.options.output
-        corpus.prepare_corpus(self._pairs(), output, self._entities(), self._corpus_settings())
+        options, datasets = self.options, self._datasets()
+        inputs = Inputs([files.path for files in datasets], datasets) + self._entity_inputs()
+        job = self._pairs(), options.output, self._entities(), self._corpus_settings()
+        corpus.prepare_corpus(*job, inputs=None if options.fresh else inputs)
+        return self._report("counts")
+
+    @_command(_CORPUS, "fresh output")
+    def release_corpus(self) -> DataFrame:
+        """As prepare-corpus, but publish at fixed paths and account for every source row."""
+        options, settings = self.options, self._corpus_settings()
+        job = self.spark, self._datasets(), options.output, self._entities(), settings
+        release.release_corpus(*job, entity_inputs=self._entity_inputs(), resume=not options.fresh)
+        return self._report("counts")
+
+    @_command(_SOURCES, "strict patterns")
+    def vet_patterns(self) -> DataFrame:
+        """Show which identifier patterns are valid and safe, and how much each finds."""
+        return vet_patterns(self._pairs(), self._rules().patterns)
 
     @_command("export export-format split")
     def show_export(self) -> DataFrame:
@@ -149,14 +189,14 @@ class Job:
         settings = RouterTraining(seed=self.options.seed)
         return router.train_router(lines, self.options.output, settings).metrics
 
-    @_command("queries completions model", _GUARDRAILS, "output")
+    @_command("queries", _GENERATION, _GUARDRAILS, "output")
     def respond(self) -> None:
         """Answer a table of queries and log the guarded responses."""
         queries = self._table("chat_queries", self.options.queries)
-        source = self._completions("chat")
+        source = self._completions(CHAT)
         responses.respond_batch(queries, source, self._guardrails(), self.options.output)
 
-    @_command("records completions model judge-replies judge limit", _GUARDRAILS, "output")
+    @_command("records", _GENERATION, "judge-replies judge limit", _GUARDRAILS, "output")
     def evaluate(self) -> DataFrame:
         """Answer the test questions and score the responses."""
         return evaluation.evaluate_model(
@@ -168,7 +208,30 @@ class Job:
             self.options.limit,
         ).summary
 
-    @_command("counselling medical format policy strict secret-file", _STREAM)
+    @_command("queries test-records", _GENERATION, _GUARDRAILS)
+    def generate(self) -> DataFrame:
+        """Ask a model for what --attempts lacks. An empty store first imports --completions."""
+        options = self.options
+        if not (options.model and options.attempts):
+            raise SystemExit("Give --model and --attempts")
+        store = AttemptStore(self.spark, options.attempts)
+        if options.completions and store.read().isEmpty():
+            store.append(self._table("completions", options.completions))
+        lines = options.test_records and read_record_files(self.spark, options.test_records, [TEST])
+        queries = self._table("chat_queries", options.queries)
+        job = generation.build_requests(self._guardrails(), queries, lines), _model(options.model)
+        outcomes = generation.resume_generation(*job, store, options.chunk_rows)
+        counts = {"requests": "count(*)", "answered": "count(completion)"}
+        return aggregate(outcomes, ["origin", "status_before"], **counts)
+
+    @_command("samples policy output")
+    def screen_responses(self) -> DataFrame:
+        """Queue the responses that trip a safety rule for human review."""
+        samples = self._table("eval_samples", self.options.samples)
+        evaluation.queue_for_review(samples, self._policy(), self.options.output)
+        return self._report("summary")
+
+    @_command("counselling medical format policy strict patterns secret-file", _STREAM)
     def stream_corpus(self) -> StreamingQuery:
         """Keep a deduplicated, redacted corpus table up to date as source files arrive."""
         options = self.options
@@ -180,7 +243,7 @@ class Job:
     @_command("feed completions model", _GUARDRAILS, _STREAM)
     def stream_responses(self) -> StreamingQuery:
         """Answer arriving queries and append the results to a log."""
-        feed, source = Feed(self.options.feed), self._completions("chat")
+        feed, source = Feed(self.options.feed), self._completions(CHAT)
         guardrails = self._guardrails()
         return start_response_log(self.spark, feed, source, guardrails, *self._destination())
 
@@ -220,12 +283,21 @@ class Job:
     def _policy(self) -> SitePolicy:
         return SitePolicy.from_table(self._table("policy_texts", self.options.policy))
 
-    def _pairs(self) -> DataFrame:
+    def _report(self, name: str) -> DataFrame:
+        return self.spark.read.json(current_output(self.spark, self.options.output, name))
+
+    def _datasets(self) -> list[CorpusFiles]:
         options = self.options
         row_id = None if options.number_rows else "row_id"
-        datasets = standard_sources(options.counselling, options.medical, options.format, row_id)
-        report_loaded(self.spark, datasets)
-        return read_sources(self.spark, datasets)
+        return standard_sources(options.counselling, options.medical, options.format, row_id)
+
+    def _pairs(self) -> DataFrame:
+        return read_sources(self.spark, self._datasets())
+
+    def _entity_inputs(self) -> Inputs:
+        options = self.options
+        tables = options.mentions, options.prototypes, options.gazetteer
+        return Inputs(list(filter(None, tables)), [*tables, options.tagger, options.encoder])
 
     def _entities(self) -> corpus.EntitySource | None:
         options = self.options
@@ -249,10 +321,16 @@ class Job:
 
     def _rules(self) -> RedactionRules:
         rules = STRICT_RULES if self.options.strict else DEFAULT_RULES
-        return replace(rules, protected=self._policy().protected)
+        if self.options.patterns:
+            added = json.loads(Path(self.options.patterns).read_text(encoding="utf-8"))
+            rules = replace(rules, patterns={**rules.patterns, **added})
+        if "policy" in self.options:
+            rules = replace(rules, protected=self._policy().protected)
+        return rules
 
     def _corpus_settings(self) -> corpus.CorpusSettings:
-        return corpus.CorpusSettings(rules=self._rules(), seed=self.options.seed)
+        seed, by_question = self.options.seed, self.options.by_question
+        return corpus.CorpusSettings(rules=self._rules(), seed=seed, by_question=by_question)
 
     def _training_settings(self) -> training_set.TrainingSetSettings:
         vocabulary, cap = self.options.vocabulary, self.options.cap
@@ -271,8 +349,11 @@ class Job:
     def _completions(self, origin: str) -> completions.CompletionSource:
         if bool(self.options.model) == bool(self.options.completions):
             raise SystemExit("Give either --completions or --model")
-        if self.options.model:
-            return completions.from_model(_model(self.options.model))
+        if model := _model(self.options.model):
+            if not getattr(self.options, "attempts", None):
+                return completions.from_model(model)
+            store = AttemptStore(self.spark, self.options.attempts)
+            return generation.from_store(model, store, origin, self.options.chunk_rows)
         attempts = self._table("completions", self.options.completions)
         if "checkpoint" in self.options:
             return standing_attempts(attempts, origin)
@@ -309,4 +390,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif result is not None:
-        result.show()
+        result.show(truncate=80)

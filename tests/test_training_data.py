@@ -5,7 +5,12 @@ from collections import Counter, defaultdict
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from carecorpus.functions.tokens import DEFAULT_VOCABULARY, Tokenizer, default_tokenizer, tokenizer_file
+from carecorpus.functions.tokens import (
+    DEFAULT_VOCABULARY,
+    Tokenizer,
+    default_tokenizer,
+    tokenizer_file,
+)
 from carecorpus.operators import augmentation, tokenization
 from carecorpus.queries import routing_sql, training, training_sql
 from tests.support import assert_rows, random_texts, rows_of, run_sql
