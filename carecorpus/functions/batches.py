@@ -49,6 +49,7 @@ def once_per_worker(factory: Callable[[], T]) -> Callable[[], T]:
         slot = shared.value
         if "product" not in slot:
             slot["product"] = cloudpickle.loads(slot["factory"])()
+            del slot["factory"]
         return slot["product"]
 
     return load

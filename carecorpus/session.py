@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Text rows cost far more per byte than the default of 1 MB per task assumes.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Bounds what a Python worker is handed at once, however long the texts are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # The ids that a stream has seen can outgrow an executor's heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

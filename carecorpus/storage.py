@@ -106,6 +106,26 @@ def materialize(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like `materialize` for text that must not stay, such as unredacted text.
+
+    Its tables lie in a new folder, which is removed when the block ends, also after an error.
+    """
+    folder = work_folder(spark, "temporary")
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        file_system, own = _resolve(spark, folder)
+        file_system.delete(own, True)
+
+
 def materialize_by_key(df: DataFrame, key: str, name: str) -> DataFrame:
     """As `materialize`, but bucketed by `key`, so that a join on it moves only the other side."""
     spark = df.sparkSession
