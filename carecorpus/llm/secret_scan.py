@@ -6,6 +6,7 @@ start. Only from those rare places does the rule's own automaton read forwards,
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,15 +26,23 @@ class SecretRule(NamedTuple):
 
     With `condition`, only those that it also matches as a whole are. A match that fails it still
     uses up its text. Lengths are best checked there, as counting inflates the combined automaton.
+    For the same reason, what a match also covers if it follows is given apart, as its `sequel`.
     """
 
     kind: str
     pattern: str
     condition: str | None = None
+    sequel: str = ""
 
 
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]"""
 
+_KEY_LINE = "-----{} [A-Z ]*PRIVATE KEY( BLOCK)?-----".format
+# A key runs to its end line, however it is indented, quoted or escaped. If that line was cut off,
+# it takes the header and base-64 lines that follow.
+_WHOLE_KEY = "(-{0,4}[^-])*" + _KEY_LINE("END")
+_CUT_OFF_KEY = r"(((\r?\n|(\\+r)?\\+n)[ \t>]*)+([\w-]+: [\w,-]+|([A-Za-z0-9+/=]|\\/)+))*"
+
 # Assigned passwords and keys, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
     SecretRule("assign", _ASSIGNMENT + "+", _ASSIGNMENT + "{8,}"),
@@ -50,7 +59,7 @@ DEFAULT_RULES = (
     SecretRule("google", r"AIza[\w-]+", ".{39}"),
     SecretRule("jwt", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+"),
     SecretRule("url_password", r"://[\w.-]+:[^\s/:@]+@"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(\r?\n[A-Za-z0-9+/=]+)*"),
+    SecretRule("private_key", _KEY_LINE("BEGIN"), sequel=f"{_WHOLE_KEY}|{_CUT_OFF_KEY}"),
 )
 
 
@@ -102,7 +111,7 @@ def compile_rules(rules: Sequence[SecretRule]) -> "Scanner":
         [rule.kind for rule in rules],
         Automaton(combined.transitions),
         combined.accepts,
-        [Matcher(match_automaton(rule.pattern)) for rule in rules],
+        [Matcher(match_automaton(_with_sequel(rule))) for rule in rules],
         [Matcher(match_automaton(rule.condition)) if rule.condition else None for rule in rules],
     )
 
@@ -166,8 +175,17 @@ class Matcher:
         return longest
 
 
+def _with_sequel(rule: SecretRule) -> str:
+    return f"({rule.pattern})({rule.sequel})?" if rule.sequel else rule.pattern
+
+
+@lru_cache(maxsize=4)
+def _compiled(rules: tuple[SecretRule, ...]) -> Scanner:
+    return compile_rules(rules)
+
+
 def _per_worker(rules: Sequence[SecretRule]) -> Callable[[], Scanner]:
-    scanner = compile_rules(rules)
+    scanner = _compiled(tuple(rules))
     return once_per_worker(lambda: scanner)
 
 

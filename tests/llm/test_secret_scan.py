@@ -92,6 +92,18 @@ def test_each_further_rule_finds_its_format(documents_of):
     ]
 
 
+@pytest.mark.parametrize("end", [["-----END RSA PRIVATE KEY-----"], []], ids=["whole", "cut off"])
+def test_no_key_body_survives_redaction(documents_of, end):
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]
+    keys = [
+        line_break.join(["-----BEGIN RSA PRIVATE KEY-----", *extra, "MADE+UP/", "XY==", *end])
+        for line_break in ("\n", "\r\n", "\n    ", "\n> ", "\\n", "\\\\r\\\\n")
+        for extra in ([], headers)
+    ]
+    redacted = redact_secrets(documents_of([f'a: "{key}", b: "{key}".' for key in keys]))
+    assert set(rows_of(redacted, "text")) == {('a: "[SECRET]", b: "[SECRET]".',)}
+
+
 def test_redaction_replaces_overlapping_secrets_once(table, documents_of):
     texts = [f"😀 token = '{'ab' * 20}' and AKIA{'X' * 16}.", "clean", None]
     expected = ["😀 [SECRET]' and [SECRET].", "clean", None]
