@@ -1,7 +1,7 @@
 """The licences that are recognised by default, under their SPDX identifiers.
 
 These are the public texts of short licences, standard file headers and one-line notices. Long
-licences are added from their files with `licenses.read_license_texts`.
+licences are known by their digests alone, which are in `license_digests`.
 """
 
 _MIT = """

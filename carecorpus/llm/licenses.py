@@ -1,17 +1,20 @@
 """Recognise licences by the digest of their canonical text, with Spark SQL functions only.
 
-Texts that differ just in case, spacing, punctuation, list markers, copyright lines or equivalent
-spellings have one canonical form. Anything else, such as an added clause, is not that licence.
+Texts that differ just in case, spacing, line breaks, punctuation, list markers, copyright
+statements or equivalent spellings have one canonical form. One with a changed clause has another.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecorpus.frames import aggregate, compute_once, small_table
-from carecorpus.functions.sql import Sql, literal
+from carecorpus.frames import aggregate, collect_bounded, compute_once, small_table
+from carecorpus.functions.sql import Sql, is_one_of, literal
+from carecorpus.functions.text import substitute
+from carecorpus.llm.license_digests import LONG_LICENSES
 from carecorpus.llm.license_texts import known_texts
 
 MAX_KNOWN_TEXTS = 200_000
+MAX_OPENINGS = 10_000
 
 # Variant and canonical spelling, as they read once spaces and punctuation are gone.
 EQUIVALENT_SPELLINGS = {
@@ -31,32 +34,28 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-# These patterns start at a line feed; comment markers and indentation may precede the content.
-_MARGIN = r"\n[^\p{L}\p{N}\n(©]*+"
-_COPYRIGHT_LINE = (
-    _MARGIN + r"(?:copyright[ :]*+(?:\(c\)|©|\d|[<\[])|©|\(c\) *+\d{4})[^\n]*+"
-    rf"(?:{_MARGIN}all rights reserved)?"
+_DIGESTS = "license string, opening string, size int, digest string"
+_OPENING_CHARS = 8
+
+# White space between two words, with any comment markers at the start of a line.
+_GAP = r"[^\p{L}\p{N}]{1,80}"
+_RESERVATION = f"all{_GAP}rights{_GAP}reserved"
+# How the terms that follow a copyright statement usually begin.
+_TERMS = (
+    f"permission|redistribution|everyone|spdx|(?:licen[cs]ed|released|distributed){_GAP}under"
+    f"|this{_GAP}(?:file|is|library|program|project|software|source|work)"
+)
+# A statement runs up to the terms if they follow within its paragraph, or else to its line's end.
+_COPYRIGHT = (
+    r"(?:copyright[\s:#*/]*+(?:\(c\)|©|\d{4}|[<\[])|©|\(c\) *+\d{4})"
+    rf"(?:(?:(?!\n\s*\n)(?s:.)){{0,200}}?(?:{_RESERVATION}|(?={_GAP}(?:{_TERMS})\b))"
+    rf"|[^\n]*+(?:{_GAP}{_RESERVATION})?)"
 )
-_LIST_MARKER = _MARGIN + r"(?:\d\.|\(?[a-z\d]\))(?= )"
+# A list marker follows the end of a sentence or a clause, wherever the lines break.
+_LIST_MARKER = r"([.:;][^\p{L}\p{N}.:;]*+)(?<=[\s(])(?:\d(?=\.\s)|[a-z\d](?=\)\s))"
 _PUNCTUATION = r"[^a-z\n\p{L}\p{N}]++"
 
 
-def canonical_lines(text: Sql) -> Sql:
-    """The canonical form of a text, but with its line feeds."""
-    form = rf"concat('\n', lower(coalesce({text}, '')))"
-    form = rf"regexp_replace({form}, {literal(f'{_COPYRIGHT_LINE}|{_LIST_MARKER}')}, '\n')"
-    form = f"replace(replace({form}, ' ', ''), '&', 'and')"
-    form = f"regexp_replace({form}, {literal(_PUNCTUATION)}, '')"
-    for variant, canonical in EQUIVALENT_SPELLINGS.items():
-        form = f"replace({form}, '{variant}', '{canonical}')"
-    return form
-
-
-def default_license_texts(spark: SparkSession) -> DataFrame:
-    """The built-in `(license, text)` rows: short licences, file headers and notices."""
-    return small_table(spark, known_texts(), "license string, text string")
-
-
 def read_license_texts(spark: SparkSession, folder: str) -> DataFrame:
     """`(license, text)` from a folder with one file `<license>` or `<license>.txt` per licence."""
     return spark.read.text(folder, wholetext=True).selectExpr(
@@ -64,10 +63,28 @@ def read_license_texts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def digest_licenses(texts: DataFrame) -> DataFrame:
+    """For `(license, text)` rows, the `opening`, `size` and `digest` of each canonical form."""
+    forms = compute_once(texts.select("license", "text"), text=_joined(_bare_lines("text")))
+    return forms.where("text != ''").selectExpr(
+        "license",
+        f"left(text, {_OPENING_CHARS}) AS opening",
+        "octet_length(text) AS size",
+        "sha2(text, 256) AS digest",
+    )
+
+
+def default_digests(spark: SparkSession) -> DataFrame:
+    """The built-in licences: common full texts, file headers and one-line notices."""
+    texts = small_table(spark, known_texts(), "license string, text string")
+    return digest_licenses(texts).union(small_table(spark, LONG_LICENSES, _DIGESTS))
+
+
 def find_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Look up each entire `text`, and each entire paragraph and line, among `known` licences.
+    """Look up each entire `text`, line and run of paragraphs among the `known` licences.
 
-    One row per `doc_id`; rows that share one, or a null one, pool their findings:
+    Those are `(license, text)` rows or their digests. One row per `doc_id`; rows that share one
+    pool their findings, and rows without one take no part:
 
     - `text_license`: the licence that the text is as a whole, or null.
     - `licenses`: the sorted, distinct licences of the text, its paragraphs and its lines.
@@ -78,16 +95,23 @@ def find_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataF
     punctuation match nothing.
     """
     if known is None:
-        known = default_license_texts(documents.sparkSession)
-    forms = compute_once(documents.select("doc_id", "text"), text=canonical_lines("text"))
-    parts = r"""array_distinct(concat(
-        array(replace(text, '\n', '')),
-        split(replace(replace(text, '\n\n', ' '), '\n', ''), ' '),
-        split(text, '\n')
+        known = default_digests(documents.sparkSession)
+    elif known.count() > MAX_KNOWN_TEXTS:
+        raise ValueError(f"There are more than {MAX_KNOWN_TEXTS:,} known licence texts")
+    elif "text" in known.columns:
+        known = digest_licenses(known)
+    texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
+    lines = compute_once(texts, text=_bare_lines("text"))
+    spaced = _joined(r"replace(text, '\n\n', ' ')")
+    forms = compute_once(lines, paragraphs=f"array_remove(split({spaced}, ' '), '')")
+    parts = rf"""array_distinct(concat(
+        array({_respelled("array_join(paragraphs, '')")}),
+        {_runs_of_paragraphs(known)},
+        split({_respelled("text")}, '\n')
     ))"""
     units = forms.selectExpr("doc_id", f"posexplode({parts}) AS (position, part)")
     digests = units.selectExpr("doc_id", "position = 0 AS is_whole", "sha2(part, 256) AS digest")
-    found = digests.join(F.broadcast(_known_digests(known)), "digest", "left")
+    found = digests.join(F.broadcast(known.select("digest", "license")), "digest", "left")
     return aggregate(
         found.where("is_whole OR license IS NOT NULL"),
         ["doc_id"],
@@ -98,9 +122,33 @@ def find_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataF
     )
 
 
-def _known_digests(known: DataFrame) -> DataFrame:
-    if known.count() > MAX_KNOWN_TEXTS:
-        raise ValueError(f"There are more than {MAX_KNOWN_TEXTS:,} known licence texts")
-    whole = rf"replace({canonical_lines('text')}, '\n', '')"
-    forms = compute_once(known.select("license", "text"), text=whole).where("text != ''")
-    return forms.selectExpr("sha2(text, 256) AS digest", "license")
+def _bare_lines(text: Sql) -> Sql:
+    """The lower-case letters, numbers and line feeds that count."""
+    form = rf"concat('.\n', lower(coalesce({text}, '')))"
+    form = substitute(form, _COPYRIGHT, ".", cues=("copyright", "©", "(c)"))
+    form = f"replace(replace({substitute(form, _LIST_MARKER, '$1')}, ' ', ''), '&', 'and')"
+    return substitute(form, _PUNCTUATION, "")
+
+
+def _joined(lines: Sql) -> Sql:
+    """Spellings are replaced last, since a line break may fall inside one."""
+    return _respelled(rf"replace({lines}, '\n', '')")
+
+
+def _respelled(form: Sql) -> Sql:
+    for variant, canonical in EQUIVALENT_SPELLINGS.items():
+        form = f"replace({form}, '{variant}', '{canonical}')"
+    return form
+
+
+def _runs_of_paragraphs(known: DataFrame) -> Sql:
+    """From each of `paragraphs` that opens like a known text, as many as reach that text's size."""
+    grouped = aggregate(known, ["opening"], sizes="collect_set(size)")
+    openings = collect_bounded(grouped, MAX_OPENINGS, "The table of the known licences' openings")
+    sizes = dict(openings) or {"": [1]}
+    opening = f"left(first, {_OPENING_CHARS})"
+    extended = "if(octet_length(run) < size, concat(run, next), run)"
+    run = _respelled(f"aggregate(slice(paragraphs, at + 1, size), '', (run, next) -> {extended})")
+    runs = f"transform({literal(sizes)}[{opening}], size -> {run})"
+    from_each = f"(first, at) -> if({is_one_of(opening, sizes)}, {runs}, array())"
+    return f"flatten(transform(paragraphs, {from_each}))"

@@ -1,14 +1,21 @@
 """Licence recognition. The copyright holders and the site's licence are made up for the tests."""
 
+import random
+import re
+import textwrap
+from itertools import combinations
+from pathlib import Path
+
 import pytest
 
 from carecorpus.llm import licenses, queries
 from carecorpus.llm.license_texts import known_texts
 from carecorpus.llm.licenses import find_licenses, read_license_texts
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose, stored_column
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, random_texts
 
 FULL_TEXTS = dict(reversed(known_texts()))
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
 
 
@@ -19,7 +26,10 @@ def test_only_equivalent_texts_are_a_licence(documents_of):
         (f"MIT Licence\r\n\r\nCopyright (c) 2020 Nobody\r\n{MIT.upper()}", "MIT"),
         (f"// © Nobody{commented}", "MIT"),
         (f"Copyright 1999 Nobody.\nAll rights reserved.\n{respelled}", "BSD-3-Clause"),
-        (f"{MIT}\nIt shall be used for good.", None),
+        (BSD.replace("HOLDER OR", "\nOWNER OR"), "BSD-3-Clause"),
+        (f"Copyright (c) 2020 No. Body, Inc. {' '.join(MIT.split())}", "MIT"),
+        ("Copyright 2020 Nobody. Released under the MIT License.", "MIT"),
+        (f"{MIT}It shall be used for good.", None),
         (MIT.replace("free of charge", "for a fee"), None),
         (MIT[:-40], None),
         *((text, None) for text in (*ODD_TEXTS, "?!", "Copyright 2020 Nobody")),
@@ -47,6 +57,46 @@ def test_whole_lines_and_paragraphs_count_but_not_mentions(documents_of):
     )
 
 
+def rewrapped(text):
+    paragraphs = [" ".join(paragraph.split()) for paragraph in re.split(r"\n\s*\n", text)]
+    options = {"break_long_words": False, "break_on_hyphens": False}
+    yield " ".join(paragraphs)
+    for width in (1, 23, 57):
+        yield "\n\n".join(textwrap.fill(paragraph, width, **options) for paragraph in paragraphs)
+
+
+def test_long_licences_are_known_however_they_are_wrapped(documents_of):
+    if not SYSTEM_LICENSES.is_dir():
+        pytest.skip("The system has no folder of licence texts")
+    files = {name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")}
+    files |= {f"{name}-{n}": f"{name}-{n}.0-only" for name in ("GPL", "LGPL") for n in (2, 3)}
+    texts = {(SYSTEM_LICENSES / file).read_text(): name for file, name in files.items()}
+    texts |= {MIT: "MIT", BSD: "BSD-3-Clause"}
+    cases = [(form, name) for text, name in texts.items() for form in (text, *rewrapped(text))]
+    before_code = [f"#!/bin/sh\n\n{form}\n\nexit 0" for form, _ in cases]
+    rows = sorted(find_licenses(documents_of([form for form, _ in cases] + before_code)).collect())
+    assert [row.text_license for row in rows] == [name for _, name in cases] + [None] * len(cases)
+    assert all(name in row.licenses for row, (_, name) in zip(rows, cases * 2))
+
+
+def test_findings_equal_a_search_of_all_lines_and_runs_of_paragraphs(table, documents_of):
+    def plain(text):
+        return re.sub("[^a-z]", "", text.lower()).replace("licenc", "licens")
+
+    words, draws = ["Licenced", "licensed", "forever!!x", "everybody"], random.Random(0)
+    known = {plain(" ".join(draws.choices(words, k=n))): f"L{n}" for n in (1, 2, 3, 3, 4)}
+    gaps = [" ", ", ", "\n", "\n\n", "\n* \n\n"]
+    texts = random_texts([word + gap for word in words for gap in gaps], 400, 9)
+    expected = []
+    for doc_id, text in enumerate(texts):
+        paragraphs = re.split(r"\n[* ]*\n", text)
+        runs = ["".join(paragraphs[a:b]) for a, b in combinations(range(len(paragraphs) + 1), 2)]
+        found = {known.get(plain(unit)) for unit in (*runs, *text.split("\n"))} - {None}
+        expected.append((doc_id, known.get(plain(text)), sorted(found)))
+    found = find_licenses(documents_of(texts), table(known.items(), "text string, license string"))
+    assert_rows(found.select("doc_id", "text_license", "licenses"), expected)
+
+
 def test_a_sites_own_texts_and_odd_tables(spark, table, tmp_path, monkeypatch):
     (tmp_path / "Site-1.0.txt").write_text("Use it\nas you like.")
     (tmp_path / "Blank").write_text("...")
@@ -54,7 +104,7 @@ def test_a_sites_own_texts_and_odd_tables(spark, table, tmp_path, monkeypatch):
     rows = [(1, "use it as you like"), (1, "use it as you like"), (1, None), (None, "")]
     documents = table(rows, DOCUMENTS).selectExpr("*", "'x' AS license", "'y' AS digest")
     found = find_licenses(documents, known)
-    assert_rows(found.select("doc_id", "licenses"), [(1, ["Site-1.0"]), (None, [])])
+    assert_rows(found.select("doc_id", "licenses"), [(1, ["Site-1.0"])])
     assert find_licenses(table([], DOCUMENTS), known).isEmpty()
 
     monkeypatch.setattr(licenses, "MAX_KNOWN_TEXTS", 1)
