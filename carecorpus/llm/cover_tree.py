@@ -10,11 +10,11 @@ import numpy as np
 from carecorpus.llm.arrays import ranges
 
 LEAF_POINTS = 16
+# Bounds are widened by this share of the largest possible score, to outweigh floating-point error.
+SLACK = 1e-6
 
 # Each level's covering radius is smaller by this factor.
 _BASE = 1.3
-# Bounds are widened by this share of the largest possible score, to outweigh floating-point error.
-_SLACK = 1e-6
 
 
 class CoverTree:
@@ -53,6 +53,14 @@ class CoverTree:
         """The positions of all points below the nodes."""
         return self._order[ranges(self._start[nodes], self._size[nodes])]
 
+    def top(self, count: int) -> np.ndarray:
+        """At most so many centres, from opening the widest nodes and keeping the fullest."""
+        nodes = np.zeros(1, np.int64)
+        while len(nodes) < count and self.child_count[nodes].any():
+            widest = (self.radius[nodes] * (self.child_count[nodes] > 0)).argmax()
+            nodes = np.append(np.delete(nodes, widest), self.children(nodes[[widest]]))
+        return self.centre[nodes[np.argsort(-self._size[nodes], kind="stable")[:count]]]
+
     def _cover(self, members: np.ndarray, radius: float) -> list[np.ndarray]:
         parts = []
         while len(members):
@@ -69,18 +77,21 @@ class CoverTree:
 
 
 def surviving_pairs(
-    queries: CoverTree, data: CoverTree, k: int
+    queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each leaf of queries, its points and the data points that may be among their best k.
 
     A data node is pruned for a whole query node once no pair of their points can reach the `floor`,
     a score that even the group's worst query is known to reach k times. Ties are never pruned.
+    `floors` gives each query such a score from elsewhere. A leaf with no candidate is left out.
     """
-    slack = _SLACK * (queries.norm[0] + queries.radius[0]) * (data.norm[0] + data.radius[0])
+    slack = SLACK * (queries.norm[0] + queries.radius[0]) * (data.norm[0] + data.radius[0])
     waiting = [(0, np.zeros(1, np.int64), -np.inf)]
     while waiting:
         group, nodes, floor = waiting.pop()
         spread, is_leaf = queries.radius[group], queries.child_count[group] == 0
+        if floors is not None:
+            floor = max(floor, floors[queries.members(np.array([group]))].min())
         while True:
             scores = data.centre.take(nodes, axis=0) @ queries.centre[group]
             play = spread * data.norm[nodes] + slack
@@ -93,6 +104,8 @@ def surviving_pairs(
             if not opens.any():
                 break
             nodes = np.concatenate([nodes[~opens], data.children(nodes[opens])])
+        if not len(nodes):
+            continue
         if is_leaf:
             yield queries.members(np.array([group])), data.members(nodes)
         else:

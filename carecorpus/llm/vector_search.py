@@ -1,103 +1,195 @@
 """Exact top-k search by integer inner product.
 
-Queries and data are hashed into blocks of bounded size. Each pair of blocks is searched with dual
-cover trees, and the k best of all blocks are kept for each query.
+The top levels of a cover tree divide the data into cells, and a large cell into blocks of bounded
+size. A query first searches the cell whose centre scores best, which gives it a kth score. It then
+travels only to the cells whose covering radius can still reach that score. In each block, the
+queries that came and the data are searched together with dual cover trees.
 """
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from carecorpus.frames import aggregate
-from carecorpus.llm.blocks import arrow_schema
-from carecorpus.llm.cover_tree import CoverTree, surviving_pairs
+from carecorpus.frames import aggregate, derive
+from carecorpus.functions.batches import map_batches, once_per_worker
+from carecorpus.functions.sql import literal
+from carecorpus.llm.arrays import list_array, offsets_of, ranges
+from carecorpus.llm.cover_tree import SLACK, CoverTree, surviving_pairs
+from carecorpus.llm.embeddings import (
+    EXACT_BELOW,
+    as_integers,
+    as_matrix,
+    is_usable,
+    saturated,
+    unsaturated,
+)
+from carecorpus.storage import materialize
 
 BLOCK_VECTORS = 4_096
+SAMPLE_VECTORS = 4_096
 
-# Below this squared length, every inner product fits a bigint.
-_MAX_SQUARED_LENGTH = 9e18
 _HITS = "query_id bigint, vec_id bigint, score bigint"
+_SAMPLE_PER_CELL = 16
 
 
 def quantize(embeddings: DataFrame, scale: int = 1_024) -> DataFrame:
-    """`(vec_id, vector)`, with floor(scale * x) for each component x of `embedding`.
+    """`(vec_id, vector)`, with floor(scale * x), as a double, for each component x of `embedding`.
 
-    Rows take no part if the id, the vector or a component is null, if a component is not finite,
-    or if the vector is so long that its scores could overflow. Of the rows that share an id, the
-    greatest vector counts.
+    Rows take no part if the id, the vector or a component is null, or if a component is not finite.
+    Of the rows that share an id, the greatest vector counts.
     """
-    square = f"aggregate(embedding, 0D, (total, x) -> total + pow({scale} * double(x), 2))"
-    usable = embeddings.where(f"vec_id IS NOT NULL AND {square} < {_MAX_SQUARED_LENGTH}D")
-    vectors = usable.selectExpr(
-        "bigint(vec_id) AS vec_id",
-        f"transform(embedding, x -> floor({scale} * double(x))) AS vector",
+    scaled = f"{scale} * double(x)"
+    # Larger doubles are whole already, and may not fit the bigint that `floor` gives.
+    whole = f"if(abs({scaled}) < {literal(EXACT_BELOW)}, double(floor({scaled})), {scaled})"
+    vectors = embeddings.where(is_usable(scale)).selectExpr(
+        "bigint(vec_id) AS vec_id", f"transform(embedding, x -> {whole}) AS vector"
     )
     return aggregate(vectors, ["vec_id"], vector="max(vector)")
 
 
 def top_inner_products(
-    queries: DataFrame, data: DataFrame, k: int = 10, block_vectors: int = BLOCK_VECTORS
+    queries: DataFrame,
+    data: DataFrame,
+    k: int = 10,
+    block_vectors: int = BLOCK_VECTORS,
+    sample_vectors: int = SAMPLE_VECTORS,
 ) -> DataFrame:
     """For each query, the k data rows with the highest score, or all if there are fewer.
 
     Both tables are as `quantize` gives them. Returns `(query_id, rank, vec_id, score)`, ranked
     from 1 with ties to the smaller `vec_id`. The row with a query's own id is no candidate, and a
-    shorter vector is padded with zeros. If either table is empty, so is the result. Each is read
-    twice, so give stored tables.
+    shorter vector is padded with zeros. If either table is empty, so is the result. Components may
+    be of any size, but the job fails if a reported score does not fit a bigint.
+
+    At most `sample_vectors` rows choose the cells' centres, which changes no result. The data is
+    read three times, so give a stored table.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    query_blocks, data_blocks = (
-        max(1, math.ceil(side.count() / block_vectors)) for side in (queries, data)
-    )
-    schema = arrow_schema(_HITS)
-
-    def search(query_block: pa.Table, data_block: pa.Table) -> pa.Table:
-        if not (len(query_block) and len(data_block)):
-            return schema.empty_table()
-        return pa.table(list(_search_blocks(query_block, data_block, k)), schema)
-
-    left = _in_blocks(queries, "query_block", query_blocks, "data_block", data_blocks)
-    right = _in_blocks(data, "data_block", data_blocks, "query_block", query_blocks)
-    pair = "query_block", "data_block"
-    hits = left.groupBy(*pair).cogroup(right.groupBy(*pair)).applyInArrow(search, _HITS)
+    cells = Cells.of(data, block_vectors, sample_vectors)
+    asked = materialize(cells.with_homes(queries), "queries")
+    at_home = materialize(_ranked(cells.search(cells.home_visits(asked), k), k), "home-hits")
+    floors = at_home.where(f"rank = {k}").selectExpr("query_id", "double(score) AS floor")
+    elsewhere = cells.search(cells.other_visits(asked.join(floors, "query_id", "left")), k)
+    return derive(_ranked(at_home.drop("rank").union(elsewhere), k), score=unsaturated("score"))
+
+
+@dataclass(frozen=True)
+class Cells:
+    """All data rows with their `block`, and each cell's centre, radius and first block."""
+
+    rows: DataFrame
+    centres: Callable[[], np.ndarray]
+    radii: np.ndarray
+    first_blocks: np.ndarray
+
+    @classmethod
+    def of(cls, data: DataFrame, block_vectors: int, sample_vectors: int) -> Self:
+        """Give every row to its nearest centre. A crowded cell is dealt into blocks by id."""
+        wanted = max(math.ceil(data.count() / block_vectors), 1)
+        drawn = data.selectExpr("xxhash64(vec_id) AS draw", "vector").orderBy("draw")
+        sample = drawn.limit(min(wanted * _SAMPLE_PER_CELL, sample_vectors)).toArrow()["vector"]
+        chosen = CoverTree(as_matrix(sample), 1).top(wanted) if len(sample) else np.zeros((1, 0))
+        centres = once_per_worker(lambda: chosen)
+
+        def nearest_centre(vectors: pa.Array) -> pa.Array:
+            points, middles = _of_one_width(as_matrix(vectors), centres())
+            cells = (np.square(middles).sum(axis=1) - 2 * points @ middles.T).argmin(axis=1)
+            distances = np.linalg.norm(points - middles[cells], axis=1)
+            return pa.StructArray.from_arrays([cells, distances], ["cell", "distance"])
+
+        nearest = map_batches(nearest_centre, "cell bigint, distance double", "vector")
+        placed = data.withColumn("nearest", nearest).select("vec_id", "vector", "nearest.*")
+        placed = materialize(placed, "cells")
+        sizes, radii = np.zeros(len(chosen), np.int64), np.zeros(len(chosen))
+        for cell, *figures in aggregate(placed, ["cell"], n="count(*)", r="max(distance)").collect():
+            sizes[cell], radii[cell] = figures
+        first_blocks = offsets_of(-(-sizes // block_vectors))
+        first, end = (f"{literal(first_blocks.tolist())}[cell + {step}]" for step in (0, 1))
+        rows = derive(placed, block=f"{first} + pmod(xxhash64(vec_id), {end} - {first})")
+        return cls(rows.select("block", "vec_id", "vector"), centres, radii, first_blocks)
+
+    def with_homes(self, queries: DataFrame) -> DataFrame:
+        """`(query_id, query, home)`, the cell whose centre scores best."""
+        centres = self.centres
+
+        def best_centre(vectors: pa.Array) -> pa.Array:
+            points, middles = _of_one_width(as_matrix(vectors), centres())
+            return pa.array((points @ middles.T).argmax(axis=1))
+
+        asked = queries.selectExpr("vec_id AS query_id", "vector AS query")
+        return asked.withColumn("home", map_batches(best_centre, "bigint", "query"))
+
+    def home_visits(self, asked: DataFrame) -> DataFrame:
+        """Each query once per block of its home, as `place`."""
+        first, end = (f"bigint({literal(self.first_blocks.tolist())}[home + {n}])" for n in (0, 1))
+        places = f"explode(array_remove(sequence({first}, {end}), {end}))"
+        return derive(asked, floor="double(NULL)", place=places)
+
+    def other_visits(self, asked: DataFrame) -> DataFrame:
+        """Each query once per block of every other cell that can reach its `floor`."""
+        centres, radii, first_blocks = self.centres, self.radii, self.first_blocks
+
+        def reachable_blocks(vectors: pa.Array, homes: pa.Array, floors: pa.Array) -> pa.Array:
+            points, middles = _of_one_width(as_matrix(vectors), centres())
+            reach = radii + SLACK * (radii + np.linalg.norm(middles, axis=1))
+            ceilings = points @ middles.T + np.outer(np.linalg.norm(points, axis=1), reach)
+            is_open = ceilings >= floors.fill_null(-np.inf).to_numpy()[:, None]
+            is_open[np.arange(len(points)), homes.to_numpy()] = False
+            cells, counts = np.nonzero(is_open)[1], np.diff(first_blocks)
+            blocks = ranges(first_blocks[cells], counts[cells])
+            return list_array(blocks, offsets_of(is_open @ counts))
+
+        blocks = map_batches(
+            reachable_blocks, "array<bigint>", "query", "home", "floor", deterministic=False
+        )
+        return derive(asked.withColumn("place", blocks), place="explode(place)")
+
+    def search(self, visits: DataFrame, k: int, batch_queries: int = BLOCK_VECTORS) -> DataFrame:
+        """The k best hits of each visit. A block is shuffled once per batch of its visitors."""
+        needed = aggregate(visits, ["place"], batches=f"ceil(count(*) / {batch_queries})")
+        loads = materialize(needed, "block-loads")
+        visitors = derive(visits.join(loads, "place"), batch="pmod(xxhash64(query_id), batches)")
+        hosts = self.rows.join(loads.toDF("block", "copies"), "block")
+        hosts = derive(hosts, copy="explode(sequence(0L, copies - 1))")
+        tiles = visitors.groupBy("place", "batch").cogroup(hosts.groupBy("block", "copy"))
+        return tiles.applyInArrow(lambda batch, block: _search_block(batch, block, k), _HITS)
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
     return hits.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
-def _in_blocks(side: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-    return side.selectExpr(
-        f"int(pmod(xxhash64(vec_id), {blocks})) AS {own}",
-        f"explode(sequence(0, {others - 1})) AS {other}",
-        "vec_id AS id",
-        "vector AS components",
-    )
-
-
-def _search_blocks(query_block: pa.Table, data_block: pa.Table, k: int) -> np.ndarray:
-    data_block = data_block.sort_by("id")
-    query_ids, data_ids = query_block["id"].to_numpy(), data_block["id"].to_numpy()
-    both = _matrix([*query_block["components"].chunks, *data_block["components"].chunks])
-    queries, data = both[: len(query_ids)], both[len(query_ids) :]
-    hits = []
+def _search_block(batch: pa.Table, block: pa.Table, k: int) -> pa.Table:
+    block = block.sort_by("vec_id")
+    query_ids, data_ids = batch["query_id"].to_numpy(), block["vec_id"].to_numpy()
+    queries, data = _of_one_width(as_matrix(batch["query"]), as_matrix(block["vector"]))
+    floors = batch["floor"].fill_null(-np.inf).to_numpy()
+    hits = [np.zeros((3, 0), np.int64)]
     # One more than k are kept, since one of them may be the query itself.
-    for group, candidates in surviving_pairs(CoverTree(queries), CoverTree(data), k + 1):
-        for query, scores in zip(group, queries[group] @ data.take(candidates, axis=0).T):
+    pairs = surviving_pairs(CoverTree(queries), CoverTree(data), k + 1, floors) if len(data) else ()
+    for group, candidates in pairs:
+        left, right = queries[group], data.take(candidates, axis=0)
+        if np.abs(left).max(axis=0) @ np.abs(right).max(axis=0) >= EXACT_BELOW:
+            left, right = as_integers(left), as_integers(right)
+        for query, scores in zip(group, left @ right.T):
             kept = min(k + 1, len(scores))
             top = np.flatnonzero(scores >= np.partition(scores, -kept)[-kept])
             top = top[data_ids[candidates[top]] != query_ids[query]]
-            top = top[np.lexsort([candidates[top], -scores[top]])[:k]]
-            found = data_ids[candidates[top]]
-            hits.append([np.full_like(found, query_ids[query]), found, scores[top]])
-    return np.concatenate(hits, axis=1)
-
-
-def _matrix(chunks: list[pa.Array]) -> np.ndarray:
-    lengths = np.concatenate([pc.list_value_length(chunk).to_numpy() for chunk in chunks])
-    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
-    is_given = np.arange(matrix.shape[1]) < lengths[:, None]
-    matrix[is_given] = np.concatenate([chunk.flatten().to_numpy() for chunk in chunks])
-    return matrix
+            top = top[np.argsort(candidates[top])]
+            top = top[np.argsort(-scores[top], kind="stable")[:k]]
+            best = [saturated(int(score)) for score in scores[top]]
+            found = [query_ids[query]] * len(top), data_ids[candidates[top]], best
+            hits.append(np.array(found, np.int64))
+    return pa.table(list(np.concatenate(hits, axis=1)), ["query_id", "vec_id", "score"])
+
+
+def _of_one_width(*matrices: np.ndarray) -> list[np.ndarray]:
+    width = max(matrix.shape[1] for matrix in matrices)
+    return [np.pad(matrix, [(0, 0), (0, width - matrix.shape[1])]) for matrix in matrices]

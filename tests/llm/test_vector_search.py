@@ -4,10 +4,12 @@ import math
 from itertools import combinations
 
 import numpy as np
+import pytest
+from pyspark.errors import PySparkException
 
 from carecorpus.llm import queries, queries_sql
 from carecorpus.llm.cover_tree import CoverTree, surviving_pairs
-from carecorpus.llm.vector_search import quantize, top_inner_products
+from carecorpus.llm.vector_search import Cells, quantize, top_inner_products
 from tests.support import assert_rows, assert_same_table, run_sql
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>"
@@ -54,8 +56,35 @@ def test_results_equal_all_pairs_across_blocks_with_ties(table):
     assert_rows(top_inner_products(vectors.where("vec_id % 5 = 0"), vectors, 10, 60), expected)
 
 
+def test_clustered_queries_visit_few_blocks(table, monkeypatch):
+    points, visited, search = clusters(3_000, 1), [], Cells.search
+
+    def watched(cells, visits, k):
+        visited.append(visits.count() / cells.first_blocks[-1])
+        return search(cells, visits, k, batch_queries=20)
+
+    monkeypatch.setattr(Cells, "search", watched)
+    vectors = table(list(enumerate(points.tolist())), "vec_id bigint, vector array<bigint>")
+    expected = []
+    for query in range(0, 3_000, 10):
+        scores = enumerate(points @ points[query])
+        ranked = sorted((-score, at) for at, score in scores if at != query)
+        expected += [(query, rank, at, -score) for rank, (score, at) in enumerate(ranked[:10], 1)]
+    assert_rows(top_inner_products(vectors.where("vec_id % 10 = 0"), vectors, 10, 50), expected)
+    assert sum(visited) < 300 / 5
+
+
+def test_huge_components_take_part_and_only_a_reported_overflow_fails(table):
+    rows = [(0, [1, 0]), (1, [3e6, 0]), (2, [2, 1e30]), (3, [-1e30, 0])]
+    vectors = quantize(table(rows, EMBEDDINGS))
+    best = top_inner_products(vectors.where("vec_id = 0"), vectors, k=2)
+    assert_rows(best, [(0, 1, 1, 3_000_000 * 2**20), (0, 2, 2, 2**21)])
+    with pytest.raises(PySparkException, match="does not fit a bigint"):
+        top_inner_products(vectors.where("vec_id = 0"), vectors).collect()
+
+
 def test_odd_vectors(table):
-    unusable = [None, [1, None], [math.nan, 0], [-math.inf, 0], [1e30, 0]]
+    unusable = [None, [1, None], [math.nan, 0], [-math.inf, 0]]
     rows = [(0, [1, -0.0001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0, 1]), (None, [1, 1])]
     rows += list(enumerate(unusable, 10))
     vectors = quantize(table(rows, EMBEDDINGS).selectExpr("*", "1 AS vector", "2 AS score"))
