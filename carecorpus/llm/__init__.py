@@ -4,8 +4,9 @@ Documents have a bigint `doc_id` and a `text`. The operators are of two kinds:
 
 - Row operators add columns and keep every row, repeated ones too. A new column replaces an
   existing one of the same name; all other columns pass through.
-- Corpus operators return their own columns by `doc_id`. Of the rows that share an id, the one with
-  the greatest text stands for all, and rows without an id take no part.
+- Corpus operators return their own columns by `doc_id`. Rows without an id take no part. Of those
+  that share one, the one with the greatest text stands for all, unless the operator pools them.
 
-Texts are always read whole. Unless an operator says otherwise, a null text counts as empty.
+Texts are always read whole, also those that a classifier is fitted on. Unless an operator says
+otherwise, a null text counts as empty.
 """

@@ -9,8 +9,10 @@ Whole texts are compressed as a series of short frames. In one long frame a text
 back to itself, and the dictionaries would judge only its beginning.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +31,16 @@ from carecorpus.llm.arrays import (
     sum_per_list,
 )
 from carecorpus.llm.blocks import Columns, add_columns
-from carecorpus.llm.documents import excerpt, labelled_sample
-from carecorpus.storage import materialize
+from carecorpus.llm.documents import labelled_sample, within_budget
+from carecorpus.storage import temporary_tables
+
+log = logging.getLogger(__name__)
 
 # Added to a text's length, so that one lucky match says little about a short text.
 _DAMPING_BYTES = 100
+# Zstandard cannot train a dictionary on less.
+_MIN_TRAINING_FRAMES = 16
+_MIN_TRAINING_BYTES = 4_096
 _NEWTON_STEPS = 40
 _RIDGE = 1e-3
 
@@ -43,12 +50,12 @@ class CompressionSettings:
     """Sizes of the model and of the sample that it is fitted on.
 
     At most `per_class` documents of each label are sampled and dealt into `folds`. Every fold
-    builds one dictionary per label from an excerpt of each of its documents.
+    builds one dictionary per label from whole documents of at most `training_bytes` in all.
     """
 
     per_class: int = 4_000
     folds: int = 2
-    excerpt_chars: int = 1_024
+    training_bytes: int = 2 * 2**20
     dictionary_bytes: int = 128 * 1_024
     frame_bytes: int = 256
     level: int = 3
@@ -77,11 +84,12 @@ def fit_compression_classifier(
     to that label.
     """
     sample = labelled_sample(documents, labels, settings.per_class)
-    sample = materialize(derive(sample, fold=f"slot % {settings.folds}"), "quality-sample")
-    dictionaries = _build_dictionaries(sample, settings)
-    measured = _with_sizes(sample, dictionaries, settings, "sizes")
-    unseen = derive(measured, sizes="filter(sizes, (pair, position) -> position != fold)")
-    rows = unseen.selectExpr("quality", "slot", *_evidence("sizes")).collect()
+    with temporary_tables(documents.sparkSession) as store:
+        sample = store(derive(sample, fold=f"slot % {settings.folds}"))
+        dictionaries = _build_dictionaries(sample, settings)
+        measured = _with_sizes(sample, dictionaries, settings, "sizes")
+        unseen = derive(measured, sizes="filter(sizes, (pair, position) -> position != fold)")
+        rows = unseen.selectExpr("quality", "slot", *_evidence("sizes")).collect()
     totals = dict(aggregate(labels.where("quality IN (0, 1)"), ["quality"], n="count(*)").collect())
     examples = np.array(sorted(rows), float).reshape(len(rows), 2 + len(_evidence("sizes")))
     weights = _calibrate(examples[:, 2:], examples[:, 0].astype(int), totals)
@@ -109,25 +117,29 @@ def score_quality(
 def _build_dictionaries(
     sample: DataFrame, settings: CompressionSettings
 ) -> tuple[tuple[bytes, bytes], ...]:
-    excerpts = [([], []) for _ in range(settings.folds)]
-    columns = "slot", "quality", "fold", f"binary({excerpt(settings.excerpt_chars)})"
-    for _, quality, fold, text in sorted(sample.where("text != ''").selectExpr(*columns).collect()):
-        excerpts[fold][quality].append(bytes(text))
+    folds = [([], []) for _ in range(settings.folds)]
+    training = within_budget(sample, ["quality", "fold"], settings.training_bytes)
+    columns = "slot", "quality", "fold", "binary(text)"
+    for _, quality, fold, text in sorted(training.selectExpr(*columns).collect()):
+        folds[fold][quality].append(bytes(text))
     pairs = []
-    for bad, good in excerpts:
+    for bad, good in folds:
         # The larger dictionary would win whatever it held, so both get one size.
         available = min(sum(map(len, bad)), sum(map(len, good)))
-        size = min(settings.dictionary_bytes, available // 2)
-        pairs.append(tuple(_dictionary(texts, size, settings.level) for texts in (bad, good)))
+        pairs.append(tuple(_dictionary(texts, available, settings) for texts in (bad, good)))
     return tuple(pairs)
 
 
-def _dictionary(texts: list[bytes], size: int, level: int) -> bytes:
-    try:
-        return zstandard.train_dictionary(size, texts, k=256, d=6, level=level).as_bytes()
-    except zstandard.ZstdError:
-        # There is too little text to select from, so the text itself is the dictionary.
-        return b"".join(texts)[:size]
+def _dictionary(texts: list[bytes], available: int, settings: CompressionSettings) -> bytes:
+    if available < _MIN_TRAINING_BYTES:
+        log.warning("A label has only %d bytes, so texts serve as the dictionaries", available)
+        ends = accumulate(map(len, texts))
+        return b"".join(text for text, end in zip(texts, ends) if end <= available)
+    # Texts train best in one piece, so they are divided only if there would be too few.
+    step = available // _MIN_TRAINING_FRAMES
+    frames = [text[start : start + step] for text in texts for start in range(0, len(text), step)]
+    size = min(settings.dictionary_bytes, available // 2)
+    return zstandard.train_dictionary(size, frames, k=256, d=6, level=settings.level).as_bytes()
 
 
 def _with_sizes(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecorpus.frames import aggregate
+from carecorpus.frames import aggregate, derive
 from carecorpus.functions.sql import Sql
 
 # The folds that models do not learn from.
@@ -46,7 +46,9 @@ def one_text_per_id(documents: DataFrame) -> DataFrame:
     return one_row_per_id(documents.selectExpr("bigint(doc_id) AS doc_id", "text"))
 
 
-def sample_per_class(df: DataFrame, label: str, value: str, size: int) -> DataFrame:
+def sample_per_class(
+    df: DataFrame, label: str, value: str, size: int, is_last_resort: Sql = "false"
+) -> DataFrame:
     """At most `size` distinct values per label, as `(label, slot, value)`.
 
     Values are hashed into `size` slots, which each keep one. So the sample shrinks inside every
@@ -54,7 +56,8 @@ def sample_per_class(df: DataFrame, label: str, value: str, size: int) -> DataFr
     """
     hashed = df.selectExpr(label, value, f"xxhash64({value}) AS draw")
     slots = hashed.withColumn("slot", F.pmod("draw", F.lit(size)))
-    return aggregate(slots, [label, "slot"], **{value: f"min_by({value}, draw)"})
+    kept = f"min_by({value}, struct({is_last_resort}, draw))"
+    return aggregate(slots, [label, "slot"], **{value: kept})
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
@@ -70,6 +73,14 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) ->
     return aggregate(texts.join(chosen, "doc_id"), ["quality", "slot"], text="max(text)")
 
 
-def excerpt(length: int) -> Sql:
-    """So many characters from the middle of `text`, away from headers and footers."""
-    return f"substring(text, int(greatest(length(text) - {length}, 0) / 2) + 1, {length})"
+def is_bulky(budget_bytes: int) -> Sql:
+    """Whether a `text` would take so much of a sample that it should be a last resort."""
+    return f"(octet_length(text) > {budget_bytes // 16})"
+
+
+def within_budget(sample: DataFrame, by: Sequence[str], budget_bytes: int) -> DataFrame:
+    """Per group, whole non-empty texts in order of `slot`, bulky ones last, while they fit."""
+    order = f"{is_bulky(budget_bytes)}, slot"
+    used = f"sum(octet_length(text)) OVER (PARTITION BY {', '.join(by)} ORDER BY {order})"
+    fitting = sample.where(f"octet_length(text) BETWEEN 1 AND {budget_bytes}")
+    return derive(fitting, _used=used).where(f"_used <= {budget_bytes}").drop("_used")

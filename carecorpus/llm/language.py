@@ -19,13 +19,12 @@ from carecorpus.functions.batches import once_per_worker
 from carecorpus.llm.arrays import count_per_list
 from carecorpus.llm.automata import Automaton
 from carecorpus.llm.blocks import Columns, add_columns
-from carecorpus.llm.documents import excerpt, sample_per_class
+from carecorpus.llm.documents import is_bulky, sample_per_class, within_budget
 from carecorpus.llm.words import terminated_bytes
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
-_EXCERPT_CHARS = 512
 # A lead of so many bits, about one phrase, multiplies a language's odds by e.
 _BITS_PER_ODDS = 16
 # A text that needs more phrases per byte than this is likelier in none of the languages.
@@ -35,23 +34,26 @@ _SPACE = ord(" ")
 _LETTERS_ONLY = bytes(b if b > 0x7F or chr(b).isalpha() else _SPACE for b in range(256))
 
 
-def sample_languages(documents: DataFrame, sample_bytes: int = 65_536) -> dict[str, bytes]:
-    """Up to `sample_bytes` of normalised excerpts for each `lang`; this is the whole model.
+def sample_languages(
+    documents: DataFrame, sample_bytes: int = 65_536, sample_texts: int = 128
+) -> dict[str, bytes]:
+    """Per `lang`, at most `sample_texts` whole texts of `sample_bytes` in all, normalised.
 
-    Rows with a null `lang`, or with no letter in their excerpt, teach nothing. Each worker holds
-    some 300 bytes of automaton per sampled byte, so many languages call for smaller samples.
+    This is the whole model. Rows with a null `lang`, without a letter, or larger than the entire
+    sample teach nothing. Each worker holds some 300 bytes of automaton per sampled byte, so many
+    languages call for smaller samples.
     """
-    labelled = documents.where("lang IS NOT NULL").selectExpr(
-        "string(lang) AS lang", f"make_valid_utf8({excerpt(_EXCERPT_CHARS)}) AS text"
+    labelled = documents.selectExpr("string(lang) AS lang", "make_valid_utf8(text) AS text").where(
+        rf"lang IS NOT NULL AND octet_length(text) <= {sample_bytes} AND text RLIKE '\\p{{L}}'"
     )
-    slots = 2 * math.ceil(sample_bytes / _EXCERPT_CHARS)
-    sample = sample_per_class(labelled.where(r"text RLIKE '\\p{L}'"), "lang", "text", slots)
-    excerpts = defaultdict(list)
-    for lang, _, text in sorted(collect_bounded(sample, MAX_LANGUAGES * slots, "The sample")):
-        excerpts[lang].append(text)
+    drawn = sample_per_class(labelled, "lang", "text", sample_texts, is_bulky(sample_bytes))
+    sample = within_budget(drawn, ["lang"], sample_bytes)
+    texts = defaultdict(list)
+    for row in sorted(collect_bounded(sample, MAX_LANGUAGES * sample_texts, "The sample")):
+        texts[row.lang].append(row.text)
     return {
-        lang: _normalise(pa.array([" ".join(texts)]))[0][:-1][:sample_bytes].tobytes()
-        for lang, texts in excerpts.items()
+        lang: _normalise(pa.array([" ".join(whole)]))[0][:-1].tobytes()
+        for lang, whole in texts.items()
     }
 
 

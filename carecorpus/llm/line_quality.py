@@ -13,14 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carecorpus.llm.arrays import count_per_list, list_array, offsets_of, ranges
+from carecorpus.llm.arrays import count_per_list, list_array, offsets_of
 from carecorpus.llm.blocks import Columns, add_columns
-from carecorpus.llm.documents import labelled_sample
+from carecorpus.llm.documents import labelled_sample, within_budget
 from carecorpus.llm.line_signals import FEATURES, Lines
+from carecorpus.llm.words import mix
 
 BOILERPLATE, CONTENT = 0, 1
 
-_LINES_PER_EXAMPLE = 4
+_RUN_LINES = 4
 _SEQUENCE_LINES = 16
 _DESCENT_STEPS = 600
 _STEP_SIZE = 1.0
@@ -96,23 +97,26 @@ class LineChain:
         return path[::-1]
 
 
-def fit_line_chain(documents: DataFrame, labels: DataFrame, per_class: int = 1_000) -> LineChain:
-    """Learn a chain from at most `per_class` documents of each `quality` in `labels`.
+def fit_line_chain(
+    documents: DataFrame, labels: DataFrame, per_class: int = 1_000, class_bytes: int = 2**20
+) -> LineChain:
+    """Learn from all lines of some documents of each `quality` in `labels`.
 
-    Lines inherit their document's label, except that a repeated line is boilerplate. A few lines
-    of each document are spliced into mixed sequences, from which the chain learns to switch.
-    Without labelled lines all weights are 0, and every line is content.
+    The sample has at most `per_class` whole documents and `class_bytes` per label. Lines inherit
+    their document's label, except that a repeated line is boilerplate. Short runs of them are
+    shuffled into mixed sequences, from which the chain learns to switch. Without labelled lines all
+    weights are 0, and every line is content.
     """
-    sample = labelled_sample(documents, labels, per_class)
+    sample = within_budget(labelled_sample(documents, labels, per_class), ["quality"], class_bytes)
     ddl = "features array<double>, is_duplicate array<boolean>"
-    rows = add_columns(sample, "text", _middle_lines, ddl).drop("text").collect()
+    rows = add_columns(sample, "text", _describe_lines, ddl).drop("text").collect()
     rows.sort(key=lambda row: (row.slot, row.quality))
-    features = np.array([value for row in rows for value in row.features])
     targets = [BOILERPLATE if flag else row.quality for row in rows for flag in row.is_duplicate]
+    order = np.argsort(mix(np.arange(len(targets)) // _RUN_LINES), kind="stable")
+    features = np.array([value for row in rows for value in row.features])
+    features, targets = features.reshape(-1, len(FEATURES))[order], np.array(targets, int)[order]
     shape = (-(-len(targets) // _SEQUENCE_LINES), _SEQUENCE_LINES)
-    return LineChain.fit(
-        np.resize(features, (*shape, len(FEATURES))), np.resize(np.array(targets, int), shape)
-    )
+    return LineChain.fit(np.resize(features, (*shape, len(FEATURES))), np.resize(targets, shape))
 
 
 def label_lines(
@@ -128,7 +132,8 @@ def label_lines(
     - `content_share`: of `word_chars`, those in content lines.
     - `boilerplate_lines`: line numbers from 0.
 
-    A null, empty or blank text has only zeros and is not kept.
+    A null, empty or blank text has only zeros and is not kept. A task needs about 25 bytes per
+    byte of its longest text.
     """
 
     def judge(texts: pa.Array) -> Columns:
@@ -151,15 +156,11 @@ def label_lines(
     return add_columns(documents, "text", judge, ddl)
 
 
-def _middle_lines(texts: pa.Array) -> Columns:
+def _describe_lines(texts: pa.Array) -> Columns:
     lines = Lines.of(texts)
-    available = np.diff(lines.offsets)
-    taken = np.minimum(available, _LINES_PER_EXAMPLE)
-    chosen = ranges(lines.offsets[:-1] + (available - taken) // 2, taken)
-    offsets = offsets_of(taken)
     return (
-        list_array(lines.features()[chosen].ravel(), offsets * len(FEATURES)),
-        list_array(lines.is_duplicate[chosen], offsets),
+        list_array(lines.features().ravel(), lines.offsets * len(FEATURES)),
+        list_array(lines.is_duplicate, lines.offsets),
     )
 
 

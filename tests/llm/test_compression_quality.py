@@ -3,12 +3,13 @@
 import zlib
 
 import numpy as np
+import zstandard
 
 from carecorpus.llm import queries
 from carecorpus.llm.compression_quality import fit_compression_classifier, score_quality
 from carecorpus.llm.documents import labelled_sample
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_is_row_operator, prose, stored_column
-from tests.support import random_texts, rows_of
+from tests.support import assert_rows, random_texts, rows_of
 
 LABELS = "doc_id bigint, quality int"
 SHOUTS = [f"{t}BUY!!" for t in random_texts(["BUY!! ", "NOW$$ ", "FREE## ", "WIN** "], 41, 200)]
@@ -41,6 +42,43 @@ def test_whole_texts_count_and_row_order_does_not(table, documents_of):
     assert_is_row_operator(table, lambda documents: score_quality(documents, classifier))
 
 
+def plain_score(text, classifier):
+    def size(dictionary):
+        shared = zstandard.ZstdCompressionDict(dictionary)
+        compress = zstandard.ZstdCompressor(3, shared, write_dict_id=False).compress
+        return sum(len(compress(data[at : at + 256])) for at in range(0, len(data), 256))
+
+    data = (text or "").encode()
+    bad, good = np.mean([list(map(size, pair)) for pair in classifier.dictionaries], axis=0)
+    damped = len(data) + 100
+    evidence = 1, np.asinh(100 * (bad - good) / damped), 100 / damped
+    log_odds = np.dot(classifier.weights, [*evidence, np.log((bad + good + 100) / damped)])
+    return 1 / (1 + np.exp(-log_odds)) if data else 0.0
+
+
+def test_the_ends_of_texts_are_learned_and_scores_equal_plain_compression(table, documents_of):
+    ends = [prose(60, seed, 10**9) for seed in (-1, -2)]
+    texts = [f"{prose(500, n // 2, 30)} {ends[n % 2]}" for n in range(64)]
+    labels = table([(n, n % 2) for n in range(60)], LABELS)
+    classifier = fit_compression_classifier(documents_of(texts), labels)
+
+    texts = [*texts[60:], *ODD_TEXTS]
+    scores = [plain_score(text, classifier) for text in texts]
+    assert [score > 0.5 for score in scores[:4]] == [False, True] * 2
+    scored = score_quality(documents_of(texts), classifier).select("doc_id", "score")
+    assert_rows(scored, list(enumerate(scores)))
+    exact = scored.where("doc_id = 0").first().score
+    for threshold, predicted in ((exact, 1), (np.nextafter(exact, 1), 0)):
+        judged = score_quality(documents_of(texts[:1]), classifier, threshold)
+        assert judged.first().predicted == predicted
+
+
+def test_copies_of_one_letter_can_be_learned(table, documents_of):
+    documents = documents_of(["a" * 3_000, "b" * 3_000] * 10)
+    labels = table([(n, n % 2) for n in range(20)], LABELS)
+    assert score_quality(documents, fit_compression_classifier(documents, labels)).count() == 20
+
+
 def test_with_one_label_or_none(table, documents_of):
     documents = documents_of(["a few words", "some more"])
 

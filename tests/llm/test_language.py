@@ -1,5 +1,8 @@
 """Language identification. Texts built here are made up for the tests."""
 
+import math
+import re
+
 import numpy as np
 import pytest
 
@@ -66,11 +69,35 @@ def test_another_script_scores_low_even_with_one_language(documents_of):
 
 def test_samples_are_bounded_and_skip_unusable_rows(table):
     rows = [("x", "Ab,  cÉ")] * 2 + [(None, "a"), ("y", None), ("y", "1"), ("z", "z" * 99)]
+    rows += [("z", letter * 6) for letter in "abc"]
     samples = sample_languages(table(rows, "lang string, text string"), sample_bytes=10)
-    assert samples == {"x": "ab cé".encode(), "z": b"z" * 10}
+    assert samples.pop("z") in (b"a" * 6, b"b" * 6, b"c" * 6)
+    assert samples == {"x": "ab cé".encode()}
     assert sample_languages(table([], "lang string, text string")) == {}
 
 
+def test_whole_texts_are_learned_and_results_equal_a_plain_parse(table, documents_of):
+    def plain(text):
+        return re.sub(rb"[^a-z\x80-\xff]+", b" ", text.lower().encode())
+
+    training = {"x": f"abcabc {'mm ' * 400} bcab", "y": f"éfgéfg {'mm ' * 400} fgéf"}
+    samples = sample_languages(table(training.items(), "lang string, text string"))
+    assert samples == {lang: plain(text) for lang, text in training.items()}
+
+    texts = [f"{text}m" for text in random_texts(["abc", "BC", "Éf", "g", " ", "1,", "z"], 300, 9)]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        per_phrase = {lang: math.log2(len(sample) + 256) for lang, sample in samples.items()}
+        phrases = {lang: len(plain_phrase_starts(plain(text), samples[lang])) for lang in samples}
+        bits = {lang: phrases[lang] * per_phrase[lang] for lang in sorted(samples)}
+        foreign = 0.75 * len(plain(text)) * min(per_phrase.values())
+        best = min(bits, key=bits.get)
+        odds = sum(math.exp((bits[best] - other) / 16) for other in (*bits.values(), foreign))
+        expected.append((doc_id, best, 1 / odds))
+    found = identify_languages(documents_of(texts), samples)
+    assert_rows(found.select("doc_id", "lang_pred", "score"), expected)
+
+
 def test_held_out_documents_get_their_language(spark, data_dir):
     languages = stored_column(data_dir, "documents", "lang")
     rows = queries.languages(spark, data_dir).where("held_out").collect()

@@ -90,6 +90,17 @@ def test_without_labels_every_line_is_content(table, documents_of):
     assert_is_row_operator(table, lambda documents: label_lines(documents, chain))
 
 
+def test_headers_and_footers_are_learned(table, documents_of):
+    def text(number):
+        body = [f"{prose(12, 10 * number + line)}." for line in range(6)]
+        menus = [f"HOME | SHOP | {number} | {line} |" for line in range(6)]
+        return "\n".join(body if number % 2 else [*menus[:3], *body, *menus[3:]])
+
+    labels = table([(n, n % 2) for n in range(60)], "doc_id bigint, quality int")
+    chain = fit_line_chain(documents_of(list(map(text, range(60)))), labels)
+    assert np.diff(chain.emission[FEATURES.index("symbols per word")]) < -0.1
+
+
 def test_stored_junk_goes_and_prose_stays(spark, data_dir):
     quality = stored_column(data_dir, "labels", "quality")
     rows = rows_of(queries.line_quality(spark, data_dir), "doc_id", "base_failed", "kept")
