@@ -26,7 +26,11 @@ _LEAN_SETTINGS = {
 
 @contextmanager
 def lean_actions(spark: SparkSession) -> Iterator[None]:
-    """Actions in here hand Python one block at a time, and free their shuffle files as they end."""
+    """Actions in here hand Python one block at a time, and free their shuffle files as they end.
+
+    Spark has these settings only per session, so jobs that run in it at the same time get them too.
+    Lazy results that are computed later keep the bound on blocks if `build_session` made it.
+    """
     usual = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
     for name, value in _LEAN_SETTINGS.items():
         spark.conf.set(name, value)

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from carecorpus.functions.batches import map_batches, once_per_worker
 from carecorpus.functions.sql import Sql
 from carecorpus.llm.arrays import binary_array, flat_bytes, list_array
+from carecorpus.llm.long_texts import WINDOW_CHARS, ids_in_stretches
 from carecorpus.llm.words import is_among
 
 ID_TYPE = np.dtype("<u4")
@@ -30,7 +31,8 @@ class WordwiseEncoder:
     """Cuts texts at the ends of words, and tokenizes each distinct part only once.
 
     That gives the ids of the whole text for tokenizers that always split there themselves: before
-    a space, and between a letter and a punctuation mark. Others are refused.
+    a space, and between a letter and a punctuation mark. Others are refused. A very long part is
+    tokenized in windows, so a task needs about 15 bytes per byte of a text, also without spaces.
     """
 
     def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
@@ -88,12 +90,16 @@ class WordwiseEncoder:
     def _tokenize(self, texts: np.ndarray | list[bytes]) -> list[bytes]:
         strings = [text.decode() for text in texts]
         batches = (strings[at : at + _CALL_WORDS] for at in range(0, len(strings), _CALL_WORDS))
-        encodings = (
-            encoding
-            for batch in batches
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        )
-        return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+        return [ids for batch in batches for ids in self._in_bounded_calls(batch)]
+
+    def _in_bounded_calls(self, texts: list[str]) -> list[bytes]:
+        if sum(map(len, texts)) <= WINDOW_CHARS:
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+        if half := len(texts) // 2:
+            return self._in_bounded_calls(texts[:half]) + self._in_bounded_calls(texts[half:])
+        stretches = ids_in_stretches(self._tokenizer, texts[0])
+        return [b"".join(np.array(ids, ID_TYPE).tobytes() for ids in stretches)]
 
 
 def id_array(ids: Sql) -> Column:

@@ -13,6 +13,7 @@ from carecorpus.functions.tokens import tokenizer_file
 from carecorpus.llm import queries
 from carecorpus.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_texts
 from carecorpus.llm.encoding import WordwiseEncoder, id_array
+from carecorpus.llm.long_texts import WINDOW_CHARS
 from tests.llm.support import ODD_TEXTS, assert_is_row_operator, ids_of, prose, stored_column
 from tests.support import assert_rows, random_texts, rows_of
 
@@ -57,6 +58,13 @@ def test_a_full_memory_of_words_changes_nothing(bpe, encode):
         assert ids_of(encoder.encode(pa.array([text]))[0].as_py()) == encode(text)
 
 
+def test_a_long_text_without_spaces_is_encoded_in_windows(bpe, encode):
+    text = "".join(random_texts("中文字符，", 200, 1_000))
+    assert len(text) > 2 * WINDOW_CHARS
+    (ids,) = WordwiseEncoder(bpe.definition).encode(pa.array([text])).to_pylist()
+    assert ids_of(ids) == encode(text)
+
+
 def test_cut_characters_and_unknown_ids_become_replacements(table, bpe, encode):
     first, second = encode("😀")
     cases = [[first], [first, second], [10**6, *encode("a")]]
