@@ -20,7 +20,7 @@ from carecorpus.llm.jaccard import drop_near_duplicates
 from carecorpus.llm.language import UNDETERMINED, identify_languages, sample_languages
 from carecorpus.llm.packing import WORD_TOKENIZER, cut_into_pieces, pack_pieces
 from carecorpus.llm.secret_scan import redact_secrets
-from carecorpus.storage import materialize
+from carecorpus.storage import materialize, temporary_tables
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
@@ -79,9 +79,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, storing each result for the next stage."""
+    """Apply all stages to the folder's `documents`, storing each result for the next stage.
+
+    The results that still hold secrets are removed as soon as the redacted one is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (_, last) = STAGES
-    for name, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return last(spark, docs, sf_dir)
+    *filters, (name, redact), (_, pack) = STAGES
+    with temporary_tables(spark) as store:
+        for _, stage in filters:
+            docs = store(stage(spark, docs, sf_dir))
+        docs = materialize(redact(spark, docs, sf_dir), name)
+    return pack(spark, docs, sf_dir)
