@@ -1,12 +1,15 @@
 """The stages from raw documents to sequences. Planted rows and credentials are made up."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from carecorpus.llm.documents import read_table
-from carecorpus.storage import materialize
+from carecorpus.storage import materialize, shared_folder
 from tests.llm.support import ODD_TEXTS, prose, stored_column
 
 
@@ -71,3 +74,32 @@ def test_the_later_stages_take_odd_rows_that_no_classifier_removed(spark, table,
     firsts = corpus_pipeline.pack_sequences(spark, docs, data_dir).where("piece = 0").collect()
     assert sorted(row.doc_id for row in firsts) == list(texts)
     assert {row.length for row in firsts if not texts[row.doc_id]} == {1}
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:2])
+def test_the_classifiers_judge_each_odd_row_alone(spark, table, data_dir, name, stage):
+    texts = stored_column(data_dir, "documents", "text")
+    labels = stored_column(data_dir, "labels", "quality").items()
+    good = max((texts[doc_id] for doc_id, label in labels if label), key=len)
+    long = good * (2**20 // len(good))
+    odd = [(-1, good), (-1, good), (None, good), (-2, long), (-3, ""), (-4, None)]
+    stored = read_table(spark, data_dir, "documents")
+    docs = stored.union(table([(*row, None, None, None) for row in odd], stored.schema.toDDL()))
+    kept = stage(spark, docs.selectExpr("*", "0 AS predicted", "1 AS lang_pred"), data_dir)
+    ids = Counter(row.doc_id for row in kept.where("source IS NULL").select("doc_id").collect())
+    assert ids == {-1: 2, None: 1, -2: 1}, name
+
+
+def test_a_run_leaves_no_secret_in_the_shared_folder(spark, data_root, tmp_path):
+    small = data_root / "sf0.001"
+    planted = read_table(spark, str(small), "documents").selectExpr(
+        "* EXCEPT (text)", "text || ' password=madeup12345' AS text"
+    )
+    planted.write.parquet(str(tmp_path / "documents.parquet"))
+    (tmp_path / "labels.parquet").symlink_to((small / "labels.parquet").resolve())
+    shared = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(shared.rglob("*.parquet"))
+
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() > 100
+    for file in set(shared.rglob("*.parquet")) - earlier:
+        assert "madeup12345" not in str(pq.ParquetFile(file).read().to_pylist())
