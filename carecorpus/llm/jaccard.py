@@ -21,7 +21,7 @@ from carecorpus.functions.sql import Sql
 from carecorpus.llm.blocks import lean_actions
 from carecorpus.llm.components import LINKS_PER_TASK, connected_components
 from carecorpus.llm.documents import one_row_per_id, one_text_per_id
-from carecorpus.llm.parcels import RECORDS_PER_SHARD
+from carecorpus.llm.parcels import FAN_OUT, RECORDS_PER_SHARD
 from carecorpus.llm.shingles import DIGEST, shared_runs, summarise_sets
 from carecorpus.storage import materialize
 
@@ -47,6 +47,7 @@ class JoinSettings:
     all_links: bool = False
     boundary: int | None = None
     postings_per_shard: int = RECORDS_PER_SHARD
+    fan_out: int = FAN_OUT
     links_per_task: int = LINKS_PER_TASK
 
     def __post_init__(self):
@@ -69,15 +70,16 @@ def join_similar(documents: DataFrame, settings: JoinSettings = JoinSettings())
     """Corpus operator: give each document the least `doc_id` that it reaches through links.
 
     A text with fewer words than a shingle is one shingle. One that is null or has no word has the
-    empty set and links with nothing, not even with other such texts.
+    empty set and links with nothing, not even with other such texts. A task needs about 15 bytes
+    per byte of its longest text.
     """
     texts = one_text_per_id(documents)
-    width = settings.shingle_words
+    width, shard_size = settings.shingle_words, settings.postings_per_shard
     with lean_actions(documents.sparkSession):
-        summary = materialize(summarise_sets(texts, width), "set-digests")
+        summary = materialize(summarise_sets(texts, width, shard_size), "set-digests")
         filled = summary.where("n_shingles > 0")
         distinct = aggregate(filled, DIGEST, set_id="min(doc_id)", size="min(n_shingles)")
-        runs = shared_runs(texts, summary, width, settings.postings_per_shard)
+        runs = shared_runs(texts, summary, width, shard_size, settings.fan_out)
         sets = distinct.select("set_id", "size").join(runs.toDF("set_id", "runs"), "set_id")
         sets = materialize(sets.where(_may_begin("runs[0]", settings)), "sets")
         if (boundary := settings.boundary) is None:

@@ -34,8 +34,10 @@ from carecorpus.llm.katz_shards import (
     good_turing_deductions,
 )
 from carecorpus.llm.parcels import (
+    FAN_OUT,
     PARCELS,
     RECORDS_PER_SHARD,
+    Route,
     bucket_count,
     per_shard,
     read_bucketed,
@@ -47,18 +49,20 @@ from carecorpus.storage import materialize, temporary_name, work_folder
 
 _NGRAMS = f"{PARCELS}, load bigint, count_of_counts array<bigint>"
 _HISTORIES = f"{PARCELS}, load bigint, frequent binary"
+_SCORES = "doc_id bigint, score double"
 _SETTINGS = "settings string, shards int"
 _TYPICAL_TOKEN_BYTES = 6
 
 
 @dataclass(frozen=True)
 class KatzSettings:
-    """Counts up to `trusted_above` are discounted. The other two sizes never change a score."""
+    """Counts up to `trusted_above` are discounted. The other sizes never change a score."""
 
     order: int = 3
     trusted_above: int = 5
     frequent_words: int = FREQUENT_WORDS
     tokens_per_shard: int = RECORDS_PER_SHARD
+    fan_out: int = FAN_OUT
 
     def __post_init__(self):
         if self.order < 2 or self.trusted_above < 1:
@@ -90,8 +94,9 @@ class KatzModel:
         with lean_actions(spark):
             vocabulary = Vocabulary.count(texts, f"{path}/vocabulary", settings.frequent_words)
             shards = shard_count(spark, vocabulary.tokens, settings.tokens_per_shard)
-            layout = Layout(settings.order, shards, vocabulary.codes)
-            store = partial(_store, shards=shards, busy_above=2 * settings.tokens_per_shard)
+            route = Route(shards, settings.fan_out)
+            layout = Layout(settings.order, route, vocabulary.codes)
+            store = partial(_store, route=route, busy_above=2 * settings.tokens_per_shard)
 
             counts = map_documents(texts, layout.count_block, PARCELS)
             merge = partial(layout.merge_counts, settings.trusted_above)
@@ -112,37 +117,39 @@ class KatzModel:
         vocabulary = Vocabulary.load(spark, f"{path}/vocabulary", settings.frequent_words)
         ngrams = read_bucketed(spark, f"{path}/ngrams", _NGRAMS, shards)
         histories = read_bucketed(spark, f"{path}/histories", _HISTORIES, shards)
-        layout = Layout(settings.order, shards, vocabulary.codes)
+        layout = Layout(settings.order, Route(shards, settings.fan_out), vocabulary.codes)
         estimator = _estimator(layout, settings, vocabulary, ngrams)
         return cls(settings, vocabulary, ngrams, histories, estimator)
 
     def score(self, documents: DataFrame, batch_share: float = 0.3) -> DataFrame:
         """Corpus operator: `(doc_id, score)`, the log10 probability of each text and its end.
 
-        A null or empty text is its end alone. All documents are scored, in batches of about
-        `batch_share` of the tokens that the shards were sized for. That bounds both a task's
-        memory and the shuffle files on disk, however much text is scored.
+        A null or empty text is its end alone. A task needs about 12 bytes per byte of its longest
+        text. All documents are scored, in at most about 1 / `batch_share` batches, which bounds the
+        shuffle files on disk. If a batch far exceeds that share of the training text, the model's
+        shards are repeated for it, so that a task's memory is bounded too.
         """
         texts = one_text_per_id(documents)
-        shards = self.estimator.layout.shards
+        route = self.estimator.layout.route
         size = texts.selectExpr("coalesce(sum(octet_length(text)), 0) + count(*)").first()[0]
-        batch_tokens = batch_share * shards * self.settings.tokens_per_shard
-        batches = max(1, math.ceil(size / _TYPICAL_TOKEN_BYTES / batch_tokens))
-        weights = self._frequent_weights()
-        scorer = Scorer(
-            self.estimator,
-            _replicas(self.ngrams, shards),
-            _replicas(self.histories, shards),
-            once_per_worker(lambda: weights),
-            math.ceil(batch_share * shards),
-        )
+        batch_tokens = batch_share * route.shards * self.settings.tokens_per_shard
+        loads = max(1, math.ceil(size / _TYPICAL_TOKEN_BYTES / batch_tokens))
+        batches = min(loads, math.ceil(1 / batch_share))
+        repeats = round(loads / batches)
+        ngrams, gram_replicas = _replicated(self.ngrams, route, repeats)
+        histories, history_replicas = _replicated(self.histories, route, repeats)
+        to_documents = Route(math.ceil(batch_share * route.shards) * repeats, route.fan_out)
+        frequent = self._frequent_weights()
+        weights = once_per_worker(lambda: frequent)
+        scorer = Scorer(self.estimator, gram_replicas, history_replicas, weights, to_documents)
 
         def score_batch(number: int) -> DataFrame:
             batch = texts.where(f"pmod(xxhash64(doc_id), {batches}) = {number}")
-            tokens = map_documents(batch, scorer.send_tokens, PARCELS)
-            matched = per_shard(scorer.match, PARCELS, tokens, self.ngrams)
-            costs = per_shard(scorer.evaluate, PARCELS, matched, self.histories)
-            scores = per_shard(scorer.total_scores, "doc_id bigint, score double", costs)
+            sent = map_documents(batch, scorer.send_tokens, PARCELS)
+            matched = per_shard(scorer.match, PARCELS, gram_replicas.route.delivered(sent), ngrams)
+            backing_off = history_replicas.route.delivered(matched)
+            costs = per_shard(scorer.evaluate, PARCELS, backing_off, histories)
+            scores = per_shard(scorer.total_scores, _SCORES, to_documents.delivered(costs))
             return materialize(scores, "katz-scores")
 
         with lean_actions(documents.sparkSession):
@@ -157,11 +164,11 @@ class KatzModel:
 
 
 def _store(
-    parcels: DataFrame, merge: Callable, ddl: str, path: str, shards: int, busy_above: int
+    parcels: DataFrame, merge: Callable, ddl: str, path: str, route: Route, busy_above: int
 ) -> DataFrame:
     """Merge each shard's parcels into one row, and store it once per `busy_above` of its load."""
-    spark, buckets = parcels.sparkSession, bucket_count(shards)
-    rows = per_shard(merge, ddl, parcels.repartition(buckets, "shard"))
+    spark, shards, buckets = parcels.sparkSession, route.shards, bucket_count(route.shards)
+    rows = per_shard(merge, ddl, route.delivered(parcels).repartition(buckets, "shard"))
     with temporary_name(spark) as name:
         rows.write.bucketBy(buckets, "shard").saveAsTable(name, "parquet", path=path)
         busy = spark.table(name).where(f"load > {busy_above}")
@@ -171,12 +178,17 @@ def _store(
     return read_bucketed(spark, path, ddl, shards)
 
 
-def _replicas(table: DataFrame, shards: int) -> Replicas:
-    extra = table.where(f"shard >= {shards}").selectExpr(f"shard % {shards} AS home")
-    copies = np.ones(shards, np.int64)
+def _replicated(table: DataFrame, route: Route, repeats: int) -> tuple[DataFrame, Replicas]:
+    """The table with every row repeated, and how to reach its rows. Unrepeated, it never moves."""
+    extra = table.where(f"shard >= {route.shards}").selectExpr(f"shard % {route.shards} AS home")
+    copies = np.ones(route.shards, np.int64)
     for home, more in aggregate(extra, ["home"], more="count(*)").collect():
         copies[home] += more
-    return Replicas(once_per_worker(lambda: copies))
+    if repeats > 1:
+        numbers = f"sequence(shard * {repeats}, shard * {repeats} + {repeats - 1})"
+        table = derive(table, shard=f"explode({numbers})")
+    to_copies = Route(int(copies.sum()) * repeats, route.fan_out)
+    return table, Replicas(once_per_worker(lambda: copies), repeats, to_copies)
 
 
 def _estimator(

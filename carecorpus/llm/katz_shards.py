@@ -6,20 +6,21 @@ front with `NO_WORD`.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from carecorpus.llm.blocks import Columns
 from carecorpus.llm.parcels import (
+    Route,
     columns_of,
-    deal,
-    deal_combined,
+    combined,
+    in_slices,
     pack,
     shard_of,
     stack,
     tally,
+    together,
     unpack,
 )
 from carecorpus.llm.tries import SuffixTrie
@@ -57,9 +58,14 @@ class Layout:
     """
 
     order: int
-    shards: int
+    route: Route
     codes: Callable[[], TokenCodes]
 
+    @property
+    def shards(self) -> int:
+        """How many shards each table has, apart from copies."""
+        return self.route.shards
+
     def home(self, words: np.ndarray) -> np.ndarray:
         """The shard of each n-gram or history."""
         last = words[-1]
@@ -80,8 +86,14 @@ class Layout:
 
     def count_block(self, _: np.ndarray, texts: pa.Array) -> Columns:
         """Send the distinct n-grams of a block of texts home, with their counts."""
-        grams, _ = self.codes().ngrams(texts, self.order)
-        return deal_combined(grams, [np.ones(grams.shape[1], np.uint64)], self.home(grams))
+        return together(
+            self.send_home(combined(grams, [np.ones(grams.shape[1], np.uint8)]), self.order)
+            for grams, _ in self.codes().ngrams(texts, self.order)
+        )
+
+    def send_home(self, records: np.ndarray, words: int) -> Columns:
+        """Deal records that begin with so many words."""
+        return self.route.deal(records, in_slices(self.home, records[:words]))
 
     def merge_counts(self, trusted_above: int, shard: int, parcels: pa.ChunkedArray) -> Columns:
         """A shard's row of the n-gram table, with n(0) to n(k + 1) for each order from 2."""
@@ -120,13 +132,15 @@ class Estimator:
         """
         top = self.layout.order
         grams, by_order = self.layout.read(parcels, top)
-        dealt = []
-        for order, (shorter, counts) in enumerate(pairwise(by_order), 2):
+
+        def sums_for(order: int) -> np.ndarray:
+            shorter, counts = by_order[order - 2 : order]
+            histories = np.pad(grams.sequences(order, order - 1), [(top - order, 0), (0, 0)])
             lower = self.discounted(order - 1, shorter).take(grams.parents(order))
-            histories = np.pad(grams.sequences(order)[:-1], [(top - order, 0), (0, 0)])
-            values = counts, self.deduction(order, counts), lower
-            dealt += zip(*deal_combined(histories, values, self.layout.home(histories)))
-        return list(zip(*dealt))
+            return combined(histories, [counts, self.deduction(order, counts), lower])
+
+        orders = range(2, top + 1)
+        return together(self.layout.send_home(sums_for(order), top - 1) for order in orders)
 
     def weigh_histories(self, shard: int, parcels: pa.ChunkedArray) -> Columns:
         """A shard's row of the history table: each history's count and backoff weight.
@@ -137,33 +151,45 @@ class Estimator:
         longest, codes = self.layout.order - 1, self.layout.codes()
         records = unpack(parcels, longest + 3)
         trie, (totals, freed, lower) = self.layout.add_up(records[:longest], *records[longest:])
+        del records
         histories = trie.sequences(longest)
-        lengths = (histories != NO_WORD).sum(axis=0)
-        shorter_totals = codes.overlay(histories[-1], codes.counts, 0)
-        local = np.flatnonzero((lengths > 2) | ~codes.is_frequent(histories[-1]))
-        *_, (found, nodes) = trie.find(_shortened(histories[:, local], lengths[local] - 1))
-        shorter_totals[local[found]] = totals[nodes]
-        shorter_totals[lengths == 1] = self.tokens
+        lengths = (histories != NO_WORD).sum(axis=0, dtype=np.int8)
+
+        def totals_of_shorter(words: np.ndarray) -> np.ndarray:
+            shorter = (words != NO_WORD).sum(axis=0) - 1
+            counts = codes.overlay(words[-1], codes.counts, 0)
+            local = np.flatnonzero((shorter > 1) | ~codes.is_frequent(words[-1]))
+            *_, (found, nodes) = trie.find(_shortened(words[:, local], shorter[local]))
+            counts[local[found]] = totals[nodes]
+            counts[shorter == 0] = self.tokens
+            return counts
+
+        shorter_totals = in_slices(totals_of_shorter, histories)
         unclaimed = shorter_totals * np.uint64(COUNT_UNIT) - lower
         weights = _unsigned(in_log_units(np.log10(freed / totals * shorter_totals / unclaimed)))
-        frequent = stack(histories[-1], weights).compress(
-            (lengths == 1) & codes.is_frequent(histories[-1]), axis=1
-        )
+        is_frequent = (lengths == 1) & codes.is_frequent(histories[-1])
+        frequent = histories[-1][is_frequent], weights[is_frequent]
         load = int(totals[lengths == longest].sum())
         return [shard], [pack([*trie.columns(), totals, weights])], [load], [pack(frequent)]
 
 
 @dataclass(frozen=True)
 class Replicas:
-    """How many copies each shard of a table has. Copy c of shard s is numbered s + c * shards."""
+    """How many copies each shard of a table has. Copy c of shard s is numbered s + c * shards.
+
+    For a large text, copy n is repeated as n * `repeats` and the following numbers.
+    """
 
     copies: Callable[[], np.ndarray]
+    repeats: int
+    route: Route
 
     def choose(self, homes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
         """One copy of each home shard, by document."""
         copies = self.copies()
         draws = (mix(doc_ids) >> np.uint64(33)).view(np.int64)
-        return homes + len(copies) * ((draws * copies.take(homes)) >> 31)
+        stored = homes + len(copies) * ((draws * copies.take(homes)) >> 31)
+        return stored * self.repeats + draws % self.repeats if self.repeats > 1 else stored
 
 
 @dataclass(frozen=True)
@@ -179,47 +205,49 @@ class Scorer:
     gram_replicas: Replicas
     history_replicas: Replicas
     frequent_weights: Callable[[], np.ndarray]
-    document_shards: int
+    to_documents: Route
 
     def send_tokens(self, doc_ids: np.ndarray, texts: pa.Array) -> Columns:
         """Send each token, as (n-gram, document), to the n-gram table."""
         layout = self.estimator.layout
-        grams, offsets = layout.codes().ngrams(texts, layout.order)
-        owners = np.repeat(doc_ids, np.diff(offsets))
-        return deal(stack(grams, owners), self.gram_replicas.choose(layout.home(grams), owners))
+        return together(
+            self._send(stack(grams, np.repeat(doc_ids, sizes)), layout.order, self.gram_replicas)
+            for grams, sizes in layout.codes().ngrams(texts, layout.order)
+        )
 
     def match(self, _: int, parcels: pa.ChunkedArray, stored: pa.ChunkedArray) -> Columns:
         """Find each token's longest counted n-gram. If that is not the whole one, send the token
         on as (history, order, count, document). Sums by document go on under negative shards.
         """
-        layout, codes = self.estimator.layout, self.estimator.layout.codes()
+        estimator, layout = self.estimator, self.estimator.layout
+        codes, (grams, by_order) = layout.codes(), layout.read(stored, layout.order)
+
+        def longest_counted(tokens: np.ndarray) -> np.ndarray:
+            words = tokens[-2]
+            counts = np.zeros((layout.order, len(words)), np.uint64)
+            for level, (found, nodes) in enumerate(grams.find(tokens[:-1])):
+                counts[level, found] = by_order[level].take(nodes)
+            counts[0] = codes.overlay(words, codes.counts, counts[0])
+            kept = np.where(counts[-1], estimator.discounted(layout.order, counts[-1]), COUNT_UNIT)
+            next_history = np.where(words == END, codes.counts[START], counts[-2])
+            costs = _log_count(next_history) - in_log_units(np.log10(kept / COUNT_UNIT))
+            orders = (counts > 0).sum(axis=0)
+            return stack(orders, counts[orders - 1, np.arange(len(orders))], costs)
+
         tokens = unpack(parcels, layout.order + 1)
-        words, owners = tokens[-2:]
-        grams, by_order = layout.read(stored, layout.order)
-        counts = np.zeros((layout.order, len(words)), np.uint64)
-        for level, (found, nodes) in enumerate(grams.find(tokens[:-1])):
-            counts[level, found] = by_order[level].take(nodes)
-        counts[0] = codes.overlay(words, codes.counts, counts[0])
-
-        is_whole = counts[-1] > 0
-        kept = np.where(is_whole, self.estimator.discounted(layout.order, counts[-1]), COUNT_UNIT)
-        next_history = np.where(words == END, codes.counts[START], counts[-2])
-        costs = _log_count(next_history) - in_log_units(np.log10(kept / COUNT_UNIT))
-        sum_shards, sums = self._to_documents(owners, costs)
-
-        tokens, counts = tokens.compress(~is_whole, axis=1), counts.compress(~is_whole, axis=1)
-        orders = (counts > 0).sum(axis=0)
-        longest = counts[orders - 1, np.arange(len(orders))]
-        histories, owners = tokens[:-2], tokens[-1]
-        homes = self.history_replicas.choose(layout.home(histories), owners)
-        shards, backing_off = deal(stack(histories, orders, longest, owners), homes)
-        return np.append(~sum_shards, shards), sums + backing_off
+        orders, longest, costs = in_slices(longest_counted, tokens)
+        sums, shards = self._by_document(tokens[-1], costs)
+        fields, backs_off = (*tokens[:-2], orders, longest, tokens[-1]), orders < layout.order
+        onward = stack(*(field[backs_off] for field in fields))
+        replicas = self.history_replicas
+        dealt = replicas.route.deal(sums, ~shards), self._send(onward, layout.order - 1, replicas)
+        return together(dealt)
 
     def evaluate(self, shard: int, parcels: pa.ChunkedArray, stored: pa.ChunkedArray) -> Columns:
         """Apply the backoff recursion to each token, and send the sums to their documents."""
         if shard < 0:
-            return self._to_documents(*_costs(parcels))
-        estimator, layout = self.estimator, self.estimator.layout
+            return self.to_documents.deal(*self._by_document(*_costs(parcels)))
+        layout = self.estimator.layout
         codes, longest = layout.codes(), layout.order - 1
         histories, columns = layout.read(stored, longest)
 
@@ -232,23 +260,12 @@ class Scorer:
                 weights = codes.overlay(tokens[longest - 1], self.frequent_weights(), weights)
             return totals, _signed(weights) / LOG_UNIT
 
-        def log_probability(tokens: np.ndarray, order: int) -> np.ndarray:
-            is_seen, counts = tokens[-3] == order, tokens[-2]
-            if order == 1:
-                totals = np.full(len(counts), estimator.tokens)
-                unseen = estimator.unseen_mass / max(estimator.distinct_tokens, 1)
-                result = np.full(len(counts), np.log10(unseen))
-            else:
-                totals, result = history_of(tokens, order - 1)
-                result[~is_seen] += log_probability(tokens.compress(~is_seen, axis=1), order - 1)
-            kept = estimator.discounted(order, counts[is_seen]) / COUNT_UNIT
-            result[is_seen] = np.log10(kept / totals[is_seen])
-            return result
+        def costs_of(tokens: np.ndarray) -> np.ndarray:
+            in_advance = _log_count(history_of(tokens, longest)[0])
+            return -in_log_units(self._log_chance(history_of, tokens, layout.order)) - in_advance
 
         tokens = unpack(parcels, longest + 3)
-        in_advance = _log_count(history_of(tokens, longest)[0])
-        scores = in_log_units(log_probability(tokens, layout.order)) + in_advance
-        return self._to_documents(tokens[-1], -scores)
+        return self.to_documents.deal(*self._by_document(tokens[-1], in_slices(costs_of, tokens)))
 
     @staticmethod
     def total_scores(_: int, parcels: pa.ChunkedArray) -> Columns:
@@ -256,9 +273,29 @@ class Scorer:
         doc_ids, costs = tally(stack(*_costs(parcels)), 1).view(np.int64)
         return doc_ids, -costs / LOG_UNIT
 
-    def _to_documents(self, owners: np.ndarray, costs: np.ndarray) -> Columns:
+    def _log_chance(self, history_of: Callable, tokens: np.ndarray, order: int) -> np.ndarray:
+        """Katz's recursion. As a nested function it would keep its shard alive in a cycle."""
+        estimator, is_seen, counts = self.estimator, tokens[-3] == order, tokens[-2]
+        if order == 1:
+            totals = np.full(len(counts), estimator.tokens)
+            unseen = estimator.unseen_mass / max(estimator.distinct_tokens, 1)
+            result = np.full(len(counts), np.log10(unseen))
+        else:
+            totals, result = history_of(tokens, order - 1)
+            rest = tokens.compress(~is_seen, axis=1)
+            result[~is_seen] += self._log_chance(history_of, rest, order - 1)
+        kept = estimator.discounted(order, counts[is_seen]) / COUNT_UNIT
+        result[is_seen] = np.log10(kept / totals[is_seen])
+        return result
+
+    def _send(self, tokens: np.ndarray, words: int, replicas: Replicas) -> Columns:
+        home = self.estimator.layout.home
+        shards = in_slices(lambda some: replicas.choose(home(some[:words]), some[-1]), tokens)
+        return replicas.route.deal(tokens, shards)
+
+    def _by_document(self, owners: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         owners, sums = tally(stack(owners, costs), 1).view(np.int64)
-        return deal(stack(owners, _unsigned(sums)), shard_of(mix(owners), self.document_shards))
+        return stack(owners, _unsigned(sums)), shard_of(mix(owners), self.to_documents.shards)
 
 
 def _costs(parcels: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

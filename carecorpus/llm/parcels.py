@@ -2,30 +2,39 @@
 
 A Spark row per word would be ten times the size of the text. So a task sorts its records, an array
 of unsigned 64-bit integers by (field, record), into shards, and emits one parcel per shard. Spark
-moves and groups the parcels like any other rows.
+moves and groups the parcels like any other rows. A `Route` keeps them large however many shards
+there are.
 """
 
 import math
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
+from carecorpus.frames import derive
 from carecorpus.functions.sql import literal
-from carecorpus.llm.arrays import Groups
+from carecorpus.llm.arrays import Groups, offsets_of
 from carecorpus.llm.blocks import Columns, arrow_schema, record_batch
-from carecorpus.llm.words import fingerprint
+from carecorpus.llm.words import fingerprint, mix
 from carecorpus.storage import temporary_name
 
 PARCELS = "shard int, parcel binary"
 RECORDS_PER_SHARD = 1_000_000
 MAX_SHARDS = 2**22
+FAN_OUT = 256
+# Work that needs many temporary arrays is done for so many records at a time.
+SLICE_RECORDS = 2**17
 
 _HUGE = np.uint64(2**48)
-_SHARD_SHIFT = 64 - MAX_SHARDS.bit_length()
+_MAX_FIELDS = 128
+_ADDRESS_ORIGIN = 2**31
 _SHARDS_PER_BUCKET = 4
 _MAX_BUCKETS = 100_000
 
@@ -75,7 +84,7 @@ def pack(
     return b"".join([*parts, stream.flush()])
 
 
-def columns_of(parcels: pa.Array | pa.ChunkedArray) -> Iterator[list[np.ndarray]]:
+def columns_of(parcels: Iterable[pa.Scalar]) -> Iterator[list[np.ndarray]]:
     """The columns of each parcel."""
     decompressor = zstandard.ZstdDecompressor()
     for parcel in parcels:
@@ -95,35 +104,101 @@ def columns_of(parcels: pa.Array | pa.ChunkedArray) -> Iterator[list[np.ndarray]
         yield columns
 
 
-def unpack(parcels: pa.Array | pa.ChunkedArray, fields: int) -> np.ndarray:
+def unpack(parcels: Sequence[pa.Scalar], fields: int) -> np.ndarray:
     """The records of all the parcels."""
-    parts = list(columns_of(parcels))
-    records = np.empty((fields, sum(len(columns[0]) for columns in parts)), np.uint64)
-    for field, pieces in zip(records, zip(*parts)):
-        np.concatenate(pieces, out=field)
+    offsets = offsets_of([_record_count(parcel) for parcel in parcels])
+    records = np.empty((fields, offsets[-1]), np.uint64)
+    for start, columns in zip(offsets.tolist(), columns_of(parcels)):
+        for field, column in zip(records, columns):
+            field[start : start + len(column)] = column
     return records
 
 
-def deal(records: np.ndarray, shards: np.ndarray) -> Columns:
-    """`PARCELS` columns that take each record to its shard, keeping their order."""
-    placed = np.sort(shards << 32 | np.arange(len(shards)))
-    return _parcels(records.take(placed & 0xFFFFFFFF, axis=1), placed >> 32)
+def together(dealt: Iterable[Columns]) -> Columns:
+    """The parcels of several deals."""
+    rows = [row for columns in dealt for row in zip(*columns)]
+    return [int(shard) for shard, _ in rows], [parcel for _, parcel in rows]
 
 
-def deal_combined(keys: np.ndarray, values: Sequence[np.ndarray], shards: np.ndarray) -> Columns:
-    """As `deal`, but records with equal keys first add up their values.
+@dataclass(frozen=True)
+class Route:
+    """The way to so many shards, on which no sender makes more than about `fan_out` parcels.
 
-    One sort by shard and a short hash serves both steps. Now and then another key falls between
-    two equal ones, which the receiver then adds up.
+    With more shards, parcels would shrink until every record cost a compression call. So records
+    then first go to depots, each of which serves some of the shards, and are repacked there.
     """
-    position_bits = len(shards).bit_length()
-    hashes = (fingerprint(keys) >> np.uint64(64 - _SHARD_SHIFT + position_bits)).view(np.int64)
-    placed = np.sort(shards << _SHARD_SHIFT | hashes << position_bits | np.arange(len(shards)))
-    order = placed & ((1 << position_bits) - 1)
-    keys = keys.take(order, axis=1)
-    lasts = np.flatnonzero(np.append((keys[:, 1:] != keys[:, :-1]).any(axis=0), True))
-    sums = (np.diff(each.take(order).cumsum()[lasts], prepend=np.uint64(0)) for each in values)
-    return _parcels([*keys.take(lasts, axis=1), *sums], placed[lasts] >> _SHARD_SHIFT)
+
+    shards: int
+    fan_out: int = FAN_OUT
+
+    def deal(self, records: np.ndarray, shards: np.ndarray, hop: int = 0) -> Columns:
+        """`PARCELS` columns that take each record to its shard, once they are `delivered`."""
+        if depots := self._depots()[hop:]:
+            records = stack(records, shards + _ADDRESS_ORIGIN)
+            depot = (mix(shards) % np.uint64(depots[0])).view(np.int64)
+            shards = depot * _MAX_FIELDS + len(records)
+        placed = np.sort(shards << 32 | np.arange(len(shards)))
+        starts = np.flatnonzero(np.diff(placed >> 32, prepend=-_ADDRESS_ORIGIN))
+        compressor = zstandard.ZstdCompressor(level=1)
+        parts = np.split(placed & 0xFFFFFFFF, starts)[1:]
+        return placed[starts] >> 32, [pack(records.take(at, axis=1), compressor) for at in parts]
+
+    def delivered(self, parcels: DataFrame) -> DataFrame:
+        """The parcels after all depots. A depot has a lane for about every shard's worth."""
+        schema = arrow_schema(PARCELS)
+        for hop, depots in enumerate(self._depots(), start=1):
+            # A task that is run again sends the same records, if not in the same parcels.
+            lane = f"spark_partition_id() % {math.ceil(self.shards / depots)}"
+            in_lanes = derive(parcels, lane=lane).repartition("shard", "lane")
+            arrived = in_lanes.sortWithinPartitions("shard")
+            parcels = arrived.mapInArrow(partial(self._repack, hop, schema), PARCELS)
+        return parcels
+
+    def _repack(
+        self, hop: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        def loads() -> Iterator[tuple[tuple[int, int], pa.Scalar]]:
+            records = 0
+            for batch in batches:
+                for depot, parcel in zip(batch["shard"].to_pylist(), batch["parcel"]):
+                    yield (depot, records // RECORDS_PER_SHARD), parcel
+                    records += _record_count(parcel)
+
+        for (depot, _), load in groupby(loads(), lambda item: item[0]):
+            records = unpack([parcel for _, parcel in load], depot % _MAX_FIELDS)
+            shards = records[-1].view(np.int64) - _ADDRESS_ORIGIN
+            yield record_batch(self.deal(records[:-1], shards, hop), schema)
+
+    def _depots(self) -> list[int]:
+        """How many depots there are at each hop. Those of a hop subdivide those before."""
+        hops = max(math.ceil(math.log(self.shards, self.fan_out) - 1e-9), 1)
+        return [math.ceil(self.shards ** (1 / hops)) ** hop for hop in range(1, hops)]
+
+
+def combined(keys: np.ndarray, values: Sequence[np.ndarray]) -> np.ndarray:
+    """Records in which equal keys have added up their values, found by sorting a short hash.
+
+    Now and then another key falls between two equal ones, which the receiver then adds up.
+    """
+    bits = keys.shape[1].bit_length()
+    order = fingerprint(keys).view(np.int64) << bits | np.arange(keys.shape[1])
+    order.sort()
+    order &= (1 << bits) - 1
+    is_last = np.zeros(len(order), bool)
+    for field in keys:
+        is_last[:-1] |= np.diff(field.take(order)) != 0
+    is_last[-1:] = True
+    records = np.empty((len(keys) + len(values), np.count_nonzero(is_last)), np.uint64)
+    keys.take(order[is_last], axis=1, out=records[: len(keys)], mode="clip")
+    for field, each in zip(records[len(keys) :], values):
+        field[:] = np.diff(each.take(order).cumsum()[is_last], prepend=np.uint64(0))
+    return records
+
+
+def in_slices(compute: Callable[[np.ndarray], np.ndarray], records: np.ndarray) -> np.ndarray:
+    """What `compute` gives each record, with its temporary arrays kept small."""
+    starts = range(0, max(records.shape[1], 1), SLICE_RECORDS)
+    return np.concatenate([compute(records[:, at : at + SLICE_RECORDS]) for at in starts], axis=-1)
 
 
 def per_shard(
@@ -162,8 +237,5 @@ def read_bucketed(spark: SparkSession, path: str, ddl: str, shards: int) -> Data
         return spark.table(name)
 
 
-def _parcels(records: Sequence[np.ndarray], sorted_shards: np.ndarray) -> Columns:
-    starts = np.flatnonzero(np.diff(sorted_shards, prepend=-1))
-    compressor = zstandard.ZstdCompressor(level=1)
-    parts = zip(*(np.split(field, starts)[1:] for field in records))
-    return sorted_shards[starts], [pack(part, compressor) for part in parts]
+def _record_count(parcel: pa.Scalar) -> int:
+    return struct.unpack_from("<I", parcel.as_buffer(), 1)[0]

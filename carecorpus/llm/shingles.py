@@ -19,7 +19,7 @@ from carecorpus.llm.arrays import Groups, list_array, offsets_of, owners_of, ran
 from carecorpus.llm.blocks import Columns, map_documents
 from carecorpus.llm.parcels import (
     PARCELS,
-    deal,
+    Route,
     per_shard,
     shard_count,
     shard_of,
@@ -37,6 +37,8 @@ RUN_TYPE = "struct<key: bigint, holders: bigint, weight: bigint, rest: bigint>"
 _CROWDED_IN_BLOCK = 4
 # A shingle is hot if it would fill this share of a shard.
 _HOT_SHARE = 1 / 16
+# One that is spread too thinly to crowd any block shows in so many of its sampled postings.
+_SAMPLES_WHEN_HOT = 16
 
 
 @dataclass(frozen=True)
@@ -72,15 +74,19 @@ class ShingleSets:
         return self.shingles[ranges(self.offsets[posting], sizes)], np.repeat(posting, sizes)
 
 
-def summarise_sets(texts: DataFrame, width: int) -> DataFrame:
+def summarise_sets(texts: DataFrame, width: int, shard_size: int) -> DataFrame:
     """Each document's `n_shingles` and digest. Rows also carry their block's `crowded` shingles."""
+    stride = max(int(_HOT_SHARE * shard_size) // _SAMPLES_WHEN_HOT, 1)
 
     def summarise(doc_ids: np.ndarray, block: pa.Array) -> Columns:
         sets = ShingleSets.of(block, width)
         shingles, owners = sets.postings(doc_ids)
         groups = Groups(shingles)
         holders = groups.sizes()
-        is_crowded = holders >= _CROWDED_IN_BLOCK
+        is_sampled = shingles + mix(doc_ids)[owners] <= np.uint64((2**64 - 1) // stride)
+        sampled = np.bincount(groups.of_item[is_sampled], minlength=len(holders))
+        holders = np.where(holders >= _CROWDED_IN_BLOCK, holders, sampled * stride)
+        is_crowded = holders > 0
         crowded = pa.StructArray.from_arrays(
             [groups.keys[is_crowded].view(np.int64), holders[is_crowded]], ["shingle", "holders"]
         )
@@ -95,7 +101,9 @@ def summarise_sets(texts: DataFrame, width: int) -> DataFrame:
     return map_documents(texts, summarise, ddl)
 
 
-def shared_runs(texts: DataFrame, summary: DataFrame, width: int, shard_size: int) -> DataFrame:
+def shared_runs(
+    texts: DataFrame, summary: DataFrame, width: int, shard_size: int, fan_out: int
+) -> DataFrame:
     """For at least the least id of each distinct set, its `runs` from the rarest on.
 
     A run has a `key`, its `weight` in shingles, its number of `holders`, and the `rest` of the
@@ -106,6 +114,7 @@ def shared_runs(texts: DataFrame, summary: DataFrame, width: int, shard_size: in
     """
     total = summary.selectExpr("coalesce(sum(n_shingles), 0)").first()[0]
     shards = shard_count(texts.sparkSession, total, shard_size)
+    route = Route(shards, fan_out)
     # No more than MAX_HOT_SHINGLES can each hold more than that part of the total.
     hot_above = max(int(_HOT_SHARE * shard_size), total // MAX_HOT_SHINGLES)
     crowded = aggregate(summary.selectExpr("inline(crowded)"), ["shingle"], holders="sum(holders)")
@@ -120,7 +129,7 @@ def shared_runs(texts: DataFrame, summary: DataFrame, width: int, shard_size: in
     def post(doc_ids: np.ndarray, block: pa.Array) -> Columns:
         shingles, owners = ShingleSets.of(block, width).postings(doc_ids)
         salted = np.where(hot_holders(shingles) > 0, mix(doc_ids)[owners], shingles)
-        return deal(stack(shingles, doc_ids[owners]), shard_of(salted, shards))
+        return route.deal(stack(shingles, doc_ids[owners]), shard_of(salted, shards))
 
     def merge(_: int, parcels: pa.ChunkedArray) -> Columns:
         shingles, doc_ids = unpack(parcels, 2)
@@ -132,11 +141,11 @@ def shared_runs(texts: DataFrame, summary: DataFrame, width: int, shard_size: in
         runs = lists.of_item[shared]
         records = stack(doc_ids[shared], run_keys[runs], holders[runs], np.ones_like(runs))
         weighed = tally(records, 3)
-        return deal(weighed, shard_of(mix(weighed[0]), shards))
+        return route.deal(weighed, shard_of(mix(weighed[0]), shards))
 
-    postings = map_documents(texts, post, PARCELS)
+    postings = route.delivered(map_documents(texts, post, PARCELS))
     ddl = f"doc_id bigint, runs array<{RUN_TYPE}>"
-    return per_shard(_order_runs, ddl, per_shard(merge, PARCELS, postings))
+    return per_shard(_order_runs, ddl, route.delivered(per_shard(merge, PARCELS, postings)))
 
 
 def _order_runs(_: int, parcels: pa.ChunkedArray) -> Columns:

@@ -52,14 +52,16 @@ class SuffixTrie:
         """Each node's parent, which lacks its oldest word."""
         return self.levels[level - 1] >> self._word_bits
 
-    def sequences(self, level: int) -> np.ndarray:
-        """The sequences of a level's nodes."""
+    def sequences(self, level: int, places: int | None = None) -> np.ndarray:
+        """The sequences of a level's nodes, or their first `places` words."""
+        places = places or level
         words = self._words(level).view(np.uint64)
         is_rare = words >= self.numbered
         words[is_rare] = self.rare[words[is_rare] - self.numbered]
-        if level == 1:
+        if places == 1:
             return words[None]
-        return np.vstack([words, self.sequences(level - 1).take(self.parents(level), axis=1)])
+        later = self.sequences(level - 1, places - 1)
+        return np.vstack([words, later.take(self.parents(level), axis=1)])
 
     def sums(self, level: int, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
         """For each node of a level, the sum of the values that point to it."""

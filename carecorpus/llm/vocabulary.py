@@ -4,7 +4,7 @@ A text's tokens are its words, with A to Z lower-cased, and then an end mark. A
 63-bit fingerprint.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -31,6 +31,7 @@ from carecorpus.storage import materialize
 
 NO_WORD, START, END = range(3)
 FREQUENT_WORDS = 2**20
+STRETCH_TOKENS = 2**20
 # Logarithms are added as whole multiples of 1 / LOG_UNIT, so that no sum depends on row order.
 LOG_UNIT = 2**32
 
@@ -60,13 +61,20 @@ class TokenCodes:
         numbers = self._numbers.get_indexer(tokens)
         return np.where(numbers >= 0, numbers.view(np.uint64), tokens), offsets
 
-    def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends in each token, by (place, token), and the offsets of the texts."""
+    def ngrams(self, texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The n-gram that ends in each token, by (place, token), and how many each text has.
+
+        They come in stretches of bounded length, so a very long text is spread over several.
+        """
         codes, offsets = self.encode(texts)
-        grams = np.stack([np.roll(codes, back) for back in reversed(range(order))])
-        for back in range(1, order):
-            grams[-1 - back, ranges(offsets[:-1], np.minimum(np.diff(offsets), back))] = START
-        return grams, offsets
+        codes = np.pad(codes, (order - 1, 0))
+        for start in range(0, offsets[-1], STRETCH_TOKENS):
+            end = min(start + STRETCH_TOKENS, offsets[-1])
+            grams = np.stack([codes[start + place : end + place] for place in range(order)])
+            for back in range(1, order):
+                early = ranges(offsets[:-1], np.minimum(np.diff(offsets), back))
+                grams[-1 - back, early[(early >= start) & (early < end)] - start] = START
+            yield grams, np.diff(offsets.clip(start, end))
 
 
 @dataclass(frozen=True)

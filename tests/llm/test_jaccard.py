@@ -8,7 +8,7 @@ import pytest
 from carecorpus.llm import jaccard, queries, queries_sql
 from carecorpus.llm.components import connected_components
 from carecorpus.llm.jaccard import JoinSettings, drop_near_duplicates, join_similar
-from carecorpus.llm.shingles import RUN_TYPE
+from carecorpus.llm.shingles import RUN_TYPE, summarise_sets
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose, words_of
 from tests.support import assert_rows, assert_same_table, run_sql
 
@@ -47,7 +47,7 @@ def families(seed):
     [
         JoinSettings(),
         JoinSettings(boundary=0),
-        JoinSettings(boundary=10**6, postings_per_shard=300),
+        JoinSettings(boundary=10**6, postings_per_shard=300, fan_out=8),
         JoinSettings(shingle_words=2, percent=60, boundary=24),
     ],
     ids=["by cost", "all heavy", "all light with hot shingles", "mixed"],
@@ -136,3 +136,12 @@ def test_one_row_of_each_group_stays(table):
 def test_the_stored_documents_equal_their_sql(spark, data_dir):
     expected = run_sql(queries_sql.NEAR_DUPLICATE_COMPONENTS, data_dir)
     assert_same_table(queries.near_duplicate_components(spark, data_dir), expected)
+
+
+def test_a_shingle_that_crowds_no_block_is_still_found_hot(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    texts = session.range(0, 1_000, 1, 2).selectExpr("id AS doc_id", "'a b c d e ' || id AS text")
+    reported = summarise_sets(texts, 5, shard_size=2_048).selectExpr("inline(crowded)")
+    holders = sorted(row[1] for row in reported.groupBy("shingle").sum("holders").collect())
+    assert 700 < holders[-1] < 1_300 and holders[-2] < 128 and len(holders) < 200

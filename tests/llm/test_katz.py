@@ -8,7 +8,7 @@ from functools import cache
 
 import pytest
 
-from carecorpus.llm import queries
+from carecorpus.llm import katz, parcels, queries, vocabulary
 from carecorpus.llm.katz import KatzModel, KatzSettings
 from carecorpus.llm.katz_shards import COUNT_UNIT, RESERVE, good_turing_deductions
 from carecorpus.llm.parcels import PARCELS, per_shard
@@ -90,6 +90,20 @@ def test_scores_equal_the_plain_models(documents_of, order, frequent_words):
     assert_rows(baseline, [(at, *plain.baseline(text)) for at, text in enumerate(texts)])
 
 
+def test_a_large_text_takes_few_scans_through_depots_and_in_slices(documents_of, monkeypatch):
+    monkeypatch.setattr(parcels, "SLICE_RECORDS", 50)
+    monkeypatch.setattr(vocabulary, "STRETCH_TOKENS", 333)
+    training, texts = zipf_texts(80, 0), [*zipf_texts(300, 1), " ".join(zipf_texts(900, 2))]
+    settings = KatzSettings(tokens_per_shard=100, fan_out=8)
+    model, plain = KatzModel.fit(documents_of(training), None, settings), PlainKatz(training, 3)
+
+    scans, scan = [], katz.map_documents
+    monkeypatch.setattr(katz, "map_documents", lambda *args: scans.append(1) or scan(*args))
+    scores = model.score(documents_of(texts), batch_share=0.5)
+    assert_rows(scores, [(at, plain.score(text)) for at, text in enumerate(texts)])
+    assert len(scans) == 2
+
+
 def test_every_history_of_that_model_sums_to_one():
     plain = PlainKatz([*zipf_texts(100, 0), *["a b c"] * 9], 3)
     known = list(plain.after[()])
