@@ -4,6 +4,7 @@ import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,11 @@ class Inputs:
 
     def fingerprint(self, spark: SparkSession) -> str:
         """A name that changes with any file, any choice and the version of this library."""
-        state = "unhex(sha2(concat_ws(':', length, unix_micros(modificationTime), path), 256))"
-        summary = "count(*)", f"sum(CAST(xxhash64({state}) AS decimal(20)))"
-        files = tuple(data_files(spark, self.paths).selectExpr(*summary).first())
+        files = None
+        if self.paths:
+            listed = reduce(DataFrame.union, (data_files(spark, [path]) for path in self.paths))
+            checksum = "sum(CAST(xxhash64(path, length, modificationTime) AS decimal(20)))"
+            files = tuple(listed.selectExpr("count(*)", checksum).first())
         described = repr((__version__, list(self.paths), files, list(self.choices)))
         return hashlib.sha256(described.encode()).hexdigest()[:32]
 

@@ -159,7 +159,8 @@ def quote_glob(path: str) -> str:
 
 def data_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     """The `path`, `modificationTime` and `length` of the non-empty files that Spark would read."""
-    return spark.read.load(list(patterns), "binaryFile").drop("content")
+    files = spark.read.load(list(patterns), "binaryFile")
+    return files.select("path", "modificationTime", "length")
 
 
 def file_starts(spark: SparkSession, size: int) -> Callable[[str], bytes]:
