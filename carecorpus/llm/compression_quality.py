@@ -50,7 +50,8 @@ class CompressionSettings:
     """Sizes of the model and of the sample that it is fitted on.
 
     At most `per_class` documents of each label are sampled and dealt into `folds`. Every fold
-    builds one dictionary per label from whole documents of at most `training_bytes` in all.
+    builds one dictionary per label from whole documents of at most `training_bytes` in all. Those
+    serve the calibration, and all folds together build the pair that scores.
     """
 
     per_class: int = 4_000
@@ -67,7 +68,7 @@ class CompressionSettings:
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """A (bad, good) pair of dictionaries per fold, and the weights of the calibration."""
+    """(Bad, good) pairs of dictionaries, and the weights of the calibration."""
 
     dictionaries: tuple[tuple[bytes, bytes], ...]
     settings: CompressionSettings
@@ -86,14 +87,14 @@ def fit_compression_classifier(
     sample = labelled_sample(documents, labels, settings.per_class)
     with temporary_tables(documents.sparkSession) as store:
         sample = store(derive(sample, fold=f"slot % {settings.folds}"))
-        dictionaries = _build_dictionaries(sample, settings)
-        measured = _with_sizes(sample, dictionaries, settings, "sizes")
+        *by_fold, final = _build_dictionaries(sample, settings)
+        measured = _with_sizes(sample, by_fold, settings, "sizes")
         unseen = derive(measured, sizes="filter(sizes, (pair, position) -> position != fold)")
         rows = unseen.selectExpr("quality", "slot", *_evidence("sizes")).collect()
     totals = dict(aggregate(labels.where("quality IN (0, 1)"), ["quality"], n="count(*)").collect())
     examples = np.array(sorted(rows), float).reshape(len(rows), 2 + len(_evidence("sizes")))
     weights = _calibrate(examples[:, 2:], examples[:, 0].astype(int), totals)
-    return CompressionClassifier(dictionaries, settings, tuple(weights.tolist()))
+    return CompressionClassifier((final,), settings, tuple(weights.tolist()))
 
 
 def score_quality(
@@ -117,11 +118,12 @@ def score_quality(
 def _build_dictionaries(
     sample: DataFrame, settings: CompressionSettings
 ) -> tuple[tuple[bytes, bytes], ...]:
-    folds = [([], []) for _ in range(settings.folds)]
+    folds = [([], []) for _ in range(settings.folds + 1)]
     training = within_budget(sample, ["quality", "fold"], settings.training_bytes)
     columns = "slot", "quality", "fold", "binary(text)"
     for _, quality, fold, text in sorted(training.selectExpr(*columns).collect()):
-        folds[fold][quality].append(bytes(text))
+        for texts in (folds[fold], folds[-1]):
+            texts[quality].append(bytes(text))
     pairs = []
     for bad, good in folds:
         # The larger dictionary would win whatever it held, so both get one size.
@@ -148,7 +150,7 @@ def _with_sizes(
     settings: CompressionSettings,
     name: str,
 ) -> DataFrame:
-    """Add, per fold, the text's compressed size under the `bad` and the `good` dictionary."""
+    """Add, per pair, the text's compressed size under the `bad` and the `good` dictionary."""
 
     def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
         data = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
@@ -165,13 +167,13 @@ def _with_sizes(
         by_frame = [np.fromiter(map(len, map(c.compress, frames)), np.int64) for c in compressors()]
         sizes = np.column_stack([sum_per_list(each, offsets_of(counts)) for each in by_frame])
         pairs = pa.StructArray.from_arrays(list(sizes.reshape(-1, 2).T), ["bad", "good"])
-        return [list_array(pairs, np.arange(len(texts) + 1) * settings.folds)]
+        return [list_array(pairs, np.arange(len(texts) + 1) * len(dictionaries))]
 
     return add_columns(df, "text", measure, f"{name} array<struct<bad: bigint, good: bigint>>")
 
 
 def _per_byte(sizes: Sql, value: Sql) -> Sql:
-    """The folds' mean of a value of each `pair` of sizes, over the text's damped length."""
+    """The mean of a value of each `pair` of sizes, over the text's damped length."""
     total = f"aggregate({sizes}, 0L, (total, pair) -> total + {value})"
     return f"{total} / size({sizes}) / (coalesce(octet_length(text), 0) + {_DAMPING_BYTES})"
 

@@ -107,7 +107,8 @@ class Cells:
         placed = data.withColumn("nearest", nearest).select("vec_id", "vector", "nearest.*")
         placed = materialize(placed, "cells")
         sizes, radii = np.zeros(len(chosen), np.int64), np.zeros(len(chosen))
-        for cell, *figures in aggregate(placed, ["cell"], n="count(*)", r="max(distance)").collect():
+        measured = aggregate(placed, ["cell"], size="count(*)", radius="max(distance)")
+        for cell, *figures in measured.collect():
             sizes[cell], radii[cell] = figures
         first_blocks = offsets_of(-(-sizes // block_vectors))
         first, end = (f"{literal(first_blocks.tolist())}[cell + {step}]" for step in (0, 1))
