@@ -4,7 +4,7 @@ N-grams and histories are arrays by (place, item), oldest word first. A shorter
 front with `NO_WORD`.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +32,9 @@ COUNT_UNIT = 2**16
 # Even a trusted count gives up so much, or a history with only such counts could not back off.
 RESERVE = 1 / 64
 
+# A shard sends its sums to one of so many parts of the other shards at a time.
+_SENDING_PARTS = 4
+
 
 def good_turing_deductions(count_of_counts: Sequence[int]) -> list[int]:
     """What a count of 0, 1, ... k, and any higher one, gives up, given n(0) to n(k + 1).
@@ -72,10 +75,20 @@ class Layout:
         before = words[-2] * self.codes().is_frequent(last) if len(words) > 1 else np.uint64(0)
         return shard_of(mix(last ^ before << np.uint64(32)), self.shards)
 
-    def add_up(self, words: np.ndarray, *values: np.ndarray) -> tuple[SuffixTrie, list[np.ndarray]]:
-        """The distinct sequences, and for each kind of value their sums."""
-        trie, nodes = SuffixTrie.build(words, len(self.codes().counts))
-        return trie, [trie.sums(len(words), nodes, each) for each in values]
+    def add_up(
+        self, parcels: pa.ChunkedArray, words: int, values: int
+    ) -> tuple[SuffixTrie, list[np.ndarray]]:
+        """The distinct sequences of the records' words, and for each further field their sums.
+
+        The parcels are read twice, so that their values need no room while the trie is built.
+        """
+        trie, nodes = SuffixTrie.build(unpack(parcels, words), len(self.codes().counts))
+        sums = np.zeros((values, len(trie.levels[-1])), np.uint64)
+        for columns in columns_of(parcels):
+            for total, field in zip(sums, columns[words:]):
+                np.add.at(total, nodes[: len(field)], field)
+            nodes = nodes[len(columns[0]) :]
+        return trie, list(sums)
 
     def read(self, stored: pa.ChunkedArray, levels: int) -> tuple[SuffixTrie, list[np.ndarray]]:
         """A stored shard's trie and its columns of values; all are empty if it has no row."""
@@ -86,19 +99,13 @@ class Layout:
 
     def count_block(self, _: np.ndarray, texts: pa.Array) -> Columns:
         """Send the distinct n-grams of a block of texts home, with their counts."""
-        return together(
-            self.send_home(combined(grams, [np.ones(grams.shape[1], np.uint8)]), self.order)
-            for grams, _ in self.codes().ngrams(texts, self.order)
-        )
-
-    def send_home(self, records: np.ndarray, words: int) -> Columns:
-        """Deal records that begin with so many words."""
-        return self.route.deal(records, in_slices(self.home, records[:words]))
+        stretches = (grams for grams, _ in self.codes().ngrams(texts, self.order))
+        counted = (combined(grams, [np.ones(grams.shape[1], np.uint8)]) for grams in stretches)
+        return together(self.route.deal(it, in_slices(self.home, it[:-1])) for it in counted)
 
     def merge_counts(self, trusted_above: int, shard: int, parcels: pa.ChunkedArray) -> Columns:
         """A shard's row of the n-gram table, with n(0) to n(k + 1) for each order from 2."""
-        records, codes = unpack(parcels, self.order + 1), self.codes()
-        trie, counts = self.add_up(records[:-1], records[-1])
+        codes, (trie, counts) = self.codes(), self.add_up(parcels, self.order, 1)
         for order in range(self.order, 1, -1):
             counts.insert(0, trie.sums(order - 1, trie.parents(order), counts[0]))
         counts[0] = codes.overlay(trie.sequences(1)[0], codes.counts, counts[0])
@@ -130,17 +137,22 @@ class Estimator:
         """Send home, for each history in an n-gram shard, three sums over the words after it:
         their counts, their deductions, and their discounted counts one order lower.
         """
-        top = self.layout.order
-        grams, by_order = self.layout.read(parcels, top)
-
-        def sums_for(order: int) -> np.ndarray:
-            shorter, counts = by_order[order - 2 : order]
-            histories = np.pad(grams.sequences(order, order - 1), [(top - order, 0), (0, 0)])
-            lower = self.discounted(order - 1, shorter).take(grams.parents(order))
-            return combined(histories, [counts, self.deduction(order, counts), lower])
-
-        orders = range(2, top + 1)
-        return together(self.layout.send_home(sums_for(order), top - 1) for order in orders)
+        layout = self.layout
+        grams, by_order = layout.read(parcels, layout.order)
+
+        def sent(order: int) -> Iterator[Columns]:
+            padding = (layout.order - order, 0), (0, 0)
+            histories = np.pad(grams.sequences(order, order - 1), padding)
+            parts = in_slices(lambda it: np.int8(layout.home(it) % _SENDING_PARTS), histories)
+            for part in range(_SENDING_PARTS):
+                nodes = np.flatnonzero(parts == part)
+                counts = by_order[order - 1].take(nodes)
+                shorter = by_order[order - 2].take(grams.parents(order).take(nodes))
+                values = counts, self.deduction(order, counts), self.discounted(order - 1, shorter)
+                sums = combined(histories.take(nodes, axis=1), values)
+                yield layout.route.deal(sums, layout.home(sums[: len(histories)]))
+
+        return together(dealt for order in range(2, layout.order + 1) for dealt in sent(order))
 
     def weigh_histories(self, shard: int, parcels: pa.ChunkedArray) -> Columns:
         """A shard's row of the history table: each history's count and backoff weight.
@@ -149,9 +161,7 @@ class Estimator:
         that the next shorter history gives to the words not seen after it. So all sum to one.
         """
         longest, codes = self.layout.order - 1, self.layout.codes()
-        records = unpack(parcels, longest + 3)
-        trie, (totals, freed, lower) = self.layout.add_up(records[:longest], *records[longest:])
-        del records
+        trie, (totals, freed, lower) = self.layout.add_up(parcels, longest, 3)
         histories = trie.sequences(longest)
         lengths = (histories != NO_WORD).sum(axis=0, dtype=np.int8)
 

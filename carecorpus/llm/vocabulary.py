@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,11 +39,22 @@ _COUNTS = "token bigint, count bigint"
 
 
 class TokenCodes:
-    """Marks and frequent words are numbered from 0; any other word keeps its fingerprint."""
+    """Marks and frequent words are numbered from 0; any other word keeps its fingerprint.
+
+    The numbers are found by open addressing. `NO_WORD`, which no text holds, marks a free slot.
+    """
 
     def __init__(self, tokens: np.ndarray, counts: np.ndarray):
-        self._numbers = pd.Index(tokens)
-        self.counts = counts
+        self._tokens, self.counts = tokens, counts
+        self._slots = np.zeros(2 << len(tokens).bit_length(), np.int32)
+        # The most frequent go first, and so are found at the first attempt.
+        for waiting in np.array_split(np.arange(NO_WORD + 1, len(tokens)), 64):
+            attempt = 0
+            while len(waiting):
+                slots = self._slot(tokens[waiting], attempt)
+                is_free = self._slots[slots] == NO_WORD
+                self._slots[slots[is_free]] = waiting[is_free]
+                waiting, attempt = waiting[self._slots[slots] != waiting], attempt + 1
 
     def is_frequent(self, codes: np.ndarray) -> np.ndarray:
         """Which codes are numbers."""
@@ -58,8 +68,13 @@ class TokenCodes:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The codes of all tokens, and the offsets of the texts."""
         tokens, offsets = _tokens(texts)
-        numbers = self._numbers.get_indexer(tokens)
-        return np.where(numbers >= 0, numbers.view(np.uint64), tokens), offsets
+        numbers, attempt = self._slots.take(self._slot(tokens, 0)), 0
+        waiting = np.flatnonzero(self._is_another(numbers, tokens))
+        while len(waiting):
+            attempt += 1
+            numbers[waiting] = self._slots.take(self._slot(tokens[waiting], attempt))
+            waiting = waiting[self._is_another(numbers[waiting], tokens[waiting])]
+        return np.where(numbers == NO_WORD, tokens, numbers.view(np.uint32)), offsets
 
     def ngrams(self, texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The n-gram that ends in each token, by (place, token), and how many each text has.
@@ -76,6 +91,12 @@ class TokenCodes:
                 grams[-1 - back, early[(early >= start) & (early < end)] - start] = START
             yield grams, np.diff(offsets.clip(start, end))
 
+    def _slot(self, tokens: np.ndarray, attempt: int) -> np.ndarray:
+        return (tokens.view(np.int64) + attempt) & (len(self._slots) - 1)
+
+    def _is_another(self, numbers: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        return (numbers != NO_WORD) & (self._tokens.take(numbers) != tokens)
+
 
 @dataclass(frozen=True)
 class Vocabulary:
