@@ -19,6 +19,7 @@ from carecorpus.storage import materialize
 
 SHARE_UNIT = 1_000_000_000
 
+_SMALLEST_TILE_CELLS = 4_096
 _IN_GROUP = "OVER (PARTITION BY lang, source ORDER BY value DESC{})".format
 _DISTANCES = "lang string, source string, item string, value bigint"
 _TILE = "tile_lang", "shard", "low_band", "high_band"
@@ -87,14 +88,16 @@ def _measure_groups(terms: TermCounts, settings: DivergenceSettings) -> DataFram
     kept = f"count(DISTINCT {', '.join(TERM_KEY)})"
     vocabularies = aggregate(terms.counts, ["lang"], vocabulary=kept, lang_total="sum(count)")
     measured = terms.groups.join(totals, GROUP, "left").join(vocabularies, "lang", "left")
-    tile_sources = f"least(sources, {2 * settings.sources_per_band})"
+    cells = f"vocabulary * least(sources, {2 * settings.sources_per_band})"
+    partitions = int(terms.counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    to_fill_cores = f"least({partitions}, {cells} div {_SMALLEST_TILE_CELLS})"
     counted = derive(measured.fillna(0), sources="count(*) OVER (PARTITION BY lang)")
     return derive(
         counted,
         unused_share=_share("0", "total", settings),
         bands=f"ceil(sources / {settings.sources_per_band})",
         band="pmod(xxhash64(source), bands)",
-        shards=f"greatest(ceil(vocabulary * {tile_sources} / {settings.cells_per_tile}), 1)",
+        shards=f"greatest(ceil({cells} / {settings.cells_per_tile}), {to_fill_cores}, 1)",
     )
 
 
