@@ -6,12 +6,14 @@ then go through the same decoder as a table, so both give the same rows.
 """
 
 import logging
+import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from carecorpus.constants import COUNSELLING_SOURCE, MEDICAL_SOURCE
 from carecorpus.frames import aggregate, compute_once, derive
@@ -71,7 +73,8 @@ def standard_sources(
 def read_corpus(spark: SparkSession, files: CorpusFiles) -> DataFrame:
     """One dataset as `(source, row_id, question, answer)`.
 
-    A CSV file that lacks a field is refused at once, and a broken row fails the job that reads it.
+    A CSV file that lacks a field is refused at once. A Parquet or ORC file that lacks one, or a
+    broken row, fails the job that reads it. In a JSON line, a field that is left out is null.
     """
     # The message leaves out the row, which is not de-identified yet.
     refusal = f"raise_error(concat({literal(f'Source {files.source} holds ')}, problem))"
@@ -206,22 +209,36 @@ class _Decoder:
         return bound.drop(*cells, "_corrupt")
 
     def _typed_fields(self) -> DataFrame:
-        """Only the spellings of the names come from the files."""
+        """Only the spellings of the names come from the files.
+
+        A text column has a default value that no file holds, which tells its absence from a null.
+        """
         wanted, file_format = self.files.wanted(), self.files.format
         stored = list(wanted.values())
         if data_files(self.spark, self.patterns).first():
             stored = self.spark.read.load(self.patterns, file_format, mergeSchema=True).columns
         problem = self._lack([name.strip().lower() for name in stored], self.patterns)
         spellings = {
-            column: [identifier(it) for it in stored if it.strip().lower() == name] or [column]
+            column: [it for it in stored if it.strip().lower() == name] or [column]
             for column, name in wanted.items()
         }
-        types = {"row_id": "bigint", "question": "string", "answer": "string"}
-        declared = {name: types[column] for column, names in spellings.items() for name in names}
-        reader = self.spark.read.schema(", ".join(map(" ".join, declared.items())))
-        return self._located(reader.load(self.patterns, file_format)).selectExpr(
-            f"* EXCEPT ({', '.join(declared)})",
-            *(f"coalesce({', '.join(names)}) AS {column}" for column, names in spellings.items()),
+        absent, declared, fields = literal(uuid.uuid4().hex), StructType(), {}
+        for column, names in spellings.items():
+            cells = list(map(identifier, names))
+            if column == "row_id":
+                kind, default = LongType(), None
+            else:
+                kind, default = StringType(), {"EXISTS_DEFAULT": absent}
+                is_absent = " AND ".join(f"{cell} <=> {absent}" for cell in cells)
+                problem = f"coalesce({problem}, if({is_absent}, {_without(wanted[column])}, NULL))"
+                cells = [f"nullif({cell}, {absent})" for cell in cells]
+            for name in names:
+                declared.add(name, kind, metadata=default)
+            fields[column] = f"coalesce({', '.join(cells)})"
+        scan = self.spark.read.schema(declared).load(self.patterns, file_format)
+        return self._located(scan).selectExpr(
+            f"* EXCEPT ({', '.join(map(identifier, declared.names))})",
+            *(f"{value} AS {column}" for column, value in fields.items()),
             f"{problem} AS problem",
         )
 
@@ -230,7 +247,7 @@ class _Decoder:
         lacking = next((name for name in self.files.wanted().values() if name not in names), None)
         if lacking and self.is_strict:
             raise ValueError(f"Source {self.files.source!r} has no field {lacking!r} in {paths[0]}")
-        return literal(f"a file without the field {lacking}") if lacking else "string(NULL)"
+        return _without(lacking) if lacking else "string(NULL)"
 
     def _located(self, scan: DataFrame) -> DataFrame:
         if self.files.row_id is None:
@@ -238,6 +255,10 @@ class _Decoder:
         return scan.selectExpr("*", "_metadata.file_path AS _file")
 
 
+def _without(field: str) -> Sql:
+    return literal(f"a file without the field {field}")
+
+
 def _distrust_after_foreign_headers(rows: DataFrame) -> DataFrame:
     """The fields of such records may be in another order, so they must not pass as pairs."""
     numbered = derive(rows, _serial="monotonically_increasing_id()")
