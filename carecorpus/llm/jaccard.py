@@ -7,6 +7,7 @@ The boundary is where the estimated cost of both is least. Every candidate pair
 
 Groups are wanted, so pairs that are already connected are never formed. In a crowded bucket the
 members are first compared with one pivot, which joins a large group of near copies in linear work.
+A bucket that stays crowded is compared in tiles, inside tasks, and never yields a row per pair.
 """
 
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from carecorpus.llm.blocks import lean_actions
 from carecorpus.llm.components import LINKS_PER_TASK, connected_components
 from carecorpus.llm.documents import one_row_per_id, one_text_per_id
 from carecorpus.llm.parcels import FAN_OUT, RECORDS_PER_SHARD
+from carecorpus.llm.set_tiles import LINKS, SETS_PER_BAND, bands_needed, links_in_tiles
 from carecorpus.llm.shingles import DIGEST, shared_runs, summarise_sets
 from carecorpus.storage import materialize
 
@@ -39,7 +41,8 @@ class JoinSettings:
     """Sets of `shingle_words` words link from a similarity of `percent`.
 
     With `all_links`, every linked pair of distinct sets is listed, however many a group has.
-    The other settings only shape the work; without a `boundary`, it is chosen by cost.
+    The other settings only shape the work; without a `boundary`, it is chosen by cost. A bucket
+    with more than `probes_per_bucket` sets left to compare is tiled in bands of `sets_per_band`.
     """
 
     shingle_words: int = 5
@@ -49,6 +52,8 @@ class JoinSettings:
     postings_per_shard: int = RECORDS_PER_SHARD
     fan_out: int = FAN_OUT
     links_per_task: int = LINKS_PER_TASK
+    probes_per_bucket: int = 16
+    sets_per_band: int = SETS_PER_BAND
 
     def __post_init__(self):
         # Above one half, two different sets that link share at least two shingles.
@@ -167,35 +172,51 @@ def _connect(
     sets: DataFrame, entries: DataFrame, settings: JoinSettings
 ) -> tuple[DataFrame, DataFrame]:
     """The links found, and their components."""
-    links = small_table(sets.sparkSession, [], "set_id bigint, other_id bigint, similarity double")
+    links = small_table(sets.sparkSession, [], LINKS)
     components = links.select("set_id", "other_id")
     entries = materialize(derive(entries, component="set_id"), "entries")
     if settings.all_links:
-        pairs = _candidates(entries, entries.where("scans"), settings)
-        return _extend(links, pairs, sets, settings)
+        found = _exhaust(entries, derive(entries, probes="scans"), sets, settings)
+        return _extend(links, found, settings)
     affordable = _PAIRS_PER_ENTRY * entries.count()
     for step in range(_PIVOT_STEPS + 1):
         buckets = materialize(_divided_buckets(entries, step), "buckets")
         open_pairs = buckets.selectExpr("sum(double(members) * outsiders)").first()[0]
         if not open_pairs:
             break
-        is_last = open_pairs <= affordable or step == _PIVOT_STEPS
         # This dismisses the many sets that share a passage, but too little else to link.
         undecided = entries.join(buckets, "bucket").where(_suffices("rest", settings, "smallest"))
-        probes = undecided.where("component != largest" if is_last else "set_id = pivot")
-        links, components = _extend(links, _candidates(entries, probes, settings), sets, settings)
-        if is_last:
-            break
+        if open_pairs <= affordable or step == _PIVOT_STEPS:
+            marked = derive(undecided, probes="component != largest")
+            return _extend(links, _exhaust(entries, marked, sets, settings), settings)
+        pairs = _candidates(entries, undecided.where("set_id = pivot"), settings)
+        links, components = _extend(links, _verify(pairs, sets, settings), settings)
         merged = undecided.join(components.toDF("set_id", "merged"), "set_id", "left")
         relabelled = derive(merged, component="coalesce(merged, set_id)")
         entries = materialize(relabelled.select(entries.columns), "entries")
     return links, components
 
 
+def _exhaust(
+    entries: DataFrame, undecided: DataFrame, sets: DataFrame, settings: JoinSettings
+) -> DataFrame:
+    """The links of every undecided entry that `probes`: by pairs, or in tiles where many do."""
+    bands = bands_needed(settings.sets_per_band)
+    loads = aggregate(undecided, ["bucket"], probing="count_if(probes)", bands=bands)
+    crowded = materialize(loads.where(f"probing > {settings.probes_per_bucket}"), "crowded")
+    probes = undecided.where("probes").join(crowded, "bucket", "anti")
+    paired = _verify(_candidates(entries, probes, settings), sets, settings)
+    if crowded.isEmpty():
+        return paired
+    members = undecided.join(crowded, "bucket")
+    tiled = links_in_tiles(members, sets, settings.percent, settings.all_links)
+    return paired.union(tiled).distinct()
+
+
 def _extend(
-    links: DataFrame, pairs: DataFrame, sets: DataFrame, settings: JoinSettings
+    links: DataFrame, found: DataFrame, settings: JoinSettings
 ) -> tuple[DataFrame, DataFrame]:
-    links = links.union(materialize(_verify(pairs, sets, settings), "links"))
+    links = links.union(materialize(found, "links"))
     return links, connected_components(links.drop("similarity"), settings.links_per_task)
 
 

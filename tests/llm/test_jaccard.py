@@ -3,11 +3,14 @@
 import random
 from itertools import combinations, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from carecorpus.llm import jaccard, queries, queries_sql
 from carecorpus.llm.components import connected_components
 from carecorpus.llm.jaccard import JoinSettings, drop_near_duplicates, join_similar
+from carecorpus.llm.set_tiles import WeightedSets
 from carecorpus.llm.shingles import RUN_TYPE, summarise_sets
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose, words_of
 from tests.support import assert_rows, assert_same_table, run_sql
@@ -42,6 +45,15 @@ def families(seed):
     return texts
 
 
+def template_pages(count):
+    """One text whose twelve gaps each hold one of three words: all are alike, and few link."""
+    draws = random.Random(0)
+    return [
+        " ".join(f"{prose(8, gap)} gap{gap}-{draws.randrange(3)}" for gap in range(12))
+        for _ in range(count)
+    ]
+
+
 @pytest.mark.parametrize(
     "settings",
     [
@@ -86,6 +98,43 @@ def test_a_large_group_of_near_copies_costs_linear_work(documents_of, monkeypatc
     assert sum(verified) < 20 * len(texts)
 
 
+def test_pages_from_one_template_make_few_rows_of_pairs(documents_of, monkeypatch):
+    texts, verified, verify = template_pages(600), [], jaccard._verify
+
+    def counting(pairs, *others):
+        verified.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(jaccard, "_verify", counting)
+    members, similarities = plain_join(texts)
+    joined = join_similar(documents_of(texts), JoinSettings(sets_per_band=50))
+    assert len(similarities) > 100
+    assert_rows(joined.members.drop("set_id"), members)
+    assert all(link.similarity == similarities[link[:2]] for link in joined.links.collect())
+    assert sum(verified) < 20 * len(texts)
+
+
+def test_tiles_alone_lose_no_link(documents_of):
+    texts = [*families(2), *template_pages(200), *ODD_TEXTS]
+    settings = JoinSettings(all_links=True, boundary=20, probes_per_bucket=0, sets_per_band=7)
+    joined = join_similar(documents_of(texts), settings)
+    distinct = {row.set_id for row in joined.members.collect()}
+    expected = [(*ids, value) for ids, value in plain_join(texts)[1].items() if {*ids} <= distinct]
+    assert_rows(joined.links, expected)
+
+
+def test_the_bitmap_bound_holds_when_runs_share_bits():
+    draws = random.Random(0)
+    keys = [draws.sample(range(3_000), draws.randrange(400)) for _ in range(40)] + [[]]
+    weights = [[key % 7 + 1 for key in held] for held in keys]
+    sets, everyone = WeightedSets.of(pa.array(keys), pa.array(weights)), np.arange(len(keys))
+    bounds = sets.bounds(everyone, everyone)
+    for one in everyone:
+        exact = [sum(key % 7 + 1 for key in {*keys[one]} & {*held}) for held in keys[:one]]
+        assert sets.overlaps(one, everyone[:one]).tolist() == exact
+        assert (bounds[one, :one] >= exact).all()
+
+
 def test_sets_that_only_share_a_passage_probe_nothing(documents_of, monkeypatch):
     texts = [f"{prose(100, 0)} {prose(20, seed, 10**9)}" for seed in range(1, 401)]
     candidates = jaccard._candidates
