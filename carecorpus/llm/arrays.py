@@ -1,9 +1,18 @@
 """Array helpers for tasks. Many short lists are held as one flat array and its offsets."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+_SLICE_ITEMS = 2**15
+
+
+def slices(length: int) -> Iterator[slice]:
+    """An array's positions in parts whose temporary arrays fit a CPU cache."""
+    return (slice(start, start + _SLICE_ITEMS) for start in range(0, length, _SLICE_ITEMS))
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each list starts, and lastly where the last one ends."""
@@ -24,8 +33,10 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def count_per_list(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How many items of each list are flagged."""
-    return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))
+    """How many items of each list are flagged. Counted as bits, many flags take no more room."""
+    bits, whole = np.append(np.packbits(flags, bitorder="little"), np.uint8(0)), offsets >> 3
+    in_part = np.bitwise_count(bits[whole] & ((1 << (offsets & 7)) - 1))
+    return np.diff(offsets_of(np.bitwise_count(bits))[whole] + in_part)
 
 
 def sum_per_list(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -132,7 +132,7 @@ def label_lines(
     - `content_share`: of `word_chars`, those in content lines.
     - `boilerplate_lines`: line numbers from 0.
 
-    A null, empty or blank text has only zeros and is not kept. A task needs about 25 bytes per
+    A null, empty or blank text has only zeros and is not kept. A task needs about 12 bytes per
     byte of its longest text.
     """
 

@@ -6,12 +6,14 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
-from carecorpus.llm.arrays import Groups, count_per_list, offsets_of, owners_of, sum_per_list
+from carecorpus.llm.arrays import Groups, count_per_list, owners_of, sum_per_list
 from carecorpus.llm.words import (
     Words,
     fingerprint,
     is_among,
     is_continuation,
+    is_repeated,
+    salt_per_list,
     span_fingerprints,
     window_fingerprints,
 )
@@ -59,7 +61,8 @@ class Lines:
     def of(cls, texts: pa.Array) -> Self:
         """Measure the lines, split at line feeds, of a block of texts."""
         words = Words.of(texts)
-        data, prints, word_bytes = words.data, words.fingerprints(), words.ends - words.starts
+        data, (is_echo, is_in_repeat) = words.data, _repetitions(words)
+        word_bytes = words.ends - words.starts
         every_start = np.append(0, np.flatnonzero(data == ord("\n")) + 1)
         filled = np.flatnonzero(np.diff(np.searchsorted(words.starts, every_start)))
         starts, ends = every_start[filled], every_start[filled + 1] - 1
@@ -72,8 +75,6 @@ class Lines:
         is_duplicate = np.ones(len(starts), bool)
         equal_lines = Groups(fingerprint([text, span_fingerprints(data, starts, ends)]))
         is_duplicate[equal_lines.firsts()] = False
-        in_text = fingerprint([owners_of(words.offsets), prints])
-        is_echo = np.append(False, in_text[1:] == in_text[:-1])
         continuations = count_per_list(is_continuation(data), bounds)
         return cls(
             offsets=offsets,
@@ -86,7 +87,7 @@ class Lines:
             digits=count_per_list((data >= ord("0")) & (data <= ord("9")), bounds),
             short_words=count_per_list(word_bytes <= SHORT_WORD_BYTES, word_bounds),
             echoed_words=count_per_list(is_echo, word_bounds),
-            repeated_words=count_per_list(_in_repeated_window(in_text), word_bounds),
+            repeated_words=count_per_list(is_in_repeat, word_bounds),
             is_duplicate=is_duplicate,
             ends_sentence=is_among(data[words.ends[word_bounds[1:] - 1] - 1], SENTENCE_ENDS),
         )
@@ -114,12 +115,14 @@ class Lines:
         return np.minimum(np.column_stack(columns), 1)
 
 
-def _in_repeated_window(words: np.ndarray) -> np.ndarray:
-    """Which words lie in a window that occurs twice.
+def _repetitions(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Which words equal the one before, and which lie in a window that occurs twice.
 
     The fingerprints differ from text to text, so a window that leaves its text occurs only once.
     """
-    windows = Groups(window_fingerprints(words, REPEAT_WINDOW_WORDS))
-    begun = offsets_of(windows.sizes()[windows.of_item] > 1)[1:]
-    ended = np.append(np.zeros(REPEAT_WINDOW_WORDS, np.int64), begun)[: len(words)]
-    return begun > ended
+    prints = salt_per_list(words.fingerprints(), words.offsets)
+    begins_repeat = is_repeated(window_fingerprints(prints, REPEAT_WINDOW_WORDS))
+    is_in_repeat = begins_repeat.copy()
+    for shift in range(1, REPEAT_WINDOW_WORDS):
+        is_in_repeat[shift:] |= begins_repeat[:-shift]
+    return np.append(False, prints[1:] == prints[:-1]), is_in_repeat

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from carecorpus.frames import aggregate
 from carecorpus.functions.batches import once_per_worker
-from carecorpus.llm.arrays import Groups, list_array, offsets_of, owners_of, ranges, sum_per_list
+from carecorpus.llm.arrays import Groups, list_array, offsets_of, ranges, sum_per_list
 from carecorpus.llm.blocks import Columns, map_documents
 from carecorpus.llm.parcels import (
     PARCELS,
@@ -27,7 +27,14 @@ from carecorpus.llm.parcels import (
     tally,
     unpack,
 )
-from carecorpus.llm.words import Words, fingerprint, mix, window_fingerprints
+from carecorpus.llm.words import (
+    fingerprint,
+    is_repeated,
+    lowered_words,
+    mix,
+    salt_per_list,
+    window_fingerprints,
+)
 
 MAX_HOT_SHINGLES = 2**20
 DIGEST = ("digest_high", "digest_low")
@@ -51,16 +58,11 @@ class ShingleSets:
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> Self:
         """Lower-case A to Z and take every `width` words; fewer words make one shingle."""
-        words = Words.of(texts, lower=True)
-        counts = np.diff(words.offsets)
-        starts = offsets_of(np.maximum(counts, width))
-        padded = np.zeros(starts[-1], np.uint64)
-        padded[ranges(starts[:-1], counts)] = words.fingerprints()
-        windows = np.maximum(counts - width + 1, counts > 0)
-        shingles = window_fingerprints(padded, width)[ranges(starts[:-1], windows)]
-        offsets = offsets_of(windows)
-        distinct = Groups(fingerprint([owners_of(offsets), shingles])).firsts()
-        return cls(shingles[distinct], np.searchsorted(distinct, offsets))
+        shingles, offsets = _shingles(texts, width)
+        salted = salt_per_list(shingles, offsets)
+        repeated = np.flatnonzero(is_repeated(salted))
+        copies = np.delete(repeated, Groups(salted[repeated]).firsts())
+        return cls(np.delete(shingles, copies), offsets - np.searchsorted(copies, offsets))
 
     def digests(self) -> list[np.ndarray]:
         """Two halves of a digest of each set, whatever the order of its shingles."""
@@ -74,6 +76,16 @@ class ShingleSets:
         return self.shingles[ranges(self.offsets[posting], sizes)], np.repeat(posting, sizes)
 
 
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every shingle in order, and the offsets of the texts. Short texts are padded with zeros."""
+    words, offsets = lowered_words(texts)
+    counts = np.diff(offsets)
+    room, windows = np.maximum(counts, width), np.maximum(counts - width + 1, counts > 0)
+    words = np.insert(words, np.repeat(offsets[1:], room - counts), 0)
+    overhanging = ranges(offsets_of(room)[:-1] + windows, room - windows)
+    return np.delete(window_fingerprints(words, width), overhanging), offsets_of(windows)
+
+
 def summarise_sets(texts: DataFrame, width: int, shard_size: int) -> DataFrame:
     """Each document's `n_shingles` and digest. Rows also carry their block's `crowded` shingles."""
     stride = max(int(_HOT_SHARE * shard_size) // _SAMPLES_WHEN_HOT, 1)
@@ -81,9 +93,10 @@ def summarise_sets(texts: DataFrame, width: int, shard_size: int) -> DataFrame:
     def summarise(doc_ids: np.ndarray, block: pa.Array) -> Columns:
         sets = ShingleSets.of(block, width)
         shingles, owners = sets.postings(doc_ids)
-        groups = Groups(shingles)
-        holders = groups.sizes()
         is_sampled = shingles + mix(doc_ids)[owners] <= np.uint64((2**64 - 1) // stride)
+        notable = np.flatnonzero(is_sampled | is_repeated(shingles))
+        groups, owners, is_sampled = Groups(shingles[notable]), owners[notable], is_sampled[notable]
+        holders = groups.sizes()
         sampled = np.bincount(groups.of_item[is_sampled], minlength=len(holders))
         holders = np.where(holders >= _CROWDED_IN_BLOCK, holders, sampled * stride)
         is_crowded = holders > 0

@@ -21,11 +21,12 @@ from carecorpus.llm.arrays import (
     list_array,
     offsets_of,
     ranges,
+    slices,
     sum_per_list,
 )
 from carecorpus.llm.blocks import Columns, lean_actions, map_documents
 from carecorpus.llm.documents import one_text_per_id
-from carecorpus.llm.words import Words
+from carecorpus.llm.words import lowered_words
 from carecorpus.storage import materialize
 
 NO_WORD, START, END = range(3)
@@ -68,13 +69,9 @@ class TokenCodes:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The codes of all tokens, and the offsets of the texts."""
         tokens, offsets = _tokens(texts)
-        numbers, attempt = self._slots.take(self._slot(tokens, 0)), 0
-        waiting = np.flatnonzero(self._is_another(numbers, tokens))
-        while len(waiting):
-            attempt += 1
-            numbers[waiting] = self._slots.take(self._slot(tokens[waiting], attempt))
-            waiting = waiting[self._is_another(numbers[waiting], tokens[waiting])]
-        return np.where(numbers == NO_WORD, tokens, numbers.view(np.uint32)), offsets
+        for some in slices(len(tokens)):
+            tokens[some] = self._codes_of(tokens[some])
+        return tokens, offsets
 
     def ngrams(self, texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The n-gram that ends in each token, by (place, token), and how many each text has.
@@ -91,6 +88,15 @@ class TokenCodes:
                 grams[-1 - back, early[(early >= start) & (early < end)] - start] = START
             yield grams, np.diff(offsets.clip(start, end))
 
+    def _codes_of(self, tokens: np.ndarray) -> np.ndarray:
+        numbers, attempt = self._slots.take(self._slot(tokens, 0)), 0
+        waiting = np.flatnonzero(self._is_another(numbers, tokens))
+        while len(waiting):
+            attempt += 1
+            numbers[waiting] = self._slots.take(self._slot(tokens[waiting], attempt))
+            waiting = waiting[self._is_another(numbers[waiting], tokens[waiting])]
+        return np.where(numbers == NO_WORD, tokens, numbers.view(np.uint32))
+
     def _slot(self, tokens: np.ndarray, attempt: int) -> np.ndarray:
         return (tokens.view(np.int64) + attempt) & (len(self._slots) - 1)
 
@@ -192,6 +198,6 @@ def score_unigrams(documents: DataFrame, vocabulary: Vocabulary, added: float =
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.of(texts, lower=True)
-    tokens = np.insert(words.fingerprints() | _WORD_BIT, words.offsets[1:], END)
-    return tokens, words.offsets + np.arange(len(words.offsets))
+    words, offsets = lowered_words(texts)
+    words |= _WORD_BIT
+    return np.insert(words, offsets[1:], END), offsets + np.arange(len(offsets))

@@ -3,17 +3,22 @@
 A word is a run of anything but ASCII white space.
 """
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from carecorpus.llm.arrays import flat_bytes
+from carecorpus.llm.arrays import flat_bytes, slices
 
+WINDOW_BYTES = 2**18
+
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _SHORT_BYTES = 16
@@ -40,12 +45,29 @@ def fingerprint(fields: Iterable[np.ndarray]) -> np.ndarray:
 
 def window_fingerprints(items: np.ndarray, width: int) -> np.ndarray:
     """For each position in an array of fingerprints, that of the `width` items from there on."""
-    padded = np.concatenate([items, np.zeros(width, np.uint64)])
     combined = items.copy()
     for shift in range(1, width):
         combined *= _ODD
-        combined += padded[shift : shift + len(items)]
-    return mix(combined)
+        combined[:-shift] += items[shift:]
+    for some in slices(len(combined)):
+        combined[some] = mix(combined[some])
+    return combined
+
+
+def salt_per_list(prints: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Fingerprints that stay equal only within one list."""
+    salted = np.repeat(mix(np.arange(len(offsets) - 1)), np.diff(offsets))
+    for some in slices(len(salted)):
+        salted[some] = mix(salted[some] ^ prints[some])
+    return salted
+
+
+def is_repeated(prints: np.ndarray) -> np.ndarray:
+    """Which fingerprints occur twice or more. Sorting takes far less room than a table of all."""
+    ordered = np.sort(prints)
+    repeats = pd.Index(pd.unique(ordered[1:][ordered[1:] == ordered[:-1]]))
+    del ordered
+    return repeats.get_indexer(prints) >= 0
 
 
 def span_fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -72,7 +94,10 @@ def terminated_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
     """Which bytes are one of a few wanted ones."""
-    return np.logical_or.reduce([data == byte for byte in wanted])
+    is_wanted = np.zeros(data.shape, bool)
+    for byte in wanted:
+        is_wanted |= data == byte
+    return is_wanted
 
 
 def is_continuation(data: np.ndarray) -> np.ndarray:
@@ -80,6 +105,30 @@ def is_continuation(data: np.ndarray) -> np.ndarray:
     return (data & 0xC0) == 0x80
 
 
+def lowered_words(
+    texts: pa.Array, window_bytes: int = WINDOW_BYTES
+) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprint of every word, with A to Z lower-cased, and the offsets of the texts.
+
+    The bytes are read in windows that end at white space, so only the result grows with a text.
+    """
+    data, byte_offsets = terminated_bytes(pc.ascii_lower(texts))
+    prints, offsets, start = [np.zeros(0, np.uint64)], np.zeros_like(byte_offsets), 0
+    while start < len(data):
+        end = _SPACE.search(data.data, min(start + window_bytes, len(data) - 1)).end()
+        starts, ends = _word_spans(data[start:end])
+        prints.append(span_fingerprints(data[start:end], starts, ends))
+        offsets += np.searchsorted(starts, byte_offsets - start)
+        start = end
+    return np.concatenate(prints), offsets
+
+
+def _word_spans(data: np.ndarray) -> np.ndarray:
+    """The starts and the ends of the words in bytes that end with white space."""
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    return np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T.copy()
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, as spans of their `terminated_bytes`."""
@@ -91,13 +140,17 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, lower: bool = False) -> Self:
-        """Split texts; `lower` lower-cases A to Z first."""
-        data, byte_offsets = terminated_bytes(pc.ascii_lower(texts) if lower else texts)
-        is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-        starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T.copy()
+    def of(cls, texts: pa.Array) -> Self:
+        """Split texts."""
+        data, byte_offsets = terminated_bytes(texts)
+        starts, ends = _word_spans(data)
         return cls(data, byte_offsets, starts, ends, np.searchsorted(starts, byte_offsets))
 
     def fingerprints(self) -> np.ndarray:
         """One fingerprint per word."""
-        return span_fingerprints(self.data, self.starts, self.ends)
+        prints = np.empty(len(self.starts), np.uint64)
+        for some in slices(len(prints)):
+            starts, ends = self.starts[some], self.ends[some]
+            first, last = starts[0], ends[-1]
+            prints[some] = span_fingerprints(self.data[first:last], starts - first, ends - first)
+        return prints
