@@ -37,6 +37,7 @@ from carecorpus.llm.parcels import (
     FAN_OUT,
     PARCELS,
     RECORDS_PER_SHARD,
+    STORED_PARCELS,
     Route,
     bucket_count,
     per_shard,
@@ -170,7 +171,8 @@ def _store(
     spark, shards, buckets = parcels.sparkSession, route.shards, bucket_count(route.shards)
     rows = per_shard(merge, ddl, route.delivered(parcels).repartition(buckets, "shard"))
     with temporary_name(spark) as name:
-        rows.write.bucketBy(buckets, "shard").saveAsTable(name, "parquet", path=path)
+        writer = rows.write.options(**STORED_PARCELS).bucketBy(buckets, "shard")
+        writer.saveAsTable(name, "parquet", path=path)
         busy = spark.table(name).where(f"load > {busy_above}")
         copies = f"sequence(1, int(ceil(load / {busy_above})) - 1)"
         numbered = derive(busy, shard=f"explode(transform({copies}, c -> shard + c * {shards}))")

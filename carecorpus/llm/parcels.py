@@ -31,6 +31,14 @@ MAX_SHARDS = 2**22
 FAN_OUT = 256
 # Work that needs many temporary arrays is done for so many records at a time.
 SLICE_RECORDS = 2**17
+# A stored parcel is megabytes of compressed data. With Parquet's defaults, writers and readers hold
+# all parcels of a file several times over, partly in native buffers that the codec never frees.
+STORED_PARCELS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled#parcel": "false",
+    "parquet.block.row.count.limit": "1",
+}
 
 _HUGE = np.uint64(2**48)
 _MAX_FIELDS = 128

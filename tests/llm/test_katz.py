@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import pyarrow.parquet as pq
 import pytest
 
 from carecorpus.llm import katz, parcels, queries, vocabulary
@@ -126,6 +127,16 @@ def test_a_stored_model_is_reloaded_and_never_shuffled(spark, table, tmp_path):
     assert not spark.catalog.listTables()
 
 
+def test_a_reader_holds_one_stored_shard_at_a_time(documents_of, tmp_path):
+    training = documents_of([*zipf_texts(100, 0), "hot pair " * 1_000])
+    KatzModel.fit(training, str(tmp_path / "model"), KatzSettings(tokens_per_shard=400))
+    files = list(map(pq.read_metadata, (tmp_path / "model" / "ngrams").glob("*.parquet")))
+    assert max(file.num_rows for file in files) > 1
+    for file in filter(lambda file: file.num_rows, files):
+        assert file.num_row_groups == file.num_rows
+        assert file.row_group(0).column(1).compression == "UNCOMPRESSED"
+
+
 def test_empty_tables(documents_of):
     model = KatzModel.fit(documents_of([]))
     assert model.score(documents_of([])).isEmpty()
