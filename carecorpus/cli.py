@@ -31,6 +31,7 @@ from carecorpus.plans import (
     corpus,
     evaluation,
     generation,
+    leakage,
     release,
     responses,
     router,
@@ -182,6 +183,13 @@ class Job:
             self._training_settings(),
         )
 
+    @_command("records output")
+    def audit_leakage(self) -> DataFrame:
+        """Find the validation and test records whose question or answer is in the train split."""
+        lines = read_record_files(self.spark, self.options.records)
+        leakage.audit_leakage(lines, self.options.output)
+        return self._report("summary")
+
     @_command("records seed output")
     def train_router(self) -> DataFrame:
         """Train, validate, test and save the domain router."""

@@ -12,7 +12,7 @@ from carecorpus.operators import (
     sampling,
     tokenization,
 )
-from carecorpus.plans import training_run, training_set
+from carecorpus.plans import leakage, training_run, training_set
 from carecorpus.plans.corpus import CorpusSettings
 from carecorpus.queries.deidentification import site_rules, stored_entities
 from carecorpus.sources.tables import Tables
@@ -70,6 +70,11 @@ def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.split_counts(records.good_records(Tables(spark, data_dir).lines()))
 
 
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each validation and test record, and whether training holds its pair, question or answer."""
+    return leakage.audit_leakage(Tables(spark, data_dir).lines(), work_folder(spark, "leakage"))
+
+
 def recover_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records as question and answer, labelled with their domain."""
     pairs = records.recover_pairs(Tables(spark, data_dir).lines())

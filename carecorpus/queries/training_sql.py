@@ -1,7 +1,7 @@
 """The training-data queries in DuckDB's SQL."""
 
 from carecorpus.lexicons import PROFESSIONAL_CUES, REFERRAL_CUES
-from carecorpus.queries.shared_sql import RECORDS, contains_any, lowered, policy_text
+from carecorpus.queries.shared_sql import RECORDS, SPACE, contains_any, lowered, policy_text
 
 
 def _metadata(name: str) -> str:
@@ -31,6 +31,31 @@ SELECT CASE grouping(split, source) WHEN 0 THEN 'source' WHEN 1 THEN 'split' ELS
 FROM records
 GROUP BY ROLLUP (split, source)"""
 
+SPLIT_LEAKAGE = f"""
+WITH {RECORDS},
+worded AS (
+    SELECT *,
+        nullif(regexp_replace({lowered("question")}, '{SPACE}+', ' ', 'g'), '') AS asked,
+        nullif(regexp_replace({lowered("answer")}, '{SPACE}+', ' ', 'g'), '') AS answered
+    FROM records
+),
+keys AS (
+    SELECT line_id, split, 1 AS grade, [question, answer] AS texts FROM recovered
+    UNION ALL SELECT line_id, split, 2, [asked] FROM worded WHERE asked IS NOT NULL
+    UNION ALL SELECT line_id, split, 3, [answered] FROM worded WHERE answered IS NOT NULL
+),
+matches AS (
+    SELECT held.line_id, grade, count(*) AS copies, min(trained.line_id) AS train_line_id
+    FROM keys held JOIN keys trained USING (grade, texts)
+    WHERE trained.split = 'train' AND held.split != 'train'
+    GROUP BY ALL
+)
+SELECT line_id, split, source, coalesce(['pair', 'question', 'answer'][grade], 'none') AS leak,
+    coalesce(copies, 0) AS train_copies, train_line_id
+FROM records LEFT JOIN matches USING (line_id)
+WHERE split IN ('validation', 'test')
+QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY grade) = 1"""
+
 RECOVER_PAIRS = f"""
 WITH {RECORDS} SELECT line_id, split, source, question, answer, domain, label FROM recovered"""
 
