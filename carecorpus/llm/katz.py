@@ -8,7 +8,8 @@ Every n-gram of the training texts is counted and kept; there is no cut-off. A m
 - `settings`, which is written last.
 
 The two large tables are bucketed by shard. Tokens travel to them, and a shard that frequent n-grams
-make busy is stored in several copies, which share its tokens.
+make busy is stored in several copies, which share its tokens. The many distinct n-grams that end in
+one pair of very frequent words are spread over all shards.
 """
 
 import json
@@ -28,6 +29,7 @@ from carecorpus.llm.documents import one_text_per_id
 from carecorpus.llm.katz_shards import (
     COUNT_UNIT,
     Estimator,
+    HotPairs,
     Layout,
     Replicas,
     Scorer,
@@ -45,10 +47,16 @@ from carecorpus.llm.parcels import (
     shard_count,
     unpack,
 )
-from carecorpus.llm.vocabulary import FREQUENT_WORDS, Vocabulary
+from carecorpus.llm.vocabulary import END, FREQUENT_WORDS, Vocabulary
 from carecorpus.storage import materialize, temporary_name, work_folder
 
-_NGRAMS = f"{PARCELS}, load bigint, count_of_counts array<bigint>"
+# Every task gets 12 bytes for each pair of hot words, so at most 13 MB.
+MAX_HOT_WORDS = 1_024
+
+_NGRAMS = (
+    f"{PARCELS}, load bigint, count_of_counts array<bigint>,"
+    " hot_cell array<bigint>, hot_count array<bigint>"
+)
 _HISTORIES = f"{PARCELS}, load bigint, frequent binary"
 _SCORES = "doc_id bigint, score double"
 _SETTINGS = "settings string, shards int"
@@ -96,7 +104,7 @@ class KatzModel:
             vocabulary = Vocabulary.count(texts, f"{path}/vocabulary", settings.frequent_words)
             shards = shard_count(spark, vocabulary.tokens, settings.tokens_per_shard)
             route = Route(shards, settings.fan_out)
-            layout = Layout(settings.order, route, vocabulary.codes)
+            layout = _layout(route, settings, vocabulary)
             store = partial(_store, route=route, busy_above=2 * settings.tokens_per_shard)
 
             counts = map_documents(texts, layout.count_block, PARCELS)
@@ -118,7 +126,7 @@ class KatzModel:
         vocabulary = Vocabulary.load(spark, f"{path}/vocabulary", settings.frequent_words)
         ngrams = read_bucketed(spark, f"{path}/ngrams", _NGRAMS, shards)
         histories = read_bucketed(spark, f"{path}/histories", _HISTORIES, shards)
-        layout = Layout(settings.order, Route(shards, settings.fan_out), vocabulary.codes)
+        layout = _layout(Route(shards, settings.fan_out), settings, vocabulary)
         estimator = _estimator(layout, settings, vocabulary, ngrams)
         return cls(settings, vocabulary, ngrams, histories, estimator)
 
@@ -193,20 +201,43 @@ def _replicated(table: DataFrame, route: Route, repeats: int) -> tuple[DataFrame
     return table, Replicas(once_per_worker(lambda: copies), repeats, to_copies)
 
 
+def _layout(route: Route, settings: KatzSettings, vocabulary: Vocabulary) -> Layout:
+    """A word is hot if it could fill a quarter of a shard. Its code then follows the marks."""
+    by_count = vocabulary.count_of_counts.items()
+    hot = sum(words for count, words in by_count if 4 * count > settings.tokens_per_shard)
+    hot_words = min(END + 1 + hot, vocabulary.numbered, MAX_HOT_WORDS)
+    return Layout(settings.order, route, vocabulary.codes, hot_words)
+
+
+def _hot_pairs(layout: Layout, originals: DataFrame) -> HotPairs:
+    """Add up the shards' parts of the count of each hot pair."""
+    parts = originals.selectExpr("shard", "inline(arrays_zip(hot_cell, hot_count))")
+    totals = aggregate(parts, ["hot_cell"], count="sum(hot_count)", first_shard="min(shard)")
+    cells, counts, first_shards = (column.to_numpy() for column in totals.toArrow().columns)
+    size = layout.hot_words**2
+    pairs = HotPairs(np.zeros(size, np.uint64), np.zeros(size, np.int32))
+    pairs.counts[cells], pairs.first_shards[cells] = counts, first_shards
+    return pairs
+
+
 def _estimator(
     layout: Layout, settings: KatzSettings, vocabulary: Vocabulary, ngrams: DataFrame
 ) -> Estimator:
     counts = range(settings.trusted_above + 2)
     histograms = np.zeros((settings.order, len(counts)), np.int64)
     histograms[0] = [vocabulary.count_of_counts.get(count, 0) for count in counts]
-    cells = ngrams.where(f"shard < {layout.shards}").selectExpr("posexplode(count_of_counts)")
+    originals = ngrams.where(f"shard < {layout.shards}")
+    cells = originals.selectExpr("posexplode(count_of_counts)")
     for cell, total in aggregate(cells, ["pos"], total="sum(col)").collect():
         histograms[1:].flat[cell] = total
+    pairs = _hot_pairs(layout, originals)
+    histograms[1, 1:] += [np.count_nonzero(pairs.counts == count) for count in counts[1:]]
     deductions = [good_turing_deductions(histogram) for histogram in histograms.tolist()]
     freed = sum(
         tokens * deductions[0][min(count, counts[-1])]
         for count, tokens in vocabulary.count_of_counts.items()
     )
     unseen_mass = freed / COUNT_UNIT / vocabulary.tokens if vocabulary.tokens else 1.0
-    table = np.array(deductions, np.uint64)
-    return Estimator(layout, vocabulary.tokens, vocabulary.distinct_tokens, table, unseen_mass)
+    table, hot_pairs = np.array(deductions, np.uint64), once_per_worker(lambda: pairs)
+    tokens, distinct_tokens = vocabulary.tokens, vocabulary.distinct_tokens
+    return Estimator(layout, tokens, distinct_tokens, table, unseen_mass, hot_pairs)

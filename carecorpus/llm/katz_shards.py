@@ -6,6 +6,7 @@ front with `NO_WORD`.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -58,11 +59,14 @@ class Layout:
     """Where n-grams and histories live: by their last two words, or by the last if that is rare.
 
     So all suffixes of an item share its shard, except for a frequent word, which every task knows.
+    Two codes below `hot_words` are a hot pair, such as "of the". The n-grams that end in one could
+    swamp a shard, so they live by their last three words, and every task knows the pair's count.
     """
 
     order: int
     route: Route
     codes: Callable[[], TokenCodes]
+    hot_words: int
 
     @property
     def shards(self) -> int:
@@ -73,7 +77,17 @@ class Layout:
         """The shard of each n-gram or history."""
         last = words[-1]
         before = words[-2] * self.codes().is_frequent(last) if len(words) > 1 else np.uint64(0)
-        return shard_of(mix(last ^ before << np.uint64(32)), self.shards)
+        keys = mix(last ^ before << np.uint64(32))
+        if len(words) == self.order > 2:
+            hot, _ = self.hot_cells(words[-2:])
+            keys[hot] = mix(keys[hot] ^ words[-3, hot])
+        return shard_of(keys, self.shards)
+
+    def hot_cells(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the pairs are hot, and their cells in the square of all hot words."""
+        hot = np.flatnonzero(np.maximum(*pairs) < self.hot_words)
+        firsts, seconds = pairs.take(hot, axis=1).view(np.int64)
+        return hot, firsts * self.hot_words + seconds
 
     def add_up(
         self, parcels: pa.ChunkedArray, words: int, values: int
@@ -104,15 +118,27 @@ class Layout:
         return together(self.route.deal(it, in_slices(self.home, it[:-1])) for it in counted)
 
     def merge_counts(self, trusted_above: int, shard: int, parcels: pa.ChunkedArray) -> Columns:
-        """A shard's row of the n-gram table, with n(0) to n(k + 1) for each order from 2."""
+        """A shard's row of the n-gram table, with n(0) to n(k + 1) for each order from 2.
+
+        It has only a part of each hot pair's count, and lists those parts instead.
+        """
         codes, (trie, counts) = self.codes(), self.add_up(parcels, self.order, 1)
         for order in range(self.order, 1, -1):
             counts.insert(0, trie.sums(order - 1, trie.parents(order), counts[0]))
         counts[0] = codes.overlay(trie.sequences(1)[0], codes.counts, counts[0])
-        size = trusted_above + 2
-        histograms = [np.bincount(c[c < size].view(np.int64), minlength=size) for c in counts[1:]]
-        parcel = pack([*trie.columns(), *counts])
-        return [shard], [parcel], [int(counts[-1].sum())], [np.concatenate(histograms)]
+        hot, cells = self.hot_cells(trie.sequences(2))
+        size, whole = trusted_above + 2, [np.delete(counts[1], hot), *counts[2:]]
+        histograms = [np.bincount(c[c < size].view(np.int64), minlength=size) for c in whole]
+        parcel, load = pack([*trie.columns(), *counts]), int(counts[-1].sum())
+        parts = counts[1][hot].view(np.int64)
+        return [shard], [parcel], [load], [np.concatenate(histograms)], [cells], [parts]
+
+
+class HotPairs(NamedTuple):
+    """By cell, each hot pair's whole count and the first shard that holds a part of it."""
+
+    counts: np.ndarray
+    first_shards: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -124,6 +150,7 @@ class Estimator:
     distinct_tokens: int
     deductions: np.ndarray
     unseen_mass: float
+    hot_pairs: Callable[[], HotPairs]
 
     def deduction(self, order: int, counts: np.ndarray) -> np.ndarray:
         """What the counts give up, in units."""
@@ -133,17 +160,22 @@ class Estimator:
         """What they keep."""
         return counts * np.uint64(COUNT_UNIT) - self.deduction(order, counts)
 
-    def sum_by_history(self, _: int, parcels: pa.ChunkedArray) -> Columns:
+    def sum_by_history(self, shard: int, parcels: pa.ChunkedArray) -> Columns:
         """Send home, for each history in an n-gram shard, three sums over the words after it:
         their counts, their deductions, and their discounted counts one order lower.
         """
         layout = self.layout
         grams, by_order = layout.read(parcels, layout.order)
+        hot, cells = layout.hot_cells(grams.sequences(2))
+        by_order[1][hot] = self.hot_pairs().counts[cells]
+        sent_by_another = hot[self.hot_pairs().first_shards[cells] != shard]
 
         def sent(order: int) -> Iterator[Columns]:
             padding = (layout.order - order, 0), (0, 0)
             histories = np.pad(grams.sequences(order, order - 1), padding)
             parts = in_slices(lambda it: np.int8(layout.home(it) % _SENDING_PARTS), histories)
+            if order == 2:
+                parts[sent_by_another] = -1
             for part in range(_SENDING_PARTS):
                 nodes = np.flatnonzero(parts == part)
                 counts = by_order[order - 1].take(nodes)
@@ -238,6 +270,8 @@ class Scorer:
             for level, (found, nodes) in enumerate(grams.find(tokens[:-1])):
                 counts[level, found] = by_order[level].take(nodes)
             counts[0] = codes.overlay(words, codes.counts, counts[0])
+            hot, cells = layout.hot_cells(tokens[-3:-1])
+            counts[1, hot] = estimator.hot_pairs().counts[cells]
             kept = np.where(counts[-1], estimator.discounted(layout.order, counts[-1]), COUNT_UNIT)
             next_history = np.where(words == END, codes.counts[START], counts[-2])
             costs = _log_count(next_history) - in_log_units(np.log10(kept / COUNT_UNIT))

@@ -105,6 +105,21 @@ def test_a_large_text_takes_few_scans_through_depots_and_in_slices(documents_of,
     assert len(scans) == 2
 
 
+def test_the_trigrams_of_a_hot_pair_are_spread_over_the_shards(documents_of):
+    training = [" ".join(f"u{d}x{n} of the" for n in range(30)) for d in range(60)]
+    training += [*zipf_texts(60, 0), "the of", "of of", "of of", "of"]
+    texts = [*training, "unseen of the", "of the of the the", "the the of of"]
+    model = KatzModel.fit(documents_of(training), None, KatzSettings(tokens_per_shard=500))
+    layout, plain = model.estimator.layout, PlainKatz(training, 3)
+
+    stored = model.ngrams.where(f"shard < {layout.shards}").toArrow()["parcel"]
+    trigrams = [len(layout.read([parcel], 3)[0].levels[-1]) for parcel in stored]
+    assert sum(trigrams) == sum(len(words) for h, words in plain.after.items() if len(h) == 2)
+    assert max(trigrams) < 600
+    scores = model.score(documents_of(texts), batch_share=1)
+    assert_rows(scores, [(at, plain.score(text)) for at, text in enumerate(texts)])
+
+
 def test_every_history_of_that_model_sums_to_one():
     plain = PlainKatz([*zipf_texts(100, 0), *["a b c"] * 9], 3)
     known = list(plain.after[()])
