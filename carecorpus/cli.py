@@ -61,6 +61,7 @@ _OPTIONS = {
     "medical": {"required": True, "help": "files with the fields question and answer"},
     "format": {"choices": FORMATS, "default": "parquet", "help": "format of the source files"},
     "number-rows": {"action": "store_true", "help": "the sources have no row_id"},
+    "split-csv": {"action": "store_true", "help": "read each CSV file with many tasks"},
     "mentions": {"help": "table of tagged entities; needs --prototypes"},
     "tagger": {"help": "module:function that loads an entity tagger; needs --prototypes"},
     "encoder": {"help": "module:function that loads a sentence encoder for the contexts"},
@@ -101,7 +102,7 @@ _OPTIONS = {
 }
 
 _ENTITIES = "mentions tagger encoder prototypes gazetteer gazetteer-method"
-_SOURCES = "counselling medical format number-rows"
+_SOURCES = "counselling medical format number-rows split-csv"
 _CORPUS = f"{_SOURCES} {_ENTITIES} policy strict patterns by-question seed"
 _GENERATION = "completions model attempts chunk-rows"
 _GUARDRAILS = "policy router basic strict seed"
@@ -297,7 +298,8 @@ class Job:
     def _datasets(self) -> list[CorpusFiles]:
         options = self.options
         row_id = None if options.number_rows else "row_id"
-        return standard_sources(options.counselling, options.medical, options.format, row_id)
+        folders = options.counselling, options.medical
+        return standard_sources(*folders, options.format, row_id, options.split_csv)
 
     def _pairs(self) -> DataFrame:
         return read_sources(self.spark, self._datasets())

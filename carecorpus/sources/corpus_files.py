@@ -21,6 +21,7 @@ from carecorpus.functions.json_lines import single_json_object
 from carecorpus.functions.sql import Sql, identifier, literal
 from carecorpus.functions.text import is_blank, strip
 from carecorpus.operators.cleaning import union_sources
+from carecorpus.sources.csv_blocks import read_in_blocks, with_record_positions
 from carecorpus.sources.csv_layouts import CsvLayout, files_by_layout
 from carecorpus.sources.positions import number_in_file_order, with_file_positions
 from carecorpus.sources.sinks import CSV_READ_OPTIONS
@@ -41,6 +42,9 @@ class CorpusFiles:
 
     `row_id` names a field that is unique within the dataset. With None, a table's rows are numbered
     in file order, at the cost of one more scan.
+
+    With `split_csv`, many tasks share each CSV file of a table, at the cost of one more scan and a
+    shuffle. That suits a few huge files, whose quoting must then follow RFC 4180.
     """
 
     source: str
@@ -49,6 +53,7 @@ class CorpusFiles:
     question: str = "question"
     answer: str = "answer"
     row_id: str | None = "row_id"
+    split_csv: bool = False
 
     def __post_init__(self):
         if self.format not in FORMATS:
@@ -61,12 +66,17 @@ class CorpusFiles:
 
 
 def standard_sources(
-    counselling: str, medical: str, file_format: str, row_id: str | None = "row_id"
+    counselling: str,
+    medical: str,
+    file_format: str,
+    row_id: str | None = "row_id",
+    split_csv: bool = False,
 ) -> list[CorpusFiles]:
     """The counselling source, whose texts are `input` and `output`, and the medical source."""
+    reading = row_id, split_csv
     return [
-        CorpusFiles(COUNSELLING_SOURCE, counselling, file_format, "input", "output", row_id),
-        CorpusFiles(MEDICAL_SOURCE, medical, file_format, "question", "answer", row_id),
+        CorpusFiles(COUNSELLING_SOURCE, counselling, file_format, "input", "output", *reading),
+        CorpusFiles(MEDICAL_SOURCE, medical, file_format, "question", "answer", *reading),
     ]
 
 
@@ -188,9 +198,10 @@ class _Decoder:
     def _csv_group(self, layout: CsvLayout, paths: list[str]) -> DataFrame:
         """Headers are read as rows, so that those inside files glued together are noticed too."""
         cells = [f"_{place}" for place in range(len(layout.names))]
-        reader = self.spark.read.schema(", ".join(f"{c} string" for c in [*cells, "_corrupt"]))
-        options = CSV_READ_OPTIONS | {"header": "false", "lineSep": layout.line_end}
-        scan = reader.options(**options, columnNameOfCorruptRecord="_corrupt").csv(paths)
+        read, locate = _read_whole_files, self._located
+        if self.files.split_csv and self.is_strict and paths:
+            read, locate = read_in_blocks, with_record_positions
+        scan = read(self.spark, paths, layout.line_end, cells)
 
         wanted = self.files.wanted()
         bare = strip(f"replace(cell, '{_BYTE_ORDER_MARK}')")
@@ -205,7 +216,7 @@ class _Decoder:
         END)"""
         cell_of = dict(zip(layout.names[::-1], cells[::-1]))
         fields = {column: cell_of.get(name, "string(NULL)") for column, name in wanted.items()}
-        bound = compute_once(self._located(records), **fields, problem=problem)
+        bound = compute_once(locate(records), **fields, problem=problem)
         return bound.drop(*cells, "_corrupt")
 
     def _typed_fields(self) -> DataFrame:
@@ -255,6 +266,14 @@ class _Decoder:
         return scan.selectExpr("*", "_metadata.file_path AS _file")
 
 
+def _read_whole_files(
+    spark: SparkSession, paths: list[str], line_end: str, cells: Sequence[str]
+) -> DataFrame:
+    reader = spark.read.schema(", ".join(f"{cell} string" for cell in [*cells, "_corrupt"]))
+    options = CSV_READ_OPTIONS | {"header": "false", "lineSep": line_end}
+    return reader.options(**options, columnNameOfCorruptRecord="_corrupt").csv(paths)
+
+
 def _without(field: str) -> Sql:
     return literal(f"a file without the field {field}")
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from carecorpus.frames import aggregate, derive
 from carecorpus.storage import materialize
 
-_BLOCK = ["_file", "_block", "_block_bytes"]
+BLOCK = ["_file", "_block", "_block_bytes"]
+BLOCKS_CHANGED = "raise_error('The files changed, or were split differently, between two scans')"
 
 
 def with_file_positions(scan: DataFrame) -> DataFrame:
@@ -27,12 +28,11 @@ def number_in_file_order(positioned: DataFrame, name: str) -> DataFrame:
     setting `spark.sql.files.minPartitionNum` ensures on a cluster that changes size. If they do
     not, the job fails rather than give wrong numbers.
     """
-    blocks = aggregate(positioned, _BLOCK, _first="min(_serial)", _last="max(_serial)")
+    blocks = aggregate(positioned, BLOCK, _first="min(_serial)", _last="max(_serial)")
     rows_so_far = "sum(_last - _first + 1) OVER (ORDER BY _file, _block)"
     offsets = derive(blocks, _offset=f"{rows_so_far} - _last")
     # Once stored, the offsets have a known size, and Spark broadcasts them only if they are small.
-    placed = positioned.join(materialize(offsets, "block-offsets"), _BLOCK, "left")
-    refusal = "raise_error('The files changed, or were split differently, between two scans')"
-    number = f"if(_serial BETWEEN _first AND _last, _serial + _offset, {refusal})"
+    placed = positioned.join(materialize(offsets, "block-offsets"), BLOCK, "left")
+    number = f"if(_serial BETWEEN _first AND _last, _serial + _offset, {BLOCKS_CHANGED})"
     helpers = set(offsets.columns) - {"_file"}
     return derive(placed, **{name: number}).drop(*helpers, "_serial")
