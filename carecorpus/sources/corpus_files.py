@@ -43,8 +43,8 @@ class CorpusFiles:
     `row_id` names a field that is unique within the dataset. With None, a table's rows are numbered
     in file order, at the cost of one more scan.
 
-    With `split_csv`, many tasks share each CSV file of a table, at the cost of one more scan and a
-    shuffle. That suits a few huge files, whose quoting must then follow RFC 4180.
+    With `split_csv`, many tasks share each CSV file of a table, at the cost of two more scans.
+    That suits a few huge files, whose quoting must then follow RFC 4180.
     """
 
     source: str

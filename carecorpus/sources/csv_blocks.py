@@ -3,24 +3,36 @@
 Spark gives such a file to one task, since a block does not show whether it begins inside quotes.
 With the quoting of RFC 4180, it does so exactly if an odd number of quotes precede it. So one scan
 counts each block's quotes, and a second joins each block's lines into records. Only the records
-that straddle blocks are brought together after that.
+that straddle blocks or Arrow batches are shuffled; a third scan picks out their fragments.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import chain, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carecorpus.frames import aggregate, compute_once, derive
-from carecorpus.functions.sql import Sql, literal
+from carecorpus.functions.sql import literal
 from carecorpus.sources.positions import BLOCK, BLOCKS_CHANGED, with_file_positions
 from carecorpus.storage import materialize
 
+# Every task gets one row per block. At Spark's default block size, this allows 128 TB.
+MAX_BLOCKS = 2**20
+
 # A field and its comma, directly after the previous one.
 _FIELD = r'\G((?:"[^"]*+")++|[^",]*+),'
 _UNQUOTED = """if(startswith(field, '"'),
     replace(substr(field, 2, length(field) - 2), '""', '"'), nullif(field, ''))"""
 _QUOTES = """octet_length(value) - octet_length(replace(value, '"'))"""
-_IN_BLOCK = f"OVER (PARTITION BY {', '.join(BLOCK)} ORDER BY {{}})".format
+_FRAGMENTS = (
+    "_file string, _block bigint, _block_bytes bigint, _record bigint,"
+    " value string, opens boolean, closes boolean"
+)
 
 
 def read_in_blocks(
@@ -33,9 +45,17 @@ def read_in_blocks(
     with an odd number of quotes is refused at once. A compressed file may be a single block.
     """
     lines = derive(with_file_positions(spark.read.text(paths, lineSep=line_end)), quotes=_QUOTES)
-    fragments = _fragments(lines.join(_quotes_before(lines), BLOCK, "left"), line_end)
+    blocks = _quotes_before(lines)
+    if blocks.count() > MAX_BLOCKS:
+        raise ValueError("The files have too many blocks; raise spark.sql.files.maxPartitionBytes")
+    placed = derive(
+        lines.join(F.broadcast(blocks), BLOCK, "left"),
+        earlier=f"coalesce(earlier, {BLOCKS_CHANGED})",
+        value="make_valid_utf8(value)",
+    )
+    fragments = placed.mapInArrow(partial(_join_lines, line_end), _FRAGMENTS)
     records = _stitched(fragments, line_end).where("value != ''")
-    closed = derive(records, value="concat(make_valid_utf8(value), ',')")
+    closed = derive(records, value="concat(value, ',')")
     cut = compute_once(closed, fields=f"regexp_extract_all(value, {literal(_FIELD)}, 1)")
     is_sound = f"size(fields) = {len(cells)} AND concat(array_join(fields, ','), ',') = value"
     return compute_once(cut, texts=f"transform(fields, field -> {_UNQUOTED})").selectExpr(
@@ -48,7 +68,8 @@ def read_in_blocks(
 
 def with_record_positions(records: DataFrame) -> DataFrame:
     """Give what is left of those records the columns of `with_file_positions`."""
-    return derive(records, _serial=f"bigint(row_number() {_IN_BLOCK('_record')})").drop("_record")
+    serial = f"bigint(row_number() OVER (PARTITION BY {', '.join(BLOCK)} ORDER BY _record))"
+    return derive(records, _serial=serial).drop("_record")
 
 
 def _quotes_before(lines: DataFrame) -> DataFrame:
@@ -63,33 +84,36 @@ def _quotes_before(lines: DataFrame) -> DataFrame:
     return materialize(blocks.selectExpr(*BLOCK, earlier), "block-quotes")
 
 
-def _fragments(lines: DataFrame, line_end: str) -> DataFrame:
-    """What each block has of each record, and whether that `opens` and `closes` the record."""
-    running = _IN_BLOCK("_serial")
-    counted = derive(lines, seen=f"coalesce(earlier, {BLOCKS_CHANGED}) + sum(quotes) {running}")
-    marked = derive(counted, opens="(seen - quotes) % 2 = 0")
-    return aggregate(
-        derive(marked, _record=f"sum(int(opens)) {running}"),
-        [*BLOCK, "_record"],
-        value=_joined("_serial", line_end),
-        opens="any(opens)",
-        closes="any(seen % 2 = 0)",
-    )
+def _join_lines(line_end: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each batch has of each record, and whether that `opens` and `closes` the record."""
+    block, quotes = None, 0
+    for lines in chain.from_iterable(map(_by_block, batches)):
+        if (place := [lines[name][0].as_py() for name in BLOCK]) != block:
+            block, quotes = place, lines["earlier"][0].as_py()
+        seen = quotes + np.cumsum(np.append(0, lines["quotes"].to_numpy()))
+        is_outside, quotes = seen % 2 == 0, seen[-1]
+        cuts = np.r_[0, np.flatnonzero(is_outside[1:-1]) + 1, len(lines)].astype(np.int32)
+        values = pc.binary_join(pa.ListArray.from_arrays(cuts, lines["value"]), line_end)
+        starts = lines.select([*BLOCK, "_serial"]).take(cuts[:-1])
+        columns = *starts.columns, values, is_outside[cuts[:-1]], is_outside[cuts[1:]]
+        yield pa.record_batch(list(columns), [*BLOCK, "_record", "value", "opens", "closes"])
+
+
+def _by_block(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    changes = [np.asarray(pc.not_equal(batch[name][1:], batch[name][:-1])) for name in BLOCK]
+    cuts = [0, *(np.flatnonzero(np.any(changes, axis=0)) + 1).tolist(), len(batch)]
+    return (batch[start:end] for start, end in pairwise(cuts) if end > start)
 
 
 def _stitched(fragments: DataFrame, line_end: str) -> DataFrame:
-    """Whole records, each in the block where it begins. A block has at most two loose fragments."""
+    """Whole records, each in the block where it begins."""
     whole = fragments.where("opens AND closes").select(*BLOCK, "_record", "value")
     seam = "sum(int(opens)) OVER (PARTITION BY _file ORDER BY _block, _record)"
+    in_order = "sort_array(collect_list(struct(_block, _record, value))).value"
     joined = aggregate(
         derive(fragments.where("NOT (opens AND closes)"), seam=seam),
         ["_file", "seam"],
         place="min(struct(_block, _block_bytes, _record))",
-        value=_joined("_block", line_end),
+        value=f"array_join({in_order}, {literal(line_end)})",
     )
     return whole.union(joined.select("_file", "place.*", "value"))
-
-
-def _joined(order: str, line_end: str) -> Sql:
-    in_order = f"sort_array(collect_list(struct({order}, value))).value"
-    return f"array_join({in_order}, {literal(line_end)})"

@@ -16,8 +16,10 @@ PIECES = ["a", "word", " ", ",", '"', '""', "\n", "\r\n", "\r", "\\", "é", "
 @pytest.fixture
 def files(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", BLOCK_BYTES)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     yield CorpusFiles("medquad", str(tmp_path), "csv", split_csv=True)
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def write_csv(path, rows, line_end):
