Parse each batch of the corpus stream once

Symptom: ingest_source_files_stream parsed every CSV file at least four times and every JSON file at least twice, and redacted some pairs twice.
Evidence: The text path and the arrivals path each decoded the files, each with its own extra CSV scan for headers inside files, and four concurrent writes raced to fill the same two caches. 250,000 source rows cost 2,023,958 rows read in 65 stages.
Fix: Cache a batch's decoded rows on the executors' disks, look for foreign headers once on that copy, and let the corpus write fill the caches before the other three writes start.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 931 -> 907 s, shuffle 2.48 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 10.72 -> 5.92 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 4739 -> 3407 s, shuffle 15.05 -> 15.05 GB, spill 0.00 -> 0.00 GB, read 66.25 -> 35.80 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 1 GB of input CPU 1034 -> 837 s, shuffle 2.48 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 11.06 -> 5.92 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -8,15 +8,15 @@ then go through the same decoder as a table, so both give the same rows.
 import logging
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from carecorpus.constants import COUNSELLING_SOURCE, MEDICAL_SOURCE
-from carecorpus.frames import aggregate, compute_once, derive
+from carecorpus.constants import COUNSELLING_SOURCE, MEDICAL_SOURCE, TEXT_FIELDS
+from carecorpus.frames import aggregate, compute_once, derive, small_table
 from carecorpus.functions.json_lines import single_json_object
 from carecorpus.functions.sql import Sql, identifier, literal
 from carecorpus.functions.text import is_blank, strip
@@ -111,20 +111,30 @@ def stream_deliveries(
     return union_sources([arrivals(*dataset) for dataset in enumerate(datasets)])
 
 
-def read_delivery(batch: DataFrame, datasets: Sequence[CorpusFiles]) -> DataFrame:
+def read_delivery(
+    batch: DataFrame,
+    datasets: Sequence[CorpusFiles],
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """The rows of a batch's files, with their `file`. A broken row has nothing but a `problem`.
 
     That goes for all rows of a file that lacks a field, and for those after a foreign header.
+    If `keep` caches the decoded rows, one parse serves the search for such headers and all readers.
     """
     delivered = defaultdict(list)
     # Spark repeats the files of a batch if their names hold brackets.
     for number, path in batch.distinct().collect():
         delivered[number].append(quote_glob(path))
-    decoders = (
-        _Decoder(batch.sparkSession, datasets[number], paths, is_strict=False)
-        for number, paths in (delivered or {0: []}).items()
-    )
-    return union_sources([decoder.rows() for decoder in decoders])
+
+    def decode(number: int, paths: list[str]) -> DataFrame:
+        decoder = _Decoder(batch.sparkSession, datasets[number], paths, is_strict=False)
+        return derive(decoder.rows(), _dataset=literal(number))
+
+    decoded = union_sources([decode(*files) for files in (delivered or {0: []}).items()])
+    rows = keep(derive(decoded, _serial="monotonically_increasing_id()"))
+    if any(datasets[number].format == "csv" for number in delivered):
+        rows = _distrust_after_foreign_headers(rows)
+    return rows.drop("_dataset", "_serial")
 
 
 def report_loaded(spark: SparkSession, datasets: Sequence[CorpusFiles]) -> dict[str, int]:
@@ -192,8 +202,7 @@ class _Decoder:
     def _csv_fields(self) -> DataFrame:
         no_files = {CsvLayout(tuple(self.files.wanted().values()), "\n"): []}
         groups = files_by_layout(self.spark, self.patterns) or no_files
-        rows = union_sources([self._csv_group(*group) for group in groups.items()])
-        return rows if self.is_strict else _distrust_after_foreign_headers(rows)
+        return union_sources([self._csv_group(*group) for group in groups.items()])
 
     def _csv_group(self, layout: CsvLayout, paths: list[str]) -> DataFrame:
         """Headers are read as rows, so that those inside files glued together are noticed too."""
@@ -280,9 +289,15 @@ def _without(field: str) -> Sql:
 
 def _distrust_after_foreign_headers(rows: DataFrame) -> DataFrame:
     """The fields of such records may be in another order, so they must not pass as pairs."""
-    numbered = derive(rows, _serial="monotonically_increasing_id()")
-    headers = numbered.where(f"problem = {_FOREIGN_HEADER}")
-    # At most one row per file of a batch.
-    firsts = F.broadcast(aggregate(headers, ["_file"], _foreign="min(_serial)"))
-    problem = "if(_serial > _foreign, 'a record after a foreign header', problem)"
-    return derive(numbered.join(firsts, "_file", "left"), problem=problem)
+    file_key = ["_dataset", "file"]
+    headers = rows.where(f"problem = {_FOREIGN_HEADER}")
+    firsts = aggregate(headers, file_key, _foreign="min(_serial)")
+    # At most one row per file of a batch, and usually none.
+    if not (found := firsts.collect()):
+        return rows
+    known = F.broadcast(small_table(rows.sparkSession, found, firsts.schema))
+    return derive(
+        rows.join(known, file_key, "left"),
+        **{name: f"if(_serial > _foreign, NULL, {name})" for name in ("row_id", *TEXT_FIELDS)},
+        problem="if(_serial > _foreign, 'a record after a foreign header', problem)",
+    ).select(rows.columns)

@@ -8,6 +8,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -126,6 +127,26 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
         file_system.delete(own, True)
 
 
+@contextmanager
+def local_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that caches a table on the executors' own disks until the block ends.
+
+    Like a shuffle's files, it needs no room in memory, stays out of the shared folder, and is
+    computed again if an executor is lost. The first scan fills it, so no other should run beside.
+    """
+    cached = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        cached.append(df.persist(StorageLevel.DISK_ONLY))
+        return df
+
+    try:
+        yield keep
+    finally:
+        for df in reversed(cached):
+            df.unpersist()
+
+
 def materialize_by_key(df: DataFrame, key: str, name: str) -> DataFrame:
     """As `materialize`, but bucketed by `key`, so that a join on it moves only the other side."""
     spark = df.sparkSession

@@ -19,7 +19,7 @@ from carecorpus.operators.redaction import deidentify
 from carecorpus.plans.corpus import CorpusSettings
 from carecorpus.session import run_together
 from carecorpus.sources.corpus_files import CorpusFiles, read_delivery, stream_deliveries
-from carecorpus.storage import read_or_create
+from carecorpus.storage import local_tables, read_or_create
 from carecorpus.streaming.feeds import FILES_PER_BATCH, Schedule
 from carecorpus.streaming.keyed_table import KeyedTable
 
@@ -76,26 +76,27 @@ def start_corpus_ingest(
         raise ValueError("The secret for the pair keys is empty")
     identity = {"pair_key": pair_digest("_secret"), "source_rank": source_rank(settings.sources)}
 
-    def ingest(delivery: DataFrame) -> None:
-        batch = read_delivery(delivery, datasets)
+    def clean(batch: DataFrame) -> DataFrame:
         # The secret is data, not a literal, because Spark shows and logs the text of its plans.
         hidden = small_table(batch.sparkSession, [(secret,)], "secret string").scalar()
         firsts = dedup_keep_first(batch, settings.sources).withColumn("_secret", hidden)
         distinct = derive(firsts, **identity).drop("_secret")
-        cleaned = validate_pairs(deidentify(distinct, settings.rules), settings.bounds).persist()
-        arrived = derive(batch, complete=IS_COMPLETE).drop("question", "answer").persist()
-        problems = aggregate(arrived, malformed_table(output).key, lines="count(*)")
-        try:
+        return validate_pairs(deidentify(distinct, settings.rules), settings.bounds)
+
+    def ingest(delivery: DataFrame) -> None:
+        with local_tables() as keep:
+            batch = read_delivery(delivery, datasets, keep)
+            cleaned = keep(clean(batch))
+            arrived = derive(batch, complete=IS_COMPLETE).drop("question", "answer")
+            problems = aggregate(arrived, malformed_table(output).key, lines="count(*)")
+            # This write fills the caches. One that ran beside it would parse and redact again.
+            corpus_table(output).upsert(cleaned.where("valid"))
             run_together(
                 batch.sparkSession,
-                lambda: corpus_table(output).upsert(cleaned.where("valid")),
                 lambda: rejected_table(output).upsert(cleaned.where("NOT valid")),
                 lambda: arrivals_table(output).upsert(arrived.where("problem IS NULL")),
                 lambda: malformed_table(output).upsert(problems.where("problem IS NOT NULL")),
             )
-        finally:
-            cleaned.unpersist()
-            arrived.unpersist()
 
     return schedule.update(stream_deliveries(spark, datasets, files_per_batch), ingest)
 

@@ -14,6 +14,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carecorpus.frames import small_table
 from carecorpus.operators.sampling import SplitShares
@@ -107,6 +108,28 @@ def shuffled_columns(df: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+class RowCounter:
+    """Counts how many rows Spark draws from the tables that it has `watched`, over all actions."""
+
+    def __init__(self, spark: SparkSession):
+        self._rows = rows = spark.sparkContext.accumulator(0)
+        self._passes = F.udf(lambda _: rows.add(1) or True, "boolean")
+
+    def watched(self, df: DataFrame, column: str) -> DataFrame:
+        """The same rows, each counted by its value in `column`."""
+        return df.where(self._passes(column))
+
+    @property
+    def rows(self) -> int:
+        """The count so far."""
+        return self._rows.value
+
+
+def cached_tables(spark: SparkSession) -> int:
+    """How many tables the executors hold."""
+    return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(0,) if value is None or isinstance(value, float) else (1, value) for value in row]
     return exact, [value for value in row if isinstance(value, float)]

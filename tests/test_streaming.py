@@ -15,12 +15,12 @@ from carecorpus.operators.completions import from_model
 from carecorpus.operators.guardrails import Guardrails
 from carecorpus.queries import responses as response_queries
 from carecorpus.queries import streams
-from carecorpus.sources.corpus_files import CorpusFiles, standard_sources
+from carecorpus.sources.corpus_files import CorpusFiles, _Decoder, standard_sources
 from carecorpus.sources.tables import Tables
 from carecorpus.streaming import corpus, monitoring, responses
 from carecorpus.streaming.feeds import Feed, Schedule, replay
 from carecorpus.streaming.keyed_table import KeyedTable
-from tests.support import assert_rows, rows_of, shuffled_columns
+from tests.support import RowCounter, assert_rows, cached_tables, rows_of, shuffled_columns
 
 LATE = datetime(2020, 1, 1, 23, 59)
 NOW = datetime(2025, 3, 2, 0, 1)
@@ -135,6 +135,49 @@ def test_every_row_and_broken_line_is_accounted_for(spark, output, schedule, tmp
     )
 
 
+def test_a_batch_parses_each_record_once(spark, output, schedule, tmp_path, monkeypatch):
+    answer, header = "a" * 20, "row_id,question,answer"
+    lines = {
+        "json/part": [json.dumps({"row_id": 1, "question": None, "answer": answer}), '{"row_id":'],
+        "csv/plain": [header, *[f"2,Is it so, {answer}"] * 2, f"3,Is it twice?,{answer}"],
+        "csv/glued": [header, f"3,Is it twice?,{answer}", "row_id,answer,question", "4,a,q"],
+    }
+    for name, content in lines.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\n".join(content))
+    datasets = [CorpusFiles("medquad", str(tmp_path / kind), kind) for kind in ("json", "csv")]
+    parsed, locate, cached = RowCounter(spark), _Decoder._located, cached_tables(spark)
+    monkeypatch.setattr(_Decoder, "_located", lambda *args: parsed.watched(locate(*args), "_file"))
+
+    corpus.start_corpus_ingest(spark, datasets, output, schedule).awaitTermination()
+    assert_rows(
+        corpus.account_for_rows(spark, output).select("row_id", "status"),
+        [*[(None, "malformed")] * 3, (1, "incomplete"), (2, "rejected"), (3, "kept")],
+    )
+    assert cached_tables(spark) == cached
+    assert parsed.rows == 8
+
+
+def test_a_header_is_foreign_only_to_the_dataset_whose_fields_it_names(
+    spark, output, schedule, tmp_path
+):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "part").write_text("row_id,a,b,c\nb,a,row_id,other\n1,x,y,z")
+    datasets = [
+        CorpusFiles("mentalchat", str(tmp_path / "raw"), "csv", "a", "b"),
+        CorpusFiles("medquad", str(tmp_path / "raw"), "csv", "a", "c"),
+    ]
+    corpus.start_corpus_ingest(spark, datasets, output, schedule).awaitTermination()
+    assert_rows(
+        corpus.account_for_rows(spark, output).select("source", "row_id", "status"),
+        [
+            *[("mentalchat", None, "malformed")] * 2,
+            ("medquad", None, "malformed"),
+            ("medquad", 1, "rejected"),
+        ],
+    )
+
+
 def test_a_right_guess_matches_a_pair_key_only_with_the_secret(spark, deliver, output, schedule):
     question, answer = "I was born on 7/14/1986", "a" * 20
     feed = deliver("medical_pairs", [(1, *[None] * 5, question, answer)])
