@@ -1,4 +1,4 @@
-"""Account for every source row of a corpus. Nothing here holds an unredacted text or its digest."""
+"""Account for every source row of a corpus. No account holds an unredacted text or its digest."""
 
 from collections.abc import Sequence
 
@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame
 
 from carecorpus.constants import PAIR_KEY, SOURCES, TEXT_FIELDS
 from carecorpus.frames import aggregate, derive
-from carecorpus.operators.cleaning import (
-    group_copies,
-    pair_digest,
-    rejected_pairs,
-    source_rank,
-    with_lengths,
-)
+from carecorpus.operators.cleaning import group_copies, pair_digest, source_rank, with_lengths
 
 HAS_FIRST = "first_source IS NOT NULL"
 IS_FIRST = "(source <=> first_source AND row_id <=> first_row_id)"
@@ -21,19 +15,29 @@ _SALT_BITS = 12
 _FIRST = "first_source", "first_row_id"
 
 
-def trace_copies(pairs: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
-    """Each row's key and lengths, and the `first_source` and `first_row_id` of its pair.
-
-    Both are null for an incomplete row. The copies of a pair are dealt into up to 4,096 parts, and
-    only the first row of each part meets the others, so a pair may fill any share of the table.
-    """
+def deal_copies(pairs: DataFrame) -> DataFrame:
+    """Each row's key, partitioned by its `_pair` and by one of that pair's up to 4,096 parts."""
     rows = with_lengths(pairs).selectExpr(
         *PAIR_KEY,
         f"struct({pair_digest()} AS digest, question_length, answer_length) AS _pair",
         f"xxhash64(source, row_id) & {2**_SALT_BITS - 1} AS _part",
     )
-    # Both sides of the join read this one shuffle, so the texts are scanned once.
-    dealt = rows.repartition("_pair", "_part")
+    return rows.repartition("_pair", "_part")
+
+
+def trace_copies(
+    pairs: DataFrame, sources: Sequence[str] = SOURCES, dealt: DataFrame | None = None
+) -> DataFrame:
+    """Each row's key and lengths, and the `first_source` and `first_row_id` of its pair.
+
+    Both are null for an incomplete row. The copies of a pair are dealt into parts, and only the
+    first row of each part meets the others, so a pair may fill any share of the table.
+
+    Both sides of the join read one shuffle, so the texts are scanned once. Spark does not share a
+    shuffle of a cached table, so cached `pairs` should come with a cache of `deal_copies`.
+    """
+    if dealt is None:
+        dealt = deal_copies(pairs)
     first = f"min(struct({source_rank(sources)}, row_id, source)) OVER (PARTITION BY _pair)"
     parts = group_copies(dealt, sources, ["_pair", "_part"])
     firsts = parts.selectExpr("_pair", "_part", f"nvl2(_pair.digest, {first}, NULL) AS _first")
@@ -46,13 +50,13 @@ def trace_copies(pairs: DataFrame, sources: Sequence[str] = SOURCES) -> DataFram
     )
 
 
-def require_unique_keys(traced: DataFrame) -> None:
+def require_unique_keys(keyed: DataFrame) -> None:
     """Fail if a row id occurs twice in a source, as when a file was delivered twice."""
-    if repeated := aggregate(traced, PAIR_KEY, rows="count(*)").where("rows > 1").first():
+    if repeated := aggregate(keyed, PAIR_KEY, rows="count(*)").where("rows > 1").first():
         raise ValueError(f"Source {repeated.source!r} has row {repeated.row_id} more than once")
 
 
-def row_outcomes(traced: DataFrame, cleaned: DataFrame, split: DataFrame) -> DataFrame:
+def row_outcomes(traced: DataFrame, rejected: DataFrame, split: DataFrame) -> DataFrame:
     """One row per source row, whose `status` is `incomplete`, `duplicate`, `rejected` or `kept`.
 
     A duplicate names its pair's first row, a reject has its `reason`, and a kept row has its
@@ -61,7 +65,7 @@ def row_outcomes(traced: DataFrame, cleaned: DataFrame, split: DataFrame) -> Dat
     status = f"if({HAS_FIRST}, 'duplicate', 'incomplete') AS status"
     outcomes = traced.where(f"NOT {IS_FIRST}").selectExpr(*PAIR_KEY, status, *_FIRST)
     for rows in (
-        derive(rejected_pairs(cleaned), status="'rejected'"),
+        derive(rejected, status="'rejected'"),
         derive(split.select(*PAIR_KEY, *TEXT_FIELDS, "split"), status="'kept'"),
     ):
         outcomes = outcomes.unionByName(rows, allowMissingColumns=True)

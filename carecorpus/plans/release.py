@@ -11,7 +11,7 @@ from carecorpus.sources.corpus_files import CorpusFiles, read_sources
 from carecorpus.sources.exports import publish
 from carecorpus.sources.sinks import Run, new_run
 from carecorpus.stages import Inputs
-from carecorpus.storage import EXPORT
+from carecorpus.storage import EXPORT, local_tables
 
 
 def release_corpus(
@@ -37,16 +37,23 @@ def release_corpus(
     inputs = Inputs([files.path for files in datasets], datasets) + (entity_inputs or Inputs())
     is_described = entities is None or entity_inputs is not None
     job = CorpusJob.start(spark, output, settings, inputs if resume and is_described else None)
-    traced = job.stages.table("traced", lambda: ledger.trace_copies(pairs, settings.sources))
+    with local_tables() as keep:
+        parsed = keep(pairs)
 
-    def clean() -> DataFrame:
-        ledger.require_unique_keys(traced)
-        return clean_pairs(pairs, entities, job.settings, traced.where(ledger.IS_FIRST))
+        def trace() -> DataFrame:
+            dealt = keep(ledger.deal_copies(parsed))
+            # This check fills both caches, so the files are parsed and digested once.
+            ledger.require_unique_keys(dealt)
+            return ledger.trace_copies(parsed, settings.sources, dealt)
 
-    cleaned = job.stages.table("cleaned", clean)
+        def clean() -> DataFrame:
+            return clean_pairs(parsed, entities, job.settings, traced.where(ledger.IS_FIRST))
+
+        traced = job.stages.table("ledger", trace)
+        cleaned = job.stages.table("cleaned", clean)
     with new_run(spark, output) as run:
         arrivals = count_arrivals(traced, ledger.HAS_FIRST)
-        split = job.write(cleaned, arrivals, run, Run(spark, run.path(EXPORT)), timestamp)
-        rows = run.write_table("rows", ledger.row_outcomes(traced, cleaned, split))
+        split, rejected = job.write(cleaned, arrivals, run, Run(spark, run.path(EXPORT)), timestamp)
+        rows = run.write_table("rows", ledger.row_outcomes(traced, rejected, split))
         publish(run, output)
     return rows

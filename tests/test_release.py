@@ -18,13 +18,20 @@ from carecorpus.plans import corpus
 from carecorpus.plans.corpus import CorpusJob, CorpusSettings, prepare_corpus
 from carecorpus.plans.release import release_corpus
 from carecorpus.protected_names import TERM, ProtectedNames, ProtectedTable
-from carecorpus.sources.corpus_files import standard_sources
+from carecorpus.sources.corpus_files import _Decoder, standard_sources
 from carecorpus.sources.exports import publish, read_export
 from carecorpus.sources.record_files import read_record_files
 from carecorpus.sources.sinks import Run, new_run
 from carecorpus.stages import Inputs, Stages
 from carecorpus.storage import EXPORT, shared_folder
-from tests.support import assert_rows, json_objects, physical_plan, rows_of
+from tests.support import (
+    RowCounter,
+    assert_rows,
+    cached_tables,
+    json_objects,
+    physical_plan,
+    rows_of,
+)
 
 ANSWER = "It often is: give it a few days."
 SETTINGS = CorpusSettings(rules=RedactionRules({"LINE": r"555-\d+"}))
@@ -112,6 +119,33 @@ def test_a_release_resumes_accounts_for_its_rows_and_stays_at_one_path(
     assert read_record_files(spark, str(output)).count() == 11
 
 
+def test_a_release_parses_each_record_once(spark, tmp_path, monkeypatch):
+    files = {
+        "counselling": ["row_id,input,output"],
+        "medical": [
+            "row_id,question,answer",
+            *(f"{n},Can I call 555-0101?,{ANSWER}" for n in (1, 2)),
+            "3,,",
+            '4,"",""',
+        ],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    datasets = standard_sources(*(str(tmp_path / name) for name in files), "csv")
+    parsed, locate, cached = RowCounter(spark), _Decoder._located, cached_tables(spark)
+    monkeypatch.setattr(_Decoder, "_located", lambda *args: parsed.watched(locate(*args), "_0"))
+
+    rows = release_corpus(spark, datasets, str(tmp_path / "out"), None, SETTINGS)
+    assert rows_of(rows, "row_id", "status", "first_row_id", "reason", "question") == [
+        (1, "kept", None, None, "Can I call [LINE]?"),
+        (2, "duplicate", 1, None, None),
+        (3, "incomplete", None, None, None),
+        (4, "rejected", None, "Question length out of range (0)", None),
+    ]
+    assert parsed.rows == 4
+    assert cached_tables(spark) == cached
+
+
 def test_a_prepared_corpus_resumes_and_reports_its_counts(pairs_of, redactions, tmp_path):
     pairs = pairs_of([("medquad", n, "Can I call 555-0101?", ANSWER) for n in (1, 2)])
     job = pairs, str(tmp_path), None, SETTINGS, "noon", Inputs(choices=["two rows"])
@@ -165,8 +199,11 @@ def test_a_stage_that_broke_off_is_computed_again(spark, tmp_path):
 )
 def test_a_bad_delivery_stops_the_release(spark, datasets, tmp_path, content, complaint):
     (tmp_path / "medical" / "c").write_text(content)
-    with pytest.raises(ValueError, match=complaint):
-        release_corpus(spark, datasets, str(tmp_path / "out"))
+    cached = cached_tables(spark)
+    for _attempt in range(2):
+        with pytest.raises(ValueError, match=complaint):
+            release_corpus(spark, datasets, str(tmp_path / "out"))
+    assert cached_tables(spark) == cached
 
 
 def test_publishing_has_every_split_and_spares_a_foreign_folder(spark, pairs_of, tmp_path):
