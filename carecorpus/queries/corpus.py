@@ -126,9 +126,10 @@ def export_split_csv(spark: SparkSession, data_dir: str, output: str | None = No
 def read_current_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the corpus, then again under strict redaction; return what analysts now read."""
     output = output or standing_folder(spark, "published-corpus")
-    for rules in (DEFAULT_RULES, STRICT_RULES):
-        settings = corpus.CorpusSettings(rules=rules)
-        corpus.prepare_corpus(Tables(spark, data_dir).pairs(), output, settings=settings)
+    with corpus.shared_intake(Tables(spark, data_dir).pairs()) as pairs:
+        for rules in (DEFAULT_RULES, STRICT_RULES):
+            settings = corpus.CorpusSettings(rules=rules)
+            corpus.prepare_corpus(pairs, output, settings=settings)
     as_csv, as_jsonl = (
         read_export(spark, output, name).selectExpr(f"'{name}' AS format", "*")
         for name in ("csv", "jsonl")

@@ -23,7 +23,16 @@ from carecorpus.sources.exports import read_export
 from carecorpus.sources.record_files import parse_lines
 from carecorpus.sources.tables import Tables
 from carecorpus.storage import shared_folder
-from tests.support import assert_rows, json_objects, record_line, rows_of, run_sql, split_sizes
+from tests.support import (
+    RowCounter,
+    assert_rows,
+    cached_tables,
+    json_objects,
+    record_line,
+    rows_of,
+    run_sql,
+    split_sizes,
+)
 
 ANSWER = "It often is, given a few days."
 
@@ -116,6 +125,26 @@ def test_analysts_read_only_the_strictly_redacted_export(spark, folder_of, tmp_p
     }
 
 
+def test_publishing_again_does_not_read_the_sources_again(spark, folder_of, tmp_path, monkeypatch):
+    question = "Should I call (555) 123-4560?"
+    complete = [*((n, None, question, ANSWER) for n in (1, 1, 2, None)), (3, None, "", "")]
+    rows = [*complete, (4, None, None, ANSWER)]
+    folder = folder_of(counsel_pairs=rows, medical_pairs=[])
+    drawn, pairs, cached = RowCounter(spark), Tables.pairs, cached_tables(spark)
+    monkeypatch.setattr(Tables, "pairs", lambda tables: drawn.watched(pairs(tables), "row_id"))
+
+    current = corpus.read_current_export(spark, folder, str(tmp_path))
+    assert rows_of(current, "format", "question") == [
+        (name, "Should I call [PHONE]?") for name in ("csv", "jsonl")
+    ]
+    counts = {"loaded": 6, "incomplete": 1, "duplicate": 3, "rejected": 1, "kept": 1}
+    for run in ("run-00000001", "run-00000002"):
+        assert {"source": "all", **counts} in json_objects(tmp_path / run / "counts")
+        assert [record["row_id"] for record in json_objects(tmp_path / run / "records")] == [1]
+    assert drawn.rows == len(rows) + len(complete)
+    assert cached_tables(spark) == cached
+
+
 def test_numbering_rows_leaves_no_raw_text_on_disk(spark, data_dir, tmp_path):
     shared = Path(urlparse(shared_folder(spark)).path)
     earlier = set(shared.rglob("part-*"))
